@@ -1,0 +1,14 @@
+"""Every job that has a statement in SQL gives the same rows as DuckDB on the sample data."""
+
+import pytest
+
+from tests.support import assert_same_rows, run_sql, sql_of
+from tickloom import queries
+
+STATED = {name: job for name, job in queries.available().items() if sql_of(job)}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(spark, sample_dir, name):
+    job = STATED[name]
+    assert_same_rows(job(spark, sample_dir), run_sql(sample_dir, sql_of(job)))

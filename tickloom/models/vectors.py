@@ -1,0 +1,29 @@
+"""Steps shared by the models that treat each symbol's returns as a vector over the calendar."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MIN_RETURNS = 60
+
+
+def calendar_of(vectors: DataFrame) -> np.ndarray:
+    """The days on which any vector has an entry. More symbols don't make it longer."""
+    return np.sort(vectors.select(F.explode("days").alias("day")).distinct().toArrow()["day"].to_numpy())
+
+
+def sum_over_batches(vectors: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum of a flat array of fixed length over all batches. Tasks add up their own, Spark the rest."""
+
+    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(term(batch) for batch in batches if batch.num_rows)
+        if isinstance(total, np.ndarray):
+            yield pa.record_batch({"cell": np.arange(total.size), "part": total})
+
+    parts = vectors.select("days", "values").mapInArrow(task_total, "cell bigint, part double")
+    return parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")["total"].to_numpy()
