@@ -35,7 +35,8 @@ _NUMBER_ARRAY = r"^ARRAY<(VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>$"
 def provider_is_up(body: Column) -> Column:
     """Whether a health check's body is JSON with an explicit null at `finance.result`. Never null."""
     result = json_text.parse_struct(body, "finance struct<result: variant>")["finance"]["result"]
-    return F.is_variant_null(result)
+    # A failed parse is slow, and most error pages can be ruled out without one.
+    return F.when(body.contains("null"), F.is_variant_null(result)).otherwise(False)
 
 
 def _symbol(meta: Column) -> Column:

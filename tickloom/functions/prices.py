@@ -13,9 +13,10 @@ def is_finite(column: str) -> Column:
     return (F.col(column) > -_INFINITY) & (F.col(column) < _INFINITY)
 
 
-def is_price(column: str) -> Column:
+def is_price(value: Column | str) -> Column:
     """Whether a value is finite and positive; null for null."""
-    return (F.col(column) > 0) & (F.col(column) < _INFINITY)
+    value = F.col(value) if isinstance(value, str) else value
+    return (value > 0) & (value < _INFINITY)
 
 
 def finite_or_null(column: str) -> Column:
@@ -33,6 +34,14 @@ def clip(value: Column, limit: float) -> Column:
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
+def median_of_sorted(values: Column) -> Column:
+    """The median of an ascending array whose nulls come first and don't count."""
+    last = F.size(values) - 1
+    first = F.size(values) - F.size(F.array_compact(values))
+    middle = (first + last) / 2
+    return (F.get(values, F.floor(middle).cast("int")) + F.get(values, F.ceil(middle).cast("int"))) / 2
+
+
 def earliest(value: str, order: str) -> Column:
     """Aggregate: the first non-null value."""
     return F.min_by(value, F.when(F.col(value).isNotNull(), F.col(order)))

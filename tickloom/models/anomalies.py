@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import utc_date
+from tickloom.functions.prices import median_of_sorted
 from tickloom.operators import quality, series
 from tickloom.schemas import BAR_FIELDS, WAREHOUSE_COLUMNS
 from tickloom.scratch import checkpoint
@@ -57,7 +58,7 @@ def _surroundings(bars: DataFrame) -> DataFrame:
             "stuck": F.max("ends_stuck_run").over(series.in_date_order().rowsBetween(0, _STUCK_BARS - 1)),
         }
     )
-    medians = {name: series.median_of_sorted(F.col(name)) for name in ("usual_close", "usual_volume")}
+    medians = {name: median_of_sorted(F.col(name)) for name in ("usual_close", "usual_volume")}
     return around.withColumns(medians).drop("log_volume", "ends_stuck_run")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import utc_date
 from tickloom.models.vectors import MIN_RETURNS
 from tickloom.operators import series
-from tickloom.operators.grouping import broadcast_if_small, greatest_per_key
-from tickloom.scratch import checkpoint
+from tickloom.operators.grouping import greatest_per_key
+from tickloom.scratch import materialize
 
 TRAINING, TEST, UNLABELLED = "training", "test", "unlabelled"
 
@@ -49,9 +49,9 @@ def classify_sectors(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     Equities listed in a first quarter are held out. The others give each sector its daily pattern, and a
     symbol gets the sector whose pattern it correlates with most once the market is taken out of both.
     """
-    moves = checkpoint(_standardised_returns(bars, instruments))
+    moves = materialize(_standardised_returns(bars, instruments))
     is_training = F.col("role") == TRAINING
-    patterns = checkpoint(_sector_patterns(moves.where(is_training)))
+    patterns = materialize(_sector_patterns(moves.where(is_training)))
     subjects = moves.where(~is_training)
 
     def product(left: str, right: str):
@@ -62,7 +62,7 @@ def classify_sectors(bars: DataFrame, instruments: DataFrame) -> DataFrame:
         return product(left, right) - F.coalesce(shared, F.lit(0.0))
 
     score = F.try_divide(beyond_market("move", "excess"), F.sqrt(F.greatest(beyond_market("excess", "excess"), F.lit(0.0))))
-    scores = subjects.join(broadcast_if_small(patterns), "day").groupBy("symbol", "candidate").agg(score.alias("score"))
+    scores = subjects.join(patterns, "day").groupBy("symbol", "candidate").agg(score.alias("score"))
     best = greatest_per_key(scores, ["symbol"], ["score", "candidate"])
     # A symbol that shares no day with any training symbol gets the sector seen most.
     commonest = patterns.groupBy("candidate").count().orderBy(F.desc("count"), "candidate").first()

@@ -36,6 +36,7 @@ def segment_symbols(bars: DataFrame, segments: int = 6, seed: int = 1) -> DataFr
         return profiles.withColumn("segment", F.lit(0))
     scaled = [(F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in zip(FEATURES, means, deviations)]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
+    # The default block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, solver="row").fit(points)
     numbers = np.argsort(np.argsort([centre[0] for centre in model.clusterCenters()])).tolist()
     return model.transform(points).select("symbol", *FEATURES, F.lit(numbers)[F.col("prediction")].alias("segment"))

@@ -11,7 +11,6 @@ from tickloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, time_sl
 from tickloom.operators import ordered
 from tickloom.operators.grouping import greatest_per_key
 from tickloom.schemas import QUOTE_FIELDS, WAREHOUSE_COLUMNS
-from tickloom.scratch import checkpoint
 
 BAR_KEY = ("symbol", "timestamp")
 VERSION_ORDER = ("quoted_at", "update_id")
@@ -40,15 +39,12 @@ def newest_daily_bars(updates: DataFrame) -> DataFrame:
 def version_history(updates: DataFrame) -> DataFrame:
     """Every distinct state of every bar, numbered, with the period in which it was current."""
     issued = updates.drop("received_at").where(names_a_bar() & F.col("quoted_at").isNotNull())
-    states = checkpoint(greatest_per_key(issued, [*BAR_KEY, "quoted_at"], ["update_id"]))
-    stretch = time_slot("quoted_at", _STRETCH_SECONDS)
+    states = greatest_per_key(issued, [*BAR_KEY, "quoted_at"], ["update_id"])
+    timeline = ordered.Timeline.of(issued, BAR_KEY, ["quoted_at"], time_slot("quoted_at", _STRETCH_SECONDS))
     values = F.struct(*QUOTE_FIELDS)
-    previous = ordered.max_before(F.struct("quoted_at", values.alias("values")))
-    compared = ordered.with_running(states, BAR_KEY, ["quoted_at"], stretch, previous=previous)
-    changes = checkpoint(compared.where(~values.eqNullSafe(F.col("previous.values"))).drop("previous"))
-    versions = ordered.with_running(
-        changes, BAR_KEY, ["quoted_at"], stretch, earlier=ordered.count_before(), valid_to=ordered.min_after(F.col("quoted_at"))
-    )
+    compared = timeline.add(states, previous=ordered.previous(F.struct("quoted_at", values.alias("values"))))
+    changes = compared.where(~values.eqNullSafe(F.col("previous.values"))).drop("previous")
+    versions = timeline.add(changes, earlier=ordered.count_before(), valid_to=ordered.following(F.col("quoted_at")))
     return versions.select(
         *BAR_KEY,
         (F.col("earlier") + 1).cast("int").alias("version"),
@@ -90,13 +86,8 @@ def delivery_report(updates: DataFrame) -> DataFrame:
     distinct = updates.groupBy("update_id", *BAR_KEY, "quoted_at", "received_at").agg(F.count("*").alias("copies"))
     usable = names_a_bar() & F.col("quoted_at").isNotNull()
     # Among equal arrivals the earlier issue comes first, so only strictly earlier arrivals can overtake.
-    timeline = ordered.with_running(
-        distinct.where(usable),
-        ["symbol"],
-        ["received_at", "quoted_at"],
-        time_slot("received_at", _STRETCH_SECONDS),
-        newest_issue=ordered.max_before(F.col("quoted_at")),
-    )
+    arrivals = ordered.Timeline.of(updates.where(usable), ["symbol"], ["received_at", "quoted_at"], time_slot("received_at", _STRETCH_SECONDS))
+    timeline = arrivals.add(distinct.where(usable), newest_issue=ordered.max_before(F.col("quoted_at")))
     delay = F.unix_micros("received_at") - F.unix_micros("quoted_at")
     is_correction = time_slot("quoted_at", 1) - SECONDS_PER_DAY >= F.col("timestamp")
     return (

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 32 * 1024 * 1024
-
+_SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 _MAX_HOT_KEYS = 10_000
 
 
@@ -38,34 +37,44 @@ def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan too small to occupy all cores among them, ahead of heavy work per row.
+    """Share an input that is too small to occupy all cores among them, ahead of heavy work per row.
 
-    A scan with more splits than cores is left alone, so large inputs are never shuffled for this.
+    Anything that Spark estimates to be larger is left alone, so big inputs are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or rows._jdf.queryExecution().analyzed().stats().sizeInBytes() > cores * _SMALL_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores)
 
 
-def broadcast_if_small(keys: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored table of key columns and mark it for broadcast only if it is under the limit."""
-    text = F.concat_ws(",", *[F.col(name).cast("string") for name in keys.columns])
-    size = keys.agg(F.sum(F.octet_length(text) + 16 * len(keys.columns))).first()[0] or 0
-    return F.broadcast(keys) if size <= limit_bytes else keys
+def key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int, int]:
+    """The `key_hash` and row count of the keys with more than `min_rows` rows.
+
+    Only the `_MAX_HOT_KEYS` largest are returned; any other key has less than one in that many rows.
+    """
+    counts = rows.groupBy(key_hash(keys).alias("key")).count().where(F.col("count") > min_rows)
+    return dict(counts.orderBy(F.desc("count"), "key").limit(_MAX_HOT_KEYS).collect())
 
 
 def salted_join(many: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int = 2_000) -> DataFrame:
     """Inner join of narrow rows with a lookup of wide rows, splitting keys that occur very often.
 
     Adaptive execution sees skew only in a join's input, not in what wide rows make of it. Here the rows
-    of a frequent key are dealt out over several copies of its lookup row. At most `_MAX_HOT_KEYS` keys
-    are split, which bounds the broadcast; any other key has under 1/`_MAX_HOT_KEYS` of the rows.
+    of a frequent key are dealt out over several copies of its lookup row.
     """
-    counts = many.groupBy(key).count().where(F.col("count") > rows_per_salt)
-    hottest = counts.orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS)
-    hot = F.broadcast(hottest.select(key, F.ceil(F.col("count") / rows_per_salt).alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = many.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*many.columns), salts))
-    copied = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")
+    hot = hot_keys(many, [key], rows_per_salt)
+    if not hot:
+        return many.join(lookup, key)
+    # At most _MAX_HOT_KEYS rows.
+    counts = F.broadcast(many.sparkSession.createDataFrame(list(hot.items()), "_key bigint, _rows bigint"))
+    salts = F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_salt)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(counts, key_hash([key]) == F.col("_key"), "left").select(*rows.columns, salt.alias("_salt"))
+
+    dealt = salted(many, F.pmod(F.xxhash64(*many.columns), salts))
+    return dealt.join(salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))), [key, "_salt"]).drop("_salt")

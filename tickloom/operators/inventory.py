@@ -109,7 +109,7 @@ def csv_rejects(objects: DataFrame) -> DataFrame:
 
 
 def audit_csv(files: DataFrame) -> DataFrame:
-    """Per symbol of (symbol, content): its data `lines`, how many are bad, and the least bad line number."""
+    """Per symbol of (symbol, content): its data `lines`, how many are bad, and whether it is therefore `rejected`."""
     return (
         checked_lines(files, ["symbol"])
         .groupBy("symbol")
@@ -118,6 +118,7 @@ def audit_csv(files: DataFrame) -> DataFrame:
             F.count("fault").alias("bad_lines"),
             F.min(F.when(F.col("fault").isNotNull(), F.col("line_number"))).alias("first_bad_line"),
         )
+        .withColumn("rejected", F.col("bad_lines") > 0)
     )
 
 

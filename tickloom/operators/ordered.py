@@ -1,8 +1,9 @@
 """Running aggregates and ranks over keys whose rows may not fit in one task.
 
-A plain window sends all rows of a key to one task. Here each key's order is cut into stretches, such
-as hours. Every stretch is windowed on its own, and what it inherits from the others comes from a second
-window over one summary row per stretch. The results are exactly those of the plain window.
+A plain window sends all rows of a key to one task. Here a first pass finds the keys that are too large
+for that, and their order is cut into stretches, such as hours. Every stretch is windowed on its own, and
+what it inherits from the others comes from a second window over one summary row per stretch. The results
+are exactly those of the plain window, which is all that runs for the other keys.
 """
 
 from __future__ import annotations
@@ -13,17 +14,34 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.operators.grouping import hot_keys, key_hash
 from tickloom.scratch import checkpoint
 
+# Keys with more rows than this are cut into stretches.
+ROWS_PER_KEY = 20_000
+
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows of the same key that come before, or after, the current one."""
+    """An aggregate over the rows of the same key that come before, or after, the current one.
+
+    `combine` joins two partial results. `shortcut` is a cheaper window function with the same value.
+    """
 
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     value: Column
     after: bool = False
+    shortcut: Callable[[WindowSpec], Column] | None = None
+
+    def over_others(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+        sort = [F.desc(name) if self.after else F.asc(name) for name in order]
+        return self.aggregate(value).over(Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1))
+
+    def within(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        if self.shortcut:
+            return self.shortcut(Window.partitionBy(*keys).orderBy(*order))
+        return self.over_others(self.value, keys, order)
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -31,54 +49,60 @@ def _add(left: Column, right: Column) -> Column:
 
 
 def max_before(value: Column) -> Running:
-    """With a struct that starts with the ordering columns, this is the previous row."""
     return Running(F.max, F.greatest, value)
 
 
-def min_after(value: Column) -> Running:
-    return Running(F.min, F.least, value, after=True)
+def previous(value: Column) -> Running:
+    """The value on the row before. It must grow along the order, like a struct that starts with it."""
+    return Running(F.max, F.greatest, value, shortcut=F.lag(value).over)
+
+
+def following(value: Column) -> Running:
+    """The value on the row after. It must grow along the order."""
+    return Running(F.min, F.least, value, after=True, shortcut=F.lead(value).over)
 
 
 def count_before() -> Running:
-    return Running(F.sum, _add, F.lit(1))
+    return Running(F.sum, _add, F.lit(1), shortcut=lambda order: F.row_number().over(order).cast("bigint") - 1)
 
 
 def sum_after(value: Column) -> Running:
+    """Null or 0 if no later row has a value."""
     return Running(F.sum, _add, value, after=True)
 
 
-def _others(keys: Sequence[str], order: Sequence[str], after: bool) -> WindowSpec:
-    sort = [F.desc(name) if after else F.asc(name) for name in order]
-    return Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column, **measures: Running
-) -> DataFrame:
-    """Add one column per named measure.
-
-    `stretch` must never decrease along `order`, and neither it nor the keys may be null. `rows` is read
-    twice, so checkpoint it if it is costly to compute.
-    """
-    cut = rows.withColumn("_stretch", stretch)
-    parts = [*keys, "_stretch"]
-    totals = cut.groupBy(*parts).agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
-    inherited = totals.select(
-        *parts,
-        *[
-            m.aggregate(F.col(name)).over(_others(keys, ["_stretch"], m.after)).alias(f"_{name}")
-            for name, m in measures.items()
-        ],
-    )
-    # Most keys have a single stretch or inherit nothing, and need no row in the join.
-    inherited = inherited.dropna(how="all", subset=[f"_{name}" for name in measures])
-    return cut.join(inherited, parts, "left").select(
-        *rows.columns,
-        *[
-            m.combine(m.aggregate(m.value).over(_others(parts, order, m.after)), F.col(f"_{name}")).alias(name)
-            for name, m in measures.items()
-        ],
-    )
+@dataclass(frozen=True)
+class Timeline:
+    """An order within keys, and how the keys that are too large for one task are cut."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    stretch: Column
+    hot: Sequence[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column) -> Timeline:
+        """Measure the keys of `rows`. `stretch` must never decrease along `order`; it and the keys can't be null."""
+        return cls(keys, order, stretch, list(hot_keys(rows, keys, ROWS_PER_KEY)))
+
+    def add(self, rows: DataFrame, **measures: Running) -> DataFrame:
+        """Add one column per named measure. `rows` may be derived from the rows that were measured."""
+        if not self.hot:
+            return rows.withColumns({name: m.within(self.keys, self.order) for name, m in measures.items()})
+        is_hot = F.expr(f"_key IN ({', '.join(map(str, self.hot))})")
+        cut = rows.withColumn("_key", key_hash(self.keys)).withColumn("_stretch", F.when(is_hot, self.stretch).otherwise(0))
+        parts = [*self.keys, "_stretch"]
+        totals = cut.where(is_hot).groupBy(*parts).agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
+        inherited = totals.select(*parts, *[m.over_others(F.col(name), self.keys, ["_stretch"]).alias(f"_{name}") for name, m in measures.items()])
+        local = cut.withColumns({name: m.within(parts, self.order) for name, m in measures.items()})
+        return local.join(inherited, parts, "left").select(
+            *rows.columns, *[m.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, m in measures.items()]
+        )
+
+
+def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column, **measures: Running) -> DataFrame:
+    """`Timeline.add` for a single use. `rows` is read more than once, so store it if it is costly."""
+    return Timeline.of(rows, keys, order, stretch).add(rows, **measures)
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -86,8 +110,11 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
     For orders that have no natural stretches: a range partitioning cuts them to even sizes.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    # The range borders come from a sample; the checkpoint fixes them for both passes and for retries.
-    counted = with_running(checkpoint(ranged), keys, order, F.col("_range"), _before=count_before(), _after=sum_after(F.lit(1)))
+    stored = checkpoint(rows)
+    timeline = Timeline.of(stored, keys, order, F.col("_range"))
+    if timeline.hot:
+        # The range borders come from a sample; the checkpoint fixes them for both passes and for retries.
+        stored = checkpoint(stored.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    counted = timeline.add(stored, _before=count_before(), _after=sum_after(F.lit(1)))
     rank = F.col("_before") + 1
-    return counted.select(*rows.columns, rank.alias("rank"), (rank + F.col("_after")).alias("group_size"))
+    return counted.select(*rows.columns, rank.alias("rank"), _add(rank, F.col("_after")).alias("group_size"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import utc_date
-from tickloom.functions.prices import is_finite, is_price, within_range
+from tickloom.functions.prices import is_finite, is_price, median_of_sorted, within_range
 from tickloom.operators import series
 from tickloom.operators.grouping import greatest_per_key
 from tickloom.schemas import BAR_COLUMNS, BAR_FIELDS, PRICE_FIELDS, WAREHOUSE_COLUMNS
@@ -103,7 +103,7 @@ def price_spikes(bars: DataFrame, reach: int = 5, factor: float = 2.0) -> DataFr
     closes = series.daily_closes(bars).withColumns({"around": series.neighbours("close", reach), "enough": enough})
     # Only a close that is far from some neighbour can be far from their median, and few are.
     suspects = closes.where(F.col("enough") & is_far(F.array_min(around), F.array_max(around)))
-    judged = suspects.withColumn("around", F.sort_array(around)).withColumn("median_close", series.median_of_sorted(around))
+    judged = suspects.withColumn("around", F.sort_array(around)).withColumn("median_close", median_of_sorted(around))
     median = F.col("median_close")
     return judged.where(is_far(median, median)).select("symbol", "date", "close", "median_close", (close / median).alias("ratio"))
 

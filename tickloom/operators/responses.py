@@ -19,7 +19,7 @@ def is_valid() -> Column:
 
 def classify_probes(probes: DataFrame) -> DataFrame:
     """Probes with a flag `up` in place of their body. The HTTP status plays no part."""
-    return probes.select("probe_id", "run_id", "probed_at", documents.provider_is_up(F.col("body")).alias("up"))
+    return spread(probes).select("probe_id", "run_id", "probed_at", documents.provider_is_up(F.col("body")).alias("up"))
 
 
 def _waits(probes: DataFrame, patience_seconds: int) -> DataFrame:

@@ -92,11 +92,3 @@ def ever_moves() -> Column:
 def neighbours(column: str, reach: int) -> Column:
     """An array of a column's values on the up to `reach` bars on either side, with nulls where there are none."""
     return F.array(*[F.lag(column, offset).over(in_date_order()) for offset in range(-reach, reach + 1) if offset])
-
-
-def median_of_sorted(values: Column) -> Column:
-    """The median of an ascending array whose nulls come first and don't count."""
-    last = F.size(values) - 1
-    first = F.size(values) - F.size(F.array_compact(values))
-    middle = (first + last) / 2
-    return (F.get(values, F.floor(middle).cast("int")) + F.get(values, F.ceil(middle).cast("int"))) / 2

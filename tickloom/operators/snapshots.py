@@ -2,12 +2,12 @@
 
 The benchmark index is fetched by every list, so one symbol can own a large share of the archive. A
 symbol's snapshots are therefore ordered as narrow id rows, in stretches, and the documents themselves
-are only ever grouped by snapshot.
+are only ever joined by their unique id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add, and_, or_
 
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import documents
 from tickloom.functions.dates import time_slot, utc_date
-from tickloom.functions.json_text import to_json_line
-from tickloom.functions.prices import is_price
+from tickloom.functions.json_text import let, to_json_line
+from tickloom.functions.prices import is_price, median_of_sorted
 from tickloom.operators import ordered
-from tickloom.operators.flatten import expand_quotes, explode_quotes, flatten_documents, unzip
-from tickloom.operators.grouping import greatest_per_key, spread
+from tickloom.operators.flatten import expand_quotes, explode_quotes, flatten_documents
+from tickloom.operators.grouping import greatest_per_key, spread, with_parsed
 from tickloom.operators.responses import is_valid
 from tickloom.schemas import BAR_COLUMNS, BAR_FIELDS, PRICE_FIELDS, QUOTE_FIELDS
-from tickloom.scratch import checkpoint
+from tickloom.scratch import checkpoint, materialize
 
 FETCH_ORDER = ("fetched_at", "snapshot_id")
 
@@ -80,87 +80,92 @@ def ragged_quotes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _first_quotes(valid: DataFrame) -> DataFrame:
-    return expand_quotes(valid.withColumn("quote", F.get("indicators.quote", 0)).drop("indicators"))
+def _distinct_bars(fields: Sequence[str], identity: Callable[[Column], Column]) -> Column:
+    """The first quote's bars in time order. Of those whose timestamps have one `identity`, the last counts.
 
+    This happens inside the document's row, so that no bar is shuffled for it.
+    """
+    quote = F.get("indicators.quote", 0)
+    positions = F.sequence(F.lit(0), F.size("timestamp"))
+    bars = F.arrays_zip("timestamp", positions.alias("position"), *[quote[field].alias(field) for field in fields])
 
-def _in_fetch_order(ids: DataFrame, **measures: ordered.Running) -> DataFrame:
-    stretch = time_slot("fetched_at", _STRETCH_SECONDS)
-    return ordered.with_running(ids, ["symbol"], FETCH_ORDER, stretch, **measures)
+    def last_of_each(ascending: Column) -> Column:
+        def is_last(bar: Column, index: Column) -> Column:
+            own, following = identity(bar["timestamp"]), identity(F.get(ascending, index + 1)["timestamp"])
+            return own.isNotNull() & ~own.eqNullSafe(following)
 
+        return F.filter(ascending, is_last)
 
-def merge_days(candidates: DataFrame) -> DataFrame:
-    """Reduce bars to the newest of each symbol and date, adding up their `snapshots_seen`."""
-    newest = greatest_per_key(
-        candidates.withColumnRenamed("snapshots_seen", "_seen"),
-        ["symbol", "date"],
-        [*FETCH_ORDER, "timestamp", "position"],
-        F.sum("_seen").alias("snapshots_seen"),
-    )
-    return newest.drop("_seen")
+    return let(F.sort_array(bars), last_of_each)
+
+
+def _fetch_order(ids: DataFrame) -> ordered.Timeline:
+    return ordered.Timeline.of(ids, ["symbol"], FETCH_ORDER, time_slot("fetched_at", _STRETCH_SECONDS))
 
 
 def dated_bars(valid: DataFrame) -> DataFrame:
-    """The dated bars of each first quote. `snapshots_seen` is 1 on one bar per snapshot and date, else 0.
+    """One bar per snapshot and UTC date, from the first quote, with `snapshots_seen` set to 1."""
+    keep = [name for name in valid.columns if name not in ("timestamp", "indicators")]
+    bars = spread(valid).select(*keep, F.inline(_distinct_bars(QUOTE_FIELDS, utc_date))).drop("position")
+    return bars.withColumns({"date": utc_date("timestamp"), "snapshots_seen": F.lit(1).cast("bigint")})
 
-    Marking repeated dates inside the document lets `merge_days` sum instead of counting distinct values.
-    """
-    dates = F.col("date")
-    first_of_its_date = F.when(
-        F.size(F.array_distinct(dates)) == F.size(dates), F.array_repeat(F.lit(True), F.size(dates))
-    ).otherwise(F.transform(dates, lambda day, index: F.array_position(dates, day) == index + 1))
-    quotes = _first_quotes(spread(valid)).withColumn("date", F.transform("timestamp", utc_date))
-    bars = unzip(quotes.withColumn("snapshots_seen", first_of_its_date), [*BAR_COLUMNS, "snapshots_seen"])
-    return bars.dropna(subset=["date"]).withColumn("snapshots_seen", F.col("snapshots_seen").cast("bigint"))
+
+def merge_days(candidates: DataFrame) -> DataFrame:
+    """Reduce bars to the most recently fetched of each symbol and date, adding up their `snapshots_seen`."""
+    counted = candidates.withColumnRenamed("snapshots_seen", "_seen")
+    return greatest_per_key(counted, ["symbol", "date"], FETCH_ORDER, F.sum("_seen").alias("snapshots_seen")).drop("_seen")
 
 
 def _side_by_side(valid: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per snapshot that has a predecessor, and timestamp: `old_*` and `new_*` values and who has it."""
-    ids = checkpoint(valid.select("symbol", *FETCH_ORDER))
-    pairs = _in_fetch_order(ids, previous=ordered.max_before(F.struct(*FETCH_ORDER))).dropna(subset=["previous"])
-    pair_columns = ["snapshot_id", "symbol", "previous_snapshot_id", "fetched_at"]
-    members = F.array(
-        F.struct(F.col("previous_snapshot_id").alias("member"), F.lit(False).alias("is_new")),
-        F.struct(F.col("snapshot_id").alias("member"), F.lit(True).alias("is_new")),
-    )
-    roles = pairs.withColumn("previous_snapshot_id", F.col("previous.snapshot_id")).select(
-        *pair_columns, F.inline(members)
+    """Each snapshot that has a predecessor, with `bars`: a map from timestamp to the `old` and the `new` bar."""
+    ids = materialize(valid.select("symbol", *FETCH_ORDER))
+    pairs = _fetch_order(ids).add(ids, previous=ordered.previous(F.struct(*FETCH_ORDER))).dropna(subset=["previous"])
+    arrays = valid.select("snapshot_id", "timestamp", "indicators")
+
+    def by_timestamp(key: str, name: str) -> DataFrame:
+        entries = F.transform(_distinct_bars(fields, lambda timestamp: timestamp), lambda bar: F.struct(bar["timestamp"], bar))
+        return spread(arrays).select(F.col("snapshot_id").alias(key), F.map_from_entries(entries).alias(name))
+
+    together = (
+        pairs.select("snapshot_id", "symbol", F.col("previous.snapshot_id").alias("previous_snapshot_id"), "fetched_at")
+        .join(by_timestamp("snapshot_id", "new"), "snapshot_id")
+        .join(by_timestamp("previous_snapshot_id", "old"), "previous_snapshot_id")
     )
-    arrays = _first_quotes(valid).select(F.col("snapshot_id").alias("member"), "timestamp", *fields)
-    # Whole documents meet here; their bars are then matched without a further shuffle.
-    together = roles.join(arrays, "member").repartition("snapshot_id")
-    bars = unzip(together, ["timestamp", *fields]).where(F.col("timestamp").isNotNull())
-
-    def side(name: str, member: Column) -> list[Column]:
-        position = F.when(member, F.col("position"))
-        return [F.max(member).alias(f"in_{name}"), *[F.max_by(f, position).alias(f"{name}_{f}") for f in fields]]
-
-    return bars.groupBy(*pair_columns, "timestamp").agg(*side("old", ~F.col("is_new")), *side("new", F.col("is_new")))
+    bars = F.map_zip_with("old", "new", lambda _, old, new: F.struct(old.alias("old"), new.alias("new")))
+    return together.select("snapshot_id", "symbol", "previous_snapshot_id", "fetched_at", bars.alias("bars"))
 
 
 def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     """The bars that each valid snapshot "added", "dropped" or "revised" against the one before."""
-    revised = reduce(or_, [~F.col(f"old_{f}").eqNullSafe(F.col(f"new_{f}")) for f in QUOTE_FIELDS])
-    change = F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "dropped").when(revised, "revised")
-    compared = _side_by_side(valid_snapshots(snapshots), QUOTE_FIELDS).withColumn("change", change)
-    return compared.dropna(subset=["change"]).select(
+    old, new = F.col("bar.old"), F.col("bar.new")
+    revised = reduce(or_, [~old[field].eqNullSafe(new[field]) for field in QUOTE_FIELDS])
+    change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").when(revised, "revised")
+    bars = _side_by_side(valid_snapshots(snapshots), QUOTE_FIELDS).select("*", F.explode("bars").alias("timestamp", "bar"))
+    return bars.where(change.isNotNull()).select(
         "snapshot_id",
         "timestamp",
         "symbol",
         "previous_snapshot_id",
-        "change",
-        "old_close",
-        "new_close",
-        "old_volume",
-        "new_volume",
+        change.alias("change"),
+        *[bar[field].alias(f"{side}_{field}") for field in ("close", "volume") for side, bar in (("old", old), ("new", new))],
     )
 
 
 def restatements(valid: DataFrame, min_shared_bars: int = 20, tolerance: float = 0.05) -> DataFrame:
     """The snapshots whose closes are those of the one before, divided by a common `factor`."""
-    shared = _side_by_side(valid, ["close"]).where(is_price("old_close") & is_price("new_close"))
-    factors = shared.groupBy("snapshot_id", "symbol", "previous_snapshot_id", "fetched_at").agg(
-        F.count("*").alias("shared_bars"), F.median(F.col("old_close") / F.col("new_close")).alias("factor")
+
+    def ratio(bar: Column) -> Column:
+        old, new = bar["old"]["close"], bar["new"]["close"]
+        return F.when(is_price(old) & is_price(new), old / new)
+
+    ratios = F.sort_array(F.array_compact(F.transform(F.map_values("bars"), ratio)))
+    factors = with_parsed(_side_by_side(valid, ["close"]), "ratios", ratios).select(
+        "snapshot_id",
+        "symbol",
+        "previous_snapshot_id",
+        "fetched_at",
+        F.size("ratios").cast("bigint").alias("shared_bars"),
+        median_of_sorted(F.col("ratios")).alias("factor"),
     )
     rescaled = ~F.col("factor").between(1 - tolerance, 1 + tolerance)
     return factors.where((F.col("shared_bars") >= min_shared_bars) & rescaled)
@@ -177,12 +182,9 @@ def split_adjusted_history(snapshots: DataFrame) -> DataFrame:
     closes = F.get("indicators.quote", 0)["close"]
     usable_bars = F.filter(closes, lambda close, index: (close > 0) & F.get("timestamp", index).isNotNull())
     steps = restatements(valid.where(F.size(usable_bars) >= _FEWEST_BARS_TO_LINK), _FEWEST_BARS_TO_LINK)
-    ids = valid.select("symbol", *FETCH_ORDER).join(steps.select("snapshot_id", "factor"), "snapshot_id", "left")
-    adjustments = (
-        _in_fetch_order(checkpoint(ids), later=ordered.sum_after(F.log("factor")))
-        .where(F.col("later") != 0)
-        .select("snapshot_id", F.exp("later").alias("adjustment"))
-    )
+    ids = materialize(valid.select("symbol", *FETCH_ORDER).join(steps.select("snapshot_id", "factor"), "snapshot_id", "left"))
+    later = _fetch_order(ids).add(ids, later=ordered.sum_after(F.log("factor")))
+    adjustments = materialize(later.where(F.col("later") != 0).select("snapshot_id", F.exp("later").alias("adjustment")))
     adjusted = valid.join(adjustments, "snapshot_id", "left").fillna({"adjustment": 1.0})
     adjustment = F.col("adjustment")
     volume = F.when(adjustment == 1, F.col("volume")).otherwise(F.round(F.col("volume") * adjustment).try_cast("bigint"))
@@ -206,14 +208,12 @@ def redundant_snapshots(snapshots: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2(F.regexp_replace(text, r"-(0\.0[,\]])", "$1"), 256))
     named = spread(snapshots.where(F.col("meta.symbol") != ""))
     ids = checkpoint(named.select(F.col("meta.symbol").alias("symbol"), *FETCH_ORDER, digest.alias("digest")))
-    compared = _in_fetch_order(
-        ids, previous=ordered.max_before(F.struct(*FETCH_ORDER, "digest")), place=ordered.count_before()
-    )
-    is_copy = F.col("digest").eqNullSafe(F.col("previous.digest"))
-    marked = checkpoint(compared.select("symbol", *FETCH_ORDER, "place", is_copy.alias("is_copy")))
+    timeline = _fetch_order(ids)
+    compared = timeline.add(ids, previous=ordered.previous(F.struct(*FETCH_ORDER, "digest")), place=ordered.count_before())
+    marked = compared.withColumn("is_copy", F.col("digest").eqNullSafe(F.col("previous.digest")))
     original = F.when(~F.col("is_copy"), F.struct("place", "snapshot_id"))
     return (
-        _in_fetch_order(marked, original=ordered.max_before(original))
+        timeline.add(marked, original=ordered.max_before(original))
         .where("is_copy")
         .select(
             "snapshot_id",

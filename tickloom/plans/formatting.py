@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.grouping import broadcast_if_small
 from tickloom.operators.responses import is_valid
-from tickloom.scratch import checkpoint
+from tickloom.scratch import checkpoint, materialize
 from tickloom.sinks.reports import write_report
 from tickloom.sinks.store import FORMATTED, PriceStore
 
@@ -18,25 +17,24 @@ def format_documents(store: PriceStore, versions: DataFrame) -> DataFrame:
     Returns each symbol's `verdict` and `bar_count`. Invalid documents leave their symbol's old output.
     The journal is written last, so a run that stops early leaves its symbols unfinished.
     """
-    parsed = checkpoint(store.read_documents(broadcast_if_small(versions.select("symbol"))))
+    parsed = checkpoint(store.read_documents(versions))
     store.put_bars(parsed.where(is_valid()))
     outcomes = versions.join(parsed.select("symbol", "verdict", "bar_count"), "symbol", "left").fillna({"verdict": "no_document"})
-    outcomes = write_report(outcomes, store.root, "formatted_documents")
+    outcomes = write_report(outcomes.select("symbol", "version", "verdict", "bar_count"), store.root, "document_verdicts")
     store.record(outcomes.where(is_valid()), F.lit(FORMATTED))
     return outcomes.select("symbol", "verdict", "bar_count")
 
 
 def format_store(store: PriceStore, skip_finished: bool = False) -> DataFrame:
-    """Format every symbol in the store, and return its `action`: "formatted", "rejected" or "skipped".
+    """Format every symbol in the store, and report its `action`: "formatted", "rejected" or "skipped".
 
     With `skip_finished`, symbols whose newest document has been formatted already are left alone. That
     is how a run which stopped midway is resumed.
     """
     skipped = F.col("finished") & F.lit(skip_finished)
-    versions = checkpoint(store.versions())
+    versions = materialize(store.versions())
     outcomes = format_documents(store, versions.where(F.col("readable") & ~skipped).select("symbol", "version"))
     action = F.when(skipped, "skipped").when(is_valid(), "formatted").otherwise("rejected")
     verdict = F.when(F.col("readable") | skipped, F.col("verdict")).otherwise("not_json")
     report = versions.join(outcomes, "symbol", "left").select("symbol", action.alias("action"), "bar_count", verdict.alias("verdict"))
-    write_report(report.where(F.col("action") == "rejected").select("symbol", "verdict"), store.root, "rejected_documents")
-    return report
+    return write_report(report, store.root, "formatting")

@@ -11,9 +11,9 @@ from tickloom.functions import documents, object_keys
 from tickloom.operators import flatten, inventory, snapshots
 from tickloom.operators.grouping import greatest_per_key, spread, with_parsed
 from tickloom.operators.responses import name_responses, triage
-from tickloom.scratch import checkpoint, unique_name
+from tickloom.scratch import checkpoint, unique_name, write_and_read
 from tickloom.sinks.reports import write_report
-from tickloom.sinks.store import FORMATTED, REFUSED, PriceStore
+from tickloom.sinks.store import FORMATTED, PriceStore
 from tickloom.sources.provider import Provider
 
 
@@ -23,17 +23,12 @@ def _now() -> Column:
 
 def fetch_charts(symbols: DataFrame, provider: Provider, root: str) -> DataFrame:
     """Request each symbol's chart once and store every answer or failure under `<root>/responses`."""
-    answers = provider.send(provider.chart_requests(symbols))
-    folder = f"{root}/responses/run={unique_name()}"
-    answers.write.parquet(folder)
-    return symbols.sparkSession.read.schema(answers.schema).parquet(folder)
+    return write_and_read(provider.send(provider.chart_requests(symbols)), f"{root}/responses/run={unique_name()}")
 
 
 def store_responses(winners: DataFrame, store: PriceStore) -> DataFrame:
     """Store the document of one response per `symbol`, and return the (symbol, version) written."""
-    stamped = winners.withColumn("version", _now())
-    store.put_documents(stamped.withColumn("document", documents.response_text(F.col("body"))))
-    return stamped.select("symbol", "version")
+    return store.put_documents(winners.withColumns({"version": _now(), "document": documents.response_text(F.col("body"))}))
 
 
 def land_responses(responses: DataFrame, store: PriceStore) -> DataFrame:
@@ -64,8 +59,7 @@ def import_documents(objects: DataFrame, store: PriceStore) -> None:
     # In well-formed JSON a line break can only be spacing.
     one_line = F.replace(F.replace(content, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     rows = checked.select("symbol", F.col("modified_at").alias("version"), one_line.alias("document"), "readable")
-    store.put_documents(rows.where("readable"))
-    store.record(rows.where(~F.col("readable")), F.lit(REFUSED))
+    store.put_documents(rows, rows["readable"])
 
 
 def import_outputs(objects: DataFrame, store: PriceStore) -> None:

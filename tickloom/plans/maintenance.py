@@ -12,7 +12,7 @@ from tickloom.schemas import BAR, WAREHOUSE_BAR, WAREHOUSE_COLUMNS
 from tickloom.sinks.reports import write_report
 from tickloom.sinks.tables import PartitionedTable, SnapshotTable, by_month
 
-_HISTORY = f"{BAR}, symbol string, snapshot_id bigint, fetched_at timestamp, position int, snapshots_seen bigint, merge_number int"
+_HISTORY = f"{BAR}, symbol string, snapshot_id bigint, fetched_at timestamp, snapshots_seen bigint, merge_number int"
 _MERGED_SNAPSHOTS = "snapshot_id bigint, merge_number int"
 
 

@@ -8,13 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.grouping import broadcast_if_small
 from tickloom.operators.inventory import require_outputs
 from tickloom.operators.responses import NEWEST, PATIENCE_SECONDS, classify_probes, cleared_runs, is_valid, judge_responses, triage
 from tickloom.plans import landing, loading
 from tickloom.plans.formatting import format_documents
 from tickloom.schemas import BAR
-from tickloom.scratch import checkpoint
+from tickloom.scratch import checkpoint, materialize
 from tickloom.sinks.reports import write_report
 from tickloom.sinks.store import PriceStore
 from tickloom.sinks.tables import SnapshotTable
@@ -38,7 +37,8 @@ class RefreshResult:
 
 def _sort_out(probes: DataFrame, responses: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Of the responses of cleared runs: each symbol's newest valid one, and the report of invalid ones."""
-    cleared = responses.join(cleared_runs(probes), "run_id", "left_semi")
+    # Storing the run ids first lets Spark see their size before it decides whether to shuffle the bodies.
+    cleared = responses.join(materialize(cleared_runs(probes)), "run_id", "left_semi")
     judged = judge_responses(cleared).drop("timestamp", "indicators")
     triaged = checkpoint(triage(judged, is_valid()))
     invalid = triaged.where(~F.col("usable")).select(*responses.columns, "verdict")
@@ -46,8 +46,8 @@ def _sort_out(probes: DataFrame, responses: DataFrame, root: str) -> tuple[DataF
 
 
 def _without_output(winners: DataFrame, audit: DataFrame) -> DataFrame:
-    complete = audit.where((F.col("lines") > 0) | (F.col("bad_lines") > 0))
-    return winners.where(F.col("bar_count") > 0).join(complete, "symbol", "left_anti").select("symbol", "bar_count")
+    written = audit.where(F.col("lines") > 0)
+    return winners.where(F.col("bar_count") > 0).join(written, "symbol", "left_anti").select("symbol", "bar_count")
 
 
 def refresh_symbols(probes: DataFrame, responses: DataFrame, root: str, table: str, shards: int = loading.DEFAULT_SHARDS) -> RefreshResult:
@@ -60,7 +60,7 @@ def refresh_symbols(probes: DataFrame, responses: DataFrame, root: str, table: s
     winners, invalid = _sort_out(probes, responses, root)
     formatted = format_documents(store, landing.store_responses(winners, store)).where(is_valid())
     warehouse = loading.symbol_warehouse(store.spark, table, root, shards)
-    audit = loading.load_symbols(store, warehouse, broadcast_if_small(formatted.select("symbol")))
+    audit = loading.load_symbols(store, warehouse, formatted)
     return RefreshResult(warehouse.read(), invalid, write_report(_without_output(winners, audit), root, "missing_outputs"))
 
 
@@ -76,8 +76,8 @@ def refresh_one_symbol(symbol: str, probes: DataFrame, responses: DataFrame, roo
     missing = winner.select("symbol").limit(0)
     if not winner.isEmpty():
         formatted = format_documents(store, landing.store_responses(winner, store)).where(is_valid())
-        audit = loading.audit_outputs(store, F.broadcast(formatted.select("symbol")))
-        missing = winner.join(audit.where(F.col("bad_lines") == 0), "symbol", "left_anti").select("symbol")
+        audit = loading.audit_outputs(store, formatted)
+        missing = winner.join(audit.where(~F.col("rejected")), "symbol", "left_anti").select("symbol")
         require_outputs(missing)
         warehouse.replace(loading.loadable_bars(store, audit))
     return RefreshResult(warehouse.read(), invalid, missing)

@@ -107,7 +107,7 @@ def load_database(spark: SparkSession, data_dir: str, url: str | None = None, ta
     target = DatabaseTable(spark, url or embedded_database(spark, workspace.schema), table)
     if url is None:
         # The new database starts with the warehouse's rows; Derby has no NaN or infinity.
-        target.replace(bars.withColumns({field: finite_or_null(field) for field in PRICE_FIELDS}))
+        target.append(bars.withColumns({field: finite_or_null(field) for field in PRICE_FIELDS}))
     loading.load_whole(workspace.store, target)
     return target.read()
 

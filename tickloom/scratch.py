@@ -39,3 +39,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` as Parquet to a folder that must not exist yet, and continue from the files."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: later steps read only the columns they use, and Spark knows the
+    true size, so it broadcasts the rows in a join exactly when they are small enough.
+    """
+    return write_and_read(rows, new_folder(rows.sparkSession, "rows"))

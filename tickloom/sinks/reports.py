@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tickloom.scratch import unique_name
+from tickloom.scratch import unique_name, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -14,6 +14,5 @@ log = logging.getLogger(__name__)
 def write_report(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Store `rows` in a new folder under `<root>/reports/<name>` and return the stored rows."""
     folder = f"{root}/reports/{name}/run={unique_name()}"
-    rows.write.parquet(folder)
-    log.info("Wrote the report %s to %s", name, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    log.info("Writing the report %s to %s", name, folder)
+    return write_and_read(rows, folder)

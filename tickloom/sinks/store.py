@@ -18,25 +18,31 @@ from tickloom.operators.flatten import warehouse_rows
 from tickloom.operators.grouping import spread, with_parsed
 from tickloom.operators.responses import with_verdict
 from tickloom.schemas import BAR_COLUMNS, WAREHOUSE_BAR
+from tickloom.scratch import unique_name, write_and_read
 from tickloom.sources import files
 
 STORED, REFUSED, FORMATTED = "stored", "refused", "formatted"
 
 _JOURNAL = "symbol string, event string, version timestamp, response_id bigint"
 
+# On a mounted file system Hadoop would put a checksum file beside each of the many small files.
+_WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def _replacing_symbols(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.partitionBy("symbol").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return rows.write.partitionBy("symbol").mode("overwrite").options(partitionOverwriteMode="dynamic", **_WITHOUT_CHECKSUM_FILES)
 
 
 def _only(rows: DataFrame, symbols: DataFrame | None) -> DataFrame:
-    return rows if symbols is None else rows.join(symbols, "symbol", "left_semi")
+    # The filter is what makes Spark turn the join into a pruning of folders.
+    return rows if symbols is None else rows.join(symbols.where(F.col("symbol") != ""), "symbol", "left_semi")
 
 
 class PriceStore:
     """A store under `root`, which may be on any Hadoop file system.
 
-    Reading methods take an optional table of `symbols`; when it is broadcast, other folders are not opened.
+    Reading methods take an optional table of `symbols`. If that is stored and small enough for Spark to
+    broadcast, other symbols' files are not opened.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -52,17 +58,20 @@ class PriceStore:
         with files.batched_listing(self.spark):
             return reader.schema(schema).load(folder)
 
-    def record(self, entries: DataFrame, event: Column) -> None:
-        """Add (symbol, version[, response_id]) to the journal. A version is the time a document was stored."""
+    def record(self, entries: DataFrame, event: Column) -> DataFrame:
+        """Add (symbol, version[, response_id]) to the journal, and return the entries as stored.
+
+        A version is the time at which a document was stored.
+        """
         response_id = F.col("response_id") if "response_id" in entries.columns else F.lit(None).cast("bigint")
         rows = entries.select("symbol", event.alias("event"), "version", response_id.alias("response_id"))
-        rows.hint("rebalance").write.mode("append").parquet(self._journal)
+        return write_and_read(rows.hint("rebalance"), f"{self._journal}/{unique_name()}")
 
     def versions(self) -> DataFrame:
         """Per symbol: its newest `version` and `response_id`, and whether that is `readable` and `finished`."""
         formatted = F.col("event") == FORMATTED
         per_symbol = (
-            self._scan(self.spark.read.format("parquet"), _JOURNAL, self._journal)
+            self._scan(self.spark.read.format("parquet").option("recursiveFileLookup", True), _JOURNAL, self._journal)
             .groupBy("symbol")
             .agg(
                 F.max(F.when(~formatted, F.struct("version", "event", "response_id"))).alias("newest"),
@@ -77,10 +86,14 @@ class PriceStore:
             F.coalesce(F.col("formatted") >= F.col("newest.version"), F.lit(False)).alias("finished"),
         )
 
-    def put_documents(self, rows: DataFrame) -> None:
-        """Store (symbol, version, document[, response_id]), one row per symbol. `rows` is read twice."""
-        _replacing_symbols(spread(rows.select("document", "symbol"))).text(self.raw)
-        self.record(rows, F.lit(STORED))
+    def put_documents(self, rows: DataFrame, readable: Column | None = None) -> DataFrame:
+        """Store (symbol, version, document[, response_id]), one row per symbol, and return the journal entries.
+
+        Rows that aren't `readable` are only noted as refused. `rows` is read twice.
+        """
+        readable = F.lit(True) if readable is None else readable
+        _replacing_symbols(spread(rows).where(readable).select("document", "symbol")).text(self.raw)
+        return self.record(rows, F.when(readable, STORED).otherwise(REFUSED))
 
     def read_texts(self) -> DataFrame:
         """(symbol, document) with each document as it was stored."""
