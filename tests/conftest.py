@@ -3,6 +3,8 @@ import uuid
 
 import pytest
 
+from tests import odd_rows
+from tests.support import write_tables
 from tickloom.session import build_session
 
 
@@ -37,6 +39,11 @@ def sample_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.tables())
+
+
 @pytest.fixture
 def root(tmp_path):
     return str(tmp_path / "root")

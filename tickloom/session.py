@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     # A dominant symbol is normal here, so splitting a skewed join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # JSON may repeat a field name, and then the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

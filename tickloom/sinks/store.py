@@ -53,7 +53,7 @@ class PriceStore:
         self._journal = f"{self.root}/journal"
 
     def _scan(self, reader: DataFrameReader, schema: str, folder: str) -> DataFrame:
-        if not files.exists(self.spark, folder):
+        if not files.has_subfolders(self.spark, folder):
             return self.spark.createDataFrame([], schema)
         with files.batched_listing(self.spark):
             return reader.schema(schema).load(folder)

@@ -146,7 +146,7 @@ class PartitionedTable(CatalogTable):
         super().__init__(spark, name, root, columns)
 
     def _create(self, columns: str) -> None:
-        has_files = files.exists(self.spark, self.location)
+        has_files = files.has_subfolders(self.spark, self.location)
         column = self.partitioning.column
         if has_files and not all(f"/{column}=" in p for p in files.matching(self.spark, f"{self.location}/*=*")):
             raise ValueError(f"The files in {self.location} are not partitioned by {column}")

@@ -20,6 +20,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def has_subfolders(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists and holds a folder that Spark doesn't treat as hidden."""
+    file_system, hadoop_path = _locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return False
+    entries = file_system.listStatusIterator(hadoop_path)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.isDirectory() and not entry.getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, hadoop_path = _locate(spark, path)

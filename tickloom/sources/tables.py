@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import TABLES
+from tickloom.sources import files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +20,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table's files as they arrive. Files must be added, never rewritten."""
+    if not files.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
