@@ -58,14 +58,15 @@ def larger_dir(data_root):
     return f"{data_root}/sf0.1"
 
 
-@pytest.mark.parametrize("members_per_task", [10_000, 20])
-def test_risk_parity_equalises_contributions(spark, members_per_task):
+@pytest.mark.parametrize("block_size", [2_000, 7])
+def test_risk_parity_equalises_contributions(spark, block_size):
     rows = market()
     lists = [(1, f"S{n:04}") for n in range(40)] + [(2, s) for s in ("S0001", "S0001", "S0007", "FLAT", "SHORT", None)]
     lists += [(3, "S0005"), (4, "UNKNOWN")] + [(5, f"NONE{n}") for n in range(25)]
-    weights = risk_parity.risk_parity_weights(frame(spark, "warehouse_bars", rows), frame(spark, "watchlists", lists), members_per_task).toPandas()
+    lists += [(6, f"S{n:04}") for n in range(37, 70)]
+    weights = risk_parity.risk_parity_weights(frame(spark, "warehouse_bars", rows), frame(spark, "watchlists", lists), block_size).toPandas()
 
-    assert weights.groupby("list_id").size().to_dict() == {1: 40, 2: 2, 3: 1}
+    assert weights.groupby("list_id").size().to_dict() == {1: 40, 2: 2, 3: 1, 6: 3}
     returns = return_matrix(rows).fillna(0)
     for _, members in weights.groupby("list_id"):
         vectors, weight = returns.loc[members.symbol].to_numpy(), members.weight.to_numpy()

@@ -90,6 +90,18 @@ def test_replacing_symbols(spark, table_name, root, shards):
     assert content(table) == []
 
 
+def test_a_swap_that_was_interrupted_is_completed_once(spark, table_name, root):
+    table = symbol_warehouse(spark, table_name, root, shards=1)
+    # What a kill leaves between taking a partition's old folder away and moving its new one in.
+    staged = bars(spark, ("A", 1.0), ("B", 2.0)).withColumn(table.partitioning.column, F.lit(0))
+    staged.write.partitionBy(table.partitioning.column).parquet(f"{table.location}/.spark-staging-killed")
+
+    table = symbol_warehouse(spark, table_name, root, shards=1)
+    assert content(table) == [("A", 1.0), ("B", 2.0)]
+    table.replace(keys(spark, A=True), bars(spark, ("A", 3.0)))
+    assert content(symbol_warehouse(spark, table_name, root, shards=1)) == [("A", 3.0), ("B", 2.0)]
+
+
 def test_other_shards_are_not_rewritten(spark, table_name, root):
     table = symbol_warehouse(spark, table_name, root)
     table.append(bars(spark, *[(f"S{number}", 1.0) for number in range(40)]))

@@ -1,26 +1,42 @@
-"""NumPy views of Arrow batches that hold one vector per row, as the arrays `days` and `values`."""
+"""NumPy views of Arrow tables that hold one vector per row, as the arrays `days` and `values`."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-Vectors = pa.RecordBatch | pa.Table
 
+def in_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """A task's rows in consecutive runs of `size`; the last run takes the remainder as well."""
+    waiting = None
+    for batch in batches:
+        arrived = pa.Table.from_batches([batch])
+        waiting = arrived if waiting is None else pa.concat_tables([waiting, arrived])
+        while waiting.num_rows >= 2 * size:
+            yield waiting.slice(0, size)
+            waiting = waiting.slice(size)
+    if waiting is not None and waiting.num_rows:
+        yield waiting
+
+
+def _entries(vectors: pa.Table, column: str) -> np.ndarray:
+    return pc.list_flatten(vectors[column]).to_numpy()
 
-def flat(vectors: Vectors, column: str) -> np.ndarray:
-    return np.asarray(pc.list_flatten(vectors[column]))
 
+def own_days(vectors: pa.Table) -> np.ndarray:
+    """The days on which any of the vectors has an entry, in order."""
+    return np.sort(pc.unique(pc.list_flatten(vectors["days"])).to_numpy())
 
-def dense(vectors: Vectors, calendar: np.ndarray | None = None, absent: float = 0.0) -> np.ndarray:
-    """A matrix with a row per vector and a column per day of `calendar`, by default the vectors' own days."""
-    days = flat(vectors, "days")
-    if calendar is None:
-        calendar = np.unique(days)
-    rows = np.repeat(np.arange(vectors.num_rows), np.asarray(pc.list_value_length(vectors["days"])))
+
+def dense(vectors: pa.Table, calendar: np.ndarray | None = None, absent: float = 0.0) -> np.ndarray:
+    """A matrix with a row per vector and a column per day of `calendar`, which must include its own days."""
+    calendar = own_days(vectors) if calendar is None else calendar
+    rows = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["days"]).to_numpy())
     matrix = np.full((vectors.num_rows, len(calendar)), absent)
-    matrix[rows, np.searchsorted(calendar, days)] = flat(vectors, "values")
+    matrix[rows, np.searchsorted(calendar, _entries(vectors, "days"))] = _entries(vectors, "values")
     return matrix
 
 
@@ -28,6 +44,12 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
+    """The cosine of every left vector with every right one, absent days counting as 0."""
+    calendar = np.union1d(own_days(left), own_days(right))
+    return np.clip(unit_rows(dense(left, calendar)) @ unit_rows(dense(right, calendar)).T, -1, 1)
+
+
 def _exact_correlation(left: np.ndarray, right: np.ndarray) -> float:
     shared = ~np.isnan(left) & ~np.isnan(right)
     left, right = left[shared], right[shared]

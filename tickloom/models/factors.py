@@ -2,30 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions import matrices
-from tickloom.models.vectors import MIN_RETURNS, calendar_of, sum_over_batches
 from tickloom.operators import series
 from tickloom.scratch import checkpoint
 
 _COLUMNS = "factor int, date date, weight double, explained_share double"
+_SYMBOLS_AT_ONCE = 512
 _SUBSPACE_WIDTH = 48
 _TOLERANCE = 1e-6
 _MAX_PASSES = 300
 
 
 def _gram_times(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, float]:
-    """XᵀX times `basis`, and the sum of the squares of X, in one pass over the symbols."""
+    """XᵀX times `basis`, and the sum of the squares of X. Tasks add up their own symbols, Spark the tasks."""
 
-    def term(batch: pa.RecordBatch) -> np.ndarray:
-        rows = matrices.dense(batch, calendar)
-        return np.append(rows.T @ (rows @ basis), np.square(rows).sum())
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product, squares = np.zeros_like(basis), 0.0
+        for part in matrices.in_runs(batches, _SYMBOLS_AT_ONCE):
+            rows, days = matrices.dense(part), np.searchsorted(calendar, matrices.own_days(part))
+            product[days] += rows.T @ (rows @ basis[days])
+            squares += np.square(rows).sum()
+        yield pa.record_batch({"cell": np.arange(basis.size + 1), "part": np.append(product, squares)})
 
-    total = sum_over_batches(vectors, term)
-    return total[:-1].reshape(basis.shape), total[-1]
+    parts = vectors.select("days", "values").mapInArrow(task_sums, "cell bigint, part double")
+    sums = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")["total"].to_numpy()
+    return sums[:-1].reshape(basis.shape), sums[-1]
 
 
 def return_factors(bars: DataFrame, factors: int = 3, exact_up_to_days: int = 1_024) -> DataFrame:
@@ -35,8 +43,8 @@ def return_factors(bars: DataFrame, factors: int = 3, exact_up_to_days: int = 1_
     calendar, subspace iteration multiplies it by a narrow basis until the factors have settled.
     """
     spark = bars.sparkSession
-    vectors = checkpoint(series.return_vectors(series.daily_closes(bars), MIN_RETURNS))
-    calendar = calendar_of(vectors)
+    vectors = checkpoint(series.return_vectors(series.daily_closes(bars)))
+    calendar = series.calendar_of(vectors)
     if not calendar.size:
         return spark.createDataFrame([], _COLUMNS)
     if calendar.size <= exact_up_to_days:

@@ -8,7 +8,7 @@ the list is, and needs only sums over the members.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import matrices
-from tickloom.models.vectors import MIN_RETURNS, calendar_of, sum_over_batches
 from tickloom.operators import baskets, series
-from tickloom.operators.grouping import salted_join, spread
+from tickloom.operators.grouping import salted_join
 from tickloom.scratch import checkpoint
 
 SHRINKAGE = 0.9
 
-_COLUMNS = "list_id bigint, symbol string, weight double"
+_WEIGHT = "list_id bigint, symbol string, weight double"
+_SEARCH = "list_id bigint, blocks bigint, basket array<double>, step array<double>, best double, decrement double"
 _MAX_STEPS = 200
+# Below this Newton decrement full steps are safe, and rounding would hide their gain from a line search.
+_NEAR_MINIMUM = 0.01
+_SETTLED = 1e-14
 
 
 def _unit_weights(rows: np.ndarray, basket: np.ndarray) -> np.ndarray:
@@ -35,79 +38,110 @@ def _unit_weights(rows: np.ndarray, basket: np.ndarray) -> np.ndarray:
 
 
 def _sums(rows: np.ndarray, basket: np.ndarray) -> np.ndarray:
-    """The members' part of the objective, its gradient and its Hessian, in one flat array."""
+    """Some members' part of the objective, of its gradient and of its Hessian, in one flat array."""
     weights = _unit_weights(rows, basket)
     objective = np.sum(np.log(weights) + (1 - SHRINKAGE) / 2 * weights**2) / SHRINKAGE
     curvature = SHRINKAGE / (1 - SHRINKAGE + weights**-2)
     return np.concatenate([[objective], rows.T @ weights, ((rows.T * curvature) @ rows).ravel()])
 
 
-def _find_basket(sums_at: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Minimise the convex dual objective by Newton steps, halving any that overshoots."""
-    basket, step, best, decrement = np.zeros(size), np.zeros(size), np.inf, np.inf
-    for _ in range(_MAX_STEPS):
-        trial = basket + step
-        sums = sums_at(trial)
+class _Search(NamedTuple):
+    """The minimisation of one list's convex dual objective: the best basket so far and the step to try."""
+
+    basket: np.ndarray
+    step: np.ndarray
+    best: float = np.inf
+    decrement: float = np.inf
+
+    @classmethod
+    def from_row(cls, row: dict) -> _Search:
+        return cls(np.array(row["basket"]), np.array(row["step"]), row["best"], row["decrement"])
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self.basket + self.step
+
+    def advance(self, sums: np.ndarray) -> _Search:
+        """Given all members' sums at `trial`: halve a step that overshot, or take it and find the next."""
+        trial, size = self.trial, len(self.basket)
         objective = trial @ trial / 2 + sums[0]
-        # Close to the minimum full steps are safe, and rounding would hide their gain.
-        if objective >= best and decrement > 0.01:
-            step /= 2
-            continue
-        basket, best = trial, objective
-        gradient = basket - sums[1 : size + 1]
+        if objective >= self.best and self.decrement > _NEAR_MINIMUM:
+            return self._replace(step=self.step / 2)
+        gradient = trial - sums[1 : size + 1]
         step = -np.linalg.solve(np.eye(size) + sums[size + 1 :].reshape(size, size), gradient)
-        decrement = -gradient @ step
-        if decrement < 1e-14:
-            return basket + step
-    raise RuntimeError(f"The weights did not settle within {_MAX_STEPS} steps")
+        return _Search(trial, step, objective, -gradient @ step)
+
+
+def _with_weights(members: pa.Table, weights: np.ndarray) -> pa.Table:
+    return members.select(["list_id", "symbol"]).append_column("weight", pa.array(weights, pa.float64()))
 
 
 def _weigh_short_list(members: pa.Table) -> pa.Table:
     returns = matrices.dense(members)
     # Only the rows' inner products matter, so a list needs no more dimensions than it has members.
     rows = np.linalg.qr(matrices.unit_rows(returns).T, mode="r").T
-    basket = _find_basket(lambda trial: _sums(rows, trial), rows.shape[1])
-    weights = _unit_weights(rows, basket) / np.linalg.norm(returns, axis=1)
-    return members.select(["list_id", "symbol"]).append_column("weight", pa.array(weights / weights.sum()))
-
+    search = _Search(np.zeros(rows.shape[1]), np.zeros(rows.shape[1]))
+    for _ in range(_MAX_STEPS):
+        search = search.advance(_sums(rows, search.trial))
+        if search.decrement < _SETTLED:
+            weights = _unit_weights(rows, search.trial) / np.linalg.norm(returns, axis=1)
+            return _with_weights(members, weights / weights.sum())
+    raise RuntimeError(f"The weights did not settle within {_MAX_STEPS} steps")
 
-def _weigh_long_list(members: DataFrame) -> DataFrame:
-    calendar = calendar_of(members)
-    if not calendar.size:
-        return members.sparkSession.createDataFrame([], _COLUMNS)
 
-    def sums_at(trial: np.ndarray) -> np.ndarray:
-        return sum_over_batches(members, lambda batch: _sums(matrices.unit_rows(matrices.dense(batch, calendar)), trial))
+def _weigh_long_lists(members: DataFrame) -> DataFrame:
+    """Search for all lists at once. Per step, tasks sum over blocks of members and Spark adds the blocks up."""
+    calendar = series.calendar_of(members)
 
-    basket = _find_basket(sums_at, calendar.size)
+    def per_block(searches: DataFrame, work, schema: str) -> DataFrame:
+        copies = searches.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        return members.groupBy("list_id", "block").cogroup(copies.groupBy("list_id", "block")).applyInArrow(work, schema)
 
-    def weights_of(batch: pa.RecordBatch) -> np.ndarray:
-        returns = matrices.dense(batch, calendar)
-        return _unit_weights(matrices.unit_rows(returns), basket) / np.linalg.norm(returns, axis=1)
+    def sum_block(block: pa.Table, search: pa.Table) -> pa.Table:
+        sums = np.zeros(0)
+        if search.num_rows:
+            sums = _sums(matrices.unit_rows(matrices.dense(block, calendar)), _Search.from_row(search.to_pylist()[0]).trial)
+        list_ids = search["list_id"].take(np.zeros(sums.size, int))
+        return pa.table({"list_id": list_ids, "cell": np.arange(sums.size), "part": sums})
 
-    (total,) = sum_over_batches(members, lambda batch: weights_of(batch).sum(keepdims=True))
+    def advance(search: pa.Table, sums: pa.Table) -> pa.Table:
+        (row,) = search.to_pylist()
+        if sums.num_rows:
+            row |= _Search.from_row(row).advance(sums.sort_by("cell")["total"].to_numpy())._asdict()
+        return pa.Table.from_pylist([row], search.schema)
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.select(["list_id", "symbol"]).append_column("weight", pa.array(weights_of(batch) / total))
+    def weigh_block(block: pa.Table, search: pa.Table) -> pa.Table:
+        returns = matrices.dense(block, calendar)
+        basket = _Search.from_row(search.to_pylist()[0]).trial
+        return _with_weights(block, _unit_weights(matrices.unit_rows(returns), basket) / np.linalg.norm(returns, axis=1))
 
-    return members.mapInArrow(weigh, _COLUMNS)
+    origin = F.array_repeat(F.lit(0.0), len(calendar)).cast("array<double>")
+    start = {"basket": origin, "step": origin, "best": F.lit(np.inf), "decrement": F.lit(np.inf)}
+    searches = members.select("list_id", "blocks").distinct().withColumns(start)
+    for _ in range(_MAX_STEPS):
+        unsettled = searches.where(F.col("decrement") >= _SETTLED)
+        if unsettled.isEmpty():
+            weights = checkpoint(per_block(searches, weigh_block, _WEIGHT))
+            totals = weights.groupBy("list_id").agg(F.sum("weight").alias("total"))
+            return weights.join(totals, "list_id").select("list_id", "symbol", (F.col("weight") / F.col("total")).alias("weight"))
+        parts = per_block(unsettled, sum_block, "list_id bigint, cell bigint, part double")
+        sums = parts.groupBy("list_id", "cell").agg(F.sum("part").alias("total"))
+        searches = checkpoint(searches.groupBy("list_id").cogroup(sums.groupBy("list_id")).applyInArrow(advance, _SEARCH))
+    raise RuntimeError(f"The weights did not settle within {_MAX_STEPS} steps")
 
 
-def risk_parity_weights(bars: DataFrame, watchlists: DataFrame, members_per_task: int = 10_000) -> DataFrame:
+def risk_parity_weights(bars: DataFrame, watchlists: DataFrame, block_size: int = 2_000) -> DataFrame:
     """One weight per list and member with enough returns; each list's weights sum to 1.
 
-    A list of up to `members_per_task` entries is solved inside one task. A longer one stays spread over
-    the cluster and is solved by a job of its own, with one pass over its members per Newton step.
+    A list of up to `block_size` entries is solved inside one task. Longer ones stay spread over the
+    cluster in blocks of about that size, and take one pass per Newton step.
     """
-    listed = baskets.members(watchlists)
-    vectors = series.return_vectors(series.daily_closes(bars), MIN_RETURNS).where(series.ever_moves())
-    members = salted_join(listed, vectors, "symbol")
-    too_long = baskets.list_sizes(listed).where(F.col("list_size") > members_per_task)
-    long_lists = [row.list_id for row in too_long.collect()]
-    if long_lists:
-        members = checkpoint(members)
-    weights = members.where(~F.col("list_id").isin(long_lists)).groupBy("list_id").applyInArrow(_weigh_short_list, _COLUMNS)
-    for list_id in long_lists:
-        weights = weights.unionByName(_weigh_long_list(checkpoint(spread(members.where(F.col("list_id") == list_id)))))
-    return weights
+    entries = baskets.in_blocks(baskets.members(watchlists), block_size)
+    vectors = series.return_vectors(series.daily_closes(bars)).where(series.ever_moves())
+    members = salted_join(entries, vectors, "symbol")
+    is_long = F.col("blocks") > 1
+    if entries.where(is_long).isEmpty():
+        return members.groupBy("list_id").applyInArrow(_weigh_short_list, _WEIGHT)
+    members = checkpoint(members)
+    short = members.where(~is_long).groupBy("list_id").applyInArrow(_weigh_short_list, _WEIGHT)
+    return short.unionByName(_weigh_long_lists(members.where(is_long)))

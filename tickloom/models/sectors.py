@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import utc_date
-from tickloom.models.vectors import MIN_RETURNS
 from tickloom.operators import series
 from tickloom.operators.grouping import greatest_per_key
 from tickloom.scratch import materialize
@@ -30,7 +29,7 @@ def _standardised_returns(bars: DataFrame, instruments: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide(move, F.sqrt(F.avg(move**2).over(per_symbol))), F.lit(0.0)).alias("move"),
         F.count("*").over(per_symbol).alias("returns"),
     )
-    return returns.where(F.col("returns") >= MIN_RETURNS).drop("returns").join(equities, "symbol")
+    return returns.where(F.col("returns") >= series.MIN_RETURNS).drop("returns").join(equities, "symbol")
 
 
 def _sector_patterns(training: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.models.vectors import MIN_RETURNS
 from tickloom.operators import series
 from tickloom.scratch import checkpoint
 
@@ -24,7 +23,7 @@ def symbol_profiles(bars: DataFrame) -> DataFrame:
         F.log(F.avg("close")).alias("log_price"),
         F.coalesce(F.log1p(volume), F.lit(0.0)).alias("log_volume"),
     )
-    return profiles.where(F.col("returns") >= MIN_RETURNS).drop("returns")
+    return profiles.where(F.col("returns") >= series.MIN_RETURNS).drop("returns")
 
 
 def segment_symbols(bars: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:

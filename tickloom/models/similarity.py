@@ -19,26 +19,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import matrices
-from tickloom.models.vectors import MIN_RETURNS, calendar_of
 from tickloom.operators import series
 from tickloom.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 _PAIR = "symbol string, neighbour string, similarity double"
+_KEYED_VECTOR = "symbol string, days array<int>, values array<double>, prefix bigint"
 _PIVOTS = 128
 _PREFIX_LENGTH = 4
 _AUDITED_SYMBOLS = 256
 _CELLS_PER_TASK = 16
 
 
-def _unit_vectors(vectors: matrices.Vectors, calendar: np.ndarray) -> np.ndarray:
-    return matrices.unit_rows(matrices.dense(vectors, calendar))
-
-
-def _nearest(queries: pa.Table, candidates: pa.Table, calendar: np.ndarray, count: int) -> list[pa.RecordBatch]:
-    """The up to `count` most similar candidates of each query, other than itself."""
-    similarity = _unit_vectors(queries, calendar) @ _unit_vectors(candidates, calendar).T
+def _nearest(queries: pa.Table, candidates: pa.Table, count: int) -> list[pa.RecordBatch]:
+    """For each query, pairs that include its `count` most similar candidates other than itself."""
+    similarity = matrices.cosines(queries, candidates)
     kept = min(count + 1, candidates.num_rows)
     columns = np.argpartition(similarity, -kept, axis=1)[:, -kept:].ravel()
     rows = np.repeat(np.arange(queries.num_rows), kept)
@@ -46,108 +42,93 @@ def _nearest(queries: pa.Table, candidates: pa.Table, calendar: np.ndarray, coun
         {
             "symbol": queries["symbol"].take(rows),
             "neighbour": candidates["symbol"].take(columns),
-            "similarity": np.clip(similarity[rows, columns], -1, 1),
+            "similarity": similarity[rows, columns],
         }
     )
     return pairs.filter(pc.not_equal(pairs["symbol"], pairs["neighbour"])).to_batches()
 
 
-def _cells(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Consecutive runs of `size` rows; the last takes the remainder as well."""
-    waiting = None
-    for batch in batches:
-        arrived = pa.Table.from_batches([batch])
-        waiting = arrived if waiting is None else pa.concat_tables([waiting, arrived])
-        while waiting.num_rows >= 2 * size:
-            yield waiting.slice(0, size)
-            waiting = waiting.slice(size)
-    if waiting is not None and waiting.num_rows:
-        yield waiting
-
-
 def _best(pairs: DataFrame, count: int) -> DataFrame:
     """The best `count` different neighbours per symbol, from a few candidates each."""
-    distinct = pairs.repartition("symbol").groupBy("symbol", "neighbour").agg(F.max("similarity").alias("similarity"))
+    by_symbol = pairs.repartition("symbol")
+    distinct = by_symbol.groupBy("symbol", "neighbour").agg(F.max("similarity").alias("similarity"))
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour"))
     return distinct.select("symbol", rank.alias("rank"), "neighbour", "similarity").where(F.col("rank") <= count)
 
 
-class _Search:
-    def __init__(self, vectors: DataFrame, size: int, count: int, cell_size: int) -> None:
-        self.vectors, self.size, self.count, self.cell_size = vectors, size, count, cell_size
-        self.calendar = calendar_of(vectors)
+def _share(vectors: DataFrame, limit: int) -> Broadcast:
+    """Broadcast the first `limit` vectors."""
+    return vectors.sparkSession.sparkContext.broadcast(vectors.limit(limit).toArrow())
 
-    def _share(self, rows: DataFrame, limit: int) -> Broadcast:
-        return rows.sparkSession.sparkContext.broadcast(rows.limit(limit).toArrow())
 
-    def sample(self, limit: int, seed: int) -> Broadcast:
-        return self._share(self.vectors.orderBy(F.xxhash64("symbol", F.lit(seed))), limit)
+def _sample(vectors: DataFrame, size: int, seed: int) -> Broadcast:
+    return _share(vectors.orderBy(F.xxhash64("symbol", F.lit(seed))), size)
 
-    def most_chosen(self, found: DataFrame) -> Broadcast:
-        chosen = found.groupBy("neighbour").count().orderBy(F.desc("count"), "neighbour").limit(self.cell_size)
-        names = F.broadcast(chosen.select(F.col("neighbour").alias("symbol")))
-        return self._share(self.vectors.join(names, "symbol", "left_semi"), self.cell_size)
 
-    def in_cell_order(self, pivots: Broadcast) -> DataFrame:
-        calendar = self.calendar
+def _most_chosen(vectors: DataFrame, found: DataFrame, size: int) -> Broadcast:
+    chosen = found.groupBy("neighbour").count().orderBy(F.desc("count"), "neighbour").limit(size)
+    names = F.broadcast(chosen.select(F.col("neighbour").alias("symbol")))
+    return _share(vectors.join(names, "symbol", "left_semi"), size)
 
-        def add_prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            towards = _unit_vectors(pivots.value, calendar)
-            for batch in batches:
-                nearest = np.argsort(-(matrices.dense(batch, calendar) @ towards.T), axis=1)[:, :_PREFIX_LENGTH]
-                digits = _PIVOTS ** np.arange(nearest.shape[1])[::-1]
-                yield batch.append_column("prefix", pa.array(nearest @ digits))
 
-        cells = self.size // self.cell_size
-        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cells, cores), cells // _CELLS_PER_TASK, 1)
-        keyed = self.vectors.mapInArrow(add_prefix, "symbol string, days array<int>, values array<double>, prefix bigint")
-        return keyed.repartitionByRange(tasks, "prefix", "symbol").sortWithinPartitions("prefix", "symbol").drop("prefix")
+def _in_prefix_order(vectors: DataFrame, pivots: Broadcast, tasks: int, cell_size: int) -> DataFrame:
+    def add_prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in matrices.in_runs(batches, cell_size):
+            nearest = np.argsort(-matrices.cosines(part, pivots.value), axis=1)[:, :_PREFIX_LENGTH]
+            digits = _PIVOTS ** np.arange(nearest.shape[1])[::-1]
+            yield from part.append_column("prefix", pa.array(nearest @ digits)).to_batches()
 
-    def within_cells(self, ordered: DataFrame, extra: Broadcast | None) -> DataFrame:
-        calendar, count, cell_size = self.calendar, self.count, self.cell_size
+    order = ["prefix", "symbol"]
+    return vectors.mapInArrow(add_prefix, _KEYED_VECTOR).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for cell in _cells(batches, cell_size):
-                yield from _nearest(cell, cell, calendar, count)
-                if extra is not None:
-                    yield from _nearest(cell, extra.value, calendar, count)
 
-        return ordered.mapInArrow(search, _PAIR)
+def _search_cells(vectors: DataFrame, extra: Broadcast | None, count: int, cell_size: int) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in matrices.in_runs(batches, cell_size):
+            yield from _nearest(cell, cell, count)
+            if extra is not None:
+                yield from _nearest(cell, extra.value, count)
 
-    def exactly(self, queries: Broadcast) -> DataFrame:
-        calendar, count, cell_size = self.calendar, self.count, self.cell_size
+    return vectors.mapInArrow(search, _PAIR)
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for candidates in _cells(batches, cell_size):
-                yield from _nearest(queries.value, candidates, calendar, count)
 
-        rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity")))
-        return self.vectors.mapInArrow(search, _PAIR).withColumn("rank", rank).where(F.col("rank") <= count)
+def _best_possible(vectors: DataFrame, queries: Broadcast, count: int, cell_size: int) -> float:
+    """The sum of the similarities of the queries' true nearest neighbours."""
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for candidates in matrices.in_runs(batches, cell_size):
+            yield from _nearest(queries.value, candidates, count)
 
-def similar_symbols(bars: DataFrame, count: int = 5, shortfall: float = 0.04, cell_size: int = 1_024, max_passes: int = 40) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity")))
+    ranked = vectors.mapInArrow(search, _PAIR).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= count).agg(F.sum("similarity")).first()[0]
+
+
+def similar_symbols(
+    bars: DataFrame, count: int = 5, shortfall: float = 0.04, cell_size: int = 1_024, max_passes: int = 40
+) -> DataFrame:
     """`count` neighbours per symbol, ranked, each with its true similarity.
 
     On the audited sample, the sum of similarities is within `shortfall` of the best possible. A market that
-    fits in one cell is searched exactly.
+    makes up only one cell is searched exactly.
     """
-    vectors = series.return_vectors(series.daily_closes(bars), MIN_RETURNS).where(series.ever_moves())
-    vectors = checkpoint(vectors)
-    size = vectors.count()
-    search = _Search(vectors, size, count, cell_size)
-    if size < 2 * cell_size:
-        return _best(search.within_cells(vectors.repartition(1), None), count)
-    audited = search.sample(_AUDITED_SYMBOLS, seed=0)
-    target = search.exactly(audited).agg(F.sum("similarity")).first()[0]
+    vectors = checkpoint(series.return_vectors(series.daily_closes(bars)).where(series.ever_moves()))
+    cells = vectors.count() // cell_size
+    if cells < 2:
+        return _best(_search_cells(vectors.repartition(1), None, count, cell_size), count)
+
+    tasks = max(min(cells, bars.sparkSession.sparkContext.defaultParallelism), cells // _CELLS_PER_TASK)
+    audited = _sample(vectors, _AUDITED_SYMBOLS, seed=0)
     is_audited = F.col("symbol").isin(audited.value["symbol"].to_pylist())
+    target = _best_possible(vectors, audited, count, cell_size)
     found = None
     for number in range(1, max_passes + 1):
-        pivots = search.sample(_PIVOTS, seed=number)
-        pairs = search.within_cells(search.in_cell_order(pivots), pivots if found is None else search.most_chosen(found))
+        pivots = _sample(vectors, _PIVOTS, seed=number)
+        extra = pivots if found is None else _most_chosen(vectors, found, cell_size)
+        pairs = _search_cells(_in_prefix_order(vectors, pivots, tasks, cell_size), extra, count, cell_size)
         found = checkpoint(_best(pairs if found is None else pairs.unionByName(found.drop("rank")), count))
         reached = found.where(is_audited).agg(F.sum("similarity")).first()[0]
         log.info("Pass %d reached a similarity of %.2f out of %.2f on the audited symbols", number, reached, target)
         if target - reached <= shortfall * abs(target):
             return found
-    raise RuntimeError(f"The neighbours are not within {shortfall:.0%} of the best after {max_passes} passes; use larger cells")
+    raise RuntimeError(f"The neighbours are not within {shortfall:.0%} of the best after {max_passes} passes")

@@ -24,8 +24,10 @@ def members(watchlists: DataFrame) -> DataFrame:
     return watchlists.dropna(subset=["symbol"]).select("list_id", "symbol").distinct()
 
 
-def list_sizes(listed: DataFrame) -> DataFrame:
-    return listed.groupBy("list_id").agg(F.count("*").alias("list_size"))
+def in_blocks(listed: DataFrame, block_size: int) -> DataFrame:
+    """Deal each list's members out over `blocks` blocks of about `block_size`, adding their `block`."""
+    counts = listed.groupBy("list_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    return listed.join(counts, "list_id").withColumn("block", F.pmod(F.xxhash64("symbol"), F.col("blocks")))
 
 
 def basket_performance(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
@@ -64,18 +66,15 @@ def _correlated_members(closes: DataFrame, listed: DataFrame, at_least: float |
     An ordinary list is one tile. A long one becomes many, so it is shared among tasks, and a pair turns
     into a row only if it is part of the result.
     """
-    blocks = F.ceil(F.col("list_size") / block_size)
-    placed = listed.join(list_sizes(listed), "list_id").select("list_id", "symbol", blocks.alias("blocks"))
     vectors = series.return_vectors(closes, MIN_COMMON_DATES, clipped=False)
-    block = F.pmod(F.xxhash64("symbol"), F.col("blocks"))
     tiles = (
-        salted_join(placed, vectors, "symbol")
+        salted_join(in_blocks(listed, block_size), vectors, "symbol")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "list_id",
-            F.least(block, "other").alias("left_block"),
-            F.greatest(block, "other").alias("right_block"),
-            (block <= F.col("other")).alias("is_left"),
+            F.least("block", "other").alias("left_block"),
+            F.greatest("block", "other").alias("right_block"),
+            (F.col("block") <= F.col("other")).alias("is_left"),
             *vectors.columns,
         )
     )

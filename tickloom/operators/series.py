@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from tickloom.schemas import BAR_FIELDS
 
 # Models limit returns to this size, so that one wrongly quoted price can't dominate a fit.
 RETURN_LIMIT = 0.1
+# Statistics on a symbol need at least this many returns.
+MIN_RETURNS = 60
 
 
 def in_date_order() -> WindowSpec:
@@ -78,12 +81,17 @@ def as_vectors(series: DataFrame, value: Column) -> DataFrame:
     return packed.select("symbol", F.col("entries.day").alias("days"), F.col("entries.value").alias("values"))
 
 
-def return_vectors(series: DataFrame, min_returns: int, clipped: bool = True) -> DataFrame:
+def return_vectors(series: DataFrame, min_returns: int = MIN_RETURNS, clipped: bool = True) -> DataFrame:
     """`as_vectors` of the daily returns, for symbols that have at least `min_returns`."""
     vectors = as_vectors(returns(series), clipped_return() if clipped else F.col("daily_return"))
     return vectors.where(F.size("days") >= min_returns)
 
 
+def calendar_of(vectors: DataFrame) -> np.ndarray:
+    """The days on which any vector has an entry, in order. More symbols don't make it longer."""
+    return np.sort(vectors.select(F.explode("days").alias("day")).distinct().toArrow()["day"].to_numpy())
+
+
 def ever_moves() -> Column:
     """Whether a vector has any entry other than zero."""
     return (F.array_max("values") != 0) | (F.array_min("values") != 0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import documents, object_keys
 from tickloom.operators import flatten, inventory, snapshots
 from tickloom.operators.grouping import greatest_per_key, spread, with_parsed
-from tickloom.operators.responses import name_responses, triage
+from tickloom.operators.responses import is_valid, judge_responses, name_responses, triage
 from tickloom.scratch import checkpoint, unique_name, write_and_read
 from tickloom.sinks.reports import write_report
 from tickloom.sinks.store import FORMATTED, PriceStore
@@ -26,6 +26,14 @@ def fetch_charts(symbols: DataFrame, provider: Provider, root: str) -> DataFrame
     return write_and_read(provider.send(provider.chart_requests(symbols)), f"{root}/responses/run={unique_name()}")
 
 
+def validate_responses(responses: DataFrame, root: str) -> DataFrame:
+    """A verdict on each distinct response. Those that aren't valid are quarantined with their body."""
+    judged = judge_responses(responses).withColumn("body", F.when(~is_valid(), F.col("body")))
+    verdicts = checkpoint(judged.select("response_id", "requested_symbol", "symbol", "verdict", "bar_count", "body").distinct())
+    write_report(verdicts.where(~is_valid()), root, "invalid_responses")
+    return verdicts.drop("body")
+
+
 def store_responses(winners: DataFrame, store: PriceStore) -> DataFrame:
     """Store the document of one response per `symbol`, and return the (symbol, version) written."""
     return store.put_documents(winners.withColumns({"version": _now(), "document": documents.response_text(F.col("body"))}))

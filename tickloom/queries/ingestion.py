@@ -12,9 +12,7 @@ from tickloom.operators.graphs import resolve_aliases
 from tickloom.plans import formatting, landing, loading, refresh
 from tickloom.queries.workspace import Workspace
 from tickloom.schemas import BAR, PRICE_FIELDS, WAREHOUSE_BAR
-from tickloom.scratch import checkpoint
 from tickloom.sinks.database import DatabaseTable, embedded_database
-from tickloom.sinks.reports import write_report
 from tickloom.sinks.tables import SnapshotTable
 from tickloom.sources.provider import Provider, RecordedTransport
 from tickloom.sources.tables import read_table, read_tables
@@ -52,13 +50,7 @@ def fetch_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every response. Those that aren't valid are quarantined with their body."""
-    judged = responses.judge_responses(read_table(spark, data_dir, "chart_responses"))
-    verdicts = judged.select(
-        "response_id", "requested_symbol", "symbol", "verdict", "bar_count", F.when(~responses.is_valid(), F.col("body")).alias("body")
-    )
-    verdicts = checkpoint(verdicts.distinct())
-    write_report(verdicts.where(~responses.is_valid()), Workspace(spark).root, "invalid_responses")
-    return verdicts.drop("body")
+    return landing.validate_responses(read_table(spark, data_dir, "chart_responses"), Workspace(spark).root)
 
 
 def land_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:

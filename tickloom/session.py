@@ -32,6 +32,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def s3a_settings(
     endpoint: str,
     access_key: str | None = None,

@@ -2,7 +2,7 @@
 
 A plain `INSERT OVERWRITE` empties a table before its first task runs, so a failed load would leave
 nothing. `SnapshotTable` and `PartitionedTable` write the new rows first and swap them in afterwards.
-Each table expects one writer at a time.
+These classes are for a table's one writer; readers use `spark.table`.
 """
 
 from __future__ import annotations
@@ -137,13 +137,15 @@ class PartitionedTable(CatalogTable):
     """A table that is changed by rewriting only the partitions concerned.
 
     New files are staged until every task has succeeded; then Spark swaps the partitions' folders one by
-    one. The rows of one key share a partition and so change together. Every operation but `append` can
-    be repeated after a failure with the same result.
+    one, and if the application dies in between, the next writer completes the swap. The rows of one key
+    share a partition and so change together. Every operation but `append` can be repeated after a failure
+    with the same result.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str, columns: str, partitioning: Partitioning):
         self.partitioning = partitioning
         super().__init__(spark, name, root, columns)
+        self._complete_interrupted_swaps()
 
     def _create(self, columns: str) -> None:
         has_files = files.has_subfolders(self.spark, self.location)
@@ -161,6 +163,16 @@ class PartitionedTable(CatalogTable):
     def _stored_columns(self) -> list[str]:
         return [*self.columns, self.partitioning.column]
 
+    def _complete_interrupted_swaps(self) -> None:
+        """Write the partitions that a killed application had fully staged but not yet moved into place."""
+        for marker in files.matching(self.spark, f"{self.location}/.spark-staging-*/_SUCCESS"):
+            staging = marker.removesuffix("/_SUCCESS")
+            waiting = files.matching(self.spark, f"{staging}/*=*")
+            if waiting and not files.exists(self.spark, f"{staging}/_COMPLETED"):
+                reader = self.spark.read.schema(self.spark.table(self.name).schema).option("basePath", staging)
+                reader.parquet(*waiting).write.insertInto(self.name, overwrite=True)
+                files.touch(self.spark, f"{staging}/_COMPLETED")
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` belong in: at most the number of shards or periods."""
         return {row[0] for row in rows.select(self.partitioning.value).distinct().collect()}

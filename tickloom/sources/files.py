@@ -1,4 +1,4 @@
-"""Listing files on any Hadoop file system."""
+"""Looking at files on any Hadoop file system."""
 
 from __future__ import annotations
 
@@ -45,6 +45,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless there is one."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Let each listing task take many folders; by default Spark starts one task per folder."""
     tasks = 2 * spark.sparkContext.defaultParallelism

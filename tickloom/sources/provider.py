@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from http.client import HTTPException
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -69,7 +68,7 @@ class HttpTransport:
             status = body = error = None
             try:
                 status, body = self.get(url, headers, self.timeout_seconds)
-            except (OSError, HTTPException, ValueError) as failure:
+            except Exception as failure:
                 error = f"{type(failure).__name__}: {failure}"
             if error is None and status not in _RETRY_STATUSES:
                 break
