@@ -21,7 +21,10 @@ def _sometimes(chance: random.Random, value, *odd, share=0.06):
 
 
 def _values(chance: random.Random, close: float) -> tuple:
-    prices = [_sometimes(chance, price, None, NAN, INFINITY, 0.0, -1.0, price * 100, share=0.03) for price in (close, close + 1, close - 1, close)]
+    prices = [
+        _sometimes(chance, price, None, NAN, INFINITY, 0.0, -1.0, price * 100, share=0.03)
+        for price in (close, close + 1, close - 1, close)
+    ]
     return (*prices, _sometimes(chance, chance.randrange(3) * 100, None, -1))
 
 
@@ -45,18 +48,32 @@ def _updates(chance: random.Random) -> list[tuple]:
     rows = []
     for update_id in range(700):
         issued = chance.randrange(60) * 3_600 * chance.choice([1, 4])
-        timestamp = _sometimes(chance, opening(date(2025, 2, 26) + timedelta(chance.randrange(7))), None, -1, opening(date(2025, 2, 27)) + 5)
+        timestamp = _sometimes(
+            chance,
+            opening(date(2025, 2, 26) + timedelta(chance.randrange(7))),
+            None,
+            -1,
+            opening(date(2025, 2, 27)) + 5,
+        )
         symbol = _sometimes(chance, chance.choice(["^ZQX"] * 4 + SYMBOLS), None, "")
-        values = chance.choice([_values(chance, chance.choice([1.5, 60.0, 9e9])), (NAN, None, 1.0, 1.0, 7), (3.0, 3.0, 3.0, 3.0, None)])
+        values = chance.choice(
+            [_values(chance, chance.choice([1.5, 60.0, 9e9])), (NAN, None, 1.0, 1.0, 7), (3.0, 3.0, 3.0, 3.0, None)]
+        )
         delay = chance.choice([-5, 0, 0.25, 3_600, 3_600.5, 400_000])
-        rows.append((update_id * 7 % 701, symbol, timestamp, *values, _sometimes(chance, at(issued), None), at(issued + delay)))
+        rows.append(
+            (update_id * 7 % 701, symbol, timestamp, *values, _sometimes(chance, at(issued), None), at(issued + delay))
+        )
     return rows + chance.sample(rows, 40)
 
 
 def _dirty_document(chance: random.Random, symbol) -> dict:
     factor = chance.choice([1, 1, 1, 0.25])
     start = chance.randrange(3)
-    whole = document(symbol, [factor * (10.5 + day) for day in range(start, start + 26)], first=chance.choice([-10, 19_000]) * DAY + start * DAY)
+    whole = document(
+        symbol,
+        [factor * (10.5 + day) for day in range(start, start + 26)],
+        first=chance.choice([-10, 19_000]) * DAY + start * DAY,
+    )
     (quote,) = whole["indicators"]["quote"]
     match chance.randrange(16):
         case 0:
@@ -68,7 +85,9 @@ def _dirty_document(chance: random.Random, symbol) -> dict:
         case 3:
             quote["volume"][2] = quote["close"][4] = None
         case 4:
-            whole["indicators"]["quote"] = chance.choice([[], None, [None], [quote, quote], [quote, {**quote, "low": None}]])
+            whole["indicators"]["quote"] = chance.choice(
+                [[], None, [None], [quote, quote], [quote, {**quote, "low": None}]]
+            )
         case 5:
             whole = document(symbol, [])
         case 6:
@@ -80,7 +99,9 @@ def _json_document(chance: random.Random, symbol) -> dict:
     whole = {"extra": [[1, {"deep": None}], "x", True], **_dirty_document(chance, symbol)}
     quotes = (whole["indicators"] or {}).get("quote")
     if quotes and quotes[0] and quotes[0]["close"] and chance.random() < 0.3:
-        field, value = chance.choice([("volume", 3.0), ("close", "12.5"), ("open", "NaN"), ("low", 1e-5), ("high", 7), ("high", [1])])
+        field, value = chance.choice(
+            [("volume", 3.0), ("close", "12.5"), ("open", "NaN"), ("low", 1e-5), ("high", 7), ("high", [1])]
+        )
         quotes[0][field][0] = value
     return whole
 
@@ -90,30 +111,111 @@ def _responses(chance: random.Random) -> list[tuple]:
     for response_id in range(150):
         symbol = chance.choice(["^ZQX"] * 3 + SYMBOLS)
         first = _json_document(chance, _sometimes(chance, symbol, None, "", 700, "RENAMED", share=0.1))
-        body = chance.choice([envelope(first)] * 6 + [envelope(first, {"timestamp": "x"}), json.dumps(json.loads(envelope(first)), indent=1, ensure_ascii=False)])
-        body = _sometimes(chance, body, None, "", "<html>", body[:-4], body + "}", envelope(), envelope(None), envelope(5), "[]", share=0.2)
-        rows.append((response_id * 11 % 151, chance.randrange(9), symbol, chance.choice([200, 500, None]), body, None, at(chance.randrange(40) * 30)))
-    renames = [("OLD1", "OLD2"), ("OLD2", "OLD3"), ("OLD3", "OLD4"), ("OLD4", "GONE"), ("INTO", "LOOP1"), ("LOOP1", "LOOP2"), ("LOOP2", "LOOP1")]
-    rows += [(200 + n, 1, old, 200, envelope({"meta": {"symbol": new}}), None, at(0)) for n, (old, new) in enumerate(renames)]
+        body = chance.choice(
+            [envelope(first)] * 6
+            + [
+                envelope(first, {"timestamp": "x"}),
+                json.dumps(json.loads(envelope(first)), indent=1, ensure_ascii=False),
+            ]
+        )
+        body = _sometimes(
+            chance,
+            body,
+            None,
+            "",
+            "<html>",
+            body[:-4],
+            body + "}",
+            envelope(),
+            envelope(None),
+            envelope(5),
+            "[]",
+            share=0.2,
+        )
+        rows.append(
+            (
+                response_id * 11 % 151,
+                chance.randrange(9),
+                symbol,
+                chance.choice([200, 500, None]),
+                body,
+                None,
+                at(chance.randrange(40) * 30),
+            )
+        )
+    renames = [
+        ("OLD1", "OLD2"),
+        ("OLD2", "OLD3"),
+        ("OLD3", "OLD4"),
+        ("OLD4", "GONE"),
+        ("INTO", "LOOP1"),
+        ("LOOP1", "LOOP2"),
+        ("LOOP2", "LOOP1"),
+    ]
+    rows += [
+        (200 + n, 1, old, 200, envelope({"meta": {"symbol": new}}), None, at(0)) for n, (old, new) in enumerate(renames)
+    ]
     return rows + chance.sample(rows, 10)
 
 
 def _probes(chance: random.Random) -> list[tuple]:
-    bodies = [UP, UP, DOWN, None, "", '{"finance":{"result":"null"}}', '{"finance":{}}', '{"Finance":{"result":null}}', UP[:-1], UP + "x", "null"]
-    rows = [(n * 13 % 97, chance.randrange(1, 11), at(chance.choice([0, 30, 300, 300.5, 600, 900])), 200, chance.choice(bodies)) for n in range(90)]
+    bodies = [
+        UP,
+        UP,
+        DOWN,
+        None,
+        "",
+        '{"finance":{"result":"null"}}',
+        '{"finance":{}}',
+        '{"Finance":{"result":null}}',
+        UP[:-1],
+        UP + "x",
+        "null",
+    ]
+    rows = [
+        (
+            n * 13 % 97,
+            chance.randrange(1, 11),
+            at(chance.choice([0, 30, 300, 300.5, 600, 900])),
+            200,
+            chance.choice(bodies),
+        )
+        for n in range(90)
+    ]
     return rows + chance.sample(rows, 10)
 
 
 def _objects(chance: random.Random) -> list[tuple]:
     good = ["1,2.5,1.0E-5,+3,.5,-7,2024-02-29", ",,,,,,", "9223372036854775807,1.,1e3,0,0,0,1969-12-31", ""]
-    bad = ["1,2,3,4,5,3.0,2024-01-02", "1,2,3,4,5,6,2023-02-29", "9223372036854775808,,,,,,", "1,NaN,x,,,,", " ", ",,,,,,,", HEADER, ',"1",,,,,', ",,,,,,2024-01-02\r\r"]
-    files = {"stray.csv": "x", "/prices.json": "{}", "/formatted_prices/a.csv": "", "EMPTY/formatted_prices/a.csv": "", "Z/formatted_prices/a.CSV": "x"}
+    bad = [
+        "1,2,3,4,5,3.0,2024-01-02",
+        "1,2,3,4,5,6,2023-02-29",
+        "9223372036854775808,,,,,,",
+        "1,NaN,x,,,,",
+        " ",
+        ",,,,,,,",
+        HEADER,
+        ',"1",,,,,',
+        ",,,,,,2024-01-02\r\r",
+    ]
+    files = {
+        "stray.csv": "x",
+        "/prices.json": "{}",
+        "/formatted_prices/a.csv": "",
+        "EMPTY/formatted_prices/a.csv": "",
+        "Z/formatted_prices/a.CSV": "x",
+    }
     for number, symbol in enumerate([*SYMBOLS, "ORPHAN", "FLAT"]):
         text = json.dumps(_json_document(chance, chance.choice([symbol, "OTHER"])), indent=chance.choice([None, 1]))
         files[f"{symbol}/prices.json"] = _sometimes(chance, text, "", text[:-1], f"[{text}]", text + text, share=0.3)
         for name in chance.sample(["part-0.csv", "_1.csv", "deep/er/2.csv", "3.csv.bak", "_SUCCESS"], 3):
-            lines = [chance.choice([HEADER, HEADER, "", good[0]]), *chance.choices(good + bad * (number % 3 == 0), k=chance.choice([0, 6, 12]))]
-            files[f"{symbol}/formatted_prices/{name}"] = chance.choice(["\n", "\r\n"]).join(lines) + chance.choice(["", "\n"])
+            lines = [
+                chance.choice([HEADER, HEADER, "", good[0]]),
+                *chance.choices(good + bad * (number % 3 == 0), k=chance.choice([0, 6, 12])),
+            ]
+            files[f"{symbol}/formatted_prices/{name}"] = chance.choice(["\n", "\r\n"]).join(lines) + chance.choice(
+                ["", "\n"]
+            )
     return [(key, at(chance.randrange(3)), content) for key, content in files.items()]
 
 
@@ -125,7 +227,10 @@ def _snapshots(chance: random.Random) -> list[dict]:
         for quote in (whole["indicators"] or {}).get("quote") or []:
             if quote and quote["close"] and chance.random() < 0.3:
                 quote["close"][1] = NAN
-        rows += [{"snapshot_id": number * 17 % 91 * 4 + copy, "fetched_at": fetched_at, **whole} for copy in range(chance.choice([1, 1, 3]))]
+        rows += [
+            {"snapshot_id": number * 17 % 91 * 4 + copy, "fetched_at": fetched_at, **whole}
+            for copy in range(chance.choice([1, 1, 3]))
+        ]
     return rows
 
 
@@ -133,7 +238,11 @@ def tables(seed: int = 0) -> dict[str, list]:
     chance = random.Random(seed)
     calendar = [FIRST_DAY + timedelta(day) for day in range(430)]
     return {
-        "exchanges": [("N", "North", "America/New_York", "N"), ("S", "South", "Pacific/Auckland", "S"), ("C", "Closed", "Asia/Tokyo", "C")],
+        "exchanges": [
+            ("N", "North", "America/New_York", "N"),
+            ("S", "South", "Pacific/Auckland", "S"),
+            ("C", "Closed", "Asia/Tokyo", "C"),
+        ],
         "trading_days": [(code, day) for code in ("N", "S", "?") for day in calendar if day.weekday() < 5],
         "instruments": [
             (
@@ -147,7 +256,10 @@ def tables(seed: int = 0) -> dict[str, list]:
             )
             for symbol in [*SYMBOLS, "B", "FLAT", "ONCE", "NEVER"]
         ],
-        "watchlists": [(number % 4, chance.choice([*SYMBOLS, "FLAT", "ONCE", "NEVER", " b ", "flat", "\tB", " ", "", None])) for number in range(60)] + [(7, None)],
+        "watchlists": [
+            (number % 4, chance.choice([*SYMBOLS, "FLAT", "ONCE", "NEVER", " b ", "flat", "\tB", " ", "", None]))
+            for number in range(60)
+        ] + [(7, None)],
         "fetch_runs": [(run_id, run_id % 8, "scheduled", at(chance.randrange(50) * 7_200)) for run_id in range(10)],
         "health_probes": _probes(chance),
         "chart_responses": _responses(chance),

@@ -72,7 +72,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     connection.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+        connection.execute(
+            f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')"
+        )
     return pa.table(connection.sql(sql))
 
 
@@ -95,7 +97,9 @@ def _sort_key(value):
 
 def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return (math.isnan(left) and math.isnan(right)) or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 1_000)
+        return (math.isnan(left) and math.isnan(right)) or math.isclose(
+            left, right, rel_tol=tolerance, abs_tol=tolerance / 1_000
+        )
     if isinstance(left, dict) and isinstance(right, dict):
         return left.keys() == right.keys() and all(_close(left[key], right[key], tolerance) for key in left)
     if isinstance(left, (tuple, list)) and isinstance(right, (tuple, list)):

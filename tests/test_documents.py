@@ -112,9 +112,29 @@ def test_dates_of_epoch_seconds(spark):
         return [day and day.isoformat() for day in evaluate(spark, seconds, expression, "bigint")]
 
     assert days(dates.utc_date) == ["1969-12-31", "1970-01-01", "2024-01-01", "2024-01-02", "2038-01-19", None, None]
-    assert days(lambda value: dates.local_date(value, "America/New_York")) == ["1969-12-31", "1969-12-31", "2024-01-01", "2024-01-01", "2038-01-18", None, None]
-    assert days(lambda value: dates.local_date(value, "Australia/Sydney")) == ["1970-01-01", "1970-01-01", "2024-01-02", "2024-01-02", "2038-01-19", None, None]
-    assert evaluate(spark, ["Asia/Tokyo", "Mars/Olympus", "+02:00", "asia/tokyo"], dates.is_time_zone) == [True, False, False, False]
+    assert days(lambda value: dates.local_date(value, "America/New_York")) == [
+        "1969-12-31",
+        "1969-12-31",
+        "2024-01-01",
+        "2024-01-01",
+        "2038-01-18",
+        None,
+        None,
+    ]
+    assert days(lambda value: dates.local_date(value, "Australia/Sydney")) == [
+        "1970-01-01",
+        "1970-01-01",
+        "2024-01-02",
+        "2024-01-02",
+        "2038-01-19",
+        None,
+        None,
+    ]
+    assert (
+        evaluate(
+            spark, ["Asia/Tokyo", "Mars/Olympus", "+02:00", "asia/tokyo"], dates.is_time_zone
+        ) == [True, False, False, False]
+    )
 
 
 def test_first_fault_of_a_csv_line(spark):
@@ -165,7 +185,9 @@ def test_each_body_is_parsed_once(spark, sample_dir):
 
 _INTEGERS = st.none() | st.integers(-(2**63), 2**63 - 1)
 _PRICES = st.none() | st.floats(allow_nan=False, allow_infinity=False)
-_BARS = st.tuples(_INTEGERS, _PRICES, _PRICES, _PRICES, _PRICES, _INTEGERS, st.none(), st.sampled_from(["A", "0700", 'é/"🜁']))
+_BARS = st.tuples(
+    _INTEGERS, _PRICES, _PRICES, _PRICES, _PRICES, _INTEGERS, st.none(), st.sampled_from(["A", "0700", 'é/"🜁'])
+)
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
@@ -183,7 +205,14 @@ def test_schema_drift_counts_each_response_once(spark):
     bodies = [(1, early, 0), (1, early, 0), (2, early, 5), (3, late, 9), (4, early + "x", 20), (5, envelope([1]), 30)]
     rows = [{"response_id": number, "body": body, "fetched_at": at(second)} for number, body, second in bodies]
 
-    seen_twice = [("a", "array"), ("a[]", "array"), ("a[]", "null"), ("a[]", "number"), ("a[][]", "object"), ("a[][].b", "boolean")]
+    seen_twice = [
+        ("a", "array"),
+        ("a[]", "array"),
+        ("a[]", "null"),
+        ("a[]", "number"),
+        ("a[][]", "object"),
+        ("a[][].b", "boolean"),
+    ]
     expected = [(*shape, 2, at(0), at(5)) for shape in seen_twice] + [("a", "string", 1, at(9), at(9))]
     assert rows_of(schema_drift(frame(spark, "chart_responses", rows))) == sorted(expected)
 
@@ -191,7 +220,9 @@ def test_schema_drift_counts_each_response_once(spark):
 def named_documents(spark, data_dir):
     """By brute force: (fetched_at, response_id, document) of every response that names a symbol."""
     found = []
-    for fetched_at, response_id, body in rows_of(read_table(spark, data_dir, "chart_responses"), "fetched_at", "response_id", "body"):
+    for fetched_at, response_id, body in rows_of(
+        read_table(spark, data_dir, "chart_responses"), "fetched_at", "response_id", "body"
+    ):
         try:
             first = json.loads(body)["chart"]["result"][0]
             if isinstance(first["meta"]["symbol"], str) and first["meta"]["symbol"]:
@@ -220,8 +251,14 @@ def test_landing_stores_the_newest_document_whole(spark, request, data):
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_serialized_snapshots_lose_nothing(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    source = sorted(read_table(spark, data_dir, "price_snapshots").toArrow().to_pylist(), key=lambda row: (row["fetched_at"], row["snapshot_id"]))
-    expected = {row["snapshot_id"]: json.dumps({name: row[name] for name in ("meta", "timestamp", "indicators")}) for row in source}
+    source = sorted(
+        read_table(spark, data_dir, "price_snapshots").toArrow().to_pylist(),
+        key=lambda row: (row["fetched_at"], row["snapshot_id"]),
+    )
+    expected = {
+        row["snapshot_id"]: json.dumps({name: row[name] for name in ("meta", "timestamp", "indicators")})
+        for row in source
+    }
 
     def normalised(text):
         return json.dumps(json.loads(text.replace('"NaN"', "NaN")))
@@ -232,7 +269,11 @@ def test_serialized_snapshots_lose_nothing(spark, request, data):
         whole = json.loads(text)
         meta, quotes = whole["meta"] or {}, (whole["indicators"] or {}).get("quote")
         assert (symbol, name) == (meta.get("symbol"), meta.get("name")) and "\\u" not in text
-        assert [timestamp_count, quote_count] == [None if array is None else len(array) for array in (whole["timestamp"], quotes)]
+        assert [timestamp_count, quote_count] == [
+            None if array is None else len(array) for array in (whole["timestamp"], quotes)
+        ]
     assert {key: normalised(text) for key, text in rows_of(steps.serialize_json(spark, data_dir))} == expected
-    newest = {row["meta"]["symbol"]: expected[row["snapshot_id"]] for row in source if row["meta"] and row["meta"]["symbol"]}
+    newest = {
+        row["meta"]["symbol"]: expected[row["snapshot_id"]] for row in source if row["meta"] and row["meta"]["symbol"]
+    }
     assert {symbol: normalised(text) for symbol, text in rows_of(steps.raw_json_sink(spark, data_dir))} == newest

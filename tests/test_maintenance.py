@@ -33,14 +33,18 @@ def test_merging_again_after_a_partial_merge(spark, odd_dir, table_name, root):
 
 def test_expiry_neither_loses_nor_doubles_rows(spark, odd_dir, table_name, root, monkeypatch):
     bars = read_table(spark, odd_dir, "warehouse_bars")
-    warehouse, archive = (maintenance.monthly_warehouse(spark, table_name + suffix, root) for suffix in ("", "_archive"))
+    warehouse, archive = (
+        maintenance.monthly_warehouse(spark, table_name + suffix, root) for suffix in ("", "_archive")
+    )
     warehouse.append(bars)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(warehouse, "remove", stop)
         maintenance.expire_bars(warehouse, archive, date(2025, 2, 15))
     for _ in range(2):
-        assert_same_rows(maintenance.expire_bars(warehouse, archive, RUN_DAY), run_sql(odd_dir, updates_sql.EXPIRE_OLD_BARS))
+        assert_same_rows(
+            maintenance.expire_bars(warehouse, archive, RUN_DAY), run_sql(odd_dir, updates_sql.EXPIRE_OLD_BARS)
+        )
     assert_same_rows(warehouse.read().union(archive.read()), bars)
 
 
@@ -61,18 +65,30 @@ def test_every_row_is_kept_dropped_or_quarantined(spark, odd_dir, table_name, ro
     clean, quarantine = maintenance.publish_clean_bars(bars, table_name, root)
 
     assert clean.agg(F.sum(F.col("dropped_copies") + 1)).first()[0] + quarantine.count() == bars.count()
-    assert {reason for (reason,) in rows_of(quarantine, "reason")} == {"no_symbol", "incomplete", "bad_price", "bad_range", "bad_volume"}
+    assert {reason for (reason,) in rows_of(quarantine, "reason")} == {
+        "no_symbol",
+        "incomplete",
+        "bad_price",
+        "bad_range",
+        "bad_volume",
+    }
     assert_same_rows(quality.clean_bars(clean).drop("dropped_copies"), clean.drop("dropped_copies"))
 
 
 def archived(spark, *documents):
     """Snapshots in the order of fetching, with ids that run the other way."""
-    return frame(spark, "price_snapshots", [{"snapshot_id": -n, "fetched_at": at(n), **whole} for n, whole in enumerate(documents)])
+    return frame(
+        spark,
+        "price_snapshots",
+        [{"snapshot_id": -n, "fetched_at": at(n), **whole} for n, whole in enumerate(documents)],
+    )
 
 
 def test_a_newer_invalid_snapshot_is_reported_and_displaces_nothing(spark, table_name, root):
     warehouse = SnapshotTable(spark, table_name, root, WAREHOUSE_BAR)
-    report = loading.load_snapshots(archived(spark, document("A", [1.0]), {**document("A", [2.0]), "timestamp": None}), warehouse, root)
+    report = loading.load_snapshots(
+        archived(spark, document("A", [1.0]), {**document("A", [2.0]), "timestamp": None}), warehouse, root
+    )
 
     assert rows_of(warehouse.read(), "close") == [(1.0,)]
     assert rows_of(report, "snapshot_id", "verdict") == [(-1, "bad_timestamps")]
@@ -85,7 +101,14 @@ def test_older_days_are_rescaled_for_every_later_split(spark):
         return document(symbol, [close * scale for close in truth[first_day : first_day + 30]], JAN_2 + first_day * DAY)
 
     # Two splits, with an empty and an invalid answer between them that must not hide either.
-    split = [fetch("A", 0, 8), fetch("A", 5, 8), document("A", []), fetch("A", 10, 2), {**fetch("A", 12, 99), "indicators": None}, fetch("A", 20, 1)]
+    split = [
+        fetch("A", 0, 8),
+        fetch("A", 5, 8),
+        document("A", []),
+        fetch("A", 10, 2),
+        {**fetch("A", 12, 99), "indicators": None},
+        fetch("A", 20, 1),
+    ]
     history = snapshots.split_adjusted_history(archived(spark, *split, fetch("B", 0, 1), fetch("B", 20, 1)))
 
     for symbol in "AB":

@@ -38,7 +38,11 @@ def market(symbols=40, days=130, groups=4, seed=0):
 def return_matrix(rows, min_returns=60) -> pd.DataFrame:
     """Clipped returns by symbol and date, NaN where absent."""
     bars = pd.DataFrame(rows, columns=["timestamp", "close", "high", "low", "open", "volume", "date", "symbol"])
-    usable = bars[(bars.close > 0) & bars.symbol.notna()].drop_duplicates(["symbol", "date"]).sort_values(["symbol", "date"])
+    usable = (
+        bars[(bars.close > 0) & bars.symbol.notna()]
+        .drop_duplicates(["symbol", "date"])
+        .sort_values(["symbol", "date"])
+    )
     usable["move"] = (usable.close / usable.groupby("symbol").close.shift() - 1).clip(-0.1, 0.1)
     matrix = usable.dropna(subset="move").pivot(index="symbol", columns="date", values="move")
     return matrix[matrix.count(axis=1) >= min_returns].dropna(axis=1, how="all")
@@ -64,7 +68,12 @@ def test_risk_parity_equalises_contributions(spark, block_size):
     lists = [(1, f"S{n:04}") for n in range(40)] + [(2, s) for s in ("S0001", "S0001", "S0007", "FLAT", "SHORT", None)]
     lists += [(3, "S0005"), (4, "UNKNOWN")] + [(5, f"NONE{n}") for n in range(25)]
     lists += [(6, f"S{n:04}") for n in range(37, 70)]
-    weights = risk_parity.risk_parity_weights(frame(spark, "warehouse_bars", rows), frame(spark, "watchlists", lists), block_size).toPandas()
+    weights = (
+        risk_parity.risk_parity_weights(
+            frame(spark, "warehouse_bars", rows), frame(spark, "watchlists", lists), block_size
+        )
+        .toPandas()
+    )
 
     assert weights.groupby("list_id").size().to_dict() == {1: 40, 2: 2, 3: 1, 6: 3}
     returns = return_matrix(rows).fillna(0)
@@ -86,22 +95,34 @@ def test_factors_are_the_singular_vectors(spark, exact_up_to_days):
     weights = found.pivot(index="factor", columns="date", values="weight")
     assert list(weights.columns) == list(returns.columns)
     np.testing.assert_allclose(weights, vectors[:3] * np.sign(vectors[:3].sum(axis=1, keepdims=True)), atol=1e-5)
-    np.testing.assert_allclose(found.groupby("factor").explained_share.max(), strengths[:3] ** 2 / np.sum(strengths**2), rtol=1e-9)
+    np.testing.assert_allclose(
+        found.groupby("factor").explained_share.max(), strengths[:3] ** 2 / np.sum(strengths**2), rtol=1e-9
+    )
 
 
 @pytest.mark.parametrize(("symbols", "cell_size", "share"), [(3, 1_024, 1), (60, 1_024, 1), (900, 48, 0.9)])
 def test_similar_symbols_against_all_pairs(spark, symbols, cell_size, share):
     rows = market(symbols, days=80, groups=12)
-    found = similarity.similar_symbols(frame(spark, "warehouse_bars", rows), cell_size=cell_size).toPandas().sort_values(["symbol", "rank"])
+    found = (
+        similarity.similar_symbols(frame(spark, "warehouse_bars", rows), cell_size=cell_size)
+        .toPandas()
+        .sort_values(["symbol", "rank"])
+    )
 
     returns = moving(return_matrix(rows).fillna(0))
     unit = returns.div(np.linalg.norm(returns, axis=1), axis=0)
     cosines = unit @ unit.T
     expected = min(5, symbols - 1)
-    assert found.groupby("symbol")["rank"].apply(list).to_dict() == {s: list(range(1, expected + 1)) for s in returns.index}
+    assert (
+        found.groupby("symbol")["rank"].apply(list).to_dict() == {
+            s: list(range(1, expected + 1)) for s in returns.index
+        }
+    )
     assert (found.symbol != found.neighbour).all() and not found.duplicated(["symbol", "neighbour"]).any()
     assert (found.groupby("symbol").similarity.diff().dropna() <= 0).all()
-    np.testing.assert_allclose(found.similarity, [cosines.at[pair] for pair in zip(found.symbol, found.neighbour)], atol=1e-12)
+    np.testing.assert_allclose(
+        found.similarity, [cosines.at[pair] for pair in zip(found.symbol, found.neighbour)], atol=1e-12
+    )
     best = np.sort(cosines.to_numpy() - 9 * np.eye(len(cosines)), axis=1)[:, -expected:].sum()
     assert found.similarity.sum() >= share * best - 1e-9
 
@@ -137,7 +158,8 @@ def test_volume_forecast_beats_the_previous_day(spark, sample_dir):
         sample_dir,
         f"""WITH {SERIES}
         SELECT symbol, date, ln(volume) AS actual, ln(lag(volume) OVER history) AS baseline FROM series WHERE volume > 0
-        WINDOW history AS (PARTITION BY symbol ORDER BY date) QUALIFY row_number() OVER history > 20 AND date >= '{CUTOFF}'""",
+        WINDOW history AS (PARTITION BY symbol ORDER BY date)
+        QUALIFY row_number() OVER history > 20 AND date >= '{CUTOFF}'""",
     ).to_pandas().sort_values(["symbol", "date"], ignore_index=True)
 
     found = forecast.toPandas().sort_values(["symbol", "date"], ignore_index=True)
@@ -150,7 +172,9 @@ def test_volume_forecast_beats_the_previous_day(spark, sample_dir):
 def test_large_move_risk_ranks_and_is_calibrated(spark, larger_dir):
     forecast = learning.large_move_risk(spark, larger_dir)
     expected = run_sql(
-        larger_dir, f"WITH {SERIES} SELECT symbol, date, growth > 1.03 OR growth < 0.97 FROM steps WHERE bar > 21 AND date >= '{CUTOFF}'"
+        larger_dir,
+        f"""WITH {SERIES}
+        SELECT symbol, date, growth > 1.03 OR growth < 0.97 FROM steps WHERE bar > 21 AND date >= '{CUTOFF}'""",
     )
 
     assert rows_of(forecast, "symbol", "date", "large_move") == rows_of(expected)
@@ -158,21 +182,32 @@ def test_large_move_risk_ranks_and_is_calibrated(spark, larger_dir):
     assert found.probability.between(0, 1).all()
     assert roc_area(found.large_move, found.probability) >= 0.6
     assert found.probability.mean() == pytest.approx(found.large_move.mean(), abs=0.06)
-    assert forecasts.large_move_quality(forecast).first().roc_area == pytest.approx(roc_area(found.large_move, found.probability), abs=0.002)
+    assert forecasts.large_move_quality(forecast).first().roc_area == pytest.approx(
+        roc_area(found.large_move, found.probability), abs=0.002
+    )
 
 
-@pytest.mark.parametrize(("forecast", "column"), [(forecasts.forecast_volume, "predicted"), (forecasts.forecast_large_moves, "probability")])
+@pytest.mark.parametrize(
+    ("forecast", "column"), [(forecasts.forecast_volume, "predicted"), (forecasts.forecast_large_moves, "probability")]
+)
 def test_forecasts_do_not_look_ahead(spark, sample_dir, forecast, column):
     bars, day = read_table(spark, sample_dir, "warehouse_bars"), date(2024, 12, 16)
     later = F.col("date") >= day
-    changed = bars.withColumns({name: F.when(later, F.col(name) * 3).otherwise(F.col(name)) for name in ("close", "volume")})
+    changed = bars.withColumns(
+        {name: F.when(later, F.col(name) * 3).otherwise(F.col(name)) for name in ("close", "volume")}
+    )
 
-    before, after = (rows_of(forecast(rows, CUTOFF).where(F.col("date") <= day), "symbol", "date", column) for rows in (bars, changed))
+    before, after = (
+        rows_of(forecast(rows, CUTOFF).where(F.col("date") <= day), "symbol", "date", column)
+        for rows in (bars, changed)
+    )
     assert len(before) > 100
     assert [row[2] for row in after] == pytest.approx([row[2] for row in before], rel=1e-6)
 
 
-@pytest.mark.parametrize(("forecast", "column"), [(forecasts.forecast_volume, "predicted"), (forecasts.forecast_large_moves, "probability")])
+@pytest.mark.parametrize(
+    ("forecast", "column"), [(forecasts.forecast_volume, "predicted"), (forecasts.forecast_large_moves, "probability")]
+)
 @pytest.mark.parametrize("cutoff", [FIRST_DAY, FIRST_DAY + timedelta(25)])
 def test_forecasts_with_nothing_to_learn_from(spark, forecast, column, cutoff):
     flat = frame(spark, "warehouse_bars", [bar("FLAT", day, 7.0) for day in range(30)])
@@ -186,7 +221,8 @@ def test_sectors_of_held_out_symbols(spark, larger_dir):
         larger_dir,
         f"""WITH {SERIES}
         SELECT symbol, CASE WHEN sector IS NULL THEN 'unlabelled' ELSE 'test' END FROM instruments
-        WHERE kind = 'equity' AND (sector IS NULL OR month(listed_on) <= 3) AND symbol IN (SELECT symbol FROM steps WHERE bar > 60)""",
+        WHERE kind = 'equity' AND (sector IS NULL OR month(listed_on) <= 3)
+            AND symbol IN (SELECT symbol FROM steps WHERE bar > 60)""",
     )
 
     assert sorted(zip(found.symbol, found.role)) == rows_of(expected)
@@ -199,13 +235,22 @@ def test_sectors_ignore_the_labels_of_test_symbols(spark):
     def instrument(number):
         held_out = number % 5 == 0
         sector = "misleading" if held_out else f"group {number % 4}"
-        return {"symbol": f"S{number:04}", "kind": "equity", "sector": sector, "listed_on": date(2020, 2 if held_out else 7, 1)}
+        return {
+            "symbol": f"S{number:04}",
+            "kind": "equity",
+            "sector": sector,
+            "listed_on": date(2020, 2 if held_out else 7, 1),
+        }
 
     late = [bar("LATE", 500 + day, 5.0 + day % 3) for day in range(70)]
-    directory = [instrument(number) for number in range(60)] + [{"symbol": name, "kind": "equity"} for name in ("FLAT", "LATE", "SHORT")]
+    directory = [instrument(number) for number in range(60)] + [
+        {"symbol": name, "kind": "equity"} for name in ("FLAT", "LATE", "SHORT")
+    ]
     bars = frame(spark, "warehouse_bars", market(60) + late)
 
-    found = dict(rows_of(sectors.classify_sectors(bars, frame(spark, "instruments", directory)), "symbol", "predicted_sector"))
+    found = dict(
+        rows_of(sectors.classify_sectors(bars, frame(spark, "instruments", directory)), "symbol", "predicted_sector")
+    )
     assert found.pop("FLAT").startswith("group") and found.pop("LATE").startswith("group")
     assert found == {f"S{number:04}": f"group {number % 4}" for number in range(0, 60, 5)}
     untrained = sectors.classify_sectors(bars, frame(spark, "instruments", directory[60:]))
@@ -217,7 +262,8 @@ def test_segments_are_compact(spark, larger_dir):
     expected = run_sql(
         larger_dir,
         f"""WITH {SERIES}
-        SELECT symbol, stddev_samp(least(greatest(growth - 1, -0.1), 0.1)) FILTER (bar > 1) AS volatility, ln(avg(close)) AS log_price,
+        SELECT symbol, stddev_samp(least(greatest(growth - 1, -0.1), 0.1)) FILTER (bar > 1) AS volatility,
+            ln(avg(close)) AS log_price,
             coalesce(ln(1 + avg(volume) FILTER (volume >= 0)), 0) AS log_volume
         FROM steps GROUP BY symbol HAVING count(*) > 60 ORDER BY symbol""",
     ).to_pandas()
@@ -234,7 +280,11 @@ def test_segments_are_compact(spark, larger_dir):
 
 def test_segments_of_fewer_symbols_than_segments(spark):
     twins = [bar(symbol, day, 7.0) for symbol in ("A", "B") for day in range(70)]
-    assert rows_of(segments.segment_symbols(frame(spark, "warehouse_bars", twins)), "symbol", "segment") == [("A", 0), ("B", 0)]
+    assert (
+        rows_of(
+            segments.segment_symbols(frame(spark, "warehouse_bars", twins)), "symbol", "segment"
+        ) == [("A", 0), ("B", 0)]
+    )
 
 
 def test_planted_defects_get_the_highest_anomaly_scores(spark):

@@ -35,13 +35,19 @@ def test_each_symbol_is_requested_once_and_failures_become_rows(spark, root, tmp
         ("BUSY", 503, "busy", None),
     ]
     assert answers.dropna(subset=["fetched_at"]).count() == 3
-    sent = [f"https://quotes.invalid/{symbol}?interval=1wk&range=5y" for symbol in ("A", "BROKEN", "BROKEN", "BUSY", "BUSY")]
+    sent = [
+        f"https://quotes.invalid/{symbol}?interval=1wk&range=5y" for symbol in ("A", "BROKEN", "BROKEN", "BUSY", "BUSY")
+    ]
     assert sorted(Path(log).read_text().split()) == sent
 
 
 def test_an_error_status_is_an_answer(monkeypatch):
     def refuse(request, timeout):
-        assert request.full_url == "https://quotes.invalid/%5EI%20%C3%89=X?range=1y" and request.get_header("Accept") == "json"
+        assert (
+            request.full_url == "https://quotes.invalid/%5EI%20%C3%89=X?range=1y" and request.get_header(
+                "Accept"
+            ) == "json"
+        )
         raise urllib.error.HTTPError(request.full_url, 404, "Not Found", {}, io.BytesIO("é".encode()))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
@@ -51,7 +57,9 @@ def test_an_error_status_is_an_answer(monkeypatch):
 def test_waiting_for_a_provider_that_stays_down(spark, root):
     provider = Provider("https://quotes.invalid/", transport=HttpTransport(tasks=1, get=lambda *_: (200, DOWN)))
     with pytest.raises(refresh.ProviderDownError):
-        refresh.collect_run(frame(spark, "symbol string", [("A",)]), provider, root, patience_seconds=1, probe_interval_seconds=0.5)
+        refresh.collect_run(
+            frame(spark, "symbol string", [("A",)]), provider, root, patience_seconds=1, probe_interval_seconds=0.5
+        )
 
 
 def test_the_refresh_command_from_request_to_table(spark, table_name, root, tmp_path, capsys):

@@ -35,21 +35,36 @@ def test_refreshing_many_symbols(spark, table_name, root):
     def refreshed(*bodies, **options):
         return refresh.refresh_symbols(*run(spark, *bodies, **options), root, table_name)
 
-    first = refreshed(*[answer(symbol, [1.0]) for symbol in AWKWARD_SYMBOLS], answer("A", [1.0, 2.0]), answer("B", [3.0]), answer("C", [4.0]))
+    first = refreshed(
+        *[answer(symbol, [1.0]) for symbol in AWKWARD_SYMBOLS],
+        answer("A", [1.0, 2.0]),
+        answer("B", [3.0]),
+        answer("C", [4.0]),
+    )
     others = [(symbol, 1.0) for symbol in AWKWARD_SYMBOLS]
-    assert rows_of(first.warehouse, "symbol", "close") == sorted([*others, ("A", 1.0), ("A", 2.0), ("B", 3.0), ("C", 4.0)])
+    assert rows_of(first.warehouse, "symbol", "close") == sorted(
+        [*others, ("A", 1.0), ("A", 2.0), ("B", 3.0), ("C", 4.0)]
+    )
     written = files(f"{root}/formatted")
-    assert len(written) == 10 and all(path.suffix == ".csv" and text.startswith(f"{HEADER}\n") for path, text in written.items())
+    assert len(written) == 10 and all(
+        path.suffix == ".csv" and text.startswith(f"{HEADER}\n") for path, text in written.items()
+    )
     assert files(f"{root}/formatted/symbol=B").popitem()[1] == f"{HEADER}\n{JAN_2},3.0,3.0,3.0,3.0,100,2024-01-02\n"
 
     # A is revised and loses a day, B's only answer is cut off, and C comes back valid but empty.
-    second = refreshed(answer("A", [9.0]), answer("A", [2.5, 3.0], JAN_2 + DAY), ("B", answer("B", [9.0])[1][:-5]), answer("C", []))
+    second = refreshed(
+        answer("A", [9.0]), answer("A", [2.5, 3.0], JAN_2 + DAY), ("B", answer("B", [9.0])[1][:-5]), answer("C", [])
+    )
     expected = sorted([*others, ("A", 2.5), ("A", 3.0), ("B", 3.0)])
     assert rows_of(second.warehouse, "symbol", "close") == expected
     assert rows_of(second.invalid_responses, "requested_symbol", "verdict") == [("B", "not_json")]
     assert second.missing_outputs.count() == 0
     assert list(files(f"{root}/formatted/symbol=C").values()) == [f"{HEADER}\n"]
-    assert [json.loads(text) for text in files(f"{root}/raw/symbol=A").values()] == [document("A", [2.5, 3.0], JAN_2 + DAY)]
+    assert (
+        [json.loads(text) for text in files(f"{root}/raw/symbol=A").values()] == [
+            document("A", [2.5, 3.0], JAN_2 + DAY)
+        ]
+    )
 
     assert rows_of(refreshed(answer("A", [7.0]), health=DOWN).warehouse, "symbol", "close") == expected
 
@@ -79,7 +94,9 @@ def test_refreshing_one_symbol(spark, table_name, root):
 def test_landing_reports_what_it_cannot_store(spark, root):
     store = PriceStore(spark, root)
     landing.land_responses(run(spark, answer("A", [1.0]), answer("B", [2.0]))[1], store)
-    unstored = landing.land_responses(run(spark, ("a", envelope({"meta": {"symbol": "A"}})), ("B", envelope({"meta": {}})))[1], store)
+    unstored = landing.land_responses(
+        run(spark, ("a", envelope({"meta": {"symbol": "A"}})), ("B", envelope({"meta": {}})))[1], store
+    )
 
     assert rows_of(unstored, "requested_symbol") == [("B",)]
     assert rows_of(store.read_documents(), "symbol", "verdict") == [("A", "bad_timestamps"), ("B", "valid")]
@@ -89,7 +106,10 @@ def stopped_bucket(spark):
     def raw(symbol):
         return (f"{symbol}/prices.json", at(10), json.dumps(document(symbol, [1.0, 2.0])))
 
-    leftovers = [(f"{symbol}/formatted_prices/part-9.csv", at(20), f"{HEADER}\n1,9,9,9,9,9,2024-01-01\n") for symbol in ("DONE", "HALF", "OLD", "BAD")]
+    leftovers = [
+        (f"{symbol}/formatted_prices/part-9.csv", at(20), f"{HEADER}\n1,9,9,9,9,9,2024-01-01\n")
+        for symbol in ("DONE", "HALF", "OLD", "BAD")
+    ]
     markers = [("DONE/formatted_prices/_SUCCESS", at(10), ""), ("OLD/formatted_prices/_SUCCESS", at(9), "")]
     damaged = [("BAD/prices.json", at(10), '{"meta":{"symbol":"BAD"}}'), ("CUT/prices.json", at(10), '{"meta":')]
     return frame(spark, "bucket_objects", [*map(raw, ["DONE", "HALF", "OLD", "NEW"]), *leftovers, *markers, *damaged])
@@ -122,9 +142,16 @@ def test_resuming_formats_only_what_is_unfinished(spark, root, monkeypatch):
 
 
 def test_one_bad_line_keeps_a_symbols_old_rows(spark, table_name, root):
-    contents = {"A/formatted_prices/1.csv": "h\n1,5,,,,,\n", "A/formatted_prices/2.csv": "h\n\n1,x,,,,,\n", "B/formatted_prices/1.csv": "\n1,6,,,,,", "C/formatted_prices/1.csv": ""}
+    contents = {
+        "A/formatted_prices/1.csv": "h\n1,5,,,,,\n",
+        "A/formatted_prices/2.csv": "h\n\n1,x,,,,,\n",
+        "B/formatted_prices/1.csv": "\n1,6,,,,,",
+        "C/formatted_prices/1.csv": "",
+    }
     store = PriceStore(spark, root)
-    landing.import_outputs(frame(spark, "bucket_objects", [(key, at(0), text) for key, text in contents.items()]), store)
+    landing.import_outputs(
+        frame(spark, "bucket_objects", [(key, at(0), text) for key, text in contents.items()]), store
+    )
     warehouse = loading.symbol_warehouse(spark, table_name, root)
     warehouse.append(frame(spark, "warehouse_bars", [{"symbol": symbol, "close": 1.0} for symbol in "ABCD"]))
 

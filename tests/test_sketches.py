@@ -29,15 +29,25 @@ def assert_quantiles(estimates, exact, levels):
 
 
 def test_return_quantiles(spark, data_dir):
-    exact = run_sql(data_dir, f"WITH {SERIES} SELECT CAST(date_trunc('month', date) AS DATE), list_sort(list(daily_return)) FROM returns GROUP BY 1")
-    assert_quantiles(rows_of(analysis.approx_return_quantiles(spark, data_dir)), rows_of(exact), [0.01, 0.05, 0.5, 0.95, 0.99])
+    exact = run_sql(
+        data_dir,
+        f"""WITH {SERIES}
+        SELECT CAST(date_trunc('month', date) AS DATE), list_sort(list(daily_return)) FROM returns GROUP BY 1""",
+    )
+    assert_quantiles(
+        rows_of(analysis.approx_return_quantiles(spark, data_dir)), rows_of(exact), [0.01, 0.05, 0.5, 0.95, 0.99]
+    )
 
 
 def test_arrival_delay(spark, data_dir):
     exact = run_sql(
         data_dir,
-        f"""SELECT {day_of("quoted_at")}, coalesce(exchange_code, 'unknown'), list_sort(list((epoch_us(received_at) - epoch_us(quoted_at)) / 1e6))
-        FROM (SELECT DISTINCT * FROM bar_updates WHERE quoted_at IS NOT NULL) LEFT JOIN instruments USING (symbol) GROUP BY 1, 2""",
+        f"""
+        SELECT {day_of("quoted_at")}, coalesce(exchange_code, 'unknown'),
+            list_sort(list((epoch_us(received_at) - epoch_us(quoted_at)) / 1e6))
+        FROM (
+            SELECT DISTINCT * FROM bar_updates WHERE quoted_at IS NOT NULL
+        ) LEFT JOIN instruments USING (symbol) GROUP BY 1, 2""",
     )
     assert_quantiles(rows_of(updates.approx_arrival_delay(spark, data_dir)), rows_of(exact), [0.5, 0.95, 0.99])
 
@@ -45,8 +55,13 @@ def test_arrival_delay(spark, data_dir):
 def test_feed_coverage(spark, data_dir):
     exact = run_sql(
         data_dir,
-        f"""SELECT period, CAST(date_trunc(period, {day_of("received_at")}) AS DATE), count(*), count(DISTINCT symbol), count(DISTINCT (symbol, timestamp))
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM bar_updates WHERE symbol IS NOT NULL AND timestamp IS NOT NULL) GROUP BY 1, 2""",
+        f"""
+        SELECT period, CAST(date_trunc(period, {day_of("received_at")}) AS DATE), count(*), count(DISTINCT symbol),
+            count(DISTINCT (symbol, timestamp))
+        FROM (
+            SELECT *, unnest(['day', 'week', 'month']) AS period
+            FROM bar_updates WHERE symbol IS NOT NULL AND timestamp IS NOT NULL
+        ) GROUP BY 1, 2""",
     )
     for estimate, truth in zip(rows_of(updates.approx_feed_coverage(spark, data_dir)), rows_of(exact), strict=True):
         assert estimate[:3] == truth[:3]
@@ -66,7 +81,9 @@ def assert_heavy_hitters(reported, exact):
 def test_busiest_symbols(spark, data_dir):
     exact = run_sql(
         data_dir,
-        f"""SELECT CAST(date_trunc('week', {day_of("received_at")}) AS DATE) AS week, symbol, count(*), CAST(sum(count(*)) OVER (PARTITION BY week) AS BIGINT)
+        f"""
+        SELECT CAST(date_trunc('week', {day_of("received_at")}) AS DATE) AS week, symbol, count(*),
+            CAST(sum(count(*)) OVER (PARTITION BY week) AS BIGINT)
         FROM bar_updates WHERE symbol IS NOT NULL GROUP BY 1, 2""",
     )
     assert_heavy_hitters(rows_of(updates.approx_busiest_symbols(spark, data_dir)), rows_of(exact))
@@ -75,7 +92,11 @@ def test_busiest_symbols(spark, data_dir):
 def test_busiest_symbols_among_more_than_the_sketch_can_hold(spark):
     number = F.col("id")
     symbol = F.when(number % 3 == 0, -1).when(number % 3 == 1, number % 450 + number % 7 % 2 * 1_000).otherwise(number)
-    feed = spark.range(300_000).select(symbol.cast("string").alias("symbol"), F.timestamp_seconds(F.lit(0)).alias("received_at"))
+    feed = spark.range(300_000).select(
+        symbol.cast("string").alias("symbol"), F.timestamp_seconds(F.lit(0)).alias("received_at")
+    )
 
     reported = rows_of(sketches.busiest_symbols(feed))
-    assert_heavy_hitters(reported, [(reported[0][0], name, rows, 300_000) for name, rows in rows_of(feed.groupBy("symbol").count())])
+    assert_heavy_hitters(
+        reported, [(reported[0][0], name, rows, 300_000) for name, rows in rows_of(feed.groupBy("symbol").count())]
+    )

@@ -15,7 +15,10 @@ from tickloom.sources.tables import read_tables
 @pytest.fixture
 def skewed(spark):
     chance = random.Random(0)
-    rows = [(chance.choice(["hot", "warm", f"cold {n % 40}"]), n * 7 % 601, chance.choice([None, *range(9)])) for n in range(600)]
+    rows = [
+        (chance.choice(["hot", "warm", f"cold {n % 40}"]), n * 7 % 601, chance.choice([None, *range(9)]))
+        for n in range(600)
+    ]
     return frame(spark, "key string, place bigint, value bigint", rows)
 
 
@@ -74,7 +77,9 @@ def test_long_chains_and_cycles_of_pointers(spark):
     pointers = frame(spark, "node string, target string", [*chain, *cycle, ("self", "self"), ("before", "self")])
 
     expected = [(f"n{n}", "n20", 20 - n) for n in range(20)] + [(node, None, None) for node, _ in cycle]
-    assert rows_of(graphs.follow_pointers(pointers), "node", "end", "hops") == sorted([*expected, ("self", "self", 0), ("before", "self", 1)])
+    assert rows_of(graphs.follow_pointers(pointers), "node", "end", "hops") == sorted(
+        [*expected, ("self", "self", 0), ("before", "self", 1)]
+    )
 
 
 def test_components_of_a_long_path_and_a_hub(spark):

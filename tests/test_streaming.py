@@ -62,7 +62,9 @@ def test_shuffled_arrival_with_a_crash_and_restart(spark, odd_dir, table_name, r
     assert_same_rows(table.catch_up(*streams()), run_sql(odd_dir, sql))
 
     if hasattr(table, "quarantine"):
-        invalid = run_sql(odd_dir, f"SELECT response_id, verdict FROM ({ingestion_sql.VALIDATE_DOCUMENTS}) WHERE verdict <> 'valid'")
+        invalid = run_sql(
+            odd_dir, f"SELECT response_id, verdict FROM ({ingestion_sql.VALIDATE_DOCUMENTS}) WHERE verdict <> 'valid'"
+        )
         assert rows_of(table.quarantine.read().distinct(), "response_id", "verdict") == rows_of(invalid)
 
 

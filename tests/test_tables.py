@@ -15,12 +15,18 @@ from tickloom.sinks.tables import SnapshotTable
 
 
 def bars(spark, *closes):
-    return frame(spark, "warehouse_bars", [(1, close, None, 0.1, 1e-5, 2**62, date(1969, 12, 31), symbol) for symbol, close in closes])
+    return frame(
+        spark,
+        "warehouse_bars",
+        [(1, close, None, 0.1, 1e-5, 2**62, date(1969, 12, 31), symbol) for symbol, close in closes],
+    )
 
 
 def failing(rows):
     """The same rows, except that computing those of the symbol B fails."""
-    return rows.repartition(4).withColumn("close", F.when(F.col("symbol") == "B", F.raise_error("lost")).otherwise(F.col("close")))
+    return rows.repartition(4).withColumn(
+        "close", F.when(F.col("symbol") == "B", F.raise_error("lost")).otherwise(F.col("close"))
+    )
 
 
 def keys(spark, **has_rows):
@@ -38,7 +44,11 @@ def database(spark):
 
 @pytest.fixture(params=["catalog", "database"])
 def whole_table(request, spark, table_name, root):
-    return SnapshotTable(spark, table_name, root, WAREHOUSE_BAR) if request.param == "catalog" else request.getfixturevalue("database")
+    return (
+        SnapshotTable(
+            spark, table_name, root, WAREHOUSE_BAR
+        ) if request.param == "catalog" else request.getfixturevalue("database")
+    )
 
 
 def test_replacing_a_whole_table(spark, whole_table):

@@ -65,7 +65,9 @@ def _surroundings(bars: DataFrame) -> DataFrame:
 def _learn_norms(surroundings: DataFrame) -> DataFrame:
     """Per symbol and measure: `<measure>_centre` and `<measure>_spread`."""
     quartiles = checkpoint(
-        surroundings.groupBy("symbol").agg(*[F.percentile_approx(value, _QUARTILES, 100).alias(name) for name, value in _measures().items()])
+        surroundings.groupBy("symbol").agg(
+            *[F.percentile_approx(value, _QUARTILES, 100).alias(name) for name, value in _measures().items()]
+        )
     )
     spreads = {name: (F.col(name)[2] - F.col(name)[0]) / _QUARTILE_RANGE_OF_NORMAL for name in _measures()}
     market = quartiles.agg(*[F.percentile_approx(spread, 0.5).alias(name) for name, spread in spreads.items()]).first()
@@ -79,14 +81,22 @@ def _learn_norms(surroundings: DataFrame) -> DataFrame:
 def score_bars(bars: DataFrame) -> DataFrame:
     """Every row with its `score`, higher meaning more suspect, and the `reason` that contributes most."""
     surroundings = checkpoint(_surroundings(bars))
-    context = surroundings.select("symbol", "date", "usual_close", "usual_volume", "stuck", F.struct(*BAR_FIELDS).alias("kept"))
+    context = surroundings.select(
+        "symbol", "date", "usual_close", "usual_volume", "stuck", F.struct(*BAR_FIELDS).alias("kept")
+    )
     context = context.join(_learn_norms(surroundings), "symbol")
     rows = bars.join(context, ["symbol", "date"], "left").withColumn("defect", quality.defect())
 
     sound = F.col("defect").isNull()
     deviations = {
         **{
-            name: F.when(sound, F.least(F.abs(value - F.col(f"{name}_centre")) / F.col(f"{name}_spread"), F.when(value.isNotNull(), IMPOSSIBLE_SCORE / 4)))
+            name: F.when(
+                sound,
+                F.least(
+                    F.abs(value - F.col(f"{name}_centre")) / F.col(f"{name}_spread"),
+                    F.when(value.isNotNull(), IMPOSSIBLE_SCORE / 4),
+                ),
+            )
             for name, value in _measures().items()
         },
         "stuck_price": F.when(F.col("stuck"), DOUBTFUL_SCORE),

@@ -35,7 +35,9 @@ def _fit_linear(estimator, training: DataFrame, features: list[str]) -> Column |
     if training.isEmpty():
         return None
     model = estimator.fit(VectorAssembler(inputCols=features, outputCol="features").transform(training))
-    return sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    return sum(
+        (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept)
+    )
 
 
 def forecast_volume(bars: DataFrame, cutoff: date) -> DataFrame:
@@ -54,16 +56,22 @@ def forecast_volume(bars: DataFrame, cutoff: date) -> DataFrame:
         "long_run": clip(F.avg("actual").over(series.whole_past(skip=1)) - level, 2.0),
         "last_move": F.lag(F.abs(series.clipped_return())).over(series.in_date_order()),
     }
-    examples = _examples(traded, _HISTORY_BARS, {"actual": F.col("actual"), "baseline": baseline, "level": level, **features})
+    examples = _examples(
+        traded, _HISTORY_BARS, {"actual": F.col("actual"), "baseline": baseline, "level": level, **features}
+    )
     training = examples.where(F.col("date") < cutoff).withColumn("label", F.col("actual") - F.col("level"))
     deviation = _fit_linear(LinearRegression(regParam=_RIDGE, solver="normal"), training, list(features))
     predicted = F.col("level") if deviation is None else F.col("level") + deviation
-    return examples.where(F.col("date") >= cutoff).select("symbol", "date", "actual", "baseline", predicted.alias("predicted"))
+    return examples.where(F.col("date") >= cutoff).select(
+        "symbol", "date", "actual", "baseline", predicted.alias("predicted")
+    )
 
 
 def volume_errors(forecast: DataFrame) -> DataFrame:
     """One row with the root mean squared error of the forecast and of the baseline."""
-    errors = [F.sqrt(F.avg((F.col(name) - F.col("actual")) ** 2)).alias(f"{name}_rmse") for name in ("predicted", "baseline")]
+    errors = [
+        F.sqrt(F.avg((F.col(name) - F.col("actual")) ** 2)).alias(f"{name}_rmse") for name in ("predicted", "baseline")
+    ]
     return forecast.agg(F.count("*").alias("bars"), *errors)
 
 
@@ -76,7 +84,12 @@ def forecast_large_moves(bars: DataFrame, cutoff: date) -> DataFrame:
     moves = series.with_previous_close(series.daily_closes(bars)).withColumns(
         {"large_move": (growth > _LARGE_RISE) | (growth < _LARGE_FALL), "square": series.clipped_return() ** 2}
     )
-    horizons = {"day": series.last_bars(1, skip=1), "week": series.last_bars(5, skip=1), "month": series.last_bars(_HISTORY_BARS, skip=1), "ever": series.whole_past(skip=1)}
+    horizons = {
+        "day": series.last_bars(1, skip=1),
+        "week": series.last_bars(5, skip=1),
+        "month": series.last_bars(_HISTORY_BARS, skip=1),
+        "ever": series.whole_past(skip=1),
+    }
     # A close far from both closes before it is usually a misquote, which the next bar takes back.
     distances = [F.abs(F.log(F.lag("close").over(order)) - F.log(F.lag("close", n).over(order))) for n in (2, 3)]
     features = {
@@ -88,13 +101,17 @@ def forecast_large_moves(bars: DataFrame, cutoff: date) -> DataFrame:
     training = examples.where(F.col("date") < cutoff).withColumn("label", F.col("large_move").cast("double"))
     log_odds = _fit_linear(LogisticRegression(regParam=_RIDGE, family="binomial", tol=1e-4), training, list(features))
     probability = F.col("share_large") if log_odds is None else 1 / (1 + F.exp(-log_odds))
-    return examples.where(F.col("date") >= cutoff).select("symbol", "date", "large_move", probability.alias("probability"))
+    return examples.where(F.col("date") >= cutoff).select(
+        "symbol", "date", "large_move", probability.alias("probability")
+    )
 
 
 def large_move_quality(forecast: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve, the mean probability and the share of large moves."""
     bins = forecast.groupBy(F.floor(F.col("probability") * _PROBABILITY_BINS).alias("bin")).agg(
-        F.count_if("large_move").alias("large"), F.count_if(~F.col("large_move")).alias("calm"), F.sum("probability").alias("expected")
+        F.count_if("large_move").alias("large"),
+        F.count_if(~F.col("large_move")).alias("calm"),
+        F.sum("probability").alias("expected"),
     )
     # This window sees one row per bin, so it needs no partitioning.
     calm_so_far = F.sum("calm").over(Window.partitionBy(F.col("bin") < 0).orderBy("bin"))

@@ -95,12 +95,18 @@ def _weigh_long_lists(members: DataFrame) -> DataFrame:
 
     def per_block(searches: DataFrame, work, schema: str) -> DataFrame:
         copies = searches.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        return members.groupBy("list_id", "block").cogroup(copies.groupBy("list_id", "block")).applyInArrow(work, schema)
+        return (
+            members.groupBy("list_id", "block")
+            .cogroup(copies.groupBy("list_id", "block"))
+            .applyInArrow(work, schema)
+        )
 
     def sum_block(block: pa.Table, search: pa.Table) -> pa.Table:
         sums = np.zeros(0)
         if search.num_rows:
-            sums = _sums(matrices.unit_rows(matrices.dense(block, calendar)), _Search.from_row(search.to_pylist()[0]).trial)
+            sums = _sums(
+                matrices.unit_rows(matrices.dense(block, calendar)), _Search.from_row(search.to_pylist()[0]).trial
+            )
         list_ids = search["list_id"].take(np.zeros(sums.size, int))
         return pa.table({"list_id": list_ids, "cell": np.arange(sums.size), "part": sums})
 
@@ -113,7 +119,9 @@ def _weigh_long_lists(members: DataFrame) -> DataFrame:
     def weigh_block(block: pa.Table, search: pa.Table) -> pa.Table:
         returns = matrices.dense(block, calendar)
         basket = _Search.from_row(search.to_pylist()[0]).trial
-        return _with_weights(block, _unit_weights(matrices.unit_rows(returns), basket) / np.linalg.norm(returns, axis=1))
+        return _with_weights(
+            block, _unit_weights(matrices.unit_rows(returns), basket) / np.linalg.norm(returns, axis=1)
+        )
 
     origin = F.array_repeat(F.lit(0.0), len(calendar)).cast("array<double>")
     start = {"basket": origin, "step": origin, "best": F.lit(np.inf), "decrement": F.lit(np.inf)}
@@ -123,10 +131,14 @@ def _weigh_long_lists(members: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             weights = checkpoint(per_block(searches, weigh_block, _WEIGHT))
             totals = weights.groupBy("list_id").agg(F.sum("weight").alias("total"))
-            return weights.join(totals, "list_id").select("list_id", "symbol", (F.col("weight") / F.col("total")).alias("weight"))
+            return weights.join(totals, "list_id").select(
+                "list_id", "symbol", (F.col("weight") / F.col("total")).alias("weight")
+            )
         parts = per_block(unsettled, sum_block, "list_id bigint, cell bigint, part double")
         sums = parts.groupBy("list_id", "cell").agg(F.sum("part").alias("total"))
-        searches = checkpoint(searches.groupBy("list_id").cogroup(sums.groupBy("list_id")).applyInArrow(advance, _SEARCH))
+        searches = checkpoint(
+            searches.groupBy("list_id").cogroup(sums.groupBy("list_id")).applyInArrow(advance, _SEARCH)
+        )
     raise RuntimeError(f"The weights did not settle within {_MAX_STEPS} steps")
 
 

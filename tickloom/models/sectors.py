@@ -60,7 +60,9 @@ def classify_sectors(bars: DataFrame, instruments: DataFrame) -> DataFrame:
         shared = F.try_divide(product(left, "market") * product(right, "market"), product("market", "market"))
         return product(left, right) - F.coalesce(shared, F.lit(0.0))
 
-    score = F.try_divide(beyond_market("move", "excess"), F.sqrt(F.greatest(beyond_market("excess", "excess"), F.lit(0.0))))
+    score = F.try_divide(
+        beyond_market("move", "excess"), F.sqrt(F.greatest(beyond_market("excess", "excess"), F.lit(0.0)))
+    )
     scores = subjects.join(patterns, "day").groupBy("symbol", "candidate").agg(score.alias("score"))
     best = greatest_per_key(scores, ["symbol"], ["score", "candidate"])
     # A symbol that shares no day with any training symbol gets the sector seen most.
@@ -73,4 +75,6 @@ def classify_sectors(bars: DataFrame, instruments: DataFrame) -> DataFrame:
 def sector_accuracy(predictions: DataFrame) -> DataFrame:
     """One row with the share of test symbols whose sector was predicted right."""
     right = F.col("predicted_sector").eqNullSafe(F.col("sector")).cast("double")
-    return predictions.where(F.col("role") == TEST).agg(F.count("*").alias("test_symbols"), F.avg(right).alias("accuracy"))
+    return predictions.where(F.col("role") == TEST).agg(
+        F.count("*").alias("test_symbols"), F.avg(right).alias("accuracy")
+    )

@@ -33,7 +33,10 @@ def segment_symbols(bars: DataFrame, segments: int = 6, seed: int = 1) -> DataFr
     means, deviations, count = profiles.agg(F.array(*map(F.avg, FEATURES)), F.array(*spread), F.count("*")).first()
     if not count:
         return profiles.withColumn("segment", F.lit(0))
-    scaled = [(F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in zip(FEATURES, means, deviations)]
+    scaled = [
+        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, mean, deviation in zip(FEATURES, means, deviations)
+    ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     # The default block solver fails when there are fewer distinct points than segments.
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, solver="row").fit(points)

@@ -49,7 +49,9 @@ def fit_garch(returns: np.ndarray) -> tuple[float, float, float, float, float]:
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        fits = np.array([fit_garch(returns.values.to_numpy()) for returns in batch["values"]]).reshape(-1, len(_COLUMNS))
+        fits = (
+            np.array([fit_garch(returns.values.to_numpy()) for returns in batch["values"]]).reshape(-1, len(_COLUMNS))
+        )
         yield pa.record_batch([batch["symbol"], *fits.T], names=["symbol", *_COLUMNS])
 
 

@@ -33,7 +33,9 @@ def in_blocks(listed: DataFrame, block_size: int) -> DataFrame:
 def basket_performance(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Each list's daily growth as an equally weighted basket, and its level from a start of 100."""
     growths = series.as_vectors(series.returns(series.daily_closes(bars)), F.col("growth"))
-    held = salted_join(members(watchlists), growths, "symbol").select("list_id", F.inline(F.arrays_zip("days", "values")))
+    held = salted_join(members(watchlists), growths, "symbol").select(
+        "list_id", F.inline(F.arrays_zip("days", "values"))
+    )
     daily = held.groupBy("list_id", F.date_from_unix_date("days").alias("date")).agg(
         F.count("*").alias("members"), F.avg("values").alias("growth")
     )
@@ -83,8 +85,11 @@ def _correlated_members(closes: DataFrame, listed: DataFrame, at_least: float |
         return _correlate_tile(tile, key[1].as_py() == key[2].as_py(), at_least)
 
     pairs = tiles.groupBy("list_id", "left_block", "right_block").applyInArrow(correlate, _PAIR)
-    return pairs.groupBy(F.least("first", "second").alias("symbol_a"), F.greatest("first", "second").alias("symbol_b")).agg(
-        F.count("*").alias("shared_lists"), F.min("common_dates").alias("common_dates"), F.min("correlation").alias("correlation")
+    in_byte_order = [F.least("first", "second").alias("symbol_a"), F.greatest("first", "second").alias("symbol_b")]
+    return pairs.groupBy(*in_byte_order).agg(
+        F.count("*").alias("shared_lists"),
+        F.min("common_dates").alias("common_dates"),
+        F.min("correlation").alias("correlation"),
     )
 
 
@@ -93,12 +98,18 @@ def basket_correlations(bars: DataFrame, watchlists: DataFrame, block_size: int
     return _correlated_members(series.daily_closes(bars), members(watchlists), None, block_size)
 
 
-def correlation_clusters(bars: DataFrame, watchlists: DataFrame, at_least: float = 0.6, block_size: int = BLOCK_SIZE) -> DataFrame:
+def correlation_clusters(
+    bars: DataFrame, watchlists: DataFrame, at_least: float = 0.6, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Each watched symbol's cluster: all symbols that it reaches through correlated list mates."""
     listed = members(watchlists)
     linked = _correlated_members(series.daily_closes(bars), listed, at_least, block_size)
     links = checkpoint(linked.select(F.col("symbol_a").alias("low"), F.col("symbol_b").alias("high")))
-    degrees = links.select(F.explode(F.array("low", "high")).alias("symbol")).groupBy("symbol").agg(F.count("*").alias("links"))
+    degrees = (
+        links.select(F.explode(F.array("low", "high")).alias("symbol"))
+        .groupBy("symbol")
+        .agg(F.count("*").alias("links"))
+    )
     components = connected_components(links).toDF("symbol", "cluster")
     sizes = components.groupBy("cluster").agg((F.count("*") + 1).alias("cluster_size"))
     watched = series.usable_bars(bars).select("symbol").distinct().join(listed, "symbol", "left_semi")

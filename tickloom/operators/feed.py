@@ -86,7 +86,9 @@ def delivery_report(updates: DataFrame) -> DataFrame:
     distinct = updates.groupBy("update_id", *BAR_KEY, "quoted_at", "received_at").agg(F.count("*").alias("copies"))
     usable = names_a_bar() & F.col("quoted_at").isNotNull()
     # Among equal arrivals the earlier issue comes first, so only strictly earlier arrivals can overtake.
-    arrivals = ordered.Timeline.of(updates.where(usable), ["symbol"], ["received_at", "quoted_at"], time_slot("received_at", _STRETCH_SECONDS))
+    arrivals = ordered.Timeline.of(
+        updates.where(usable), ["symbol"], ["received_at", "quoted_at"], time_slot("received_at", _STRETCH_SECONDS)
+    )
     timeline = arrivals.add(distinct.where(usable), newest_issue=ordered.max_before(F.col("quoted_at")))
     delay = F.unix_micros("received_at") - F.unix_micros("quoted_at")
     is_correction = time_slot("quoted_at", 1) - SECONDS_PER_DAY >= F.col("timestamp")

@@ -17,7 +17,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     from where it has got to, doubling its length. Once a pass closes no path, only cycles are left.
     """
     moves = F.col("node") != F.col("target")
-    paths = pointers.select("node", "target", F.col("target").alias("end"), moves.cast("bigint").alias("hops"), (~moves).alias("closed"))
+    paths = pointers.select(
+        "node", "target", F.col("target").alias("end"), moves.cast("bigint").alias("hops"), (~moves).alias("closed")
+    )
     open_paths = None
     while True:
         onward = paths.select(F.col("node").alias("end"), F.struct("end", "hops", "closed").alias("onward"))
@@ -33,7 +35,12 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         if open_paths in (0, open_before):
             break
     closed = F.col("closed")
-    return paths.select("node", "target", F.when(closed, F.col("end")).alias("end"), F.when(closed, F.col("hops")).cast("int").alias("hops"))
+    return paths.select(
+        "node",
+        "target",
+        F.when(closed, F.col("end")).alias("end"),
+        F.when(closed, F.col("hops")).cast("int").alias("hops"),
+    )
 
 
 def resolve_aliases(responses: DataFrame) -> DataFrame:
@@ -59,7 +66,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two lesser neighbours, or both a lesser and a greater one."""
-    ends = F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("up")), F.struct(F.col("low").alias("node"), F.lit(0).alias("up")))
+    ends = F.array(
+        F.struct(F.col("high").alias("node"), F.lit(1).alias("up")),
+        F.struct(F.col("low").alias("node"), F.lit(0).alias("up")),
+    )
     degrees = edges.select(F.inline(ends)).groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("all"))
     return degrees.where((F.col("up") > 0) & (F.col("all") > 1)).agg(F.count("*")).first()[0] == 0
 

@@ -62,7 +62,9 @@ def rolling_indicators(bars: DataFrame) -> DataFrame:
         }
     )
     relative_volume = F.when(F.col("usual_volume") > 0, F.col("volume") / F.col("usual_volume"))
-    return rolling.select("symbol", "date", "close", "sma_20", "sma_50", "volatility_20", relative_volume.alias("relative_volume"))
+    return rolling.select(
+        "symbol", "date", "close", "sma_20", "sma_50", "volatility_20", relative_volume.alias("relative_volume")
+    )
 
 
 def _smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,10 +110,17 @@ def moving_average_crossovers(bars: DataFrame, fast_bars: int = 20, slow_bars: i
     """The days on which the fast average went "above" or "below" the slow one."""
     order = series.in_date_order()
     lead, margin = F.col("fast") - F.col("slow"), F.col("slow") * _CROSSING_MARGIN
-    averages = series.daily_closes(bars).withColumns({"fast": _moving_average(fast_bars), "slow": _moving_average(slow_bars)})
-    sided = averages.withColumn("side", F.when(lead > margin, "above").when(-lead > margin, "below")).dropna(subset=["side"])
+    averages = series.daily_closes(bars).withColumns(
+        {"fast": _moving_average(fast_bars), "slow": _moving_average(slow_bars)}
+    )
+    sided = (
+        averages.withColumn("side", F.when(lead > margin, "above").when(-lead > margin, "below"))
+        .dropna(subset=["side"])
+    )
     crossings = sided.withColumn("crossed", F.col("side") != F.lag("side").over(order)).where("crossed")
-    return crossings.select("symbol", "date", "side", "close", "fast", "slow", F.lag("date").over(order).alias("previous_cross"))
+    return crossings.select(
+        "symbol", "date", "side", "close", "fast", "slow", F.lag("date").over(order).alias("previous_cross")
+    )
 
 
 def max_drawdown(bars: DataFrame) -> DataFrame:

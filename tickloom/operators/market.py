@@ -46,7 +46,11 @@ def market_breadth(bars: DataFrame, instruments: DataFrame) -> DataFrame:
         F.max("best_return").alias("best_return"),
         F.min("worst_return").alias("worst_return"),
     )
-    level = F.when(F.col("exchange_code").isNull(), "all").when(F.col("sector").isNull(), "exchange").otherwise("sector")
+    level = (
+        F.when(F.col("exchange_code").isNull(), "all")
+        .when(F.col("sector").isNull(), "exchange")
+        .otherwise("sector")
+    )
     return levels.select("date", level.alias("level"), *groups, *counts, "best_return", "worst_return")
 
 

@@ -36,7 +36,9 @@ class Running:
 
     def over_others(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
         sort = [F.desc(name) if self.after else F.asc(name) for name in order]
-        return self.aggregate(value).over(Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1))
+        return self.aggregate(value).over(
+            Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+        )
 
     def within(self, keys: Sequence[str], order: Sequence[str]) -> Column:
         if self.shortcut:
@@ -90,17 +92,28 @@ class Timeline:
         if not self.hot:
             return rows.withColumns({name: m.within(self.keys, self.order) for name, m in measures.items()})
         is_hot = F.expr(f"_key IN ({', '.join(map(str, self.hot))})")
-        cut = rows.withColumn("_key", key_hash(self.keys)).withColumn("_stretch", F.when(is_hot, self.stretch).otherwise(0))
+        cut = rows.withColumn("_key", key_hash(self.keys)).withColumn(
+            "_stretch", F.when(is_hot, self.stretch).otherwise(0)
+        )
         parts = [*self.keys, "_stretch"]
-        totals = cut.where(is_hot).groupBy(*parts).agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
-        inherited = totals.select(*parts, *[m.over_others(F.col(name), self.keys, ["_stretch"]).alias(f"_{name}") for name, m in measures.items()])
+        totals = (
+            cut.where(is_hot)
+            .groupBy(*parts)
+            .agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
+        )
+        inherited = totals.select(
+            *parts,
+            *[m.over_others(F.col(name), self.keys, ["_stretch"]).alias(f"_{name}") for name, m in measures.items()],
+        )
         local = cut.withColumns({name: m.within(parts, self.order) for name, m in measures.items()})
         return local.join(inherited, parts, "left").select(
             *rows.columns, *[m.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, m in measures.items()]
         )
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column, **measures: Running) -> DataFrame:
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column, **measures: Running
+) -> DataFrame:
     """`Timeline.add` for a single use. `rows` is read more than once, so store it if it is costly."""
     return Timeline.of(rows, keys, order, stretch).add(rows, **measures)
 

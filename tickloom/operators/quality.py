@@ -48,13 +48,12 @@ def clean_bars(bars: DataFrame) -> DataFrame:
 
 def quality_report(bars: DataFrame) -> DataFrame:
     """Per symbol: how many rows are incomplete, impossible, misdated, repeated or in conflict."""
+    dated = F.col("date").isNotNull() & F.col("timestamp").isNotNull()
     defects = {
         "incomplete": _incomplete(),
         "bad_values": _bad_price() | (F.col("volume") < 0),
         "bad_range": reduce(and_, [is_finite(name) for name in PRICE_FIELDS]) & ~within_range(),
-        "wrong_date": F.col("date").isNotNull()
-        & F.col("timestamp").isNotNull()
-        & ~F.col("date").eqNullSafe(utc_date("timestamp")),
+        "wrong_date": dated & ~F.col("date").eqNullSafe(utc_date("timestamp")),
     }
     copies = F.col("copies")
     per_date = (
@@ -93,19 +92,25 @@ def stuck_prices(bars: DataFrame, min_bars: int = 5) -> DataFrame:
 
 
 def price_spikes(bars: DataFrame, reach: int = 5, factor: float = 2.0) -> DataFrame:
-    """The closes that are more than `factor` times above or below the median of their neighbours."""
+    """The closes that are more than `factor` times above or below the median of their neighbours.
+
+    Neighbours are the up to `reach` bars on either side; a series too short to have `reach` isn't judged.
+    """
     close, around = F.col("close"), F.col("around")
 
     def is_far(lowest: Column, highest: Column) -> Column:
         return (close / lowest > factor) | (close / highest < 1 / factor)
 
-    enough = F.count("*").over(Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) > reach
-    closes = series.daily_closes(bars).withColumns({"around": series.neighbours("close", reach), "enough": enough})
+    closes = series.daily_closes(bars).withColumns(
+        {"around": series.neighbours("close", reach), "bars": F.count("*").over(Window.partitionBy("symbol"))}
+    )
     # Only a close that is far from some neighbour can be far from their median, and few are.
-    suspects = closes.where(F.col("enough") & is_far(F.array_min(around), F.array_max(around)))
+    suspects = closes.where((F.col("bars") > reach) & is_far(F.array_min(around), F.array_max(around)))
     judged = suspects.withColumn("around", F.sort_array(around)).withColumn("median_close", median_of_sorted(around))
     median = F.col("median_close")
-    return judged.where(is_far(median, median)).select("symbol", "date", "close", "median_close", (close / median).alias("ratio"))
+    return judged.where(is_far(median, median)).select(
+        "symbol", "date", "close", "median_close", (close / median).alias("ratio")
+    )
 
 
 def audit_watchlists(watchlists: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -128,4 +133,6 @@ def audit_watchlists(watchlists: DataFrame, instruments: DataFrame) -> DataFrame
         .when(F.col("as_typed").isNull(), "misspelt")
         .otherwise("ok")
     )
-    return resolved.select("list_id", "symbol", "copies", F.col("found.symbol").alias("resolved_symbol"), verdict.alias("verdict"))
+    return resolved.select(
+        "list_id", "symbol", "copies", F.col("found.symbol").alias("resolved_symbol"), verdict.alias("verdict")
+    )

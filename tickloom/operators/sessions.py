@@ -54,7 +54,9 @@ def _on_calendar(bars: DataFrame, instruments: DataFrame, exchanges: DataFrame,
     return dated.join(_calendar(trading_days), ["exchange_code", "trade_date"])
 
 
-def missing_sessions(bars: DataFrame, instruments: DataFrame, exchanges: DataFrame, trading_days: DataFrame) -> DataFrame:
+def missing_sessions(
+    bars: DataFrame, instruments: DataFrame, exchanges: DataFrame, trading_days: DataFrame
+) -> DataFrame:
     """The runs of sessions without a usable bar, between each symbol's first and last covered session."""
     covered = _on_calendar(bars, instruments, exchanges, trading_days)
     order = Window.partitionBy("symbol").orderBy("session")
@@ -67,7 +69,9 @@ def missing_sessions(bars: DataFrame, instruments: DataFrame, exchanges: DataFra
     return gaps.where(F.col("sessions") > 0)
 
 
-def fill_missing_sessions(bars: DataFrame, instruments: DataFrame, exchanges: DataFrame, trading_days: DataFrame) -> DataFrame:
+def fill_missing_sessions(
+    bars: DataFrame, instruments: DataFrame, exchanges: DataFrame, trading_days: DataFrame
+) -> DataFrame:
     """One row per symbol and session; a session without a bar repeats the last close with volume 0."""
     key, values = ["symbol", "exchange_code", "session"], ["timestamp", "close", "volume"]
     on_calendar = _on_calendar(bars, instruments, exchanges, trading_days)
@@ -102,13 +106,22 @@ def stale_symbols(
     watched = watchlists.groupBy("symbol").agg(F.countDistinct("list_id").alias("list_count"))
     loaded = bars.where(F.col("close").isNotNull() & (F.col("date") <= day))
     last_dates = loaded.groupBy("symbol").agg(F.max("date").alias("last_date"))
-    calendars = trading_days.where(F.col("trade_date") <= day).groupBy("exchange_code").agg(F.collect_list("trade_date").alias("days"))
+    calendars = (
+        trading_days.where(F.col("trade_date") <= day)
+        .groupBy("exchange_code")
+        .agg(F.collect_list("trade_date").alias("days"))
+    )
     last_date = F.col("last_date")
     missed = F.coalesce(F.array_size(F.filter("days", lambda session: session > last_date)), F.lit(0))
     report = (
         listed.join(watched, "symbol")
         .join(last_dates, "symbol", "left")
         .join(calendars, "exchange_code", "left")
-        .select("symbol", "last_date", F.when(last_date.isNotNull(), missed).cast("bigint").alias("sessions_behind"), "list_count")
+        .select(
+            "symbol",
+            "last_date",
+            F.when(last_date.isNotNull(), missed).cast("bigint").alias("sessions_behind"),
+            "list_count",
+        )
     )
     return report.where(last_date.isNull() | (F.col("sessions_behind") > allowed_sessions))

@@ -22,11 +22,16 @@ _REPORTED_SYMBOLS = 1_000
 _REPORTED_SHARE = 0.0015
 
 
-def _quantiles(rows: DataFrame, keys: list[Column | str], value: Column, count: str, levels: Mapping[str, float]) -> DataFrame:
+def _quantiles(
+    rows: DataFrame, keys: list[Column | str], value: Column, count: str, levels: Mapping[str, float]
+) -> DataFrame:
     sketched = rows.groupBy(*keys).agg(
-        F.count("*").alias(count), F.percentile_approx(value, list(levels.values()), _QUANTILE_ACCURACY).alias("quantiles")
+        F.count("*").alias(count),
+        F.percentile_approx(value, list(levels.values()), _QUANTILE_ACCURACY).alias("quantiles"),
+    )
+    return (
+        sketched.withColumns({name: F.col("quantiles")[index] for index, name in enumerate(levels)}).drop("quantiles")
     )
-    return sketched.withColumns({name: F.col("quantiles")[index] for index, name in enumerate(levels)}).drop("quantiles")
 
 
 def return_quantiles(bars: DataFrame) -> DataFrame:
@@ -39,7 +44,9 @@ def return_quantiles(bars: DataFrame) -> DataFrame:
 def arrival_delay(updates: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per UTC day of issue and exchange: quantiles of the seconds that updates took to arrive."""
     issued = updates.dropna(subset=["quoted_at"]).select("update_id", "symbol", "quoted_at", "received_at").distinct()
-    placed = issued.join(instruments.select("symbol", "exchange_code"), "symbol", "left").fillna({"exchange_code": UNKNOWN})
+    placed = (
+        issued.join(instruments.select("symbol", "exchange_code"), "symbol", "left").fillna({"exchange_code": UNKNOWN})
+    )
     delay = (F.unix_micros("received_at") - F.unix_micros("quoted_at")) / MICROS_PER_SECOND
     keys = [utc_day_of("quoted_at").alias("day"), "exchange_code"]
     return _quantiles(placed, keys, delay, "updates", {"p50": 0.5, "p95": 0.95, "p99": 0.99})

@@ -113,7 +113,9 @@ def dated_bars(valid: DataFrame) -> DataFrame:
 def merge_days(candidates: DataFrame) -> DataFrame:
     """Reduce bars to the most recently fetched of each symbol and date, adding up their `snapshots_seen`."""
     counted = candidates.withColumnRenamed("snapshots_seen", "_seen")
-    return greatest_per_key(counted, ["symbol", "date"], FETCH_ORDER, F.sum("_seen").alias("snapshots_seen")).drop("_seen")
+    return (
+        greatest_per_key(counted, ["symbol", "date"], FETCH_ORDER, F.sum("_seen").alias("snapshots_seen")).drop("_seen")
+    )
 
 
 def _side_by_side(valid: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -123,7 +125,9 @@ def _side_by_side(valid: DataFrame, fields: Sequence[str]) -> DataFrame:
     arrays = valid.select("snapshot_id", "timestamp", "indicators")
 
     def by_timestamp(key: str, name: str) -> DataFrame:
-        entries = F.transform(_distinct_bars(fields, lambda timestamp: timestamp), lambda bar: F.struct(bar["timestamp"], bar))
+        entries = F.transform(
+            _distinct_bars(fields, lambda timestamp: timestamp), lambda bar: F.struct(bar["timestamp"], bar)
+        )
         return spread(arrays).select(F.col("snapshot_id").alias(key), F.map_from_entries(entries).alias(name))
 
     together = (
@@ -140,14 +144,20 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     old, new = F.col("bar.old"), F.col("bar.new")
     revised = reduce(or_, [~old[field].eqNullSafe(new[field]) for field in QUOTE_FIELDS])
     change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").when(revised, "revised")
-    bars = _side_by_side(valid_snapshots(snapshots), QUOTE_FIELDS).select("*", F.explode("bars").alias("timestamp", "bar"))
+    bars = _side_by_side(valid_snapshots(snapshots), QUOTE_FIELDS).select(
+        "*", F.explode("bars").alias("timestamp", "bar")
+    )
     return bars.where(change.isNotNull()).select(
         "snapshot_id",
         "timestamp",
         "symbol",
         "previous_snapshot_id",
         change.alias("change"),
-        *[bar[field].alias(f"{side}_{field}") for field in ("close", "volume") for side, bar in (("old", old), ("new", new))],
+        *[
+            bar[field].alias(f"{side}_{field}")
+            for field in ("close", "volume")
+            for side, bar in (("old", old), ("new", new))
+        ],
     )
 
 
@@ -182,12 +192,18 @@ def split_adjusted_history(snapshots: DataFrame) -> DataFrame:
     closes = F.get("indicators.quote", 0)["close"]
     usable_bars = F.filter(closes, lambda close, index: (close > 0) & F.get("timestamp", index).isNotNull())
     steps = restatements(valid.where(F.size(usable_bars) >= _FEWEST_BARS_TO_LINK), _FEWEST_BARS_TO_LINK)
-    ids = materialize(valid.select("symbol", *FETCH_ORDER).join(steps.select("snapshot_id", "factor"), "snapshot_id", "left"))
+    ids = materialize(
+        valid.select("symbol", *FETCH_ORDER).join(steps.select("snapshot_id", "factor"), "snapshot_id", "left")
+    )
     later = _fetch_order(ids).add(ids, later=ordered.sum_after(F.log("factor")))
-    adjustments = materialize(later.where(F.col("later") != 0).select("snapshot_id", F.exp("later").alias("adjustment")))
+    adjustments = materialize(
+        later.where(F.col("later") != 0).select("snapshot_id", F.exp("later").alias("adjustment"))
+    )
     adjusted = valid.join(adjustments, "snapshot_id", "left").fillna({"adjustment": 1.0})
     adjustment = F.col("adjustment")
-    volume = F.when(adjustment == 1, F.col("volume")).otherwise(F.round(F.col("volume") * adjustment).try_cast("bigint"))
+    volume = F.when(adjustment == 1, F.col("volume")).otherwise(
+        F.round(F.col("volume") * adjustment).try_cast("bigint")
+    )
     return merge_days(dated_bars(adjusted)).select(
         "symbol",
         "date",
@@ -209,7 +225,9 @@ def redundant_snapshots(snapshots: DataFrame) -> DataFrame:
     named = spread(snapshots.where(F.col("meta.symbol") != ""))
     ids = checkpoint(named.select(F.col("meta.symbol").alias("symbol"), *FETCH_ORDER, digest.alias("digest")))
     timeline = _fetch_order(ids)
-    compared = timeline.add(ids, previous=ordered.previous(F.struct(*FETCH_ORDER, "digest")), place=ordered.count_before())
+    compared = timeline.add(
+        ids, previous=ordered.previous(F.struct(*FETCH_ORDER, "digest")), place=ordered.count_before()
+    )
     marked = compared.withColumn("is_copy", F.col("digest").eqNullSafe(F.col("previous.digest")))
     original = F.when(~F.col("is_copy"), F.struct("place", "snapshot_id"))
     return (

@@ -19,8 +19,13 @@ def format_documents(store: PriceStore, versions: DataFrame) -> DataFrame:
     """
     parsed = checkpoint(store.read_documents(versions))
     store.put_bars(parsed.where(is_valid()))
-    outcomes = versions.join(parsed.select("symbol", "verdict", "bar_count"), "symbol", "left").fillna({"verdict": "no_document"})
-    outcomes = write_report(outcomes.select("symbol", "version", "verdict", "bar_count"), store.root, "document_verdicts")
+    outcomes = (
+        versions.join(parsed.select("symbol", "verdict", "bar_count"), "symbol", "left")
+        .fillna({"verdict": "no_document"})
+    )
+    outcomes = write_report(
+        outcomes.select("symbol", "version", "verdict", "bar_count"), store.root, "document_verdicts"
+    )
     store.record(outcomes.where(is_valid()), F.lit(FORMATTED))
     return outcomes.select("symbol", "verdict", "bar_count")
 
@@ -36,5 +41,7 @@ def format_store(store: PriceStore, skip_finished: bool = False) -> DataFrame:
     outcomes = format_documents(store, versions.where(F.col("readable") & ~skipped).select("symbol", "version"))
     action = F.when(skipped, "skipped").when(is_valid(), "formatted").otherwise("rejected")
     verdict = F.when(F.col("readable") | skipped, F.col("verdict")).otherwise("not_json")
-    report = versions.join(outcomes, "symbol", "left").select("symbol", action.alias("action"), "bar_count", verdict.alias("verdict"))
+    report = versions.join(outcomes, "symbol", "left").select(
+        "symbol", action.alias("action"), "bar_count", verdict.alias("verdict")
+    )
     return write_report(report, store.root, "formatting")

@@ -29,14 +29,18 @@ def fetch_charts(symbols: DataFrame, provider: Provider, root: str) -> DataFrame
 def validate_responses(responses: DataFrame, root: str) -> DataFrame:
     """A verdict on each distinct response. Those that aren't valid are quarantined with their body."""
     judged = judge_responses(responses).withColumn("body", F.when(~is_valid(), F.col("body")))
-    verdicts = checkpoint(judged.select("response_id", "requested_symbol", "symbol", "verdict", "bar_count", "body").distinct())
+    verdicts = checkpoint(
+        judged.select("response_id", "requested_symbol", "symbol", "verdict", "bar_count", "body").distinct()
+    )
     write_report(verdicts.where(~is_valid()), root, "invalid_responses")
     return verdicts.drop("body")
 
 
 def store_responses(winners: DataFrame, store: PriceStore) -> DataFrame:
     """Store the document of one response per `symbol`, and return the (symbol, version) written."""
-    return store.put_documents(winners.withColumns({"version": _now(), "document": documents.response_text(F.col("body"))}))
+    return store.put_documents(
+        winners.withColumns({"version": _now(), "document": documents.response_text(F.col("body"))})
+    )
 
 
 def land_responses(responses: DataFrame, store: PriceStore) -> DataFrame:
@@ -79,5 +83,7 @@ def import_bucket(objects: DataFrame, store: PriceStore) -> None:
     """Copy a whole bucket into the store: documents, CSV outputs and the marks of finished writes."""
     import_documents(objects, store)
     import_outputs(objects, store)
-    markers = objects.select(object_keys.marker_symbol(F.col("object_key")).alias("symbol"), F.col("modified_at").alias("version"))
+    markers = objects.select(
+        object_keys.marker_symbol(F.col("object_key")).alias("symbol"), F.col("modified_at").alias("version")
+    )
     store.record(markers.dropna(subset=["symbol"]), F.lit(FORMATTED))

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.inventory import require_outputs
-from tickloom.operators.responses import NEWEST, PATIENCE_SECONDS, classify_probes, cleared_runs, is_valid, judge_responses, triage
+from tickloom.operators.responses import (
+    NEWEST,
+    PATIENCE_SECONDS,
+    classify_probes,
+    cleared_runs,
+    is_valid,
+    judge_responses,
+    triage,
+)
 from tickloom.plans import landing, loading
 from tickloom.plans.formatting import format_documents
 from tickloom.schemas import BAR
@@ -50,7 +58,9 @@ def _without_output(winners: DataFrame, audit: DataFrame) -> DataFrame:
     return winners.where(F.col("bar_count") > 0).join(written, "symbol", "left_anti").select("symbol", "bar_count")
 
 
-def refresh_symbols(probes: DataFrame, responses: DataFrame, root: str, table: str, shards: int = loading.DEFAULT_SHARDS) -> RefreshResult:
+def refresh_symbols(
+    probes: DataFrame, responses: DataFrame, root: str, table: str, shards: int = loading.DEFAULT_SHARDS
+) -> RefreshResult:
     """Bring all symbols that have a valid response up to date, in the store under `root` and in `table`.
 
     Responses count only if their run found the provider up. A symbol whose responses are all invalid, or
@@ -61,7 +71,9 @@ def refresh_symbols(probes: DataFrame, responses: DataFrame, root: str, table: s
     formatted = format_documents(store, landing.store_responses(winners, store)).where(is_valid())
     warehouse = loading.symbol_warehouse(store.spark, table, root, shards)
     audit = loading.load_symbols(store, warehouse, formatted)
-    return RefreshResult(warehouse.read(), invalid, write_report(_without_output(winners, audit), root, "missing_outputs"))
+    return RefreshResult(
+        warehouse.read(), invalid, write_report(_without_output(winners, audit), root, "missing_outputs")
+    )
 
 
 def refresh_one_symbol(symbol: str, probes: DataFrame, responses: DataFrame, root: str, table: str) -> RefreshResult:
@@ -92,11 +104,15 @@ def collect_run(
 ) -> tuple[DataFrame, DataFrame]:
     """Wait until the provider is up, then fetch `symbols`. Returns the probe and responses for a refresh."""
     run_id = F.lit(time.time_ns() // 1_000).cast("bigint")
-    health_check = symbols.sparkSession.range(1).select(F.lit("").alias("requested_symbol"), F.lit(provider.base_url).alias("url"))
+    health_check = symbols.sparkSession.range(1).select(
+        F.lit("").alias("requested_symbol"), F.lit(provider.base_url).alias("url")
+    )
     deadline = time.monotonic() + patience_seconds
     while True:
         answer = checkpoint(provider.send(health_check))
-        probe = answer.select(run_id.alias("probe_id"), run_id.alias("run_id"), F.col("fetched_at").alias("probed_at"), "status", "body")
+        probe = answer.select(
+            run_id.alias("probe_id"), run_id.alias("run_id"), F.col("fetched_at").alias("probed_at"), "status", "body"
+        )
         if classify_probes(probe).first()["up"]:
             break
         if time.monotonic() + probe_interval_seconds > deadline:

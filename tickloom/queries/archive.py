@@ -45,7 +45,9 @@ def ragged_array_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def accumulate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored daily history that keeps the days which have left the provider's trailing year."""
     workspace = Workspace(spark)
-    return maintenance.accumulate_history(read_table(spark, data_dir, "price_snapshots"), workspace.table("history"), workspace.root)
+    return maintenance.accumulate_history(
+        read_table(spark, data_dir, "price_snapshots"), workspace.table("history"), workspace.root
+    )
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,12 @@ _PAIRS = f"""{_BARS},
     ),
     compared AS (
         SELECT snapshot_id, timestamp, earlier.bar AS before, later.bar AS after
-        FROM (SELECT snapshot_id, timestamp, stamped AS bar FROM pairs JOIN stamped ON owner = previous_snapshot_id) AS earlier
-        FULL JOIN (SELECT snapshot_id, timestamp, stamped AS bar FROM pairs JOIN stamped ON owner = snapshot_id) AS later
+        FROM (
+            SELECT snapshot_id, timestamp, stamped AS bar FROM pairs JOIN stamped ON owner = previous_snapshot_id
+        ) AS earlier
+        FULL JOIN (
+            SELECT snapshot_id, timestamp, stamped AS bar FROM pairs JOIN stamped ON owner = snapshot_id
+        ) AS later
         USING (snapshot_id, timestamp)
     )"""
 
@@ -27,7 +31,8 @@ FLATTEN_SNAPSHOTS = f"WITH {_BARS} SELECT snapshot_id, quote_index, position, sy
 _PACKING_ORDER = ", ".join(f"bar.{field} NULLS FIRST" for field in BAR_FIELDS)
 
 PACK_PRICE_DOCUMENTS = f"""
-    SELECT symbol, count(*) AS bar_count, {", ".join(f"list(bar.{field} ORDER BY {_PACKING_ORDER}) AS {field}" for field in BAR_FIELDS)}
+    SELECT symbol, count(*) AS bar_count,
+        {", ".join(f"list(bar.{field} ORDER BY {_PACKING_ORDER}) AS {field}" for field in BAR_FIELDS)}
     FROM warehouse_bars AS bar WHERE symbol IS NOT NULL GROUP BY symbol"""
 
 _LENGTHS = [f"{field}_length" for field in BAR_FIELDS]
@@ -37,29 +42,37 @@ RAGGED_ARRAY_AUDIT = f"""
         SELECT snapshot_id, CAST(quote_index AS INTEGER) AS quote_index, meta.symbol AS symbol,
             CAST(len(timestamp) AS INTEGER) AS timestamp_length,
             {", ".join(f"CAST(len(q.{field}) AS INTEGER) AS {field}_length" for field in QUOTE_FIELDS)}
-        FROM (SELECT *, unnest(indicators.quote) AS q, unnest(range(len(indicators.quote))) AS quote_index FROM price_snapshots)
+        FROM (
+            SELECT *, unnest(indicators.quote) AS q, unnest(range(len(indicators.quote))) AS quote_index
+            FROM price_snapshots
+        )
     )
-    SELECT snapshot_id, quote_index, symbol, CASE WHEN {" + ".join(_LENGTHS)} IS NULL THEN 'missing' ELSE 'ragged' END AS problem,
+    SELECT snapshot_id, quote_index, symbol,
+        CASE WHEN {" + ".join(_LENGTHS)} IS NULL THEN 'missing' ELSE 'ragged' END AS problem,
         {", ".join(_LENGTHS)}, 6 * greatest({", ".join(_LENGTHS)}) - ({" + ".join(_LENGTHS)}) AS padded_cells
     FROM measured WHERE padded_cells IS DISTINCT FROM 0"""
 
 ACCUMULATE_HISTORY = f"""
     WITH {_BARS}
-    SELECT symbol, date, {VALUES}, snapshot_id, count(DISTINCT snapshot_id) OVER (PARTITION BY symbol, date) AS snapshots_seen
+    SELECT symbol, date, {VALUES}, snapshot_id,
+        count(DISTINCT snapshot_id) OVER (PARTITION BY symbol, date) AS snapshots_seen
     FROM bars WHERE quote_index = 0 AND timestamp IS NOT NULL
     {first_by("symbol, date", "fetched_at, snapshot_id, timestamp, position")}"""
 
 SNAPSHOT_CHANGES = f"""
     WITH {_PAIRS}
     SELECT snapshot_id, timestamp, symbol, previous_snapshot_id,
-        CASE WHEN before.owner IS NULL THEN 'added' WHEN after.owner IS NULL THEN 'dropped' ELSE 'revised' END AS change,
+        CASE WHEN before.owner IS NULL THEN 'added'
+            WHEN after.owner IS NULL THEN 'dropped' ELSE 'revised' END AS change,
         before.close AS old_close, after.close AS new_close, before.volume AS old_volume, after.volume AS new_volume
     FROM compared JOIN pairs USING (snapshot_id)
-    WHERE change <> 'revised' OR {" OR ".join(f"before.{field} IS DISTINCT FROM after.{field}" for field in QUOTE_FIELDS)}"""
+    WHERE change <> 'revised'
+        OR {" OR ".join(f"before.{field} IS DISTINCT FROM after.{field}" for field in QUOTE_FIELDS)}"""
 
 RESTATED_HISTORIES = f"""
     WITH {_PAIRS}
-    SELECT snapshot_id, symbol, previous_snapshot_id, fetched_at, count(*) AS shared_bars, median(before.close / after.close) AS factor
+    SELECT snapshot_id, symbol, previous_snapshot_id, fetched_at, count(*) AS shared_bars,
+        median(before.close / after.close) AS factor
     FROM compared JOIN pairs USING (snapshot_id) WHERE {is_price("before.close")} AND {is_price("after.close")}
     GROUP BY ALL HAVING shared_bars >= 20 AND (factor < 0.95 OR factor > 1.05)"""
 
@@ -69,9 +82,11 @@ REDUNDANT_SNAPSHOTS = """
             row_number() OVER by_fetch > 1
                 AND timestamp IS NOT DISTINCT FROM lag(timestamp) OVER by_fetch
                 AND indicators.quote IS NOT DISTINCT FROM lag(indicators.quote) OVER by_fetch AS is_copy
-        FROM price_snapshots WHERE meta.symbol <> '' WINDOW by_fetch AS (PARTITION BY meta.symbol ORDER BY fetched_at, snapshot_id)
+        FROM price_snapshots
+        WHERE meta.symbol <> '' WINDOW by_fetch AS (PARTITION BY meta.symbol ORDER BY fetched_at, snapshot_id)
     )
-    SELECT copy.snapshot_id, copy.symbol, original.snapshot_id AS original_id, CAST(copy.place - original.place AS INTEGER) AS copy_number
+    SELECT copy.snapshot_id, copy.symbol, original.snapshot_id AS original_id,
+        CAST(copy.place - original.place AS INTEGER) AS copy_number
     FROM marked AS copy ASOF JOIN (SELECT * FROM marked WHERE NOT is_copy) AS original
         ON copy.symbol = original.symbol AND copy.place > original.place
     WHERE copy.is_copy"""
@@ -85,6 +100,7 @@ RECONCILE_WAREHOUSE = f"""
         UNION ALL SELECT symbol, 'snapshot' FROM (FROM fetched EXCEPT ALL FROM loaded)
         UNION ALL SELECT symbol, 'warehouse' FROM (FROM loaded EXCEPT ALL FROM fetched)
     )
-    SELECT symbol, snapshot_id, count(*) FILTER (side = 'both') AS matching, count(*) FILTER (side = 'snapshot') AS only_in_snapshot,
+    SELECT symbol, snapshot_id, count(*) FILTER (side = 'both') AS matching,
+        count(*) FILTER (side = 'snapshot') AS only_in_snapshot,
         count(*) FILTER (side = 'warehouse') AS only_in_warehouse, only_in_snapshot + only_in_warehouse = 0 AS in_sync
     FROM sorted FULL JOIN newest_snapshots USING (symbol) GROUP BY 1, 2"""

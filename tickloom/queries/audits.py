@@ -34,12 +34,16 @@ def exchange_local_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of trading days for which a symbol has no usable bar, to be fetched again."""
-    return sessions.missing_sessions(*read_tables(spark, data_dir, "warehouse_bars", "instruments", "exchanges", "trading_days"))
+    return sessions.missing_sessions(
+        *read_tables(spark, data_dir, "warehouse_bars", "instruments", "exchanges", "trading_days")
+    )
 
 
 def fill_missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken series per symbol on its exchange's calendar, with the last close carried over gaps."""
-    return sessions.fill_missing_sessions(*read_tables(spark, data_dir, "warehouse_bars", "instruments", "exchanges", "trading_days"))
+    return sessions.fill_missing_sessions(
+        *read_tables(spark, data_dir, "warehouse_bars", "instruments", "exchanges", "trading_days")
+    )
 
 
 def stale_symbols(spark: SparkSession, data_dir: str, check_day: date = CHECK_DAY) -> DataFrame:

@@ -20,7 +20,8 @@ BAR_QUALITY_REPORT = f"""
     )
     SELECT symbol, count(*) AS row_count, count(*) FILTER ({_INCOMPLETE}) AS incomplete,
         count(*) FILTER (NOT ({_ALL_PRICES}) OR volume < 0) AS bad_values,
-        count(*) FILTER ({" AND ".join(f"isfinite({field})" for field in PRICE_FIELDS)} AND NOT {_IN_RANGE}) AS bad_range,
+        count(*) FILTER ({" AND ".join(f"isfinite({field})" for field in PRICE_FIELDS)}
+            AND NOT {_IN_RANGE}) AS bad_range,
         count(*) FILTER (date <> {day_of_seconds("timestamp")}) AS wrong_date,
         count(*) FILTER (copy > 1) AS repeated_rows, count(DISTINCT date) FILTER (variant > 1) AS conflicting_dates,
         min(date) AS first_date, max(date) AS last_date
@@ -28,18 +29,23 @@ BAR_QUALITY_REPORT = f"""
 
 EXCHANGE_LOCAL_DATES = f"""
     SELECT symbol, timestamp, coalesce(exchanges.time_zone, 'UTC') AS time_zone,
-        {local_day("timestamp", "coalesce(exchanges.time_zone, 'UTC')")} AS local_date, date AS stored_date, local_date <> date AS differs
+        {local_day("timestamp", "coalesce(exchanges.time_zone, 'UTC')")} AS local_date, date AS stored_date,
+        local_date <> date AS differs
     FROM warehouse_bars LEFT JOIN instruments USING (symbol) LEFT JOIN exchanges USING (exchange_code)"""
 
 _SESSIONS = f"""
     covered AS (
         SELECT * FROM (
             SELECT symbol, exchange_code, {local_day("timestamp", "time_zone")} AS trade_date, timestamp, close, volume
-            FROM warehouse_bars JOIN instruments USING (symbol) JOIN exchanges USING (exchange_code) WHERE {is_price("close")}
+            FROM warehouse_bars JOIN instruments USING (symbol) JOIN exchanges USING (exchange_code)
+            WHERE {is_price("close")}
         ) JOIN trading_days USING (exchange_code, trade_date)
         {first_by("symbol, trade_date", "timestamp, close, volume")}
     ),
-    spans AS (SELECT symbol, exchange_code, min(trade_date) AS first_day, max(trade_date) AS last_day FROM covered GROUP BY ALL),
+    spans AS (
+        SELECT symbol, exchange_code, min(trade_date) AS first_day, max(trade_date) AS last_day
+        FROM covered GROUP BY ALL
+    ),
     sessions AS (
         SELECT symbol, trade_date, close, volume, close IS NULL AS filled,
             max(trade_date) FILTER (close IS NOT NULL) OVER (PARTITION BY symbol ORDER BY trade_date) AS source_date
@@ -60,21 +66,27 @@ FILL_MISSING_SESSIONS = f"""
 
 STALE_SYMBOLS = """
     WITH watched AS (SELECT symbol, count(DISTINCT list_id) AS list_count FROM watchlists GROUP BY symbol),
-    loaded AS (SELECT symbol, max(date) AS last_date FROM warehouse_bars WHERE close IS NOT NULL AND date <= DATE '2025-01-31' GROUP BY symbol),
+    loaded AS (
+        SELECT symbol, max(date) AS last_date
+        FROM warehouse_bars WHERE close IS NOT NULL AND date <= DATE '2025-01-31' GROUP BY symbol
+    ),
     report AS (
         SELECT symbol, last_date, CASE WHEN last_date IS NOT NULL THEN (
             SELECT count(*) FROM trading_days AS day
-            WHERE day.exchange_code = instruments.exchange_code AND trade_date > last_date AND trade_date <= DATE '2025-01-31'
+            WHERE day.exchange_code = instruments.exchange_code AND trade_date > last_date
+                AND trade_date <= DATE '2025-01-31'
         ) END AS sessions_behind, list_count
         FROM instruments JOIN watched USING (symbol) LEFT JOIN loaded USING (symbol)
-        WHERE (listed_on IS NULL OR listed_on <= DATE '2025-01-31') AND (delisted_on IS NULL OR delisted_on > DATE '2025-01-31')
+        WHERE (listed_on IS NULL OR listed_on <= DATE '2025-01-31')
+            AND (delisted_on IS NULL OR delisted_on > DATE '2025-01-31')
     )
     SELECT * FROM report WHERE last_date IS NULL OR sessions_behind > 2"""
 
 STUCK_PRICES = f"""
     WITH {SERIES},
     islands AS (
-        SELECT *, bar - row_number() OVER (PARTITION BY symbol, close ORDER BY date) AS island, bar = max(bar) OVER (PARTITION BY symbol) AS is_last
+        SELECT *, bar - row_number() OVER (PARTITION BY symbol, close ORDER BY date) AS island,
+            bar = max(bar) OVER (PARTITION BY symbol) AS is_last
         FROM steps
     )
     SELECT symbol, min(date) AS start_date, max(date) AS end_date, count(*) AS bars, close,
@@ -95,7 +107,8 @@ WATCHLIST_AUDIT = """
         FROM watchlists GROUP BY list_id, symbol
     )
     SELECT list_id, entries.symbol, copies, instruments.symbol AS resolved_symbol, CASE
-        WHEN coalesce(tidy, '') = '' THEN 'blank' WHEN resolved_symbol IS NULL THEN 'unknown' WHEN delisted_on IS NOT NULL THEN 'delisted'
+        WHEN coalesce(tidy, '') = '' THEN 'blank' WHEN resolved_symbol IS NULL THEN 'unknown'
+        WHEN delisted_on IS NOT NULL THEN 'delisted'
         WHEN resolved_symbol <> entries.symbol THEN 'misspelt' ELSE 'ok'
     END AS verdict
     FROM entries LEFT JOIN instruments ON instruments.symbol = candidate"""

@@ -9,6 +9,9 @@ from tickloom.schemas import PRICE_FIELDS
 VALUES = "timestamp, close, high, low, open, volume"
 WAREHOUSE = f"{VALUES}, date, symbol"
 
+_QUOTES = '[{"close": ["DOUBLE"], "high": ["DOUBLE"], "low": ["DOUBLE"], "open": ["DOUBLE"], "volume": ["BIGINT"]}]'
+_LONGEST = "greatest(len(stamps), len(q.close), len(q.high), len(q.low), len(q.open), len(q.volume))"
+
 
 def day_of_seconds(seconds: str) -> str:
     return f"(DATE '1970-01-01' + CAST(floor({seconds} / 86400) AS INTEGER))"
@@ -49,26 +52,23 @@ def judged(source: str) -> str:
     )
     return f"""
         SELECT *,
-            CASE WHEN json_type(doc, '$.meta.symbol') = 'VARCHAR' THEN nullif(doc ->> '$.meta.symbol', '') END AS doc_symbol,
+            CASE WHEN json_type(doc, '$.meta.symbol') = 'VARCHAR' THEN nullif(doc ->> '$.meta.symbol', '')
+                END AS doc_symbol,
             CASE
                 WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'no_result'
                 WHEN doc_symbol IS NULL THEN 'no_symbol'
                 WHEN NOT {_is_array("doc", "$.timestamp", "BIGINT", "UBIGINT")} THEN 'bad_timestamps'
                 WHEN coalesce(json_array_length(doc, '$.indicators.quote'), 0) = 0 THEN 'no_quotes'
-                WHEN len([q FOR q IN json_extract(doc, '$.indicators.quote[*]') IF NOT ({sound_quote})]) > 0 THEN 'bad_quote'
+                WHEN len([q FOR q IN json_extract(doc, '$.indicators.quote[*]') IF NOT ({sound_quote})]) > 0
+                    THEN 'bad_quote'
                 ELSE 'valid'
             END AS verdict,
             from_json(doc -> '$.timestamp', '["BIGINT"]') AS stamps,
-            from_json(doc -> '$.indicators.quote',
-                '[{{"close": ["DOUBLE"], "high": ["DOUBLE"], "low": ["DOUBLE"], "open": ["DOUBLE"], "volume": ["BIGINT"]}}]'
-            ) AS quotes,
+            from_json(doc -> '$.indicators.quote', '{_QUOTES}') AS quotes,
             CASE WHEN verdict = 'valid' THEN CAST(list_sum([{_LONGEST} FOR q IN quotes]) AS BIGINT) END AS bar_count
         FROM {source}"""
 
 
-_LONGEST = "greatest(len(stamps), len(q.close), len(q.high), len(q.low), len(q.open), len(q.volume))"
-
-
 def bars_of(source: str, keep: str) -> str:
     """The bars of the documents in `source`, which has the columns `stamps` and `quotes`."""
     return f"""
@@ -100,11 +100,13 @@ SNAPSHOTS = """
         SELECT snapshot_id, fetched_at, meta.symbol AS symbol, timestamp AS stamps, indicators.quote AS quotes
         FROM price_snapshots
         WHERE symbol <> '' AND stamps IS NOT NULL AND len(quotes) > 0 AND len([
-            q FOR q IN quotes IF q.close IS NULL OR q.high IS NULL OR q.low IS NULL OR q.open IS NULL OR q.volume IS NULL
+            q FOR q IN quotes IF q.close IS NULL OR q.high IS NULL OR q.low IS NULL OR q.open IS NULL
+                OR q.volume IS NULL
         ]) = 0
     ),
     newest_snapshots AS (
-        SELECT * FROM snapshots QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, snapshot_id DESC) = 1
+        SELECT *
+        FROM snapshots QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, snapshot_id DESC) = 1
     )"""
 
 RAW_DOCUMENTS = f"""
@@ -118,7 +120,8 @@ RAW_DOCUMENTS = f"""
 
 def _bad_field(index: int, pattern: str, data_type: str) -> str:
     field = f"fields[{index}]"
-    return f"{field} <> '' AND NOT (regexp_full_match({field}, '{pattern}') AND try_cast({field} AS {data_type}) IS NOT NULL)"
+    readable = f"regexp_full_match({field}, '{pattern}') AND try_cast({field} AS {data_type}) IS NOT NULL"
+    return f"{field} <> '' AND NOT ({readable})"
 
 
 _INTEGER = "[+-]?[0-9]+"
@@ -126,7 +129,8 @@ _DECIMAL = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 CSV_LINES = f"""
     csv_files AS (
-        SELECT *, string_split(object_key, '/formatted_prices/')[1] AS symbol, regexp_split_to_array(content, '\\r?\\n') AS lines
+        SELECT *, string_split(object_key, '/formatted_prices/')[1] AS symbol,
+            regexp_split_to_array(content, '\\r?\\n') AS lines
         FROM bucket_objects
         WHERE strpos(object_key, '/formatted_prices/') > 1 AND ends_with(object_key, '.csv')
     ),
@@ -142,13 +146,17 @@ CSV_LINES = f"""
                 WHEN {_bad_field(6, _INTEGER, "BIGINT")} THEN 'volume'
                 WHEN {_bad_field(7, "[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE")} THEN 'date'
             END AS fault
-        FROM (SELECT object_key, symbol, unnest(lines) AS line, unnest(range(1, len(lines) + 1)) AS line_number FROM csv_files)
+        FROM (
+            SELECT object_key, symbol, unnest(lines) AS line, unnest(range(1, len(lines) + 1)) AS line_number
+            FROM csv_files
+        )
         WHERE line_number > 1 AND line <> ''
     ),
     loadable_symbols AS (SELECT symbol FROM csv_files EXCEPT SELECT symbol FROM csv_lines WHERE fault IS NOT NULL),
     csv_bars AS (
         SELECT try_cast(fields[1] AS BIGINT) AS timestamp, try_cast(fields[2] AS DOUBLE) AS close,
-            try_cast(fields[3] AS DOUBLE) AS high, try_cast(fields[4] AS DOUBLE) AS low, try_cast(fields[5] AS DOUBLE) AS open,
+            try_cast(fields[3] AS DOUBLE) AS high, try_cast(fields[4] AS DOUBLE) AS low,
+            try_cast(fields[5] AS DOUBLE) AS open,
             try_cast(fields[6] AS BIGINT) AS volume, try_cast(fields[7] AS DATE) AS date, symbol
         FROM csv_lines SEMI JOIN loadable_symbols USING (symbol)
     )"""
@@ -160,7 +168,8 @@ SERIES = f"""
         {first_by("symbol, date", VALUES)}
     ),
     steps AS (
-        SELECT *, row_number() OVER by_date AS bar, lag(close) OVER by_date AS previous_close, close / lag(close) OVER by_date AS growth
+        SELECT *, row_number() OVER by_date AS bar, lag(close) OVER by_date AS previous_close,
+            close / lag(close) OVER by_date AS growth
         FROM series WINDOW by_date AS (PARTITION BY symbol ORDER BY date)
     ),
     returns AS (SELECT *, growth - 1 AS daily_return FROM steps WHERE bar > 1)"""

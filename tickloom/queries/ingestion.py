@@ -45,7 +45,9 @@ def provider_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored answer or failure per watched symbol, with the recorded responses as the provider."""
     watchlists, recorded = read_tables(spark, data_dir, "watchlists", "chart_responses")
-    return landing.fetch_charts(watchlists, Provider(BASE_URL, transport=RecordedTransport(recorded)), Workspace(spark).root)
+    return landing.fetch_charts(
+        watchlists, Provider(BASE_URL, transport=RecordedTransport(recorded)), Workspace(spark).root
+    )
 
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,9 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read()
 
 
-def load_database(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "warehouse.bars") -> DataFrame:
+def load_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "warehouse.bars"
+) -> DataFrame:
     """A database table after the bucket's CSV files replaced its rows. Without `url`, the database is embedded."""
     objects, bars = read_tables(spark, data_dir, "bucket_objects", "warehouse_bars")
     workspace = Workspace(spark)

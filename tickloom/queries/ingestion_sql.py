@@ -1,10 +1,22 @@
 """The results of the ingestion jobs, in DuckDB's SQL."""
 
-from tickloom.queries.common_sql import CSV_LINES, MEMBERS, PROBES, RAW_DOCUMENTS, RESPONSES, SNAPSHOTS, VALUES, WAREHOUSE, bars_of, first_by
+from tickloom.queries.common_sql import (
+    CSV_LINES,
+    MEMBERS,
+    PROBES,
+    RAW_DOCUMENTS,
+    RESPONSES,
+    SNAPSHOTS,
+    VALUES,
+    WAREHOUSE,
+    bars_of,
+    first_by,
+)
 
 _TIMELY_PROBES = f"""{PROBES},
     timely AS (
-        SELECT * FROM probes QUALIFY epoch_us(probed_at) <= epoch_us(min(probed_at) OVER (PARTITION BY run_id)) + 300000000
+        SELECT *
+        FROM probes QUALIFY epoch_us(probed_at) <= epoch_us(min(probed_at) OVER (PARTITION BY run_id)) + 300000000
     )"""
 
 _CLEARED = f"""{_TIMELY_PROBES}, {RESPONSES},
@@ -35,14 +47,18 @@ PROVIDER_GATE = f"""
 
 FETCH_CHARTS = f"""
     WITH newest AS (SELECT * FROM chart_responses {first_by("requested_symbol", "fetched_at, response_id")})
-    SELECT symbol AS requested_symbol, 'https://quotes.invalid/chart/' || symbol || '?interval=1d&range=1y' AS url, status, body,
+    SELECT symbol AS requested_symbol, 'https://quotes.invalid/chart/' || symbol || '?interval=1d&range=1y' AS url,
+        status, body,
         CASE WHEN response_id IS NULL THEN 'no answer' ELSE error END AS error, fetched_at
-    FROM (SELECT DISTINCT symbol FROM watchlists WHERE symbol IS NOT NULL) LEFT JOIN newest ON symbol = newest.requested_symbol"""
+    FROM (
+        SELECT DISTINCT symbol FROM watchlists WHERE symbol IS NOT NULL
+    ) LEFT JOIN newest ON symbol = newest.requested_symbol"""
 
 VALIDATE_DOCUMENTS = f"""
     WITH {RESPONSES}
     SELECT response_id, requested_symbol, doc_symbol AS symbol,
-        CASE WHEN coalesce(body, '') = '' THEN 'no_body' WHEN NOT json_valid(body) THEN 'not_json' ELSE verdict END AS verdict, bar_count
+        CASE WHEN coalesce(body, '') = '' THEN 'no_body'
+            WHEN NOT json_valid(body) THEN 'not_json' ELSE verdict END AS verdict, bar_count
     FROM responses"""
 
 FORMAT_PRICES = f"""
@@ -52,9 +68,11 @@ FORMAT_PRICES = f"""
 RESUME_FORMATTING = f"""
     WITH {RAW_DOCUMENTS}
     SELECT symbol,
-        CASE WHEN marker.modified_at >= raw.modified_at THEN 'skipped' WHEN verdict = 'valid' THEN 'formatted' ELSE 'rejected' END AS action,
+        CASE WHEN marker.modified_at >= raw.modified_at THEN 'skipped'
+            WHEN verdict = 'valid' THEN 'formatted' ELSE 'rejected' END AS action,
         CASE WHEN action = 'formatted' THEN bar_count END AS bar_count
-    FROM raw_documents AS raw LEFT JOIN bucket_objects AS marker ON marker.object_key = symbol || '/formatted_prices/_SUCCESS'"""
+    FROM raw_documents AS raw
+    LEFT JOIN bucket_objects AS marker ON marker.object_key = symbol || '/formatted_prices/_SUCCESS'"""
 
 LOAD_WAREHOUSE = f"""
     WITH {CSV_LINES}
@@ -67,10 +85,14 @@ SNAPSHOT_REFRESH = f"WITH {SNAPSHOTS} SELECT {WAREHOUSE} FROM ({bars_of('newest_
 RUN_REPORT = f"""
     WITH {RESPONSES}, {MEMBERS},
     called AS (SELECT run_id, count(*) AS calls FROM responses GROUP BY run_id),
-    answers AS (SELECT run_id, requested_symbol AS symbol, bool_or(verdict = 'valid') AS sound FROM responses GROUP BY ALL)
-    SELECT run_id, list_id, count(symbol) AS expected, count(*) FILTER (sound) AS delivered, count(*) FILTER (NOT sound) AS failed,
+    answers AS (
+        SELECT run_id, requested_symbol AS symbol, bool_or(verdict = 'valid') AS sound FROM responses GROUP BY ALL
+    )
+    SELECT run_id, list_id, count(symbol) AS expected, count(*) FILTER (sound) AS delivered,
+        count(*) FILTER (NOT sound) AS failed,
         count(symbol) FILTER (sound IS NULL) AS unanswered, calls, delivered = expected AS succeeded
-    FROM fetch_runs JOIN called USING (run_id) LEFT JOIN members USING (list_id) LEFT JOIN answers USING (run_id, symbol)
+    FROM fetch_runs JOIN called USING (run_id) LEFT JOIN members USING (list_id)
+    LEFT JOIN answers USING (run_id, symbol)
     GROUP BY run_id, list_id, calls"""
 
 DOCUMENT_SCHEMA_DRIFT = f"""
@@ -81,8 +103,10 @@ DOCUMENT_SCHEMA_DRIFT = f"""
         SELECT response_id, fetched_at, path || unnest(names), coalesce(unnest(children), 'null')
         FROM (
             SELECT *,
-                CASE WHEN json_type(node) = 'ARRAY' THEN json_extract(node, '$[*]') ELSE json_extract(node, '$.*') END AS children,
-                CASE WHEN json_type(node) = 'ARRAY' THEN ['[]' FOR child IN children] ELSE ['.' || k FOR k IN json_keys(node)] END AS names
+                CASE WHEN json_type(node) = 'ARRAY' THEN json_extract(node, '$[*]') ELSE json_extract(node, '$.*')
+                    END AS children,
+                CASE WHEN json_type(node) = 'ARRAY' THEN ['[]' FOR child IN children]
+                    ELSE ['.' || k FOR k IN json_keys(node)] END AS names
             FROM nodes WHERE json_type(node) IN ('ARRAY', 'OBJECT')
         )
     )
@@ -104,7 +128,8 @@ RESOLVE_SYMBOL_ALIASES = f"""
     walks AS (
         SELECT requested_symbol, requested_symbol AS place, [requested_symbol] AS seen FROM pointers
         UNION ALL
-        SELECT requested_symbol, target, list_append(seen, target) FROM walks JOIN moves ON place = source WHERE NOT list_contains(seen, target)
+        SELECT requested_symbol, target, list_append(seen, target)
+        FROM walks JOIN moves ON place = source WHERE NOT list_contains(seen, target)
     ),
     ends AS (SELECT * FROM walks ANTI JOIN moves ON place = source)
     SELECT requested_symbol, answered_symbol, place AS current_symbol, CAST(len(seen) - 1 AS INTEGER) AS hops

@@ -62,7 +62,9 @@ def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten.explode_quotes(snapshots.valid_snapshots(read_table(spark, data_dir, "price_snapshots")), ["snapshot_id"])
+    return flatten.explode_quotes(
+        snapshots.valid_snapshots(read_table(spark, data_dir, "price_snapshots")), ["snapshot_id"]
+    )
 
 
 def explode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +95,18 @@ def project_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def epoch_to_date(spark: SparkSession, data_dir: str, zone: str = "America/New_York") -> DataFrame:
     """The day of each warehouse row's epoch second, in UTC and in `zone`."""
     bars = read_table(spark, data_dir, "warehouse_bars")
-    return bars.select("symbol", "timestamp", utc_date("timestamp").alias("utc_date"), local_date("timestamp", zone).alias("zone_date"))
+    return bars.select(
+        "symbol", "timestamp", utc_date("timestamp").alias("utc_date"), local_date("timestamp", zone).alias("zone_date")
+    )
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest archived snapshot written as CSV; returns the bars read back."""
     newest = snapshots.newest_snapshots(read_table(spark, data_dir, "price_snapshots"))
     store = Workspace(spark).store
-    store.put_bars(checkpoint(newest.withColumn("bar_count", documents.bar_count(F.col("timestamp"), F.col("indicators.quote")))))
+    store.put_bars(
+        checkpoint(newest.withColumn("bar_count", documents.bar_count(F.col("timestamp"), F.col("indicators.quote"))))
+    )
     return store.read_bars()
 
 
@@ -117,7 +123,10 @@ def symbol_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the bucket that are CSV output."""
-    return inventory.csv_outputs(read_table(spark, data_dir, "bucket_objects")).select("symbol", "object_key", "modified_at")
+    return (
+        inventory.csv_outputs(read_table(spark, data_dir, "bucket_objects"))
+        .select("symbol", "object_key", "modified_at")
+    )
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +139,9 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's rows in a schema and table that are created on first use and found on the second."""
     workspace = Workspace(spark)
-    loading.symbol_warehouse(spark, workspace.table("bars"), workspace.root).append(read_table(spark, data_dir, "warehouse_bars"))
+    loading.symbol_warehouse(spark, workspace.table("bars"), workspace.root).append(
+        read_table(spark, data_dir, "warehouse_bars")
+    )
     return loading.symbol_warehouse(spark, workspace.table("bars"), workspace.root).read()
 
 

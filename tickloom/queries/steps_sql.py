@@ -1,7 +1,19 @@
 """The results of the daily job's single steps, in DuckDB's SQL."""
 
 from tickloom.queries import ingestion_sql, storage_sql
-from tickloom.queries.common_sql import CSV_LINES, PROBES, RAW_DOCUMENTS, RESPONSES, SNAPSHOTS, VALUES, WAREHOUSE, bars_of, day_of_seconds, finite, local_day
+from tickloom.queries.common_sql import (
+    CSV_LINES,
+    PROBES,
+    RAW_DOCUMENTS,
+    RESPONSES,
+    SNAPSHOTS,
+    VALUES,
+    WAREHOUSE,
+    bars_of,
+    day_of_seconds,
+    finite,
+    local_day,
+)
 from tickloom.schemas import PRICE_FIELDS
 
 HEALTH_PREDICATE = f"WITH {PROBES} SELECT * FROM probes"
@@ -14,22 +26,28 @@ JSON_SCAN = f"WITH {RAW_DOCUMENTS} SELECT symbol, verdict, bar_count FROM raw_do
 
 EXPLODE_QUOTES = f"""
     WITH {SNAPSHOTS}
-    SELECT snapshot_id, stamps AS timestamp, CAST(unnest(range(len(quotes))) AS INTEGER) AS quote_index, unnest(quotes) AS quote FROM snapshots"""
+    SELECT snapshot_id, stamps AS timestamp, CAST(unnest(range(len(quotes))) AS INTEGER) AS quote_index,
+        unnest(quotes) AS quote
+    FROM snapshots"""
 
 EXPAND_STRUCT = f"SELECT snapshot_id, timestamp, quote_index, quote.* FROM ({EXPLODE_QUOTES})"
 
 ZIP_ARRAYS = f"""
     SELECT snapshot_id, quote_index, [
-        {{'timestamp': entry[1], 'close': entry[2], 'high': entry[3], 'low': entry[4], 'open': entry[5], 'volume': entry[6]}}
+        {{'timestamp': entry[1], 'close': entry[2], 'high': entry[3], 'low': entry[4], 'open': entry[5],
+        'volume': entry[6]}}
         FOR entry IN list_zip({VALUES})
     ] AS zipped FROM ({EXPAND_STRUCT})"""
 
-EXPLODE_BARS = f"WITH {SNAPSHOTS} SELECT snapshot_id, quote_index, position, {VALUES} FROM ({bars_of('snapshots', 'snapshot_id')})"
+EXPLODE_BARS = (
+    f"WITH {SNAPSHOTS} SELECT snapshot_id, quote_index, position, {VALUES} FROM ({bars_of('snapshots', 'snapshot_id')})"
+)
 
 PROJECT_BARS = f"SELECT {VALUES} FROM ({EXPLODE_BARS})"
 
 EPOCH_TO_DATE = f"""
-    SELECT symbol, timestamp, {day_of_seconds("timestamp")} AS utc_date, {local_day("timestamp", "'America/New_York'")} AS zone_date
+    SELECT symbol, timestamp, {day_of_seconds("timestamp")} AS utc_date,
+        {local_day("timestamp", "'America/New_York'")} AS zone_date
     FROM warehouse_bars"""
 
 CSV_SINK = ingestion_sql.SNAPSHOT_REFRESH
@@ -46,4 +64,6 @@ ENSURE_TABLE = f"SELECT {WAREHOUSE} FROM warehouse_bars"
 
 FULL_REFRESH = ingestion_sql.LOAD_DATABASE
 
-JDBC_LOAD = f"SELECT * REPLACE ({', '.join(f'{finite(field)} AS {field}' for field in PRICE_FIELDS)}) FROM ({ENSURE_TABLE})"
+JDBC_LOAD = (
+    f"SELECT * REPLACE ({', '.join(f'{finite(field)} AS {field}' for field in PRICE_FIELDS)}) FROM ({ENSURE_TABLE})"
+)

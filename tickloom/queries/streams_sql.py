@@ -1,6 +1,17 @@
 """What the streaming tables hold once all input has arrived, in DuckDB's SQL."""
 
-from tickloom.queries.common_sql import NEWEST_VERSIONS, PROBES, RESPONSES, VALUES, WAREHOUSE, bars_of, day_of_seconds, first_by, is_price, resampled
+from tickloom.queries.common_sql import (
+    NEWEST_VERSIONS,
+    PROBES,
+    RESPONSES,
+    VALUES,
+    WAREHOUSE,
+    bars_of,
+    day_of_seconds,
+    first_by,
+    is_price,
+    resampled,
+)
 
 _SOUND = f"{RESPONSES}, sound AS (SELECT *, doc_symbol AS symbol FROM responses WHERE verdict = 'valid')"
 
@@ -10,7 +21,8 @@ STREAM_SNAPSHOT_REFRESH = f"""
 
 STREAM_FLATTEN_RESPONSES = f"""
     WITH {_SOUND}
-    SELECT response_id, quote_index, position, symbol, fetched_at, {VALUES}, date FROM ({bars_of("sound", "response_id, symbol, fetched_at")})"""
+    SELECT response_id, quote_index, position, symbol, fetched_at, {VALUES}, date
+    FROM ({bars_of("sound", "response_id, symbol, fetched_at")})"""
 
 STREAM_LATEST_QUOTES = f"""
     WITH {NEWEST_VERSIONS},
@@ -21,28 +33,42 @@ STREAM_LATEST_QUOTES = f"""
 
 STREAM_WEEKLY_BARS = f"""
     WITH {NEWEST_VERSIONS}
-    SELECT symbol, CAST(date_trunc('week', {day_of_seconds("timestamp")}) AS DATE) AS week_start, {resampled("timestamp")}
+    SELECT symbol, CAST(date_trunc('week', {day_of_seconds("timestamp")}) AS DATE) AS week_start,
+        {resampled("timestamp")}
     FROM versions GROUP BY 1, 2"""
 
 STREAM_BREAKOUT_ALERTS = f"""
-    WITH ranges AS (SELECT symbol, min(close) AS lowest, max(close) AS highest FROM warehouse_bars WHERE {is_price("close")} GROUP BY symbol)
-    SELECT symbol, {day_of_seconds("timestamp")} AS date, CASE WHEN close > highest THEN 'high' ELSE 'low' END AS side, update_id, quoted_at,
+    WITH ranges AS (
+        SELECT symbol, min(close) AS lowest, max(close) AS highest
+        FROM warehouse_bars WHERE {is_price("close")} GROUP BY symbol
+    )
+    SELECT symbol, {day_of_seconds("timestamp")} AS date, CASE WHEN close > highest THEN 'high' ELSE 'low' END AS side,
+        update_id, quoted_at,
         close, CASE WHEN close > highest THEN highest ELSE lowest END AS threshold
     FROM bar_updates JOIN ranges USING (symbol)
-    WHERE timestamp IS NOT NULL AND quoted_at IS NOT NULL AND {is_price("close")} AND close NOT BETWEEN lowest AND highest
+    WHERE timestamp IS NOT NULL AND quoted_at IS NOT NULL AND {is_price("close")} AND close NOT BETWEEN lowest
+        AND highest
     QUALIFY row_number() OVER (PARTITION BY symbol, date, side ORDER BY quoted_at, update_id) = 1"""
 
 STREAM_FEED_SESSIONS = """
     WITH paused AS (
-        SELECT *, epoch_us(quoted_at) - lag(epoch_us(quoted_at)) OVER (PARTITION BY symbol ORDER BY quoted_at) > 14400000000 AS after_pause
-        FROM (SELECT DISTINCT update_id, symbol, quoted_at FROM bar_updates WHERE symbol IS NOT NULL AND quoted_at IS NOT NULL)
+        SELECT *, epoch_us(quoted_at) - lag(epoch_us(quoted_at)) OVER (PARTITION BY symbol ORDER BY quoted_at)
+            > 14400000000 AS after_pause
+        FROM (
+            SELECT DISTINCT update_id, symbol, quoted_at
+            FROM bar_updates WHERE symbol IS NOT NULL AND quoted_at IS NOT NULL
+        )
     ),
-    numbered AS (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY symbol ORDER BY quoted_at) AS spell FROM paused)
-    SELECT symbol, min(quoted_at) AS first_at, max(quoted_at) AS last_at, count(*) AS updates FROM numbered GROUP BY symbol, spell"""
+    numbered AS (
+        SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY symbol ORDER BY quoted_at) AS spell FROM paused
+    )
+    SELECT symbol, min(quoted_at) AS first_at, max(quoted_at) AS last_at, count(*) AS updates
+    FROM numbered GROUP BY symbol, spell"""
 
 STREAM_PROVIDER_HEALTH = f"""
     WITH {PROBES}
-    SELECT to_timestamp((floor(epoch(probed_at) / 300) - back) * 300) AS window_start, count(*) AS probes, count(*) FILTER (NOT up) AS down,
+    SELECT to_timestamp((floor(epoch(probed_at) / 300) - back) * 300) AS window_start, count(*) AS probes,
+        count(*) FILTER (NOT up) AS down,
         count(DISTINCT run_id) FILTER (NOT up) AS runs_affected, count(*) >= 5 AND 5 * down > 4 * count(*) AS outage
     FROM (SELECT *, unnest([0, 1, 2]) AS back FROM probes) GROUP BY 1"""
 

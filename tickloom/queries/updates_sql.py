@@ -22,9 +22,11 @@ BAR_VERSION_HISTORY = f"""
     ),
     changes AS (
         SELECT * FROM issued WINDOW by_issue AS (PARTITION BY symbol, timestamp ORDER BY quoted_at)
-        QUALIFY row_number() OVER by_issue = 1 OR {" OR ".join(f"{field} IS DISTINCT FROM lag({field}) OVER by_issue" for field in QUOTE_FIELDS)}
+        QUALIFY row_number() OVER by_issue = 1
+            OR {" OR ".join(f"{field} IS DISTINCT FROM lag({field}) OVER by_issue" for field in QUOTE_FIELDS)}
     )
-    SELECT symbol, timestamp, CAST(row_number() OVER by_change AS INTEGER) AS version, update_id, close, high, low, open, volume,
+    SELECT symbol, timestamp, CAST(row_number() OVER by_change AS INTEGER) AS version, update_id, close, high, low,
+        open, volume,
         quoted_at AS valid_from, lead(quoted_at) OVER by_change AS valid_to
     FROM changes WINDOW by_change AS (PARTITION BY symbol, timestamp ORDER BY quoted_at)"""
 
@@ -35,7 +37,11 @@ PRICES_AT_RUN_START = f"""
         SELECT *, row_number() OVER (ORDER BY timestamp, quoted_at NULLS FIRST, update_id) AS standing
         FROM (SELECT DISTINCT * FROM bar_updates WHERE timestamp IS NOT NULL AND close IS NOT NULL)
     ),
-    known AS (SELECT DISTINCT symbol, received_at AS since, max(standing) OVER (PARTITION BY symbol ORDER BY received_at) AS standing FROM ranked)
+    known AS (
+        SELECT DISTINCT symbol, received_at AS since,
+            max(standing) OVER (PARTITION BY symbol ORDER BY received_at) AS standing
+        FROM ranked
+    )
     SELECT run_id, asked.symbol, update_id, timestamp, close, received_at
     FROM asked ASOF LEFT JOIN known ON asked.symbol = known.symbol AND started_at >= since
     LEFT JOIN ranked ON ranked.standing = known.standing"""

@@ -26,11 +26,18 @@ STORED, REFUSED, FORMATTED = "stored", "refused", "formatted"
 _JOURNAL = "symbol string, event string, version timestamp, response_id bigint"
 
 # On a mounted file system Hadoop would put a checksum file beside each of the many small files.
-_WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def _replacing_symbols(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.partitionBy("symbol").mode("overwrite").options(partitionOverwriteMode="dynamic", **_WITHOUT_CHECKSUM_FILES)
+    return (
+        rows.write.partitionBy("symbol")
+        .mode("overwrite")
+        .options(partitionOverwriteMode="dynamic", **_WITHOUT_CHECKSUM_FILES)
+    )
 
 
 def _only(rows: DataFrame, symbols: DataFrame | None) -> DataFrame:

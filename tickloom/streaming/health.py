@@ -41,7 +41,9 @@ class ProviderHealth(StreamingTable):
         each_probe = in_windows(checked.dropDuplicates(["probe_id"])).drop("run_id")
         each_run = in_windows(checked.where(~F.col("up"))).drop("up").dropDuplicates()
         counts = each_probe.unionByName(each_run, allowMissingColumns=True).groupBy("window_start").agg(
-            F.count("up").alias("probes"), F.count_if(~F.col("up")).alias("down"), F.count("run_id").alias("runs_affected")
+            F.count("up").alias("probes"),
+            F.count_if(~F.col("up")).alias("down"),
+            F.count("run_id").alias("runs_affected"),
         )
         mostly_down = 100 * F.col("down") > _OUTAGE_PERCENT_DOWN * F.col("probes")
         return counts.withColumn("outage", (F.col("probes") >= _OUTAGE_MIN_PROBES) & mostly_down)
@@ -66,7 +68,9 @@ class GatedResponses(StreamingTable):
             raise ValueError(f"A probe can't be valid for more than {_DAYS_PER_PARTITION} days")
         self.valid_micros = valid_seconds * MICROS_PER_SECOND
         self.probes = self._table(
-            "probe_id bigint, run_id bigint, probed_at timestamp", by_days(utc_day_of("probed_at"), _DAYS_PER_PARTITION), "_probes"
+            "probe_id bigint, run_id bigint, probed_at timestamp",
+            by_days(utc_day_of("probed_at"), _DAYS_PER_PARTITION),
+            "_probes",
         )
         self.responses = self._table(
             "response_id bigint, run_id bigint, requested_symbol string, gated boolean, probe_id bigint,"
@@ -83,7 +87,9 @@ class GatedResponses(StreamingTable):
             # A probe stored twice matches the same responses, so repeating this is harmless.
             self.probes.append(batch.dropna(subset=["probe_id"]))
             expiry = F.timestamp_micros(F.unix_micros("probed_at") + self.valid_micros)
-            instants = batch.select(F.explode(F.array_compact(F.array("fetched_at", "probed_at", expiry))).alias("fetched_at"))
+            instants = batch.select(
+                F.explode(F.array_compact(F.array("fetched_at", "probed_at", expiry))).alias("fetched_at")
+            )
             touched = self.responses.partitions_of(instants)
             if touched:
                 arrived = batch.dropna(subset=["response_id"]).select(*_RESPONSE)
@@ -93,10 +99,17 @@ class GatedResponses(StreamingTable):
 
     def _match(self, responses: DataFrame, probes: DataFrame) -> DataFrame:
         # Probes have no response_id, so they sort before a response of the same instant.
-        timeline = responses.unionByName(probes, allowMissingColumns=True).withColumn("at", F.coalesce("fetched_at", "probed_at"))
+        timeline = (
+            responses.unionByName(probes, allowMissingColumns=True)
+            .withColumn("at", F.coalesce("fetched_at", "probed_at"))
+        )
         probe = F.when(F.col("probe_id").isNotNull(), F.struct("probed_at", "probe_id"))
         carried = ordered.with_running(
-            timeline, ["run_id"], ["at", "response_id"], time_slot("at", _STRETCH_SECONDS), latest=ordered.max_before(probe)
+            timeline,
+            ["run_id"],
+            ["at", "response_id"],
+            time_slot("at", _STRETCH_SECONDS),
+            latest=ordered.max_before(probe),
         )
         gated = F.coalesce(F.unix_micros("at") - F.unix_micros("latest.probed_at") <= self.valid_micros, F.lit(False))
         match = F.when(gated, F.col("latest"))

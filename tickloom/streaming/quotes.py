@@ -27,7 +27,9 @@ def _board(updates: DataFrame) -> DataFrame:
     """One board row per symbol. `recent` holds its last two bars, all that later updates are compared with."""
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("timestamp")))
     last_two = newest_versions(updates.select("symbol", *_VERSION)).withColumn("age", age).where(F.col("age") <= 2)
-    recent = last_two.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct(*_VERSION)), asc=False).alias("recent"))
+    recent = last_two.groupBy("symbol").agg(
+        F.sort_array(F.collect_list(F.struct(*_VERSION)), asc=False).alias("recent")
+    )
     board = recent.select(
         "symbol",
         *[F.col("recent")[0][field].alias(field) for field in ("timestamp", "update_id", "close", "volume")],
@@ -64,7 +66,9 @@ class WeeklyBars(StreamingTable):
         super().__init__(spark, name, root)
         by_week = by_days(F.col("week_start"), _DAYS_PER_PARTITION, ("symbol",))
         self.days = self._table(
-            f"symbol string, week_start date, timestamp bigint, quoted_at timestamp, update_id bigint, {_VALUES}", by_week, "_days"
+            f"symbol string, week_start date, timestamp bigint, quoted_at timestamp, update_id bigint, {_VALUES}",
+            by_week,
+            "_days",
         )
         self.weeks = self._table(f"symbol string, week_start date, {_VALUES}, bars bigint", by_week)
 
@@ -72,7 +76,9 @@ class WeeklyBars(StreamingTable):
         days = newest_versions(batch.drop("received_at")).withColumn("week_start", week_start(utc_date("timestamp")))
         touched = self.days.merge(days, newest_versions)
         if touched:
-            stored = self.days.read_partitions(touched).withColumns({field: finite_or_null(field) for field in PRICE_FIELDS})
+            stored = self.days.read_partitions(touched).withColumns(
+                {field: finite_or_null(field) for field in PRICE_FIELDS}
+            )
             self.weeks.overwrite_partitions(stored.groupBy("symbol", "week_start").agg(*resampled_bar("timestamp")))
 
     def read(self) -> DataFrame:
@@ -90,7 +96,8 @@ class BreakoutAlerts(StreamingTable):
         super().__init__(spark, name, root)
         self.warehouse = warehouse
         self.alerts = self._table(
-            "symbol string, date date, side string, update_id bigint, quoted_at timestamp, close double, threshold double",
+            "symbol string, date date, side string, update_id bigint, quoted_at timestamp, close double,"
+            " threshold double",
             by_days(F.col("date"), _DAYS_PER_PARTITION, ("symbol",)),
         )
 
@@ -128,11 +135,14 @@ class FeedSpells(StreamingTable):
     Pieces and stored spells are then joined up wherever they come close enough.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str, gap_seconds: int = 4 * 3_600, shards: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, name: str, root: str, gap_seconds: int = 4 * 3_600, shards: int = 16
+    ) -> None:
         super().__init__(spark, name, root)
         self.gap_seconds = gap_seconds
         self.spells = self._table(
-            "symbol string, first_at timestamp, last_at timestamp, updates bigint, last_batch bigint", by_hash("symbol", shards)
+            "symbol string, first_at timestamp, last_at timestamp, updates bigint, last_batch bigint",
+            by_hash("symbol", shards),
         )
 
     def prepare(self, updates: DataFrame) -> DataFrame:
@@ -154,7 +164,12 @@ class FeedSpells(StreamingTable):
         reach = F.max(F.unix_micros("last_at")).over(order.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.coalesce(F.unix_micros("first_at") - reach <= self.gap_seconds * MICROS_PER_SECOND, F.lit(False))
         spell = F.max(F.when(~F.col("continues"), F.col("first_at"))).over(order)
-        joined = parts.withColumn("continues", continues).withColumn("spell", spell).groupBy("symbol", "spell").agg(*_extent())
+        joined = (
+            parts.withColumn("continues", continues)
+            .withColumn("spell", spell)
+            .groupBy("symbol", "spell")
+            .agg(*_extent())
+        )
         return joined.withColumn("last_batch", F.lit(batch_id).cast("bigint"))
 
     def read(self) -> DataFrame:

@@ -53,7 +53,9 @@ class LiveWarehouse(StreamingTable):
     def __init__(self, spark: SparkSession, name: str, root: str, shards: int = 16) -> None:
         super().__init__(spark, name, root)
         self.bars = self._table(f"{WAREHOUSE_BAR}, response_id bigint", by_hash("symbol", shards))
-        self.winners = self._table("symbol string, fetched_at timestamp, response_id bigint", by_hash("symbol", shards), "_winners")
+        self.winners = self._table(
+            "symbol string, fetched_at timestamp, response_id bigint", by_hash("symbol", shards), "_winners"
+        )
         self.quarantine = self._table(_QUARANTINE, by_batch(), "_quarantine")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +68,9 @@ class LiveWarehouse(StreamingTable):
             keys = newer.select("symbol", (F.col("bar_count") > 0).alias("has_rows"))
             self.bars.replace(keys, flatten_documents(newer, ["symbol", "response_id"]).select(*self.bars.columns))
             # Recorded last: until then, a repeated batch still finds its responses newer and writes them again.
-            self.winners.merge(candidates.select("symbol", *NEWEST), lambda rows: greatest_per_key(rows, ["symbol"], NEWEST))
+            self.winners.merge(
+                candidates.select("symbol", *NEWEST), lambda rows: greatest_per_key(rows, ["symbol"], NEWEST)
+            )
 
     def read(self) -> DataFrame:
         return self.bars.read()
