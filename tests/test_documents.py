@@ -173,6 +173,11 @@ def test_ragged_and_repeated_quotes(spark):
     ]
 
 
+def test_flattening_into_a_time_zone(spark):
+    valid = snapshots.valid_snapshots(frame(spark, "price_snapshots", [document("A", [1.0])]))
+    assert rows_of(flatten.flatten_documents(valid, zone="Australia/Sydney"), "date") == [(date(2024, 1, 3),)]
+
+
 def test_flattening_neither_shuffles_nor_calls_python(spark, sample_dir):
     plan = physical_plan(archive.flatten_snapshots(spark, sample_dir))
     assert "Exchange" not in plan and "Python" not in plan and "Arrow" not in plan

@@ -287,6 +287,12 @@ def test_segments_of_fewer_symbols_than_segments(spark):
     )
 
 
+def test_every_odd_row_gets_a_finite_anomaly_score(spark, odd_dir):
+    scored = learning.bar_anomaly_scores(spark, odd_dir)
+    assert rows_of(scored, "symbol", "date") == rows_of(read_table(spark, odd_dir, "warehouse_bars"), "symbol", "date")
+    assert np.isfinite(scored.toArrow()["score"].to_numpy()).all()
+
+
 def test_planted_defects_get_the_highest_anomaly_scores(spark):
     rows = [row for row in dict.fromkeys(market(symbols=20)) if row[-1] and row[-1].startswith("S0") and row[1] > 0]
     damage = {

@@ -11,6 +11,7 @@ from tests.support import DOWN, UP, document, envelope, frame, rows_of
 from tickloom.__main__ import main
 from tickloom.plans import landing, refresh
 from tickloom.session import s3a_settings
+from tickloom.sinks.database import DatabaseTable, embedded_database
 from tickloom.sources.provider import HttpTransport, Provider, http_get
 
 
@@ -62,17 +63,31 @@ def test_waiting_for_a_provider_that_stays_down(spark, root):
         )
 
 
-def test_the_refresh_command_from_request_to_table(spark, table_name, root, tmp_path, capsys):
+@pytest.fixture
+def refresh_options(table_name, root, tmp_path):
+    """Options of the refresh command for a provider that is a folder of files."""
     (tmp_path / "chart-").write_text(UP)
     for symbol, closes in {"^A": [1.0, 2.0], "B": [3.0]}.items():
         (tmp_path / f"chart-{symbol}?interval=1d&range=1y").write_text(envelope(document(symbol, closes)))
-    source = ["--base-url", f"file://{tmp_path}/chart-", "--attempts", "1"]
+    return ["--base-url", f"file://{tmp_path}/chart-", "--attempts", "1", "--root", root, "--table", table_name]
+
+
+def test_the_refresh_command_from_request_to_table(spark, table_name, refresh_options, capsys):
+    main(["refresh", "^A", "B", "UNKNOWN", *refresh_options])
 
-    main(["refresh", "^A", "B", "UNKNOWN", *source, "--root", root, "--table", table_name])
     assert rows_of(spark.table(table_name), "symbol", "close") == [("B", 3.0), ("^A", 1.0), ("^A", 2.0)]
     assert "1 invalid" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("mode", "columns"), [([], 8), (["--whole-table"], 7)], ids=["per symbol", "whole table"])
+def test_the_refresh_command_into_a_database(spark, table_name, refresh_options, mode, columns):
+    url = embedded_database(spark, table_name)
+    main(["refresh", "^A", *refresh_options, "--jdbc-url", url, *mode])
+
+    loaded = DatabaseTable(spark, url, table_name).read()
+    assert rows_of(loaded, "close") == [(1.0,), (2.0,)] and len(loaded.columns) == columns
+
+
 def test_the_run_and_list_commands(spark, sample_dir, tmp_path, capsys):
     main(["run", "watchlist_audit", sample_dir, "--output", str(tmp_path / "audit")])
     assert spark.read.parquet(str(tmp_path / "audit")).count() > 0

@@ -68,6 +68,17 @@ def test_feed_coverage(spark, data_dir):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 
 
+def test_feed_coverage_ignores_repeats_and_order(spark):
+    feed = spark.range(100_000).select(
+        (F.col("id") % 50_000).cast("string").alias("symbol"),
+        F.col("id").alias("timestamp"),
+        F.timestamp_seconds(F.lit(0)).alias("received_at"),
+    )
+    once, twice = (sketches.feed_coverage(rows).drop("row_count") for rows in (feed, feed.union(feed).repartition(3)))
+    assert rows_of(once) == rows_of(twice)
+    assert rows_of(once)[0][2:] == pytest.approx((50_000, 100_000), rel=0.05)
+
+
 def assert_heavy_hitters(reported, exact):
     estimates = {(week, symbol): (rows, total) for week, symbol, rows, total in reported}
     assert len(estimates) == len(reported) > 0

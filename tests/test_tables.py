@@ -83,21 +83,26 @@ def test_database_ignores_rows_that_a_retried_task_staged_twice(spark, database,
     assert content(database) == [("A", 1.0), ("A", 1.0), ("B", 2.0)]
 
 
-@pytest.mark.parametrize("shards", [1, 16])
-def test_replacing_symbols(spark, table_name, root, shards):
-    table = symbol_warehouse(spark, table_name, root, shards)
+@pytest.mark.parametrize("shards", [1, 16, None], ids=["one shard", "many shards", "database"])
+def test_replacing_symbols(spark, table_name, root, database, shards):
+    table = symbol_warehouse(spark, table_name, root, shards) if shards else database
     table.append(bars(spark, ("A", 1.0), ("B", 2.0), ("C", 3.0), (None, 4.0)))
 
     with pytest.raises(Exception, match="lost"):
-        table.replace(keys(spark, A=True, B=True, C=False), failing(bars(spark, ("A", 5.0), ("B", 6.0))))
+        table.replace_keys(keys(spark, A=True, B=True, C=False), failing(bars(spark, ("A", 5.0), ("B", 6.0))))
     assert content(table) == [(None, 4.0), ("A", 1.0), ("B", 2.0), ("C", 3.0)]
 
     for _ in range(2):
-        table.replace(keys(spark, A=True, C=False, D=True), bars(spark, ("A", 5.0), ("A", 5.0), ("D", 7.0)))
+        table.replace_keys(keys(spark, A=True, C=False, D=True), bars(spark, ("A", 5.0), ("A", 5.0), ("D", 7.0)))
         assert content(table) == [(None, 4.0), ("A", 5.0), ("A", 5.0), ("B", 2.0), ("D", 7.0)]
 
-    table.remove(F.col("close") > 0)
-    assert content(table) == []
+
+def test_removing_all_rows_of_a_partition(spark, table_name, root):
+    table = symbol_warehouse(spark, table_name, root)
+    table.append(bars(spark, ("A", 1.0), ("B", 2.0), ("B", None), ("C", 3.0)))
+
+    table.remove(F.col("close") < 3)
+    assert content(table) == [("B", None), ("C", 3.0)]
 
 
 def test_a_swap_that_was_interrupted_is_completed_once(spark, table_name, root):
@@ -108,7 +113,7 @@ def test_a_swap_that_was_interrupted_is_completed_once(spark, table_name, root):
 
     table = symbol_warehouse(spark, table_name, root, shards=1)
     assert content(table) == [("A", 1.0), ("B", 2.0)]
-    table.replace(keys(spark, A=True), bars(spark, ("A", 3.0)))
+    table.replace_keys(keys(spark, A=True), bars(spark, ("A", 3.0)))
     assert content(symbol_warehouse(spark, table_name, root, shards=1)) == [("A", 3.0), ("B", 2.0)]
 
 
@@ -117,7 +122,7 @@ def test_other_shards_are_not_rewritten(spark, table_name, root):
     table.append(bars(spark, *[(f"S{number}", 1.0) for number in range(40)]))
     before = set(Path(root).rglob("*.parquet"))
 
-    table.replace(keys(spark, S1=True), bars(spark, ("S1", 2.0)))
+    table.replace_keys(keys(spark, S1=True), bars(spark, ("S1", 2.0)))
     assert len({path.parent for path in before - set(Path(root).rglob("*.parquet"))}) == 1
 
 

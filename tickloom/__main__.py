@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from pathlib import Path
+
+from pyspark.sql import SparkSession
 
 from tickloom import queries
 from tickloom.plans import refresh
+from tickloom.schemas import BAR_COLUMNS, WAREHOUSE_COLUMNS
 from tickloom.session import build_session
+from tickloom.sinks.database import DatabaseTable
 from tickloom.sources.provider import HttpTransport, Provider
 
 
@@ -26,6 +32,12 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _database_table(spark: SparkSession, options: argparse.Namespace) -> DatabaseTable:
+    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
+    columns = BAR_COLUMNS if options.whole_table else WAREHOUSE_COLUMNS
+    return DatabaseTable(spark, options.jdbc_url, options.table, properties, columns)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
     symbols = spark.createDataFrame([(symbol,) for symbol in options.symbols], "symbol string")
@@ -33,11 +45,12 @@ def _refresh(options: argparse.Namespace) -> None:
         symbols = symbols.union(spark.read.parquet(options.symbol_table).select("symbol"))
     transport = HttpTransport(tasks=options.tasks, attempts=options.attempts)
     provider = Provider(options.base_url, dict(options.header), options.interval, options.range, transport)
+    table = _database_table(spark, options) if options.jdbc_url else options.table
     probes, responses = refresh.collect_run(symbols, provider, options.root)
     if options.whole_table:
-        result = refresh.refresh_one_symbol(options.symbols[0], probes, responses, options.root, options.table)
+        result = refresh.refresh_one_symbol(options.symbols[0], probes, responses, options.root, table)
     else:
-        result = refresh.refresh_symbols(probes, responses, options.root, options.table)
+        result = refresh.refresh_symbols(probes, responses, options.root, table)
     print(
         f"{options.table} has {result.warehouse.count()} rows; {result.invalid_responses.count()} invalid responses,"
         f" {result.missing_outputs.count()} symbols without output"
@@ -68,6 +81,8 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--attempts", type=int, default=HttpTransport.attempts)
     daily.add_argument("--root", required=True, help="the folder or bucket for files, reports and tables")
     daily.add_argument("--table", default="warehouse.bars")
+    daily.add_argument("--jdbc-url", help="load the table in this database instead of Spark's catalog")
+    daily.add_argument("--jdbc-properties", type=Path, help="a JSON file with user, password and the like")
     daily.add_argument("--whole-table", action="store_true", help="replace a seven-column table by one symbol's bars")
     daily.set_defaults(command=_refresh)
     return parser

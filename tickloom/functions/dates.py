@@ -44,8 +44,8 @@ def local_date(epoch_seconds: Column | str, zone: Column | str) -> Column:
     """The day of an epoch second in `zone`, which is a column or the name of a time zone."""
     seconds = _column(epoch_seconds)
     in_range = F.when(seconds.between(-_LARGEST_EPOCH_SECOND, _LARGEST_EPOCH_SECOND), seconds)
-    utc_clock = F.timestamp_add("SECOND", in_range, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock).cast("date")
+    wall_clock = F.from_utc_timestamp(F.timestamp_seconds(in_range), F.lit(zone))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(wall_clock) / SECONDS_PER_DAY).cast("int"))
 
 
 def week_start(day: Column | str) -> Column:

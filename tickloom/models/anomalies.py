@@ -10,11 +10,11 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import utc_date
-from tickloom.functions.prices import median_of_sorted
+from tickloom.functions.prices import clip, is_price, median_of_sorted
 from tickloom.operators import quality, series
 from tickloom.schemas import BAR_FIELDS, WAREHOUSE_COLUMNS
 from tickloom.scratch import checkpoint
@@ -26,21 +26,27 @@ DOUBTFUL_SCORE = 10.0
 _NEIGHBOURS = 3
 _STUCK_BARS = 5
 _QUARTILES = [0.25, 0.5, 0.75]
-_QUARTILE_RANGE_OF_NORMAL = 1.349
+_NORMAL_QUARTILE_RANGE = 1.349
 # A symbol's own spread counts only down to this share of the market's, or a flat series would flag any move.
 _SPREAD_FLOOR = 0.5
 _LEAST_SPREAD = 1e-4
+# No sound row outranks an impossible one.
+_LARGEST_DEVIATION = IMPOSSIBLE_SCORE / 4
 
 
 def _log_volume() -> Column:
     return F.when(F.col("volume") >= 0, F.log1p("volume"))
 
 
+def _log_ratio(above: str, below: str) -> Column:
+    return F.when(is_price(above) & is_price(below), F.log(above) - F.log(below))
+
+
 def _measures() -> dict[str, Column]:
     return {
-        "price_level": F.log("close") - F.log("usual_close"),
-        "day_range": F.log("high") - F.log("low"),
-        "day_change": F.log("close") - F.log("open"),
+        "price_level": _log_ratio("close", "usual_close"),
+        "day_range": _log_ratio("high", "low"),
+        "day_change": _log_ratio("close", "open"),
         "volume_level": _log_volume() - F.col("usual_volume"),
     }
 
@@ -62,43 +68,42 @@ def _surroundings(bars: DataFrame) -> DataFrame:
     return around.withColumns(medians).drop("log_volume", "ends_stuck_run")
 
 
-def _learn_norms(surroundings: DataFrame) -> DataFrame:
-    """Per symbol and measure: `<measure>_centre` and `<measure>_spread`."""
-    quartiles = checkpoint(
-        surroundings.groupBy("symbol").agg(
-            *[F.percentile_approx(value, _QUARTILES, 100).alias(name) for name, value in _measures().items()]
+def _learn_norms(bars: DataFrame) -> DataFrame:
+    """Per symbol and date: the bar's surroundings, and its symbol's `<measure>_centre` and `<measure>_spread`."""
+    per_symbol = Window.partitionBy("symbol")
+    quartiles = {name: F.percentile_approx(value, _QUARTILES).over(per_symbol) for name, value in _measures().items()}
+    described = _surroundings(bars).withColumns(quartiles)
+    norms = checkpoint(
+        described.select(
+            "symbol",
+            "date",
+            "usual_close",
+            "usual_volume",
+            "stuck",
+            F.struct(*BAR_FIELDS).alias("kept"),
+            *[F.col(name)[1].alias(f"{name}_centre") for name in quartiles],
+            *[
+                ((F.col(name)[2] - F.col(name)[0]) / _NORMAL_QUARTILE_RANGE).alias(f"{name}_spread")
+                for name in quartiles
+            ],
         )
     )
-    spreads = {name: (F.col(name)[2] - F.col(name)[0]) / _QUARTILE_RANGE_OF_NORMAL for name in _measures()}
-    market = quartiles.agg(*[F.percentile_approx(spread, 0.5).alias(name) for name, spread in spreads.items()]).first()
-    norms = {}
-    for name, spread in spreads.items():
-        norms[f"{name}_centre"] = F.col(name)[1]
-        norms[f"{name}_spread"] = F.greatest(spread, F.lit(max(_SPREAD_FLOOR * (market[name] or 0), _LEAST_SPREAD)))
-    return quartiles.withColumns(norms).drop(*spreads)
+    spreads = [f"{name}_spread" for name in quartiles]
+    market = norms.agg(*[F.avg(clip(F.col(name), 1.0)).alias(name) for name in spreads]).first()
+    floors = {name: max(_SPREAD_FLOOR * (market[name] or 0), _LEAST_SPREAD) for name in spreads}
+    return norms.withColumns({name: F.greatest(name, F.lit(floor)) for name, floor in floors.items()})
+
+
+def _deviation(name: str, value: Column) -> Column:
+    return clip(F.abs(value - F.col(f"{name}_centre")) / F.col(f"{name}_spread"), _LARGEST_DEVIATION)
 
 
 def score_bars(bars: DataFrame) -> DataFrame:
     """Every row with its `score`, higher meaning more suspect, and the `reason` that contributes most."""
-    surroundings = checkpoint(_surroundings(bars))
-    context = surroundings.select(
-        "symbol", "date", "usual_close", "usual_volume", "stuck", F.struct(*BAR_FIELDS).alias("kept")
-    )
-    context = context.join(_learn_norms(surroundings), "symbol")
-    rows = bars.join(context, ["symbol", "date"], "left").withColumn("defect", quality.defect())
-
+    rows = bars.join(_learn_norms(bars), ["symbol", "date"], "left").withColumn("defect", quality.defect())
     sound = F.col("defect").isNull()
     deviations = {
-        **{
-            name: F.when(
-                sound,
-                F.least(
-                    F.abs(value - F.col(f"{name}_centre")) / F.col(f"{name}_spread"),
-                    F.when(value.isNotNull(), IMPOSSIBLE_SCORE / 4),
-                ),
-            )
-            for name, value in _measures().items()
-        },
+        **{name: F.when(sound, _deviation(name, value)) for name, value in _measures().items()},
         "stuck_price": F.when(F.col("stuck"), DOUBTFUL_SCORE),
         "wrong_date": F.when(F.col("date") != utc_date("timestamp"), DOUBTFUL_SCORE),
         "conflicting_row": F.when(F.struct(*BAR_FIELDS) != F.col("kept"), DOUBTFUL_SCORE),

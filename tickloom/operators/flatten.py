@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.dates import SECONDS_PER_DAY, floor_div, utc_date
+from tickloom.functions.dates import SECONDS_PER_DAY, floor_div, local_date, utc_date
 from tickloom.functions.json_text import to_json_line
 from tickloom.schemas import BAR_FIELDS, QUOTE_FIELDS, WAREHOUSE_COLUMNS
 
@@ -39,13 +39,16 @@ def unzip(rows: DataFrame, arrays: Sequence[str] = BAR_FIELDS) -> DataFrame:
     return entries.select(*keep, "position", "entry.*")
 
 
-def flatten_documents(documents: DataFrame, keep: Sequence[str] = ("symbol",)) -> DataFrame:
-    """The bars of valid documents: `keep`, `quote_index`, `position`, the six values and the UTC `date`.
+def flatten_documents(
+    documents: DataFrame, keep: Sequence[str] = ("symbol",), zone: Column | str | None = None
+) -> DataFrame:
+    """The bars of valid documents: `keep`, `quote_index`, `position`, the six values and the `date`.
 
-    A quote with a missing array would vanish silently, so judge documents before flattening them.
+    Dates are UTC days unless `zone` names a time zone or is a kept column of them. A quote with a missing
+    array would vanish silently, so judge documents before flattening them.
     """
     bars = unzip(expand_quotes(explode_quotes(documents, keep)))
-    return bars.withColumn("date", utc_date("timestamp"))
+    return bars.withColumn("date", utc_date("timestamp") if zone is None else local_date("timestamp", zone))
 
 
 def warehouse_rows(documents: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def _pick_per_key(pick, rows: DataFrame, keys: Sequence[str], order: Sequence[st
     return picked.select(*columns, *picked.columns[len(keys) + 1 :])
 
 
-def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add an expensive column. Filters on it stay above it instead of evaluating it a second time."""
     return rows.select("*", F.explode(F.array(value)).alias(name))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import documents
 from tickloom.functions.dates import MICROS_PER_SECOND
-from tickloom.operators.grouping import greatest_per_key, spread, with_parsed
+from tickloom.operators.grouping import greatest_per_key, spread, with_computed
 
 PATIENCE_SECONDS = 300
 NEWEST = ("fetched_at", "response_id")
@@ -84,13 +84,13 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         .when(~parsed["well_formed"], "not_json")
         .when(parsed["document"].isNull(), "no_result")
     )
-    rows = with_parsed(spread(responses), "_parsed", documents.parse_response(body))
+    rows = with_computed(spread(responses), "_parsed", documents.parse_response(body))
     return with_verdict(rows, parsed["document"], unreadable).drop("_parsed")
 
 
 def name_responses(responses: DataFrame) -> DataFrame:
     """Add the `symbol` under which the provider answered, null if the response names none."""
-    return with_parsed(spread(responses), "symbol", documents.response_symbol(F.col("body")))
+    return with_computed(spread(responses), "symbol", documents.response_symbol(F.col("body")))
 
 
 def triage(responses: DataFrame, usable: Column) -> DataFrame:

@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.dates import is_time_zone, local_date
 from tickloom.functions.prices import is_price
-from tickloom.operators.grouping import greatest_per_key
+from tickloom.operators.grouping import greatest_per_key, with_computed
 
 
-def symbol_zones(instruments: DataFrame, exchanges: DataFrame) -> DataFrame:
-    """(symbol, exchange_code, time_zone) for the symbols on a known exchange."""
-    zones = exchanges.where(is_time_zone("time_zone"))
-    return instruments.join(zones, "exchange_code").select("symbol", "exchange_code", "time_zone")
+def _with_zone(bars: DataFrame, instruments: DataFrame, exchanges: DataFrame, how: str) -> DataFrame:
+    """Join each bar to its symbol's `exchange_code` and that exchange's `time_zone`."""
+    zones = exchanges.where(is_time_zone("time_zone")).select("exchange_code", "time_zone")
+    return bars.join(instruments.select("symbol", "exchange_code"), "symbol", how).join(zones, "exchange_code", how)
 
 
 def exchange_local_dates(bars: DataFrame, instruments: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Each bar's day in its exchange's time zone, or UTC without one, next to its stored date."""
-    zoned = bars.join(symbol_zones(instruments, exchanges), "symbol", "left").fillna({"time_zone": "UTC"})
+    zoned = _with_zone(bars, instruments, exchanges, "left").fillna({"time_zone": "UTC"})
     dated = zoned.select(
         "symbol",
         "timestamp",
@@ -49,8 +49,8 @@ def _calendar(trading_days: DataFrame) -> DataFrame:
 
 def _on_calendar(bars: DataFrame, instruments: DataFrame, exchanges: DataFrame, trading_days: DataFrame) -> DataFrame:
     """The bars with a usable close that fall on a session of their exchange, with that calendar row."""
-    zoned = bars.where(is_price("close")).join(symbol_zones(instruments, exchanges), "symbol")
-    dated = zoned.withColumn("trade_date", local_date("timestamp", F.col("time_zone")))
+    zoned = _with_zone(bars.where(is_price("close")), instruments, exchanges, "inner")
+    dated = with_computed(zoned, "trade_date", local_date("timestamp", F.col("time_zone")))
     return dated.join(_calendar(trading_days), ["exchange_code", "trade_date"])
 
 

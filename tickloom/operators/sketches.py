@@ -14,8 +14,8 @@ from tickloom.operators.market import UNKNOWN
 
 # Quantiles are off by at most one thousandth of the rows.
 _QUANTILE_ACCURACY = 1_000
-# 2**15 registers give a standard error of about 0.6 percent.
-_DISTINCT_PRECISION = 15
+# Keeping the 2**14 least hashes counts exactly up to that many, and beyond to about 0.8 percent.
+_DISTINCT_PRECISION = 14
 # Counts are off by at most 3.5 / 10,000 of the rows.
 _TRACKED_SYMBOLS = 10_000
 _REPORTED_SYMBOLS = 1_000
@@ -57,14 +57,14 @@ def feed_coverage(updates: DataFrame) -> DataFrame:
     sketched = {"symbols": F.xxhash64("symbol"), "bars": F.xxhash64("symbol", "timestamp")}
     days = updates.where(names_a_bar()).groupBy(utc_day_of("received_at").alias("day")).agg(
         F.count("*").alias("row_count"),
-        *[F.hll_sketch_agg(value, _DISTINCT_PRECISION).alias(name) for name, value in sketched.items()],
+        *[F.theta_sketch_agg(value, _DISTINCT_PRECISION).alias(name) for name, value in sketched.items()],
     )
     return (
         days.select("*", F.inline(period_starts("day", "day", "week", "month")))
         .groupBy("period", "period_start")
         .agg(
             F.sum("row_count").alias("row_count"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketched],
+            *[F.theta_sketch_estimate(F.theta_union_agg(name, _DISTINCT_PRECISION)).alias(name) for name in sketched],
         )
     )
 

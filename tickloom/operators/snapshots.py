@@ -20,7 +20,7 @@ from tickloom.functions.json_text import let, to_json_line
 from tickloom.functions.prices import is_price, median_of_sorted
 from tickloom.operators import ordered
 from tickloom.operators.flatten import expand_quotes, explode_quotes, flatten_documents
-from tickloom.operators.grouping import greatest_per_key, spread, with_parsed
+from tickloom.operators.grouping import greatest_per_key, spread, with_computed
 from tickloom.operators.responses import is_valid
 from tickloom.schemas import BAR_COLUMNS, BAR_FIELDS, PRICE_FIELDS, QUOTE_FIELDS
 from tickloom.scratch import checkpoint, materialize
@@ -133,7 +133,8 @@ def _side_by_side(valid: DataFrame, fields: Sequence[str]) -> DataFrame:
     together = (
         pairs.select("snapshot_id", "symbol", F.col("previous.snapshot_id").alias("previous_snapshot_id"), "fetched_at")
         .join(by_timestamp("snapshot_id", "new"), "snapshot_id")
-        .join(by_timestamp("previous_snapshot_id", "old"), "previous_snapshot_id")
+        # Documents grow many times over when unpacked, so their file size must not get them broadcast.
+        .join(by_timestamp("previous_snapshot_id", "old").hint("merge"), "previous_snapshot_id")
     )
     bars = F.map_zip_with("old", "new", lambda _, old, new: F.struct(old.alias("old"), new.alias("new")))
     return together.select("snapshot_id", "symbol", "previous_snapshot_id", "fetched_at", bars.alias("bars"))
@@ -169,7 +170,7 @@ def restatements(valid: DataFrame, min_shared_bars: int = 20, tolerance: float =
         return F.when(is_price(old) & is_price(new), old / new)
 
     ratios = F.sort_array(F.array_compact(F.transform(F.map_values("bars"), ratio)))
-    factors = with_parsed(_side_by_side(valid, ["close"]), "ratios", ratios).select(
+    factors = with_computed(_side_by_side(valid, ["close"]), "ratios", ratios).select(
         "snapshot_id",
         "symbol",
         "previous_snapshot_id",

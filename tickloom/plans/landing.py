@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import documents, object_keys
 from tickloom.operators import flatten, inventory, snapshots
-from tickloom.operators.grouping import greatest_per_key, spread, with_parsed
+from tickloom.operators.grouping import greatest_per_key, spread, with_computed
 from tickloom.operators.responses import is_valid, judge_responses, name_responses, triage
 from tickloom.scratch import checkpoint, unique_name, write_and_read
 from tickloom.sinks.reports import write_report
@@ -67,7 +67,7 @@ def store_snapshots(archive: DataFrame, store: PriceStore) -> None:
 def import_documents(objects: DataFrame, store: PriceStore) -> None:
     """Copy a bucket's raw documents into the store. Those that aren't JSON objects are noted as refused."""
     content = F.col("content")
-    checked = with_parsed(spread(inventory.raw_documents(objects)), "readable", documents.is_json_object(content))
+    checked = with_computed(spread(inventory.raw_documents(objects)), "readable", documents.is_json_object(content))
     # In well-formed JSON a line break can only be spacing.
     one_line = F.replace(F.replace(content, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     rows = checked.select("symbol", F.col("modified_at").alias("version"), one_line.alias("document"), "readable")

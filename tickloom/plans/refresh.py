@@ -22,6 +22,7 @@ from tickloom.plans import landing, loading
 from tickloom.plans.formatting import format_documents
 from tickloom.schemas import BAR
 from tickloom.scratch import checkpoint, materialize
+from tickloom.sinks.database import DatabaseTable
 from tickloom.sinks.reports import write_report
 from tickloom.sinks.store import PriceStore
 from tickloom.sinks.tables import SnapshotTable
@@ -53,43 +54,45 @@ def _sort_out(probes: DataFrame, responses: DataFrame, root: str) -> tuple[DataF
     return triaged.where("usable"), write_report(invalid, root, "invalid_responses")
 
 
+def _store_and_format(winners: DataFrame, store: PriceStore) -> DataFrame:
+    """Store the winners' documents and format them from there. Returns the symbols formatted."""
+    return format_documents(store, landing.store_responses(winners, store)).where(is_valid())
+
+
 def _without_output(winners: DataFrame, audit: DataFrame) -> DataFrame:
     written = audit.where(F.col("lines") > 0)
     return winners.where(F.col("bar_count") > 0).join(written, "symbol", "left_anti").select("symbol", "bar_count")
 
 
-def refresh_symbols(
-    probes: DataFrame, responses: DataFrame, root: str, table: str, shards: int = loading.DEFAULT_SHARDS
-) -> RefreshResult:
+def refresh_symbols(probes: DataFrame, responses: DataFrame, root: str, table: str | DatabaseTable) -> RefreshResult:
     """Bring all symbols that have a valid response up to date, in the store under `root` and in `table`.
 
-    Responses count only if their run found the provider up. A symbol whose responses are all invalid, or
-    whose load fails, keeps its old rows.
+    `table` is the name of a catalog table or a table in a database. Responses count only if their run found
+    the provider up. A symbol whose responses are all invalid, or whose load fails, keeps its old rows.
     """
     store = PriceStore(responses.sparkSession, root)
+    warehouse = loading.symbol_warehouse(store.spark, table, root) if isinstance(table, str) else table
     winners, invalid = _sort_out(probes, responses, root)
-    formatted = format_documents(store, landing.store_responses(winners, store)).where(is_valid())
-    warehouse = loading.symbol_warehouse(store.spark, table, root, shards)
-    audit = loading.load_symbols(store, warehouse, formatted)
-    return RefreshResult(
-        warehouse.read(), invalid, write_report(_without_output(winners, audit), root, "missing_outputs")
-    )
+    audit = loading.load_symbols(store, warehouse, _store_and_format(winners, store))
+    missing = write_report(_without_output(winners, audit), root, "missing_outputs")
+    return RefreshResult(warehouse.read(), invalid, missing)
 
 
-def refresh_one_symbol(symbol: str, probes: DataFrame, responses: DataFrame, root: str, table: str) -> RefreshResult:
+def refresh_one_symbol(
+    symbol: str, probes: DataFrame, responses: DataFrame, root: str, table: str | DatabaseTable
+) -> RefreshResult:
     """Replace the whole of `table`, which has no symbol column, by the newest valid answer for `symbol`.
 
     Without such an answer the table stays as it is. Missing or unloadable CSV output is an error.
     """
     store = PriceStore(responses.sparkSession, root)
+    warehouse = SnapshotTable(store.spark, table, root, BAR) if isinstance(table, str) else table
     winners, invalid = _sort_out(probes, responses.where(F.col("requested_symbol") == symbol), root)
     winner = checkpoint(winners.orderBy(*[F.desc(name) for name in NEWEST]).limit(1))
-    warehouse = SnapshotTable(store.spark, table, root, BAR)
-    missing = winner.select("symbol").limit(0)
+    missing = winner.select("symbol", "bar_count")
     if not winner.isEmpty():
-        formatted = format_documents(store, landing.store_responses(winner, store)).where(is_valid())
-        audit = loading.audit_outputs(store, formatted)
-        missing = winner.join(audit.where(~F.col("rejected")), "symbol", "left_anti").select("symbol")
+        audit = loading.audit_outputs(store, _store_and_format(winner, store))
+        missing = missing.join(audit.where(~F.col("rejected")), "symbol", "left_anti")
         require_outputs(missing)
         warehouse.replace(loading.loadable_bars(store, audit))
     return RefreshResult(warehouse.read(), invalid, missing)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import json_text
-from tickloom.functions.prices import finite_or_null
 from tickloom.operators import responses, schema_drift
 from tickloom.operators.graphs import resolve_aliases
 from tickloom.plans import formatting, landing, loading, refresh
 from tickloom.queries.workspace import Workspace
-from tickloom.schemas import BAR, PRICE_FIELDS, WAREHOUSE_BAR
+from tickloom.schemas import BAR, WAREHOUSE_BAR
 from tickloom.sinks.database import DatabaseTable, embedded_database
 from tickloom.sinks.tables import SnapshotTable
 from tickloom.sources.provider import Provider, RecordedTransport
@@ -96,14 +95,16 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_database(
     spark: SparkSession, data_dir: str, url: str | None = None, table: str = "warehouse.bars"
 ) -> DataFrame:
-    """A database table after the bucket's CSV files replaced its rows. Without `url`, the database is embedded."""
+    """A database table after the bucket's CSV files replaced its rows.
+
+    Without `url`, the database is a new embedded one that starts with the warehouse's rows.
+    """
     objects, bars = read_tables(spark, data_dir, "bucket_objects", "warehouse_bars")
     workspace = Workspace(spark)
     landing.import_outputs(objects, workspace.store)
     target = DatabaseTable(spark, url or embedded_database(spark, workspace.schema), table)
     if url is None:
-        # The new database starts with the warehouse's rows; Derby has no NaN or infinity.
-        target.append(bars.withColumns({field: finite_or_null(field) for field in PRICE_FIELDS}))
+        target.append(bars)
     loading.load_whole(workspace.store, target)
     return target.read()
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import documents, object_keys
 from tickloom.functions.dates import local_date, utc_date
-from tickloom.functions.prices import finite_or_null
 from tickloom.operators import flatten, inventory, responses, snapshots
 from tickloom.plans import landing, loading
 from tickloom.queries.ingestion import BASE_URL
 from tickloom.queries.workspace import Workspace
-from tickloom.schemas import BAR_FIELDS, PRICE_FIELDS, WAREHOUSE_BAR
+from tickloom.schemas import BAR_FIELDS, WAREHOUSE_BAR
 from tickloom.scratch import checkpoint
 from tickloom.sinks.database import DatabaseTable, embedded_database
 from tickloom.sinks.tables import SnapshotTable
@@ -157,8 +156,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jdbc_load(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "warehouse.bars") -> DataFrame:
-    """The warehouse's rows bulk-loaded into a database, with non-finite prices as null, and read back."""
+    """The warehouse's rows bulk-loaded into a database, by default an embedded one, and read back."""
     bars = read_table(spark, data_dir, "warehouse_bars")
     target = DatabaseTable(spark, url or embedded_database(spark, Workspace(spark).schema), table)
-    target.replace(bars.withColumns({field: finite_or_null(field) for field in PRICE_FIELDS}))
+    target.replace(bars)
     return target.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.grouping import with_parsed
+from tickloom.operators.grouping import with_computed
 from tickloom.operators.snapshots import snapshot_lines
 from tickloom.schemas import ARCHIVED_DOCUMENT
 
@@ -27,4 +27,4 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
         F.substring(head, len(_OPENING) + 1, 20).cast("bigint").alias("snapshot_id"),
         F.substring("value", start, F.length("value") - start + 1 - len(_CLOSING)).alias("document"),
     )
-    return with_parsed(lines, "parsed", F.from_json("document", ARCHIVED_DOCUMENT))
+    return with_computed(lines, "parsed", F.from_json("document", ARCHIVED_DOCUMENT))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import csv_text, documents, json_text
 from tickloom.operators.flatten import warehouse_rows
-from tickloom.operators.grouping import spread, with_parsed
+from tickloom.operators.grouping import spread, with_computed
 from tickloom.operators.responses import with_verdict
 from tickloom.schemas import BAR_COLUMNS, WAREHOUSE_BAR
 from tickloom.scratch import unique_name, write_and_read
@@ -60,7 +60,7 @@ class PriceStore:
         self._journal = f"{self.root}/journal"
 
     def _scan(self, reader: DataFrameReader, schema: str, folder: str) -> DataFrame:
-        if not files.has_subfolders(self.spark, folder):
+        if not files.first_subfolder(self.spark, folder):
             return self.spark.createDataFrame([], schema)
         with files.batched_listing(self.spark):
             return reader.schema(schema).load(folder)
@@ -114,7 +114,7 @@ class PriceStore:
         rows = _only(self._scan(reader, schema, self.raw), symbols).withColumnRenamed("symbol", "folder")
         corrupt = F.col(json_text.CORRUPT_RECORD)
         parsed = F.when(corrupt.isNull(), documents.from_wire(F.struct("meta", "timestamp", "indicators")))
-        rows = with_parsed(rows, "parsed", parsed.otherwise(documents.salvage(json_text.parse_variant(corrupt))))
+        rows = with_computed(rows, "parsed", parsed.otherwise(documents.salvage(json_text.parse_variant(corrupt))))
         judged = with_verdict(rows, F.col("parsed"), F.when(F.col("parsed").isNull(), "not_json"))
         return judged.select(F.col("folder").alias("symbol"), "timestamp", "indicators", "verdict", "bar_count")
 

@@ -21,9 +21,18 @@ from tickloom.scratch import unique_name
 from tickloom.sources import files
 
 _TABLE_NAME = re.compile(r"(\w+)\.(\w+)", re.ASCII)
+_SHARD_COLUMN = "shard_of_"
 _UNDATED = -(2**31)
 
 
+def split_name(name: str) -> tuple[str, str]:
+    """The schema and the table of a name, both checked to be safe in SQL."""
+    parts = _TABLE_NAME.fullmatch(name)
+    if not parts:
+        raise ValueError(f"A table name must look like schema.table, not {name!r}")
+    return parts[1], parts[2]
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -45,16 +54,14 @@ class CatalogTable:
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str, columns: str) -> None:
-        parts = _TABLE_NAME.fullmatch(name)
-        if not parts:
-            raise ValueError(f"A table name must look like schema.table, not {name!r}")
+        schema, table = split_name(name)
         self.spark = spark
         self.name = name
         self.columns = StructType.fromDDL(columns).names
-        schema_location = files.qualified(spark, f"{root}/{parts[1]}")
-        self.location = f"{schema_location}/{parts[2]}"
+        schema_location = files.qualified(spark, f"{root}/{schema}")
+        self.location = f"{schema_location}/{table}"
         if not spark.catalog.tableExists(name):
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {parts[1]} LOCATION {_literal(schema_location)}")
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(schema_location)}")
             self._create(columns)
         elif (found := spark.table(name).columns) != self._stored_columns():
             raise ValueError(f"{name} has the columns {found}, not {self._stored_columns()}")
@@ -112,9 +119,18 @@ class Partitioning:
     gather: bool = True
 
 
-def by_hash(key: str, shards: int = 16) -> Partitioning:
-    """All rows of a key share a partition. More shards make a change to few keys rewrite less."""
-    return Partitioning(f"{key}_shard_of_{shards}", F.pmod(F.xxhash64(key), F.lit(shards)), (key,))
+def by_symbol(spark: SparkSession, name: str, root: str, shards: int | None = None) -> Partitioning:
+    """All rows of a symbol share a shard. More shards make a change to few symbols rewrite less.
+
+    Without `shards`, the table keeps the number that it has. A new one gets as many as the session has
+    shuffle partitions, a setting that follows the size of the data.
+    """
+    if shards is None:
+        stored = files.first_subfolder(spark, "/".join([root, *split_name(name)])) or ""
+        columns = spark.table(name).columns if spark.catalog.tableExists(name) else []
+        found = re.search(rf"{_SHARD_COLUMN}(\d+)", " ".join([*columns, stored]))
+        shards = int(found[1] if found else spark.conf.get("spark.sql.shuffle.partitions"))
+    return Partitioning(f"{_SHARD_COLUMN}{shards}", F.pmod(F.xxhash64("symbol"), F.lit(shards)), ("symbol",))
 
 
 def by_month(day: Column, sort_by: tuple[str, ...] = ()) -> Partitioning:
@@ -148,16 +164,16 @@ class PartitionedTable(CatalogTable):
         self._complete_interrupted_swaps()
 
     def _create(self, columns: str) -> None:
-        has_files = files.has_subfolders(self.spark, self.location)
+        stored = files.first_subfolder(self.spark, self.location)
         column = self.partitioning.column
-        if has_files and not all(f"/{column}=" in p for p in files.matching(self.spark, f"{self.location}/*=*")):
+        if stored and not stored.startswith(f"{column}="):
             raise ValueError(f"The files in {self.location} are not partitioned by {column}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, {column} int) USING parquet"
             f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({column})"
             f" LOCATION {_literal(self.location)}"
         )
-        if has_files:
+        if stored:
             self.spark.catalog.recoverPartitions(self.name)
 
     def _stored_columns(self) -> list[str]:
@@ -206,7 +222,7 @@ class PartitionedTable(CatalogTable):
             if touched:
                 self.overwrite_partitions(self._without(touched, rows.select(*key)).unionByName(rows))
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in place of all stored rows of `keys`; a key without new rows is cleared.
 
         `keys` has the key columns and a flag `has_rows`, which spares a second pass over `rows`.

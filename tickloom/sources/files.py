@@ -20,17 +20,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def has_subfolders(spark: SparkSession, path: str) -> bool:
-    """Whether `path` exists and holds a folder that Spark doesn't treat as hidden."""
+def first_subfolder(spark: SparkSession, path: str) -> str | None:
+    """The name of some folder in `path` that Spark doesn't treat as hidden; None if there is none."""
     file_system, hadoop_path = _locate(spark, path)
-    if not file_system.exists(hadoop_path):
-        return False
-    entries = file_system.listStatusIterator(hadoop_path)
-    while entries.hasNext():
-        entry = entries.next()
-        if entry.isDirectory() and not entry.getPath().getName().startswith(("_", ".")):
-            return True
-    return False
+    if file_system.exists(hadoop_path):
+        entries = file_system.listStatusIterator(hadoop_path)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isDirectory() and not (name := entry.getPath().getName()).startswith(("_", ".")):
+                return name
+    return None
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.session import temporary_settings
-from tickloom.sinks.tables import PartitionedTable, Partitioning
+from tickloom.sinks.tables import PartitionedTable, Partitioning, by_symbol
 
 # State that is never evicted must not live on the heap.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting rows for the metrics would cost a lookup on every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -36,6 +38,9 @@ class StreamingTable(ABC):
     def _table(self, columns: str, partitioning: Partitioning, suffix: str = "") -> PartitionedTable:
         return PartitionedTable(self.spark, self.name + suffix, self.root, columns, partitioning)
 
+    def _by_symbol(self, shards: int | None, suffix: str = "") -> Partitioning:
+        return by_symbol(self.spark, self.name + suffix, self.root, shards)
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the query; its batches go to `apply`."""
         (stream,) = streams

@@ -15,7 +15,7 @@ from tickloom.operators.feed import VERSION_ORDER, newest_versions
 from tickloom.operators.grouping import least_per_key
 from tickloom.schemas import PRICE_FIELDS
 from tickloom.scratch import checkpoint
-from tickloom.sinks.tables import by_days, by_hash
+from tickloom.sinks.tables import by_days
 from tickloom.streaming.base import StreamingTable
 
 _VALUES = "close double, high double, low double, open double, volume bigint"
@@ -43,13 +43,13 @@ def _board(updates: DataFrame) -> DataFrame:
 class QuoteBoard(StreamingTable):
     """Each symbol's current bar and its change against the bar before."""
 
-    def __init__(self, spark: SparkSession, name: str, root: str, shards: int = 16) -> None:
+    def __init__(self, spark: SparkSession, name: str, root: str, shards: int | None = None) -> None:
         super().__init__(spark, name, root)
         self.board = self._table(
             "symbol string, timestamp bigint, update_id bigint, close double, volume bigint, previous_close double,"
             " change double, recent array<struct<timestamp: bigint, quoted_at: timestamp, update_id: bigint,"
             " close: double, volume: bigint>>",
-            by_hash("symbol", shards),
+            self._by_symbol(shards),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -136,13 +136,13 @@ class FeedSpells(StreamingTable):
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, root: str, gap_seconds: int = 4 * 3_600, shards: int = 16
+        self, spark: SparkSession, name: str, root: str, gap_seconds: int = 4 * 3_600, shards: int | None = None
     ) -> None:
         super().__init__(spark, name, root)
         self.gap_seconds = gap_seconds
         self.spells = self._table(
             "symbol string, first_at timestamp, last_at timestamp, updates bigint, last_batch bigint",
-            by_hash("symbol", shards),
+            self._by_symbol(shards),
         )
 
     def prepare(self, updates: DataFrame) -> DataFrame:

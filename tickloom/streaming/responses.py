@@ -9,7 +9,7 @@ from tickloom.operators.flatten import flatten_documents
 from tickloom.operators.grouping import greatest_per_key
 from tickloom.operators.responses import NEWEST, is_valid, judge_responses, triage
 from tickloom.schemas import BAR, TABLES, WAREHOUSE_BAR
-from tickloom.sinks.tables import by_batch, by_hash, cached
+from tickloom.sinks.tables import by_batch, cached
 from tickloom.streaming.base import StreamingTable
 
 _QUARANTINE = f"{TABLES['chart_responses']}, verdict string"
@@ -50,11 +50,11 @@ class LiveWarehouse(StreamingTable):
     response out even when the newest one had no bars.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str, shards: int = 16) -> None:
+    def __init__(self, spark: SparkSession, name: str, root: str, shards: int | None = None) -> None:
         super().__init__(spark, name, root)
-        self.bars = self._table(f"{WAREHOUSE_BAR}, response_id bigint", by_hash("symbol", shards))
+        self.bars = self._table(f"{WAREHOUSE_BAR}, response_id bigint", self._by_symbol(shards))
         self.winners = self._table(
-            "symbol string, fetched_at timestamp, response_id bigint", by_hash("symbol", shards), "_winners"
+            "symbol string, fetched_at timestamp, response_id bigint", self._by_symbol(shards, "_winners"), "_winners"
         )
         self.quarantine = self._table(_QUARANTINE, by_batch(), "_quarantine")
 
@@ -66,7 +66,7 @@ class LiveWarehouse(StreamingTable):
             is_newer = F.col("stored").isNull() | (F.struct(*NEWEST) > F.col("stored"))
             newer = candidates.join(stored, "symbol", "left").where(is_newer)
             keys = newer.select("symbol", (F.col("bar_count") > 0).alias("has_rows"))
-            self.bars.replace(keys, flatten_documents(newer, ["symbol", "response_id"]).select(*self.bars.columns))
+            self.bars.replace_keys(keys, flatten_documents(newer, ["symbol", "response_id"]).select(*self.bars.columns))
             # Recorded last: until then, a repeated batch still finds its responses newer and writes them again.
             self.winners.merge(
                 candidates.select("symbol", *NEWEST), lambda rows: greatest_per_key(rows, ["symbol"], NEWEST)
