@@ -131,7 +131,6 @@ def test_a_new_catalog_finds_the_stored_rows_again(spark, table_name, root):
     whole = SnapshotTable(spark, f"{table_name}_whole", root, WAREHOUSE_BAR)
     whole.replace(bars(spark, ("B", 2.0)))
     whole.replace(bars(spark, ("C", 3.0)))
-    assert len(whole.superseded()) == 1
 
     with pytest.raises(ValueError, match="has the columns"):
         symbol_warehouse(spark, table_name, root, shards=4)
@@ -143,6 +142,24 @@ def test_a_new_catalog_finds_the_stored_rows_again(spark, table_name, root):
     assert content(SnapshotTable(spark, whole.name, root, WAREHOUSE_BAR)) == [("C", 3.0)]
 
 
+def test_the_load_in_use_is_never_listed_as_superseded(spark, table_name, root):
+    table = SnapshotTable(spark, table_name, root, WAREHOUSE_BAR)
+    table.replace(bars(spark, ("A", 1.0)))
+    table.replace(bars(spark, ("B", 2.0)))
+    # A load that was written but never swapped in.
+    bars(spark, ("C", 3.0)).write.parquet(f"{table.location}/load_9")
+
+    assert [rows_of(spark.read.parquet(load), "symbol") for load in table.superseded()] == [[("A",)]]
+
+
+def test_a_table_that_an_overwrite_would_empty_is_refused(spark, table_name, root):
+    spark.sql(f"CREATE SCHEMA {table_name.partition('.')[0]}")
+    spark.sql(f"CREATE TABLE {table_name} ({WAREHOUSE_BAR}, shard_of_4 int) USING parquet PARTITIONED BY (shard_of_4)")
+
+    with pytest.raises(ValueError, match="dynamic partition overwrite"):
+        symbol_warehouse(spark, table_name, root)
+
+
 @pytest.mark.parametrize("name", ["bars", "a.b.c", "a.b; DROP TABLE c"])
 def test_table_names_are_checked(spark, root, name):
     with pytest.raises(ValueError, match="schema.table"):

@@ -19,13 +19,8 @@ def format_documents(store: PriceStore, versions: DataFrame) -> DataFrame:
     """
     parsed = checkpoint(store.read_documents(versions))
     store.put_bars(parsed.where(is_valid()))
-    outcomes = (
-        versions.join(parsed.select("symbol", "verdict", "bar_count"), "symbol", "left")
-        .fillna({"verdict": "no_document"})
-    )
-    outcomes = write_report(
-        outcomes.select("symbol", "version", "verdict", "bar_count"), store.root, "document_verdicts"
-    )
+    judged = versions.join(parsed, "symbol", "left").select("symbol", "version", "verdict", "bar_count")
+    outcomes = write_report(judged.fillna({"verdict": "no_document"}), store.root, "document_verdicts")
     store.record(outcomes.where(is_valid()), F.lit(FORMATTED))
     return outcomes.select("symbol", "verdict", "bar_count")
 

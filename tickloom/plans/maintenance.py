@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import feed, quality, snapshots
-from tickloom.schemas import BAR, WAREHOUSE_BAR, WAREHOUSE_COLUMNS
+from tickloom.schemas import BAR, BAR_FIELDS, WAREHOUSE_BAR, WAREHOUSE_COLUMNS
 from tickloom.sinks.reports import write_report
 from tickloom.sinks.tables import PartitionedTable, SnapshotTable, by_month
 
@@ -45,11 +45,8 @@ def expire_bars(warehouse: PartitionedTable, archive: PartitionedTable, run_day:
     archive.upsert(warehouse.read().where(is_old), WAREHOUSE_COLUMNS)
     warehouse.remove(is_old)
     kept = F.col("is_kept")
-    rows = (
-        warehouse.read()
-        .withColumn("is_kept", F.lit(True))
-        .unionByName(archive.read().withColumn("is_kept", F.lit(False)))
-    )
+    in_warehouse = warehouse.read().withColumn("is_kept", F.lit(True))
+    rows = in_warehouse.unionByName(archive.read().withColumn("is_kept", F.lit(False)))
     return rows.groupBy("symbol").agg(
         F.count_if(kept).alias("kept"),
         F.count_if(~kept).alias("archived"),
@@ -77,9 +74,7 @@ def accumulate_history(new_snapshots: DataFrame, name: str, root: str) -> DataFr
     ledger.replace(merged.unionByName(fresh.select("snapshot_id", this_merge)))
     days = snapshots.merge_days(history.read().drop("merge_number").unionByName(snapshots.dated_bars(fresh)))
     history.replace(days.select("*", this_merge))
-    return history.read().select(
-        "symbol", "date", "timestamp", "close", "high", "low", "open", "volume", "snapshot_id", "snapshots_seen"
-    )
+    return history.read().select("symbol", "date", *BAR_FIELDS, "snapshot_id", "snapshots_seen")
 
 
 def publish_clean_bars(bars: DataFrame, name: str, root: str) -> tuple[DataFrame, DataFrame]:

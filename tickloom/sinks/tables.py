@@ -8,6 +8,7 @@ These classes are for a table's one writer; readers use `spark.table`.
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -47,7 +48,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-class CatalogTable:
+class CatalogTable(ABC):
     """The table `<schema>.<table>`, with its files under `<root>/<schema>/<table>`.
 
     The schema and the table are created if absent. All columns are nullable.
@@ -60,17 +61,27 @@ class CatalogTable:
         self.columns = StructType.fromDDL(columns).names
         schema_location = files.qualified(spark, f"{root}/{schema}")
         self.location = f"{schema_location}/{table}"
-        if not spark.catalog.tableExists(name):
+        if spark.catalog.tableExists(name):
+            self._check()
+        else:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(schema_location)}")
             self._create(columns)
-        elif (found := spark.table(name).columns) != self._stored_columns():
-            raise ValueError(f"{name} has the columns {found}, not {self._stored_columns()}")
 
+    @abstractmethod
     def _create(self, columns: str) -> None:
-        raise NotImplementedError
+        """Register the table, with whatever rows its location already holds."""
 
-    def _stored_columns(self) -> list[str]:
-        return self.columns
+    @abstractmethod
+    def _check(self) -> None:
+        """Refuse an existing table that this class can't write safely."""
+
+    def _expect_columns(self, expected: list[str]) -> None:
+        if (found := self.spark.table(self.name).columns) != expected:
+            raise ValueError(f"{self.name} has the columns {found}, not {expected}")
+
+    def _described(self, detail: str) -> str:
+        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return {name: value for name, value, _ in description}.get(detail, "")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*self.columns)
@@ -90,13 +101,17 @@ class SnapshotTable(CatalogTable):
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet LOCATION {_literal(current)}"
         )
 
+    def _check(self) -> None:
+        self._expect_columns(self.columns)
+
     def _complete_loads(self) -> list[str]:
         markers = files.matching(self.spark, f"{self.location}/load_*/_SUCCESS")
         return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
     def superseded(self) -> list[str]:
-        """The folders of all complete loads but the newest."""
-        return self._complete_loads()[:-1]
+        """The folders of the complete loads before the one that the table points to."""
+        current = self._described("Location").rpartition("/")[2]
+        return [load for load in self._complete_loads() if load.rpartition("/")[2] < current]
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, even none, the table's only content."""
@@ -158,7 +173,7 @@ class PartitionedTable(CatalogTable):
     with the same result.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str, columns: str, partitioning: Partitioning):
+    def __init__(self, spark: SparkSession, name: str, root: str, columns: str, partitioning: Partitioning) -> None:
         self.partitioning = partitioning
         super().__init__(spark, name, root, columns)
         self._complete_interrupted_swaps()
@@ -176,8 +191,10 @@ class PartitionedTable(CatalogTable):
         if stored:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _stored_columns(self) -> list[str]:
-        return [*self.columns, self.partitioning.column]
+    def _check(self) -> None:
+        self._expect_columns([*self.columns, self.partitioning.column])
+        if "partitionoverwritemode=dynamic" not in self._described("Storage Properties").lower():
+            raise ValueError(f"{self.name} lacks dynamic partition overwrite, so a write would empty it")
 
     def _complete_interrupted_swaps(self) -> None:
         """Write the partitions that a killed application had fully staged but not yet moved into place."""
