@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, physical_plan, rows_of
-from tickloom.operators import graphs, grouping, market, ordered
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql, sql_of
+from tickloom import queries
+from tickloom.operators import baskets, graphs, grouping, market, ordered
+from tickloom.queries import analysis_sql
 from tickloom.scratch import CHECKPOINT_SETTING, shared_folder
 from tickloom.sources.tables import read_tables
 
@@ -61,6 +63,37 @@ def test_ranks_across_ranges_with_many_ties(skewed, monkeypatch):
         skewed.sparkSession.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bar_version_history",
+        "feed_delivery_report",
+        "momentum_deciles",
+        "prices_at_run_start",
+        "redundant_snapshots",
+        "snapshot_changes",
+        "stream_gated_responses",
+    ],
+)
+def test_with_keys_cut_into_stretches(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(ordered, "ROWS_PER_KEY", 9)
+    job = queries.available()[name]
+    assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, sql_of(job)))
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (baskets.basket_correlations, analysis_sql.WATCHLIST_CORRELATIONS),
+        (baskets.correlation_clusters, analysis_sql.CORRELATION_CLUSTERS),
+    ],
+    ids=["correlations", "clusters"],
+)
+def test_with_lists_cut_into_tiles(spark, sample_dir, job, sql):
+    tables = read_tables(spark, sample_dir, "warehouse_bars", "watchlists")
+    assert_same_rows(job(*tables, block_size=3), run_sql(sample_dir, sql))
+
+
 def test_salted_join_equals_a_plain_join(spark, skewed):
     lookup = frame(spark, "key string, name string", [("hot", "H"), ("cold 1", "C"), ("unused", "U")])
     assert_same_rows(grouping.salted_join(skewed, lookup, "key", rows_per_salt=20), skewed.join(lookup, "key"))
