@@ -243,7 +243,9 @@ def tables(seed: int = 0) -> dict[str, list]:
             ("S", "South", "Pacific/Auckland", "S"),
             ("C", "Closed", "Asia/Tokyo", "C"),
         ],
-        "trading_days": [(code, day) for code in ("N", "S", "?") for day in calendar if day.weekday() < 5],
+        "trading_days": [
+            (code, day) for code in ("N", "S", "?") for day in calendar + calendar[::5] if day.weekday() < 5
+        ],
         "instruments": [
             (
                 symbol,

@@ -36,9 +36,9 @@ def exchange_local_dates(bars: DataFrame, instruments: DataFrame, exchanges: Dat
 
 
 def _calendar(trading_days: DataFrame) -> DataFrame:
-    """Each exchange's trading days, numbered as `session`, with the days before and after."""
+    """Each exchange's distinct trading days, numbered as `session`, with the days before and after."""
     order = Window.partitionBy("exchange_code").orderBy("trade_date")
-    return trading_days.withColumns(
+    return trading_days.distinct().withColumns(
         {
             "session": F.row_number().over(order),
             "day_before": F.lag("trade_date").over(order),
@@ -109,7 +109,7 @@ def stale_symbols(
     calendars = (
         trading_days.where(F.col("trade_date") <= day)
         .groupBy("exchange_code")
-        .agg(F.collect_list("trade_date").alias("days"))
+        .agg(F.collect_set("trade_date").alias("days"))
     )
     last_date = F.col("last_date")
     missed = F.coalesce(F.array_size(F.filter("days", lambda session: session > last_date)), F.lit(0))

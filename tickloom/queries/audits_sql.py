@@ -34,12 +34,13 @@ EXCHANGE_LOCAL_DATES = f"""
     FROM warehouse_bars LEFT JOIN instruments USING (symbol) LEFT JOIN exchanges USING (exchange_code)"""
 
 _SESSIONS = f"""
+    calendar AS (SELECT DISTINCT * FROM trading_days),
     covered AS (
         SELECT * FROM (
             SELECT symbol, exchange_code, {local_day("timestamp", "time_zone")} AS trade_date, timestamp, close, volume
             FROM warehouse_bars JOIN instruments USING (symbol) JOIN exchanges USING (exchange_code)
             WHERE {is_price("close")}
-        ) JOIN trading_days USING (exchange_code, trade_date)
+        ) JOIN calendar USING (exchange_code, trade_date)
         {first_by("symbol, trade_date", "timestamp, close, volume")}
     ),
     spans AS (
@@ -49,7 +50,7 @@ _SESSIONS = f"""
     sessions AS (
         SELECT symbol, trade_date, close, volume, close IS NULL AS filled,
             max(trade_date) FILTER (close IS NOT NULL) OVER (PARTITION BY symbol ORDER BY trade_date) AS source_date
-        FROM spans JOIN trading_days USING (exchange_code) LEFT JOIN covered USING (symbol, trade_date)
+        FROM spans JOIN calendar USING (exchange_code) LEFT JOIN covered USING (symbol, trade_date)
         WHERE trade_date BETWEEN first_day AND last_day
     )"""
 
@@ -72,7 +73,7 @@ STALE_SYMBOLS = """
     ),
     report AS (
         SELECT symbol, last_date, CASE WHEN last_date IS NOT NULL THEN (
-            SELECT count(*) FROM trading_days AS day
+            SELECT count(DISTINCT trade_date) FROM trading_days AS day
             WHERE day.exchange_code = instruments.exchange_code AND trade_date > last_date
                 AND trade_date <= DATE '2025-01-31'
         ) END AS sessions_behind, list_count
