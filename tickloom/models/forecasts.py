@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import clip
@@ -30,14 +30,15 @@ def _examples(bars: DataFrame, min_earlier: int, columns: Mapping[str, Column])
     return checkpoint(rows.where(F.col("earlier") >= min_earlier))
 
 
-def _fit_linear(estimator, training: DataFrame, features: list[str]) -> Column | None:
+def _fit_linear(
+    estimator: LinearRegression | LogisticRegression, training: DataFrame, features: list[str]
+) -> Column | None:
     """The fitted linear predictor as a column; None if there is nothing to learn from."""
     if training.isEmpty():
         return None
     model = estimator.fit(VectorAssembler(inputCols=features, outputCol="features").transform(training))
-    return sum(
-        (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept)
-    )
+    terms = [F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)]
+    return sum(terms, F.lit(model.intercept))
 
 
 def forecast_volume(bars: DataFrame, cutoff: date) -> DataFrame:
@@ -108,18 +109,27 @@ def forecast_large_moves(bars: DataFrame, cutoff: date) -> DataFrame:
 
 def large_move_quality(forecast: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve, the mean probability and the share of large moves."""
-    bins = forecast.groupBy(F.floor(F.col("probability") * _PROBABILITY_BINS).alias("bin")).agg(
-        F.count_if("large_move").alias("large"),
-        F.count_if(~F.col("large_move")).alias("calm"),
-        F.sum("probability").alias("expected"),
+    probability = F.col("probability")
+    per_bin = forecast.groupBy(F.floor(probability * _PROBABILITY_BINS).alias("bin")).agg(
+        F.count_if("large_move").cast("double").alias("large"),
+        F.count_if(~F.col("large_move")).cast("double").alias("calm"),
+        F.sum(probability).alias("expected"),
+    )
+    totals = per_bin.agg(
+        *[F.sum(name).alias(name) for name in ("large", "calm", "expected")],
+        F.sort_array(F.collect_list(F.struct("bin", "large", "calm"))).alias("bins"),
     )
-    # This window sees one row per bin, so it needs no partitioning.
-    calm_so_far = F.sum("calm").over(Window.partitionBy(F.col("bin") < 0).orderBy("bin"))
-    ranked = bins.withColumn("outranked", calm_so_far - F.col("calm") / 2)
-    large, calm = F.sum("large").cast("double"), F.sum("calm")
-    return ranked.agg(
-        (F.sum("large") + calm).alias("bars"),
-        F.try_divide(F.sum(F.col("large") * F.col("outranked")), large * calm).alias("roc_area"),
-        (F.sum("expected") / (large + calm)).alias("mean_probability"),
+
+    def climb(so_far: Column, bin_: Column) -> Column:
+        """A large move outranks the calm days of lower bins, and half of those in its own."""
+        outranked = so_far["outranked"] + bin_["large"] * (so_far["calm"] + bin_["calm"] / 2)
+        return F.struct((so_far["calm"] + bin_["calm"]).alias("calm"), outranked.alias("outranked"))
+
+    start = F.struct(F.lit(0.0).alias("calm"), F.lit(0.0).alias("outranked"))
+    large, calm = F.col("large"), F.col("calm")
+    return totals.select(
+        (large + calm).cast("bigint").alias("bars"),
+        F.try_divide(F.aggregate("bins", start, climb)["outranked"], large * calm).alias("roc_area"),
+        (F.col("expected") / (large + calm)).alias("mean_probability"),
         (large / (large + calm)).alias("large_move_share"),
     )

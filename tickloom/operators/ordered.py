@@ -36,9 +36,8 @@ class Running:
 
     def over_others(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
         sort = [F.desc(name) if self.after else F.asc(name) for name in order]
-        return self.aggregate(value).over(
-            Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-        )
+        others = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(value).over(others)
 
     def within(self, keys: Sequence[str], order: Sequence[str]) -> Column:
         if self.shortcut:
@@ -75,7 +74,7 @@ def sum_after(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """An order within keys, and how the keys that are too large for one task are cut."""
+    """An order within keys. Those whose `key_hash` is in `hot` are cut wherever `stretch` changes."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -92,15 +91,11 @@ class Timeline:
         if not self.hot:
             return rows.withColumns({name: m.within(self.keys, self.order) for name, m in measures.items()})
         is_hot = F.expr(f"_key IN ({', '.join(map(str, self.hot))})")
-        cut = rows.withColumn("_key", key_hash(self.keys)).withColumn(
-            "_stretch", F.when(is_hot, self.stretch).otherwise(0)
-        )
+        hashed = rows.withColumn("_key", key_hash(self.keys))
+        cut = hashed.withColumn("_stretch", F.when(is_hot, self.stretch).otherwise(0))
         parts = [*self.keys, "_stretch"]
-        totals = (
-            cut.where(is_hot)
-            .groupBy(*parts)
-            .agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
-        )
+        summaries = [m.aggregate(m.value).alias(name) for name, m in measures.items()]
+        totals = cut.where(is_hot).groupBy(*parts).agg(*summaries)
         inherited = totals.select(
             *parts,
             *[m.over_others(F.col(name), self.keys, ["_stretch"]).alias(f"_{name}") for name, m in measures.items()],

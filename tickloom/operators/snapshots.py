@@ -113,9 +113,8 @@ def dated_bars(valid: DataFrame) -> DataFrame:
 def merge_days(candidates: DataFrame) -> DataFrame:
     """Reduce bars to the most recently fetched of each symbol and date, adding up their `snapshots_seen`."""
     counted = candidates.withColumnRenamed("snapshots_seen", "_seen")
-    return (
-        greatest_per_key(counted, ["symbol", "date"], FETCH_ORDER, F.sum("_seen").alias("snapshots_seen")).drop("_seen")
-    )
+    seen = F.sum("_seen").alias("snapshots_seen")
+    return greatest_per_key(counted, ["symbol", "date"], FETCH_ORDER, seen).drop("_seen")
 
 
 def _side_by_side(valid: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -125,9 +124,8 @@ def _side_by_side(valid: DataFrame, fields: Sequence[str]) -> DataFrame:
     arrays = valid.select("snapshot_id", "timestamp", "indicators")
 
     def by_timestamp(key: str, name: str) -> DataFrame:
-        entries = F.transform(
-            _distinct_bars(fields, lambda timestamp: timestamp), lambda bar: F.struct(bar["timestamp"], bar)
-        )
+        bars = _distinct_bars(fields, lambda timestamp: timestamp)
+        entries = F.transform(bars, lambda bar: F.struct(bar["timestamp"], bar))
         return spread(arrays).select(F.col("snapshot_id").alias(key), F.map_from_entries(entries).alias(name))
 
     together = (
@@ -145,20 +143,18 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     old, new = F.col("bar.old"), F.col("bar.new")
     revised = reduce(or_, [~old[field].eqNullSafe(new[field]) for field in QUOTE_FIELDS])
     change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").when(revised, "revised")
-    bars = _side_by_side(valid_snapshots(snapshots), QUOTE_FIELDS).select(
-        "*", F.explode("bars").alias("timestamp", "bar")
-    )
+    pairs = _side_by_side(valid_snapshots(snapshots), QUOTE_FIELDS)
+    bars = pairs.select("*", F.explode("bars").alias("timestamp", "bar"))
     return bars.where(change.isNotNull()).select(
         "snapshot_id",
         "timestamp",
         "symbol",
         "previous_snapshot_id",
         change.alias("change"),
-        *[
-            bar[field].alias(f"{side}_{field}")
-            for field in ("close", "volume")
-            for side, bar in (("old", old), ("new", new))
-        ],
+        old["close"].alias("old_close"),
+        new["close"].alias("new_close"),
+        old["volume"].alias("old_volume"),
+        new["volume"].alias("new_volume"),
     )
 
 
@@ -182,35 +178,33 @@ def restatements(valid: DataFrame, min_shared_bars: int = 20, tolerance: float =
     return factors.where((F.col("shared_bars") >= min_shared_bars) & rescaled)
 
 
+def _adjustments(valid: DataFrame) -> DataFrame:
+    """For the snapshots that were restated later: the product of those restatements' factors."""
+    closes = F.get("indicators.quote", 0)["close"]
+    usable = F.filter(closes, lambda close, index: is_price(close) & F.get("timestamp", index).isNotNull())
+    # Snapshots with hardly any prices are passed over, so that they don't hide a restatement.
+    steps = restatements(valid.where(F.size(usable) >= _FEWEST_BARS_TO_LINK), _FEWEST_BARS_TO_LINK)
+    factors = steps.select("snapshot_id", "factor")
+    ids = materialize(valid.select("symbol", *FETCH_ORDER).join(factors, "snapshot_id", "left"))
+    summed = _fetch_order(ids).add(ids, later=ordered.sum_after(F.log("factor")))
+    return summed.where(F.col("later") != 0).select("snapshot_id", F.exp("later").alias("adjustment"))
+
+
 def split_adjusted_history(snapshots: DataFrame) -> DataFrame:
     """One bar per symbol and day from all valid snapshots, in the units of the symbol's newest one.
 
     Each day comes from the newest snapshot that holds it. Its prices are divided, and its volume is
-    multiplied, by `adjustment`: the product of the factors of all later restatements. Snapshots with
-    hardly any prices are passed over when looking for restatements, so that they don't hide one.
+    multiplied, by `adjustment`: the product of the factors of all later restatements.
     """
     valid = valid_snapshots(snapshots)
-    closes = F.get("indicators.quote", 0)["close"]
-    usable_bars = F.filter(closes, lambda close, index: (close > 0) & F.get("timestamp", index).isNotNull())
-    steps = restatements(valid.where(F.size(usable_bars) >= _FEWEST_BARS_TO_LINK), _FEWEST_BARS_TO_LINK)
-    ids = materialize(
-        valid.select("symbol", *FETCH_ORDER).join(steps.select("snapshot_id", "factor"), "snapshot_id", "left")
-    )
-    later = _fetch_order(ids).add(ids, later=ordered.sum_after(F.log("factor")))
-    adjustments = materialize(
-        later.where(F.col("later") != 0).select("snapshot_id", F.exp("later").alias("adjustment"))
-    )
-    adjusted = valid.join(adjustments, "snapshot_id", "left").fillna({"adjustment": 1.0})
-    adjustment = F.col("adjustment")
-    volume = F.when(adjustment == 1, F.col("volume")).otherwise(
-        F.round(F.col("volume") * adjustment).try_cast("bigint")
-    )
+    adjusted = valid.join(materialize(_adjustments(valid)), "snapshot_id", "left").fillna({"adjustment": 1.0})
+    adjustment, volume = F.col("adjustment"), F.col("volume")
     return merge_days(dated_bars(adjusted)).select(
         "symbol",
         "date",
         "timestamp",
         *[(F.col(field) / adjustment).alias(field) for field in PRICE_FIELDS],
-        volume.alias("volume"),
+        F.when(adjustment == 1, volume).otherwise(F.round(volume * adjustment).try_cast("bigint")).alias("volume"),
         "snapshot_id",
         "adjustment",
     )
@@ -222,6 +216,7 @@ def redundant_snapshots(snapshots: DataFrame) -> DataFrame:
     Arrays are compared by the SHA-256 of their JSON form, so only 32 bytes per snapshot are shuffled.
     """
     text = to_json_line(F.struct("timestamp", F.col("indicators.quote").alias("quote")))
+    # Minus zero equals zero, but is spelt differently.
     digest = F.unhex(F.sha2(F.regexp_replace(text, r"-(0\.0[,\]])", "$1"), 256))
     named = spread(snapshots.where(F.col("meta.symbol") != ""))
     ids = checkpoint(named.select(F.col("meta.symbol").alias("symbol"), *FETCH_ORDER, digest.alias("digest")))

@@ -87,10 +87,8 @@ class GatedResponses(StreamingTable):
             # A probe stored twice matches the same responses, so repeating this is harmless.
             self.probes.append(batch.dropna(subset=["probe_id"]))
             expiry = F.timestamp_micros(F.unix_micros("probed_at") + self.valid_micros)
-            instants = batch.select(
-                F.explode(F.array_compact(F.array("fetched_at", "probed_at", expiry))).alias("fetched_at")
-            )
-            touched = self.responses.partitions_of(instants)
+            affected = F.explode(F.array_compact(F.array("fetched_at", "probed_at", expiry)))
+            touched = self.responses.partitions_of(batch.select(affected.alias("fetched_at")))
             if touched:
                 arrived = batch.dropna(subset=["response_id"]).select(*_RESPONSE)
                 responses = self.responses.read_partitions(touched).select(*_RESPONSE).unionByName(arrived).distinct()
@@ -99,10 +97,8 @@ class GatedResponses(StreamingTable):
 
     def _match(self, responses: DataFrame, probes: DataFrame) -> DataFrame:
         # Probes have no response_id, so they sort before a response of the same instant.
-        timeline = (
-            responses.unionByName(probes, allowMissingColumns=True)
-            .withColumn("at", F.coalesce("fetched_at", "probed_at"))
-        )
+        both = responses.unionByName(probes, allowMissingColumns=True)
+        timeline = both.withColumn("at", F.coalesce("fetched_at", "probed_at"))
         probe = F.when(F.col("probe_id").isNotNull(), F.struct("probed_at", "probe_id"))
         carried = ordered.with_running(
             timeline,

@@ -1,12 +1,13 @@
 """Streaming tables over the feed of bar versions.
 
 Keeping the newest or the earliest of something gives the same answer however often a row is offered. Such
-tables serve as their own state: each batch is reduced and merged into the partitions that it touches.
+tables serve as their own state: each batch is reduced and merged into the partitions that it touches. Only
+counting needs Spark's state store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import MICROS_PER_SECOND, time_slot, utc_date, week_start
@@ -14,7 +15,7 @@ from tickloom.functions.prices import finite_or_null, is_price, resampled_bar
 from tickloom.operators.feed import VERSION_ORDER, newest_versions
 from tickloom.operators.grouping import least_per_key
 from tickloom.schemas import PRICE_FIELDS
-from tickloom.scratch import checkpoint
+from tickloom.scratch import materialize
 from tickloom.sinks.tables import by_days
 from tickloom.streaming.base import StreamingTable
 
@@ -76,9 +77,8 @@ class WeeklyBars(StreamingTable):
         days = newest_versions(batch.drop("received_at")).withColumn("week_start", week_start(utc_date("timestamp")))
         touched = self.days.merge(days, newest_versions)
         if touched:
-            stored = self.days.read_partitions(touched).withColumns(
-                {field: finite_or_null(field) for field in PRICE_FIELDS}
-            )
+            finite = {field: finite_or_null(field) for field in PRICE_FIELDS}
+            stored = self.days.read_partitions(touched).withColumns(finite)
             self.weeks.overwrite_partitions(stored.groupBy("symbol", "week_start").agg(*resampled_bar("timestamp")))
 
     def read(self) -> DataFrame:
@@ -104,7 +104,7 @@ class BreakoutAlerts(StreamingTable):
     def prepare(self, updates: DataFrame) -> DataFrame:
         closes = self.warehouse.where(is_price("close")).groupBy("symbol")
         # Stored once, or every batch would scan the warehouse again.
-        ranges = checkpoint(closes.agg(F.min("close").alias("lowest"), F.max("close").alias("highest")))
+        ranges = materialize(closes.agg(F.min("close").alias("lowest"), F.max("close").alias("highest")))
         live = updates.where(is_price("close")).dropna(subset=["timestamp", "quoted_at"]).join(ranges, "symbol")
         above = F.col("close") > F.col("highest")
         return live.where(above | (F.col("close") < F.col("lowest"))).select(
@@ -124,53 +124,44 @@ class BreakoutAlerts(StreamingTable):
         return self.alerts.read()
 
 
-def _extent() -> list[Column]:
-    return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("updates").alias("updates")]
-
-
 class FeedSpells(StreamingTable):
     """Each symbol's spells of quoting without a pause of more than `gap_seconds`.
 
-    A batch is first reduced to one piece per symbol and slot of that length; no pause can lie inside one.
-    Pieces and stored spells are then joined up wherever they come close enough.
+    The stream keeps one piece per symbol and slot of that length, inside which no such pause fits. A late
+    update changes only its own piece, even if it bridges two spells; reading joins the pieces up.
     """
 
-    def __init__(
-        self, spark: SparkSession, name: str, root: str, gap_seconds: int = 4 * 3_600, shards: int | None = None
-    ) -> None:
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, name: str, root: str, gap_seconds: int = 4 * 3_600) -> None:
         super().__init__(spark, name, root)
         self.gap_seconds = gap_seconds
-        self.spells = self._table(
-            "symbol string, first_at timestamp, last_at timestamp, updates bigint, last_batch bigint",
-            self._by_symbol(shards),
+        self.pieces = self._table(
+            "symbol string, slot bigint, first_at timestamp, last_at timestamp, updates bigint",
+            by_days(utc_date(F.col("slot") * gap_seconds), _DAYS_PER_PARTITION, ("symbol",)),
         )
 
     def prepare(self, updates: DataFrame) -> DataFrame:
-        return updates.select("update_id", "symbol", "quoted_at").dropna().dropDuplicates(["update_id"])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pieces = batch.groupBy("symbol", time_slot("quoted_at", self.gap_seconds).alias("slot")).agg(
+        distinct = updates.select("update_id", "symbol", "quoted_at").dropna().dropDuplicates(["update_id"])
+        slot = time_slot("quoted_at", self.gap_seconds).alias("slot")
+        return distinct.groupBy("symbol", slot).agg(
             F.min("quoted_at").alias("first_at"), F.max("quoted_at").alias("last_at"), F.count("*").alias("updates")
         )
-        unstored = pieces.drop("slot").withColumn("last_batch", F.lit(None).cast("bigint"))
-        self.spells.merge(unstored, lambda rows: self._join_up(rows, batch_id))
-
-    def _join_up(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        per_symbol = Window.partitionBy("symbol")
-        # Counts must not be added twice: a symbol whose stored spells bear this batch's number has them already.
-        done = F.coalesce(F.max("last_batch").over(per_symbol) >= batch_id, F.lit(False))
-        parts = rows.withColumn("done", done).where(F.col("last_batch").isNotNull() | ~F.col("done"))
-        order = per_symbol.orderBy("first_at")
-        reach = F.max(F.unix_micros("last_at")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.coalesce(F.unix_micros("first_at") - reach <= self.gap_seconds * MICROS_PER_SECOND, F.lit(False))
-        spell = F.max(F.when(~F.col("continues"), F.col("first_at"))).over(order)
-        joined = (
-            parts.withColumn("continues", continues)
-            .withColumn("spell", spell)
-            .groupBy("symbol", "spell")
-            .agg(*_extent())
-        )
-        return joined.withColumn("last_batch", F.lit(batch_id).cast("bigint"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.pieces.upsert(batch, ["symbol", "slot"])
 
     def read(self) -> DataFrame:
-        return self.spells.read().drop("last_batch")
+        order = Window.partitionBy("symbol").orderBy("slot")
+        pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(order))
+        marked = self.pieces.read().withColumn("after_pause", pause > self.gap_seconds * MICROS_PER_SECOND)
+        return (
+            marked.withColumn("spell", F.count_if("after_pause").over(order))
+            .groupBy("symbol", "spell")
+            .agg(
+                F.min("first_at").alias("first_at"),
+                F.max("last_at").alias("last_at"),
+                F.sum("updates").alias("updates"),
+            )
+            .drop("spell")
+        )
