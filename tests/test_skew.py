@@ -11,7 +11,7 @@ from tickloom import queries
 from tickloom.operators import baskets, graphs, grouping, market, ordered
 from tickloom.queries import analysis_sql
 from tickloom.scratch import CHECKPOINT_SETTING, shared_folder
-from tickloom.sources.tables import read_tables
+from tickloom.sources.tables import read_table, read_tables
 
 
 @pytest.fixture
@@ -26,7 +26,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("rows_per_key", [50, 10_000])
 def test_running_measures_equal_plain_windows(skewed, monkeypatch, rows_per_key):
-    monkeypatch.setattr(ordered, "ROWS_PER_KEY", rows_per_key)
+    monkeypatch.setattr(grouping, "ROWS_PER_KEY", rows_per_key)
     place, value = F.col("place"), F.col("value")
     timeline = ordered.Timeline.of(skewed, ["key"], ["place"], F.floor(place / 5))
     measured = timeline.add(
@@ -53,7 +53,7 @@ def test_running_measures_equal_plain_windows(skewed, monkeypatch, rows_per_key)
 
 
 def test_ranks_across_ranges_with_many_ties(skewed, monkeypatch):
-    monkeypatch.setattr(ordered, "ROWS_PER_KEY", 50)
+    monkeypatch.setattr(grouping, "ROWS_PER_KEY", 50)
     rank = F.row_number().over(Window.partitionBy("key").orderBy("value", "place")).cast("bigint")
     expected = skewed.withColumns({"rank": rank, "group_size": F.count("*").over(Window.partitionBy("key"))})
     skewed.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -76,7 +76,7 @@ def test_ranks_across_ranges_with_many_ties(skewed, monkeypatch):
     ],
 )
 def test_with_keys_cut_into_stretches(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(ordered, "ROWS_PER_KEY", 9)
+    monkeypatch.setattr(grouping, "ROWS_PER_KEY", 9)
     job = queries.available()[name]
     assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, sql_of(job)))
 
@@ -94,6 +94,24 @@ def test_with_lists_cut_into_tiles(spark, sample_dir, job, sql):
     assert_same_rows(job(*tables, block_size=3), run_sql(sample_dir, sql))
 
 
+@pytest.mark.parametrize(
+    "name", ["bar_quality_report", "fill_missing_sessions", "missing_sessions", "period_bars", "rolling_indicators"]
+)
+def test_with_hot_symbols_reduced_before_the_shuffle(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(grouping, "ROWS_PER_KEY", 143)
+    assert 3 <= len(grouping.hot_keys(read_table(spark, odd_dir, "warehouse_bars"), ["symbol"])) <= 11
+    job = queries.available()[name]
+    assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, sql_of(job)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["bar_quality_report", "daily_returns", "max_drawdown", "period_bars", "smoothed_indicators", "stuck_prices"],
+)
+def test_analyses_of_single_symbols_shuffle_once(spark, sample_dir, name):
+    assert physical_plan(queries.available()[name](spark, sample_dir)).count("Exchange") == 1
+
+
 def test_salted_join_equals_a_plain_join(spark, skewed):
     lookup = frame(spark, "key string, name string", [("hot", "H"), ("cold 1", "C"), ("unused", "U")])
     assert_same_rows(grouping.salted_join(skewed, lookup, "key", rows_per_salt=20), skewed.join(lookup, "key"))

@@ -15,6 +15,7 @@ MIN_RETURNS = 100
 # Alpha and beta are searched in hundredths whose sum is at most 99.
 _STEPS = np.arange(100) / 100
 _MAX_PERSISTENCE = 0.99
+_TASKS_PER_CORE = 2
 _COLUMNS = ("base_variance", "alpha", "beta", "loss", "next_volatility")
 
 
@@ -57,6 +58,11 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_volatility(bars: DataFrame) -> DataFrame:
     """Per symbol with enough clipped returns: the fitted parameters, their loss and the next day's volatility."""
-    closes = series.across_all_cores(series.daily_closes(bars))
-    vectors = series.return_vectors(closes, MIN_RETURNS).where(series.ever_moves()).select("symbol", "values")
-    return vectors.mapInArrow(_fit_batches, ", ".join(["symbol string", *[f"{name} double" for name in _COLUMNS]]))
+    vectors = series.return_vectors(series.daily_closes(bars), MIN_RETURNS).where(series.ever_moves())
+    # A fit costs far more than its few bytes suggest, so adaptive execution must not merge these tasks.
+    tasks = _TASKS_PER_CORE * bars.sparkSession.sparkContext.defaultParallelism
+    return (
+        vectors.select("symbol", "values")
+        .repartition(tasks, "symbol")
+        .mapInArrow(_fit_batches, ", ".join(["symbol string", *[f"{name} double" for name in _COLUMNS]]))
+    )

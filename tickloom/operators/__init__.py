@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None reads or writes a stored table."""
+"""Transformations from DataFrames to DataFrames. None changes a stored table.
+
+Those that must guard against a dominant key measure their keys when they are called, in one light pass.
+"""

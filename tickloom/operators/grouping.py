@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with more rows than this is hot: it is never sent whole to one task.
+ROWS_PER_KEY = 20_000
+
 _SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 _MAX_HOT_KEYS = 10_000
 
@@ -51,15 +54,46 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int, int]:
-    """The `key_hash` and row count of the keys with more than `min_rows` rows.
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> dict[int, int]:
+    """The `key_hash` and row count of the keys with more than `min_rows` rows, by default `ROWS_PER_KEY`.
 
-    Only the `_MAX_HOT_KEYS` largest are returned; any other key has less than one in that many rows.
+    This is a pass over the key columns alone. Only the `_MAX_HOT_KEYS` largest keys are returned; any other
+    has less than one in that many rows.
     """
-    counts = rows.groupBy(key_hash(keys).alias("key")).count().where(F.col("count") > min_rows)
+    counts = rows.groupBy(key_hash(keys).alias("key")).count().where(F.col("count") > (min_rows or ROWS_PER_KEY))
     return dict(counts.orderBy(F.desc("count"), "key").limit(_MAX_HOT_KEYS).collect())
 
 
+def is_among(keys: Sequence[str], hot: Collection[int]) -> Column:
+    """Whether a row's key is one of `hot_keys`."""
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hot))})")
+
+
+def greatest_per_step(rows: DataFrame, key: str, step: str, order: Sequence[str], hot: Collection[int]) -> DataFrame:
+    """`greatest_per_key` of (key, step), left partitioned by `key` and sorted by `step` for further windows.
+
+    That takes a single shuffle. The `hot` keys are reduced to one row per step before it, so no task gets
+    more of their rows than there are steps.
+    """
+    if hot:
+        is_hot = is_among([key], hot)
+        rows = rows.where(~is_hot).unionByName(greatest_per_key(rows.where(is_hot), [key, step], order))
+    next_step = F.lead(step).over(Window.partitionBy(key).orderBy(step, *order))
+    return rows.withColumn("_is_last", ~F.col(step).eqNullSafe(next_step)).where("_is_last").drop("_is_last")
+
+
+def summarise_per_key(rows: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a chain of aggregations that all group by `key`, among other columns, on a single shuffle.
+
+    Hot keys go their own way through the chain, with a shuffle and a map-side reduction at each link.
+    """
+    hot = hot_keys(rows, [key])
+    if not hot:
+        return summarise(rows.repartition(key))
+    is_hot = is_among([key], hot)
+    return summarise(rows.where(~is_hot).repartition(key)).unionByName(summarise(rows.where(is_hot)))
+
+
 def salted_join(many: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int = 2_000) -> DataFrame:
     """Inner join of narrow rows with a lookup of wide rows, splitting keys that occur very often.
 

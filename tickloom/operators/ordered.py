@@ -14,12 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.operators.grouping import hot_keys, key_hash
+from tickloom.operators.grouping import hot_keys, is_among
 from tickloom.scratch import checkpoint
 
-# Keys with more rows than this are cut into stretches.
-ROWS_PER_KEY = 20_000
-
 
 @dataclass(frozen=True)
 class Running:
@@ -74,7 +71,7 @@ def sum_after(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """An order within keys. Those whose `key_hash` is in `hot` are cut wherever `stretch` changes."""
+    """An order within keys. The `hot` ones are cut wherever `stretch` changes."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -84,15 +81,14 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column) -> Timeline:
         """Measure the keys of `rows`. `stretch` must never decrease along `order`; it and the keys can't be null."""
-        return cls(keys, order, stretch, list(hot_keys(rows, keys, ROWS_PER_KEY)))
+        return cls(keys, order, stretch, list(hot_keys(rows, keys)))
 
     def add(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add one column per named measure. `rows` may be derived from the rows that were measured."""
         if not self.hot:
             return rows.withColumns({name: m.within(self.keys, self.order) for name, m in measures.items()})
-        is_hot = F.expr(f"_key IN ({', '.join(map(str, self.hot))})")
-        hashed = rows.withColumn("_key", key_hash(self.keys))
-        cut = hashed.withColumn("_stretch", F.when(is_hot, self.stretch).otherwise(0))
+        is_hot = is_among(self.keys, self.hot)
+        cut = rows.withColumn("_stretch", F.when(is_hot, self.stretch).otherwise(0))
         parts = [*self.keys, "_stretch"]
         summaries = [m.aggregate(m.value).alias(name) for name, m in measures.items()]
         totals = cut.where(is_hot).groupBy(*parts).agg(*summaries)

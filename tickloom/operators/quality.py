@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import utc_date
 from tickloom.functions.prices import is_finite, is_price, median_of_sorted, within_range
 from tickloom.operators import series
-from tickloom.operators.grouping import greatest_per_key
+from tickloom.operators.grouping import greatest_per_key, summarise_per_key
 from tickloom.schemas import BAR_COLUMNS, BAR_FIELDS, PRICE_FIELDS, WAREHOUSE_COLUMNS
 
 
@@ -48,6 +48,10 @@ def clean_bars(bars: DataFrame) -> DataFrame:
 
 def quality_report(bars: DataFrame) -> DataFrame:
     """Per symbol: how many rows are incomplete, impossible, misdated, repeated or in conflict."""
+    return summarise_per_key(bars, "symbol", _count_defects)
+
+
+def _count_defects(bars: DataFrame) -> DataFrame:
     dated = F.col("date").isNotNull() & F.col("timestamp").isNotNull()
     defects = {
         "incomplete": _incomplete(),

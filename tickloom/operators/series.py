@@ -1,8 +1,8 @@
 """A symbol's daily series, the starting point of all analysis.
 
-The warehouse may hold any number of rows for one symbol and day. They are reduced to one before anything
-is grouped by symbol alone. From then on a symbol has at most one row per calendar day, which is what
-makes plain windows and one-row-per-symbol arrays safe however skewed the warehouse is.
+The warehouse may hold any number of rows for one symbol and day. A series has one, so it is bounded by the
+calendar, which makes plain windows and one-row-per-symbol arrays safe however skewed the warehouse is. It
+comes partitioned by symbol and sorted by date: the analyses on top of it need no further shuffle or sort.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import clip, is_price
-from tickloom.operators.grouping import greatest_per_key
+from tickloom.operators.grouping import greatest_per_step, hot_keys
 from tickloom.schemas import BAR_FIELDS
 
 # Models limit returns to this size, so that one wrongly quoted price can't dominate a fit.
@@ -43,7 +43,8 @@ def usable_bars(bars: DataFrame) -> DataFrame:
 
 def daily_bars(bars: DataFrame, fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
     """Per symbol and date, the usable row that is greatest by `fields`."""
-    return greatest_per_key(usable_bars(bars).select("symbol", "date", *fields), ["symbol", "date"], fields)
+    usable = usable_bars(bars).select("symbol", "date", *fields)
+    return greatest_per_step(usable, "symbol", "date", fields, hot_keys(bars, ["symbol"]))
 
 
 def daily_closes(bars: DataFrame) -> DataFrame:
@@ -67,13 +68,6 @@ def clipped_return() -> Column:
     return clip(F.col("growth") - 1, RETURN_LIMIT)
 
 
-def across_all_cores(series: DataFrame) -> DataFrame:
-    """Partition by symbol into a fixed number of tasks, for work whose cost is out of proportion to its bytes."""
-    spark = series.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return series.repartition(tasks, "symbol")
-
-
 def as_vectors(series: DataFrame, value: Column) -> DataFrame:
     """One row per symbol with the arrays `days`, counted from 1970, and `values`, both in date order."""
     entry = F.struct(F.unix_date("date").alias("day"), value.alias("value"))

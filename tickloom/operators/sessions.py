@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.dates import is_time_zone, local_date
 from tickloom.functions.prices import is_price
-from tickloom.operators.grouping import greatest_per_key, with_computed
+from tickloom.operators.grouping import greatest_per_step, hot_keys, with_computed
 
 
 def _with_zone(bars: DataFrame, instruments: DataFrame, exchanges: DataFrame, how: str) -> DataFrame:
@@ -47,20 +47,24 @@ def _calendar(trading_days: DataFrame) -> DataFrame:
     )
 
 
-def _on_calendar(bars: DataFrame, instruments: DataFrame, exchanges: DataFrame, trading_days: DataFrame) -> DataFrame:
-    """The bars with a usable close that fall on a session of their exchange, with that calendar row."""
+def _covered_sessions(
+    bars: DataFrame, instruments: DataFrame, exchanges: DataFrame, trading_days: DataFrame, values: list[str]
+) -> DataFrame:
+    """Per symbol and session with a usable close: its calendar row and the greatest `values` among its bars."""
     zoned = _with_zone(bars.where(is_price("close")), instruments, exchanges, "inner")
     dated = with_computed(zoned, "trade_date", local_date("timestamp", F.col("time_zone")))
-    return dated.join(_calendar(trading_days), ["exchange_code", "trade_date"])
+    calendar = _calendar(trading_days)
+    on_calendar = dated.join(calendar, ["exchange_code", "trade_date"]).select("symbol", *calendar.columns, *values)
+    return greatest_per_step(on_calendar, "symbol", "session", values, hot_keys(bars, ["symbol"]))
 
 
 def missing_sessions(
     bars: DataFrame, instruments: DataFrame, exchanges: DataFrame, trading_days: DataFrame
 ) -> DataFrame:
     """The runs of sessions without a usable bar, between each symbol's first and last covered session."""
-    covered = _on_calendar(bars, instruments, exchanges, trading_days)
+    covered = _covered_sessions(bars, instruments, exchanges, trading_days, [])
     order = Window.partitionBy("symbol").orderBy("session")
-    gaps = covered.select("symbol", "session", "day_before", "day_after").distinct().select(
+    gaps = covered.select(
         "symbol",
         F.col("day_after").alias("gap_start"),
         F.lead("day_before").over(order).alias("gap_end"),
@@ -73,9 +77,10 @@ def fill_missing_sessions(
     bars: DataFrame, instruments: DataFrame, exchanges: DataFrame, trading_days: DataFrame
 ) -> DataFrame:
     """One row per symbol and session; a session without a bar repeats the last close with volume 0."""
-    key, values = ["symbol", "exchange_code", "session"], ["timestamp", "close", "volume"]
-    on_calendar = _on_calendar(bars, instruments, exchanges, trading_days)
-    covered = greatest_per_key(on_calendar.select(*key, *values, F.col("trade_date").alias("source_date")), key, values)
+    sessions = _covered_sessions(bars, instruments, exchanges, trading_days, ["timestamp", "close", "volume"])
+    covered = sessions.select(
+        "symbol", "exchange_code", "session", "close", "volume", F.col("trade_date").alias("source_date")
+    )
     next_covered = F.lead("session").over(Window.partitionBy("symbol").orderBy("session"))
     carried = covered.withColumn("until", F.coalesce(next_covered - 1, "session")).withColumn(
         "session", F.explode(F.sequence("session", "until"))
