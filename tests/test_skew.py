@@ -70,12 +70,15 @@ def test_ranks_across_ranges_with_many_ties(skewed, monkeypatch):
         "feed_delivery_report",
         "momentum_deciles",
         "prices_at_run_start",
+        "provider_gate",
         "redundant_snapshots",
         "snapshot_changes",
         "stream_gated_responses",
+        "watchlist_performance",
     ],
 )
-def test_with_keys_cut_into_stretches(spark, odd_dir, monkeypatch, name):
+def test_with_hot_keys_split(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(grouping, "_ROWS_PER_SALT", 3)
     monkeypatch.setattr(grouping, "ROWS_PER_KEY", 9)
     job = queries.available()[name]
     assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, sql_of(job)))
@@ -112,9 +115,10 @@ def test_analyses_of_single_symbols_shuffle_once(spark, sample_dir, name):
     assert physical_plan(queries.available()[name](spark, sample_dir)).count("Exchange") == 1
 
 
-def test_salted_join_equals_a_plain_join(spark, skewed):
+def test_salted_join_equals_a_plain_join(spark, skewed, monkeypatch):
+    monkeypatch.setattr(grouping, "_ROWS_PER_SALT", 20)
     lookup = frame(spark, "key string, name string", [("hot", "H"), ("cold 1", "C"), ("unused", "U")])
-    assert_same_rows(grouping.salted_join(skewed, lookup, "key", rows_per_salt=20), skewed.join(lookup, "key"))
+    assert_same_rows(grouping.salted_join(skewed, lookup, "key"), skewed.join(lookup, "key"))
 
 
 def test_top_movers_are_cut_before_the_shuffle(spark, sample_dir):

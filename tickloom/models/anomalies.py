@@ -72,23 +72,14 @@ def _learn_norms(bars: DataFrame) -> DataFrame:
     """Per symbol and date: the bar's surroundings, and its symbol's `<measure>_centre` and `<measure>_spread`."""
     per_symbol = Window.partitionBy("symbol")
     quartiles = {name: F.percentile_approx(value, _QUARTILES).over(per_symbol) for name, value in _measures().items()}
-    described = _surroundings(bars).withColumns(quartiles)
-    norms = checkpoint(
-        described.select(
-            "symbol",
-            "date",
-            "usual_close",
-            "usual_volume",
-            "stuck",
-            F.struct(*BAR_FIELDS).alias("kept"),
-            *[F.col(name)[1].alias(f"{name}_centre") for name in quartiles],
-            *[
-                ((F.col(name)[2] - F.col(name)[0]) / _NORMAL_QUARTILE_RANGE).alias(f"{name}_spread")
-                for name in quartiles
-            ],
-        )
+    centres = {f"{name}_centre": F.col(name)[1] for name in quartiles}
+    spreads = {f"{name}_spread": (F.col(name)[2] - F.col(name)[0]) / _NORMAL_QUARTILE_RANGE for name in quartiles}
+    described = (
+        _surroundings(bars)
+        .withColumns(quartiles)
+        .withColumns({"kept": F.struct(*BAR_FIELDS), **centres, **spreads})
     )
-    spreads = [f"{name}_spread" for name in quartiles]
+    norms = checkpoint(described.drop(*quartiles, *BAR_FIELDS))
     market = norms.agg(*[F.avg(clip(F.col(name), 1.0)).alias(name) for name in spreads]).first()
     floors = {name: max(_SPREAD_FLOOR * (market[name] or 0), _LEAST_SPREAD) for name in spreads}
     return norms.withColumns({name: F.greatest(name, F.lit(floor)) for name, floor in floors.items()})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import utc_date
@@ -53,19 +53,18 @@ def classify_sectors(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     patterns = materialize(_sector_patterns(moves.where(is_training)))
     subjects = moves.where(~is_training)
 
-    def product(left: str, right: str):
+    def product(left: str, right: str) -> Column:
         return F.sum(F.col(left) * F.col(right))
 
-    def beyond_market(left: str, right: str):
+    def beyond_market(left: str, right: str) -> Column:
         shared = F.try_divide(product(left, "market") * product(right, "market"), product("market", "market"))
         return product(left, right) - F.coalesce(shared, F.lit(0.0))
 
-    score = F.try_divide(
-        beyond_market("move", "excess"), F.sqrt(F.greatest(beyond_market("excess", "excess"), F.lit(0.0)))
-    )
+    pattern_size = F.sqrt(F.greatest(beyond_market("excess", "excess"), F.lit(0.0)))
+    score = F.try_divide(beyond_market("move", "excess"), pattern_size)
     scores = subjects.join(patterns, "day").groupBy("symbol", "candidate").agg(score.alias("score"))
     best = greatest_per_key(scores, ["symbol"], ["score", "candidate"])
-    # A symbol that shares no day with any training symbol gets the sector seen most.
+    # A symbol that shares no day with any training symbol gets the sector seen on most days.
     commonest = patterns.groupBy("candidate").count().orderBy(F.desc("count"), "candidate").first()
     predicted = F.coalesce("candidate", F.lit(commonest and commonest.candidate).cast("string"))
     symbols = subjects.select("symbol", "role", "sector").distinct()

@@ -33,9 +33,8 @@ def in_blocks(listed: DataFrame, block_size: int) -> DataFrame:
 def basket_performance(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Each list's daily growth as an equally weighted basket, and its level from a start of 100."""
     growths = series.as_vectors(series.returns(series.daily_closes(bars)), F.col("growth"))
-    held = salted_join(members(watchlists), growths, "symbol").select(
-        "list_id", F.inline(F.arrays_zip("days", "values"))
-    )
+    holdings = salted_join(members(watchlists), growths, "symbol")
+    held = holdings.select("list_id", F.inline(F.arrays_zip("days", "values")))
     daily = held.groupBy("list_id", F.date_from_unix_date("days").alias("date")).agg(
         F.count("*").alias("members"), F.avg("values").alias("growth")
     )
@@ -46,7 +45,8 @@ def basket_performance(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
 def _correlate_tile(tile: pa.Table, same_block: bool, at_least: float | None) -> pa.Table:
     returns = matrices.dense(tile, absent=np.nan)
     is_left = np.asarray(tile["is_left"])
-    left, right = np.flatnonzero(is_left), np.flatnonzero(is_left == same_block)
+    left = np.flatnonzero(is_left)
+    right = left if same_block else np.flatnonzero(~is_left)
     common_dates, correlation = matrices.correlations(returns[left], returns[right], MIN_COMMON_DATES)
     wanted = common_dates >= MIN_COMMON_DATES
     if at_least is not None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ ROWS_PER_KEY = 20_000
 
 _SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 _MAX_HOT_KEYS = 10_000
+_ROWS_PER_SALT = 2_000
+_MAX_SALTS = 100_000
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:
@@ -50,17 +52,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys)
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> dict[int, int]:
-    """The `key_hash` and row count of the keys with more than `min_rows` rows, by default `ROWS_PER_KEY`.
+    """The xxhash64 and row count of the keys with more than `min_rows` rows, by default `ROWS_PER_KEY`.
 
     This is a pass over the key columns alone. Only the `_MAX_HOT_KEYS` largest keys are returned; any other
     has less than one in that many rows.
     """
-    counts = rows.groupBy(key_hash(keys).alias("key")).count().where(F.col("count") > (min_rows or ROWS_PER_KEY))
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count().where(F.col("count") > (min_rows or ROWS_PER_KEY))
     return dict(counts.orderBy(F.desc("count"), "key").limit(_MAX_HOT_KEYS).collect())
 
 
@@ -94,21 +92,21 @@ def summarise_per_key(rows: DataFrame, key: str, summarise: Callable[[DataFrame]
     return summarise(rows.where(~is_hot).repartition(key)).unionByName(summarise(rows.where(is_hot)))
 
 
-def salted_join(many: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int = 2_000) -> DataFrame:
-    """Inner join of narrow rows with a lookup of wide rows, splitting keys that occur very often.
+def salted_join(many: DataFrame, lookup: DataFrame, key: str, hot: Mapping[int, int] | None = None) -> DataFrame:
+    """Inner join with a lookup of one row per key, dealing a frequent key's rows out over copies of its row.
 
-    Adaptive execution sees skew only in a join's input, not in what wide rows make of it. Here the rows
-    of a frequent key are dealt out over several copies of its lookup row.
+    This is for skew that adaptive execution leaves alone: that of a join's output when the lookup's rows
+    are wide, and that of a join whose partitioning the next step reuses. `hot` defaults to measuring `many`.
     """
-    hot = hot_keys(many, [key], rows_per_salt)
+    hot = hot_keys(many, [key], _ROWS_PER_SALT) if hot is None else hot
     if not hot:
         return many.join(lookup, key)
     # At most _MAX_HOT_KEYS rows.
     counts = F.broadcast(many.sparkSession.createDataFrame(list(hot.items()), "_key bigint, _rows bigint"))
-    salts = F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_salt)
+    salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(counts, key_hash([key]) == F.col("_key"), "left").select(*rows.columns, salt.alias("_salt"))
+        return rows.join(counts, F.xxhash64(key) == F.col("_key"), "left").select(*rows.columns, salt.alias("_salt"))
 
     dealt = salted(many, F.pmod(F.xxhash64(*many.columns), salts))
     return dealt.join(salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))), [key, "_salt"]).drop("_salt")

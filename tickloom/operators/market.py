@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import month_start
@@ -61,7 +61,7 @@ def momentum_deciles(bars: DataFrame) -> DataFrame:
     months = usable.groupBy("symbol", month_start("date").alias("month")).agg(last_close.alias("close"))
     order = Window.partitionBy("symbol").orderBy("month")
 
-    def close_after(offset: int):
+    def close_after(offset: int) -> Column:
         adjacent = F.lead("month", offset).over(order) == F.add_months("month", offset)
         return F.when(adjacent, F.lead("close", offset).over(order))
 
@@ -82,24 +82,24 @@ def benchmark_beta(bars: DataFrame, benchmark: str, min_pairs: int = 60) -> Data
     market = _returns(bars.where(is_benchmark)).select("date", F.col("daily_return").alias("market"))
     # One symbol's series has at most one row per calendar day, whatever the size of the warehouse.
     paired = _returns(bars.where(~is_benchmark)).join(F.broadcast(market), "date")
+
+    def variance_unless_constant(side: str) -> Column:
+        return F.when(F.max(side) > F.min(side), F.var_pop(side))
+
     moments = paired.groupBy("symbol").agg(
         F.count("*").alias("pairs"),
         F.covar_pop("daily_return", "market").alias("covariance"),
-        *[
-            aggregate
-            for side in ("daily_return", "market")
-            for aggregate in (
-                F.avg(side).alias(f"{side}_mean"),
-                F.when(F.max(side) > F.min(side), F.var_pop(side)).alias(f"{side}_variance"),
-            )
-        ],
+        F.avg("daily_return").alias("own_mean"),
+        F.avg("market").alias("market_mean"),
+        variance_unless_constant("daily_return").alias("own_variance"),
+        variance_unless_constant("market").alias("market_variance"),
     )
     beta = F.try_divide("covariance", "market_variance")
-    spread = F.sqrt(F.col("daily_return_variance") * F.col("market_variance"))
+    spread = F.sqrt(F.col("own_variance") * F.col("market_variance"))
     return moments.where(F.col("pairs") >= min_pairs).select(
         "symbol",
         "pairs",
         beta.alias("beta"),
-        (F.col("daily_return_mean") - beta * F.col("market_mean")).alias("alpha"),
+        (F.col("own_mean") - beta * F.col("market_mean")).alias("alpha"),
         F.try_divide("covariance", spread).alias("correlation"),
     )

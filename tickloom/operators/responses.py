@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import documents
 from tickloom.functions.dates import MICROS_PER_SECOND
-from tickloom.operators.grouping import greatest_per_key, spread, with_computed
+from tickloom.operators.grouping import greatest_per_key, hot_keys, salted_join, spread, with_computed
 
 PATIENCE_SECONDS = 300
 NEWEST = ("fetched_at", "response_id")
@@ -42,10 +42,9 @@ def gate_runs(runs: DataFrame, probes: DataFrame, patience_seconds: int = PATIEN
     used = F.when(F.col("ready").isNull(), F.unix_micros("probed_at") <= F.col("deadline")).otherwise(
         F.struct("probed_at", "probe_id") <= F.col("ready")
     )
+    distinct = probes.select("run_id", "probe_id", "probed_at").distinct()
     outcomes = (
-        probes.select("run_id", "probe_id", "probed_at")
-        .distinct()
-        .join(_waits(probes, patience_seconds), "run_id")
+        salted_join(distinct, _waits(probes, patience_seconds), "run_id", hot_keys(probes, ["run_id"]))
         .groupBy("run_id")
         .agg(F.min("ready.probed_at").alias("ready_at"), F.count_if(used).alias("probes_used"))
     )

@@ -53,9 +53,13 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
     return bars.select("snapshot_id", "quote_index", "position", "symbol", *BAR_COLUMNS)
 
 
+def document_struct() -> Column:
+    return F.struct("meta", "timestamp", "indicators")
+
+
 def document_text() -> Column:
     """A snapshot's document as one line of JSON that loses nothing."""
-    return to_json_line(F.struct("meta", "timestamp", "indicators"))
+    return to_json_line(document_struct())
 
 
 def snapshot_lines(snapshots: DataFrame) -> DataFrame:

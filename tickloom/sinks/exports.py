@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.grouping import with_computed
-from tickloom.operators.snapshots import snapshot_lines
+from tickloom.operators.grouping import spread, with_computed
+from tickloom.operators.snapshots import document_struct
 from tickloom.schemas import ARCHIVED_DOCUMENT
 
 _OPENING, _MIDDLE, _CLOSING = '{"snapshot_id":', ',"document":', "}"
@@ -14,8 +14,8 @@ _OPENING, _MIDDLE, _CLOSING = '{"snapshot_id":', ',"document":', "}"
 
 def export_snapshots(snapshots: DataFrame, folder: str) -> None:
     """Write all snapshots, valid or not, to a folder that must not exist yet."""
-    line = F.concat(F.lit(_OPENING), F.col("snapshot_id").cast("string"), F.lit(_MIDDLE), "document", F.lit(_CLOSING))
-    snapshot_lines(snapshots).select(line).write.text(folder)
+    documents = spread(snapshots).select("snapshot_id", document_struct().alias("document"))
+    documents.write.json(folder, ignoreNullFields=False)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

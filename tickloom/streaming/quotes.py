@@ -2,12 +2,12 @@
 
 Keeping the newest or the earliest of something gives the same answer however often a row is offered. Such
 tables serve as their own state: each batch is reduced and merged into the partitions that it touches. Only
-counting needs Spark's state store.
+counting needs Spark's state store, to drop repeated rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.dates import MICROS_PER_SECOND, time_slot, utc_date, week_start
@@ -124,44 +124,44 @@ class BreakoutAlerts(StreamingTable):
         return self.alerts.read()
 
 
+def _extent() -> list[Column]:
+    return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+
+
 class FeedSpells(StreamingTable):
     """Each symbol's spells of quoting without a pause of more than `gap_seconds`.
 
-    The stream keeps one piece per symbol and slot of that length, inside which no such pause fits. A late
+    The table holds one piece per symbol and slot of that length, inside which no such pause fits. A late
     update changes only its own piece, even if it bridges two spells; reading joins the pieces up.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, name: str, root: str, gap_seconds: int = 4 * 3_600) -> None:
         super().__init__(spark, name, root)
         self.gap_seconds = gap_seconds
         self.pieces = self._table(
-            "symbol string, slot bigint, first_at timestamp, last_at timestamp, updates bigint",
+            "symbol string, slot bigint, first_at timestamp, last_at timestamp, updates bigint, last_batch bigint",
             by_days(utc_date(F.col("slot") * gap_seconds), _DAYS_PER_PARTITION, ("symbol",)),
         )
 
     def prepare(self, updates: DataFrame) -> DataFrame:
-        distinct = updates.select("update_id", "symbol", "quoted_at").dropna().dropDuplicates(["update_id"])
-        slot = time_slot("quoted_at", self.gap_seconds).alias("slot")
-        return distinct.groupBy("symbol", slot).agg(
-            F.min("quoted_at").alias("first_at"), F.max("quoted_at").alias("last_at"), F.count("*").alias("updates")
-        )
+        return updates.select("update_id", "symbol", "quoted_at").dropna().dropDuplicates(["update_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.pieces.upsert(batch, ["symbol", "slot"])
+        def add_up(pieces: DataFrame) -> DataFrame:
+            # A stored piece that bears this batch's number has counted its updates already.
+            stored = F.sum(F.when(F.col("last_batch").isNotNull(), F.col("updates")))
+            updates = F.when(F.max("last_batch") >= batch_id, stored).otherwise(F.sum("updates"))
+            merged = pieces.groupBy("symbol", "slot").agg(*_extent(), updates.alias("updates"))
+            return merged.withColumn("last_batch", F.lit(batch_id))
+
+        arrived = batch.groupBy("symbol", time_slot("quoted_at", self.gap_seconds).alias("slot")).agg(
+            F.min("quoted_at").alias("first_at"), F.max("quoted_at").alias("last_at"), F.count("*").alias("updates")
+        )
+        self.pieces.merge(arrived.withColumn("last_batch", F.lit(None).cast("bigint")), add_up)
 
     def read(self) -> DataFrame:
         order = Window.partitionBy("symbol").orderBy("slot")
         pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(order))
         marked = self.pieces.read().withColumn("after_pause", pause > self.gap_seconds * MICROS_PER_SECOND)
-        return (
-            marked.withColumn("spell", F.count_if("after_pause").over(order))
-            .groupBy("symbol", "spell")
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                F.sum("updates").alias("updates"),
-            )
-            .drop("spell")
-        )
+        spells = marked.withColumn("spell", F.count_if("after_pause").over(order)).groupBy("symbol", "spell")
+        return spells.agg(*_extent(), F.sum("updates").alias("updates")).drop("spell")
