@@ -10,75 +10,124 @@ from tickloom.sources.tables import read_table, read_tables
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bar's daily and cumulative return."""
+    """Each bar's daily and cumulative return.
+
+    Returns run from one bar to the next, however many days lie between. Outliers are kept.
+    """
     return indicators.daily_returns(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars resampled into weekly and monthly ones."""
+    """Daily bars resampled into weekly and monthly ones.
+
+    Weeks start on Monday, and periods that are still open count. Missing values are passed over.
+    """
     return indicators.period_bars(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def rolling_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bar with moving averages, rolling volatility and relative volume."""
+    """Each bar with moving averages, rolling volatility and relative volume.
+
+    Spans count bars, not days, and a figure is null until its span is full. None depends on a later bar.
+    """
     return indicators.rolling_indicators(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bar with exponential averages and the relative strength index."""
+    """Each bar with exponential averages and the relative strength index.
+
+    The averages span 12 and 26 bars and start at the first close. The index spans 14 and starts on the 15th
+    bar.
+    """
     return indicators.smoothed_indicators(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a symbol's 20-bar average crossed its 50-bar one."""
+    """The days on which a symbol's 20-bar average crossed its 50-bar one.
+
+    Days on which the two are practically equal are passed over, so a symbol's crossings alternate.
+    """
     return indicators.moving_average_crossovers(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's worst fall from a peak, and when it recovered."""
+    """Each symbol's worst fall from a peak, and when it recovered.
+
+    The depth is a share of the peak. A symbol that never fell has 0 and no dates.
+    """
     return indicators.max_drawdown(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def symbol_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One dashboard line per symbol: last price, yearly range, typical volume and recent change."""
+    """One dashboard line per symbol: last price, yearly range, typical volume and recent change.
+
+    The year ends at the symbol's own last bar, so a stale symbol still gets a full line.
+    """
     return indicators.year_summary(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's five biggest gainers and losers on every exchange."""
+    """Each day's five biggest gainers and losers on every exchange.
+
+    Equal returns are ranked by symbol. Unchanged symbols and those without an exchange are on neither side.
+    """
     return market.top_movers(*read_tables(spark, data_dir, "warehouse_bars", "instruments"))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advancing and declining symbols per day, by sector and exchange and in total."""
+    """Advancing and declining symbols per day, by sector and exchange and in total.
+
+    It shows whether a move was broad or came from a few symbols. What the directory lacks counts as "unknown".
+    """
     return market.market_breadth(*read_tables(spark, data_dir, "warehouse_bars", "instruments"))
 
 
 def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All symbols ranked by monthly return, each with its return in the month after."""
+    """All symbols ranked by monthly return, each with its return in the month after.
+
+    Averaging `next_return` per decile shows whether winners kept winning. Decile 1 holds the worst.
+    """
     return market.momentum_deciles(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def benchmark_beta(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
-    """How strongly each symbol follows the benchmark index."""
+    """How strongly each symbol follows the benchmark index.
+
+    Beta and alpha are the slope and intercept of daily returns on the benchmark's, over at least 60 shared
+    days. Nothing is annualised.
+    """
     return market.benchmark_beta(read_table(spark, data_dir, "warehouse_bars"), benchmark)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month: the estimated distribution of daily returns across the whole market."""
+    """Per month: the estimated distribution of daily returns across the whole market.
+
+    The 1st and 99th percentiles show the tails. A quantile's rank is off by about 0.1 percent at most.
+    """
     return sketches.return_quantiles(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each watchlist tracked as an equally weighted basket that is rebalanced daily."""
+    """Each watchlist tracked as an equally weighted basket that is rebalanced daily.
+
+    Members without a bar on a day are left out of that day's mean.
+    """
     return baskets.basket_performance(*read_tables(spark, data_dir, "warehouse_bars", "watchlists"))
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of daily returns between symbols that are watched together."""
+    """The correlation of daily returns between symbols that are watched together.
+
+    It shows how little a list diversifies. A pair needs 60 shared days and appears once, however many lists
+    hold it.
+    """
     return baskets.basket_correlations(*read_tables(spark, data_dir, "warehouse_bars", "watchlists"))
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watched symbols grouped into clusters that move together, directly or through others."""
+    """Watched symbols grouped into clusters that move together, directly or through others.
+
+    List mates are linked at a correlation of 0.6 or more. A cluster is named after its least symbol, and a
+    symbol without links is its own.
+    """
     return baskets.correlation_clusters(*read_tables(spark, data_dir, "warehouse_bars", "watchlists"))

@@ -13,12 +13,18 @@ from tickloom.sources.tables import read_table, read_tables
 
 
 def flatten_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of every valid snapshot, traceable to their quote and position."""
+    """The bars of every valid snapshot, traceable to their quote and position.
+
+    Nothing is cleaned, and short arrays are padded with null, so an odd bar can be traced to its source.
+    """
     return snapshots.flatten_snapshots(read_table(spark, data_dir, "price_snapshots"))
 
 
 def serialize_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot exported as a line of JSON, read back and parsed again."""
+    """Every snapshot exported as a line of JSON, read back and parsed again.
+
+    Nulls, empty arrays and non-ASCII text all survive, so the export can stand in for the archive.
+    """
     folder = f"{Workspace(spark).root}/snapshots"
     export_snapshots(read_table(spark, data_dir, "price_snapshots"), folder)
     parsed = F.col("parsed")
@@ -33,17 +39,28 @@ def serialize_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_price_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's warehouse rows as parallel arrays, which are also stored as its raw document."""
+    """Each symbol's warehouse rows as parallel arrays, which are also stored as its raw document.
+
+    This restores a lost raw store, or serves a chart. Repeats and nulls keep their place, so flattening the
+    arrays gives back exactly the rows.
+    """
     return landing.restore_documents(read_table(spark, data_dir, "warehouse_bars"), Workspace(spark).store)
 
 
 def ragged_array_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes whose parallel arrays are missing or don't line up."""
+    """The quotes whose parallel arrays are missing or don't line up.
+
+    Flattening would pad these with nulls or drop them; `padded_cells` says how many nulls that would take.
+    """
     return snapshots.ragged_quotes(read_table(spark, data_dir, "price_snapshots"))
 
 
 def accumulate_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored daily history that keeps the days which have left the provider's trailing year."""
+    """A stored daily history that keeps the days which have left the provider's trailing year.
+
+    Each day comes from the most recently fetched valid snapshot that holds it, and `snapshots_seen` counts how
+    many did.
+    """
     workspace = Workspace(spark)
     return maintenance.accumulate_history(
         read_table(spark, data_dir, "price_snapshots"), workspace.table("history"), workspace.root
@@ -51,25 +68,44 @@ def accumulate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that each snapshot added, dropped or revised."""
+    """The bars that each snapshot added, dropped or revised.
+
+    Every valid snapshot is compared with its symbol's previous one, timestamp by timestamp in the first quote.
+    That turns daily copies of a whole year into a small change log.
+    """
     return snapshots.snapshot_changes(read_table(spark, data_dir, "price_snapshots"))
 
 
 def restated_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots in which the provider rescaled a symbol's whole history, as after a split."""
+    """The snapshots in which the provider rescaled a symbol's whole history, as after a split.
+
+    `factor` is the median of the old close over the new on at least 20 shared bars, and is reported once it is
+    more than 5 percent from 1. Bars stored before then no longer fit the new ones.
+    """
     return snapshots.restatements(snapshots.valid_snapshots(read_table(spark, data_dir, "price_snapshots")))
 
 
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One continuous series per symbol, with older days rescaled for every later restatement."""
+    """One continuous series per symbol, with older days rescaled for every later restatement.
+
+    Days that left the trailing year were last seen in older units; `adjustment` is what their prices were
+    divided by and their volume multiplied by.
+    """
     return snapshots.split_adjusted_history(read_table(spark, data_dir, "price_snapshots"))
 
 
 def redundant_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots that merely repeat the one before."""
+    """The snapshots that merely repeat the one before.
+
+    Their formatting, loading and storage can be saved. Only the arrays are compared, and each copy names the
+    first snapshot of its unbroken run.
+    """
     return snapshots.redundant_snapshots(read_table(spark, data_dir, "price_snapshots"))
 
 
 def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol: what a refresh from its newest snapshot would change in the warehouse."""
+    """Per symbol: what a refresh from its newest snapshot would change in the warehouse.
+
+    Bars are paired one to one on their six values, so a repeated row counts as a difference.
+    """
     return snapshots.reconcile(*read_tables(spark, data_dir, "price_snapshots", "warehouse_bars"))

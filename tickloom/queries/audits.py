@@ -15,7 +15,11 @@ CHECK_DAY = date(2025, 1, 31)
 
 
 def clean_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored table of one plausible bar per symbol and day. Unsound rows are quarantined with a reason."""
+    """A stored table of one plausible bar per symbol and day. Unsound rows are quarantined with a reason.
+
+    A row is sound if it is complete, its prices are positive, open and close lie within low and high, and
+    volume isn't negative. Of several sound rows the latest is kept.
+    """
     workspace = Workspace(spark)
     bars = read_table(spark, data_dir, "warehouse_bars")
     clean, _ = maintenance.publish_clean_bars(bars, workspace.table("clean_bars"), workspace.root)
@@ -23,45 +27,73 @@ def clean_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol: the nulls, repeats, impossible values and wrong dates that loading let through."""
+    """Per symbol: the nulls, repeats, impossible values and wrong dates that loading let through.
+
+    A row can count under several defects. `conflicting_dates` are days that have two different rows.
+    """
     return quality.quality_report(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def exchange_local_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bar's day in its exchange's time zone, and whether the stored date is another."""
+    """Each bar's day in its exchange's time zone, and whether the stored date is another.
+
+    Stored dates are UTC days, which is a day early for exchanges that open before midnight UTC. Symbols without
+    a known exchange stay in UTC.
+    """
     return sessions.exchange_local_dates(*read_tables(spark, data_dir, "warehouse_bars", "instruments", "exchanges"))
 
 
 def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of trading days for which a symbol has no usable bar, to be fetched again."""
+    """The stretches of trading days for which a symbol has no usable bar, to be fetched again.
+
+    Bars are placed by their timestamp in the exchange's time zone. Weekends and holidays are no gaps, nor is
+    the time before a symbol's first bar or after its last.
+    """
     return sessions.missing_sessions(
         *read_tables(spark, data_dir, "warehouse_bars", "instruments", "exchanges", "trading_days")
     )
 
 
 def fill_missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An unbroken series per symbol on its exchange's calendar, with the last close carried over gaps."""
+    """An unbroken series per symbol on its exchange's calendar, with the last close carried over gaps.
+
+    Filled sessions have volume 0 and name the `source_date` of their close. No value comes from the future.
+    """
     return sessions.fill_missing_sessions(
         *read_tables(spark, data_dir, "warehouse_bars", "instruments", "exchanges", "trading_days")
     )
 
 
 def stale_symbols(spark: SparkSession, data_dir: str, check_day: date = CHECK_DAY) -> DataFrame:
-    """The watched symbols whose data has fallen behind their exchange's calendar or was never loaded."""
+    """The watched symbols whose data has fallen behind their exchange's calendar or was never loaded.
+
+    A symbol is stale once it is more than two sessions behind on `check_day`. Those not listed on that day are
+    left out.
+    """
     tables = read_tables(spark, data_dir, "watchlists", "instruments", "trading_days", "warehouse_bars")
     return sessions.stale_symbols(*tables, check_day)
 
 
 def stuck_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a symbol's close never moved, a sign of a frozen feed or a halt."""
+    """The stretches in which a symbol's close never moved, a sign of a frozen feed or a halt.
+
+    A stretch has at least five bars, and is `ongoing` if it reaches the symbol's last one.
+    """
     return quality.stuck_prices(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closes that are far from their neighbours, such as prices in the wrong unit."""
+    """The closes that are far from their neighbours, such as prices in the wrong unit.
+
+    A close is flagged at over twice, or under half, the median of the five bars on either side.
+    """
     return quality.price_spikes(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def watchlist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hand-typed list entry checked against the symbol directory."""
+    """Each hand-typed list entry checked against the symbol directory.
+
+    The verdict is blank, unknown, delisted, misspelt or ok. An entry is misspelt if it is found only after
+    trimming spaces and changing to upper case. Fixing these saves requests that can't succeed.
+    """
     return quality.audit_watchlists(*read_tables(spark, data_dir, "watchlists", "instruments"))

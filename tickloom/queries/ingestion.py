@@ -21,7 +21,12 @@ BENCHMARK = "^ZQX"
 
 
 def multi_symbol_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily job for all symbols; returns the warehouse after each symbol's rows were replaced."""
+    """The daily job for all symbols; returns the warehouse after each symbol's rows were replaced.
+
+    Responses count only if their run found the provider up. Each symbol's newest valid document is stored,
+    formatted as CSV and loaded in place of that symbol's rows; all other rows stay, so a broken answer costs
+    one symbol a day and nothing more.
+    """
     probes, answers, bars = read_tables(spark, data_dir, "health_probes", "chart_responses", "warehouse_bars")
     workspace = Workspace(spark)
     loading.symbol_warehouse(spark, workspace.table("bars"), workspace.root).append(bars)
@@ -29,7 +34,11 @@ def multi_symbol_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_symbol_refresh(spark: SparkSession, data_dir: str, symbol: str = BENCHMARK) -> DataFrame:
-    """The daily job for one symbol; returns the seven-column table that its bars replaced whole."""
+    """The daily job for one symbol; returns the seven-column table that its bars replaced whole.
+
+    This is the layout for a dashboard on one instrument, which needs no symbol column. Without a valid answer
+    from a cleared run, the table stays as it was.
+    """
     probes, answers, bars = read_tables(spark, data_dir, "health_probes", "chart_responses", "warehouse_bars")
     workspace = Workspace(spark)
     SnapshotTable(spark, workspace.table("bars"), workspace.root, BAR).replace(bars)
@@ -37,12 +46,20 @@ def single_symbol_refresh(spark: SparkSession, data_dir: str, symbol: str = BENC
 
 
 def provider_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run: whether the provider was up within five minutes, so that fetching may start."""
+    """Per run: whether the provider was up within five minutes, so that fetching may start.
+
+    Patience runs from the run's first probe. `ready_at` is the first probe that found the provider up, and
+    `probes_used` counts the probes until then, or all timely ones if none did.
+    """
     return responses.gate_runs(*read_tables(spark, data_dir, "fetch_runs", "health_probes"))
 
 
 def fetch_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One stored answer or failure per watched symbol, with the recorded responses as the provider."""
+    """One stored answer or failure per watched symbol, with the recorded responses as the provider.
+
+    A symbol is requested once however many lists hold it, exactly as typed. One that the provider has no answer
+    for gets the error "no answer" instead of stopping the others.
+    """
     watchlists, recorded = read_tables(spark, data_dir, "watchlists", "chart_responses")
     return landing.fetch_charts(
         watchlists, Provider(BASE_URL, transport=RecordedTransport(recorded)), Workspace(spark).root
@@ -50,12 +67,20 @@ def fetch_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on every response. Those that aren't valid are quarantined with their body."""
+    """A verdict on every response. Those that aren't valid are quarantined with their body.
+
+    The verdict is the first that applies of no_body, not_json, no_result, no_symbol, bad_timestamps, no_quotes
+    and bad_quote, else valid. Without this check a document with a missing array would vanish in flattening.
+    """
     return landing.validate_responses(read_table(spark, data_dir, "chart_responses"), Workspace(spark).root)
 
 
 def land_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's newest document, stored whole and read back from the store."""
+    """Each symbol's newest document, stored whole and read back from the store.
+
+    Keeping the raw text, with fields that nothing reads yet, lets every later step be redone without fetching
+    again. A document needs only a symbol to be stored; responses without one are reported.
+    """
     store = Workspace(spark).store
     landing.land_responses(read_table(spark, data_dir, "chart_responses"), store)
     fields = F.from_json("document", "meta variant, timestamp variant")
@@ -67,7 +92,10 @@ def land_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of the bucket's raw documents, written as CSV per symbol and read back."""
+    """The bars of the bucket's raw documents, written as CSV per symbol and read back.
+
+    Bars are filed under the symbol of the document's folder. Invalid documents are reported and give no rows.
+    """
     store = Workspace(spark).store
     landing.import_documents(read_table(spark, data_dir, "bucket_objects"), store)
     formatting.format_store(store)
@@ -75,14 +103,22 @@ def format_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a restart does with each symbol of the bucket: skip it, format it or reject it."""
+    """What a restart does with each symbol of the bucket: skip it, format it or reject it.
+
+    A symbol is skipped if its output was marked finished no earlier than its document was stored, so a run that
+    stopped needn't start over. `bar_count` is given for the symbols formatted.
+    """
     store = Workspace(spark).store
     landing.import_bucket(read_table(spark, data_dir, "bucket_objects"), store)
     return formatting.format_store(store, skip_finished=True).drop("verdict")
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse after each symbol's rows were replaced by its CSV files in the bucket."""
+    """The warehouse after each symbol's rows were replaced by its CSV files in the bucket.
+
+    A symbol loads all or nothing: one bad line in any of its files keeps its old rows, and files without data
+    lines clear it. Symbols without files stay.
+    """
     objects, bars = read_tables(spark, data_dir, "bucket_objects", "warehouse_bars")
     workspace = Workspace(spark)
     landing.import_outputs(objects, workspace.store)
@@ -110,7 +146,11 @@ def load_database(
 
 
 def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse after it was rebuilt whole from each symbol's newest valid snapshot."""
+    """The warehouse after it was rebuilt whole from each symbol's newest valid snapshot.
+
+    Revised values win, and days and symbols that no newest snapshot holds drop out. Missed runs need no replay,
+    because every snapshot carries the whole trailing year.
+    """
     snapshots, bars = read_tables(spark, data_dir, "price_snapshots", "warehouse_bars")
     workspace = Workspace(spark)
     warehouse = SnapshotTable(spark, workspace.table("bars"), workspace.root, WAREHOUSE_BAR)
@@ -120,15 +160,27 @@ def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run: how many of its symbols were delivered, failed or never answered."""
+    """Per run: how many of its symbols were delivered, failed or never answered.
+
+    A symbol is delivered if any of the run's responses for it is valid, so retries make up for failures. A run
+    succeeded if all the symbols on its list were delivered.
+    """
     return responses.report_runs(*read_tables(spark, data_dir, "fetch_runs", "watchlists", "chart_responses"))
 
 
 def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field and type that the provider's documents have had, with its first and last appearance."""
+    """Every field and type that the provider's documents have had, with its first and last appearance.
+
+    Paths look like `indicators.quote[].close[]`. A new path or type is the early sign that the provider has
+    changed its format.
+    """
     return schema_drift.schema_drift(read_table(spark, data_dir, "chart_responses"))
 
 
 def resolve_symbol_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requested symbol followed through the provider's renames to its current one."""
+    """Each requested symbol followed through the provider's renames to its current one.
+
+    Documents are filed under the symbol that they name, so a renamed symbol's data ends up elsewhere than its
+    list says. Renames that run in a circle have no current symbol.
+    """
     return resolve_aliases(read_table(spark, data_dir, "chart_responses"))

@@ -25,51 +25,85 @@ def _report(quality: DataFrame, name: str) -> None:
 
 
 def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights under which each member of a watchlist adds the same share of its risk."""
+    """Weights under which each member of a watchlist adds the same share of its risk.
+
+    Calm symbols get more weight and turbulent ones less. Members need 60 returns, which are clipped to ±10
+    percent.
+    """
     return risk_parity.risk_parity_weights(*read_tables(spark, data_dir, "warehouse_bars", "watchlists"))
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three strongest common factors in all symbols' daily returns."""
+    """The three strongest common factors in all symbols' daily returns.
+
+    A factor is a weight per date; the first is usually the market as a whole. `explained_share` is its part of
+    all squared returns.
+    """
     return factors.return_factors(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def similar_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every symbol, five others whose daily returns look most alike."""
+    """For every symbol, five others whose daily returns look most alike.
+
+    These serve as peers, or as stand-ins for a symbol without data. In a large market the choice is
+    approximate, but each similarity is the pair's true cosine.
+    """
     return similarity.similar_symbols(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def volatility_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A GARCH(1,1) model per symbol, with its forecast of the next day's volatility."""
+    """A GARCH(1,1) model per symbol, with its forecast of the next day's volatility.
+
+    `alpha` is how strongly a move raises the next day's variance, and `beta` how long that lasts. Symbols need
+    100 returns.
+    """
     return volatility.fit_volatility(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Next-day volume forecasts from `cutoff` on, by a model fitted on the days before."""
+    """Next-day volume forecasts from `cutoff` on, by a model fitted on the days before.
+
+    Values are natural logarithms of volume. `baseline` repeats the previous day, and the errors of both are
+    reported.
+    """
     forecast = forecasts.forecast_volume(read_table(spark, data_dir, "warehouse_bars"), cutoff)
     _report(forecasts.volume_errors(forecast), "volume_forecast_errors")
     return forecast
 
 
 def large_move_risk(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """The chance of a move of over three percent on each day from `cutoff` on, learned from the days before."""
+    """The chance of a move of over three percent on each day from `cutoff` on, learned from the days before.
+
+    `large_move` is what happened. The area under the ROC curve and the calibration on those days are reported.
+    """
     forecast = forecasts.forecast_large_moves(read_table(spark, data_dir, "warehouse_bars"), cutoff)
     _report(forecasts.large_move_quality(forecast), "large_move_quality")
     return forecast
 
 
 def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sectors predicted from price moves, for equities without one and for held-out test equities."""
+    """Sectors predicted from price moves, for equities without one and for held-out test equities.
+
+    Only prices are used, never names. The accuracy on the test equities is reported, to show how far the
+    filled-in sectors can be trusted.
+    """
     predictions = checkpoint(sectors.classify_sectors(*read_tables(spark, data_dir, "warehouse_bars", "instruments")))
     _report(sectors.sector_accuracy(predictions), "sector_accuracy")
     return predictions
 
 
 def symbol_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Symbols in six segments of similar volatility, price level and trading volume."""
+    """Symbols in six segments of similar volatility, price level and trading volume.
+
+    Segments give thresholds and comparisons a peer group. They are numbered from the calmest.
+    """
     return segments.segment_symbols(read_table(spark, data_dir, "warehouse_bars"))
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every warehouse row with a score for how suspect it is, and the main reason."""
+    """Every warehouse row with a score for how suspect it is, and the main reason.
+
+    Reviewing from the highest score down finds impossible rows first, then wrong units and frozen or misdated
+    bars.
+    """
     return anomalies.score_bars(read_table(spark, data_dir, "warehouse_bars"))

@@ -17,42 +17,67 @@ def _new(spark: SparkSession, name: str) -> tuple[SparkSession, str, str]:
 
 
 def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A warehouse in which each newer valid response replaces its symbol's bars."""
+    """A warehouse in which each newer valid response replaces its symbol's bars.
+
+    An older response that arrives later displaces nothing. Invalid responses are quarantined.
+    """
     return LiveWarehouse(*_new(spark, "bars")).catch_up(stream_table(spark, data_dir, "chart_responses"))
 
 
 def stream_flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A log to which the bars of every valid response are appended exactly once."""
+    """A log to which the bars of every valid response are appended exactly once.
+
+    Unlike the warehouse it keeps what every response said. Invalid responses are quarantined with a reason.
+    """
     return BarLog(*_new(spark, "bar_log")).catch_up(stream_table(spark, data_dir, "chart_responses"))
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A board with each symbol's current bar and its change against the bar before."""
+    """A board with each symbol's current bar and its change against the bar before.
+
+    A correction to the bar before changes `change` too.
+    """
     return QuoteBoard(*_new(spark, "board")).catch_up(stream_table(spark, data_dir, "bar_updates"))
 
 
 def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly bars in which a revised daily bar replaces its earlier contribution."""
+    """Weekly bars in which a revised daily bar replaces its earlier contribution.
+
+    A superseded high or volume leaves no trace, which a running aggregate couldn't achieve.
+    """
     return WeeklyBars(*_new(spark, "weekly_bars")).catch_up(stream_table(spark, data_dir, "bar_updates"))
 
 
 def stream_breakout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per symbol, day and side when a live price leaves the warehouse's range of closes."""
+    """One alert per symbol, day and side when a live price leaves the warehouse's range of closes.
+
+    The alert is the breaking update that was issued first. Later corrections don't withdraw it.
+    """
     alerts = BreakoutAlerts(*_new(spark, "alerts"), read_table(spark, data_dir, "warehouse_bars"))
     return alerts.catch_up(stream_table(spark, data_dir, "bar_updates"))
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's feed cut into spells without a pause of more than four hours."""
+    """Each symbol's feed cut into spells without a pause of more than four hours.
+
+    The gaps between spells show when a symbol went quiet. A late update can join two spells into one.
+    """
     return FeedSpells(*_new(spark, "spells")).catch_up(stream_table(spark, data_dir, "bar_updates"))
 
 
 def stream_provider_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The provider's availability across all runs in sliding windows, with outages flagged."""
+    """The provider's availability across all runs in sliding windows, with outages flagged.
+
+    Windows last 15 minutes and start every 5. An outage is one with at least five probes, over 80 percent of
+    them down.
+    """
     return ProviderHealth(*_new(spark, "health")).catch_up(stream_table(spark, data_dir, "health_probes"))
 
 
 def stream_gated_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each response with the health check that cleared it, exposing fetches made without one."""
+    """Each response with the health check that cleared it, exposing fetches made without one.
+
+    A check clears the responses of its run for ten minutes, even if it is logged after them.
+    """
     responses, probes = (stream_table(spark, data_dir, name) for name in ("chart_responses", "health_probes"))
     return GatedResponses(*_new(spark, "gated_responses")).catch_up(responses, probes)

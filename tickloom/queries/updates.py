@@ -15,7 +15,11 @@ RUN_DAY = date(2025, 3, 31)
 
 
 def merge_bar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse after the feed's newest version of each bar was upserted."""
+    """The warehouse after the feed's newest version of each bar was upserted.
+
+    The version issued last wins, whenever it arrived, and replaces all rows of its symbol and day. Only the
+    months concerned are rewritten.
+    """
     bars, updates = read_tables(spark, data_dir, "warehouse_bars", "bar_updates")
     workspace = Workspace(spark)
     warehouse = maintenance.monthly_warehouse(spark, workspace.table("bars"), workspace.root)
@@ -25,7 +29,10 @@ def merge_bar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_old_bars(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
-    """Per symbol: the rows kept and archived once bars over a year old were moved to the archive."""
+    """Per symbol: the rows kept and archived once bars over a year old were moved to the archive.
+
+    Merging only ever adds days, so this keeps the warehouse at one trailing year. Rows without a date stay.
+    """
     workspace = Workspace(spark)
     warehouse = maintenance.monthly_warehouse(spark, workspace.table("bars"), workspace.root)
     archive = maintenance.monthly_warehouse(spark, workspace.table("archive"), workspace.root)
@@ -34,32 +41,56 @@ def expire_old_bars(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY)
 
 
 def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored table of every version of every bar, with the period in which it was current."""
+    """A stored table of every version of every bar, with the period in which it was current.
+
+    It answers what a bar looked like at any past moment. Updates that change no value make no version, and the
+    current version has no `valid_to`.
+    """
     workspace = Workspace(spark)
     versions = feed.version_history(read_table(spark, data_dir, "bar_updates"))
     return maintenance.publish(versions, workspace.table("versions"), workspace.root)
 
 
 def prices_at_run_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest price known for each watched symbol when each run started."""
+    """The latest price known for each watched symbol when each run started.
+
+    Only updates that had arrived by then count, so a backtest on it can't look ahead. The latest bar wins, not
+    the latest update, so a correction of an old bar displaces nothing.
+    """
     return feed.prices_at_run_start(*read_tables(spark, data_dir, "fetch_runs", "watchlists", "bar_updates"))
 
 
 def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day: how much of the feed came twice, late, out of order or as corrections."""
+    """Per day: how much of the feed came twice, late, out of order or as corrections.
+
+    An update is late if it took over an hour, out of order if a later one of its symbol arrived before it, and
+    a correction if it was issued a day or more after its session opened.
+    """
     return feed.delivery_report(read_table(spark, data_dir, "bar_updates"))
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and exchange: estimated quantiles of the time that updates take to arrive."""
+    """Per day and exchange: estimated quantiles of the time that updates take to arrive.
+
+    Delays are in seconds, and negative where the clocks disagree. A quantile's rank is off by about 0.1 percent
+    at most.
+    """
     return sketches.arrival_delay(*read_tables(spark, data_dir, "bar_updates", "instruments"))
 
 
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, week and month: the estimated number of distinct symbols and bars in the feed."""
+    """Per day, week and month: the estimated number of distinct symbols and bars in the feed.
+
+    Counts of up to 16,384 are exact, larger ones good to about one percent. A drop shows that part of the feed
+    is missing.
+    """
     return sketches.feed_coverage(read_table(spark, data_dir, "bar_updates"))
 
 
 def approx_busiest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per week: the symbols that dominate the feed, with estimated row counts."""
+    """Per week: the symbols that dominate the feed, with estimated row counts.
+
+    Every symbol with 0.2 percent of a week's rows is reported and none with under 0.1. These are the keys that
+    skew other jobs.
+    """
     return sketches.busiest_symbols(read_table(spark, data_dir, "bar_updates"))
