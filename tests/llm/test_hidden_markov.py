@@ -15,10 +15,10 @@ def test_likelihoods_and_expected_counts_equal_a_sum_over_all_paths():
     model = HiddenMarkovModel(draw.dirichlet([1] * 3), draw.dirichlet([1] * 3, 3), draw.dirichlet([1] * 4, 3))
     sequences, likelihoods, counts = [[2], [0, 3, 3, 1, 2], [1, 0, 1]], [], np.zeros((3, 8))
     for symbols in sequences:
-        paths = {
-            path: model.initial[path[0]] * model.transitions[path[:-1], path[1:]].prod() * model.emissions[path, symbols].prod()
-            for path in itertools.product(range(3), repeat=len(symbols))
-        }
+        paths = {}
+        for path in itertools.product(range(3), repeat=len(symbols)):
+            steps = model.transitions[path[:-1], path[1:]].prod()
+            paths[path] = model.initial[path[0]] * steps * model.emissions[path, symbols].prod()
         likelihoods.append(sum(paths.values()))
         for path, probability in paths.items():
             columns = [0, *(1 + state for state in path[1:]), *(4 + symbol for symbol in symbols)]
@@ -29,7 +29,8 @@ def test_likelihoods_and_expected_counts_equal_a_sum_over_all_paths():
 
 
 def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark):
-    texts = [prose(seed, 150, 40, "abc"[seed % 3]) + f" rare{seed % 50} own{seed}" for seed in range(200)] + ODD_TEXTS * 2
+    texts = [prose(seed, 150, 40, "abc"[seed % 3]) + f" rare{seed % 50} own{seed}" for seed in range(200)]
+    texts += ODD_TEXTS * 2
     docs = with_clashing_columns(documents(spark, texts))
     held_out = (F.col("doc_id") % 7 == 2) | (F.length("text") > 9_000)
     rows = sorted(score_documents(docs, held_out, Training(own_symbols=100, broadcast_words=130)).collect())
@@ -38,16 +39,16 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark):
     counts = Counter(token for row in rows if not row.held_out for token in tokens[row.doc_id])
     for row, own in zip(rows, tokens, strict=True):
         assert row[2:5] == (len(own), sum(token in counts for token in own), counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (counts.total() + len(counts) + 1)) for t in own))
+        smoothed = [(counts[token] + 1) / (row.train_tokens + len(counts) + 1) for token in own]
+        assert row.base_score == pytest.approx(sum(map(math.log10, smoothed)))
         assert -math.inf < row.score < 0
     assert all(row.score > 0.9 * row.base_score for row in rows[:200] if row.held_out)
 
 
 def test_one_state_is_the_unigram_model_wherever_the_counts_are_looked_up(spark):
     docs, never = documents(spark, [prose(seed, 400, 300) for seed in range(40)]), F.lit(None)
-    scores = [
-        sorted(score_documents(docs, never, Training(1, 20, 1, broadcast_words=words)).collect()) for words in (100, 1_000)
-    ]
+    trainings = [Training(states=1, own_symbols=20, iterations=1, broadcast_words=words) for words in (100, 1_000)]
+    scores = [sorted(score_documents(docs, never, training).collect()) for training in trainings]
     assert [row.score for row in scores[0]] == pytest.approx([row.score for row in scores[1]])
     assert [row.score for row in scores[0]] == pytest.approx([row.base_score for row in scores[0]], rel=0.01)
 

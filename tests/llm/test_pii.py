@@ -14,7 +14,8 @@ from tickloom.llm.pii import fit_pii_model
 from tickloom.llm.pii_examples import made_up_example, made_up_examples
 from tickloom.llm.pii_spans import KINDS, WORTH_SEARCHING, candidate_spans, passes_luhn, proven_spans
 
-FRAGMENTS = [*"@.-_+ ()09aé:", "a@b.c", "255.", "256", "1.2.3", "4111 1111 1111 1111", "+1 555", "0000", " at ", " dot "]
+FRAGMENTS = [*"@.-_+ ()09aé:", "a@b.c", "255.", "256", "1.2.3", "4111 1111 1111 1111", "+1 555", "0000"]
+FRAGMENTS += [" at ", " dot "]
 fragment_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 
 
@@ -33,7 +34,7 @@ def plainly_matched(text):
         (r"[0-9]([ -]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and passes_luhn(digits(value))),
         (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    matches = [(kind, match) for kind, rule in enumerate(rules) for match in re.finditer(rule[0], text) if rule[1](match[0])]
+    matches = [(kind, m) for kind, (rule, holds) in enumerate(rules) for m in re.finditer(rule, text) if holds(m[0])]
     return sorted((match.start(), kind, match.end()) for kind, match in matches)
 
 
@@ -46,7 +47,8 @@ def test_the_linear_patterns_equal_the_plain_ones_and_the_filter_hides_nothing(t
 
 def test_long_runs_take_linear_time():
     start = time.process_time()
-    for text in ("a" * 500_000 + "@", "7" * 500_000, "1." + "0" * 500_000 + ".1.1", "+1" + " " * 500_000, "a@" * 100_000):
+    size = 500_000
+    for text in ("a" * size + "@", "7" * size, "1." + "0" * size + ".1.1", "+1" + " " * size, "a@" * 100_000):
         proven_spans(text), list(candidate_spans(text))
     assert time.process_time() - start < 5
 

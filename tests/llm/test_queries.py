@@ -49,10 +49,12 @@ def test_digests(spark, tmp_path):
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
-    clean = [prose(seed, 100 + seed, prefix="word").translate(str.maketrans("0123456789", "aeioubdfgk")) for seed in range(60)]
+    letters = str.maketrans("0123456789", "aeioubdfgk")
+    clean = [prose(seed, 100 + seed, prefix="word").translate(letters) for seed in range(60)]
     junk = [f"BUY!! NOW!! {'###' * size} " * 40 for size in range(12)]
     # The address is made up.
-    texts = [*clean, *junk, clean[0], clean[1] + " again", f"{clean[2][:400]} jo@example.org {clean[3][:400]}", *ODD_TEXTS]
+    personal = f"{clean[2][:400]} jo@example.org {clean[3][:400]}"
+    texts = [*clean, *junk, clean[0], clean[1] + " again", personal, *ODD_TEXTS]
     rows = [(i, text, None, (None, "a", "b")[i % 3], text and len(text) or None) for i, text in enumerate(texts)]
     folder = data_folder(spark, tmp_path, documents=rows + rows[5:6], labels=[(i, int(i < 60)) for i in range(72)])
     docs = queries.read_table(spark, folder, "documents").selectExpr("*", "1 AS size", "2 AS key")

@@ -14,7 +14,8 @@ from tickloom.llm.packing import BestFit, Packing, Piece, pack_documents, pieces
 from tickloom.llm.token_counts import count_section_tokens, lines_of
 from tickloom.llm.tokens import Encoder, tokenizer_file
 
-FRAGMENTS = [*" \n\t\r.,!?':;aZ09é日😀\u00a0\u2003\u0085\x00", "  ", "'s", "'ll", " the", "<|endoftext|>", "...", "×"]
+FRAGMENTS = [*" \n\t\r.,!?':;aZ09é日😀\u00a0\u2003\u0085\x00", "  ", "'s", "'ll", " the"]
+FRAGMENTS += ["<|endoftext|>", "...", "×"]
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +31,8 @@ def test_encoding_by_chunks_equals_encoding_whole(encoder, texts):
     assert [ids.tolist() for ids in encoder.ids(pa.array(texts))] == [each.ids for each in whole]
     (spans,) = encoder.spans(pa.array(texts))
     shifts = np.cumsum([0, *map(len, texts)])
-    assert list(zip(spans.starts, spans.ends)) == [(a + s, b + s) for each, s in zip(whole, shifts) for a, b in each.offsets]
+    offsets = [(start + shift, end + shift) for each, shift in zip(whole, shifts) for start, end in each.offsets]
+    assert list(zip(spans.starts, spans.ends)) == offsets
 
 
 def attributed(tokenizer, parts, rule):
@@ -54,7 +56,8 @@ def test_sections_equal_a_token_by_token_count(spark, name, rule):
     cases = [["Inter", "", "nation", "al trade ", "news"], ["th", "e", None, " é", "日本😀"], ["t", "o"], [], None]
     cases += [[text, " end"] for text in ODD_TEXTS]
     docs = spark.createDataFrame(list(enumerate(cases)), "doc_id bigint, parts array<string>")
-    found = sorted(count_section_tokens(with_clashing_columns(docs), F.col("parts"), tokenizer_file(name), rule).collect())
+    counted = count_section_tokens(with_clashing_columns(docs), F.col("parts"), tokenizer_file(name), rule)
+    found = sorted(counted.collect())
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     expected = [[i, *row] for i, parts in enumerate(cases) for row in attributed(tokenizer, parts, rule)]
     assert np.array(found) == pytest.approx(np.array(expected))
@@ -81,13 +84,15 @@ def test_packing_round_trip(spark, byte_tokenizer, packing):
     rows = sequences.collect()
     assert len({row.sequence_id for row in rows}) == len(rows)
     for row in rows:
-        assert [p.offset for p in row.pieces] + [row.n_tokens] == np.cumsum([0, *(p.length for p in row.pieces)]).tolist()
-        assert row.padded_length == (row.n_tokens if row.n_tokens.bit_count() == 1 else packing.length) <= packing.length
-        assert np.frombuffer(row.tokens, "<u4")[row.n_tokens :].tolist() == [packing.pad_id] * (row.padded_length - row.n_tokens)
+        filled, lengths = row.n_tokens, [piece.length for piece in row.pieces]
+        assert [*(piece.offset for piece in row.pieces), filled] == np.cumsum([0, *lengths]).tolist()
+        assert filled <= row.padded_length == (filled if filled.bit_count() == 1 else packing.length) <= packing.length
+        assert np.frombuffer(row.tokens, "<u4")[filled:].tolist() == [packing.pad_id] * (row.padded_length - filled)
     assert sum(row.n_tokens for row in rows) > 0.985 * len(rows) * packing.length
 
     restored, tokenizer = defaultdict(list), Tokenizer.from_file(byte_tokenizer)
-    expected = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [packing.end_id] for i, t in enumerate(texts)}
+    encodings = [tokenizer.encode(text or "", add_special_tokens=False) for text in texts]
+    expected = {i: [*encoding.ids, packing.end_id] for i, encoding in enumerate(encodings)}
     for piece in sorted(pieces_of(sequences).collect()):
         assert (piece.start, piece.doc_tokens) == (len(restored[piece.doc_id]), len(expected[piece.doc_id]))
         restored[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()

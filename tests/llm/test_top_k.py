@@ -38,7 +38,8 @@ def test_a_common_weak_term_is_probed_and_not_traversed():
             return super()._postings(code)
 
     documents = [[(0, 1), (1, 50 + i)] if i < 10 else [(0, 1)] for i in range(1_000)]
-    found = Watched(np.arange(1_000), pa.array(documents, PAIRS)).search(np.arange(2), np.ones(2, int), np.ones(1_000, bool), 2)
+    shard = Watched(np.arange(1_000), pa.array(documents, PAIRS))
+    found = shard.search(np.arange(2), np.ones(2, int), np.ones(1_000, bool), 2)
     assert list(zip(*found)) == [(9, 60), (8, 59)]
     assert traversed == {1: 1}
 

@@ -62,10 +62,11 @@ def test_smoothing_equals_the_textbook_recursion(spark):
         for other, both in counts.items():
             if other[-len(gram) : -1] == gram[:-1] and both[side]:
                 following[other[-1]] += both[side]
-        shorter = probability(gram[1:], side)
-        return (following[gram[-1]] + len(following) * shorter) / (following.total() + len(following)) if following else shorter
+        shorter, kinds = probability(gram[1:], side), len(following)
+        return (following[gram[-1]] + kinds * shorter) / (following.total() + kinds) if kinds else shorter
 
-    table = spark.createDataFrame([(gram, *both) for gram, both in counts.items()], "gram binary, allow long, block long")
+    rows = [(gram, *both) for gram, both in counts.items()]
+    table = spark.createDataFrame(rows, "gram binary, allow bigint, block bigint")
     found = {bytes(gram): ratio for gram, ratio in url_filter._log_ratios(table, 2).collect()}
     assert found == pytest.approx({gram: math.log(probability(gram, 0) / probability(gram, 1)) for gram in counts})
 

@@ -224,7 +224,11 @@ def _train(sequences: DataFrame, masses: np.ndarray, training: Training) -> Hidd
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, training: Training = Training(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    held_out: Column,
+    training: Training = Training(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Train on the rows that aren't `held_out` and score all rows, each in full.
 
@@ -250,7 +254,8 @@ def score_documents(
             yield scored.append_column("log_symbols", pa.array(model.log10_likelihoods(symbols, lengths)))
 
     texts = encoded.withColumn("rare", F.size("rare"))
-    scored = texts.mapInArrow(likelihoods, f"{texts.drop('symbols').schema.toDDL()}, n_tokens bigint, log_symbols double")
+    passed_on = texts.drop("symbols").schema.toDDL()
+    scored = texts.mapInArrow(likelihoods, f"{passed_on}, n_tokens bigint, log_symbols double")
     found = encoded.select("row", F.explode("rare").alias("word")).join(lexicon.rare, "word")
     rare = found.groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     log_rare = F.coalesce("log_rare", F.lit(0.0))

@@ -50,9 +50,8 @@ def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFra
     per_weight, capped_before = 0.0, None
     while True:
         is_capped = weight * per_weight > cap
-        total, capped, taken, open_weight = sources.agg(
-            F.sum("source_size"), F.count_if(is_capped), F.sum(F.when(is_capped, cap)), F.sum(F.when(~is_capped, weight))
-        ).first()
+        sums = map(F.sum, ["source_size", F.when(is_capped, cap), F.when(~is_capped, weight)])
+        capped, total, taken, open_weight = sources.agg(F.count_if(is_capped), *sums).first()
         if capped == capped_before or not open_weight:
             return sources.withColumn("target", F.least(cap, weight * per_weight))
         per_weight, capped_before = max(per_weight, (share * total - (taken or 0)) / open_weight), capped

@@ -159,7 +159,11 @@ def _merge(leftovers: pa.Table, packing: Packing) -> pa.Table:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, packing: Packing = Packing(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str,
+    packing: Packing = Packing(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """One row per sequence: sequence_id, n_tokens, padded_length, tokens and the pieces that it is made of.
 
@@ -174,7 +178,8 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = BestFit(packing)
         ids = itertools.count((2 * TaskContext.get().partitionId()) << 32)
-        closed = (window for piece in _pieces(batches, Encoder(definition.value), packing) for window in windows.place(piece))
+        pieces = _pieces(batches, Encoder(definition.value), packing)
+        closed = (window for piece in pieces for window in windows.place(piece))
         for some in itertools.batched(closed, _SEQUENCES_PER_BATCH):
             yield _sequences(some, ids, packing, is_open=False)
         yield _sequences(windows.open, ids, packing, is_open=True)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.pii_spans import CUES, OTHER_CUES, iban_remainder, passes_luhn
+from tickloom.scratch import materialize
 
 # In a format, # is a digit, N a digit from 2 to 9, w a word, h a hexadecimal digit and U a capital letter.
 _PERSONAL = {
@@ -35,11 +36,12 @@ _ANNOUNCED = {
     "ssn": ("2##N#N###",),
 }
 _HARMLESS = (
-    "20##-0N-1#", "1#.0N.19##", "0N/1#/20##", "20##-0N-1# 1#:3#:0#", "$N,###,###.##", "N ### ###", "N#.######", "N######",
-    "N########", "N#########", "1############", "N###############", "978-#-###-#####-#", "N.#.####.#####", "19##-20##",
-    "19## 19## 20## 20##", "N# N# # N## N# N#", "hhhhhhhh-hhhh-hhhh-hhhh-hhhhhhhhhhhh", f'"{"h" * 40}"', "1#:3#:0#",
-    "w at w.com", "w at w.Uw", "w::w", "UU##UU######UUU", "N###-#####", "N#.###.###", "N#.####, -N#.####", "1##.N#.#.N#",
-    "w_#########", "/w/N#######/", "N## ### ###", "N##-####", "N.## N.## N.## N.##", "#### #### #### ####",
+    "20##-0N-1#", "1#.0N.19##", "0N/1#/20##", "20##-0N-1# 1#:3#:0#", "$N,###,###.##", "N ### ###", "N#.######",
+    "N######", "N########", "N#########", "1############", "N###############", "978-#-###-#####-#", "N.#.####.#####",
+    "19##-20##", "19## 19## 20## 20##", "N# N# # N## N# N#", "hhhhhhhh-hhhh-hhhh-hhhh-hhhhhhhhhhhh", f'"{"h" * 40}"',
+    "1#:3#:0#", "w at w.com", "w at w.Uw", "w::w", "UU##UU######UUU", "N###-#####", "N#.###.###", "N#.####, -N#.####",
+    "1##.N#.#.N#", "w_#########", "/w/N#######/", "N## ### ###", "N##-####", "N.## N.## N.## N.##",
+    "#### #### #### ####",
 )
 
 
@@ -91,8 +93,9 @@ def made_up_examples(spark: SparkSession, count: int = 12_000, seed: int = 0) ->
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-        schema = pa.schema([("text", pa.string()), ("spans", pa.list_(span))])
+        columns = pa.schema([("text", pa.string()), ("spans", pa.list_(span))])
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([made_up_example(n, seed) for n in batch["id"].to_pylist()], schema)
+            yield pa.RecordBatch.from_pylist([made_up_example(n, seed) for n in batch["id"].to_pylist()], columns)
 
-    return spark.range(count).mapInArrow(write, "text string, spans array<struct<kind: string, start: long, end: long>>")
+    schema = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
+    return materialize(spark.range(count).mapInArrow(write, schema))

@@ -32,7 +32,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # The second half of an address, also when it is spelled out as in "at example dot org".
 _LABEL = "[0-9A-Za-zÀ-ɏ-]+"
-_DOMAIN = rf"(?:@ ?|[\[(](?:at|AT)[\])] ?| (?:at|AT) ){_LABEL}(?:(?:\.| (?:dot|DOT) | ?[\[(](?:dot|DOT)[\])] ?){_LABEL})+"
+_AT = r"(?:@ ?|[\[(](?:at|AT)[\])] ?| (?:at|AT) )"
+_DOT = r"(?:\.| (?:dot|DOT) | ?[\[(](?:dot|DOT)[\])] ?)"
+_DOMAIN = f"{_AT}{_LABEL}(?:{_DOT}{_LABEL})+"
 _LOOSE_DOMAIN = re.compile(_DOMAIN)
 _MAILBOX = re.compile(r"([\w.%+'-]+) ?\Z")
 _DIGITS = re.compile(r"[0-9]+")

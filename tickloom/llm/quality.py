@@ -7,7 +7,6 @@ products per class, so it covers every labelled document.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -159,18 +158,13 @@ def fit_quality(
         rows = np.insert(document_statistics(texts), 0, 1, axis=1)
         return pa.ListArray.from_arrays(offsets_of(np.full(len(rows), width)).astype(np.int32), rows.ravel())
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, width, width))
-        for batch in batches:
-            rows, good = batch["row"].flatten().to_numpy().reshape(-1, width), batch["label"].to_numpy() == 1
-            sums += [rows[~good].T @ rows[~good], rows[good].T @ rows[good]]
-        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
-
     row = F.arrow_udf(measure, "array<double>")(text_of(text_column))
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     known = known.where(F.col("label").isin(0, 1)).distinct()
-    examples = docs.select(F.col(id_column).alias("id"), row.alias("row")).join(known, "id").select("row", "label")
-    moments = np.zeros(2 * width * width)
-    for cell, value in examples.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").sum("value").collect():
-        moments[cell] = value
-    return model_from_moments(moments.reshape(2, width, width), pooling, shrinkage)
+    examples = docs.select(F.col(id_column).alias("id"), row.alias("row")).join(known, "id")
+    factors = examples.select("label", "row", F.posexplode("row").alias("index", "factor"))
+    sums = factors.groupBy("label", "index").agg(*[F.sum(F.col("factor") * F.col("row")[j]) for j in range(width)])
+    moments = np.zeros((2, width, width))
+    for label, index, *products in sums.collect():
+        moments[label, index] = products
+    return model_from_moments(moments, pooling, shrinkage)

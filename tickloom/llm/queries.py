@@ -108,7 +108,8 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = packing.pieces_of(packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER)))
+    docs = read_table(spark, data_dir, "documents")
+    pieces = packing.pieces_of(packing.pack_documents(docs, tokenizer_file(TOKENIZER)))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 

@@ -96,7 +96,7 @@ def count_section_tokens(
                     yield _count(rows["doc_id"], rows["sections"], spans, rule)
                     row += spans.texts
 
-    parts = docs.select(F.col(id_column).alias("doc_id"), F.transform(sections, lambda part: text_of(part)).alias("parts"))
+    parts = docs.select(id_column, F.transform(sections, lambda part: text_of(part))).toDF("doc_id", "parts")
     filled = F.when(F.size("parts") > 0, F.col("parts")).otherwise(F.array(F.lit("")))
     schema = f"doc_id {parts.schema['doc_id'].dataType.simpleString()}, {_COLUMNS}, doc_tokens bigint"
     return parts.select("doc_id", filled.alias("sections")).mapInArrow(count, schema)

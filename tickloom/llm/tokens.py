@@ -68,6 +68,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and the library would otherwise start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -98,7 +100,8 @@ class Encoder:
             calls = list(itertools.batched(chunks[start:stop].cast(pa.string()).to_pylist(), _CHUNKS_PER_CALL))
             encodings = self.tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.fromiter(itertools.chain.from_iterable(each.ids for each in encodings), np.uint32))
-            counts.append(np.diff(np.searchsorted(offsets_of(self.token_bytes[ids[-1]]), offsets_of(sizes[start:stop]))))
+            token_offsets = offsets_of(self.token_bytes[ids[-1]])
+            counts.append(np.diff(np.searchsorted(token_offsets, offsets_of(sizes[start:stop]))))
         return np.concatenate(ids), offsets_of(np.concatenate(counts))
 
     def _encode_bytes(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -115,6 +118,7 @@ class Encoder:
             first_chunks.append(np.searchsorted(cuts, bounds))
         coded = pa.chunked_array(chunked, pa.binary()).dictionary_encode().combine_chunks()
         del chunked
+        pa.default_memory_pool().release_unused()
         known_ids, known_offsets = self._encode_chunks(coded.dictionary)
         codes = np.split(coded.indices.to_numpy(), np.cumsum([firsts[-1] for firsts in first_chunks], dtype=int))
         for (start, stop), firsts, own in zip(runs, first_chunks, codes):

@@ -37,7 +37,8 @@ class Rule(NamedTuple):
 
 def host_of(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case. Empty if there is none."""
-    return F.translate(F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 1), F.lit("")), _UPPER_CASE, _UPPER_CASE.lower())
+    host = F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 1), F.lit(""))
+    return F.translate(host, _UPPER_CASE, _UPPER_CASE.lower())
 
 
 def path_of(url: Column) -> Column:
