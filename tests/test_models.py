@@ -85,10 +85,10 @@ def test_risk_parity_equalises_contributions(spark, block_size):
         np.testing.assert_allclose(contributions, contributions.mean(), rtol=1e-9)
 
 
-@pytest.mark.parametrize("exact_up_to_days", [1_024, 10])
-def test_factors_are_the_singular_vectors(spark, exact_up_to_days):
-    rows = market(symbols=90)
-    found = factors.return_factors(frame(spark, "warehouse_bars", rows), exact_up_to_days=exact_up_to_days).toPandas()
+@pytest.mark.parametrize("symbols", [12, 90])
+def test_factors_are_the_singular_vectors(spark, symbols):
+    rows = market(symbols)
+    found = factors.return_factors(frame(spark, "warehouse_bars", rows)).toPandas()
 
     returns = return_matrix(rows).fillna(0)
     _, strengths, vectors = np.linalg.svd(returns.to_numpy())

@@ -36,21 +36,18 @@ def _gram_times(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray) ->
     return sums[:-1].reshape(basis.shape), sums[-1]
 
 
-def return_factors(bars: DataFrame, factors: int = 3, exact_up_to_days: int = 1_024) -> DataFrame:
+def return_factors(bars: DataFrame, factors: int = 3) -> DataFrame:
     """The leading right singular vectors of the symbols-by-dates matrix X of clipped returns.
 
-    X is never assembled. Up to `exact_up_to_days` dates, one pass sums the whole of XᵀX; for a longer
-    calendar, subspace iteration multiplies it by a narrow basis until the factors have settled.
+    Neither X nor XᵀX is ever assembled: subspace iteration multiplies them by a narrow basis, one pass over the
+    symbols at a time, until the factors have settled.
     """
     spark = bars.sparkSession
     vectors = checkpoint(series.return_vectors(series.daily_closes(bars)))
     calendar = series.calendar_of(vectors)
     if not calendar.size:
         return spark.createDataFrame([], _COLUMNS)
-    if calendar.size <= exact_up_to_days:
-        basis = np.eye(calendar.size)
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).normal(size=(calendar.size, factors + _SUBSPACE_WIDTH)))[0]
+    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(calendar.size, factors + _SUBSPACE_WIDTH)))[0]
     for _ in range(_MAX_PASSES):
         product, sum_of_squares = _gram_times(vectors, calendar, basis)
         strengths, rotation = np.linalg.eigh(basis.T @ product)

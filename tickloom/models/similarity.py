@@ -1,15 +1,17 @@
 """Each symbol's nearest neighbours by the cosine of daily returns, without comparing all pairs.
 
 A pass sorts the symbols by which of some random pivot symbols they resemble most (a permutation prefix,
-after Esuli 2009) and cuts that order into cells of fixed size. Each symbol is compared with its own cell
-and with the symbols that were most often chosen so far. A sample is searched exactly, and passes go on
-until the neighbours found for that sample are nearly as good.
+after Esuli 2009) and cuts that order into cells of fixed size. Each symbol is compared with its own cell,
+with the symbols that were most often chosen so far and with the next page of the market. A sample is searched
+exactly, and passes go on until the neighbours found for that sample are nearly as good. At worst that takes as
+many passes as the market has pages, and then the result is exact.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -82,11 +84,11 @@ def _in_prefix_order(vectors: DataFrame, pivots: Broadcast, tasks: int, cell_siz
     return vectors.mapInArrow(add_prefix, _KEYED_VECTOR).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
-def _search_cells(vectors: DataFrame, extra: Broadcast | None, count: int, cell_size: int) -> DataFrame:
+def _search_cells(vectors: DataFrame, extras: Sequence[Broadcast], count: int, cell_size: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in matrices.in_runs(batches, cell_size):
             yield from _nearest(cell, cell, count)
-            if extra is not None:
+            for extra in extras:
                 yield from _nearest(cell, extra.value, count)
 
     return vectors.mapInArrow(search, _PAIR)
@@ -101,34 +103,28 @@ def _best_possible(vectors: DataFrame, queries: Broadcast, count: int, cell_size
 
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity")))
     ranked = vectors.mapInArrow(search, _PAIR).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= count).agg(F.sum("similarity")).first()[0]
+    return ranked.where(F.col("rank") <= count).agg(F.sum("similarity")).first()[0] or 0.0
 
 
-def similar_symbols(
-    bars: DataFrame, count: int = 5, shortfall: float = 0.04, cell_size: int = 1_024, max_passes: int = 40
-) -> DataFrame:
+def similar_symbols(bars: DataFrame, count: int = 5, shortfall: float = 0.04, cell_size: int = 1_024) -> DataFrame:
     """`count` neighbours per symbol, ranked, each with its true similarity.
 
-    On the audited sample, the sum of similarities is within `shortfall` of the best possible. A market that
-    makes up only one cell is searched exactly.
+    On the audited sample, the sum of similarities is within `shortfall` of the best possible.
     """
     vectors = checkpoint(series.return_vectors(series.daily_closes(bars)).where(series.ever_moves()))
-    cells = vectors.count() // cell_size
-    if cells < 2:
-        return _best(_search_cells(vectors.repartition(1), None, count, cell_size), count)
-
-    tasks = max(min(cells, bars.sparkSession.sparkContext.defaultParallelism), cells // _CELLS_PER_TASK)
+    symbols = vectors.count()
+    tasks = max(bars.sparkSession.sparkContext.defaultParallelism, symbols // cell_size // _CELLS_PER_TASK)
     audited = _sample(vectors, _AUDITED_SYMBOLS, seed=0)
     is_audited = F.col("symbol").isin(audited.value["symbol"].to_pylist())
     target = _best_possible(vectors, audited, count, cell_size)
-    found = None
-    for number in range(1, max_passes + 1):
-        pivots = _sample(vectors, _PIVOTS, seed=number)
-        extra = pivots if found is None else _most_chosen(vectors, found, cell_size)
-        pairs = _search_cells(_in_prefix_order(vectors, pivots, tasks, cell_size), extra, count, cell_size)
+    found, unpaged = None, vectors
+    for number in itertools.count(1):
+        pivots, page = _sample(vectors, _PIVOTS, seed=number), _share(unpaged.orderBy("symbol"), cell_size)
+        extras = [page] if found is None else [page, _most_chosen(vectors, found, cell_size)]
+        pairs = _search_cells(_in_prefix_order(vectors, pivots, tasks, cell_size), extras, count, cell_size)
         found = checkpoint(_best(pairs if found is None else pairs.unionByName(found.drop("rank")), count))
-        reached = found.where(is_audited).agg(F.sum("similarity")).first()[0]
+        reached = found.where(is_audited).agg(F.sum("similarity")).first()[0] or 0.0
         log.info("Pass %d reached a similarity of %.2f out of %.2f on the audited symbols", number, reached, target)
-        if target - reached <= shortfall * abs(target):
+        if target - reached <= shortfall * abs(target) or number * cell_size >= symbols:
             return found
-    raise RuntimeError(f"The neighbours are not within {shortfall:.0%} of the best after {max_passes} passes")
+        unpaged = vectors.where(F.col("symbol") > page.value["symbol"][-1].as_py())
