@@ -22,13 +22,15 @@ from tickloom.operators import ordered
 from tickloom.operators.flatten import expand_quotes, explode_quotes, flatten_documents
 from tickloom.operators.grouping import greatest_per_key, spread, with_computed
 from tickloom.operators.responses import is_valid
+from tickloom.operators.units import in_common_units
 from tickloom.schemas import BAR_COLUMNS, BAR_FIELDS, PRICE_FIELDS, QUOTE_FIELDS
 from tickloom.scratch import checkpoint, materialize
 
 FETCH_ORDER = ("fetched_at", "snapshot_id")
 
 _STRETCH_SECONDS = 600
-_FEWEST_BARS_TO_LINK = 5
+# Closes that differ by less than this share were corrected, not restated.
+_RESTATEMENT_TOLERANCE = 0.05
 
 
 def judge_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -162,7 +164,7 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def restatements(valid: DataFrame, min_shared_bars: int = 20, tolerance: float = 0.05) -> DataFrame:
+def restatements(valid: DataFrame, min_shared_bars: int = 20, tolerance: float = _RESTATEMENT_TOLERANCE) -> DataFrame:
     """The snapshots whose closes are those of the one before, divided by a common `factor`."""
 
     def ratio(bar: Column) -> Column:
@@ -182,16 +184,34 @@ def restatements(valid: DataFrame, min_shared_bars: int = 20, tolerance: float =
     return factors.where((F.col("shared_bars") >= min_shared_bars) & rescaled)
 
 
+def _links_to_previous(rows: DataFrame, keys: Sequence[str], close: Column) -> DataFrame:
+    """(older, newer, ratio) for each row that has an earlier one of the same key, with the ratio of their closes."""
+    snapshot = F.struct(*FETCH_ORDER)
+    before = ordered.previous(F.struct(snapshot.alias("snapshot"), close.alias("close")))
+    paired = ordered.with_running(rows, keys, FETCH_ORDER, time_slot("fetched_at", _STRETCH_SECONDS), before=before)
+    return paired.dropna(subset=["before"]).select(
+        F.col("before.snapshot").alias("older"), snapshot.alias("newer"), (F.col("before.close") / close).alias("ratio")
+    )
+
+
 def _adjustments(valid: DataFrame) -> DataFrame:
-    """For the snapshots that were restated later: the product of those restatements' factors."""
-    closes = F.get("indicators.quote", 0)["close"]
-    usable = F.filter(closes, lambda close, index: is_price(close) & F.get("timestamp", index).isNotNull())
-    # Snapshots with hardly any prices are passed over, so that they don't hide a restatement.
-    steps = restatements(valid.where(F.size(usable) >= _FEWEST_BARS_TO_LINK), _FEWEST_BARS_TO_LINK)
-    factors = steps.select("snapshot_id", "factor")
-    ids = materialize(valid.select("symbol", *FETCH_ORDER).join(factors, "snapshot_id", "left"))
-    summed = _fetch_order(ids).add(ids, later=ordered.sum_after(F.log("factor")))
-    return summed.where(F.col("later") != 0).select("snapshot_id", F.exp("later").alias("adjustment"))
+    """Per snapshot, what its prices must be divided by to be in the units of its symbol's newest one.
+
+    Every close is compared with the next one fetched for the same bar, and two snapshots' factor is the median
+    of their ratios. So a snapshot with few prices gets its own factor and hides nothing from the others. Only
+    where no chain of shared bars leads on is a snapshot taken to be in the units of the one after it.
+    """
+    bars = spread(valid).select("symbol", *FETCH_ORDER, F.inline(_distinct_bars(["close"], lambda second: second)))
+    closes = materialize(bars.where(is_price("close")).drop("position"))
+    median = F.median("ratio")
+    factor = F.when(F.abs(median - 1) > _RESTATEMENT_TOLERANCE, median).otherwise(1.0)
+    ratios = _links_to_previous(closes, ["symbol", "timestamp"], F.col("close"))
+    measured = ratios.groupBy("older", "newer").agg(factor.alias("factor"), F.count("*").alias("support"))
+    ids = materialize(valid.select("symbol", *FETCH_ORDER))
+    in_order = _links_to_previous(ids, ["symbol"], F.lit(1.0))
+    assumed = in_order.select("older", "newer", F.col("ratio").alias("factor"), F.lit(0).alias("support"))
+    units = in_common_units(ids.select(F.struct(*FETCH_ORDER).alias("node")), measured, assumed)
+    return units.select("node.snapshot_id", F.col("factor").alias("adjustment"))
 
 
 def split_adjusted_history(snapshots: DataFrame) -> DataFrame:
@@ -201,7 +221,7 @@ def split_adjusted_history(snapshots: DataFrame) -> DataFrame:
     multiplied, by `adjustment`: the product of the factors of all later restatements.
     """
     valid = valid_snapshots(snapshots)
-    adjusted = valid.join(materialize(_adjustments(valid)), "snapshot_id", "left").fillna({"adjustment": 1.0})
+    adjusted = valid.join(materialize(_adjustments(valid)), "snapshot_id")
     adjustment, volume = F.col("adjustment"), F.col("volume")
     return merge_days(dated_bars(adjusted)).select(
         "symbol",
