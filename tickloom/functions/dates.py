@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import zoneinfo
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
@@ -65,9 +64,12 @@ def period_starts(day: Column | str, *periods: str) -> Column:
 
 @cache
 def _zone_names() -> str:
-    return ",".join(sorted(zoneinfo.available_timezones() - {"Factory", "localtime"}))
+    java = SparkSession.active()._jvm.java
+    known = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
+    # Java adds zones of its own under SystemV, and has three of the database's zones only as abbreviations.
+    return ",".join(sorted({name for name in known if not name.startswith("SystemV/")} | {"EST", "HST", "MST"}))
 
 
 def is_time_zone(name: Column | str) -> Column:
-    """Whether a name is in the IANA time zone database."""
+    """Whether a name is in the IANA time zone database as the JVM, which does the converting, knows it."""
     return F.array_contains(F.split(F.lit(_zone_names()), ","), _column(name))

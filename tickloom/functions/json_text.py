@@ -16,6 +16,9 @@ CORRUPT_RECORD = "_corrupt_record"
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _FENCE = "tickloom_end_of_text"
+_NUMBER_MARK = "tickloom_number:"
+# Whatever precedes the next number outside of strings, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _SURROGATE_PAIR = r"\\uD[89AB]\w\w\\uD[C-F]\w\w"
 
 
@@ -71,8 +74,14 @@ def extract_text(text: Column, path: str) -> Column:
         has_pairs = printed.contains("\\uD")
         return F.when(has_pairs, F.array_join(F.transform(tokens, unescape), "")).otherwise(printed)
 
-    # get_json_object prints characters beyond U+FFFF as escaped surrogate pairs.
-    return let(F.get_json_object(text, path), unescape_pairs)
+    def keep_numbers(printed: Column) -> Column:
+        quoted = F.get_json_object(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"'), path)
+        as_written = F.regexp_replace(quoted, f'"{_NUMBER_MARK}([0-9.eE+-]+)"', "$1")
+        return F.when(printed.contains('Infinity"'), as_written).otherwise(printed)
+
+    # get_json_object prints numbers beyond the range of doubles as the string "Infinity", and characters beyond
+    # U+FFFF as escaped surrogate pairs.
+    return let(let(F.get_json_object(text, path), keep_numbers), unescape_pairs)
 
 
 def to_json_line(value: Column) -> Column:

@@ -2,79 +2,80 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.grouping import spread
+from tickloom.functions.documents import FIRST_RESULT
+from tickloom.functions.json_text import let, parse_variant
+from tickloom.operators.grouping import spread, with_computed
+from tickloom.scratch import checkpoint
+from tickloom.session import temporary_settings
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    type(None): "null",
-    int: "number",
-    float: "number",
-}
-_SHAPE = pa.list_(pa.struct([("path", pa.string()), ("json_type", pa.string())]))
+_RESPONSE = ("response_id", "fetched_at")
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def _members(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string, variant>")
 
 
-def _first_result(body: str | None) -> dict:
-    try:
-        # Only types matter, so numbers are not converted.
-        results = json.loads(body, parse_constant=_refuse_constant, parse_float=len)["chart"]["result"]
-    except (ValueError, TypeError, KeyError, RecursionError):
-        return {}
-    return results[0] if isinstance(results, list) and results and isinstance(results[0], dict) else {}
+def _entries(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "array<variant>")
 
 
-def document_shape(document: dict) -> list[tuple[str, str]]:
-    """Every distinct (path, JSON type) below a document."""
-    found = set()
-    pending = list(document.items())
-    while pending:
-        path, value = pending.pop()
-        found.add((path, _JSON_TYPES[type(value)]))
-        if isinstance(value, dict):
-            pending.extend((f"{path}.{name}", member) for name, member in value.items())
-        elif isinstance(value, list):
-            kinds = set(map(type, value))
-            found.update((f"{path}[]", _JSON_TYPES[kind]) for kind in kinds)
-            if kinds & {dict, list}:
-                pending.extend((f"{path}[]", entry) for entry in value if isinstance(entry, (dict, list)))
-    return sorted({(path.encode(errors="replace").decode(), kind) for path, kind in found})
+def _json_type(value: Column) -> Column:
+    def named(kind: Column) -> Column:
+        return (
+            F.when(kind.startswith("OBJECT"), "object")
+            .when(kind.startswith("ARRAY"), "array")
+            .when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+            .when(kind.isNull() | (kind == "VOID"), "null")
+            .otherwise("number")
+        )
+
+    return let(F.schema_of_variant(value), named)
+
+
+def _level_below(containers: DataFrame) -> DataFrame:
+    """The values right inside objects and arrays, with `path` and `json_type`; `value` only if it nests further.
+
+    An array's plain entries are reduced to one per type within its row.
+    """
+    path, value = F.col("path"), F.col("value")
+
+    def child(place: Column, inner: Column) -> Column:
+        def described(kind: Column) -> Column:
+            nested = F.when(kind.isin("object", "array"), inner)
+            return F.struct(place.alias("path"), kind.alias("json_type"), nested.alias("value"))
+
+        return let(_json_type(inner), described)
 
+    def without_repeats(entries: Column) -> Column:
+        plain = F.array_distinct(F.filter(entries, lambda entry: entry["value"].isNull())["json_type"])
+        once = F.transform(plain, lambda kind: entries[(F.array_position(entries["json_type"], kind) - 1).cast("int")])
+        return F.concat(once, F.filter(entries, lambda entry: entry["value"].isNotNull()))
 
-def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        shapes = [document_shape(_first_result(body.as_py())) for body in batch["body"]]
-        yield batch.drop_columns("body").append_column("shape", pa.array(shapes, _SHAPE))
+    members = F.transform(F.map_entries(_members(value)), lambda m: child(F.concat_ws(".", path, m["key"]), m["value"]))
+    entries = F.transform(_entries(value), lambda entry: child(F.concat(path, F.lit("[]")), entry))
+    return containers.select(*_RESPONSE, F.inline(F.coalesce(members, let(entries, without_repeats))))
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Per path and JSON type: how many documents have it, and when it first and last appeared.
 
-    Walking JSON of unknown depth has no built-in form, so Python reduces each body to its shape. Only
-    those shapes are shuffled.
+    Documents are opened level by level, as variants, until nothing nested is left. Only paths and types are
+    shuffled.
     """
-    shapes = spread(responses.select("response_id", "fetched_at", "body")).mapInArrow(
-        _shapes, "response_id bigint, fetched_at timestamp, shape array<struct<path: string, json_type: string>>"
-    )
-    return (
-        shapes.distinct()
-        .select("fetched_at", F.inline("shape"))
-        .groupBy("path", "json_type")
-        .agg(
-            F.count("*").alias("documents"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-        )
+    document = F.try_variant_get(parse_variant(F.col("body")), FIRST_RESULT, "variant")
+    parsed = with_computed(spread(responses.select(*_RESPONSE, "body")), "value", document)
+    containers = parsed.where(_members(F.col("value")).isNotNull()).withColumn("path", F.lit(None).cast("string"))
+    levels = []
+    with temporary_settings(responses.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        while not levels or not containers.isEmpty():
+            levels.append(checkpoint(_level_below(containers)))
+            containers = levels[-1].where(F.col("value").isNotNull())
+    shapes = reduce(lambda upper, lower: upper.union(lower), [level.drop("value") for level in levels]).distinct()
+    return shapes.groupBy("path", "json_type").agg(
+        F.count("*").alias("documents"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
     )
