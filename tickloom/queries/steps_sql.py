@@ -11,10 +11,8 @@ from tickloom.queries.common_sql import (
     WAREHOUSE,
     bars_of,
     day_of_seconds,
-    finite,
     local_day,
 )
-from tickloom.schemas import PRICE_FIELDS
 
 HEALTH_PREDICATE = f"WITH {PROBES} SELECT * FROM probes"
 
@@ -64,6 +62,4 @@ ENSURE_TABLE = f"SELECT {WAREHOUSE} FROM warehouse_bars"
 
 FULL_REFRESH = ingestion_sql.LOAD_DATABASE
 
-JDBC_LOAD = (
-    f"SELECT * REPLACE ({', '.join(f'{finite(field)} AS {field}' for field in PRICE_FIELDS)}) FROM ({ENSURE_TABLE})"
-)
+JDBC_LOAD = ENSURE_TABLE
