@@ -95,15 +95,15 @@ def _sort_key(value):
     return (0, 0) if value is None else (1, value)
 
 
-def _close(left, right, tolerance: float) -> bool:
+def are_close(left, right, tolerance: float = 1e-9) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return (math.isnan(left) and math.isnan(right)) or math.isclose(
             left, right, rel_tol=tolerance, abs_tol=tolerance / 1_000
         )
     if isinstance(left, dict) and isinstance(right, dict):
-        return left.keys() == right.keys() and all(_close(left[key], right[key], tolerance) for key in left)
+        return left.keys() == right.keys() and all(are_close(left[key], right[key], tolerance) for key in left)
     if isinstance(left, (tuple, list)) and isinstance(right, (tuple, list)):
-        return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right))
+        return len(left) == len(right) and all(are_close(a, b, tolerance) for a, b in zip(left, right))
     return left == right
 
 
@@ -115,7 +115,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         if not (pa.types.is_nested(mine.type) or pa.types.is_timestamp(mine.type)):
             assert mine.type == theirs.type, mine.name
     mine, theirs = rows_of(actual), rows_of(expected)
-    differences = [pair for pair in zip(mine, theirs) if pair[0] != pair[1] and not _close(*pair, tolerance)]
+    differences = [pair for pair in zip(mine, theirs) if pair[0] != pair[1] and not are_close(*pair, tolerance)]
     assert not differences, f"{len(differences)} rows differ, first {differences[0]}"
     assert len(mine) == len(theirs)
 

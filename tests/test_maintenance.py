@@ -20,6 +20,10 @@ def stop(*_):
     raise InterruptedError
 
 
+def warehouse_and_archive(spark, name, root):
+    return maintenance.monthly_warehouse(spark, name, root), maintenance.monthly_archive(spark, f"{name}_archive", root)
+
+
 def test_merging_again_after_a_partial_merge(spark, odd_dir, table_name, root):
     bars, updates = read_tables(spark, odd_dir, "warehouse_bars", "bar_updates")
     warehouse = maintenance.monthly_warehouse(spark, table_name, root)
@@ -33,9 +37,7 @@ def test_merging_again_after_a_partial_merge(spark, odd_dir, table_name, root):
 
 def test_expiry_neither_loses_nor_doubles_rows(spark, odd_dir, table_name, root, monkeypatch):
     bars = read_table(spark, odd_dir, "warehouse_bars")
-    warehouse, archive = (
-        maintenance.monthly_warehouse(spark, table_name + suffix, root) for suffix in ("", "_archive")
-    )
+    warehouse, archive = warehouse_and_archive(spark, table_name, root)
     warehouse.append(bars)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -45,7 +47,35 @@ def test_expiry_neither_loses_nor_doubles_rows(spark, odd_dir, table_name, root,
         assert_same_rows(
             maintenance.expire_bars(warehouse, archive, RUN_DAY), run_sql(odd_dir, updates_sql.EXPIRE_OLD_BARS)
         )
-    assert_same_rows(warehouse.read().union(archive.read()), bars)
+    assert_same_rows(warehouse.read().union(archive.read().drop("moved_from")), bars)
+
+
+def test_an_equal_row_that_expires_later_is_added_to_the_archive(spark, table_name, root):
+    warehouse, archive = warehouse_and_archive(spark, table_name, root)
+    for copies, archived_so_far in ((3, 3), (1, 4)):
+        warehouse.append(frame(spark, "warehouse_bars", [{"symbol": "A", "date": date(2020, 1, 2)}] * copies))
+        counts = maintenance.expire_bars(warehouse, archive, RUN_DAY)
+        assert rows_of(counts, "kept", "archived") == [(0, archived_so_far)]
+
+
+def test_renaming_again_after_a_stop(spark, table_name, root, monkeypatch):
+    warehouse, archive = warehouse_and_archive(spark, table_name, root)
+    may, june = date(2024, 5, 1), date(2024, 6, 1)
+    rows = [("NEW", may, 1.0), ("OLD", may, 2.0), ("OLD", may, 2.0), ("OLD", june, 3.0), ("OLDER", june, 4.0)]
+    rows += [("OLDER", None, 5.0), ("OLD", None, 6.0), (None, may, 7.0)]
+    warehouse.append(frame(spark, "warehouse_bars", [dict(zip(("symbol", "date", "close"), row)) for row in rows]))
+    aliases = frame(
+        spark, "requested_symbol string, current_symbol string, hops int", [("OLD", "NEW", 1), ("OLDER", "NEW", 2)]
+    )
+    switch = warehouse._switch
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "_switch", lambda month, folder: stop() if month == 202406 else switch(month, folder))
+        maintenance.merge_renamed(aliases, warehouse, archive)
+    for _ in range(2):
+        maintenance.merge_renamed(aliases, warehouse, archive)
+    assert rows_of(warehouse.read(), "symbol", "close") == [(None, 7.0), *[("NEW", close) for close in (1, 3, 5, 6)]]
+    assert rows_of(archive.read(), "symbol", "close") == [("OLD", 2.0), ("OLD", 2.0), ("OLDER", 4.0)]
 
 
 def test_history_from_overlapping_batches_with_a_stop_between(spark, odd_dir, table_name, root, monkeypatch):
@@ -55,6 +85,7 @@ def test_history_from_overlapping_batches_with_a_stop_between(spark, odd_dir, ta
         patch.setattr(snapshots, "merge_days", stop)
         maintenance.accumulate_history(archive, table_name, root)
     maintenance.accumulate_history(archive.where(F.col("snapshot_id").between(100, 300)), table_name, root)
+    maintenance.History(spark, table_name, root).compact()
 
     history = maintenance.accumulate_history(archive.where(F.col("snapshot_id") < 150), table_name, root)
     assert_same_rows(history, run_sql(odd_dir, archive_sql.ACCUMULATE_HISTORY))
@@ -117,3 +148,19 @@ def test_older_days_are_rescaled_for_every_later_split(spark):
         factors = [8] * 10 + [2] * 10 + [1] * 30 if symbol == "A" else [1] * 50
         assert [row[4] for row in own] == pytest.approx(factors)
         assert [row[3] for row in own] == [100 * factor for factor in factors]
+
+
+def test_snapshots_with_few_prices_get_their_own_factor(spark):
+    def fetch(symbol, close, first_day, days):
+        return document(symbol, [close] * days, JAN_2 + first_day * DAY)
+
+    cases = [
+        *(fetch("BETWEEN", 100.0, 0, 30), fetch("BETWEEN", 50.0, 3, 4), fetch("BETWEEN", 50.0, 5, 30)),
+        *(fetch("NEWEST", 100.0, 0, 30), fetch("NEWEST", 50.0, 27, 4)),
+        # The sparse snapshot shares bars only with the one before it.
+        *(fetch("BEHIND", 100.0, 0, 30), fetch("BEHIND", 100.0, 0, 4), fetch("BEHIND", 50.0, 28, 30)),
+        # Nothing links the first snapshot, so it is taken to be in the units of the second.
+        *(fetch("APART", 100.0, 0, 3), fetch("APART", 100.0, 10, 30), fetch("APART", 50.0, 20, 30)),
+    ]
+    history = snapshots.split_adjusted_history(archived(spark, *cases)).groupBy("symbol", "close").count()
+    assert rows_of(history) == [("APART", 50.0, 43), ("BEHIND", 50.0, 58), ("BETWEEN", 50.0, 35), ("NEWEST", 50.0, 31)]

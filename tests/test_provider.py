@@ -73,10 +73,12 @@ def refresh_options(table_name, root, tmp_path):
 
 
 def test_the_refresh_command_from_request_to_table(spark, table_name, refresh_options, capsys):
-    main(["refresh", "^A", "B", "UNKNOWN", *refresh_options])
+    with pytest.raises(SystemExit, match="1 symbols did not load"):
+        main(["refresh", "^A", "B", "UNKNOWN", *refresh_options])
 
     assert rows_of(spark.table(table_name), "symbol", "close") == [("B", 3.0), ("^A", 1.0), ("^A", 2.0)]
-    assert "1 invalid" in capsys.readouterr().out
+    printed = capsys.readouterr()
+    assert "1 invalid" in printed.out and "not loaded: 'UNKNOWN' (invalid)" in printed.err
 
 
 @pytest.mark.parametrize(("mode", "columns"), [([], 8), (["--whole-table"], 7)], ids=["per symbol", "whole table"])

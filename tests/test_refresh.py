@@ -1,7 +1,9 @@
 """The daily job and its parts, over several runs against one store and one warehouse."""
 
 import json
+import math
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +14,10 @@ from tickloom.operators import inventory
 from tickloom.plans import formatting, landing, loading, refresh
 from tickloom.schemas import BAR_COLUMNS
 from tickloom.sinks.store import PriceStore
-from tickloom.sources.files import scan_bucket
+from tickloom.sources.bucket import scan_bucket
 
-AWKWARD_SYMBOLS = ["0700", "^IDX", "AA-B", "AAABBB=X", "A/B", "..", "_é 🜁%2F"]
+AWKWARD_SYMBOLS = ["0700", "^IDX", "AA-B", "AAABBB=X", "A/B", "..", "_é 🜁%2F", "*~2A{", "nul\0", "L" * 300]
+AWKWARD_SYMBOLS += ["__HIVE_DEFAULT_PARTITION__"]
 
 
 def run(spark, *bodies, health=UP):
@@ -27,8 +30,14 @@ def answer(symbol, closes, first=JAN_2):
     return symbol, envelope(document(symbol, closes, first))
 
 
-def files(folder):
-    return {path: path.read_text() for path in Path(folder).rglob("*") if path.is_file() and path.name != "_SUCCESS"}
+def files(rows):
+    """The path and text of each file that a read of the store has listed."""
+    paths = [Path(unquote(urlparse(file).path)) for file in rows.inputFiles()]
+    return {path: path.read_text() for path in paths if path.suffix != ".parquet"}
+
+
+def named(spark, *symbols):
+    return frame(spark, "symbol string", [(symbol,) for symbol in symbols])
 
 
 def test_refreshing_many_symbols(spark, table_name, root):
@@ -45,11 +54,14 @@ def test_refreshing_many_symbols(spark, table_name, root):
     assert rows_of(first.warehouse, "symbol", "close") == sorted(
         [*others, ("A", 1.0), ("A", 2.0), ("B", 3.0), ("C", 4.0)]
     )
-    written = files(f"{root}/formatted")
-    assert len(written) == 10 and all(
+    store = PriceStore(spark, root)
+    written = files(store.read_bars())
+    assert len(written) == len(AWKWARD_SYMBOLS) + 3 and all(
         path.suffix == ".csv" and text.startswith(f"{HEADER}\n") for path, text in written.items()
     )
-    assert files(f"{root}/formatted/symbol=B").popitem()[1] == f"{HEADER}\n{JAN_2},3.0,3.0,3.0,3.0,100,2024-01-02\n"
+    (only,) = files(store.read_bars(named(spark, "B"))).values()
+    assert only == f"{HEADER}\n{JAN_2},3.0,3.0,3.0,3.0,100,2024-01-02\n"
+    assert first.not_loaded.isEmpty()
 
     # A is revised and loses a day, B's only answer is cut off, and C comes back valid but empty.
     second = refreshed(
@@ -59,21 +71,58 @@ def test_refreshing_many_symbols(spark, table_name, root):
     assert rows_of(second.warehouse, "symbol", "close") == expected
     assert rows_of(second.invalid_responses, "requested_symbol", "verdict") == [("B", "not_json")]
     assert second.missing_outputs.count() == 0
-    assert list(files(f"{root}/formatted/symbol=C").values()) == [f"{HEADER}\n"]
-    assert (
-        [json.loads(text) for text in files(f"{root}/raw/symbol=A").values()] == [
-            document("A", [2.5, 3.0], JAN_2 + DAY)
-        ]
-    )
-
-    assert rows_of(refreshed(answer("A", [7.0]), health=DOWN).warehouse, "symbol", "close") == expected
-
-
-def test_output_that_was_never_written_is_noticed(spark, table_name, root, monkeypatch):
-    monkeypatch.setattr(PriceStore, "put_bars", lambda self, documents: None)
-
-    result = refresh.refresh_symbols(*run(spark, answer("A", [1.0]), answer("EMPTY", [])), root, table_name)
-    assert rows_of(result.missing_outputs) == [("A", 1)]
+    assert rows_of(second.outcomes) == [("A", "loaded", "A", 2), ("B", "invalid", None, None), ("C", "loaded", "C", 0)]
+    assert list(files(store.read_bars(named(spark, "C"))).values()) == [f"{HEADER}\n"]
+    (raw,) = files(store.read_texts(named(spark, "A"))).values()
+    assert json.loads(raw) == document("A", [2.5, 3.0], JAN_2 + DAY)
+
+    closed = refreshed(answer("A", [7.0]), health=DOWN)
+    assert rows_of(closed.warehouse, "symbol", "close") == expected
+    assert rows_of(closed.not_loaded) == [("A", "gate_closed")]
+
+    objects = landing.locate_files(spark, root)
+    watchlists = frame(spark, "watchlists", [(1, symbol) for symbol in [*AWKWARD_SYMBOLS, "A", "B", "C"]])
+    assert inventory.missing_outputs(watchlists, objects).isEmpty()
+    kinds = inventory.manifest(objects).groupBy("kind").count()
+    assert rows_of(kinds) == [(kind, watchlists.count()) for kind in ("csv", "marker", "raw")]
+
+
+def test_many_symbols_are_read_by_write_and_superseded_files_do_not_count(spark, root):
+    store, symbols = PriceStore(spark, root), [f"S{number}" for number in range(40)]
+    for close, some in ((1.0, symbols[:3]), (2.0, symbols), (3.0, symbols[:2])):
+        landing.land_responses(run(spark, *[answer(symbol, [close]) for symbol in some])[1], store)
+
+    closes = store.read_documents().select("symbol", F.col("indicators.quote")[0]["close"][0])
+    assert rows_of(closes) == sorted((symbol, 3.0 if symbol in symbols[:2] else 2.0) for symbol in symbols)
+    assert rows_of(store.superseded()) == [(str(min(Path(root, "raw").iterdir())),)]
+
+
+def test_odd_numbers_and_a_timestamp_in_milliseconds_are_loaded(spark, table_name, root):
+    body = envelope({**document("A", [1.5, 2.5], JAN_2 * 1_000), "note": 'Infinity" -3'}).replace("2.5", "-1e999")
+    for number, job in enumerate((refresh.refresh_symbols, lambda *rest: refresh.refresh_one_symbol("A", *rest))):
+        job(*run(spark, answer("A", [9.0])), root, f"{table_name}_{number}")
+        result = job(*run(spark, ("A", body)), root, f"{table_name}_{number}")
+        assert rows_of(result.warehouse.select("close", F.year("date"))) == [(-math.inf, 55974), (1.5, 55974)]
+        assert rows_of(result.outcomes) == [("A", "loaded", "A", 2)]
+    assert json.loads(PriceStore(spark, root).read_texts().first().document) == json.loads(body)["chart"]["result"][0]
+
+
+def test_missing_and_damaged_output_is_noticed(spark, table_name, root, monkeypatch):
+    refresh.refresh_symbols(*run(spark, answer("A", [1.0]), answer("B", [2.0])), root, table_name)
+    put_bars = PriceStore.put_bars
+
+    def lose_a_and_damage_b(store, documents):
+        written = put_bars(store, documents.where(F.col("symbol") != "A"))
+        for path in max(Path(root, "formatted").iterdir()).glob("folder=B/*.csv"):
+            path.write_text(path.read_text().replace("6.0", "six"))
+        return written
+
+    monkeypatch.setattr(PriceStore, "put_bars", lose_a_and_damage_b)
+    answers = run(spark, answer("A", [5.0]), answer("B", [6.0]), answer("C", [7.0]), answer("EMPTY", []))
+    result = refresh.refresh_symbols(*answers, root, table_name, named(spark, "A", "B", "C", "NEVER"))
+    assert rows_of(result.missing_outputs) == [("A", 1), ("B", 1)]
+    assert rows_of(result.not_loaded) == [("A", "bad_output"), ("B", "bad_output"), ("NEVER", "unanswered")]
+    assert rows_of(result.warehouse, "symbol", "close") == [("A", 1.0), ("B", 2.0), ("C", 7.0)]
     with pytest.raises(inventory.MissingOutputError, match="'A'"):
         refresh.refresh_one_symbol("A", *run(spark, answer("A", [1.0])), root, f"{table_name}_one")
 
@@ -86,7 +135,7 @@ def test_refreshing_one_symbol(spark, table_name, root):
 
     renamed = ("A", answer("A.NEW", [2.0, 3.0])[1])
     assert closes(answer("A", [1.0]), renamed, ("A", "{}"), answer("B", [4.0])) == [(2.0,), (3.0,)]
-    assert [path.name for path in Path(root, "raw").glob("symbol=*")] == ["symbol=A.NEW"]
+    assert [path.name for path in Path(root, "raw").glob("*/folder=*")] == ["folder=A.NEW"]
     assert closes(("A", None)) == [(2.0,), (3.0,)]
     assert closes(answer("A", [])) == []
 
@@ -118,7 +167,7 @@ def stopped_bucket(spark):
 def test_resuming_formats_only_what_is_unfinished(spark, root, monkeypatch):
     store = PriceStore(spark, root)
     landing.import_bucket(stopped_bucket(spark), store)
-    untouched = {**files(f"{root}/formatted/symbol=DONE"), **files(f"{root}/formatted/symbol=BAD")}
+    untouched = files(store.read_bars(named(spark, "DONE", "BAD")))
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(PriceStore, "put_bars", lambda self, documents: 1 / 0)
@@ -134,11 +183,11 @@ def test_resuming_formats_only_what_is_unfinished(spark, root, monkeypatch):
     ]
     formatted = [(symbol, close) for symbol in ("HALF", "NEW", "OLD") for close in (1.0, 2.0)]
     assert rows_of(store.read_bars(), "symbol", "close") == [("BAD", 9.0), ("DONE", 9.0), *formatted]
-    after_first = files(f"{root}/formatted")
+    after_first = files(store.read_bars())
     assert untouched.items() <= after_first.items()
 
     assert formatting.format_store(store, skip_finished=True).where(F.col("action") == "formatted").count() == 0
-    assert files(f"{root}/formatted") == after_first
+    assert files(store.read_bars()) == after_first
 
 
 def test_one_bad_line_keeps_a_symbols_old_rows(spark, table_name, root):
@@ -180,3 +229,39 @@ def test_reports_on_a_bucket_of_real_files(spark, tmp_path):
     assert rows_of(inventory.missing_outputs(watchlists, objects), "symbol") == [("0700",)]
     with pytest.raises(inventory.MissingOutputError, match="0700"):
         inventory.missing_outputs(watchlists, objects, strict=True)
+
+
+def test_the_listing_has_markers_empty_files_and_hidden_names(spark, tmp_path):
+    contents = {".DJI/prices.json": "{}", ".DJI/formatted_prices/a.csv": "", "_X/formatted_prices/_SUCCESS": ""}
+    contents["plain.gz"] = "é"
+    for key, content in contents.items():
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_text(content)
+
+    objects = landing.locate_files(spark, str(tmp_path))
+    assert rows_of(objects, "object_key", "content") == sorted(contents.items())
+    assert inventory.missing_outputs(frame(spark, "watchlists", [(1, ".DJI")]), objects).isEmpty()
+
+
+def test_adopting_real_files_and_going_on_from_them(spark, tmp_path, table_name, root):
+    indented, output = json.dumps(document(".DJI", [1.0]), indent=1), "any header\r\n1,9,,,,,\r\n\r\n2,9,,,,,"
+    contents = {".DJI/prices.json": indented, ".DJI/formatted_prices/deep/a.csv": output, "CUT/prices.json": "{é"}
+    contents |= {"_X/formatted_prices/_SUCCESS": "", "_X/formatted_prices/a.csv": "", "_X/formatted_prices/a.CSV": ""}
+    source, store = tmp_path / "bucket", PriceStore(spark, root)
+    for key, content in contents.items():
+        (source / key).parent.mkdir(parents=True, exist_ok=True)
+        (source / key).write_bytes(content.encode())
+
+    assert rows_of(landing.adopt_bucket(str(source), store)) == [
+        (None, None, None, None, None, 1),
+        (".DJI", len(indented), True, 2, False, 2),
+        ("CUT", 3, False, 0, False, 1),
+        ("_X", None, True, 0, True, 2),
+    ]
+    assert rows_of(store.read_texts()) == [(".DJI", indented), ("CUT", "{é")]
+    assert rows_of(store.read_csv_files()) == [(".DJI", output), ("_X", "")]
+    assert rows_of(store.read_documents(), "symbol", "verdict") == [(".DJI", "valid")]
+
+    refresh.refresh_symbols(*run(spark, answer(".DJI", [5.0])), root, table_name)
+    landing.adopt_bucket(str(source), store)
+    assert rows_of(store.read_bars(), "close") == [(5.0,)]

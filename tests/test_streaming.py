@@ -60,6 +60,8 @@ def test_shuffled_arrival_with_a_crash_and_restart(spark, odd_dir, table_name, r
     deliver(odd_dir, inbox, tables, 2)
     table = kind(spark, table_name, root, *fixed)
     assert_same_rows(table.catch_up(*streams()), run_sql(odd_dir, sql))
+    table.compact()
+    assert_same_rows(table.read(), run_sql(odd_dir, sql))
 
     if hasattr(table, "quarantine"):
         invalid = run_sql(

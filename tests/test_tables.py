@@ -1,5 +1,6 @@
 """Catalog and database tables keep their rows through failures, reruns and new sessions."""
 
+import math
 import uuid
 from datetime import date
 from pathlib import Path
@@ -7,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 from tickloom.plans.loading import symbol_warehouse
 from tickloom.schemas import WAREHOUSE_BAR
 from tickloom.sinks.database import DatabaseTable, embedded_database
@@ -29,8 +30,8 @@ def failing(rows):
     )
 
 
-def keys(spark, **has_rows):
-    return frame(spark, "symbol string, has_rows boolean", has_rows.items())
+def keys(spark, *symbols):
+    return frame(spark, "symbol string", [(symbol,) for symbol in symbols])
 
 
 def content(table):
@@ -89,11 +90,11 @@ def test_replacing_symbols(spark, table_name, root, database, shards):
     table.append(bars(spark, ("A", 1.0), ("B", 2.0), ("C", 3.0), (None, 4.0)))
 
     with pytest.raises(Exception, match="lost"):
-        table.replace_keys(keys(spark, A=True, B=True, C=False), failing(bars(spark, ("A", 5.0), ("B", 6.0))))
+        table.replace_keys(keys(spark, "A", "B", "C"), failing(bars(spark, ("A", 5.0), ("B", 6.0))))
     assert content(table) == [(None, 4.0), ("A", 1.0), ("B", 2.0), ("C", 3.0)]
 
     for _ in range(2):
-        table.replace_keys(keys(spark, A=True, C=False, D=True), bars(spark, ("A", 5.0), ("A", 5.0), ("D", 7.0)))
+        table.replace_keys(keys(spark, "A", "C", "D"), bars(spark, ("A", 5.0), ("A", 5.0), ("D", 7.0)))
         assert content(table) == [(None, 4.0), ("A", 5.0), ("A", 5.0), ("B", 2.0), ("D", 7.0)]
 
 
@@ -105,25 +106,52 @@ def test_removing_all_rows_of_a_partition(spark, table_name, root):
     assert content(table) == [("B", None), ("C", 3.0)]
 
 
-def test_a_swap_that_was_interrupted_is_completed_once(spark, table_name, root):
-    table = symbol_warehouse(spark, table_name, root, shards=1)
-    # What a kill leaves between taking a partition's old folder away and moving its new one in.
-    staged = bars(spark, ("A", 1.0), ("B", 2.0)).withColumn(table.partitioning.column, F.lit(0))
-    staged.write.partitionBy(table.partitioning.column).parquet(f"{table.location}/.spark-staging-killed")
+def test_a_stop_between_two_shards_leaves_every_symbol_old_or_new(spark, table_name, root, monkeypatch):
+    symbols = [f"S{number}" for number in range(20)]
+    table = symbol_warehouse(spark, table_name, root, shards=4)
+    table.append(bars(spark, *[(symbol, 1.0) for symbol in [*symbols, "OTHER"]]))
+    new_rows, switch, switched = bars(spark, *[(symbol, 2.0) for symbol in symbols * 2]), table._switch, []
 
-    table = symbol_warehouse(spark, table_name, root, shards=1)
-    assert content(table) == [("A", 1.0), ("B", 2.0)]
-    table.replace_keys(keys(spark, A=True), bars(spark, ("A", 3.0)))
-    assert content(symbol_warehouse(spark, table_name, root, shards=1)) == [("A", 3.0), ("B", 2.0)]
+    def switch_once(number, folder):
+        if switched:
+            raise InterruptedError
+        switched.append(switch(number, folder))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(table, "_switch", switch_once)
+        table.replace_keys(keys(spark, *symbols), new_rows)
+    seen = dict(spark.table(table_name).groupBy("symbol").agg(F.collect_list("close")).collect())
+    assert seen.pop("OTHER") == [1.0] and sorted(seen) == sorted(symbols)
+    assert {tuple(closes) for closes in seen.values()} == {(1.0,), (2.0, 2.0)}
+
+    table.replace_keys(keys(spark, *symbols), new_rows)
+    assert content(table) == [("OTHER", 1.0), *rows_of(new_rows, "symbol", "close")]
 
 
 def test_other_shards_are_not_rewritten(spark, table_name, root):
     table = symbol_warehouse(spark, table_name, root)
     table.append(bars(spark, *[(f"S{number}", 1.0) for number in range(40)]))
-    before = set(Path(root).rglob("*.parquet"))
+    before = set(table.read().inputFiles())
+
+    table.replace_keys(keys(spark, "S1"), bars(spark, ("S1", 2.0)))
+    replaced = {Path(file).parent.name for file in before - set(table.read().inputFiles())}
+    assert len(replaced) == 1 and {Path(folder).name for folder in table.superseded()} == replaced
+
 
-    table.replace_keys(keys(spark, S1=True), bars(spark, ("S1", 2.0)))
-    assert len({path.parent for path in before - set(Path(root).rglob("*.parquet"))}) == 1
+def test_a_new_catalog_finds_replaced_emptied_and_appended_partitions(spark, table_name, root):
+    table = symbol_warehouse(spark, table_name, root, shards=16)
+    table.append(bars(spark, ("A", 1.0), ("B", 2.0), ("C", 3.0)))
+    table.replace_keys(keys(spark, "A", "B"), bars(spark, ("A", 4.0)))
+    table.append(bars(spark, ("A", 5.0), ("D", 6.0)))
+
+    spark.sql(f"DROP TABLE {table_name}")
+    assert content(symbol_warehouse(spark, table_name, root)) == [("A", 4.0), ("A", 5.0), ("C", 3.0), ("D", 6.0)]
+
+
+def test_the_database_keeps_nan_and_infinity(spark, database):
+    rows = [(1, math.nan, math.inf, -math.inf, None, 1, None, "A"), (2, None, 1.0, math.nan, math.inf, 1, None, None)]
+    database.replace(frame(spark, "warehouse_bars", rows))
+    assert_same_rows(database.read(), frame(spark, "warehouse_bars", rows))
 
 
 def test_a_new_catalog_finds_the_stored_rows_again(spark, table_name, root):
@@ -152,12 +180,14 @@ def test_the_load_in_use_is_never_listed_as_superseded(spark, table_name, root):
     assert [rows_of(spark.read.parquet(load), "symbol") for load in table.superseded()] == [[("A",)]]
 
 
-def test_a_table_that_an_overwrite_would_empty_is_refused(spark, table_name, root):
+def test_a_table_made_elsewhere_keeps_its_other_rows(spark, table_name, root):
     spark.sql(f"CREATE SCHEMA {table_name.partition('.')[0]}")
     spark.sql(f"CREATE TABLE {table_name} ({WAREHOUSE_BAR}, shard_of_4 int) USING parquet PARTITIONED BY (shard_of_4)")
+    table = symbol_warehouse(spark, table_name, root)
+    table.append(bars(spark, *[(symbol, 1.0) for symbol in "ABCDEF"]))
 
-    with pytest.raises(ValueError, match="dynamic partition overwrite"):
-        symbol_warehouse(spark, table_name, root)
+    table.replace_keys(keys(spark, "A"), bars(spark, ("A", 2.0)))
+    assert content(table) == [("A", 2.0), *[(symbol, 1.0) for symbol in "BCDEF"]]
 
 
 @pytest.mark.parametrize("name", ["bars", "a.b.c", "a.b; DROP TABLE c"])

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -50,11 +51,18 @@ def _refresh(options: argparse.Namespace) -> None:
     if options.whole_table:
         result = refresh.refresh_one_symbol(options.symbols[0], probes, responses, options.root, table)
     else:
-        result = refresh.refresh_symbols(probes, responses, options.root, table)
-    print(
-        f"{options.table} has {result.warehouse.count()} rows; {result.invalid_responses.count()} invalid responses,"
-        f" {result.missing_outputs.count()} symbols without output"
-    )
+        result = refresh.refresh_symbols(probes, responses, options.root, table, symbols)
+    print(f"{options.table} has {result.warehouse.count()} rows; {result.invalid_responses.count()} invalid responses")
+    exit_unless_all_loaded(result)
+
+
+def exit_unless_all_loaded(result: refresh.RefreshResult) -> None:
+    """Name every symbol that did not load on standard error, and end in failure if there is one."""
+    failures = 0
+    for failures, row in enumerate(result.not_loaded.orderBy("symbol").toLocalIterator(), 1):
+        print(f"not loaded: {row.symbol!r} ({row.outcome})", file=sys.stderr)
+    if failures:
+        sys.exit(f"{failures} symbols did not load")
 
 
 def _parser() -> argparse.ArgumentParser:

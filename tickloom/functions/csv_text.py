@@ -38,11 +38,15 @@ def data_line_count(content: Column) -> Column:
     return F.size(F.filter(lines(content), lambda line, index: (index > 0) & (line != "")))
 
 
-def with_standard_header(content: Column) -> Column:
-    """A file's content with `HEADER` in place of its first line, which loads skip whatever it holds."""
+def with_readable_header(content: Column) -> Column:
+    """A file's content, with `HEADER` in place of a first line that CSV readers wouldn't take for one line.
+
+    Loads skip the first line whatever it holds, but a reader passes over a blank one and skips data instead.
+    """
     first_break = F.instr(content, "\n")
-    rest = F.when(first_break > 0, F.substring(content, first_break, F.octet_length(content))).otherwise("")
-    return F.concat(F.lit(HEADER), rest)
+    replaced = F.concat(F.lit(HEADER), F.substring(content, first_break, F.octet_length(content)))
+    is_plain = content.rlike(r"\A(?=[^\r\n]*?[!-~])[^\r\n]{0,1000}+(?:\r?\n|\z)") | (content == "")
+    return F.when(is_plain, content).when(first_break > 0, replaced).otherwise(HEADER)
 
 
 def line_fault(line: Column) -> Column:

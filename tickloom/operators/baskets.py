@@ -16,6 +16,8 @@ from tickloom.scratch import checkpoint
 MIN_COMMON_DATES = 60
 BLOCK_SIZE = 256
 
+# A loss is beyond the value at risk only by more than this, so that the order of a sum decides nothing.
+_ROUNDING = 1e-9
 _PAIR = "first string, second string, common_dates bigint, correlation double"
 
 
@@ -30,14 +32,40 @@ def in_blocks(listed: DataFrame, block_size: int) -> DataFrame:
     return listed.join(counts, "list_id").withColumn("block", F.pmod(F.xxhash64("symbol"), F.col("blocks")))
 
 
-def basket_performance(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """Each list's daily growth as an equally weighted basket, and its level from a start of 100."""
-    growths = series.as_vectors(series.returns(series.daily_closes(bars)), F.col("growth"))
-    holdings = salted_join(members(watchlists), growths, "symbol")
+def _daily_means(bars: DataFrame, watchlists: DataFrame, measure: str) -> DataFrame:
+    """Per list and date: how many `members` have a return, and their mean of a column of `series.returns`."""
+    vectors = series.as_vectors(series.returns(series.daily_closes(bars)), F.col(measure))
+    holdings = salted_join(members(watchlists), vectors, "symbol")
     held = holdings.select("list_id", F.inline(F.arrays_zip("days", "values")))
-    daily = held.groupBy("list_id", F.date_from_unix_date("days").alias("date")).agg(
-        F.count("*").alias("members"), F.avg("values").alias("growth")
+    return held.groupBy("list_id", F.date_from_unix_date("days").alias("date")).agg(
+        F.count("*").alias("members"), F.avg("values").alias(measure)
     )
+
+
+def value_at_risk(bars: DataFrame, watchlists: DataFrame, history: int = 100, tail: int = 5) -> DataFrame:
+    """Each list's daily loss against the `tail` worst of its `history` losses before, once it has that many.
+
+    The least of those is the value at risk and their mean the expected shortfall. `breach_rate` is the share of
+    the list's days so far on which the loss was beyond the value at risk.
+    """
+    losses = _daily_means(bars, watchlists, "daily_return").withColumn("loss", -F.col("daily_return"))
+    by_date = Window.partitionBy("list_id").orderBy("date")
+    known = losses.withColumn("past", F.collect_list("loss").over(by_date.rowsBetween(-history, -1)))
+    worst = F.slice(F.sort_array("past", asc=False), 1, tail)
+    risks = known.where(F.size("past") == history).withColumn("worst", worst).select(
+        "list_id",
+        "date",
+        "loss",
+        F.array_min("worst").alias("value_at_risk"),
+        (F.aggregate("worst", F.lit(0.0), lambda total, loss: total + loss) / tail).alias("expected_shortfall"),
+    )
+    checked = risks.withColumn("breach", F.col("loss") - F.col("value_at_risk") > _ROUNDING)
+    return checked.withColumn("breach_rate", F.avg(F.col("breach").cast("int")).over(by_date))
+
+
+def basket_performance(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Each list's daily growth as an equally weighted basket, and its level from a start of 100."""
+    daily = _daily_means(bars, watchlists, "growth")
     so_far = Window.partitionBy("list_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("level", 100 * F.product("growth").over(so_far))
 

@@ -92,8 +92,8 @@ def name_responses(responses: DataFrame) -> DataFrame:
     return with_computed(spread(responses), "symbol", documents.response_symbol(F.col("body")))
 
 
-def triage(responses: DataFrame, usable: Column) -> DataFrame:
-    """Keep the newest usable response of each `symbol`, and every unusable response once.
+def triage(responses: DataFrame, usable: Column, *apart: str) -> DataFrame:
+    """Keep the newest usable response of each `symbol` and value of the columns `apart`, and every unusable one.
 
     One aggregation serves both, so bodies are parsed once and superseded ones are dropped before the
     shuffle. The column `usable` tells the two kinds of row apart.
@@ -105,7 +105,7 @@ def triage(responses: DataFrame, usable: Column) -> DataFrame:
             "_response": F.when(~usable, F.col("response_id")),
         }
     )
-    return greatest_per_key(keyed, ["_symbol", "_response"], NEWEST).drop("_symbol", "_response")
+    return greatest_per_key(keyed, ["_symbol", "_response", *apart], NEWEST).drop("_symbol", "_response")
 
 
 def report_runs(runs: DataFrame, watchlists: DataFrame, responses: DataFrame) -> DataFrame:

@@ -14,15 +14,16 @@ from tickloom.sinks.store import FORMATTED, PriceStore
 def format_documents(store: PriceStore, versions: DataFrame) -> DataFrame:
     """Write the CSV of the stored (symbol, version) given, and report the documents that are invalid.
 
-    Returns each symbol's `verdict` and `bar_count`. Invalid documents leave their symbol's old output.
-    The journal is written last, so a run that stops early leaves its symbols unfinished.
+    Returns each symbol's `verdict`, its `bar_count` and the `write` that holds its CSV. Invalid documents leave
+    their symbol's old output. Symbols are marked last, so a run that stops early leaves them unfinished.
     """
     parsed = checkpoint(store.read_documents(versions))
-    store.put_bars(parsed.where(is_valid()))
-    judged = versions.join(parsed, "symbol", "left").select("symbol", "version", "verdict", "bar_count")
+    written = store.put_bars(parsed.where(is_valid())).select("symbol", "write")
+    judged = versions.select("symbol", "version").join(parsed, "symbol", "left").join(written, "symbol", "left")
+    judged = judged.select("symbol", "version", "verdict", "bar_count", "write")
     outcomes = write_report(judged.fillna({"verdict": "no_document"}), store.root, "document_verdicts")
     store.record(outcomes.where(is_valid()), F.lit(FORMATTED))
-    return outcomes.select("symbol", "verdict", "bar_count")
+    return outcomes.drop("version")
 
 
 def format_store(store: PriceStore, skip_finished: bool = False) -> DataFrame:

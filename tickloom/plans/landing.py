@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions import documents, object_keys
+from tickloom.functions import csv_text, documents, object_keys
 from tickloom.operators import flatten, inventory, snapshots
 from tickloom.operators.grouping import greatest_per_key, spread, with_computed
 from tickloom.operators.responses import is_valid, judge_responses, name_responses, triage
-from tickloom.scratch import checkpoint, unique_name, write_and_read
+from tickloom.scratch import checkpoint, materialize, unique_name, write_and_read
 from tickloom.sinks.reports import write_report
 from tickloom.sinks.store import FORMATTED, PriceStore
+from tickloom.sources.bucket import scan_bucket
 from tickloom.sources.provider import Provider
 
 
@@ -37,7 +38,7 @@ def validate_responses(responses: DataFrame, root: str) -> DataFrame:
 
 
 def store_responses(winners: DataFrame, store: PriceStore) -> DataFrame:
-    """Store the document of one response per `symbol`, and return the (symbol, version) written."""
+    """Store the document of one response per `symbol`, and return the journal entries."""
     return store.put_documents(
         winners.withColumns({"version": _now(), "document": documents.response_text(F.col("body"))})
     )
@@ -64,13 +65,17 @@ def store_snapshots(archive: DataFrame, store: PriceStore) -> None:
     store.put_documents(newest.select("symbol", _now().alias("version"), snapshots.document_text().alias("document")))
 
 
+def locate_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files under `root` as (object_key, modified_at, content), whether it is a bucket or a store."""
+    store = PriceStore(spark, root)
+    return store.objects() if store.exists() else scan_bucket(spark, root)
+
+
 def import_documents(objects: DataFrame, store: PriceStore) -> None:
-    """Copy a bucket's raw documents into the store. Those that aren't JSON objects are noted as refused."""
+    """Copy a bucket's raw documents into the store as they are, noting those that aren't JSON objects."""
     content = F.col("content")
     checked = with_computed(spread(inventory.raw_documents(objects)), "readable", documents.is_json_object(content))
-    # In well-formed JSON a line break can only be spacing.
-    one_line = F.replace(F.replace(content, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    rows = checked.select("symbol", F.col("modified_at").alias("version"), one_line.alias("document"), "readable")
+    rows = checked.select("symbol", F.col("modified_at").alias("version"), content.alias("document"), "readable")
     store.put_documents(rows, rows["readable"])
 
 
@@ -87,3 +92,34 @@ def import_bucket(objects: DataFrame, store: PriceStore) -> None:
         object_keys.marker_symbol(F.col("object_key")).alias("symbol"), F.col("modified_at").alias("version")
     )
     store.record(markers.dropna(subset=["symbol"]), F.lit(FORMATTED))
+
+
+def adopt_bucket(source: str | DataFrame, store: PriceStore) -> DataFrame:
+    """Take over a bucket, given by its path or its inventory, and account for each of its symbols from the store.
+
+    Returns `raw_bytes` of the document, `has_output`, the `csv_lines` of data, whether the output is `finished`
+    and the number of `source_objects`. A row without a symbol counts the files left behind, which are also written
+    as a report. The source is only read. What the daily job has fetched since an earlier adoption stays.
+    """
+    objects = scan_bucket(store.spark, source) if isinstance(source, str) else source
+    key = F.col("object_key")
+    symbol = F.when(object_keys.kind(key) != "other", F.coalesce(object_keys.raw_symbol(key), object_keys.owner(key)))
+    owned = objects.withColumn("symbol", symbol)
+    write_report(owned.where(F.col("symbol").isNull()).select("object_key", "modified_at"), store.root, "left_behind")
+    fetched = materialize(store.versions().dropna(subset=["response_id"]).select("symbol"))
+    import_bucket(owned.dropna(subset=["symbol"]).join(fetched, "symbol", "left_anti").drop("symbol"), store)
+
+    sizes = store.read_texts().select("symbol", F.octet_length("document").cast("bigint").alias("raw_bytes"))
+    data_lines = csv_text.data_line_count(F.col("content"))
+    lines = store.read_csv_files().groupBy("symbol").agg(F.sum(data_lines).alias("lines"))
+    sources = owned.groupBy("symbol").agg(F.count("*").alias("source_objects"))
+    stored = sources.join(sizes, "symbol", "left").join(lines, "symbol", "left")
+    named = F.col("symbol").isNotNull()
+    return stored.join(store.versions(with_bare_marks=True), "symbol", "left").select(
+        "symbol",
+        "raw_bytes",
+        F.when(named, F.col("lines").isNotNull()).alias("has_output"),
+        F.when(named, F.coalesce("lines", F.lit(0))).alias("csv_lines"),
+        F.when(named, F.coalesce("finished", F.lit(False))).alias("finished"),
+        "source_objects",
+    )

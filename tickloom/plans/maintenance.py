@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import feed, quality, snapshots
+from tickloom.operators.grouping import least_per_key
 from tickloom.schemas import BAR, BAR_FIELDS, WAREHOUSE_BAR, WAREHOUSE_COLUMNS
+from tickloom.scratch import materialize
 from tickloom.sinks.reports import write_report
-from tickloom.sinks.tables import PartitionedTable, SnapshotTable, by_month
+from tickloom.sinks.tables import PartitionedTable, SnapshotTable, by_batch, by_month
 
-_HISTORY = f"{BAR}, symbol string, snapshot_id bigint, fetched_at timestamp, snapshots_seen bigint, merge_number int"
-_MERGED_SNAPSHOTS = "snapshot_id bigint, merge_number int"
+_HISTORY = f"{BAR}, symbol string, snapshot_id bigint, fetched_at timestamp, snapshots_seen bigint"
 
 
 def monthly_warehouse(spark: SparkSession, name: str, root: str) -> PartitionedTable:
@@ -21,6 +22,16 @@ def monthly_warehouse(spark: SparkSession, name: str, root: str) -> PartitionedT
     return PartitionedTable(spark, name, root, WAREHOUSE_BAR, by_month(F.col("date"), ("symbol", "date")))
 
 
+def monthly_archive(spark: SparkSession, name: str, root: str) -> PartitionedTable:
+    """A table for bars that left a `monthly_warehouse`, each with the file that it was `moved_from`.
+
+    That file names the move. A move that stopped finds the same files when it runs again, and replaces only its
+    own rows; equal rows that leave later come from other files, and are added.
+    """
+    columns = f"{WAREHOUSE_BAR}, moved_from string"
+    return PartitionedTable(spark, name, root, columns, by_month(F.col("date"), ("symbol", "date")))
+
+
 def publish(rows: DataFrame, name: str, root: str) -> DataFrame:
     """Make `rows` the content of the table `name`, atomically, and return the table."""
     table = SnapshotTable(rows.sparkSession, name, root, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes))
@@ -38,15 +49,15 @@ def merge_updates(updates: DataFrame, warehouse: PartitionedTable, root: str) ->
 def expire_bars(warehouse: PartitionedTable, archive: PartitionedTable, run_day: date, months: int = 12) -> DataFrame:
     """Move the bars dated more than `months` before `run_day` to the archive, and count both tables' rows.
 
-    Rows reach the archive before they leave the warehouse, and there they replace their own earlier
-    copies. So a stop at any point neither loses nor doubles a row.
+    Rows reach the `monthly_archive` before they leave the warehouse. After a stop at any point, running this
+    again before any other write to the warehouse neither loses nor doubles a row.
     """
     is_old = F.col("date") < F.add_months(F.lit(run_day), -months)
-    archive.upsert(warehouse.read().where(is_old), WAREHOUSE_COLUMNS)
+    archive.upsert(warehouse.read_with_files("moved_from").where(is_old), ["moved_from"])
     warehouse.remove(is_old)
     kept = F.col("is_kept")
     in_warehouse = warehouse.read().withColumn("is_kept", F.lit(True))
-    rows = in_warehouse.unionByName(archive.read().withColumn("is_kept", F.lit(False)))
+    rows = in_warehouse.unionByName(archive.read().select(*WAREHOUSE_COLUMNS, F.lit(False).alias("is_kept")))
     return rows.groupBy("symbol").agg(
         F.count_if(kept).alias("kept"),
         F.count_if(~kept).alias("archived"),
@@ -55,26 +66,71 @@ def expire_bars(warehouse: PartitionedTable, archive: PartitionedTable, run_day:
     )
 
 
-def accumulate_history(new_snapshots: DataFrame, name: str, root: str) -> DataFrame:
-    """Merge snapshots into the lasting daily history `name`, in any order, and return that history.
+def merge_renamed(aliases: DataFrame, warehouse: PartitionedTable, archive: PartitionedTable) -> None:
+    """Move the rows of former symbols to their current one, given `aliases` as `resolve_aliases` returns them.
 
-    A second table lists the snapshots merged so far, so that offering one again doesn't count it twice.
-    It is written first and its entries count only once the history bears their `merge_number`.
+    Where several symbols then have rows for one date, those of the symbol with the fewest renames stay, ties to
+    the least symbol. The others go to the `monthly_archive` under their own symbol, before the warehouse changes.
+    A row never changes its month, so each month is replaced in one step and a rerun completes what is left.
+    """
+    moves = materialize(
+        aliases.where(F.col("hops") > 0).select(F.col("requested_symbol").alias("symbol"), "current_symbol", "hops")
+    )
+    touched = warehouse.partitions_of(warehouse.read().join(moves, "symbol", "left_semi"))
+    if not touched:
+        return
+    rows = warehouse.read_with_files("moved_from", touched).join(moves, "symbol", "left")
+    rows = rows.withColumn("current_symbol", F.coalesce("current_symbol", "symbol")).fillna(0, ["hops"])
+    day = ["current_symbol", "date"]
+    contenders = rows.select(*day, "hops", "symbol").dropna().join(moves, "current_symbol", "left_semi")
+    nearest = least_per_key(contenders, day, ["hops", "symbol"]).select(*day, F.col("symbol").alias("nearest"))
+    judged = rows.join(materialize(nearest), day, "left")
+    displaced = F.coalesce(F.col("symbol") != F.col("nearest"), F.lit(False))
+    archive.upsert(judged.where(displaced).select(*archive.columns), ["moved_from"])
+    warehouse.overwrite_partitions(judged.where(~displaced).withColumn("symbol", F.col("current_symbol")), touched)
+
+
+class History:
+    """The lasting daily history `name`, into which snapshots are merged in any order.
+
+    A merge writes only the days of its own snapshots, as one new partition, and reading adds the merges up.
+    `compact` folds them into a base table; run it as often as reads get slow. A ledger lists the snapshots of each
+    merge, so that offering one again doesn't count it twice. It is written first and counts once the merge exists.
     """
-    spark = new_snapshots.sparkSession
-    history = SnapshotTable(spark, name, root, _HISTORY)
-    ledger = SnapshotTable(spark, f"{name}_snapshots", root, _MERGED_SNAPSHOTS)
-    last = history.read().select("merge_number").first()
-    finished = last[0] if last else 0
-    merged = ledger.read().where(F.col("merge_number") <= finished)
-    fresh = snapshots.valid_snapshots(new_snapshots)
-    if finished:
-        fresh = fresh.join(merged, "snapshot_id", "left_anti")
-    this_merge = F.lit(finished + 1).alias("merge_number")
-    ledger.replace(merged.unionByName(fresh.select("snapshot_id", this_merge)))
-    days = snapshots.merge_days(history.read().drop("merge_number").unionByName(snapshots.dated_bars(fresh)))
-    history.replace(days.select("*", this_merge))
-    return history.read().select("symbol", "date", *BAR_FIELDS, "snapshot_id", "snapshots_seen")
+
+    def __init__(self, spark: SparkSession, name: str, root: str) -> None:
+        self.base = SnapshotTable(spark, name, root, f"{_HISTORY}, last_merge int")
+        self.merges = PartitionedTable(spark, f"{name}_merges", root, _HISTORY, by_batch())
+        self.ledger = PartitionedTable(spark, f"{name}_snapshots", root, "snapshot_id bigint", by_batch())
+
+    def add(self, new_snapshots: DataFrame) -> None:
+        finished = self.merges.partitions()
+        number = max(finished, default=0) + 1
+        fresh = snapshots.valid_snapshots(new_snapshots)
+        if finished:
+            fresh = fresh.join(self.ledger.read_partitions(finished), "snapshot_id", "left_anti")
+        self.ledger.overwrite_partitions(fresh.withColumn("batch_id", F.lit(number)), [number])
+        days = snapshots.merge_days(snapshots.dated_bars(fresh))
+        self.merges.overwrite_partitions(days.withColumn("batch_id", F.lit(number)), [number])
+
+    def _days(self) -> DataFrame:
+        (folded,) = self.base.read().select("last_merge").first() or [0]
+        later = [number for number in self.merges.partitions() if number > folded]
+        days = self.base.read().drop("last_merge").unionByName(self.merges.read_partitions(later))
+        return snapshots.merge_days(days) if len(later) + bool(folded) > 1 else days
+
+    def read(self) -> DataFrame:
+        return self._days().select("symbol", "date", *BAR_FIELDS, "snapshot_id", "snapshots_seen")
+
+    def compact(self) -> None:
+        self.base.replace(self._days().withColumn("last_merge", F.lit(max(self.merges.partitions(), default=0))))
+
+
+def accumulate_history(new_snapshots: DataFrame, name: str, root: str) -> DataFrame:
+    """Merge snapshots into the `History` of that name, and return it."""
+    history = History(new_snapshots.sparkSession, name, root)
+    history.add(new_snapshots)
+    return history.read()
 
 
 def publish_clean_bars(bars: DataFrame, name: str, root: str) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.grouping import greatest_per_key
 from tickloom.operators.inventory import require_outputs
 from tickloom.operators.responses import (
     NEWEST,
@@ -29,6 +30,7 @@ from tickloom.sinks.tables import SnapshotTable
 from tickloom.sources.provider import Provider
 
 PROBE_INTERVAL_SECONDS = 30
+LOADED = "loaded"
 
 
 class ProviderDownError(RuntimeError):
@@ -37,45 +39,87 @@ class ProviderDownError(RuntimeError):
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """The warehouse after a refresh, and the stored reports on what was left out."""
+    """The warehouse after a refresh, and the stored reports on what was loaded and what was left out.
+
+    `outcomes` has a row for each watched symbol. Its `outcome` is the first that applies of "unanswered",
+    "gate_closed" (no run of its responses found the provider up), "invalid" (none of those is valid),
+    "bad_output" (its CSV is missing or damaged) and "loaded". A loaded one has the `stored_symbol` that the
+    provider answered with, and that symbol's `warehouse_rows`.
+    """
 
     warehouse: DataFrame
     invalid_responses: DataFrame
     missing_outputs: DataFrame
+    outcomes: DataFrame
+
+    @property
+    def not_loaded(self) -> DataFrame:
+        """(symbol, outcome) of every watched symbol that did not reach the warehouse."""
+        return self.outcomes.where(F.col("outcome") != LOADED).select("symbol", "outcome")
 
 
 def _sort_out(probes: DataFrame, responses: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Of the responses of cleared runs: each symbol's newest valid one, and the report of invalid ones."""
+    """Of the responses of cleared runs: the newest valid one per request and symbol, and the report of invalid ones."""
     # Storing the run ids first lets Spark see their size before it decides whether to shuffle the bodies.
     cleared = responses.join(materialize(cleared_runs(probes)), "run_id", "left_semi")
     judged = judge_responses(cleared).drop("timestamp", "indicators")
-    triaged = checkpoint(triage(judged, is_valid()))
+    triaged = checkpoint(triage(judged, is_valid(), "requested_symbol"))
     invalid = triaged.where(~F.col("usable")).select(*responses.columns, "verdict")
     return triaged.where("usable"), write_report(invalid, root, "invalid_responses")
 
 
-def _store_and_format(winners: DataFrame, store: PriceStore) -> DataFrame:
-    """Store the winners' documents and format them from there. Returns the symbols formatted."""
-    return format_documents(store, landing.store_responses(winners, store)).where(is_valid())
-
-
-def _without_output(winners: DataFrame, audit: DataFrame) -> DataFrame:
-    written = audit.where(F.col("lines") > 0)
-    return winners.where(F.col("bar_count") > 0).join(written, "symbol", "left_anti").select("symbol", "bar_count")
+def _store_and_format(winners: DataFrame, store: PriceStore) -> tuple[DataFrame, DataFrame]:
+    """Store the winners' documents, format them from there and read the CSV back. Returns `verified_bars`."""
+    formatted = format_documents(store, landing.store_responses(winners, store))
+    expected = winners.select("symbol", "bar_count").join(formatted.select("symbol", "write"), "symbol", "left")
+    return loading.verified_bars(store, materialize(expected))
+
+
+def _outcomes(
+    watched: DataFrame, responses: DataFrame, valid: DataFrame, invalid: DataFrame, rows: DataFrame
+) -> DataFrame:
+    """Follow each watched symbol through the job. `rows` has the `warehouse_rows` of each symbol that was loaded."""
+    asked = F.col("requested_symbol").alias("symbol")
+    answer = F.struct(*NEWEST, F.col("symbol").alias("stored_symbol"))
+    sightings = (
+        watched.select("symbol", F.lit(True).alias("watched"))
+        .unionByName(responses.select(asked, F.lit("gate_closed").alias("reached")), allowMissingColumns=True)
+        .unionByName(invalid.select(asked, F.lit("invalid").alias("rejected")), allowMissingColumns=True)
+        .unionByName(valid.select(asked, answer.alias("answer")), allowMissingColumns=True)
+    )
+    furthest = sightings.dropna(subset=["symbol"]).groupBy("symbol").agg(
+        F.max("watched").alias("watched"),
+        F.coalesce(F.max("rejected"), F.max("reached"), F.lit("unanswered")).alias("failure"),
+        F.max("answer")["stored_symbol"].alias("stored_symbol"),
+    )
+    loaded = F.col("warehouse_rows").isNotNull()
+    outcome = F.when(loaded, LOADED).when(F.col("stored_symbol").isNotNull(), "bad_output").otherwise(F.col("failure"))
+    counted = furthest.where("watched").join(rows.withColumnRenamed("symbol", "stored_symbol"), "stored_symbol", "left")
+    stored_symbol = F.when(loaded, F.col("stored_symbol")).alias("stored_symbol")
+    return counted.select("symbol", outcome.alias("outcome"), stored_symbol, "warehouse_rows")
 
 
-def refresh_symbols(probes: DataFrame, responses: DataFrame, root: str, table: str | DatabaseTable) -> RefreshResult:
+def refresh_symbols(
+    probes: DataFrame, responses: DataFrame, root: str, table: str | DatabaseTable, watched: DataFrame | None = None
+) -> RefreshResult:
     """Bring all symbols that have a valid response up to date, in the store under `root` and in `table`.
 
     `table` is the name of a catalog table or a table in a database. Responses count only if their run found
-    the provider up. A symbol whose responses are all invalid, or whose load fails, keeps its old rows.
+    the provider up. A symbol whose responses are all invalid, or whose load fails, keeps its old rows. The
+    symbols accounted for are those in `watched`, by default all that were requested.
     """
     store = PriceStore(responses.sparkSession, root)
     warehouse = loading.symbol_warehouse(store.spark, table, root) if isinstance(table, str) else table
-    winners, invalid = _sort_out(probes, responses, root)
-    audit = loading.load_symbols(store, warehouse, _store_and_format(winners, store))
-    missing = write_report(_without_output(winners, audit), root, "missing_outputs")
-    return RefreshResult(warehouse.read(), invalid, missing)
+    valid, invalid = _sort_out(probes, responses, root)
+    bars, audit = _store_and_format(checkpoint(greatest_per_key(valid, ["symbol"], NEWEST)), store)
+    loaded = audit.where(~F.col("rejected")).select("symbol")
+    warehouse.replace_keys(loaded, bars)
+
+    counts = warehouse.read().groupBy("symbol").agg(F.count("*").alias("warehouse_rows"))
+    rows = loaded.join(counts, "symbol", "left").fillna(0, ["warehouse_rows"])
+    watched = responses.select(F.col("requested_symbol").alias("symbol")) if watched is None else watched
+    outcomes = write_report(_outcomes(watched, responses, valid, invalid, rows), root, "outcomes")
+    return RefreshResult(warehouse.read(), invalid, audit.where("rejected").select("symbol", "bar_count"), outcomes)
 
 
 def refresh_one_symbol(
@@ -87,15 +131,18 @@ def refresh_one_symbol(
     """
     store = PriceStore(responses.sparkSession, root)
     warehouse = SnapshotTable(store.spark, table, root, BAR) if isinstance(table, str) else table
-    winners, invalid = _sort_out(probes, responses.where(F.col("requested_symbol") == symbol), root)
-    winner = checkpoint(winners.orderBy(*[F.desc(name) for name in NEWEST]).limit(1))
+    responses = responses.where(F.col("requested_symbol") == symbol)
+    valid, invalid = _sort_out(probes, responses, root)
+    winner = checkpoint(valid.orderBy(*[F.desc(name) for name in NEWEST]).limit(1))
     missing = winner.select("symbol", "bar_count")
     if not winner.isEmpty():
-        audit = loading.audit_outputs(store, _store_and_format(winner, store))
-        missing = missing.join(audit.where(~F.col("rejected")), "symbol", "left_anti")
+        bars, audit = _store_and_format(winner, store)
+        missing = audit.where("rejected").select("symbol", "bar_count")
         require_outputs(missing)
-        warehouse.replace(loading.loadable_bars(store, audit))
-    return RefreshResult(warehouse.read(), invalid, missing)
+        warehouse.replace(bars)
+    watched = store.spark.range(1).select(F.lit(symbol).alias("symbol"))
+    rows = winner.select("symbol", F.col("bar_count").alias("warehouse_rows"))
+    return RefreshResult(warehouse.read(), invalid, missing, _outcomes(watched, responses, valid, invalid, rows))
 
 
 def collect_run(

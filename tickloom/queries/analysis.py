@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import baskets, indicators, market, sketches
+from tickloom.operators import backtests, baskets, indicators, market, sketches
 from tickloom.queries.ingestion import BENCHMARK
 from tickloom.sources.tables import read_table, read_tables
 
@@ -115,6 +115,22 @@ def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.basket_performance(*read_tables(spark, data_dir, "warehouse_bars", "watchlists"))
 
 
+def watchlist_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watchlist's one-day value at risk and expected shortfall, and how often its losses went beyond.
+
+    Both come from the five worst of the list's previous 100 daily losses, so about 5 percent of days should breach.
+    """
+    return baskets.value_at_risk(*read_tables(spark, data_dir, "warehouse_bars", "watchlists"))
+
+
+def backtest_trend_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of buying 20-day and 50-day highs and selling after a fall of a tenth from the peak.
+
+    Signals are filled at the next close and there are no costs. `equity` compounds a replay's trades.
+    """
+    return backtests.trend_trades(read_table(spark, data_dir, "warehouse_bars"))
+
+
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of daily returns between symbols that are watched together.
 

@@ -140,6 +140,20 @@ WATCHLIST_PERFORMANCE = f"""
     )
     SELECT *, 100 * product(growth) OVER (PARTITION BY list_id ORDER BY date) AS level FROM daily"""
 
+WATCHLIST_VALUE_AT_RISK = f"""
+    WITH {SERIES}, {MEMBERS},
+    losses AS (SELECT list_id, date, -avg(daily_return) AS loss FROM members JOIN returns USING (symbol) GROUP BY ALL),
+    pasts AS (
+        SELECT *, list(loss) OVER earlier AS past FROM losses
+        WINDOW earlier AS (PARTITION BY list_id ORDER BY date ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING)
+    ),
+    risks AS (
+        SELECT list_id, date, loss, list_reverse_sort(past)[5] AS value_at_risk,
+            list_avg(list_reverse_sort(past)[1:5]) AS expected_shortfall, loss - value_at_risk > 1e-9 AS breach
+        FROM pasts WHERE len(past) = 100
+    )
+    SELECT *, avg(CAST(breach AS INTEGER)) OVER (PARTITION BY list_id ORDER BY date) AS breach_rate FROM risks"""
+
 _CORRELATIONS = f"""{SERIES}, {MEMBERS},
     mates AS (
         SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS shared_lists

@@ -33,6 +33,17 @@ def multi_symbol_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_symbols(probes, answers, workspace.root, workspace.table("bars")).warehouse
 
 
+def refresh_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job's account of every watched symbol: loaded, and with how many rows, or why not.
+
+    A symbol that fails stops no other, so this report is how a failure is seen. The `refresh` command ends in
+    failure if it holds any outcome but "loaded".
+    """
+    watchlists, probes, answers = read_tables(spark, data_dir, "watchlists", "health_probes", "chart_responses")
+    workspace = Workspace(spark)
+    return refresh.refresh_symbols(probes, answers, workspace.root, workspace.table("bars"), watchlists).outcomes
+
+
 def single_symbol_refresh(spark: SparkSession, data_dir: str, symbol: str = BENCHMARK) -> DataFrame:
     """The daily job for one symbol; returns the seven-column table that its bars replaced whole.
 
@@ -113,6 +124,15 @@ def resume_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     return formatting.format_store(store, skip_finished=True).drop("verdict")
 
 
+def adopt_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each symbol of the bucket has in the daily job's store once the bucket was taken over.
+
+    Documents, CSV outputs and the marks of finished writes are carried over unjudged, so the daily job can go on
+    where another left off. Output that was unfinished or older than its document stays unfinished.
+    """
+    return landing.adopt_bucket(read_table(spark, data_dir, "bucket_objects"), Workspace(spark).store)
+
+
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse after each symbol's rows were replaced by its CSV files in the bucket.
 

@@ -31,6 +31,27 @@ MULTI_SYMBOL_REFRESH = f"""
     UNION ALL
     SELECT {WAREHOUSE} FROM warehouse_bars ANTI JOIN winners USING (symbol)"""
 
+REFRESH_OUTCOMES = f"""
+    WITH {_CLEARED},
+    winners AS (
+        SELECT symbol AS stored_symbol, bar_count FROM cleared {first_by("doc_symbol", "fetched_at, response_id")}
+    ),
+    answers AS (
+        SELECT requested_symbol, symbol AS stored_symbol FROM cleared
+        {first_by("requested_symbol", "fetched_at, response_id")}
+    )
+    SELECT symbol,
+        CASE
+            WHEN symbol NOT IN (SELECT requested_symbol FROM responses) THEN 'unanswered'
+            WHEN symbol NOT IN (SELECT requested_symbol FROM responses JOIN timely USING (run_id) WHERE up)
+                THEN 'gate_closed'
+            WHEN stored_symbol IS NULL THEN 'invalid'
+            ELSE 'loaded'
+        END AS outcome,
+        stored_symbol, bar_count AS warehouse_rows
+    FROM (SELECT DISTINCT symbol FROM watchlists WHERE symbol IS NOT NULL)
+    LEFT JOIN answers ON symbol = requested_symbol LEFT JOIN winners USING (stored_symbol)"""
+
 SINGLE_SYMBOL_REFRESH = f"""
     WITH {_CLEARED},
     winner AS (SELECT * FROM cleared WHERE requested_symbol = '^ZQX' ORDER BY fetched_at DESC, response_id DESC LIMIT 1)
@@ -74,6 +95,31 @@ RESUME_FORMATTING = f"""
     FROM raw_documents AS raw
     LEFT JOIN bucket_objects AS marker ON marker.object_key = symbol || '/formatted_prices/_SUCCESS'"""
 
+ADOPT_BUCKET = f"""
+    WITH {CSV_LINES},
+    roles AS (
+        SELECT *, string_split(object_key, '/formatted_prices/')[1] AS folder,
+            CASE
+                WHEN regexp_full_match(object_key, '(?s).+/prices\\.json') THEN 'raw'
+                WHEN strpos(object_key, '/formatted_prices/') > 1 AND ends_with(object_key, '.csv') THEN 'csv'
+                WHEN folder <> '' AND object_key = folder || '/formatted_prices/_SUCCESS' THEN 'marker'
+            END AS role,
+            CASE WHEN role = 'raw' THEN object_key[:-13] WHEN role IS NOT NULL THEN folder END AS symbol
+        FROM bucket_objects
+    ),
+    owners AS (
+        SELECT symbol, max(strlen(content)) FILTER (role = 'raw') AS raw_bytes, bool_or(role = 'csv') AS has_output,
+            max(modified_at) FILTER (role = 'raw') AS stored_at, max(modified_at) FILTER (role = 'marker') AS marked_at,
+            count(*) AS source_objects
+        FROM roles GROUP BY symbol
+    )
+    SELECT symbol, raw_bytes, has_output,
+        CASE WHEN symbol IS NOT NULL THEN (SELECT count(*) FROM csv_lines WHERE symbol = owners.symbol)
+            END AS csv_lines,
+        CASE WHEN symbol IS NOT NULL THEN coalesce(marked_at >= coalesce(stored_at, marked_at), false) END AS finished,
+        source_objects
+    FROM owners"""
+
 LOAD_WAREHOUSE = f"""
     WITH {CSV_LINES}
     SELECT * FROM csv_bars UNION ALL SELECT {WAREHOUSE} FROM warehouse_bars ANTI JOIN loadable_symbols USING (symbol)"""

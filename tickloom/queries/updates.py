@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import feed, sketches
+from tickloom.operators.graphs import resolve_aliases
 from tickloom.plans import maintenance
 from tickloom.queries.workspace import Workspace
 from tickloom.sources.tables import read_table, read_tables
@@ -35,11 +36,26 @@ def expire_old_bars(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY)
     """
     workspace = Workspace(spark)
     warehouse = maintenance.monthly_warehouse(spark, workspace.table("bars"), workspace.root)
-    archive = maintenance.monthly_warehouse(spark, workspace.table("archive"), workspace.root)
+    archive = maintenance.monthly_archive(spark, workspace.table("archive"), workspace.root)
     warehouse.append(read_table(spark, data_dir, "warehouse_bars"))
     return maintenance.expire_bars(warehouse, archive, run_day)
 
 
+def merge_renamed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse after the rows of former symbols were moved to the symbol that the provider now uses.
+
+    That gives each instrument one series. Where two of its symbols have rows for a date, those of the more recent
+    symbol stay and the others are archived. Symbols whose renames run in a circle stay as they are.
+    """
+    bars, answers = read_tables(spark, data_dir, "warehouse_bars", "chart_responses")
+    workspace = Workspace(spark)
+    warehouse = maintenance.monthly_warehouse(spark, workspace.table("bars"), workspace.root)
+    archive = maintenance.monthly_archive(spark, workspace.table("archive"), workspace.root)
+    warehouse.append(bars)
+    maintenance.merge_renamed(resolve_aliases(answers), warehouse, archive)
+    return warehouse.read()
+
+
 def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of every version of every bar, with the period in which it was current.
 

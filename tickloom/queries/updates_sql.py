@@ -1,6 +1,7 @@
 """The results of the batch jobs on the feed, in DuckDB's SQL."""
 
 from tickloom.queries.common_sql import MEMBERS, VALUES, WAREHOUSE, day_of, day_of_seconds, first_by
+from tickloom.queries.ingestion_sql import RESOLVE_SYMBOL_ALIASES
 from tickloom.schemas import QUOTE_FIELDS
 
 MERGE_BAR_UPDATES = f"""
@@ -15,6 +16,14 @@ EXPIRE_OLD_BARS = """
         min(date) FILTER (NOT expired) AS first_kept, max(date) FILTER (expired) AS last_archived
     FROM (SELECT *, coalesce(date < DATE '2024-03-31', false) AS expired FROM warehouse_bars) GROUP BY symbol"""
 
+MERGE_RENAMED_SYMBOLS = f"""
+    WITH renamed AS (
+        SELECT bars.*, coalesce(current_symbol, symbol) AS now_called, coalesce(hops, 0) AS steps
+        FROM warehouse_bars AS bars LEFT JOIN ({RESOLVE_SYMBOL_ALIASES}) ON symbol = requested_symbol
+    )
+    SELECT {VALUES}, date, now_called AS symbol FROM renamed
+    QUALIFY date IS NULL OR rank() OVER (PARTITION BY now_called, date ORDER BY steps, renamed.symbol) = 1"""
+
 BAR_VERSION_HISTORY = f"""
     WITH issued AS (
         SELECT * FROM bar_updates WHERE symbol IS NOT NULL AND timestamp IS NOT NULL AND quoted_at IS NOT NULL

@@ -1,145 +1,229 @@
 """The per-symbol file store: raw JSON documents and their CSV form.
 
-    <root>/raw/symbol=<symbol>/         the newest document: one well-formed JSON object on one line
-    <root>/formatted/symbol=<symbol>/   CSV files, each a header and then seven columns per line
-    <root>/journal/                     which document each symbol has, and which one was formatted
+    <root>/raw/write=<name>/folder=<symbol>/         a document; fetched ones are one line of JSON
+    <root>/formatted/write=<name>/folder=<symbol>/   CSV files, each a header and then seven columns per line
+    <root>/journal/                                  which write holds each symbol's files, and what is finished
 
-Writing a symbol replaces its folder and leaves all others. Spark escapes `^`, `=` and `/` in folder
-names, and the declared schemas keep a symbol such as 0700 from being read back as a number.
+Every write goes to a new place, into which the tasks themselves move their files. One journal entry per symbol
+then makes them replace the earlier ones, for all symbols of the write at once. So the application does no work
+per symbol when it writes, and a write that stops changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickloom.functions import csv_text, documents, json_text
+from tickloom.functions import csv_text, documents, json_text, object_keys
 from tickloom.operators.flatten import warehouse_rows
 from tickloom.operators.grouping import spread, with_computed
 from tickloom.operators.responses import with_verdict
-from tickloom.schemas import BAR_COLUMNS, WAREHOUSE_BAR
-from tickloom.scratch import unique_name, write_and_read
+from tickloom.schemas import BAR, BAR_COLUMNS
+from tickloom.scratch import materialize, unique_name, write_and_read
 from tickloom.sources import files
-
-STORED, REFUSED, FORMATTED = "stored", "refused", "formatted"
-
-_JOURNAL = "symbol string, event string, version timestamp, response_id bigint"
-
-# On a mounted file system Hadoop would put a checksum file beside each of the many small files.
-_WITHOUT_CHECKSUM_FILES = {
+from tickloom.sources.bucket import scan_bucket
+
+STORED, REFUSED, WRITTEN, FORMATTED = "stored", "refused", "written", "formatted"
+
+_JOURNAL = "symbol string, event string, version timestamp, response_id bigint, write string"
+_RAW, _CSV = "raw", "formatted"
+_AREAS = {STORED: _RAW, REFUSED: _RAW, WRITTEN: _CSV}
+# Ending with CRLF keeps a stray carriage return at the very end of a CSV file from becoming a line break.
+_LINE_ENDS = {_RAW: "\n", _CSV: "\r\n"}
+_LONGEST_FOLDER_NAME = 120
+# Up to this many symbols are read by naming their folders, which spares listing those of all others.
+_NAMED_FOLDERS = 32
+
+_WRITE_OPTIONS = {
+    # Tasks move their own files into place. The journal, not the job's commit, is what makes a write count.
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    # On a mounted file system Hadoop would put a checksum file beside each of the many small files.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
 
 
-def _replacing_symbols(rows: DataFrame) -> DataFrameWriter:
-    return (
-        rows.write.partitionBy("symbol")
-        .mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", **_WITHOUT_CHECKSUM_FILES)
-    )
+def folder_name(symbol: Column) -> Column:
+    """A name that any file system accepts: the symbol with ~ and two digits for each unusual byte.
+
+    A symbol that would be too long, or that Spark reserves, goes by its digest. The journal has the exact text.
+    """
+    escaped = F.replace(F.translate(F.url_encode(symbol), "%", "~"), F.lit("*"), F.lit("~2A"))
+    fits = F.length(escaped).between(1, _LONGEST_FOLDER_NAME) & (symbol != "__HIVE_DEFAULT_PARTITION__")
+    return F.when(fits, escaped).otherwise(F.concat(F.lit("~~"), F.sha2(symbol, 256)))
+
+
+def _area() -> Column:
+    return F.coalesce(*[F.when(F.col("event") == event, area) for event, area in _AREAS.items()])
 
 
-def _only(rows: DataFrame, symbols: DataFrame | None) -> DataFrame:
-    # The filter is what makes Spark turn the join into a pruning of folders.
-    return rows if symbols is None else rows.join(symbols.where(F.col("symbol") != ""), "symbol", "left_semi")
+def _into_folders(rows: DataFrame) -> DataFrameWriter:
+    placed = rows.withColumn("folder", folder_name(F.col("symbol"))).drop("symbol")
+    return placed.write.partitionBy("folder").mode("append").options(**_WRITE_OPTIONS)
 
 
 class PriceStore:
     """A store under `root`, which may be on any Hadoop file system.
 
-    Reading methods take an optional table of `symbols`. If that is stored and small enough for Spark to
-    broadcast, other symbols' files are not opened.
+    Reading methods take an optional table of `symbols`, and list only the writes that hold those. The entries
+    that a writing method returns may serve as such a table, and spare a look at the journal.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.raw = f"{self.root}/raw"
-        self.formatted = f"{self.root}/formatted"
         self._journal = f"{self.root}/journal"
 
-    def _scan(self, reader: DataFrameReader, schema: str, folder: str) -> DataFrame:
-        if not files.first_subfolder(self.spark, folder):
-            return self.spark.createDataFrame([], schema)
+    def exists(self) -> bool:
+        return files.exists(self.spark, self._journal)
+
+    def _place(self, area: str, write: str) -> str:
+        return f"{self.root}/{area}/write={write}"
+
+    def _entries(self) -> DataFrame:
+        if not self.exists():
+            return self.spark.createDataFrame([], _JOURNAL)
+        with files.batched_listing(self.spark):
+            return self.spark.read.schema(_JOURNAL).option("recursiveFileLookup", True).parquet(self._journal)
+
+    def _current(self, area: str, symbols: DataFrame | None = None) -> DataFrame:
+        """(symbol, write, folder) of the files that count, and whether they are `readable`."""
+        if symbols is not None and "write" in symbols.columns:
+            current = symbols.select("symbol", "write", F.lit(True).alias("readable")).dropna()
+        else:
+            entries = self._entries().where(_area() == area)
+            entries = entries if symbols is None else entries.join(symbols, "symbol", "left_semi")
+            newest = F.max(F.struct("write", (F.col("event") != REFUSED).alias("readable")))
+            current = materialize(entries.groupBy("symbol").agg(newest.alias("newest")).select("symbol", "newest.*"))
+        return current.withColumn("folder", folder_name(F.col("symbol")))
+
+    def _scan(self, reader: DataFrameReader, columns: str, area: str, current: DataFrame) -> DataFrame:
+        few = current.limit(_NAMED_FOLDERS + 1).collect()
+        if not few:
+            return self.spark.createDataFrame([], f"{columns}, symbol string")
+        if len(few) <= _NAMED_FOLDERS:
+            paths = [f"{self._place(area, row.write)}/folder={row.folder}" for row in few]
+        else:
+            paths = [self._place(area, row.write) for row in current.select("write").distinct().collect()]
+        reader = reader.schema(f"{columns}, write string, folder string")
         with files.batched_listing(self.spark):
-            return reader.schema(schema).load(folder)
+            rows = reader.option("basePath", f"{self.root}/{area}").load(paths)
+        return rows.join(current, ["write", "folder"]).drop("write", "folder", "readable")
 
-    def record(self, entries: DataFrame, event: Column) -> DataFrame:
-        """Add (symbol, version[, response_id]) to the journal, and return the entries as stored.
+    def _whole_files(self, area: str, symbols: DataFrame | None) -> DataFrame:
+        """(symbol, content), without the line end that writing added."""
+        reader, ending = self.spark.read.format("text").option("wholetext", True), _LINE_ENDS[area]
+        content = F.left("value", F.length("value") - F.when(F.col("value").endswith(ending), len(ending)).otherwise(0))
+        texts = self._scan(reader, "value string", area, self._current(area, symbols))
+        return texts.select("symbol", content.alias("content"))
+
+    def record(self, entries: DataFrame, event: Column, write: str | None = None) -> DataFrame:
+        """Add entries to the journal, each a `symbol` with perhaps a `version` and a `response_id`, and return them.
 
         A version is the time at which a document was stored.
         """
-        response_id = F.col("response_id") if "response_id" in entries.columns else F.lit(None).cast("bigint")
-        rows = entries.select("symbol", event.alias("event"), "version", response_id.alias("response_id"))
+        given = [name for name in ("version", "response_id") if name in entries.columns]
+        rows = entries.select("symbol", event.alias("event"), *given, F.lit(write).cast("string").alias("write"))
+        rows = rows.to(StructType.fromDDL(_JOURNAL))
         return write_and_read(rows.hint("rebalance"), f"{self._journal}/{unique_name()}")
 
-    def versions(self) -> DataFrame:
-        """Per symbol: its newest `version` and `response_id`, and whether that is `readable` and `finished`."""
-        formatted = F.col("event") == FORMATTED
-        per_symbol = (
-            self._scan(self.spark.read.format("parquet").option("recursiveFileLookup", True), _JOURNAL, self._journal)
-            .groupBy("symbol")
-            .agg(
-                F.max(F.when(~formatted, F.struct("version", "event", "response_id"))).alias("newest"),
-                F.max(F.when(formatted, F.col("version"))).alias("formatted"),
-            )
+    def versions(self, with_bare_marks: bool = False) -> DataFrame:
+        """Per symbol: its newest `version` and `response_id`, and whether that is `readable` and `finished`.
+
+        `with_bare_marks` adds the symbols that were marked as finished but have no document.
+        """
+        formatted, version = F.col("event") == FORMATTED, F.col("newest.version")
+        per_symbol = self._entries().where(F.col("event") != WRITTEN).groupBy("symbol").agg(
+            F.max(F.when(~formatted, F.struct("version", "event", "response_id"))).alias("newest"),
+            F.max(F.when(formatted, F.col("version"))).alias("formatted"),
         )
-        return per_symbol.where(F.col("newest").isNotNull()).select(
+        return per_symbol.where(version.isNotNull() | F.lit(with_bare_marks)).select(
             "symbol",
             "newest.version",
             "newest.response_id",
             (F.col("newest.event") == STORED).alias("readable"),
-            F.coalesce(F.col("formatted") >= F.col("newest.version"), F.lit(False)).alias("finished"),
+            F.coalesce(F.col("formatted") >= version, version.isNull()).alias("finished"),
         )
 
     def put_documents(self, rows: DataFrame, readable: Column | None = None) -> DataFrame:
         """Store (symbol, version, document[, response_id]), one row per symbol, and return the journal entries.
 
-        Rows that aren't `readable` are only noted as refused. `rows` is read twice.
+        Documents that aren't `readable` as JSON objects are kept but never parsed. `rows` is read twice.
         """
-        readable = F.lit(True) if readable is None else readable
-        _replacing_symbols(spread(rows).where(readable).select("document", "symbol")).text(self.raw)
-        return self.record(rows, F.when(readable, STORED).otherwise(REFUSED))
+        readable, write = F.lit(True) if readable is None else readable, unique_name()
+        _into_folders(spread(rows).select("document", "symbol")).text(self._place(_RAW, write))
+        return self.record(rows, F.when(readable, STORED).otherwise(REFUSED), write)
 
-    def read_texts(self) -> DataFrame:
+    def read_texts(self, symbols: DataFrame | None = None) -> DataFrame:
         """(symbol, document) with each document as it was stored."""
-        texts = self._scan(self.spark.read.format("text"), "value string, symbol string", self.raw)
-        return texts.select("symbol", F.col("value").alias("document"))
+        return self._whole_files(_RAW, symbols).withColumnRenamed("content", "document")
 
     def read_documents(self, symbols: DataFrame | None = None) -> DataFrame:
-        """The stored documents, parsed and judged, each under the symbol of its folder."""
-        reader = self.spark.read.format("json").options(**json_text.STRICT_OPTIONS)
-        schema = f"{documents.WIRE_DOCUMENT}, {json_text.CORRUPT_RECORD} string, symbol string"
-        rows = _only(self._scan(reader, schema, self.raw), symbols).withColumnRenamed("symbol", "folder")
+        """The readable documents, parsed and judged, each under the symbol of its folder."""
+        # JSON never holds a NUL, so each file is one record however it is laid out.
+        reader = self.spark.read.format("json").options(**json_text.STRICT_OPTIONS, lineSep="\0")
+        columns = f"{documents.WIRE_DOCUMENT}, {json_text.CORRUPT_RECORD} string"
+        current = self._current(_RAW, symbols).where("readable")
+        rows = self._scan(reader, columns, _RAW, current).withColumnRenamed("symbol", "folder")
         corrupt = F.col(json_text.CORRUPT_RECORD)
         parsed = F.when(corrupt.isNull(), documents.from_wire(F.struct("meta", "timestamp", "indicators")))
         rows = with_computed(rows, "parsed", parsed.otherwise(documents.salvage(json_text.parse_variant(corrupt))))
         judged = with_verdict(rows, F.col("parsed"), F.when(F.col("parsed").isNull(), "not_json"))
         return judged.select(F.col("folder").alias("symbol"), "timestamp", "indicators", "verdict", "bar_count")
 
-    def put_bars(self, valid_documents: DataFrame) -> None:
-        """Replace each document's CSV folder by its bars. A document is one row, so nothing is shuffled."""
-        _replacing_symbols(warehouse_rows(spread(valid_documents))).csv(self.formatted, header=True)
-        # Spark writes no file for a symbol without rows; a file with only the header clears its folder.
+    def put_bars(self, valid_documents: DataFrame) -> DataFrame:
+        """Replace each document's CSV files by its bars, and return the journal entries. Nothing is shuffled."""
+        write = unique_name()
+        _into_folders(warehouse_rows(spread(valid_documents))).csv(self._place(_CSV, write), header=True)
+        # Spark writes no file for a symbol without rows, so it gets one with only the header.
         empty = valid_documents.where(F.col("bar_count") == 0)
         if not empty.isEmpty():
             header = empty.select(*[F.lit(name).alias(name) for name in BAR_COLUMNS], "symbol")
-            _replacing_symbols(header).csv(self.formatted)
+            _into_folders(header).csv(self._place(_CSV, write))
+        return self.record(valid_documents.select("symbol"), F.lit(WRITTEN), write)
 
-    def put_csv_files(self, csv_files: DataFrame) -> None:
-        """Replace symbols' CSV folders by ready-made files, given as (symbol, content)."""
-        rows = spread(csv_files.select(csv_text.with_standard_header(F.col("content")).alias("value"), "symbol"))
-        # Ending with CRLF keeps a stray carriage return at the very end of a file from becoming a line break.
-        _replacing_symbols(rows).option("maxRecordsPerFile", 1).text(self.formatted, lineSep="\r\n")
+    def put_csv_files(self, csv_files: DataFrame) -> DataFrame:
+        """Replace symbols' CSV files by ready-made ones, given as (symbol, content), and return the journal entries."""
+        write = unique_name()
+        rows = spread(csv_files.select(csv_text.with_readable_header(F.col("content")).alias("value"), "symbol"))
+        _into_folders(rows).option("maxRecordsPerFile", 1).text(self._place(_CSV, write), lineSep=_LINE_ENDS[_CSV])
+        return self.record(csv_files.select("symbol").distinct(), F.lit(WRITTEN), write)
 
     def read_csv_files(self, symbols: DataFrame | None = None) -> DataFrame:
         """(symbol, content) of every CSV file."""
-        reader = self.spark.read.format("text").option("wholetext", True)
-        texts = _only(self._scan(reader, "value string, symbol string", self.formatted), symbols)
-        return texts.select("symbol", F.col("value").alias("content"))
+        return self._whole_files(_CSV, symbols)
 
-    def read_bars(self, symbols: DataFrame | None = None) -> DataFrame:
-        """The bars in all CSV files, bound by position. Audit foreign files first: bad values become null."""
+    def read_lines(self, symbols: DataFrame | None = None) -> DataFrame:
+        """The lines of all CSV files as bars, bound by position. One that doesn't parse is `damaged`."""
         reader = self.spark.read.format("csv").options(header=True, enforceSchema=True, dateFormat="yyyy-MM-dd")
-        return _only(self._scan(reader, WAREHOUSE_BAR, self.formatted), symbols).select(*BAR_COLUMNS, "symbol")
+        lines = self._scan(reader, f"{BAR}, {json_text.CORRUPT_RECORD} string", _CSV, self._current(_CSV, symbols))
+        return lines.select(*BAR_COLUMNS, "symbol", F.col(json_text.CORRUPT_RECORD).isNotNull().alias("damaged"))
+
+    def read_bars(self, symbols: DataFrame | None = None) -> DataFrame:
+        """The bars in all CSV files. Audit foreign files first: bad values become null."""
+        return self.read_lines(symbols).drop("damaged")
+
+    def objects(self) -> DataFrame:
+        """The files that count, found by listing, under the keys that they would have in a bucket.
+
+        So the reports on a bucket apply to the store as well. Finished symbols get their marker.
+        """
+        symbol, parts = F.col("symbol"), F.split("object_key", "/")
+        area, write, folder, name = (F.substring_index(F.get(parts, level), "=", -1) for level in range(4))
+        listed = scan_bucket(self.spark, self.root).withColumns({"area": area, "write": write, "folder": folder})
+        raw, csv = (self._current(own).withColumn("area", F.lit(own)) for own in (_RAW, _CSV))
+        # Spark names the files that it writes as plain text .txt, whatever they hold.
+        output_key = F.concat(object_keys.output_prefix(symbol), F.replace(name, F.lit(".txt"), F.lit(".csv")))
+        bucket_key = F.when(F.col("area") == _RAW, object_keys.raw_key(symbol)).otherwise(output_key)
+        stored = listed.join(raw.union(csv), ["area", "write", "folder"]).select(bucket_key, "modified_at", "content")
+        finished = self.versions(with_bare_marks=True).where("finished")
+        markers = finished.select(object_keys.marker_key(symbol), F.current_timestamp(), F.lit(""))
+        return stored.union(markers).toDF("object_key", "modified_at", "content")
+
+    def superseded(self) -> DataFrame:
+        """The `folder` of each write whose files have all been replaced, for a retention policy."""
+        folder = F.concat(F.lit(f"{self.root}/"), _area(), F.lit("/write="), "write")
+        entries = self._entries().select("symbol", _area().alias("area"), folder.alias("folder")).dropna()
+        current = entries.groupBy("area", "symbol").agg(F.max("folder").alias("folder"))
+        return entries.select("folder").subtract(current.select("folder"))

@@ -1,15 +1,15 @@
 """Parquet tables in Spark's catalog that can be refreshed without risking the rows they hold.
 
 A plain `INSERT OVERWRITE` empties a table before its first task runs, so a failed load would leave
-nothing. `SnapshotTable` and `PartitionedTable` write the new rows first and swap them in afterwards.
-These classes are for a table's one writer; readers use `spark.table`.
+nothing. These tables write the new rows to a new folder first and then point the catalog at it, so no file is
+ever moved or deleted. The classes are for a table's one writer; readers use `spark.table`.
 """
 
 from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.dates import floor_div
+from tickloom.operators.grouping import greatest_per_key
 from tickloom.scratch import unique_name
 from tickloom.sources import files
 
 _TABLE_NAME = re.compile(r"(\w+)\.(\w+)", re.ASCII)
 _SHARD_COLUMN = "shard_of_"
 _UNDATED = -(2**31)
+_COMPLETE = "_COMPLETE"
 
 
 def split_name(name: str) -> tuple[str, str]:
@@ -79,9 +81,9 @@ class CatalogTable(ABC):
         if (found := self.spark.table(self.name).columns) != expected:
             raise ValueError(f"{self.name} has the columns {found}, not {expected}")
 
-    def _described(self, detail: str) -> str:
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return {name: value for name, value, _ in description}.get(detail, "")
+    def _current_folder(self, partition: str = "") -> str:
+        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition}").collect()
+        return next(value for name, value, _ in description if name == "Location")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*self.columns)
@@ -110,7 +112,7 @@ class SnapshotTable(CatalogTable):
 
     def superseded(self) -> list[str]:
         """The folders of the complete loads before the one that the table points to."""
-        current = self._described("Location").rpartition("/")[2]
+        current = self._current_folder().rpartition("/")[2]
         return [load for load in self._complete_loads() if load.rpartition("/")[2] < current]
 
     def replace(self, rows: DataFrame) -> None:
@@ -134,6 +136,17 @@ class Partitioning:
     gather: bool = True
 
 
+def _partition_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folders `<column>=<number>` of a table, oldest first: those begun by appends, then those of each load."""
+    complete = {marker.rpartition("/")[0] for marker in files.matching(spark, f"{location}/load_*/{_COMPLETE}")}
+    appended, loaded = (files.matching(spark, f"{location}/{pattern}") for pattern in ("*=*", "load_*/*=*"))
+    return [*appended, *(folder for folder in loaded if folder.rpartition("/")[0] in complete)]
+
+
+def _by_number(folders: list[str]) -> dict[int, str]:
+    return {int(folder.rpartition("=")[2]): folder for folder in folders}
+
+
 def by_symbol(spark: SparkSession, name: str, root: str, shards: int | None = None) -> Partitioning:
     """All rows of a symbol share a shard. More shards make a change to few symbols rewrite less.
 
@@ -141,9 +154,12 @@ def by_symbol(spark: SparkSession, name: str, root: str, shards: int | None = No
     shuffle partitions, a setting that follows the size of the data.
     """
     if shards is None:
-        stored = files.first_subfolder(spark, "/".join([root, *split_name(name)])) or ""
-        columns = spark.table(name).columns if spark.catalog.tableExists(name) else []
-        found = re.search(rf"{_SHARD_COLUMN}(\d+)", " ".join([*columns, stored]))
+        if spark.catalog.tableExists(name):
+            names = spark.table(name).columns
+        else:
+            folders = _partition_folders(spark, "/".join([root, *split_name(name)]))
+            names = [folder.rpartition("/")[2] for folder in folders]
+        found = re.search(rf"{_SHARD_COLUMN}(\d+)", " ".join(names))
         shards = int(found[1] if found else spark.conf.get("spark.sql.shuffle.partitions"))
     return Partitioning(f"{_SHARD_COLUMN}{shards}", F.pmod(F.xxhash64("symbol"), F.lit(shards)), ("symbol",))
 
@@ -167,44 +183,50 @@ def by_batch() -> Partitioning:
 class PartitionedTable(CatalogTable):
     """A table that is changed by rewriting only the partitions concerned.
 
-    New files are staged until every task has succeeded; then Spark swaps the partitions' folders one by
-    one, and if the application dies in between, the next writer completes the swap. The rows of one key
-    share a partition and so change together. Every operation but `append` can be repeated after a failure
-    with the same result.
+    Their new rows go to a new folder, and one catalog update per partition then points it there. Whenever a
+    writer stops, every partition shows all its old rows or all its new ones, and the rows of one key share a
+    partition. Every operation but `append` can be repeated after a failure with the same result.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str, columns: str, partitioning: Partitioning) -> None:
         self.partitioning = partitioning
         super().__init__(spark, name, root, columns)
-        self._complete_interrupted_swaps()
 
     def _create(self, columns: str) -> None:
-        stored = files.first_subfolder(self.spark, self.location)
-        column = self.partitioning.column
-        if stored and not stored.startswith(f"{column}="):
+        column, stored = self.partitioning.column, _partition_folders(self.spark, self.location)
+        if not all(folder.rpartition("/")[2].startswith(f"{column}=") for folder in stored):
             raise ValueError(f"The files in {self.location} are not partitioned by {column}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, {column} int) USING parquet"
-            f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({column})"
-            f" LOCATION {_literal(self.location)}"
+            f" PARTITIONED BY ({column}) LOCATION {_literal(self.location)}"
         )
-        if stored:
-            self.spark.catalog.recoverPartitions(self.name)
+        self._point_at(_by_number(stored))
 
     def _check(self) -> None:
         self._expect_columns([*self.columns, self.partitioning.column])
-        if "partitionoverwritemode=dynamic" not in self._described("Storage Properties").lower():
-            raise ValueError(f"{self.name} lacks dynamic partition overwrite, so a write would empty it")
-
-    def _complete_interrupted_swaps(self) -> None:
-        """Write the partitions that a killed application had fully staged but not yet moved into place."""
-        for marker in files.matching(self.spark, f"{self.location}/.spark-staging-*/_SUCCESS"):
-            staging = marker.removesuffix("/_SUCCESS")
-            waiting = files.matching(self.spark, f"{staging}/*=*")
-            if waiting and not files.exists(self.spark, f"{staging}/_COMPLETED"):
-                reader = self.spark.read.schema(self.spark.table(self.name).schema).option("basePath", staging)
-                reader.parquet(*waiting).write.insertInto(self.name, overwrite=True)
-                files.touch(self.spark, f"{staging}/_COMPLETED")
+
+    def _partition(self, number: int) -> str:
+        return f"PARTITION ({self.partitioning.column} = {number})"
+
+    def _point_at(self, folders: Mapping[int, str]) -> None:
+        present = self.partitions() if folders else set()
+        if added := [f"{self._partition(n)} LOCATION {_literal(folders[n])}" for n in folders.keys() - present]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
+        for number in sorted(present & folders.keys()):
+            self._switch(number, folders[number])
+
+    def _switch(self, number: int, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {self._partition(number)} SET LOCATION {_literal(folder)}")
+
+    def partitions(self) -> set[int]:
+        return set(_by_number([row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]))
+
+    def superseded(self) -> list[str]:
+        """The partition folders that newer ones have replaced, for a retention policy."""
+        current = {n: files.qualified(self.spark, self._current_folder(self._partition(n))) for n in self.partitions()}
+        stored = _partition_folders(self.spark, self.location)
+        place = {folder: index for index, folder in enumerate(stored)}
+        return [f for f in stored if place[f] < place.get(current.get(int(f.rpartition("=")[2])), 0)]
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` belong in: at most the number of shards or periods."""
@@ -214,70 +236,86 @@ class PartitionedTable(CatalogTable):
         wanted = F.col(self.partitioning.column).isin(sorted(partitions))
         return self.spark.table(self.name).where(wanted).select(*self.columns)
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, overwrite=False)
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the only content of the partitions that they belong in."""
-        self._write(rows, overwrite=True)
+    def read_with_files(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of some or all partitions, each with the path of its file in the column `name`."""
+        rows = self.spark.table(self.name).select("*", F.col("_metadata.file_path").alias(name))
+        wanted = F.lit(True) if partitions is None else F.col(self.partitioning.column).isin(sorted(partitions))
+        return rows.where(wanted).drop(self.partitioning.column)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[int]:
-        """Rewrite the partitions of `rows` as `combine(stored rows + rows)`, and return those partitions.
+    def append(self, rows: DataFrame) -> None:
+        self._placed(rows).write.insertInto(self.name)
+        self.spark.catalog.refreshTable(self.name)
 
-        `combine` must leave at least one row for each key, in that key's partition.
-        """
+    def overwrite_partitions(self, rows: DataFrame, also: Collection[int] = ()) -> None:
+        """Make `rows` the only content of the partitions that they belong in. Others among `also` are emptied."""
+        column, load = self.partitioning.column, f"{self.location}/load_{unique_name()}"
+        self._placed(rows).write.partitionBy(column).parquet(load)
+        for number in also:
+            files.make_folder(self.spark, f"{load}/{column}={number}")
+        files.touch(self.spark, f"{load}/{_COMPLETE}")
+        self._point_at(_by_number(files.matching(self.spark, f"{load}/*=*")))
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions of `rows` as `combine(stored rows + rows)`, which moves no key to another one."""
         with cached(rows):
-            touched = self.partitions_of(rows)
-            if touched:
-                self.overwrite_partitions(combine(self.read_partitions(touched).unionByName(rows)))
-        return touched
+            if touched := self.partitions_of(rows):
+                self.overwrite_partitions(combine(self.read_partitions(touched).unionByName(rows)), touched)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Put `rows` in place of all stored rows with the same key. Null equals null."""
+        """Put `rows` in place of all stored rows with the same key in their partitions. Null equals null."""
         with cached(rows):
-            touched = self.partitions_of(rows)
-            if touched:
+            if touched := self.partitions_of(rows):
                 self.overwrite_partitions(self._without(touched, rows.select(*key)).unionByName(rows))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put `rows` in place of all stored rows of `keys`; a key without new rows is cleared.
-
-        `keys` has the key columns and a flag `has_rows`, which spares a second pass over `rows`.
-        """
-        flags = keys.groupBy(self.partitioning.value.alias("partition")).agg(F.max("has_rows")).collect()
-        kept = self._without([partition for partition, _ in flags], keys.drop("has_rows"))
-        unfilled = {partition for partition, has_rows in flags if not has_rows}
-        if flags:
-            self._rewrite(kept, rows, unfilled)
+        """Put `rows` in place of all stored rows of `keys`; a key without new rows is cleared."""
+        if touched := self.partitions_of(keys):
+            self.overwrite_partitions(self._without(touched, keys).unionByName(rows), touched)
 
     def remove(self, condition: Column) -> None:
         """Take out the rows for which `condition` is true."""
-        touched = self.partitions_of(self.read().where(condition))
-        if touched:
+        if touched := self.partitions_of(self.read().where(condition)):
             kept = self.read_partitions(touched).where(~F.coalesce(condition, F.lit(False)))
-            self._rewrite(kept, kept.limit(0), touched)
+            self.overwrite_partitions(kept, touched)
 
     def _without(self, partitions: Collection[int], keys: DataFrame) -> DataFrame:
         unwanted = keys.select(*[F.col(name).alias(f"_{name}") for name in keys.columns]).distinct()
         same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
         return self.read_partitions(partitions).join(unwanted, same_key, "left_anti")
 
-    def _rewrite(self, kept: DataFrame, added: DataFrame, unfilled: set[int]) -> None:
-        """Write `kept` and `added`, then empty those `unfilled` partitions of which nothing is kept."""
-        if unfilled:
-            unfilled = unfilled - self.partitions_of(kept.where(self.partitioning.value.isin(sorted(unfilled))))
-        self.overwrite_partitions(kept.unionByName(added))
-        # A dynamic overwrite passes over partitions for which it has no rows.
-        no_rows = f"SELECT {', '.join('NULL' for _ in self.columns)} WHERE false"
-        for partition in sorted(unfilled):
-            target = f"{self.name} PARTITION ({self.partitioning.column} = {partition})"
-            self.spark.sql(f"INSERT OVERWRITE TABLE {target} {no_rows}")
-
-    def _write(self, rows: DataFrame, overwrite: bool) -> None:
+    def _placed(self, rows: DataFrame) -> DataFrame:
         column = self.partitioning.column
         placed = rows.select(*self.columns, self.partitioning.value.cast("int").alias(column))
+        placed = placed.to(self.spark.table(self.name).schema)
         if self.partitioning.gather:
             # Rebalancing merges small partitions and splits large ones, so none is tied to one task.
             placed = placed.hint("rebalance", column).sortWithinPartitions(column, *self.partitioning.sort_by)
-        placed.write.insertInto(self.name, overwrite=overwrite)
-        self.spark.catalog.refreshTable(self.name)
+        return placed
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """Rows that are updated by appending a new version, so that a change writes no more rows than it has.
+
+    Of a `key`, which stays in one partition, the row that is greatest by `order` counts. Offering a version twice
+    therefore does no harm. `compact` drops superseded versions; run it as often as reads get slow.
+    """
+
+    stored: PartitionedTable
+    key: Sequence[str]
+    order: Sequence[str]
+
+    def put(self, rows: DataFrame) -> None:
+        self.stored.append(rows)
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        return greatest_per_key(versions, self.key, self.order)
+
+    def read(self) -> DataFrame:
+        return self.newest(self.stored.read())
+
+    def compact(self) -> None:
+        """Rewrite the partitions that hold a superseded version."""
+        counted = greatest_per_key(self.stored.read(), self.key, self.order, F.count("*").alias("_versions"))
+        if touched := self.stored.partitions_of(counted.where(F.col("_versions") > 1)):
+            self.stored.overwrite_partitions(self.newest(self.stored.read_partitions(touched)))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from tickloom.session import temporary_settings
 
@@ -20,18 +19,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def first_subfolder(spark: SparkSession, path: str) -> str | None:
-    """The name of some folder in `path` that Spark doesn't treat as hidden; None if there is none."""
-    file_system, hadoop_path = _locate(spark, path)
-    if file_system.exists(hadoop_path):
-        entries = file_system.listStatusIterator(hadoop_path)
-        while entries.hasNext():
-            entry = entries.next()
-            if entry.isDirectory() and not (name := entry.getPath().getName()).startswith(("_", ".")):
-                return name
-    return None
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, hadoop_path = _locate(spark, path)
@@ -50,23 +37,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Let each listing task take many folders; by default Spark starts one task per folder."""
     tasks = 2 * spark.sparkContext.defaultParallelism
     return temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
-
-
-def scan_bucket(spark: SparkSession, root: str) -> DataFrame:
-    """The files under `root` as (object_key, modified_at, content), with keys relative to it.
-
-    Contents are read only by queries that use them. Spark's listing leaves out empty files and names
-    that start with `_` or `.`; where those matter, use the object store's own inventory table instead.
-    """
-    prefix = qualified(spark, root).rstrip("/") + "/"
-    with batched_listing(spark):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(
-        F.col("path").substr(F.lit(len(prefix) + 1), F.length("path")).alias("object_key"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("content"),
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.dates import MICROS_PER_SECOND, time_slot, utc_day_of
 from tickloom.operators import ordered
 from tickloom.operators.responses import classify_probes
-from tickloom.sinks.tables import by_days, by_month, cached
+from tickloom.sinks.tables import VersionedTable, by_days, by_month, cached
 from tickloom.streaming.base import StreamingTable
 
 _OUTAGE_MIN_PROBES = 5
@@ -59,7 +59,8 @@ class GatedResponses(StreamingTable):
     """Each response with the latest successful probe of its run in the `valid_seconds` before it.
 
     An outer join of two streams needs watermarks, and would pair every probe of a run with every response.
-    Instead both are stored by week, and the weeks that a batch can affect are matched again as of time.
+    Instead both are stored by week. A batch matches the responses of its own runs again, as of time, and writes
+    only those that are new or whose match has changed.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str, valid_seconds: int = 600) -> None:
@@ -72,11 +73,13 @@ class GatedResponses(StreamingTable):
             by_days(utc_day_of("probed_at"), _DAYS_PER_PARTITION),
             "_probes",
         )
-        self.responses = self._table(
+        matches = self._table(
             "response_id bigint, run_id bigint, requested_symbol string, gated boolean, probe_id bigint,"
             " probed_at timestamp, fetched_at timestamp",
             by_days(utc_day_of("fetched_at"), _DAYS_PER_PARTITION),
         )
+        # More probes can only make a response's match a later one.
+        self.responses = VersionedTable(matches, ["response_id"], ["probed_at", "probe_id"])
 
     def prepare(self, responses: DataFrame, probes: DataFrame) -> DataFrame:
         successful = classify_probes(probes).where("up").drop("up")
@@ -88,12 +91,16 @@ class GatedResponses(StreamingTable):
             self.probes.append(batch.dropna(subset=["probe_id"]))
             expiry = F.timestamp_micros(F.unix_micros("probed_at") + self.valid_micros)
             affected = F.explode(F.array_compact(F.array("fetched_at", "probed_at", expiry)))
-            touched = self.responses.partitions_of(batch.select(affected.alias("fetched_at")))
+            touched = self.responses.stored.partitions_of(batch.select(affected.alias("fetched_at")))
             if touched:
+                runs = batch.select("run_id").distinct()
+                stored = self.responses.stored.read_partitions(touched).join(runs, "run_id", "left_semi")
                 arrived = batch.dropna(subset=["response_id"]).select(*_RESPONSE)
-                responses = self.responses.read_partitions(touched).select(*_RESPONSE).unionByName(arrived).distinct()
                 probes = self.probes.read_partitions(touched | {period - 1 for period in touched})
-                self.responses.overwrite_partitions(self._match(responses, probes))
+                matches = self._match(
+                    stored.select(*_RESPONSE).union(arrived).distinct(), probes.join(runs, "run_id", "left_semi")
+                )
+                self.responses.put(matches.subtract(stored.select(*matches.columns)))
 
     def _match(self, responses: DataFrame, probes: DataFrame) -> DataFrame:
         # Probes have no response_id, so they sort before a response of the same instant.
@@ -115,3 +122,6 @@ class GatedResponses(StreamingTable):
 
     def read(self) -> DataFrame:
         return self.responses.read().drop("fetched_at")
+
+    def compact(self) -> None:
+        self.responses.compact()

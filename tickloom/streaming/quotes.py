@@ -16,7 +16,7 @@ from tickloom.operators.feed import VERSION_ORDER, newest_versions
 from tickloom.operators.grouping import least_per_key
 from tickloom.schemas import PRICE_FIELDS
 from tickloom.scratch import materialize
-from tickloom.sinks.tables import by_days
+from tickloom.sinks.tables import VersionedTable, by_days, cached
 from tickloom.streaming.base import StreamingTable
 
 _VALUES = "close double, high double, low double, open double, volume bigint"
@@ -61,28 +61,36 @@ class QuoteBoard(StreamingTable):
 
 
 class WeeklyBars(StreamingTable):
-    """Weekly bars. They are rebuilt from the newest daily versions, so a superseded one leaves no trace."""
+    """Weekly bars. They are rebuilt from the newest daily versions, so a superseded one leaves no trace.
+
+    A batch writes only its own daily versions and the weeks that they fall in.
+    """
 
     def __init__(self, spark: SparkSession, name: str, root: str) -> None:
         super().__init__(spark, name, root)
         by_week = by_days(F.col("week_start"), _DAYS_PER_PARTITION, ("symbol",))
-        self.days = self._table(
-            f"symbol string, week_start date, timestamp bigint, quoted_at timestamp, update_id bigint, {_VALUES}",
-            by_week,
-            "_days",
-        )
-        self.weeks = self._table(f"symbol string, week_start date, {_VALUES}, bars bigint", by_week)
+        days = f"symbol string, week_start date, timestamp bigint, quoted_at timestamp, update_id bigint, {_VALUES}"
+        weeks = f"symbol string, week_start date, {_VALUES}, bars bigint, batch_id bigint"
+        self.days = VersionedTable(self._table(days, by_week, "_days"), ["symbol", "timestamp"], VERSION_ORDER)
+        self.weeks = VersionedTable(self._table(weeks, by_week), ["symbol", "week_start"], ["batch_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = newest_versions(batch.drop("received_at")).withColumn("week_start", week_start(utc_date("timestamp")))
-        touched = self.days.merge(days, newest_versions)
-        if touched:
-            finite = {field: finite_or_null(field) for field in PRICE_FIELDS}
-            stored = self.days.read_partitions(touched).withColumns(finite)
-            self.weeks.overwrite_partitions(stored.groupBy("symbol", "week_start").agg(*resampled_bar("timestamp")))
+        with cached(days):
+            self.days.put(days)
+            stored = self.days.stored.read_partitions(self.days.stored.partitions_of(days))
+            changed = days.select(F.struct("symbol", "week_start").alias("week"))
+            versions = stored.join(changed, F.struct("symbol", "week_start") == F.col("week"), "left_semi")
+            newest = self.days.newest(versions).withColumns({field: finite_or_null(field) for field in PRICE_FIELDS})
+            weeks = newest.groupBy("symbol", "week_start").agg(*resampled_bar("timestamp"))
+            self.weeks.put(weeks.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
-        return self.weeks.read()
+        return self.weeks.read().drop("batch_id")
+
+    def compact(self) -> None:
+        self.days.compact()
+        self.weeks.compact()
 
 
 def _first_alerts(breakouts: DataFrame) -> DataFrame:

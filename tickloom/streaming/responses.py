@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.flatten import flatten_documents
-from tickloom.operators.grouping import greatest_per_key
 from tickloom.operators.responses import NEWEST, is_valid, judge_responses, triage
 from tickloom.schemas import BAR, TABLES, WAREHOUSE_BAR
-from tickloom.sinks.tables import by_batch, cached
+from tickloom.sinks.tables import VersionedTable, by_batch, cached
 from tickloom.streaming.base import StreamingTable
 
 _QUARANTINE = f"{TABLES['chart_responses']}, verdict string"
@@ -46,31 +45,37 @@ class BarLog(StreamingTable):
 class LiveWarehouse(StreamingTable):
     """Each symbol's bars from its newest valid response. Invalid responses go to `quarantine`.
 
-    A second table remembers which response each symbol's bars came from. It is what keeps an older
-    response out even when the newest one had no bars.
+    A batch writes only the bars of the symbols that it brings up to date. A second table says which batch holds
+    each symbol's bars, and keeps an older response out even when the newest one had no bars.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str, shards: int | None = None) -> None:
         super().__init__(spark, name, root)
-        self.bars = self._table(f"{WAREHOUSE_BAR}, response_id bigint", self._by_symbol(shards))
-        self.winners = self._table(
-            "symbol string, fetched_at timestamp, response_id bigint", self._by_symbol(shards, "_winners"), "_winners"
+        self.bars = self._table(f"{WAREHOUSE_BAR}, response_id bigint, batch_id bigint", by_batch())
+        winners = "symbol string, fetched_at timestamp, response_id bigint, batch_id bigint"
+        self.winners = VersionedTable(
+            self._table(winners, self._by_symbol(shards, "_winners"), "_winners"), ["symbol"], NEWEST
         )
         self.quarantine = self._table(_QUARANTINE, by_batch(), "_quarantine")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(triage(_judged(batch, batch_id), is_valid())) as triaged:
             self.quarantine.overwrite_partitions(triaged.where(~F.col("usable")))
-            candidates = triaged.where("usable")
-            stored = self.winners.read().select("symbol", F.struct(*NEWEST).alias("stored"))
+            # Only earlier batches are compared with, so a batch that is offered again writes the same bars.
+            earlier = self.winners.stored.read().where(F.col("batch_id") < batch_id)
+            stored = earlier.groupBy("symbol").agg(F.max(F.struct(*NEWEST)).alias("stored"))
             is_newer = F.col("stored").isNull() | (F.struct(*NEWEST) > F.col("stored"))
-            newer = candidates.join(stored, "symbol", "left").where(is_newer)
-            keys = newer.select("symbol", (F.col("bar_count") > 0).alias("has_rows"))
-            self.bars.replace_keys(keys, flatten_documents(newer, ["symbol", "response_id"]).select(*self.bars.columns))
-            # Recorded last: until then, a repeated batch still finds its responses newer and writes them again.
-            self.winners.merge(
-                candidates.select("symbol", *NEWEST), lambda rows: greatest_per_key(rows, ["symbol"], NEWEST)
-            )
+            newer = triaged.where("usable").join(stored, "symbol", "left").where(is_newer)
+            self.bars.overwrite_partitions(flatten_documents(newer, ["symbol", "response_id", "batch_id"]))
+            self.winners.put(newer)
+
+    def _current(self, bars: DataFrame, how: str = "left_semi") -> DataFrame:
+        return bars.join(self.winners.read(), ["symbol", "batch_id"], how).select(*self.bars.columns)
 
     def read(self) -> DataFrame:
-        return self.bars.read()
+        return self._current(self.bars.read()).drop("batch_id")
+
+    def compact(self) -> None:
+        if stale := self.bars.partitions_of(self._current(self.bars.read(), "left_anti")):
+            self.bars.overwrite_partitions(self._current(self.bars.read_partitions(stale)), stale)
+        self.winners.compact()
