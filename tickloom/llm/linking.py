@@ -56,9 +56,11 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(edges: DataFrame) -> DataFrame:
     """For edges (low, high): (node, component) of every node that isn't the least of its component.
 
-    Union-find first flattens the edges of each batch, which leaves the star algorithm few passes to make.
+    Union-find first flattens the edges of each batch, which leaves the star algorithm few passes to make. It gets
+    a stage of its own, since two Python steps in one stage would double an executor's workers.
     """
-    return materialize(connected_components(materialize(edges.select("low", "high").mapInArrow(_contract, EDGES))))
+    flattened = edges.select("low", "high").distinct().mapInArrow(_contract, EDGES)
+    return materialize(connected_components(materialize(flattened)))
 
 
 def block_of(node: str, blocks: Column) -> Column:
