@@ -230,6 +230,7 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, similarity, id_column, text_column).dropna(subset=["doc_id"])
     verdicts = groups.groupBy(F.col("doc_id").alias("key")).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     listed = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)).select("key", "kept"))
+    # Longer than any column's name, so it can't replace one.
     flag = "_" + max(docs.columns, key=len).lower()
     key = F.col(id_column).cast("bigint")
     marked = with_lookup(docs, key, broadcast_if_small(listed), lambda found: {flag: found["kept"]})
