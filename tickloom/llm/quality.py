@@ -162,7 +162,8 @@ def fit_quality(
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     known = known.where(F.col("label").isin(0, 1)).distinct()
     examples = docs.select(F.col(id_column).alias("id"), row.alias("row")).join(known, "id")
-    factors = examples.select("label", "row", F.posexplode("row").alias("index", "factor"))
+    # An inner explode would make Spark compute the statistics a second time, to check that they are there.
+    factors = examples.select("label", "row", F.posexplode_outer("row").alias("index", "factor"))
     sums = factors.groupBy("label", "index").agg(*[F.sum(F.col("factor") * F.col("row")[j]) for j in range(width)])
     moments = np.zeros((2, width, width))
     for label, index, *products in sums.collect():
