@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by cross-polytope hashing with multiprobe buckets and verified pairs.
 
-The hash is that of Andoni et al., "Practical and Optimal LSH for Angular Distance" (2015): three rounds of sign
-flips and fast Hadamard transforms rotate a vector, and its largest coordinate with its sign names a bucket.
+The hash is that of Andoni et al., "Practical and Optimal LSH for Angular Distance" (2015): three sign
+flips, each with a fast Hadamard transform, rotate a vector. Its largest coordinate with its sign names a bucket.
 """
 
 from __future__ import annotations
