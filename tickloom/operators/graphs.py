@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.grouping import greatest_per_key
 from tickloom.operators.responses import NEWEST, name_responses
-from tickloom.scratch import checkpoint
+from tickloom.scratch import checkpoint, materialize
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -53,7 +53,9 @@ def resolve_aliases(responses: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
-    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
+    # Stored, because Spark won't split a skewed join that reuses an aggregate's partitioning, and a component's
+    # least node may have all of its edges.
+    least = materialize(edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least")))
     return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
