@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
+from tickloom.llm.arrays import gathered
 from tickloom.llm.packing import BestFit, Packing, Piece, pack_documents, pieces_of
 from tickloom.llm.token_counts import count_section_tokens, lines_of
 from tickloom.llm.tokens import Encoder, tokenizer_file
@@ -104,3 +105,15 @@ def test_repeated_and_unnamed_rows_are_all_packed(spark, byte_tokenizer):
     (sequence,) = pack_documents(docs, byte_tokenizer).collect()
     assert (sequence.n_tokens, sequence.padded_length) == (8, 8)
     assert [piece.doc_id for piece in sequence.pieces] == [1, 1, None]
+
+
+def test_empty_texts_between_texts_too_long_to_share_a_run(encoder):
+    texts = ["", " one" * 300_000, "", " two" * 300_000, ""]
+    one, two = encoder.tokenizer.encode(" one two", add_special_tokens=False).ids
+    assert [ids.tolist() for ids in encoder.ids(pa.array(texts))] == [[], [one] * 300_000, [], [two] * 300_000, []]
+
+
+def test_batches_are_split_and_joined_up_to_a_limit():
+    batches = [pa.record_batch({"text": texts}) for texts in (["a"], ["bb", "c"], ["dddddd", "e"], ["f"])]
+    found = [batch["text"].to_pylist() for batch in gathered(batches, "text", 4)]
+    assert found == [["a", "bb", "c"], ["dddddd"], ["e", "f"]]

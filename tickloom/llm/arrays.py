@@ -32,6 +32,28 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
     for batch in batches:
         for start, stop in runs_within(byte_lengths(batch[column]), limit):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and Arrow would keep the most memory that any of their tasks ever took.
+        pa.default_memory_pool().release_unused()
+
+
+def gathered(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Like `sliced`, but also joining small batches up to the limit."""
+    parts, size = [], 0
+
+    def joined() -> pa.RecordBatch:
+        whole = pa.concat_batches(parts)
+        parts.clear()
+        return whole
+
+    for batch in sliced(batches, column, limit):
+        own = byte_lengths(batch[column]).sum()
+        if parts and size + own > limit:
+            yield joined()
+            size = 0
+        parts.append(batch)
+        size += own
+    if parts:
+        yield joined()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -7,6 +7,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.arrays import SLICE_BYTES
+from tickloom.scratch import materialize
+from tickloom.session import temporary_settings
+
 # Tables of a few fixed-width columns are broadcast up to this many rows, and joined by a shuffle beyond.
 BROADCAST_ROWS = 500_000
 
@@ -27,6 +31,12 @@ def in_fold(column: str | Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(written) % folds == fold, F.lit(False))
 
 
+def materialize_in_slices(rows: DataFrame) -> DataFrame:
+    """`materialize` a Python step over texts, sending them a slice at a time. Both sides buffer whole batches."""
+    with temporary_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}):
+        return materialize(rows)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if a count shows that it is small."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored

@@ -19,10 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import sliced
-from tickloom.llm.frames import text_of
+from tickloom.llm.arrays import gathered
+from tickloom.llm.frames import materialize_in_slices, text_of
 from tickloom.llm.tokens import ENCODED_AT_ONCE, Encoder, share_tokenizer
-from tickloom.scratch import materialize
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
@@ -138,11 +137,12 @@ def _sequences(windows: Iterable[Window], ids: Iterator[int], packing: Packing,
 
 def _pieces(batches: Iterator[pa.RecordBatch], encoder: Encoder, packing: Packing) -> Iterator[Piece]:
     end, step = packing.end_id.to_bytes(ID_BYTES, "little"), packing.length * ID_BYTES
-    for batch in sliced(batches, "text", ENCODED_AT_ONCE):
+    for batch in gathered(batches, "text", ENCODED_AT_ONCE):
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.ids(batch["text"])):
             stored = ids.astype(np.dtype("<u4"), copy=False).tobytes() + end
             for start in range(0, len(stored), step):
                 yield Piece(doc_id, start // ID_BYTES, len(ids) + 1, stored[start : start + step])
+        del batch
 
 
 def _merge(leftovers: pa.Table, packing: Packing) -> pa.Table:
@@ -185,7 +185,7 @@ def pack_documents(
         yield _sequences(windows.open, ids, packing, is_open=True)
 
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))
-    packed = materialize(texts.mapInArrow(pack, _SEQUENCES))
+    packed = materialize_in_slices(texts.mapInArrow(pack, _SEQUENCES))
     leftovers = packed.where("is_open")
     merges = max(1, math.ceil(leftovers.count() / packing.open_windows))
     grouped = leftovers.withColumn("merge", F.pmod(F.xxhash64("sequence_id"), F.lit(merges))).groupBy("merge")

@@ -28,7 +28,7 @@ from tickloom.llm.arrays import (
     split_words,
     unpack_bytes,
 )
-from tickloom.llm.frames import broadcast_if_small, text_of, with_lookup
+from tickloom.llm.frames import broadcast_if_small, materialize_in_slices, text_of, with_lookup
 from tickloom.llm.linking import link_within_groups
 from tickloom.scratch import materialize
 
@@ -210,7 +210,7 @@ def near_duplicate_groups(
     Rows that repeat an id are one node, and each of them gets a result row.
     """
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))
-    signed = materialize(_sign(docs, similarity.shingle_words))
+    signed = materialize_in_slices(_sign(docs, similarity.shingle_words))
     takes_part = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     classes = signed.where(takes_part).groupBy("digest", "n_shingles", "signature")
     sets = materialize(classes.agg(F.min("doc_id").alias("node")))

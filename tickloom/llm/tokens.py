@@ -116,12 +116,14 @@ class Encoder:
             cuts = np.flatnonzero(seams)
             chunked.append(pack_bytes(own, cuts))
             first_chunks.append(np.searchsorted(cuts, bounds))
-        coded = pa.chunked_array(chunked, pa.binary()).dictionary_encode().combine_chunks()
+        # All parts share one dictionary. Runs without any text get no part.
+        parts = pa.chunked_array(chunked, pa.binary()).dictionary_encode().chunks
         del chunked
         pa.default_memory_pool().release_unused()
-        known_ids, known_offsets = self._encode_chunks(coded.dictionary)
-        codes = np.split(coded.indices.to_numpy(), np.cumsum([firsts[-1] for firsts in first_chunks], dtype=int))
-        for (start, stop), firsts, own in zip(runs, first_chunks, codes):
+        known_ids, known_offsets = self._encode_chunks(parts[0].dictionary if parts else pa.array([], pa.binary()))
+        codes = (part.indices.to_numpy() for part in parts if len(part))
+        for (start, stop), firsts in zip(runs, first_chunks):
+            own = next(codes) if firsts[-1] else np.zeros(0, np.int32)
             counts = known_offsets[own + 1] - known_offsets[own]
             ids = known_ids[ranges(known_offsets[own], counts)]
             yield data[offsets[start] : offsets[stop]], ids, offsets_of(counts)[firsts]
