@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import SLICE_BYTES
+from tickloom.operators.grouping import hot_keys, is_among
 from tickloom.scratch import materialize
 from tickloom.session import temporary_settings
 
@@ -31,6 +32,11 @@ def in_fold(column: str | Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(written) % folds == fold, F.lit(False))
 
 
+def digest_of(text: Column) -> Column:
+    """A key of 16 bytes that stands for a text of any length."""
+    return F.unhex(F.md5(text.cast("binary")))
+
+
 def materialize_in_slices(rows: DataFrame) -> DataFrame:
     """`materialize` a Python step over texts, sending them a slice at a time. Both sides buffer whole batches."""
     with temporary_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}):
@@ -42,16 +48,38 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def join_hot_apart(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join with a table of one row per key, without sending all rows of a frequent key to one task.
+
+    Those rows stay where they are and get their few rows of the table by broadcast; `hot_keys` bounds their
+    number. Only the others are shuffled. `how` is "left" or "inner".
+    """
+    quoted = [f"`{key}`" for key in keys]
+    hot = hot_keys(rows, quoted)
+    if not hot:
+        return rows.join(table, list(keys), how)
+    is_hot = is_among(quoted, hot)
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(keys), how)
+    return rows.where(~is_hot).join(table, list(keys), how).unionByName(in_place)
+
+
+def join_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join with a stored table of one narrow row per key: by broadcast if it is small, else by `join_hot_apart`."""
+    if stored.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return join_hot_apart(rows, stored, keys, how)
+
+
 def with_lookup(
     rows: DataFrame, key: Column, table: DataFrame, derive: Callable[[Column], Mapping[str, Column]], **carried: Column
 ) -> DataFrame:
-    """Add to `rows` the columns that `derive` makes of the row of `table` with the same `key`.
+    """Add to `rows` the columns that `derive` makes of the row of the stored `table` with the same `key`.
 
     `derive` gets that row as a struct, all null if there is none, together with the expressions `carried`.
     The input travels inside a struct, so none of its columns can clash with those of the join.
     """
     named = [value.alias(name) for name, value in carried.items()]
-    joined = rows.select(F.struct("*").alias("_row"), key.alias("key"), *named).join(table, "key", "left")
+    joined = join_stored(rows.select(F.struct("*").alias("_row"), key.alias("key"), *named), table, ["key"])
     added = derive(F.struct(*[name for name in joined.columns if name != "_row"]))
     kept = [name for name in rows.columns if name.lower() not in added]
     return joined.select(

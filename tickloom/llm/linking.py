@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import column_of
+from tickloom.llm.frames import join_stored
 from tickloom.operators.graphs import connected_components
 from tickloom.scratch import materialize
 
@@ -99,7 +100,8 @@ def _unsettled_tiles(members: DataFrame, linked: DataFrame) -> DataFrame:
     in_main = F.col("label") == F.col("main")
     main_blocks, other_blocks = (F.ceil(F.col("blocks") * share) for share in (F.col("share"), 1 - F.col("share")))
     block = F.when(in_main, other_blocks + block_of("node", main_blocks)).otherwise(block_of("node", other_blocks))
-    dealt = labelled.join(shares.where(F.col("share") < 1), "group").withColumn("block", block)
+    unsettled = materialize(shares.where(F.col("share") < 1))
+    dealt = join_stored(labelled, unsettled, ["group"], "inner").withColumn("block", block)
     return into_tiles(dealt, F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks))
 
 

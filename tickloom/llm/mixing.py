@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import with_lookup
+from tickloom.llm.frames import digest_of, join_stored, with_lookup
 from tickloom.operators.ordered import with_rank
 from tickloom.scratch import materialize
 
@@ -23,6 +23,11 @@ _BINS_PER_UNIT = 256
 _LEAST_ODDS = 1e-12
 
 
+def _spelled(source: Column) -> Column:
+    """A source as a text that is never null, and that sorts like the sources with null last."""
+    return F.coalesce(F.concat(F.lit("+"), source), F.lit("-"))
+
+
 def by_name(weights: Mapping[str | None, float], others: float = 0.0) -> Weights:
     """The listed weights, and `others` for every source that isn't listed."""
 
@@ -37,7 +42,8 @@ def in_rotation(*weights: float) -> Weights:
     """The weights in turn, again and again, for the sources in code point order with null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        ranked = with_rank(sources.withColumn("all", F.lit(0)), ["all"], ["key"])
+        spelled = sources.withColumns({"all": F.lit(0), "spelled": _spelled(F.col("source"))})
+        ranked = with_rank(spelled, ["all"], ["spelled"])
         weight = F.get(F.lit([float(weight) for weight in weights]), ((F.col("rank") - 1) % len(weights)).cast("int"))
         return ranked.select(*sources.columns, weight.alias("weight"))
 
@@ -73,10 +79,12 @@ def _sample_borders(ranked: DataFrame, budgets: DataFrame) -> DataFrame:
     """
     binned = ranked.withColumn("bin", F.floor(F.col("rank") * _BINS_PER_UNIT))
     bins = materialize(_first_beyond(binned, "bin", budgets))
-    borders = _first_beyond(binned.join(bins, ["key", "bin"], "left_semi"), "rank", bins)
+    in_bin = join_stored(binned, bins.select("key", "bin"), ["key", "bin"], "inner")
+    borders = _first_beyond(in_bin, "rank", bins)
     borders = materialize(borders.withColumnRenamed("rank", "border"))
     miss = F.abs(F.col("size") - F.col("budget"))
-    helpful = ranked.join(borders, "key").where((F.col("rank") >= F.col("border")) & (miss < F.col("budget")))
+    undrawn = join_stored(ranked, borders, ["key"], "inner").where(F.col("rank") >= F.col("border"))
+    helpful = undrawn.where(miss < F.col("budget"))
     closing = helpful.groupBy("key").agg(F.min(F.struct(miss, "rank"))["rank"].alias("closing"))
     return borders.join(closing, "key", "left").select("key", "border", "closing")
 
@@ -106,8 +114,7 @@ def allocate_copies(
     """
     size = F.greatest(size.cast("bigint"), F.lit(0))
     source = F.col(source_column).cast("string")
-    # Never null, so that it can be joined on, and sorting like the sources with null last.
-    key = F.coalesce(F.concat(F.lit("+"), source), F.lit("-"))
+    key = digest_of(_spelled(source))
     odds = F.nanvl((F.lit(1) if inclusion_odds is None else inclusion_odds).cast("double"), F.lit(0.0))
     odds = F.least(F.greatest(odds, F.lit(_LEAST_ODDS)), F.lit(1 / _LEAST_ODDS))
     inputs = {"id": F.col(id_column), "size": size, "odds": odds}

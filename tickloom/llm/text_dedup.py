@@ -28,7 +28,14 @@ from tickloom.llm.arrays import (
     split_words,
     unpack_bytes,
 )
-from tickloom.llm.frames import broadcast_if_small, materialize_in_slices, text_of, with_lookup
+from tickloom.llm.frames import (
+    broadcast_if_small,
+    join_hot_apart,
+    join_stored,
+    materialize_in_slices,
+    text_of,
+    with_lookup,
+)
 from tickloom.llm.linking import link_within_groups
 from tickloom.scratch import materialize
 
@@ -183,7 +190,7 @@ def _candidate_clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
     # Close texts meet in many bands; one of the buckets with the same members is enough.
     distinct = buckets.where(F.col("size") > 1).groupBy("size", "anchor", "roll").agg(F.min("group").alias("group"))
     shared = distinct.select("group", "anchor", F.ceil(F.col("size") / similarity.block_rows).alias("blocks"))
-    members = materialize(entries.join(broadcast_if_small(materialize(shared)), "group"))
+    members = materialize(join_stored(entries, materialize(shared), ["group"], "inner"))
     payloads = sets.select("node", F.col("signature").alias("payload"))
     return link_within_groups(members, payloads, lambda signed: _agreeing_pairs(signed, least_agreement))
 
@@ -193,8 +200,8 @@ def _verify(docs: DataFrame, sets: DataFrame, clusters: DataFrame, similarity: S
     ends = clusters.select(F.col("component").alias("group"), F.explode(F.array("node", "component")).alias("node"))
     nodes = materialize(ends.distinct().join(sets.select("node", "n_shingles"), "node"))
     blocks = F.greatest(F.count("*") / similarity.block_rows, F.sum("n_shingles") / similarity.block_shingles)
-    sizes = nodes.groupBy("group").agg(F.ceil(blocks).alias("blocks"))
-    members = materialize(nodes.join(sizes, "group").select("group", "node", "blocks", F.col("group").alias("anchor")))
+    sized = join_stored(nodes, materialize(nodes.groupBy("group").agg(F.ceil(blocks).alias("blocks"))), ["group"])
+    members = materialize(sized.select("group", "node", "blocks", F.col("group").alias("anchor")))
     texts = docs.toDF("node", "payload").join(broadcast_if_small(nodes.select("node")), "node", "left_semi")
     return link_within_groups(members, materialize(texts.distinct()), lambda tile: _verified_pairs(tile, similarity))
 
@@ -218,7 +225,7 @@ def near_duplicate_groups(
 
     labels = sets.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("label"))
     component = F.when(takes_part, F.col("label")).otherwise(F.col("doc_id"))
-    return signed.join(labels, "digest", "left").select(
+    return join_hot_apart(signed, labels, ["digest"]).select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
@@ -233,7 +240,7 @@ def drop_near_duplicates(
     # Longer than any column's name, so it can't replace one.
     flag = "_" + max(docs.columns, key=len).lower()
     key = F.col(id_column).cast("bigint")
-    marked = with_lookup(docs, key, broadcast_if_small(listed), lambda found: {flag: found["kept"]})
+    marked = with_lookup(docs, key, listed, lambda found: {flag: found["kept"]})
     single = marked.where(marked[-1].isNull())
     if listed.where("kept").isEmpty():
         return single.drop(flag)

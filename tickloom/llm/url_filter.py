@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import broadcast_if_small, in_fold, with_lookup
+from tickloom.llm.frames import digest_of, in_fold, join_stored, with_lookup
 from tickloom.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -130,12 +130,11 @@ def judge_urls(
     both kinds the score is null and undecided URLs are allowed.
     """
     url = F.coalesce(url_column, F.lit(""))
-    key = F.unhex(F.md5(url.cast("binary")))
     distinct = pages.select(url.alias("url")).distinct()
     own = F.col("url")
     urls = materialize(
         distinct.select(
-            F.unhex(F.md5(own.cast("binary"))).alias("key"),
+            digest_of(own).alias("key"),
             _ruling(host_of(own), path_of(own), rules)["verdict"].alias("label"),
             in_fold(own, 5, 0).alias("held_out"),
             _spelling(own, order).alias("spelling"),
@@ -143,10 +142,10 @@ def judge_urls(
     )
     teaches = [((F.col("label") == side) & ~F.col("held_out")) for side in (ALLOW, BLOCK)]
     counted = [F.count_if(condition).alias(side) for side, condition in zip((ALLOW, BLOCK), teaches)]
-    ratios = broadcast_if_small(materialize(_log_ratios(_grams(urls, order).groupBy("gram").agg(*counted), order)))
+    ratios = materialize(_log_ratios(_grams(urls, order).groupBy("gram").agg(*counted), order))
     mean = F.avg("log_ratio") if all(urls.agg(*counted).first()) else F.max(F.lit(None).cast("double"))
-    scores = _grams(urls, order).join(ratios, "gram").groupBy("key", "label", "held_out").agg(mean.alias("score"))
-    scores = materialize(scores)
+    rated = join_stored(_grams(urls, order), ratios, ["gram"], "inner")
+    scores = materialize(rated.groupBy("key", "label", "held_out").agg(mean.alias("score")))
     threshold = _calibrated_threshold(scores.where("held_out").dropna(), block_cost)
 
     def judge(row: Column) -> dict[str, Column]:
@@ -155,4 +154,5 @@ def judge_urls(
         found = {"host": row["host"], "path": row["path"], "rule": ruling["rule"]}
         return found | {"verdict": verdict, "score": row["score"]}
 
-    return with_lookup(pages, key, scores.select("key", "score"), judge, host=host_of(url), path=path_of(url))
+    by_url = scores.select("key", "score")
+    return with_lookup(pages, digest_of(url), by_url, judge, host=host_of(url), path=path_of(url))

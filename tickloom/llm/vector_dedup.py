@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import column_of, matrix_of
-from tickloom.llm.frames import broadcast_if_small, is_finite_vector
+from tickloom.llm.frames import is_finite_vector, join_hot_apart, join_stored
 from tickloom.llm.linking import block_of, components, into_tiles, least_linked
 from tickloom.scratch import materialize
 
@@ -139,9 +139,9 @@ def _find_links(hashed: DataFrame, threshold: float, probes: int, block_rows: in
     entries = hashed.select("*", F.size("vector").alias("dimension"), F.posexplode("buckets").alias("probe", "bucket"))
     entries = entries.withColumn("table", F.floor(F.col("probe") / probes))
     sizes = entries.groupBy(*group).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = broadcast_if_small(materialize(sizes.where(F.col("blocks") > 1)))
+    crowded = materialize(sizes.where(F.col("blocks") > 1))
     blocks = F.coalesce("blocks", F.lit(1))
-    tiles = into_tiles(entries.join(crowded, group, "left").withColumn("block", block_of("node", blocks)), blocks)
+    tiles = into_tiles(join_stored(entries, crowded, group).withColumn("block", block_of("node", blocks)), blocks)
     tiles = tiles.select(*group, "first", "second", "block", "node", "copies", "vector", "buckets")
     return tiles.groupBy(*group, "first", "second").applyInArrow(
         lambda tile: _link_tile(tile, threshold, probes), "node bigint, links bigint, least bigint"
@@ -187,7 +187,7 @@ def near_duplicate_vectors(
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     labels = distinct.join(degrees, "node", "left").join(components(edges), "node", "left")
     component = F.coalesce("component", "node", "vec_id")
-    return rows.join(labels, "vector", "left").select(
+    return join_hot_apart(rows, labels, ["vector"]).select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component.alias("component_id"),
