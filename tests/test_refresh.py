@@ -209,6 +209,18 @@ def test_one_bad_line_keeps_a_symbols_old_rows(spark, table_name, root):
     assert rows_of(warehouse.read(), "symbol", "close") == [("A", 1.0), ("B", 6.0), ("D", 1.0)]
 
 
+def test_audited_values_equal_those_of_the_csv_reader(spark, root):
+    lines = ["+1,1.0E-5,.5,5.,-0,+007,0001-01-01", "-9223372036854775808,1e999,,,,9223372036854775807,2024-02-29"]
+    content = "\r\n".join(["1,2,3,4,5,6,2020-01-01", *lines, "", lines[0], ",,,,,,"])
+    store = PriceStore(spark, root)
+    landing.import_outputs(frame(spark, "bucket_objects", [("A/formatted_prices/1.csv", at(0), content)]), store)
+
+    bars, audit = loading.audited_bars(store)
+    assert rows_of(audit, "lines", "rejected") == [(4, False)]
+    assert bars.dtypes == store.read_bars().dtypes
+    assert bars.exceptAll(store.read_bars()).isEmpty() and bars.count() == 4
+
+
 def test_reports_on_a_bucket_of_real_files(spark, tmp_path):
     keys = [
         "A/B/prices.json",

@@ -49,6 +49,12 @@ def with_readable_header(content: Column) -> Column:
     return F.when(is_plain, content).when(first_break > 0, replaced).otherwise(HEADER)
 
 
+def line_values(line: Column) -> list[Column]:
+    """The seven typed values of a line, bound by position. An empty, missing or unreadable field is null."""
+    texts = {name: F.get(F.split(line, ","), index) for index, name in enumerate(_FIELDS)}
+    return [F.nullif(texts[name], F.lit("")).try_cast(kind).alias(name) for name, (_, kind) in _FIELDS.items()]
+
+
 def line_fault(line: Column) -> Column:
     """Null for a loadable line, else "field_count" or the name of its leftmost bad field."""
 

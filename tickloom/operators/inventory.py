@@ -108,11 +108,15 @@ def csv_rejects(objects: DataFrame) -> DataFrame:
     return faulty.select("object_key", "line_number", "symbol", "fault", "line")
 
 
-def audit_csv(files: DataFrame) -> DataFrame:
-    """Per symbol of (symbol, content): its data `lines`, how many are bad, and whether it is therefore `rejected`."""
+def typed_lines(files: DataFrame) -> DataFrame:
+    """The `checked_lines` of (symbol, content), with the values of a bar in place of each line's text."""
+    return checked_lines(files, ["symbol"]).select("*", *csv_text.line_values(F.col("line"))).drop("line")
+
+
+def audit_lines(lines: DataFrame) -> DataFrame:
+    """Per symbol of `checked_lines`: its data `lines`, how many are bad, and whether it is therefore `rejected`."""
     return (
-        checked_lines(files, ["symbol"])
-        .groupBy("symbol")
+        lines.groupBy("symbol")
         .agg(
             F.count_if("is_data").alias("lines"),
             F.count("fault").alias("bad_lines"),

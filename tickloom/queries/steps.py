@@ -132,7 +132,8 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars in the bucket's CSV files, for the symbols that have no bad line."""
     store = Workspace(spark).store
     landing.import_outputs(read_table(spark, data_dir, "bucket_objects"), store)
-    return loading.loadable_bars(store, loading.audit_outputs(store))
+    bars, _ = loading.audited_bars(store)
+    return bars
 
 
 def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
