@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.responses import is_valid
-from tickloom.scratch import checkpoint, materialize
+from tickloom.scratch import materialize
 from tickloom.sinks.reports import write_report
 from tickloom.sinks.store import FORMATTED, PriceStore
 
@@ -17,7 +17,8 @@ def format_documents(store: PriceStore, versions: DataFrame) -> DataFrame:
     Returns each symbol's `verdict`, its `bar_count` and the `write` that holds its CSV. Invalid documents leave
     their symbol's old output. Symbols are marked last, so a run that stops early leaves them unfinished.
     """
-    parsed = checkpoint(store.read_documents(versions))
+    # Stored by column: only the writing of bars reads the arrays again, while the journal and the report skip them.
+    parsed = materialize(store.read_documents(versions))
     written = store.put_bars(parsed.where(is_valid())).select("symbol", "write")
     judged = versions.select("symbol", "version").join(parsed, "symbol", "left").join(written, "symbol", "left")
     judged = judged.select("symbol", "version", "verdict", "bar_count", "write")
