@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the cluster's shared folder
-and read back, so a lost executor never repeats more than a part of one stage.
+and read back, so a lost executor never repeats more than a part of one stage. A stage that is called on its own
+leaves the session on small batches, since its texts are only read when the caller writes the result.
 """
 
 from __future__ import annotations
@@ -10,25 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import mixing, packing, queries, text_dedup
-from tickloom.llm.frames import word_count
+from tickloom.llm.frames import SMALL_BATCHES, use_small_batches, word_count
 from tickloom.llm.pii import fit_pii_model
 from tickloom.llm.pii_examples import made_up_examples
 from tickloom.llm.tokens import tokenizer_file
 from tickloom.scratch import materialize
+from tickloom.session import temporary_settings
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. A null text is judged as an empty one."""
+    use_small_batches(spark)
     return queries.quality_model(spark, docs, sf_dir).keep_good(docs, queries.QUALITY_THRESHOLD)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that shares 80 percent of its five-word shingles, and all blank texts."""
+    use_small_batches(spark)
     return text_dedup.drop_near_duplicates(docs, text_dedup.Similarity(shingle_words=5, threshold=0.8))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as [EMAIL]. Other documents stay as they are; n_chars follows the text."""
+    use_small_batches(spark)
     text = fit_pii_model(made_up_examples(spark)).redacted("text")
     n_chars = F.when(text.eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(F.length(text))
     return docs.withColumns({"text": text, "n_chars": n_chars})
@@ -36,12 +41,14 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and drop documents until the sources, null among them, have their weights' shares of the words."""
+    use_small_batches(spark)
     size, weights = word_count("text"), mixing.in_rotation(*queries.SOURCE_WEIGHTS)
     return mixing.mix_sources(docs, size, weights, queries.favour_longer(size))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeats included, into sequences of 1,024 tokens. A null text is a single end token."""
+    use_small_batches(spark)
     return packing.pack_documents(docs, tokenizer_file(queries.TOKENIZER))
 
 
@@ -57,6 +64,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences made from the `documents` table in `sf_dir`; none if it is empty."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with temporary_settings(spark, SMALL_BATCHES):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs

@@ -2,12 +2,17 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, prose
 from tickloom.llm import queries
+from tickloom.llm.arrays import SLICE_BYTES
+from tickloom.llm.frames import SMALL_BATCHES, use_small_batches
 from tickloom.scratch import materialize
+from tickloom.session import temporary_settings
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -30,12 +35,26 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "job", [queries.line_token_counts, queries.url_verdicts, queries.best_matches, queries.embedding_duplicates]
-    + [queries.quality_scores, queries.language_model_scores, corpus_pipeline.run],
+    + [queries.quality_scores, queries.language_model_scores],
 )
 def test_empty_tables_give_empty_results(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
+def test_the_pipeline_takes_an_empty_table_and_leaves_the_session_as_it_was(spark, empty_dir):
+    before = [spark.conf.get(name) for name in SMALL_BATCHES]
+    assert corpus_pipeline.run(spark, empty_dir).collect() == []
+    assert [spark.conf.get(name) for name in SMALL_BATCHES] == before != list(SMALL_BATCHES.values())
+
+
+def test_small_batches_bound_what_a_function_of_texts_gets(spark):
+    session, text_bytes = spark.newSession(), 100_000
+    use_small_batches(session)
+    batch_rows = F.arrow_udf(lambda texts: pa.array([len(texts)] * len(texts)), "bigint")
+    texts = session.range(0, 200, numPartitions=1).select(F.rpad(F.col("id").cast("string"), text_bytes, "x"))
+    assert texts.agg(F.max(batch_rows(texts[0]))).first()[0] <= SLICE_BYTES // text_bytes + 1
+
+
 def test_digests(spark, tmp_path):
     # The address is made up.
     folder = data_folder(spark, tmp_path, documents=[(1, "é a@b.cd 1.2.3.4", None, None, None), (2, *[None] * 4)])
@@ -60,9 +79,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     docs = queries.read_table(spark, folder, "documents").selectExpr("*", "1 AS size", "2 AS key")
 
     results = []
-    for _, stage in corpus_pipeline.STAGES:
-        docs = materialize(stage(spark, docs, folder))
-        results.append(docs.collect())
+    with temporary_settings(spark, SMALL_BATCHES):
+        for _, stage in corpus_pipeline.STAGES:
+            docs = materialize(stage(spark, docs, folder))
+            results.append(docs.collect())
     good, unique, redacted, mixed, sequences = results
     assert all(stage[0].asDict().keys() == good[0].asDict().keys() for stage in results[:-1])
     assert sorted(row.doc_id for row in good if row.doc_id < 75) == sorted([*range(60), 5, 72, 73, 74])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import SLICE_BYTES
@@ -15,6 +15,13 @@ from tickloom.session import temporary_settings
 # Tables of a few fixed-width columns are broadcast up to this many rows, and joined by a shuffle beyond.
 BROADCAST_ROWS = 500_000
 
+# Spark's default batches suit narrow rows. The Parquet reader and both sides of a Python step buffer whole
+# batches, and those of texts would be tens of megabytes each.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 
 def text_of(column: str | Column) -> Column:
     """A text that is safe to hand to Python: empty for null, with U+FFFD for bytes that aren't UTF-8."""
@@ -37,9 +44,15 @@ def digest_of(text: Column) -> Column:
     return F.unhex(F.md5(text.cast("binary")))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Leave the session on `SMALL_BATCHES`, for a result over texts that the caller will compute later."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
+
+
 def materialize_in_slices(rows: DataFrame) -> DataFrame:
-    """`materialize` a Python step over texts, sending them a slice at a time. Both sides buffer whole batches."""
-    with temporary_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}):
+    """`materialize` a step over texts in `SMALL_BATCHES`."""
+    with temporary_settings(rows.sparkSession, SMALL_BATCHES):
         return materialize(rows)
 
 
