@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -27,13 +29,20 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).to_numpy().astype(np.int64)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would keep the most that any task ever took."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most `limit` bytes in `column`, or a single row."""
     for batch in batches:
         for start, stop in runs_within(byte_lengths(batch[column]), limit):
             yield batch.slice(start, stop - start)
-        # Workers are reused, and Arrow would keep the most memory that any of their tasks ever took.
         pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def gathered(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import gathered
+from tickloom.llm.arrays import gathered, release_memory
 from tickloom.llm.frames import materialize_in_slices, text_of
 from tickloom.llm.tokens import ENCODED_AT_ONCE, Encoder, share_tokenizer
 
@@ -183,6 +183,7 @@ def pack_documents(
         for some in itertools.batched(closed, _SEQUENCES_PER_BATCH):
             yield _sequences(some, ids, packing, is_open=False)
         yield _sequences(windows.open, ids, packing, is_open=True)
+        release_memory()
 
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))
     packed = materialize_in_slices(texts.mapInArrow(pack, _SEQUENCES))
