@@ -11,15 +11,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tickloom.llm.arrays import byte_lengths, offsets_of, pack_bytes, ranges, runs_within, unpack_bytes
 
-# The more text is encoded at once, the more often a word repeats within it.
-ENCODED_AT_ONCE = 40 << 20
+# Each call of an encoder looks through the chunks that it knows, so it should get about this much text.
+ENCODED_AT_ONCE = 8 << 20
 
+# An encoder that knows more bytes of chunks than this starts afresh.
+_KNOWN_BYTES = 8 << 20
 _STEP_BYTES = 1 << 20
 _CHUNKS_PER_CALL = 128
 _PUNCTUATION = ".,;:!?"
@@ -63,8 +66,8 @@ def _seams(data: np.ndarray) -> np.ndarray:
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, untruncated and unpadded.
 
-    For plain byte-level BPE, texts are cut into chunks of about a word that can't affect each other, and each
-    distinct chunk is encoded only once, which is several times faster. Other tokenizers get the texts whole.
+    For plain byte-level BPE, texts are cut into chunks of about a word that can't affect each other, and the ids
+    of chunks are remembered from call to call, which is several times faster. Other tokenizers get the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -74,6 +77,11 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.token_bytes = self._byte_level_lengths(json.loads(definition))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.binary())
+        self.known_ids, self.known_offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     @staticmethod
     def _byte_level_lengths(definition: dict) -> np.ndarray | None:
@@ -104,6 +112,22 @@ class Encoder:
             counts.append(np.diff(np.searchsorted(token_offsets, offsets_of(sizes[start:stop]))))
         return np.concatenate(ids), offsets_of(np.concatenate(counts))
 
+    def _learn(self, chunks: pa.Array) -> np.ndarray:
+        """Encode those of the distinct `chunks` that are new, and return the place of each among the known ones."""
+        if self.known.nbytes > _KNOWN_BYTES:
+            self._forget()
+        # Searching this way round builds the hash table on the smaller side.
+        matches = pc.index_in(self.known, chunks).fill_null(-1).to_numpy()
+        places = np.full(len(chunks), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self.known) + np.arange(len(new))
+        ids, offsets = self._encode_chunks(new)
+        self.known = pa.concat_arrays([self.known, new])
+        self.known_offsets = np.concatenate([self.known_offsets, len(self.known_ids) + offsets[1:]])
+        self.known_ids = np.concatenate([self.known_ids, ids])
+        return places
+
     def _encode_bytes(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For runs of consecutive texts: their bytes, their ids in a row, and the offsets of each text's ids."""
         data, offsets = unpack_bytes(texts)
@@ -120,8 +144,9 @@ class Encoder:
         parts = pa.chunked_array(chunked, pa.binary()).dictionary_encode().chunks
         del chunked
         pa.default_memory_pool().release_unused()
-        known_ids, known_offsets = self._encode_chunks(parts[0].dictionary if parts else pa.array([], pa.binary()))
-        codes = (part.indices.to_numpy() for part in parts if len(part))
+        places = self._learn(parts[0].dictionary if parts else pa.array([], pa.binary()))
+        known_ids, known_offsets = self.known_ids, self.known_offsets
+        codes = (places[part.indices.to_numpy()] for part in parts if len(part))
         for (start, stop), firsts in zip(runs, first_chunks):
             own = next(codes) if firsts[-1] else np.zeros(0, np.int32)
             counts = known_offsets[own + 1] - known_offsets[own]
