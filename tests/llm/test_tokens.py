@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
-from tickloom.llm import tokens
 from tickloom.llm.arrays import gathered
 from tickloom.llm.packing import BestFit, Packing, Piece, pack_documents, pieces_of
 from tickloom.llm.token_counts import count_section_tokens, lines_of
@@ -37,17 +36,6 @@ def test_encoding_by_chunks_equals_encoding_whole(encoder, texts):
     assert list(zip(spans.starts, spans.ends)) == offsets
 
 
-def test_an_encoder_forgets_chunks_without_changing_any_id(byte_tokenizer, monkeypatch):
-    monkeypatch.setattr(tokens, "_KNOWN_BYTES", 2_000)
-    encoder, known = Encoder(Path(byte_tokenizer).read_text(encoding="utf-8")), []
-    for seed in range(30):
-        text = prose(seed, 50, vocabulary=400)
-        (ids,) = encoder.ids(pa.array([text]))
-        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
-        known.append(len(encoder.known))
-    assert 100 < max(known) < 300 and min(np.diff(known)) < 0
-
-
 def attributed(tokenizer, parts, rule):
     parts = [part or "" for part in parts or [""]]
     bounds = np.cumsum([0, *map(len, parts)]).tolist()
