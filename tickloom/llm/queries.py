@@ -6,15 +6,29 @@ The data folder holds `documents` (doc_id, text, lang, source, n_chars), `labels
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import hidden_markov, mixing, packing, text_dedup, token_counts, top_k, url_filter, vector_dedup
+from tickloom.llm import (
+    hidden_markov,
+    mixing,
+    packing,
+    pii_spans,
+    secret_spans,
+    text_dedup,
+    token_counts,
+    top_k,
+    url_filter,
+    vector_dedup,
+)
 from tickloom.llm.frames import in_fold, word_count
 from tickloom.llm.pii import fit_pii_model
 from tickloom.llm.pii_examples import made_up_examples
-from tickloom.llm.pii_spans import RULE_KINDS
 from tickloom.llm.quality import QualityModel, fit_quality
+from tickloom.llm.secret_examples import made_up_findings
+from tickloom.llm.secret_scan import fit_secret_model
 from tickloom.llm.tokens import tokenizer_file
 from tickloom.llm.url_filter import ALLOW, BLOCK, Rule
 from tickloom.scratch import materialize
@@ -44,20 +58,31 @@ def favour_longer(size: Column) -> Column:
     return F.log1p(size)
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds personal data: counts and a digest of the proven spans, and all spans."""
-    model = fit_pii_model(made_up_examples(spark))
-    found = read_table(spark, data_dir, "documents").select("doc_id", model.spans("text").alias("found"))
+def _span_report(docs: DataFrame, spans: Column, rule_kinds: Sequence[str]) -> DataFrame:
+    """Per document: the counts and a digest of the spans that rules prove, and all spans as kind:start:end."""
     proven = F.filter("found", lambda span: span["proven"])
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    def listed(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     digest = F.sha2(listed(proven), 256).alias("base_sha256")
-    return found.select("doc_id", *map(count, RULE_KINDS), digest, listed(F.col("found")).alias("spans"))
+    found = docs.select("doc_id", spans.alias("found"))
+    return found.select("doc_id", *map(count, rule_kinds), digest, listed(F.col("found")).alias("spans"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts and a digest of the proven spans, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    return _span_report(docs, fit_pii_model(made_up_examples(spark)).spans("text"), pii_spans.RULE_KINDS)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds passwords, tokens or keys: counts and a digest of the rules' spans, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    return _span_report(docs, fit_secret_model(made_up_findings(spark, docs)).spans("text"), secret_spans.RULE_KINDS)
 
 
 def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
