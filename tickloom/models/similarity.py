@@ -1,17 +1,16 @@
 """Each symbol's nearest neighbours by the cosine of daily returns, without comparing all pairs.
 
-A pass sorts the symbols by which of some random pivot symbols they resemble most (a permutation prefix,
-after Esuli 2009) and cuts that order into cells of fixed size. Each symbol is compared with its own cell,
-with the symbols that were most often chosen so far and with the next page of the market. A sample is searched
-exactly, and passes go on until the neighbours found for that sample are nearly as good. At worst that takes as
-many passes as the market has pages, and then the result is exact.
+A pass puts the symbols in some order, cuts that into cells of fixed size and compares each symbol with its own
+cell. One kind of pass orders them by which of some random pivot symbols they resemble most (a permutation prefix,
+after Esuli 2009). The other brings together symbols whose neighbours have neighbours in common, because a
+neighbour's neighbour is likely a neighbour (Dong et al. 2011). A sample is searched exactly, and the two kinds
+take turns until the neighbours found for that sample are nearly as good.
 """
 
 from __future__ import annotations
 
-import itertools
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import matrices
 from tickloom.operators import series
-from tickloom.scratch import checkpoint
+from tickloom.operators.grouping import salted_join
+from tickloom.scratch import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -58,19 +58,9 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
     return distinct.select("symbol", rank.alias("rank"), "neighbour", "similarity").where(F.col("rank") <= count)
 
 
-def _share(vectors: DataFrame, limit: int) -> Broadcast:
-    """Broadcast the first `limit` vectors."""
-    return vectors.sparkSession.sparkContext.broadcast(vectors.limit(limit).toArrow())
-
-
 def _sample(vectors: DataFrame, size: int, seed: int) -> Broadcast:
-    return _share(vectors.orderBy(F.xxhash64("symbol", F.lit(seed))), size)
-
-
-def _most_chosen(vectors: DataFrame, found: DataFrame, size: int) -> Broadcast:
-    chosen = found.groupBy("neighbour").count().orderBy(F.desc("count"), "neighbour").limit(size)
-    names = F.broadcast(chosen.select(F.col("neighbour").alias("symbol")))
-    return _share(vectors.join(names, "symbol", "left_semi"), size)
+    sample = vectors.orderBy(F.xxhash64("symbol", F.lit(seed))).limit(size)
+    return vectors.sparkSession.sparkContext.broadcast(sample.toArrow())
 
 
 def _in_prefix_order(vectors: DataFrame, pivots: Broadcast, tasks: int, cell_size: int) -> DataFrame:
@@ -84,12 +74,21 @@ def _in_prefix_order(vectors: DataFrame, pivots: Broadcast, tasks: int, cell_siz
     return vectors.mapInArrow(add_prefix, _KEYED_VECTOR).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
-def _search_cells(vectors: DataFrame, extras: Sequence[Broadcast], count: int, cell_size: int) -> DataFrame:
+def _in_neighbourhood_order(vectors: DataFrame, found: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """Ordered by the least hash of any symbol within two steps, and then within one. Only hashes follow links."""
+    hashes = [F.xxhash64(name, F.lit(seed)) for name in ("symbol", "neighbour")]
+    near = materialize(found.groupBy("symbol").agg(F.min(F.least(*hashes)).alias("near")))
+    onward = salted_join(found.select("symbol", "neighbour"), near.toDF("neighbour", "far"), "neighbour")
+    labels = onward.groupBy("symbol").agg(F.min("far").alias("far")).join(near, "symbol")
+    order = ["far", "near", hashes[0]]
+    labelled = vectors.join(materialize(labels), "symbol", "left")
+    return labelled.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
+def _search_cells(vectors: DataFrame, count: int, cell_size: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in matrices.in_runs(batches, cell_size):
             yield from _nearest(cell, cell, count)
-            for extra in extras:
-                yield from _nearest(cell, extra.value, count)
 
     return vectors.mapInArrow(search, _PAIR)
 
@@ -106,25 +105,30 @@ def _best_possible(vectors: DataFrame, queries: Broadcast, count: int, cell_size
     return ranked.where(F.col("rank") <= count).agg(F.sum("similarity")).first()[0] or 0.0
 
 
-def similar_symbols(bars: DataFrame, count: int = 5, shortfall: float = 0.04, cell_size: int = 1_024) -> DataFrame:
+def similar_symbols(
+    bars: DataFrame, count: int = 5, shortfall: float = 0.04, cell_size: int = 1_024, max_passes: int = 40
+) -> DataFrame:
     """`count` neighbours per symbol, ranked, each with its true similarity.
 
-    On the audited sample, the sum of similarities is within `shortfall` of the best possible.
+    On the audited sample, the sum of similarities is within `shortfall` of the best possible. Each pass shuffles
+    the vectors; if `max_passes` don't get that close, the best found is returned with a warning.
     """
     vectors = checkpoint(series.return_vectors(series.daily_closes(bars)).where(series.ever_moves()))
-    symbols = vectors.count()
-    tasks = max(bars.sparkSession.sparkContext.defaultParallelism, symbols // cell_size // _CELLS_PER_TASK)
+    cells = max(1, vectors.count() // cell_size)
+    tasks = max(min(cells, bars.sparkSession.sparkContext.defaultParallelism), cells // _CELLS_PER_TASK)
     audited = _sample(vectors, _AUDITED_SYMBOLS, seed=0)
     is_audited = F.col("symbol").isin(audited.value["symbol"].to_pylist())
-    target = _best_possible(vectors, audited, count, cell_size)
-    found, unpaged = None, vectors
-    for number in itertools.count(1):
-        pivots, page = _sample(vectors, _PIVOTS, seed=number), _share(unpaged.orderBy("symbol"), cell_size)
-        extras = [page] if found is None else [page, _most_chosen(vectors, found, cell_size)]
-        pairs = _search_cells(_in_prefix_order(vectors, pivots, tasks, cell_size), extras, count, cell_size)
+    target, found = _best_possible(vectors, audited, count, cell_size), None
+    for number in range(1, max_passes + 1):
+        if number % 2:
+            ordered = _in_prefix_order(vectors, _sample(vectors, _PIVOTS, seed=number), tasks, cell_size)
+        else:
+            ordered = _in_neighbourhood_order(vectors, found, tasks, seed=number)
+        pairs = _search_cells(ordered, count, cell_size)
         found = checkpoint(_best(pairs if found is None else pairs.unionByName(found.drop("rank")), count))
         reached = found.where(is_audited).agg(F.sum("similarity")).first()[0] or 0.0
         log.info("Pass %d reached a similarity of %.2f out of %.2f on the audited symbols", number, reached, target)
-        if target - reached <= shortfall * abs(target) or number * cell_size >= symbols:
+        if target - reached <= shortfall * abs(target):
             return found
-        unpaged = vectors.where(F.col("symbol") > page.value["symbol"][-1].as_py())
+    log.warning("After %d passes the audited similarity is only %.2f out of %.2f", max_passes, reached, target)
+    return found
