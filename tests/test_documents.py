@@ -14,6 +14,7 @@ from tickloom.operators import flatten, responses, snapshots
 from tickloom.operators.schema_drift import schema_drift
 from tickloom.queries import archive, ingestion, steps
 from tickloom.schemas import BAR_FIELDS
+from tickloom.scratch import checkpoint
 from tickloom.sources.tables import read_table
 
 SOUND = json.dumps(document("AAA", [1.5, 2.5]))
@@ -282,3 +283,27 @@ def test_serialized_snapshots_lose_nothing(spark, request, data):
         row["meta"]["symbol"]: expected[row["snapshot_id"]] for row in source if row["meta"] and row["meta"]["symbol"]
     }
     assert {symbol: normalised(text) for symbol, text in rows_of(steps.raw_json_sink(spark, data_dir))} == newest
+
+
+def test_zone_names_that_java_lacks(spark):
+    def last_second_of_first_day(zone):
+        return F.when(dates.is_time_zone(zone), dates.local_date(F.lit(86_399), zone).cast("string"))
+
+    days = evaluate(spark, ["ROC", "GMT+0", "GMT-0", "GMT+1"], last_second_of_first_day)
+    assert days == ["1970-01-02", "1970-01-01", "1970-01-01", None]
+
+
+def test_schema_drift_stores_no_prices_and_reaches_any_depth(spark, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("tickloom.operators.schema_drift.checkpoint", watched)
+    body = envelope({**document("A", [1.5]), "a": [[[[[[{"b": None}]]]]]]})
+    found = schema_drift(frame(spark, "chart_responses", [(1, 1, "A", 200, body, None, at(0))]))
+
+    shapes = rows_of(found, "path", "json_type", "documents")
+    assert {("indicators.quote[].close[]", "number", 1), ("a[][][][][][].b", "null", 1)} < set(shapes)
+    assert [rows_of(rows.where("value IS NOT NULL").select("path")) for rows in stored] == [[("a[][][][]",)], []]

@@ -12,6 +12,8 @@ MICROS_PER_SECOND = 1_000_000
 
 # Spark's timestamps end about 9.2e12 seconds away from 1970.
 _LARGEST_EPOCH_SECOND = 9_000_000_000_000
+# Names in the IANA database that Java leaves out, and the zones that they stand for.
+_ZONE_ALIASES = {"GMT+0": "Etc/GMT", "GMT-0": "Etc/GMT", "ROC": "Asia/Taipei"}
 
 
 def _column(value: Column | str) -> Column:
@@ -43,7 +45,8 @@ def local_date(epoch_seconds: Column | str, zone: Column | str) -> Column:
     """The day of an epoch second in `zone`, which is a column or the name of a time zone."""
     seconds = _column(epoch_seconds)
     in_range = F.when(seconds.between(-_LARGEST_EPOCH_SECOND, _LARGEST_EPOCH_SECOND), seconds)
-    wall_clock = F.from_utc_timestamp(F.timestamp_seconds(in_range), F.lit(zone))
+    known = F.coalesce(*[F.when(F.lit(zone) == alias, name) for alias, name in _ZONE_ALIASES.items()], F.lit(zone))
+    wall_clock = F.from_utc_timestamp(F.timestamp_seconds(in_range), known)
     return F.date_from_unix_date(F.floor(F.unix_seconds(wall_clock) / SECONDS_PER_DAY).cast("int"))
 
 
@@ -67,9 +70,10 @@ def _zone_names() -> str:
     java = SparkSession.active()._jvm.java
     known = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
     # Java adds zones of its own under SystemV, and has three of the database's zones only as abbreviations.
-    return ",".join(sorted({name for name in known if not name.startswith("SystemV/")} | {"EST", "HST", "MST"}))
+    shared = {name for name in known if not name.startswith("SystemV/")}
+    return ",".join(sorted(shared | {"EST", "HST", "MST", *_ZONE_ALIASES}))
 
 
 def is_time_zone(name: Column | str) -> Column:
-    """Whether a name is in the IANA time zone database as the JVM, which does the converting, knows it."""
+    """Whether a name is in the IANA time zone database, in the edition of the JVM that does the converting."""
     return F.array_contains(F.split(F.lit(_zone_names()), ","), _column(name))

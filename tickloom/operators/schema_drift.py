@@ -14,6 +14,8 @@ from tickloom.scratch import checkpoint
 from tickloom.session import temporary_settings
 
 _RESPONSE = ("response_id", "fetched_at")
+# The entries of a price array are this deep in a document.
+_LEVELS_PER_PASS = 5
 
 
 def _members(value: Column) -> Column:
@@ -37,8 +39,8 @@ def _json_type(value: Column) -> Column:
     return let(F.schema_of_variant(value), named)
 
 
-def _level_below(containers: DataFrame) -> DataFrame:
-    """The values right inside objects and arrays, with `path` and `json_type`; `value` only if it nests further.
+def _opened(nodes: DataFrame) -> DataFrame:
+    """Each node without its `value`, and the nodes right inside that: `path`, `json_type` and any nested `value`.
 
     An array's plain entries are reduced to one per type within its row.
     """
@@ -58,24 +60,28 @@ def _level_below(containers: DataFrame) -> DataFrame:
 
     members = F.transform(F.map_entries(_members(value)), lambda m: child(F.concat_ws(".", path, m["key"]), m["value"]))
     entries = F.transform(_entries(value), lambda entry: child(F.concat(path, F.lit("[]")), entry))
-    return containers.select(*_RESPONSE, F.inline(F.coalesce(members, let(entries, without_repeats))))
+    own = F.array(F.struct(path, "json_type", F.lit(None).cast("variant").alias("value")))
+    inside = F.when(value.isNotNull(), F.coalesce(members, let(entries, without_repeats)))
+    return nodes.select(*_RESPONSE, F.inline(F.coalesce(F.concat(own, inside), own)))
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Per path and JSON type: how many documents have it, and when it first and last appeared.
 
-    Documents are opened level by level, as variants, until nothing nested is left. Only paths and types are
-    shuffled.
+    Documents are opened as variants, several levels per pass, until nothing nested is left. A value is stored only
+    if it lies deeper than a pass reaches, so prices never are. Only paths and types are shuffled.
     """
     document = F.try_variant_get(parse_variant(F.col("body")), FIRST_RESULT, "variant")
     parsed = with_computed(spread(responses.select(*_RESPONSE, "body")), "value", document)
-    containers = parsed.where(_members(F.col("value")).isNotNull()).withColumn("path", F.lit(None).cast("string"))
-    levels = []
+    unnamed = dict.fromkeys(("path", "json_type"), F.lit(None).cast("string"))
+    nodes, passes = parsed.where(_members(F.col("value")).isNotNull()).withColumns(unnamed), []
     with temporary_settings(responses.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        while not levels or not containers.isEmpty():
-            levels.append(checkpoint(_level_below(containers)))
-            containers = levels[-1].where(F.col("value").isNotNull())
-    shapes = reduce(lambda upper, lower: upper.union(lower), [level.drop("value") for level in levels]).distinct()
+        while not passes or not nodes.isEmpty():
+            for _ in range(_LEVELS_PER_PASS):
+                nodes = _opened(nodes)
+            passes.append(checkpoint(nodes))
+            nodes = passes[-1].where(F.col("value").isNotNull())
+    shapes = reduce(DataFrame.union, [found.drop("value") for found in passes]).dropna(subset=["path"]).distinct()
     return shapes.groupBy("path", "json_type").agg(
         F.count("*").alias("documents"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
     )
