@@ -122,3 +122,15 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def once_before(monkeypatch, owner, method: str, action) -> None:
+    """Let `action` happen just ahead of the next call of a method, as another writer or a failure might."""
+    original = getattr(owner, method)
+
+    def interrupted(*arguments, **options):
+        monkeypatch.setattr(owner, method, original)
+        action()
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, method, interrupted)

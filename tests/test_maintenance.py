@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, JAN_2, assert_same_rows, at, document, frame, rows_of, run_sql
+from tests.support import DAY, JAN_2, assert_same_rows, at, document, frame, once_before, rows_of, run_sql
 from tickloom.operators import quality, snapshots
 from tickloom.plans import loading, maintenance
 from tickloom.queries import archive_sql, updates_sql
@@ -16,7 +16,7 @@ from tickloom.sources.tables import read_table, read_tables
 RUN_DAY = date(2025, 3, 31)
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError
 
 
@@ -41,13 +41,33 @@ def test_expiry_neither_loses_nor_doubles_rows(spark, odd_dir, table_name, root,
     warehouse.append(bars)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse, "remove", stop)
+        patch.setattr(warehouse, "_land", stop)
         maintenance.expire_bars(warehouse, archive, date(2025, 2, 15))
     for _ in range(2):
         assert_same_rows(
             maintenance.expire_bars(warehouse, archive, RUN_DAY), run_sql(odd_dir, updates_sql.EXPIRE_OLD_BARS)
         )
-    assert_same_rows(warehouse.read().union(archive.read().drop("moved_from")), bars)
+    assert_same_rows(warehouse.read().union(archive.read().drop("move")), bars)
+
+
+@pytest.mark.parametrize("overtaken", [False, True], ids=["stopped", "overtaken"])
+def test_a_row_is_archived_once_although_a_merge_comes_between(spark, table_name, root, monkeypatch, overtaken):
+    warehouse, archive = warehouse_and_archive(spark, table_name, root)
+    warehouse.append(frame(spark, "warehouse_bars", [{"symbol": "A", "date": date(2020, 1, 2)}]))
+
+    def merge():
+        other, _ = warehouse_and_archive(spark, table_name, root)
+        other.upsert(frame(spark, "warehouse_bars", [{"symbol": "B", "date": date(2020, 1, 3)}]), ["symbol", "date"])
+
+    if overtaken:
+        once_before(monkeypatch, warehouse, "_land", merge)
+    else:
+        once_before(monkeypatch, warehouse, "_land", stop)
+        with pytest.raises(InterruptedError):
+            maintenance.expire_bars(warehouse, archive, RUN_DAY)
+        merge()
+    counts = maintenance.expire_bars(warehouse, archive, RUN_DAY)
+    assert rows_of(counts, "symbol", "kept", "archived") == [("A", 0, 1), ("B", 0, 1)]
 
 
 def test_an_equal_row_that_expires_later_is_added_to_the_archive(spark, table_name, root):
@@ -67,10 +87,9 @@ def test_renaming_again_after_a_stop(spark, table_name, root, monkeypatch):
     aliases = frame(
         spark, "requested_symbol string, current_symbol string, hops int", [("OLD", "NEW", 1), ("OLDER", "NEW", 2)]
     )
-    switch = warehouse._switch
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse, "_switch", lambda month, folder: stop() if month == 202406 else switch(month, folder))
+        patch.setattr(warehouse, "_land", stop)
         maintenance.merge_renamed(aliases, warehouse, archive)
     for _ in range(2):
         maintenance.merge_renamed(aliases, warehouse, archive)
@@ -164,3 +183,15 @@ def test_snapshots_with_few_prices_get_their_own_factor(spark):
     ]
     history = snapshots.split_adjusted_history(archived(spark, *cases)).groupBy("symbol", "close").count()
     assert rows_of(history) == [("APART", 50.0, 43), ("BEHIND", 50.0, 58), ("BETWEEN", 50.0, 35), ("NEWEST", 50.0, 31)]
+
+
+def test_one_corrected_day_is_no_split_unless_the_whole_bar_bears_it_out(spark):
+    def one_day(symbol, close, others, volume):
+        revised = document(symbol, [others], JAN_2 + 29 * DAY)
+        revised["indicators"]["quote"][0] |= {"close": [close], "volume": [volume]}
+        return document(symbol, [100.0] * 30), revised
+
+    # Of A everything changes, of B only the close, and of C all but the volume.
+    cases = [*one_day("A", 90.0, 90.0, 111), *one_day("B", 50.0, 100.0, 100), *one_day("C", 107.0, 107.0, 100)]
+    history = snapshots.split_adjusted_history(archived(spark, *cases)).groupBy("symbol", F.round("close", 6)).count()
+    assert rows_of(history) == [("A", 90, 30), ("B", 50, 1), ("B", 100, 29), ("C", 100, 29), ("C", 107, 1)]

@@ -9,7 +9,8 @@ import pytest
 
 from tests.support import DOWN, UP, document, envelope, frame, rows_of
 from tickloom.__main__ import main
-from tickloom.plans import landing, refresh
+from tickloom.plans import refresh
+from tickloom.plans.fetching import FetchRun
 from tickloom.session import s3a_settings
 from tickloom.sinks.database import DatabaseTable, embedded_database
 from tickloom.sources.provider import HttpTransport, Provider, http_get
@@ -29,7 +30,7 @@ def test_each_symbol_is_requested_once_and_failures_become_rows(spark, root, tmp
     provider = Provider("https://quotes.invalid/", {"Accept": "json"}, "1wk", "5y", transport)
     watchlists = frame(spark, "watchlists", [(1, "A"), (2, "A"), (1, "BROKEN"), (1, "BUSY"), (1, None)])
 
-    answers = landing.fetch_charts(watchlists, provider, root)
+    answers = FetchRun(spark, root).fetch(watchlists, provider)
     assert rows_of(answers, "requested_symbol", "status", "body", "error") == [
         ("A", 404, "json", None),
         ("BROKEN", None, None, "TimeoutError: too slow"),
@@ -42,6 +43,37 @@ def test_each_symbol_is_requested_once_and_failures_become_rows(spark, root, tmp
     assert sorted(Path(log).read_text().split()) == sent
 
 
+def test_a_restart_requests_only_what_has_no_usable_stored_answer(spark, root, tmp_path):
+    log, bodies = tmp_path / "requests", {f"S{number}": envelope(document("X", [1.0])) for number in range(30)}
+
+    def get(url, headers, timeout):
+        symbol = url.removeprefix("q:").partition("?")[0]
+        with open(log, "a") as requests:
+            requests.write(f"{symbol}\n")
+        return 500, bodies.get(symbol, "{}")
+
+    def fetched(name, transport=HttpTransport(tasks=1, attempts=1, get=get)):
+        log.write_text("")
+        symbols = frame(spark, "symbol string", [(symbol,) for symbol in [*bodies, "BAD", "BAD", None]])
+        report = FetchRun(spark, root, name).fetch(symbols, Provider("q:", transport=transport), wave_symbols=16)
+        return rows_of(report, "requested_symbol", "action"), sorted(log.read_text().split())
+
+    def stopping_after_one_wave(requests, headers):
+        if log.read_text():
+            raise InterruptedError
+        return HttpTransport(tasks=1, attempts=1, get=get)(requests, headers)
+
+    with pytest.raises(InterruptedError):
+        fetched("monday", stopping_after_one_wave)
+    kept = set(log.read_text().split()) - {"BAD"}
+    actions = [("BAD", "failed"), *sorted((symbol, "kept" if symbol in kept else "fetched") for symbol in bodies)]
+    assert 0 < len(kept) < len(bodies) and fetched("monday") == (actions, sorted({"BAD", *bodies} - kept))
+    assert fetched("monday") == ([("BAD", "failed"), *[(symbol, "kept") for symbol in sorted(bodies)]], ["BAD"])
+    assert fetched("tuesday")[1] == sorted(["BAD", *bodies])
+    with pytest.raises(ValueError, match="name"):
+        FetchRun(spark, root, "../*")
+
+
 def test_an_error_status_is_an_answer(monkeypatch):
     def refuse(request, timeout):
         assert (
@@ -72,14 +104,26 @@ def refresh_options(table_name, root, tmp_path):
     return ["--base-url", f"file://{tmp_path}/chart-", "--attempts", "1", "--root", root, "--table", table_name]
 
 
-def test_the_refresh_command_from_request_to_table(spark, table_name, refresh_options, capsys):
+def test_the_refresh_command_from_request_to_table(spark, table_name, root, tmp_path, refresh_options, capsys):
+    command = ["refresh", "^A", "B", "UNKNOWN", "--run", "monday", *refresh_options]
     with pytest.raises(SystemExit, match="1 symbols did not load"):
-        main(["refresh", "^A", "B", "UNKNOWN", *refresh_options])
+        main(command)
 
     assert rows_of(spark.table(table_name), "symbol", "close") == [("B", 3.0), ("^A", 1.0), ("^A", 2.0)]
     printed = capsys.readouterr()
     assert "1 invalid" in printed.out and "not loaded: 'UNKNOWN' (invalid)" in printed.err
 
+    # The restart gets the symbol that failed, and doesn't ask for B again.
+    for symbol in ("B", "UNKNOWN"):
+        (tmp_path / f"chart-{symbol}?interval=1d&range=1y").write_text(envelope(document(symbol, [9.0])))
+    main(command)
+    capsys.readouterr()
+    main(["maintain", "--root", root, "--table", table_name])
+    unused = capsys.readouterr().out.split()
+    assert str(min(Path(root, "raw").iterdir())) in unused and any("/shard=" in folder for folder in unused)
+    assert not [file for file in spark.table(table_name).inputFiles() for name in unused if name[-40:] in file]
+    assert rows_of(spark.table(table_name), "symbol", "close")[:2] == [("B", 3.0), ("UNKNOWN", 9.0)]
+
 
 @pytest.mark.parametrize(("mode", "columns"), [([], 8), (["--whole-table"], 7)], ids=["per symbol", "whole table"])
 def test_the_refresh_command_into_a_database(spark, table_name, refresh_options, mode, columns):

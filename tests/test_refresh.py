@@ -14,6 +14,7 @@ from tickloom.operators import inventory
 from tickloom.plans import formatting, landing, loading, refresh
 from tickloom.schemas import BAR_COLUMNS
 from tickloom.sinks.store import PriceStore
+from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.bucket import scan_bucket
 
 AWKWARD_SYMBOLS = ["0700", "^IDX", "AA-B", "AAABBB=X", "A/B", "..", "_é 🜁%2F", "*~2A{", "nul\0", "L" * 300]
@@ -94,7 +95,7 @@ def test_many_symbols_are_read_by_write_and_superseded_files_do_not_count(spark,
 
     closes = store.read_documents().select("symbol", F.col("indicators.quote")[0]["close"][0])
     assert rows_of(closes) == sorted((symbol, 3.0 if symbol in symbols[:2] else 2.0) for symbol in symbols)
-    assert rows_of(store.superseded()) == [(str(min(Path(root, "raw").iterdir())),)]
+    assert store.superseded() == [str(min(Path(root, "raw").iterdir()))]
 
 
 def test_odd_numbers_and_a_timestamp_in_milliseconds_are_loaded(spark, table_name, root):
@@ -111,8 +112,8 @@ def test_missing_and_damaged_output_is_noticed(spark, table_name, root, monkeypa
     refresh.refresh_symbols(*run(spark, answer("A", [1.0]), answer("B", [2.0])), root, table_name)
     put_bars = PriceStore.put_bars
 
-    def lose_a_and_damage_b(store, documents):
-        written = put_bars(store, documents.where(F.col("symbol") != "A"))
+    def lose_a_and_damage_b(store, *documents):
+        written = put_bars(store, *[rows.where(F.col("symbol") != "A") for rows in documents])
         for path in max(Path(root, "formatted").iterdir()).glob("folder=B/*.csv"):
             path.write_text(path.read_text().replace("6.0", "six"))
         return written
@@ -170,7 +171,7 @@ def test_resuming_formats_only_what_is_unfinished(spark, root, monkeypatch):
     untouched = files(store.read_bars(named(spark, "DONE", "BAD")))
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(PriceStore, "put_bars", lambda self, documents: 1 / 0)
+        patch.setattr(PriceStore, "put_bars", lambda self, *documents: 1 / 0)
         formatting.format_store(store, skip_finished=True)
 
     assert rows_of(formatting.format_store(store, skip_finished=True)) == [
@@ -201,7 +202,7 @@ def test_one_bad_line_keeps_a_symbols_old_rows(spark, table_name, root):
     landing.import_outputs(
         frame(spark, "bucket_objects", [(key, at(0), text) for key, text in contents.items()]), store
     )
-    warehouse = loading.symbol_warehouse(spark, table_name, root)
+    warehouse = Warehouse(spark, table_name, root)
     warehouse.append(frame(spark, "warehouse_bars", [{"symbol": symbol, "close": 1.0} for symbol in "ABCD"]))
 
     audit = loading.load_symbols(store, warehouse)

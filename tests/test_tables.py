@@ -8,11 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of
-from tickloom.plans.loading import symbol_warehouse
+from tests.support import assert_same_rows, frame, once_before, rows_of
 from tickloom.schemas import WAREHOUSE_BAR
+from tickloom.sinks import catalog
+from tickloom.sinks.commits import CommitLog
 from tickloom.sinks.database import DatabaseTable, embedded_database
 from tickloom.sinks.tables import SnapshotTable
+from tickloom.sinks.warehouse import Warehouse
 
 
 def bars(spark, *closes):
@@ -86,7 +88,7 @@ def test_database_ignores_rows_that_a_retried_task_staged_twice(spark, database,
 
 @pytest.mark.parametrize("shards", [1, 16, None], ids=["one shard", "many shards", "database"])
 def test_replacing_symbols(spark, table_name, root, database, shards):
-    table = symbol_warehouse(spark, table_name, root, shards) if shards else database
+    table = Warehouse(spark, table_name, root, shards) if shards else database
     table.append(bars(spark, ("A", 1.0), ("B", 2.0), ("C", 3.0), (None, 4.0)))
 
     with pytest.raises(Exception, match="lost"):
@@ -96,40 +98,38 @@ def test_replacing_symbols(spark, table_name, root, database, shards):
     for _ in range(2):
         table.replace_keys(keys(spark, "A", "C", "D"), bars(spark, ("A", 5.0), ("A", 5.0), ("D", 7.0)))
         assert content(table) == [(None, 4.0), ("A", 5.0), ("A", 5.0), ("B", 2.0), ("D", 7.0)]
+    assert rows_of(table.row_counts(keys(spark, "A", "B", "C"))) == [("A", 2), ("B", 1)]
 
 
 def test_removing_all_rows_of_a_partition(spark, table_name, root):
-    table = symbol_warehouse(spark, table_name, root)
+    table = Warehouse(spark, table_name, root)
     table.append(bars(spark, ("A", 1.0), ("B", 2.0), ("B", None), ("C", 3.0)))
 
     table.remove(F.col("close") < 3)
     assert content(table) == [("B", None), ("C", 3.0)]
 
 
-def test_a_stop_between_two_shards_leaves_every_symbol_old_or_new(spark, table_name, root, monkeypatch):
+@pytest.mark.parametrize(("owner", "step", "close"), [(CommitLog, "commit", 1.0), (catalog, "switch_partitions", 2.0)])
+def test_a_stop_at_the_commit_leaves_the_whole_load_out_or_in(spark, table_name, root, monkeypatch, owner, step, close):
     symbols = [f"S{number}" for number in range(20)]
-    table = symbol_warehouse(spark, table_name, root, shards=4)
-    table.append(bars(spark, *[(symbol, 1.0) for symbol in [*symbols, "OTHER"]]))
-    new_rows, switch, switched = bars(spark, *[(symbol, 2.0) for symbol in symbols * 2]), table._switch, []
+    table = Warehouse(spark, table_name, root, shards=4)
+    old_rows = bars(spark, *[(symbol, 1.0) for symbol in [*symbols, "OTHER"]])
+    new_rows = bars(spark, *[(symbol, 2.0) for symbol in symbols * 2])
+    table.append(old_rows)
 
-    def switch_once(number, folder):
-        if switched:
-            raise InterruptedError
-        switched.append(switch(number, folder))
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(table, "_switch", switch_once)
+    once_before(monkeypatch, owner, step, lambda: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
         table.replace_keys(keys(spark, *symbols), new_rows)
-    seen = dict(spark.table(table_name).groupBy("symbol").agg(F.collect_list("close")).collect())
-    assert seen.pop("OTHER") == [1.0] and sorted(seen) == sorted(symbols)
-    assert {tuple(closes) for closes in seen.values()} == {(1.0,), (2.0, 2.0)}
+    assert rows_of(spark.table(table_name), "symbol", "close") == rows_of(old_rows, "symbol", "close")
+    table = Warehouse(spark, table_name, root)
+    assert set(content(table)) == {("OTHER", 1.0), *[(symbol, close) for symbol in symbols]}
 
     table.replace_keys(keys(spark, *symbols), new_rows)
     assert content(table) == [("OTHER", 1.0), *rows_of(new_rows, "symbol", "close")]
 
 
 def test_other_shards_are_not_rewritten(spark, table_name, root):
-    table = symbol_warehouse(spark, table_name, root)
+    table = Warehouse(spark, table_name, root)
     table.append(bars(spark, *[(f"S{number}", 1.0) for number in range(40)]))
     before = set(table.read().inputFiles())
 
@@ -139,13 +139,13 @@ def test_other_shards_are_not_rewritten(spark, table_name, root):
 
 
 def test_a_new_catalog_finds_replaced_emptied_and_appended_partitions(spark, table_name, root):
-    table = symbol_warehouse(spark, table_name, root, shards=16)
+    table = Warehouse(spark, table_name, root, shards=16)
     table.append(bars(spark, ("A", 1.0), ("B", 2.0), ("C", 3.0)))
     table.replace_keys(keys(spark, "A", "B"), bars(spark, ("A", 4.0)))
     table.append(bars(spark, ("A", 5.0), ("D", 6.0)))
 
     spark.sql(f"DROP TABLE {table_name}")
-    assert content(symbol_warehouse(spark, table_name, root)) == [("A", 4.0), ("A", 5.0), ("C", 3.0), ("D", 6.0)]
+    assert content(Warehouse(spark, table_name, root)) == [("A", 4.0), ("A", 5.0), ("C", 3.0), ("D", 6.0)]
 
 
 def test_the_database_keeps_nan_and_infinity(spark, database):
@@ -155,18 +155,18 @@ def test_the_database_keeps_nan_and_infinity(spark, database):
 
 
 def test_a_new_catalog_finds_the_stored_rows_again(spark, table_name, root):
-    symbol_warehouse(spark, table_name, root).append(bars(spark, ("A", 1.0)))
+    Warehouse(spark, table_name, root).append(bars(spark, ("A", 1.0)))
     whole = SnapshotTable(spark, f"{table_name}_whole", root, WAREHOUSE_BAR)
     whole.replace(bars(spark, ("B", 2.0)))
     whole.replace(bars(spark, ("C", 3.0)))
 
-    with pytest.raises(ValueError, match="has the columns"):
-        symbol_warehouse(spark, table_name, root, shards=4)
+    with pytest.raises(ValueError, match="has 8 shards"):
+        Warehouse(spark, table_name, root, shards=4)
     for name in (table_name, whole.name):
         spark.sql(f"DROP TABLE {name}")
-    with pytest.raises(ValueError, match="not partitioned by"):
-        symbol_warehouse(spark, table_name, root, shards=4)
-    assert content(symbol_warehouse(spark, table_name, root)) == [("A", 1.0)]
+    with pytest.raises(ValueError, match="has 8 shards"):
+        Warehouse(spark, table_name, root, shards=4)
+    assert content(Warehouse(spark, table_name, root)) == [("A", 1.0)]
     assert content(SnapshotTable(spark, whole.name, root, WAREHOUSE_BAR)) == [("C", 3.0)]
 
 
@@ -183,7 +183,7 @@ def test_the_load_in_use_is_never_listed_as_superseded(spark, table_name, root):
 def test_a_table_made_elsewhere_keeps_its_other_rows(spark, table_name, root):
     spark.sql(f"CREATE SCHEMA {table_name.partition('.')[0]}")
     spark.sql(f"CREATE TABLE {table_name} ({WAREHOUSE_BAR}, shard_of_4 int) USING parquet PARTITIONED BY (shard_of_4)")
-    table = symbol_warehouse(spark, table_name, root)
+    table = Warehouse(spark, table_name, root)
     table.append(bars(spark, *[(symbol, 1.0) for symbol in "ABCDEF"]))
 
     table.replace_keys(keys(spark, "A"), bars(spark, ("A", 2.0)))

@@ -1,4 +1,4 @@
-"""The command line: `python -m tickloom list | run | refresh`."""
+"""The command line: `python -m tickloom list | run | refresh | maintain`."""
 
 from __future__ import annotations
 
@@ -15,8 +15,11 @@ from pyspark.sql import SparkSession
 from tickloom import queries
 from tickloom.plans import refresh
 from tickloom.schemas import BAR_COLUMNS, WAREHOUSE_COLUMNS
+from tickloom.scratch import unique_name
 from tickloom.session import build_session
 from tickloom.sinks.database import DatabaseTable
+from tickloom.sinks.store import PriceStore
+from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.provider import HttpTransport, Provider
 
 
@@ -47,7 +50,9 @@ def _refresh(options: argparse.Namespace) -> None:
     transport = HttpTransport(tasks=options.tasks, attempts=options.attempts)
     provider = Provider(options.base_url, dict(options.header), options.interval, options.range, transport)
     table = _database_table(spark, options) if options.jdbc_url else options.table
-    probes, responses = refresh.collect_run(symbols, provider, options.root)
+    run_name = options.run or unique_name()
+    print(f"If this run stops, go on with --run {run_name}", flush=True)
+    probes, responses = refresh.collect_run(symbols, provider, options.root, run_name=run_name)
     if options.whole_table:
         result = refresh.refresh_one_symbol(options.symbols[0], probes, responses, options.root, table)
     else:
@@ -65,6 +70,18 @@ def exit_unless_all_loaded(result: refresh.RefreshResult) -> None:
         sys.exit(f"{failures} symbols did not load")
 
 
+def _maintain(options: argparse.Namespace) -> None:
+    store = PriceStore(build_session(), options.root)
+    store.compact(options.live_share)
+    unused = store.superseded()
+    if options.table:
+        warehouse = Warehouse(store.spark, options.table, options.root)
+        warehouse.grow(options.rows_per_shard)
+        unused += warehouse.superseded()
+    for folder in unused:
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="Daily price bars on Spark.")
     parser.add_argument("--verbose", action="store_true", help="log reports and model quality")
@@ -92,7 +109,15 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--jdbc-url", help="load the table in this database instead of Spark's catalog")
     daily.add_argument("--jdbc-properties", type=Path, help="a JSON file with user, password and the like")
     daily.add_argument("--whole-table", action="store_true", help="replace a seven-column table by one symbol's bars")
+    daily.add_argument("--run", help="a name for this run; given again, only what it still lacks is requested")
     daily.set_defaults(command=_refresh)
+
+    upkeep = commands.add_parser("maintain", help="compact the store, grow the warehouse and list unused folders")
+    upkeep.add_argument("--root", required=True)
+    upkeep.add_argument("--live-share", type=float, default=0.5, help="compact writes with less than this in use")
+    upkeep.add_argument("--table", help="the warehouse, if it is a catalog table with symbols")
+    upkeep.add_argument("--rows-per-shard", type=int, default=20_000_000, help="split shards larger than this")
+    upkeep.set_defaults(command=_maintain)
     return parser
 
 

@@ -38,21 +38,10 @@ def data_line_count(content: Column) -> Column:
     return F.size(F.filter(lines(content), lambda line, index: (index > 0) & (line != "")))
 
 
-def with_readable_header(content: Column) -> Column:
-    """A file's content, with `HEADER` in place of a first line that CSV readers wouldn't take for one line.
-
-    Loads skip the first line whatever it holds, but a reader passes over a blank one and skips data instead.
-    """
-    first_break = F.instr(content, "\n")
-    replaced = F.concat(F.lit(HEADER), F.substring(content, first_break, F.octet_length(content)))
-    is_plain = content.rlike(r"\A(?=[^\r\n]*?[!-~])[^\r\n]{0,1000}+(?:\r?\n|\z)") | (content == "")
-    return F.when(is_plain, content).when(first_break > 0, replaced).otherwise(HEADER)
-
-
-def line_values(line: Column) -> list[Column]:
-    """The seven typed values of a line, bound by position. An empty, missing or unreadable field is null."""
-    texts = {name: F.get(F.split(line, ","), index) for index, name in enumerate(_FIELDS)}
-    return [F.nullif(texts[name], F.lit("")).try_cast(kind).alias(name) for name, (_, kind) in _FIELDS.items()]
+def typed_values(fields: list[Column]) -> list[Column]:
+    """The seven values of a bar, bound by position. An empty, missing or unreadable field is null."""
+    kinds = {name: kind for name, (_, kind) in _FIELDS.items()}
+    return [F.nullif(text, F.lit("")).try_cast(kinds[name]).alias(name) for name, text in zip(kinds, fields)]
 
 
 def line_fault(line: Column) -> Column:

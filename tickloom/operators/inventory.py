@@ -1,10 +1,13 @@
-"""Reports on a bucket's inventory: a table of (object_key, modified_at, content), one row per file."""
+"""Reports on a bucket's inventory: a table of (object_key, modified_at, content), one row per file.
+
+A listing of real files also has `size_bytes`. The reports that need no more than sizes then open no file.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import csv_text, object_keys
@@ -24,6 +27,10 @@ def require_outputs(missing: DataFrame) -> None:
         raise MissingOutputError(f"No CSV output for {missing.count()} symbols, such as {examples}")
 
 
+def _size(objects: DataFrame) -> Column:
+    return F.col("size_bytes") if "size_bytes" in objects.columns else F.octet_length("content").cast("bigint")
+
+
 def manifest(objects: DataFrame) -> DataFrame:
     """Every file with its symbol, its role and its size in bytes."""
     key, kind = F.col("object_key"), F.col("kind")
@@ -32,7 +39,7 @@ def manifest(objects: DataFrame) -> DataFrame:
         "object_key",
         symbol.alias("symbol"),
         "kind",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        _size(objects).alias("size_bytes"),
         "modified_at",
     )
 
@@ -61,6 +68,12 @@ def first_outputs(objects: DataFrame) -> DataFrame:
     return per_symbol.withColumn("other_lines", F.col("all_lines") - F.col("first_lines")).drop("all_lines")
 
 
+def output_sizes(objects: DataFrame) -> DataFrame:
+    """Per symbol with CSV output: its `file_count` and their `size_bytes`."""
+    outputs = csv_outputs(objects).groupBy("symbol")
+    return outputs.agg(F.count("*").alias("file_count"), F.sum(_size(objects)).alias("size_bytes"))
+
+
 def storage_paths(watchlists: DataFrame) -> DataFrame:
     """Per watched symbol: where its files belong, and how many lists hold it."""
     symbol = F.col("symbol")
@@ -108,29 +121,9 @@ def csv_rejects(objects: DataFrame) -> DataFrame:
     return faulty.select("object_key", "line_number", "symbol", "fault", "line")
 
 
-def typed_lines(files: DataFrame) -> DataFrame:
-    """The `checked_lines` of (symbol, content), with the values of a bar in place of each line's text."""
-    return checked_lines(files, ["symbol"]).select("*", *csv_text.line_values(F.col("line"))).drop("line")
-
-
-def audit_lines(lines: DataFrame) -> DataFrame:
-    """Per symbol of `checked_lines`: its data `lines`, how many are bad, and whether it is therefore `rejected`."""
-    return (
-        lines.groupBy("symbol")
-        .agg(
-            F.count_if("is_data").alias("lines"),
-            F.count("fault").alias("bad_lines"),
-            F.min(F.when(F.col("fault").isNotNull(), F.col("line_number"))).alias("first_bad_line"),
-        )
-        .withColumn("rejected", F.col("bad_lines") > 0)
-    )
-
-
 def orphaned_storage(objects: DataFrame, bars: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Symbols that take up files or warehouse rows although no watchlist names them."""
-    files = objects.select(
-        object_keys.owner(F.col("object_key")).alias("symbol"), F.octet_length("content").alias("bytes")
-    )
+    files = objects.select(object_keys.owner(F.col("object_key")).alias("symbol"), _size(objects).alias("bytes"))
     usage = (
         files.unionByName(bars.select("symbol", "date"), allowMissingColumns=True)
         .dropna(subset=["symbol"])

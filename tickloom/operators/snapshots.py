@@ -31,6 +31,10 @@ FETCH_ORDER = ("fetched_at", "snapshot_id")
 _STRETCH_SECONDS = 600
 # Closes that differ by less than this share were corrected, not restated.
 _RESTATEMENT_TOLERANCE = 0.05
+# So many shared closes show a restatement by themselves.
+_AMPLE_OVERLAP = 20
+# If all prices of a bar change by a greater factor than this, it was restated whatever its volume says.
+_LARGEST_CORRECTION = 1.2
 
 
 def judge_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -49,6 +53,12 @@ def newest_snapshots(snapshots: DataFrame) -> DataFrame:
     return greatest_per_key(valid_snapshots(snapshots), ["symbol"], FETCH_ORDER)
 
 
+def by_period(snapshots: DataFrame, period: Column) -> list[DataFrame]:
+    """The snapshots of each calendar `period` that has any, oldest first."""
+    starts = snapshots.select(period).dropna().distinct().collect()
+    return [snapshots.where(period == start) for (start,) in sorted(starts)]
+
+
 def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
     """The bars of all valid snapshots, each traceable to its snapshot, quote and position."""
     bars = flatten_documents(valid_snapshots(snapshots), ["snapshot_id", "symbol"])
@@ -164,7 +174,9 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def restatements(valid: DataFrame, min_shared_bars: int = 20, tolerance: float = _RESTATEMENT_TOLERANCE) -> DataFrame:
+def restatements(
+    valid: DataFrame, min_shared_bars: int = _AMPLE_OVERLAP, tolerance: float = _RESTATEMENT_TOLERANCE
+) -> DataFrame:
     """The snapshots whose closes are those of the one before, divided by a common `factor`."""
 
     def ratio(bar: Column) -> Column:
@@ -184,32 +196,48 @@ def restatements(valid: DataFrame, min_shared_bars: int = 20, tolerance: float =
     return factors.where((F.col("shared_bars") >= min_shared_bars) & rescaled)
 
 
-def _links_to_previous(rows: DataFrame, keys: Sequence[str], close: Column) -> DataFrame:
-    """(older, newer, ratio) for each row that has an earlier one of the same key, with the ratio of their closes."""
+def _links_to_previous(rows: DataFrame, keys: Sequence[str], values: Column) -> DataFrame:
+    """Per row with an earlier one of its key: the `older` and `newer` snapshot, and the `old` and `new` values."""
     snapshot = F.struct(*FETCH_ORDER)
-    before = ordered.previous(F.struct(snapshot.alias("snapshot"), close.alias("close")))
+    before = ordered.previous(F.struct(snapshot.alias("older"), values.alias("old")))
     paired = ordered.with_running(rows, keys, FETCH_ORDER, time_slot("fetched_at", _STRETCH_SECONDS), before=before)
-    return paired.dropna(subset=["before"]).select(
-        F.col("before.snapshot").alias("older"), snapshot.alias("newer"), (F.col("before.close") / close).alias("ratio")
-    )
+    return paired.dropna(subset=["before"]).select("before.*", snapshot.alias("newer"), values.alias("new"))
+
+
+def _is_rescaled(old: Column, new: Column) -> Column:
+    """Whether the rest of a bar bears out the ratio of its two closes, as it would after a split.
+
+    Its other prices must have moved alike. So must its volume, the other way, unless no correction is that large.
+    """
+    ratio = old["close"] / new["close"]
+
+    def agrees(other: Column) -> Column:
+        return F.abs(F.try_divide(other, ratio) - 1) <= _RESTATEMENT_TOLERANCE / 2
+
+    prices = [F.coalesce(agrees(F.try_divide(old[field], new[field])), F.lit(True)) for field in PRICE_FIELDS]
+    volume = F.coalesce(agrees(F.try_divide(new["volume"], old["volume"])), F.lit(False))
+    return reduce(and_, prices) & (volume | ~ratio.between(1 / _LARGEST_CORRECTION, _LARGEST_CORRECTION))
 
 
 def _adjustments(valid: DataFrame) -> DataFrame:
     """Per snapshot, what its prices must be divided by to be in the units of its symbol's newest one.
 
     Every close is compared with the next one fetched for the same bar, and two snapshots' factor is the median
-    of their ratios. So a snapshot with few prices gets its own factor and hides nothing from the others. Only
+    of their ratios. So a snapshot with few prices gets its own factor and hides nothing from the others. A few
+    changed closes may also be corrections, so most of a thin overlap must be rescaled in all its values. Only
     where no chain of shared bars leads on is a snapshot taken to be in the units of the one after it.
     """
-    bars = spread(valid).select("symbol", *FETCH_ORDER, F.inline(_distinct_bars(["close"], lambda second: second)))
-    closes = materialize(bars.where(is_price("close")).drop("position"))
-    median = F.median("ratio")
-    factor = F.when(F.abs(median - 1) > _RESTATEMENT_TOLERANCE, median).otherwise(1.0)
-    ratios = _links_to_previous(closes, ["symbol", "timestamp"], F.col("close"))
-    measured = ratios.groupBy("older", "newer").agg(factor.alias("factor"), F.count("*").alias("support"))
+    bars = spread(valid).select("symbol", *FETCH_ORDER, F.inline(_distinct_bars(QUOTE_FIELDS, lambda second: second)))
+    priced = materialize(bars.where(is_price("close")).drop("position"))
+    old, new, support = F.col("old"), F.col("new"), F.count("*")
+    median = F.median(old["close"] / new["close"])
+    is_borne_out = (support >= _AMPLE_OVERLAP) | (2 * F.count_if(_is_rescaled(old, new)) > support)
+    factor = F.when((F.abs(median - 1) > _RESTATEMENT_TOLERANCE) & is_borne_out, median).otherwise(1.0)
+    pairs = _links_to_previous(priced, ["symbol", "timestamp"], F.struct(*QUOTE_FIELDS))
+    measured = pairs.groupBy("older", "newer").agg(factor.alias("factor"), support.alias("support"))
     ids = materialize(valid.select("symbol", *FETCH_ORDER))
     in_order = _links_to_previous(ids, ["symbol"], F.lit(1.0))
-    assumed = in_order.select("older", "newer", F.col("ratio").alias("factor"), F.lit(0).alias("support"))
+    assumed = in_order.select("older", "newer", new.alias("factor"), F.lit(0).alias("support"))
     units = in_common_units(ids.select(F.struct(*FETCH_ORDER).alias("node")), measured, assumed)
     return units.select("node.snapshot_id", F.col("factor").alias("adjustment"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.responses import is_valid
 from tickloom.scratch import materialize
 from tickloom.sinks.reports import write_report
-from tickloom.sinks.store import FORMATTED, PriceStore
+from tickloom.sinks.store import PriceStore
 
 
 def format_documents(store: PriceStore, versions: DataFrame) -> DataFrame:
@@ -17,14 +17,14 @@ def format_documents(store: PriceStore, versions: DataFrame) -> DataFrame:
     Returns each symbol's `verdict`, its `bar_count` and the `write` that holds its CSV. Invalid documents leave
     their symbol's old output. Symbols are marked last, so a run that stops early leaves them unfinished.
     """
-    # Stored by column: only the writing of bars reads the arrays again, while the journal and the report skip them.
-    parsed = materialize(store.read_documents(versions))
-    written = store.put_bars(parsed.where(is_valid())).select("symbol", "write")
-    judged = versions.select("symbol", "version").join(parsed, "symbol", "left").join(written, "symbol", "left")
-    judged = judged.select("symbol", "version", "verdict", "bar_count", "write")
-    outcomes = write_report(judged.fillna({"verdict": "no_document"}), store.root, "document_verdicts")
-    store.record(outcomes.where(is_valid()), F.lit(FORMATTED))
-    return outcomes.drop("version")
+    # The files are parsed for their verdicts and again for their bars, which spares storing their arrays.
+    parsed = store.read_documents(versions)
+    judged = versions.select("symbol", "version").join(parsed, "symbol", "left")
+    judged = judged.select("symbol", "version", "verdict", "bar_count").fillna({"verdict": "no_document"})
+    outcomes = write_report(judged, store.root, "document_verdicts")
+    written = store.put_bars(parsed.where(is_valid()), outcomes.where(is_valid()))
+    store.mark_formatted(outcomes.where(is_valid()))
+    return outcomes.drop("version").join(written.select("symbol", "write"), "symbol", "left")
 
 
 def format_store(store: PriceStore, skip_finished: bool = False) -> DataFrame:
@@ -35,7 +35,7 @@ def format_store(store: PriceStore, skip_finished: bool = False) -> DataFrame:
     """
     skipped = F.col("finished") & F.lit(skip_finished)
     versions = materialize(store.versions())
-    outcomes = format_documents(store, versions.where(F.col("readable") & ~skipped).select("symbol", "version"))
+    outcomes = format_documents(store, versions.where(F.col("readable") & ~skipped))
     action = F.when(skipped, "skipped").when(is_valid(), "formatted").otherwise("rejected")
     verdict = F.when(F.col("readable") | skipped, F.col("verdict")).otherwise("not_json")
     report = versions.join(outcomes, "symbol", "left").select(

@@ -7,26 +7,21 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions import csv_text, documents, object_keys
+from tickloom.functions import documents, object_keys
 from tickloom.operators import flatten, inventory, snapshots
-from tickloom.operators.grouping import greatest_per_key, spread, with_computed
+from tickloom.operators.grouping import greatest_per_key
 from tickloom.operators.responses import is_valid, judge_responses, name_responses, triage
-from tickloom.scratch import checkpoint, materialize, unique_name, write_and_read
+from tickloom.plans.loading import audited_bars
+from tickloom.scratch import checkpoint, materialize
 from tickloom.sinks.reports import write_report
-from tickloom.sinks.store import FORMATTED, PriceStore
+from tickloom.sinks.store import PriceStore
 from tickloom.sources.bucket import scan_bucket
-from tickloom.sources.provider import Provider
 
 
 def _now() -> Column:
     return F.lit(datetime.now(timezone.utc))
 
 
-def fetch_charts(symbols: DataFrame, provider: Provider, root: str) -> DataFrame:
-    """Request each symbol's chart once and store every answer or failure under `<root>/responses`."""
-    return write_and_read(provider.send(provider.chart_requests(symbols)), f"{root}/responses/run={unique_name()}")
-
-
 def validate_responses(responses: DataFrame, root: str) -> DataFrame:
     """A verdict on each distinct response. Those that aren't valid are quarantined with their body."""
     judged = judge_responses(responses).withColumn("body", F.when(~is_valid(), F.col("body")))
@@ -65,33 +60,38 @@ def store_snapshots(archive: DataFrame, store: PriceStore) -> None:
     store.put_documents(newest.select("symbol", _now().alias("version"), snapshots.document_text().alias("document")))
 
 
-def locate_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files under `root` as (object_key, modified_at, content), whether it is a bucket or a store."""
+def locate_files(spark: SparkSession, root: str, symbols: DataFrame | None = None) -> DataFrame:
+    """The files under `root` as `scan_bucket` gives them, whether it is a bucket or a store.
+
+    With `symbols`, only their documents and output folders are looked at, however many others there are.
+    """
     store = PriceStore(spark, root)
-    return store.objects() if store.exists() else scan_bucket(spark, root)
+    if store.exists():
+        return store.objects(None if symbols is None else symbols.select("symbol"))
+    if symbols is None:
+        return scan_bucket(spark, root)
+    places = F.array(object_keys.raw_key(F.col("symbol")), object_keys.output_prefix(F.col("symbol")))
+    return scan_bucket(spark, root, symbols.select(F.explode(places)).distinct())
 
 
 def import_documents(objects: DataFrame, store: PriceStore) -> None:
     """Copy a bucket's raw documents into the store as they are, noting those that aren't JSON objects."""
-    content = F.col("content")
-    checked = with_computed(spread(inventory.raw_documents(objects)), "readable", documents.is_json_object(content))
-    rows = checked.select("symbol", F.col("modified_at").alias("version"), content.alias("document"), "readable")
-    store.put_documents(rows, rows["readable"])
+    store.put_document_files(inventory.raw_documents(objects).withColumnRenamed("modified_at", "version"))
 
 
-def import_outputs(objects: DataFrame, store: PriceStore) -> None:
-    """Copy a bucket's CSV outputs into the store, picking them from its listing."""
-    store.put_csv_files(inventory.csv_outputs(objects))
+def import_outputs(objects: DataFrame, store: PriceStore, source: str | None = None) -> None:
+    """Copy a bucket's CSV outputs into the store, picking them from its listing. `source` is its path, if any."""
+    store.put_csv_files(inventory.csv_outputs(objects), source)
 
 
-def import_bucket(objects: DataFrame, store: PriceStore) -> None:
+def import_bucket(objects: DataFrame, store: PriceStore, source: str | None = None) -> None:
     """Copy a whole bucket into the store: documents, CSV outputs and the marks of finished writes."""
     import_documents(objects, store)
-    import_outputs(objects, store)
+    import_outputs(objects, store, source)
     markers = objects.select(
         object_keys.marker_symbol(F.col("object_key")).alias("symbol"), F.col("modified_at").alias("version")
     )
-    store.record(markers.dropna(subset=["symbol"]), F.lit(FORMATTED))
+    store.mark_formatted(markers.dropna(subset=["symbol"]))
 
 
 def adopt_bucket(source: str | DataFrame, store: PriceStore) -> DataFrame:
@@ -101,17 +101,16 @@ def adopt_bucket(source: str | DataFrame, store: PriceStore) -> DataFrame:
     and the number of `source_objects`. A row without a symbol counts the files left behind, which are also written
     as a report. The source is only read. What the daily job has fetched since an earlier adoption stays.
     """
-    objects = scan_bucket(store.spark, source) if isinstance(source, str) else source
+    objects, path = (scan_bucket(store.spark, source), source) if isinstance(source, str) else (source, None)
     key = F.col("object_key")
     symbol = F.when(object_keys.kind(key) != "other", F.coalesce(object_keys.raw_symbol(key), object_keys.owner(key)))
     owned = objects.withColumn("symbol", symbol)
     write_report(owned.where(F.col("symbol").isNull()).select("object_key", "modified_at"), store.root, "left_behind")
     fetched = materialize(store.versions().dropna(subset=["response_id"]).select("symbol"))
-    import_bucket(owned.dropna(subset=["symbol"]).join(fetched, "symbol", "left_anti").drop("symbol"), store)
+    import_bucket(owned.dropna(subset=["symbol"]).join(fetched, "symbol", "left_anti").drop("symbol"), store, path)
 
     sizes = store.read_texts().select("symbol", F.octet_length("document").cast("bigint").alias("raw_bytes"))
-    data_lines = csv_text.data_line_count(F.col("content"))
-    lines = store.read_csv_files().groupBy("symbol").agg(F.sum(data_lines).alias("lines"))
+    lines = audited_bars(store)[1].select("symbol", "lines")
     sources = owned.groupBy("symbol").agg(F.count("*").alias("source_objects"))
     stored = sources.join(sizes, "symbol", "left").join(lines, "symbol", "left")
     named = F.col("symbol").isNotNull()

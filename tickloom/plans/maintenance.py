@@ -23,12 +23,8 @@ def monthly_warehouse(spark: SparkSession, name: str, root: str) -> PartitionedT
 
 
 def monthly_archive(spark: SparkSession, name: str, root: str) -> PartitionedTable:
-    """A table for bars that left a `monthly_warehouse`, each with the file that it was `moved_from`.
-
-    That file names the move. A move that stopped finds the same files when it runs again, and replaces only its
-    own rows; equal rows that leave later come from other files, and are added.
-    """
-    columns = f"{WAREHOUSE_BAR}, moved_from string"
+    """A table for bars that left a `monthly_warehouse`, each with the name of the `move` that brought it."""
+    columns = f"{WAREHOUSE_BAR}, move string"
     return PartitionedTable(spark, name, root, columns, by_month(F.col("date"), ("symbol", "date")))
 
 
@@ -50,11 +46,11 @@ def expire_bars(warehouse: PartitionedTable, archive: PartitionedTable, run_day:
     """Move the bars dated more than `months` before `run_day` to the archive, and count both tables' rows.
 
     Rows reach the `monthly_archive` before they leave the warehouse. After a stop at any point, running this
-    again before any other write to the warehouse neither loses nor doubles a row.
+    again neither loses nor doubles a row, also if the warehouse was written to in between.
     """
     is_old = F.col("date") < F.add_months(F.lit(run_day), -months)
-    archive.upsert(warehouse.read_with_files("moved_from").where(is_old), ["moved_from"])
-    warehouse.remove(is_old)
+    stays = ~F.coalesce(is_old, F.lit(False))
+    warehouse.move_out(archive, lambda bars: bars.where(is_old), lambda bars: (bars.where(stays), bars.where(is_old)))
     kept = F.col("is_kept")
     in_warehouse = warehouse.read().withColumn("is_kept", F.lit(True))
     rows = in_warehouse.unionByName(archive.read().select(*WAREHOUSE_COLUMNS, F.lit(False).alias("is_kept")))
@@ -71,23 +67,23 @@ def merge_renamed(aliases: DataFrame, warehouse: PartitionedTable, archive: Part
 
     Where several symbols then have rows for one date, those of the symbol with the fewest renames stay, ties to
     the least symbol. The others go to the `monthly_archive` under their own symbol, before the warehouse changes.
-    A row never changes its month, so each month is replaced in one step and a rerun completes what is left.
+    That change is one step, and a rerun after a stop neither loses nor doubles a row.
     """
     moves = materialize(
         aliases.where(F.col("hops") > 0).select(F.col("requested_symbol").alias("symbol"), "current_symbol", "hops")
     )
-    touched = warehouse.partitions_of(warehouse.read().join(moves, "symbol", "left_semi"))
-    if not touched:
-        return
-    rows = warehouse.read_with_files("moved_from", touched).join(moves, "symbol", "left")
-    rows = rows.withColumn("current_symbol", F.coalesce("current_symbol", "symbol")).fillna(0, ["hops"])
-    day = ["current_symbol", "date"]
-    contenders = rows.select(*day, "hops", "symbol").dropna().join(moves, "current_symbol", "left_semi")
-    nearest = least_per_key(contenders, day, ["hops", "symbol"]).select(*day, F.col("symbol").alias("nearest"))
-    judged = rows.join(materialize(nearest), day, "left")
-    displaced = F.coalesce(F.col("symbol") != F.col("nearest"), F.lit(False))
-    archive.upsert(judged.where(displaced).select(*archive.columns), ["moved_from"])
-    warehouse.overwrite_partitions(judged.where(~displaced).withColumn("symbol", F.col("current_symbol")), touched)
+
+    def divide(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = bars.join(moves, "symbol", "left")
+        rows = rows.withColumn("current_symbol", F.coalesce("current_symbol", "symbol")).fillna(0, ["hops"])
+        day = ["current_symbol", "date"]
+        contenders = rows.select(*day, "hops", "symbol").dropna().join(moves, "current_symbol", "left_semi")
+        nearest = least_per_key(contenders, day, ["hops", "symbol"]).select(*day, F.col("symbol").alias("nearest"))
+        judged = rows.join(materialize(nearest), day, "left")
+        displaced = F.coalesce(F.col("symbol") != F.col("nearest"), F.lit(False))
+        return judged.where(~displaced).withColumn("symbol", F.col("current_symbol")), judged.where(displaced)
+
+    warehouse.move_out(archive, lambda bars: bars.join(moves, "symbol", "left_semi"), divide)
 
 
 class History:

@@ -20,6 +20,7 @@ from tickloom.operators.responses import (
     triage,
 )
 from tickloom.plans import landing, loading
+from tickloom.plans.fetching import FetchRun
 from tickloom.plans.formatting import format_documents
 from tickloom.schemas import BAR
 from tickloom.scratch import checkpoint, materialize
@@ -27,9 +28,11 @@ from tickloom.sinks.database import DatabaseTable
 from tickloom.sinks.reports import write_report
 from tickloom.sinks.store import PriceStore
 from tickloom.sinks.tables import SnapshotTable
+from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.provider import Provider
 
 PROBE_INTERVAL_SECONDS = 30
+WAVE_SYMBOLS = 5_000
 LOADED = "loaded"
 
 
@@ -109,13 +112,13 @@ def refresh_symbols(
     symbols accounted for are those in `watched`, by default all that were requested.
     """
     store = PriceStore(responses.sparkSession, root)
-    warehouse = loading.symbol_warehouse(store.spark, table, root) if isinstance(table, str) else table
+    warehouse = Warehouse(store.spark, table, root) if isinstance(table, str) else table
     valid, invalid = _sort_out(probes, responses, root)
     bars, audit = _store_and_format(checkpoint(greatest_per_key(valid, ["symbol"], NEWEST)), store)
     loaded = audit.where(~F.col("rejected")).select("symbol")
     warehouse.replace_keys(loaded, bars)
 
-    counts = warehouse.read().groupBy("symbol").agg(F.count("*").alias("warehouse_rows"))
+    counts = warehouse.row_counts(loaded).withColumnRenamed("rows", "warehouse_rows")
     rows = loaded.join(counts, "symbol", "left").fillna(0, ["warehouse_rows"])
     watched = responses.select(F.col("requested_symbol").alias("symbol")) if watched is None else watched
     outcomes = write_report(_outcomes(watched, responses, valid, invalid, rows), root, "outcomes")
@@ -151,8 +154,13 @@ def collect_run(
     root: str,
     patience_seconds: int = PATIENCE_SECONDS,
     probe_interval_seconds: float = PROBE_INTERVAL_SECONDS,
+    run_name: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Wait until the provider is up, then fetch `symbols`. Returns the probe and responses for a refresh."""
+    """Wait until the provider is up, then fetch `symbols`. Returns the probe and responses for a refresh.
+
+    Given the `run_name` of a run that stopped, only the symbols without a usable stored answer are requested.
+    """
+    run = FetchRun(symbols.sparkSession, root, run_name)
     run_id = F.lit(time.time_ns() // 1_000).cast("bigint")
     health_check = symbols.sparkSession.range(1).select(
         F.lit("").alias("requested_symbol"), F.lit(provider.base_url).alias("url")
@@ -168,6 +176,6 @@ def collect_run(
         if time.monotonic() + probe_interval_seconds > deadline:
             raise ProviderDownError(f"{provider.base_url} was not available within {patience_seconds} seconds")
         time.sleep(probe_interval_seconds)
-    answers = landing.fetch_charts(symbols, provider, root).drop("url")
+    answers = run.fetch(symbols, provider, WAVE_SYMBOLS).drop("url", "action")
     response_id = F.xxhash64(run_id, "requested_symbol")
     return probe, answers.select(response_id.alias("response_id"), run_id.alias("run_id"), *answers.columns)

@@ -15,7 +15,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-AREAS = ("ingestion", "steps", "storage", "archive", "updates", "audits", "analysis", "learning", "streams")
+AREAS = ("ingestion", "steps", "storage", "upkeep", "archive", "updates", "audits", "analysis", "learning", "streams")
 
 
 def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -9,10 +9,12 @@ from tickloom.functions import json_text
 from tickloom.operators import responses, schema_drift
 from tickloom.operators.graphs import resolve_aliases
 from tickloom.plans import formatting, landing, loading, refresh
+from tickloom.plans.fetching import FetchRun
 from tickloom.queries.workspace import Workspace
 from tickloom.schemas import BAR, WAREHOUSE_BAR
 from tickloom.sinks.database import DatabaseTable, embedded_database
 from tickloom.sinks.tables import SnapshotTable
+from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.provider import Provider, RecordedTransport
 from tickloom.sources.tables import read_table, read_tables
 
@@ -29,7 +31,7 @@ def multi_symbol_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     probes, answers, bars = read_tables(spark, data_dir, "health_probes", "chart_responses", "warehouse_bars")
     workspace = Workspace(spark)
-    loading.symbol_warehouse(spark, workspace.table("bars"), workspace.root).append(bars)
+    Warehouse(spark, workspace.table("bars"), workspace.root).append(bars)
     return refresh.refresh_symbols(probes, answers, workspace.root, workspace.table("bars")).warehouse
 
 
@@ -72,9 +74,8 @@ def fetch_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     for gets the error "no answer" instead of stopping the others.
     """
     watchlists, recorded = read_tables(spark, data_dir, "watchlists", "chart_responses")
-    return landing.fetch_charts(
-        watchlists, Provider(BASE_URL, transport=RecordedTransport(recorded)), Workspace(spark).root
-    )
+    provider = Provider(BASE_URL, transport=RecordedTransport(recorded))
+    return FetchRun(spark, Workspace(spark).root).fetch(watchlists, provider).drop("action")
 
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +143,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     objects, bars = read_tables(spark, data_dir, "bucket_objects", "warehouse_bars")
     workspace = Workspace(spark)
     landing.import_outputs(objects, workspace.store)
-    warehouse = loading.symbol_warehouse(spark, workspace.table("bars"), workspace.root)
+    warehouse = Warehouse(spark, workspace.table("bars"), workspace.root)
     warehouse.append(bars)
     loading.load_symbols(workspace.store, warehouse)
     return warehouse.read()

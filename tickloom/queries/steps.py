@@ -15,6 +15,7 @@ from tickloom.schemas import BAR_FIELDS, WAREHOUSE_BAR
 from tickloom.scratch import checkpoint
 from tickloom.sinks.database import DatabaseTable, embedded_database
 from tickloom.sinks.tables import SnapshotTable
+from tickloom.sinks.warehouse import Warehouse
 from tickloom.sources.provider import Provider
 from tickloom.sources.tables import read_table, read_tables
 
@@ -139,10 +140,10 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's rows in a schema and table that are created on first use and found on the second."""
     workspace = Workspace(spark)
-    loading.symbol_warehouse(spark, workspace.table("bars"), workspace.root).append(
+    Warehouse(spark, workspace.table("bars"), workspace.root).append(
         read_table(spark, data_dir, "warehouse_bars")
     )
-    return loading.symbol_warehouse(spark, workspace.table("bars"), workspace.root).read()
+    return Warehouse(spark, workspace.table("bars"), workspace.root).read()
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

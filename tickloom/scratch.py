@@ -12,6 +12,8 @@ from tickloom.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TIME_IN_NAMES = "%Y%m%d_%H%M%S_%f"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -27,7 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def unique_name() -> str:
     """A name that is safe in paths and SQL, never repeats and sorts by time of creation."""
-    return f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}_{uuid.uuid4().hex[:8]}"
+    return f"{datetime.now(timezone.utc):{_TIME_IN_NAMES}}_{uuid.uuid4().hex[:8]}"
+
+
+def named_at(name: str) -> datetime:
+    """When a `unique_name` was made."""
+    return datetime.strptime(name.rpartition("_")[0], _TIME_IN_NAMES).replace(tzinfo=timezone.utc)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

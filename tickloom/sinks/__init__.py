@@ -1,5 +1,5 @@
 """Where results go: the per-symbol file store, catalog tables, databases and reports.
 
-No sink deletes anything itself. Old data goes only when Spark's overwrite replaces the very symbol or
-partition that is being written.
+Stored files are never overwritten. New ones are written elsewhere and a commit makes them count. A sink removes
+only folders that the same run made; `superseded()` lists the rest of what is no longer in use.
 """

@@ -6,34 +6,33 @@
 
 Every write goes to a new place, into which the tasks themselves move their files. One journal entry per symbol
 then makes them replace the earlier ones, for all symbols of the write at once. So the application does no work
-per symbol when it writes, and a write that stops changes nothing.
+per symbol when it writes, and a write that stops changes nothing. The journal is also the index of the live
+files: a read opens those and no others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickloom.functions import csv_text, documents, json_text, object_keys
+from tickloom.functions import documents, json_text, object_keys
 from tickloom.operators.flatten import warehouse_rows
 from tickloom.operators.grouping import spread, with_computed
 from tickloom.operators.responses import with_verdict
 from tickloom.schemas import BAR, BAR_COLUMNS
-from tickloom.scratch import materialize, unique_name, write_and_read
+from tickloom.scratch import materialize, named_at
+from tickloom.sinks.journal import CSV, FORMATTED, PARTS, RAW, REFUSED, STORED, WRITTEN, Journal
+from tickloom.sinks.objects import write_objects
 from tickloom.sources import files
 from tickloom.sources.bucket import scan_bucket
+from tickloom.sources.csv_files import UNENDED, FileSet
 
-STORED, REFUSED, WRITTEN, FORMATTED = "stored", "refused", "written", "formatted"
-
-_JOURNAL = "symbol string, event string, version timestamp, response_id bigint, write string"
-_RAW, _CSV = "raw", "formatted"
-_AREAS = {STORED: _RAW, REFUSED: _RAW, WRITTEN: _CSV}
-# Ending with CRLF keeps a stray carriage return at the very end of a CSV file from becoming a line break.
-_LINE_ENDS = {_RAW: "\n", _CSV: "\r\n"}
 _LONGEST_FOLDER_NAME = 120
-# Up to this many symbols are read by naming their folders, which spares listing those of all others.
-_NAMED_FOLDERS = 32
+_BY_DIGEST = "~~"
+# A write that the journal doesn't know after this long has stopped, and isn't merely slow.
+_STOPPED_AFTER = timedelta(days=2)
 
 _WRITE_OPTIONS = {
     # Tasks move their own files into place. The journal, not the job's commit, is what makes a write count.
@@ -51,11 +50,24 @@ def folder_name(symbol: Column) -> Column:
     """
     escaped = F.replace(F.translate(F.url_encode(symbol), "%", "~"), F.lit("*"), F.lit("~2A"))
     fits = F.length(escaped).between(1, _LONGEST_FOLDER_NAME) & (symbol != "__HIVE_DEFAULT_PARTITION__")
-    return F.when(fits, escaped).otherwise(F.concat(F.lit("~~"), F.sha2(symbol, 256)))
+    return F.when(fits, escaped).otherwise(F.concat(F.lit(_BY_DIGEST), F.sha2(symbol, 256)))
+
+
+def _symbol_of(folder: Column) -> Column:
+    """The inverse of `folder_name`; null for a digest."""
+    is_plain = ~folder.contains("~") & ~folder.contains("+")
+    decoded = F.url_decode(F.replace(folder, F.lit("~"), F.lit("%")))
+    return F.when(is_plain, folder).when(~folder.startswith(_BY_DIGEST), decoded)
 
 
-def _area() -> Column:
-    return F.coalesce(*[F.when(F.col("event") == event, area) for event, area in _AREAS.items()])
+def _write_folder() -> Column:
+    """The folder of an entry's write, relative to the root."""
+    return F.concat("area", F.lit("/write="), "write")
+
+
+def _symbol_folder() -> Column:
+    """The folder of a symbol, relative to a write."""
+    return F.concat(F.lit("folder="), folder_name(F.col("symbol")), F.lit("/"))
 
 
 def _into_folders(rows: DataFrame) -> DataFrameWriter:
@@ -64,166 +76,242 @@ def _into_folders(rows: DataFrame) -> DataFrameWriter:
 
 
 class PriceStore:
-    """A store under `root`, which may be on any Hadoop file system.
+    """A store under `root`, which may be on any Hadoop file system. Writers may overlap.
 
-    Reading methods take an optional table of `symbols`, and list only the writes that hold those. The entries
+    Reading methods take an optional table of `symbols`, and then look at no other symbol's folder. The entries
     that a writing method returns may serve as such a table, and spare a look at the journal.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._journal = f"{self.root}/journal"
+        self.journal = Journal(spark, self.root)
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self._journal)
+        return bool(self.journal.parts())
 
-    def _place(self, area: str, write: str) -> str:
-        return f"{self.root}/{area}/write={write}"
+    def _new_write(self, area: str) -> str:
+        return files.own_folder(f"{self.root}/{area}/write=")
 
-    def _entries(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], _JOURNAL)
-        with files.batched_listing(self.spark):
-            return self.spark.read.schema(_JOURNAL).option("recursiveFileLookup", True).parquet(self._journal)
-
-    def _current(self, area: str, symbols: DataFrame | None = None) -> DataFrame:
-        """(symbol, write, folder) of the files that count, and whether they are `readable`."""
+    def live(self, area: str, symbols: DataFrame | None = None) -> DataFrame:
+        """The index of an area: the `write` that holds each `symbol`'s files, and the `event` that made them."""
         if symbols is not None and "write" in symbols.columns:
-            current = symbols.select("symbol", "write", F.lit(True).alias("readable")).dropna()
-        else:
-            entries = self._entries().where(_area() == area)
-            entries = entries if symbols is None else entries.join(symbols, "symbol", "left_semi")
-            newest = F.max(F.struct("write", (F.col("event") != REFUSED).alias("readable")))
-            current = materialize(entries.groupBy("symbol").agg(newest.alias("newest")).select("symbol", "newest.*"))
-        return current.withColumn("folder", folder_name(F.col("symbol")))
-
-    def _scan(self, reader: DataFrameReader, columns: str, area: str, current: DataFrame) -> DataFrame:
-        few = current.limit(_NAMED_FOLDERS + 1).collect()
-        if not few:
-            return self.spark.createDataFrame([], f"{columns}, symbol string")
-        if len(few) <= _NAMED_FOLDERS:
-            paths = [f"{self._place(area, row.write)}/folder={row.folder}" for row in few]
-        else:
-            paths = [self._place(area, row.write) for row in current.select("write").distinct().collect()]
-        reader = reader.schema(f"{columns}, write string, folder string")
-        with files.batched_listing(self.spark):
-            rows = reader.option("basePath", f"{self.root}/{area}").load(paths)
-        return rows.join(current, ["write", "folder"]).drop("write", "folder", "readable")
-
-    def _whole_files(self, area: str, symbols: DataFrame | None) -> DataFrame:
-        """(symbol, content), without the line end that writing added."""
-        reader, ending = self.spark.read.format("text").option("wholetext", True), _LINE_ENDS[area]
-        content = F.left("value", F.length("value") - F.when(F.col("value").endswith(ending), len(ending)).otherwise(0))
-        texts = self._scan(reader, "value string", area, self._current(area, symbols))
-        return texts.select("symbol", content.alias("content"))
-
-    def record(self, entries: DataFrame, event: Column, write: str | None = None) -> DataFrame:
-        """Add entries to the journal, each a `symbol` with perhaps a `version` and a `response_id`, and return them.
-
-        A version is the time at which a document was stored.
-        """
-        given = [name for name in ("version", "response_id") if name in entries.columns]
-        rows = entries.select("symbol", event.alias("event"), *given, F.lit(write).cast("string").alias("write"))
-        rows = rows.to(StructType.fromDDL(_JOURNAL))
-        return write_and_read(rows.hint("rebalance"), f"{self._journal}/{unique_name()}")
+            event = F.lit(STORED if area == RAW else WRITTEN)
+            return symbols.select("symbol", "write", F.lit(area).alias("area"), event.alias("event")).dropna()
+        return materialize(self.journal.newest(symbols).where(F.col("area") == area))
+
+    def file_set(self, area: str, live: DataFrame) -> FileSet:
+        """The folders of the `live` entries. A write that is wanted whole is named once, not symbol by symbol."""
+        folder = folder_name(F.col("symbol"))
+        writes = live.groupBy(_write_folder()).agg(F.count("*"), F.max(folder.startswith(_BY_DIGEST))).collect()
+        recorded = self.journal.recorded()
+        paths = [write for write, symbols, _ in writes if symbols == recorded.get(write)]
+        if len(paths) < len(writes):
+            rest = live.where(~_write_folder().isin(paths)).select(F.concat_ws("/", _write_folder(), _symbol_folder()))
+            paths += rest.toArrow().column(0).to_pylist()
+
+        def name(rows: DataFrame) -> DataFrame:
+            symbol = _symbol_of(F.col("folder"))
+            if any(has_digest for _, _, has_digest in writes):
+                digests = live.where(folder.startswith(_BY_DIGEST)).select(folder.alias("folder"), "symbol")
+                rows, symbol = rows.join(materialize(digests), "folder", "left"), F.coalesce("symbol", symbol)
+            return rows.withColumn("symbol", symbol).drop("write", "folder")
+
+        paths = [f"{self.root}/{path}" for path in paths]
+        return FileSet(self.spark, f"{self.root}/{area}", paths, "write string, folder string", name)
+
+    def _listed(self, prefixes: DataFrame) -> DataFrame:
+        """`scan_bucket` of the store's own files, with the `area`, `write`, `folder` and `name` in their keys."""
+        files.make_folder(self.spark, self.root)
+        parts = F.split("object_key", "/")
+        area, write, folder, name = (F.substring_index(F.get(parts, level), "=", -1) for level in range(4))
+        listed = scan_bucket(self.spark, self.root, prefixes).where((F.size(parts) == 4) & ~name.rlike("^[._]"))
+        return listed.withColumns({"area": area, "write": write, "folder": folder, "name": name})
+
+    def _files(self, live: DataFrame) -> DataFrame:
+        """Each of the `live` entries with each of its files, found by listing only their folders."""
+        prefixes = live.select(F.concat_ws("/", _write_folder(), _symbol_folder()))
+        entries = live.withColumn("folder", folder_name(F.col("symbol")))
+        return self._listed(prefixes).join(entries, ["area", "write", "folder"])
 
-    def versions(self, with_bare_marks: bool = False) -> DataFrame:
-        """Per symbol: its newest `version` and `response_id`, and whether that is `readable` and `finished`.
+    def mark_formatted(self, versions: DataFrame) -> None:
+        """Note that each `symbol` has been formatted up to a `version`, the time at which a document was stored."""
+        self.journal.add(versions.select("symbol", "version", F.lit(FORMATTED).alias("event")))
+
+    def versions(self, with_bare_marks: bool = False, symbols: DataFrame | None = None) -> DataFrame:
+        """Per symbol: its document's `version`, `response_id` and `write`, and whether it is `readable` and `finished`.
 
         `with_bare_marks` adds the symbols that were marked as finished but have no document.
         """
         formatted, version = F.col("event") == FORMATTED, F.col("newest.version")
-        per_symbol = self._entries().where(F.col("event") != WRITTEN).groupBy("symbol").agg(
-            F.max(F.when(~formatted, F.struct("version", "event", "response_id"))).alias("newest"),
+        per_symbol = self.journal.entries(symbols).where(F.col("event") != WRITTEN).groupBy("symbol").agg(
+            F.max(F.when(~formatted, F.struct("origin", "write", "version", "event", "response_id"))).alias("newest"),
             F.max(F.when(formatted, F.col("version"))).alias("formatted"),
         )
         return per_symbol.where(version.isNotNull() | F.lit(with_bare_marks)).select(
             "symbol",
             "newest.version",
             "newest.response_id",
+            "newest.write",
             (F.col("newest.event") == STORED).alias("readable"),
             F.coalesce(F.col("formatted") >= version, version.isNull()).alias("finished"),
         )
 
-    def put_documents(self, rows: DataFrame, readable: Column | None = None) -> DataFrame:
+    def put_documents(self, rows: DataFrame) -> DataFrame:
         """Store (symbol, version, document[, response_id]), one row per symbol, and return the journal entries.
 
-        Documents that aren't `readable` as JSON objects are kept but never parsed. `rows` is read twice.
+        Each document is one line of JSON. `rows` is read twice.
         """
-        readable, write = F.lit(True) if readable is None else readable, unique_name()
-        _into_folders(spread(rows).select("document", "symbol")).text(self._place(_RAW, write))
-        return self.record(rows, F.when(readable, STORED).otherwise(REFUSED), write)
+        write = self._new_write(RAW)
+        _into_folders(spread(rows).select("document", "symbol")).text(write)
+        noted = [name for name in ("symbol", "version", "response_id") if name in rows.columns]
+        return self.journal.add(rows.select(*noted, F.lit(STORED).alias("event")), write)
+
+    def put_document_files(self, rows: DataFrame) -> DataFrame:
+        """Store ready-made (symbol, version, content) byte for byte, and return the journal entries.
+
+        A document that isn't a JSON object is kept but never parsed.
+        """
+        write = self._new_write(RAW)
+        event = F.when(documents.is_json_object(F.col("content")), STORED).otherwise(REFUSED)
+        target = F.concat(_symbol_folder(), F.lit("prices.json"))
+        rows = spread(rows).select("symbol", "version", "content", event.alias("event"), target.alias("target"))
+        return self.journal.add(write_objects(rows, write), write)
 
     def read_texts(self, symbols: DataFrame | None = None) -> DataFrame:
-        """(symbol, document) with each document as it was stored."""
-        return self._whole_files(_RAW, symbols).withColumnRenamed("content", "document")
+        """(symbol, document) with each document as it was given."""
+        live, reader = self.live(RAW, symbols), self.spark.read.format("text").option("wholetext", True)
+        # Spark's writer names its files .txt, and ends each with a line feed.
+        added = F.col("_metadata.file_name").endswith(".txt").cast("int")
+        document = F.left("value", F.length("value") - added).alias("document")
+        stored, refused = (live.where(F.col("event") == event) for event in (STORED, REFUSED))
+        texts = self.file_set(RAW, stored).read(reader, "value string", document).select("symbol", "document")
+        # A refused file may be empty, and Spark's readers would leave it out.
+        return texts if refused.isEmpty() else texts.union(self._files(refused).select("symbol", "content"))
 
     def read_documents(self, symbols: DataFrame | None = None) -> DataFrame:
         """The readable documents, parsed and judged, each under the symbol of its folder."""
         # JSON never holds a NUL, so each file is one record however it is laid out.
         reader = self.spark.read.format("json").options(**json_text.STRICT_OPTIONS, lineSep="\0")
         columns = f"{documents.WIRE_DOCUMENT}, {json_text.CORRUPT_RECORD} string"
-        current = self._current(_RAW, symbols).where("readable")
-        rows = self._scan(reader, columns, _RAW, current).withColumnRenamed("symbol", "folder")
+        readable = self.file_set(RAW, self.live(RAW, symbols).where(F.col("event") == STORED))
+        rows = readable.read(reader, columns).withColumnRenamed("symbol", "folder")
         corrupt = F.col(json_text.CORRUPT_RECORD)
         parsed = F.when(corrupt.isNull(), documents.from_wire(F.struct("meta", "timestamp", "indicators")))
         rows = with_computed(rows, "parsed", parsed.otherwise(documents.salvage(json_text.parse_variant(corrupt))))
         judged = with_verdict(rows, F.col("parsed"), F.when(F.col("parsed").isNull(), "not_json"))
         return judged.select(F.col("folder").alias("symbol"), "timestamp", "indicators", "verdict", "bar_count")
 
-    def put_bars(self, valid_documents: DataFrame) -> DataFrame:
-        """Replace each document's CSV files by its bars, and return the journal entries. Nothing is shuffled."""
-        write = unique_name()
-        _into_folders(warehouse_rows(spread(valid_documents))).csv(self._place(_CSV, write), header=True)
+    def put_bars(self, valid_documents: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+        """Replace each document's CSV files by its bars, and return the journal entries. Nothing is shuffled.
+
+        Given the same symbols with their `bar_count` in a stored table of `counts`, the documents are read only once.
+        """
+        write, counts = self._new_write(CSV), valid_documents if counts is None else counts
+        _into_folders(warehouse_rows(spread(valid_documents))).csv(write, header=True)
         # Spark writes no file for a symbol without rows, so it gets one with only the header.
-        empty = valid_documents.where(F.col("bar_count") == 0)
+        empty = counts.where(F.col("bar_count") == 0)
         if not empty.isEmpty():
-            header = empty.select(*[F.lit(name).alias(name) for name in BAR_COLUMNS], "symbol")
-            _into_folders(header).csv(self._place(_CSV, write))
-        return self.record(valid_documents.select("symbol"), F.lit(WRITTEN), write)
+            _into_folders(empty.select(*[F.lit(name).alias(name) for name in BAR_COLUMNS], "symbol")).csv(write)
+        return self.journal.add(counts.select("symbol", F.lit(WRITTEN).alias("event")), write)
+
+    def put_csv_files(self, csv_files: DataFrame, source: str | None = None) -> DataFrame:
+        """Replace symbols' CSV files by ready-made (symbol, object_key, content), and return the journal entries.
 
-    def put_csv_files(self, csv_files: DataFrame) -> DataFrame:
-        """Replace symbols' CSV files by ready-made ones, given as (symbol, content), and return the journal entries."""
-        write = unique_name()
-        rows = spread(csv_files.select(csv_text.with_readable_header(F.col("content")).alias("value"), "symbol"))
-        _into_folders(rows).option("maxRecordsPerFile", 1).text(self._place(_CSV, write), lineSep=_LINE_ENDS[_CSV])
-        return self.record(csv_files.select("symbol").distinct(), F.lit(WRITTEN), write)
+        They are stored byte for byte. Given the `source` bucket of the keys, they are streamed from there.
+        """
+        write = self._new_write(CSV)
+        stem = F.concat(_symbol_folder(), F.lit("part-"), F.md5("object_key"))
+        targets = {"target": F.concat(stem, F.lit(".csv")), "target_if_unended": F.concat(stem, F.lit(UNENDED))}
+        rows = spread(csv_files.select("symbol", "object_key", "content")).withColumns(targets)
+        written = write_objects(rows, write, source).distinct()
+        return self.journal.add(written.withColumn("event", F.lit(WRITTEN)), write)
 
     def read_csv_files(self, symbols: DataFrame | None = None) -> DataFrame:
-        """(symbol, content) of every CSV file."""
-        return self._whole_files(_CSV, symbols)
+        """(symbol, content) of every CSV file, for a look at small ones."""
+        return self._files(self.live(CSV, symbols)).select("symbol", "content")
 
     def read_lines(self, symbols: DataFrame | None = None) -> DataFrame:
-        """The lines of all CSV files as bars, bound by position. One that doesn't parse is `damaged`."""
+        """The lines of CSV files that `put_bars` wrote, bound by position. One that doesn't parse is `damaged`."""
         reader = self.spark.read.format("csv").options(header=True, enforceSchema=True, dateFormat="yyyy-MM-dd")
-        lines = self._scan(reader, f"{BAR}, {json_text.CORRUPT_RECORD} string", _CSV, self._current(_CSV, symbols))
+        lines = self.file_set(CSV, self.live(CSV, symbols)).read(reader, f"{BAR}, {json_text.CORRUPT_RECORD} string")
         return lines.select(*BAR_COLUMNS, "symbol", F.col(json_text.CORRUPT_RECORD).isNotNull().alias("damaged"))
 
     def read_bars(self, symbols: DataFrame | None = None) -> DataFrame:
-        """The bars in all CSV files. Audit foreign files first: bad values become null."""
+        """The bars in CSV files that `put_bars` wrote. Files from elsewhere need `plans.loading.audited_bars`."""
         return self.read_lines(symbols).drop("damaged")
 
-    def objects(self) -> DataFrame:
-        """The files that count, found by listing, under the keys that they would have in a bucket.
+    def objects(self, symbols: DataFrame | None = None) -> DataFrame:
+        """The files that count, as `scan_bucket` gives them, under the keys that they would have in a bucket.
 
         So the reports on a bucket apply to the store as well. Finished symbols get their marker.
         """
-        symbol, parts = F.col("symbol"), F.split("object_key", "/")
-        area, write, folder, name = (F.substring_index(F.get(parts, level), "=", -1) for level in range(4))
-        listed = scan_bucket(self.spark, self.root).withColumns({"area": area, "write": write, "folder": folder})
-        raw, csv = (self._current(own).withColumn("area", F.lit(own)) for own in (_RAW, _CSV))
-        # Spark names the files that it writes as plain text .txt, whatever they hold.
-        output_key = F.concat(object_keys.output_prefix(symbol), F.replace(name, F.lit(".txt"), F.lit(".csv")))
-        bucket_key = F.when(F.col("area") == _RAW, object_keys.raw_key(symbol)).otherwise(output_key)
-        stored = listed.join(raw.union(csv), ["area", "write", "folder"]).select(bucket_key, "modified_at", "content")
-        finished = self.versions(with_bare_marks=True).where("finished")
-        markers = finished.select(object_keys.marker_key(symbol), F.current_timestamp(), F.lit(""))
-        return stored.union(markers).toDF("object_key", "modified_at", "content")
-
-    def superseded(self) -> DataFrame:
-        """The `folder` of each write whose files have all been replaced, for a retention policy."""
-        folder = F.concat(F.lit(f"{self.root}/"), _area(), F.lit("/write="), "write")
-        entries = self._entries().select("symbol", _area().alias("area"), folder.alias("folder")).dropna()
-        current = entries.groupBy("area", "symbol").agg(F.max("folder").alias("folder"))
-        return entries.select("folder").subtract(current.select("folder"))
+        symbol = F.col("symbol")
+        output_key = F.concat(object_keys.output_prefix(symbol), "name")
+        key = F.when(F.col("area") == RAW, object_keys.raw_key(symbol)).otherwise(output_key).alias("object_key")
+        stored = self._files(materialize(self.journal.newest(symbols).dropna(subset=["area"])))
+        finished = self.versions(with_bare_marks=True, symbols=symbols).where("finished")
+        markers = finished.select(object_keys.marker_key(symbol), F.current_timestamp(), F.lit(0), F.lit(""))
+        return stored.select(key, "modified_at", "size_bytes", "content").union(markers)
+
+    def all_files(self) -> DataFrame:
+        """(symbol, area, in_use, size_bytes, content) of every document and CSV file under the root."""
+        entries = self.journal.newest().dropna(subset=["area"]).withColumn("folder", folder_name(F.col("symbol")))
+        live = materialize(entries.select("symbol", "area", "folder", F.col("write").alias("live")))
+        listed = self._listed(self.spark.range(1).select(F.explode(F.lit([f"{RAW}/", f"{CSV}/"]))))
+        return listed.join(live, ["area", "folder"], "left").select(
+            F.coalesce("symbol", _symbol_of(F.col("folder"))).alias("symbol"),
+            "area",
+            F.col("write").eqNullSafe(F.col("live")).alias("in_use"),
+            "size_bytes",
+            "content",
+        )
+
+    def _folders(self) -> list[str]:
+        """The writes and journal parts that exist, relative to the root."""
+        patterns = (f"{RAW}/write=*", f"{CSV}/write=*", f"{PARTS}*")
+        found = [path for pattern in patterns for path in files.matching(self.spark, f"{self.root}/{pattern}")]
+        return ["/".join(path.rsplit("/", 2)[1:]) for path in found]
+
+    def _forget_removed(self) -> None:
+        self.journal.forget(self.journal.recorded().keys() - self._folders())
+
+    def compact(self, live_share: float = 0.5) -> None:
+        """Copy the live files out of every write in which less than `live_share` of the symbols are live.
+
+        Such a write is then `superseded`, so a symbol that is never written again doesn't keep the files of those
+        written with it. The journal is folded as well. Reads give the same before, during and after.
+        """
+        recorded = self.journal.recorded()
+        live = materialize(self.journal.newest().dropna(subset=["area"]))
+        writes = live.groupBy("area", _write_folder()).count().collect()
+        for area in (RAW, CSV):
+            if sparse := [write for own, write, n in writes if own == area and n < live_share * recorded.get(write, 0)]:
+                write, moving = self._new_write(area), self._files(live.where(_write_folder().isin(sparse)))
+                target = F.concat(_symbol_folder(), "name").alias("target")
+                copies = moving.select("symbol", "event", "version", "response_id", "origin", "object_key", target)
+                self.journal.add(write_objects(copies, write, self.root).distinct(), write)
+        self.journal.fold()
+        self._forget_removed()
+
+    def superseded(self) -> list[str]:
+        """The folders that hold nothing in use, for a retention policy: writes and parts of the journal.
+
+        A write that never reached the journal may still be under way, and is listed only after two days.
+        """
+        folders, recorded = self._folders(), self.journal.recorded()
+        in_use = {row[0] for row in self.journal.newest().select(_write_folder()).distinct().collect()}
+        in_use.update(self.journal.parts())
+        long_ago = datetime.now(timezone.utc) - _STOPPED_AFTER
+        ended = [name for name in folders if name in recorded or named_at(name.rpartition("=")[2]) < long_ago]
+        return [f"{self.root}/{name}" for name in ended if name not in in_use]
+
+    def reclaim(self, live_share: float = 1.0) -> list[str]:
+        """`compact`, then remove the superseded folders that this run made. Those of other runs are returned.
+
+        By default every replaced file goes. Readers that began before this may find their files gone.
+        """
+        self.compact(live_share)
+        left = [folder for folder in self.superseded() if not files.remove_own(self.spark, folder)]
+        self._forget_removed()
+        return left

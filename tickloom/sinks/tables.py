@@ -1,13 +1,17 @@
 """Parquet tables in Spark's catalog that can be refreshed without risking the rows they hold.
 
 A plain `INSERT OVERWRITE` empties a table before its first task runs, so a failed load would leave
-nothing. These tables write the new rows to a new folder first and then point the catalog at it, so no file is
-ever moved or deleted. The classes are for a table's one writer; readers use `spark.table`.
+nothing. These tables write the new rows to a new folder first. One commit in the table's `CommitLog` then makes
+the whole load count, and the catalog is pointed at it in one step. Writers may overlap, also from different
+applications; each needs an object of its own. Readers use `spark.table`.
 """
 
 from __future__ import annotations
 
+import itertools
+import logging
 import re
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,12 +24,21 @@ from pyspark.sql.types import StructType
 from tickloom.functions.dates import floor_div
 from tickloom.operators.grouping import greatest_per_key
 from tickloom.scratch import unique_name
+from tickloom.sinks import catalog
+from tickloom.sinks.commits import CommitLog, ConcurrentWriteError, State
 from tickloom.sources import files
 
+log = logging.getLogger(__name__)
+
+Transform = Callable[[DataFrame], DataFrame]
+
 _TABLE_NAME = re.compile(r"(\w+)\.(\w+)", re.ASCII)
 _SHARD_COLUMN = "shard_of_"
 _UNDATED = -(2**31)
+# Marks a load that has been committed, to tell it from one that another writer is still working on.
 _COMPLETE = "_COMPLETE"
+# Keeps one thread from pointing the catalog back at a commit that another has already passed.
+_CATALOG_UPDATE = threading.RLock()
 
 
 def split_name(name: str) -> tuple[str, str]:
@@ -60,14 +73,17 @@ class CatalogTable(ABC):
         schema, table = split_name(name)
         self.spark = spark
         self.name = name
-        self.columns = StructType.fromDDL(columns).names
+        self.schema = StructType.fromDDL(columns)
+        self.columns = self.schema.names
         schema_location = files.qualified(spark, f"{root}/{schema}")
         self.location = f"{schema_location}/{table}"
+        self._commits, self._shown = CommitLog(spark, f"{self.location}/_commits"), 0
         if spark.catalog.tableExists(name):
             self._check()
         else:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(schema_location)}")
             self._create(columns)
+        self.catch_up()
 
     @abstractmethod
     def _create(self, columns: str) -> None:
@@ -77,49 +93,62 @@ class CatalogTable(ABC):
     def _check(self) -> None:
         """Refuse an existing table that this class can't write safely."""
 
+    @abstractmethod
+    def _show(self, state: State) -> None:
+        """Point the catalog at the folders of a commit."""
+
     def _expect_columns(self, expected: list[str]) -> None:
         if (found := self.spark.table(self.name).columns) != expected:
             raise ValueError(f"{self.name} has the columns {found}, not {expected}")
 
-    def _current_folder(self, partition: str = "") -> str:
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition}").collect()
-        return next(value for name, value, _ in description if name == "Location")
+    def catch_up(self) -> State:
+        """Bring the catalog up to the newest commit, and return that commit's state.
+
+        It is behind after a writer stopped just past its commit, or when that writer has a catalog of its own.
+        """
+        with _CATALOG_UPDATE:
+            while (head := self._commits.head())[0] != self._shown:
+                self._show(head[1])
+                self._shown = head[0]
+        return head[1]
 
     def read(self) -> DataFrame:
+        self.catch_up()
         return self.spark.table(self.name).select(*self.columns)
 
 
 class SnapshotTable(CatalogTable):
-    """A table that is always replaced whole, atomically.
+    """A table that is always replaced whole, atomically. Of loads that overlap, the last to finish counts.
 
-    Every load goes to a new folder, and one catalog update then points the table at it. Earlier folders
-    stay for running readers and for rollback; `superseded` lists them for a retention policy.
+    Earlier folders stay for running readers and for rollback; `superseded` lists them for a retention policy.
     """
 
     def _create(self, columns: str) -> None:
-        # A catalog that doesn't outlive its session finds the last complete load again here.
-        current = (self._complete_loads() or [f"{self.location}/load_0"])[-1]
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet LOCATION {_literal(current)}"
-        )
+        empty = _literal(f"{self.location}/load_0")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet LOCATION {empty}")
 
     def _check(self) -> None:
         self._expect_columns(self.columns)
 
-    def _complete_loads(self) -> list[str]:
-        markers = files.matching(self.spark, f"{self.location}/load_*/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+    def _show(self, state: State) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(self._folder(state))}")
+
+    def _folder(self, state: State) -> str:
+        return f"{self.location}/{state.get('load')}"
 
     def superseded(self) -> list[str]:
-        """The folders of the complete loads before the one that the table points to."""
-        current = self._current_folder().rpartition("/")[2]
-        return [load for load in self._complete_loads() if load.rpartition("/")[2] < current]
+        """The folders of the loads that counted once and no longer do."""
+        committed = _committed_loads(self.spark, self.location)
+        current = self._folder(self.catch_up())
+        return [load for load in committed if load != current]
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, even none, the table's only content."""
-        folder = f"{self.location}/load_{unique_name()}"
-        rows.select(*self.columns).to(self.read().schema).write.parquet(folder)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder)}")
+        load = files.own_folder(f"{self.location}/load_")
+        rows.select(*self.columns).to(self.schema).write.parquet(load)
+        self._commits.commit(lambda _: {"load": load.rpartition("/")[2]})
+        files.touch(self.spark, f"{load}/{_COMPLETE}")
+        self.catch_up()
 
 
 @dataclass(frozen=True)
@@ -136,9 +165,13 @@ class Partitioning:
     gather: bool = True
 
 
+def _committed_loads(spark: SparkSession, location: str) -> list[str]:
+    return [marker.rpartition("/")[0] for marker in files.matching(spark, f"{location}/load_*/{_COMPLETE}")]
+
+
 def _partition_folders(spark: SparkSession, location: str) -> list[str]:
     """The folders `<column>=<number>` of a table, oldest first: those begun by appends, then those of each load."""
-    complete = {marker.rpartition("/")[0] for marker in files.matching(spark, f"{location}/load_*/{_COMPLETE}")}
+    complete = set(_committed_loads(spark, location))
     appended, loaded = (files.matching(spark, f"{location}/{pattern}") for pattern in ("*=*", "load_*/*=*"))
     return [*appended, *(folder for folder in loaded if folder.rpartition("/")[0] in complete)]
 
@@ -147,6 +180,16 @@ def _by_number(folders: list[str]) -> dict[int, str]:
     return {int(folder.rpartition("=")[2]): folder for folder in folders}
 
 
+def in_shards(column: str, shards: int) -> Partitioning:
+    return Partitioning(column, F.pmod(F.xxhash64("symbol"), F.lit(shards)), ("symbol",))
+
+
+def shards_named_in(names: Collection[str]) -> int | None:
+    """The number of shards, if one of the names of columns or folders spells it out."""
+    found = re.search(rf"{_SHARD_COLUMN}(\d+)", " ".join(names))
+    return found and int(found[1])
+
+
 def by_symbol(spark: SparkSession, name: str, root: str, shards: int | None = None) -> Partitioning:
     """All rows of a symbol share a shard. More shards make a change to few symbols rewrite less.
 
@@ -159,9 +202,8 @@ def by_symbol(spark: SparkSession, name: str, root: str, shards: int | None = No
         else:
             folders = _partition_folders(spark, "/".join([root, *split_name(name)]))
             names = [folder.rpartition("/")[2] for folder in folders]
-        found = re.search(rf"{_SHARD_COLUMN}(\d+)", " ".join(names))
-        shards = int(found[1] if found else spark.conf.get("spark.sql.shuffle.partitions"))
-    return Partitioning(f"{_SHARD_COLUMN}{shards}", F.pmod(F.xxhash64("symbol"), F.lit(shards)), ("symbol",))
+        shards = shards_named_in(names) or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return in_shards(f"{_SHARD_COLUMN}{shards}", shards)
 
 
 def by_month(day: Column, sort_by: tuple[str, ...] = ()) -> Partitioning:
@@ -180,16 +222,32 @@ def by_batch() -> Partitioning:
     return Partitioning("batch", F.col("batch_id"), gather=False)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal none of `keys` in all its columns. Null equals null."""
+    unwanted = keys.select(*[F.col(name).alias(f"_{name}") for name in keys.columns]).distinct()
+    return rows.join(unwanted, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns], "left_anti")
+
+
 class PartitionedTable(CatalogTable):
     """A table that is changed by rewriting only the partitions concerned.
 
-    Their new rows go to a new folder, and one catalog update per partition then points it there. Whenever a
-    writer stops, every partition shows all its old rows or all its new ones, and the rows of one key share a
-    partition. Every operation but `append` can be repeated after a failure with the same result.
+    A rewrite takes effect whole or not at all. Its commit is refused if another writer has meanwhile changed a
+    partition that it read, and it then starts over from that writer's rows. Every refusal means that someone
+    else has landed, so by default it goes on until it lands too; with `attempts` it raises
+    `ConcurrentWriteError` after that many. Every operation but `append` can be repeated with the same result.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str, columns: str, partitioning: Partitioning) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        root: str,
+        columns: str,
+        partitioning: Partitioning,
+        attempts: int | None = None,
+    ) -> None:
         self.partitioning = partitioning
+        self.attempts = attempts
         super().__init__(spark, name, root, columns)
 
     def _create(self, columns: str) -> None:
@@ -200,97 +258,181 @@ class PartitionedTable(CatalogTable):
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, {column} int) USING parquet"
             f" PARTITIONED BY ({column}) LOCATION {_literal(self.location)}"
         )
-        self._point_at(_by_number(stored))
+        if stored:
+            self._point_at(_by_number(stored) | self._loaded(self._commits.state()))
 
     def _check(self) -> None:
         self._expect_columns([*self.columns, self.partitioning.column])
 
-    def _partition(self, number: int) -> str:
-        return f"PARTITION ({self.partitioning.column} = {number})"
-
-    def _point_at(self, folders: Mapping[int, str]) -> None:
-        present = self.partitions() if folders else set()
-        if added := [f"{self._partition(n)} LOCATION {_literal(folders[n])}" for n in folders.keys() - present]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
-        for number in sorted(present & folders.keys()):
-            self._switch(number, folders[number])
-
-    def _switch(self, number: int, folder: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} {self._partition(number)} SET LOCATION {_literal(folder)}")
+    def _loaded(self, state: State) -> dict[int, str]:
+        """The folder of each partition that has been rewritten. The others are where the catalog put them."""
+        loads, column = state.get("loads", {}), self.partitioning.column
+        return {int(number): f"{self.location}/{load}/{column}={number}" for number, load in loads.items()}
+
+    def _show(self, state: State) -> None:
+        appended = files.matching(self.spark, f"{self.location}/*=*") if state.get("appends") else []
+        self._point_at(self._loaded(state), _by_number(appended))
+
+    def _point_at(self, folders: Mapping[int, str], if_absent: Mapping[int, str] | None = None) -> None:
+        present = catalog.partition_folders(self.spark, self.name)
+        wanted = {**(if_absent or {}), **present, **folders}
+        changed = {number: folder for number, folder in wanted.items() if present.get(number) != folder}
+        # Beside partitions that change, new ones start out empty, and all get their rows in the same step.
+        switching = changed.keys() & present.keys()
+        if added := changed.keys() - switching:
+            places = {number: "" if switching else f"LOCATION {_literal(changed[number])}" for number in added}
+            listed = [f"PARTITION ({self.partitioning.column} = {number}) {place}" for number, place in places.items()]
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(listed)}")
+        if switching:
+            catalog.switch_partitions(self.spark, self.name, changed)
+        self.spark.catalog.refreshTable(self.name)
 
     def partitions(self) -> set[int]:
-        return set(_by_number([row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]))
+        self.catch_up()
+        return set(catalog.partition_folders(self.spark, self.name))
 
     def superseded(self) -> list[str]:
-        """The partition folders that newer ones have replaced, for a retention policy."""
-        current = {n: files.qualified(self.spark, self._current_folder(self._partition(n))) for n in self.partitions()}
+        """The partition folders that counted once and no longer do, for a retention policy."""
         stored = _partition_folders(self.spark, self.location)
-        place = {folder: index for index, folder in enumerate(stored)}
-        return [f for f in stored if place[f] < place.get(current.get(int(f.rpartition("=")[2])), 0)]
+        current = self._folders(self.catch_up())
+        return [folder for folder in stored if current.get(int(folder.rpartition("=")[2]), folder) != folder]
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` belong in: at most the number of shards or periods."""
         return {row[0] for row in rows.select(self.partitioning.value).distinct().collect()}
 
     def read_partitions(self, partitions: Collection[int]) -> DataFrame:
-        wanted = F.col(self.partitioning.column).isin(sorted(partitions))
-        return self.spark.table(self.name).where(wanted).select(*self.columns)
+        """The rows that some partitions have now. Later writes don't change the result."""
+        return self._stored(self.catch_up(), partitions)
+
+    def _folders(self, state: State) -> dict[int, str]:
+        return catalog.partition_folders(self.spark, self.name) | self._loaded(state)
 
-    def read_with_files(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows of some or all partitions, each with the path of its file in the column `name`."""
-        rows = self.spark.table(self.name).select("*", F.col("_metadata.file_path").alias(name))
-        wanted = F.lit(True) if partitions is None else F.col(self.partitioning.column).isin(sorted(partitions))
-        return rows.where(wanted).drop(self.partitioning.column)
+    def _stored(self, state: State, partitions: Collection[int]) -> DataFrame:
+        folders = [folder for number, folder in self._folders(state).items() if number in partitions]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def append(self, rows: DataFrame) -> None:
-        self._placed(rows).write.insertInto(self.name)
-        self.spark.catalog.refreshTable(self.name)
+        """Add files to the partitions of `rows`, which is not one step.
+
+        If a rewrite overlaps with this, whichever ends last raises `ConcurrentWriteError`. An append is not
+        repeated then, because some of its rows may have stayed.
+        """
+        seen = self.catch_up()
+        self._placed(rows, self.partitioning).write.insertInto(self.name)
+
+        def counted(state: State) -> State:
+            if state.get("loads") != seen.get("loads"):
+                raise ConcurrentWriteError(f"{self.name} was rewritten during an append, which may have lost rows")
+            return {"appends": state.get("appends", 0) + 1}
+
+        self._commits.commit(counted)
+        self.catch_up()
 
     def overwrite_partitions(self, rows: DataFrame, also: Collection[int] = ()) -> None:
-        """Make `rows` the only content of the partitions that they belong in. Others among `also` are emptied."""
-        column, load = self.partitioning.column, f"{self.location}/load_{unique_name()}"
-        self._placed(rows).write.partitionBy(column).parquet(load)
-        for number in also:
-            files.make_folder(self.spark, f"{load}/{column}={number}")
-        files.touch(self.spark, f"{load}/{_COMPLETE}")
-        self._point_at(_by_number(files.matching(self.spark, f"{load}/*=*")))
+        """Make `rows` the only content of the partitions that they belong in. Others among `also` are emptied.
+
+        Rows that derive from this table's own go through `rewrite` instead.
+        """
+        self._until_landed(lambda seen: self._land(seen, self._stage(seen, rows, also), ()))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, concerned: Transform, change: Transform) -> None:
+        """Replace the partitions of `concerned(all rows)` by `change(their rows)`, which keeps within them."""
+
+        def attempt(seen: State) -> None:
+            if touched := self.partitions_of(concerned(self.read())):
+                self._land(seen, self._stage(seen, change(self._stored(seen, touched)), touched), touched)
+
+        self._until_landed(attempt)
+
+    def merge(self, rows: DataFrame, combine: Transform) -> None:
         """Rewrite the partitions of `rows` as `combine(stored rows + rows)`, which moves no key to another one."""
         with cached(rows):
-            if touched := self.partitions_of(rows):
-                self.overwrite_partitions(combine(self.read_partitions(touched).unionByName(rows)), touched)
+            self.rewrite(lambda _: rows, lambda stored: combine(stored.unionByName(rows)))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put `rows` in place of all stored rows with the same key in their partitions. Null equals null."""
         with cached(rows):
-            if touched := self.partitions_of(rows):
-                self.overwrite_partitions(self._without(touched, rows.select(*key)).unionByName(rows))
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put `rows` in place of all stored rows of `keys`; a key without new rows is cleared."""
-        if touched := self.partitions_of(keys):
-            self.overwrite_partitions(self._without(touched, keys).unionByName(rows), touched)
+            self.rewrite(lambda _: rows, lambda stored: without_keys(stored, rows.select(*key)).unionByName(rows))
 
     def remove(self, condition: Column) -> None:
         """Take out the rows for which `condition` is true."""
-        if touched := self.partitions_of(self.read().where(condition)):
-            kept = self.read_partitions(touched).where(~F.coalesce(condition, F.lit(False)))
-            self.overwrite_partitions(kept, touched)
-
-    def _without(self, partitions: Collection[int], keys: DataFrame) -> DataFrame:
-        unwanted = keys.select(*[F.col(name).alias(f"_{name}") for name in keys.columns]).distinct()
-        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
-        return self.read_partitions(partitions).join(unwanted, same_key, "left_anti")
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        column = self.partitioning.column
-        placed = rows.select(*self.columns, self.partitioning.value.cast("int").alias(column))
+        stays = ~F.coalesce(condition, F.lit(False))
+        self.rewrite(lambda rows: rows.where(condition), lambda stored: stored.where(stays))
+
+    def move_out(
+        self, archive: PartitionedTable, concerned: Transform, divide: Callable[[DataFrame], Sequence[DataFrame]]
+    ) -> None:
+        """A `rewrite` in which `divide` gives the rows that stay and those that go to `archive`.
+
+        The move is first noted as begun. Its rows reach the archive next, named after it in the column `move`, and
+        the commit that takes them out of this table ends it. One that is found begun is given up: its rows are
+        still here, so they are taken out of the archive. No row is lost or doubled, whatever was written between.
+        """
+
+        def begin(state: State) -> State:
+            return {"move": unique_name(), "given_up": [*state.get("given_up", []), *filter(None, [state.get("move")])]}
+
+        def attempt(_: State) -> None:
+            seen = self._commits.commit(begin)
+            if seen["given_up"]:
+                archive.remove(F.col("move").isin(seen["given_up"]))
+            if not (touched := self.partitions_of(concerned(self.read()))):
+                self._commits.commit(lambda state: {"move": None} if state["move"] == seen["move"] else {})
+                return
+            staying, leaving = divide(self._stored(seen, touched))
+            archive.append(leaving.withColumn("move", F.lit(seen["move"])))
+            self._land(seen, self._stage(seen, staying, touched), touched, move=None)
+
+        self._until_landed(attempt)
+
+    def _until_landed(self, attempt: Callable[[State], None]) -> None:
+        for number in itertools.count(1):
+            try:
+                return attempt(self.catch_up())
+            except ConcurrentWriteError as conflict:
+                if number == self.attempts:
+                    raise
+                log.warning("%s; starting over", conflict)
+
+    def _stage(self, seen: State, rows: DataFrame, partitions: Collection[int]) -> str:
+        """Prepare a load that follows on `seen`, and return its folder."""
+        return self._write(rows, partitions, self.partitioning)
+
+    def _write(self, rows: DataFrame, partitions: Collection[int], partitioning: Partitioning) -> str:
+        load = files.own_folder(f"{self.location}/load_")
+        self._placed(rows, partitioning).write.partitionBy(partitioning.column).parquet(load)
+        for number in partitions:
+            files.make_folder(self.spark, f"{load}/{partitioning.column}={number}")
+        return load
+
+    def _land(self, seen: State, load: str, read: Collection[int], **changes: object) -> None:
+        """Commit a load with `changes` to the state, unless these or the partitions `read` differ from `seen`."""
+        written = _by_number(files.matching(self.spark, f"{load}/*=*"))
+
+        def basis(state: State) -> list:
+            loads = state.get("loads", {})
+            return [*map(state.get, ["appends", "shards", *changes]), *(loads.get(str(number)) for number in read)]
+
+        def with_load(state: State) -> State:
+            if basis(state) != basis(seen):
+                files.remove_own(self.spark, load)
+                raise ConcurrentWriteError(f"Another writer changed {self.name} during this load")
+            loads = dict.fromkeys(map(str, written), load.rpartition("/")[2])
+            return {"loads": state.get("loads", {}) | loads, **changes}
+
+        self._commits.commit(with_load)
+        files.touch(self.spark, f"{load}/{_COMPLETE}")
+        self.catch_up()
+
+    def _placed(self, rows: DataFrame, partitioning: Partitioning) -> DataFrame:
+        column = partitioning.column
+        placed = rows.select(*self.columns, partitioning.value.cast("int").alias(column))
         placed = placed.to(self.spark.table(self.name).schema)
-        if self.partitioning.gather:
+        if partitioning.gather:
             # Rebalancing merges small partitions and splits large ones, so none is tied to one task.
-            placed = placed.hint("rebalance", column).sortWithinPartitions(column, *self.partitioning.sort_by)
-        return placed
+            placed = placed.hint("rebalance", column)
+        return placed.sortWithinPartitions(column, *partitioning.sort_by) if partitioning.sort_by else placed
 
 
 @dataclass(frozen=True)
@@ -316,6 +458,9 @@ class VersionedTable:
 
     def compact(self) -> None:
         """Rewrite the partitions that hold a superseded version."""
-        counted = greatest_per_key(self.stored.read(), self.key, self.order, F.count("*").alias("_versions"))
-        if touched := self.stored.partitions_of(counted.where(F.col("_versions") > 1)):
-            self.stored.overwrite_partitions(self.newest(self.stored.read_partitions(touched)))
+
+        def repeated(versions: DataFrame) -> DataFrame:
+            counted = greatest_per_key(versions, self.key, self.order, F.count("*").alias("_versions"))
+            return counted.where(F.col("_versions") > 1)
+
+        self.stored.rewrite(repeated, self.newest)

@@ -7,8 +7,10 @@ reach mounted folders, HDFS, S3 and Google Cloud Storage.
 
 from __future__ import annotations
 
+import errno
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,10 +20,13 @@ from pyspark.sql import functions as F
 from tickloom.scratch import checkpoint
 from tickloom.sources import files
 
-_ENTRIES = "object_key string, modified_at timestamp, is_folder boolean"
+_ENTRIES = "object_key string, modified_at timestamp, size_bytes bigint"
+_ENTRIES_PER_BATCH = 10_000
+# No listing gives a key with a NUL or with an empty, `.` or `..` part, and such a key could lead out of the root.
+_NO_PATH = r"\x00|(?:\A|/)(?:/|\.\.?(?:/|\z))"
 
 
-def _open(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+def open_bucket(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a Hadoop path, and the path within it."""
     scheme, _, rest = files.qualified(spark, root).partition(":")
     if scheme == "file":
@@ -33,21 +38,41 @@ def _open(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}:{rest}")
 
 
-def scan_bucket(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under `root` as (object_key, modified_at, content), with keys relative to it.
+def _look_at(file_system: fs.FileSystem, path: str) -> list[fs.FileInfo]:
+    """What a path that ends in a slash holds, or the file that any other path names; nothing if there is none."""
+    try:
+        if path.endswith("/"):
+            return file_system.get_file_info(fs.FileSelector(path.rstrip("/")))
+        return [entry for entry in file_system.get_file_info([path]) if entry.is_file]
+    except OSError as failure:
+        if isinstance(failure, (FileNotFoundError, NotADirectoryError)) or failure.errno == errno.ENAMETOOLONG:
+            return []
+        raise
 
-    Each level of folders is shared out among the tasks. Contents are read only by queries that use them.
+
+def scan_bucket(spark: SparkSession, root: str, prefixes: DataFrame | None = None) -> DataFrame:
+    """The files under `root` as (object_key, modified_at, size_bytes, content), with keys relative to it.
+
+    `prefixes` has one column of folders, each ending in a slash, and of keys of single files. Only those are then
+    looked at, and the root itself is never listed. A prefix that leads nowhere gives no rows.
+
+    Each level of folders is shared out among the tasks. Sizes come with the listing; a file is opened only by a
+    query that uses its content.
     """
-    file_system, base = _open(spark, root)
+    file_system, base = open_bucket(spark, root)
+    if not files.exists(spark, root):
+        raise FileNotFoundError(f"There is no bucket at {root}")
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (key for batch in batches for key in batch["object_key"].to_pylist()):
-            found = file_system.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = (key for batch in batches for key in batch["object_key"].to_pylist())
+        entries = (entry for key in keys for entry in _look_at(file_system, f"{base}/{key}"))
+        for found in batched(entries, _ENTRIES_PER_BATCH):
+            names = [entry.path[len(base) + 1 :] + "/" * (entry.type == fs.FileType.Directory) for entry in found]
             yield pa.record_batch(
                 {
-                    "object_key": pa.array([entry.path[len(base) + 1 :] for entry in found], pa.string()),
+                    "object_key": pa.array(names, pa.string()),
                     "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
-                    "is_folder": pa.array([entry.type == fs.FileType.Directory for entry in found], pa.bool_()),
+                    "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
                 }
             )
 
@@ -58,11 +83,14 @@ def scan_bucket(spark: SparkSession, root: str) -> DataFrame:
 
         return pa.array(map(content, keys.to_pylist()), pa.binary(), size=len(keys))
 
-    tasks = spark.sparkContext.defaultParallelism
-    levels, folders = [], spark.range(1).select(F.lit("").alias("object_key"))
-    while not folders.isEmpty():
-        levels.append(checkpoint(folders.repartition(tasks).mapInArrow(list_folders, _ENTRIES)))
-        folders = levels[-1].where("is_folder").select("object_key")
-    listed = reduce(lambda upper, lower: upper.union(lower), levels).where(~F.col("is_folder"))
-    content = F.arrow_udf(read, "binary")("object_key").cast("string")
-    return listed.select("object_key", "modified_at", content.alias("content"))
+    key, tasks = F.col("object_key"), spark.sparkContext.defaultParallelism
+    wanted = (spark.range(1).select(F.lit("")) if prefixes is None else prefixes).toDF("object_key")
+    levels, pending = [], wanted.where(~key.rlike(_NO_PATH))
+    while not levels or not pending.isEmpty():
+        levels.append(checkpoint(pending.repartition(tasks, key).distinct().mapInArrow(look, _ENTRIES)))
+        pending = levels[-1].where(key.endswith("/")).select(key)
+    listed = reduce(DataFrame.union, levels).where(~key.endswith("/"))
+    if prefixes is not None:
+        # One prefix may lie within another.
+        listed = listed.repartition(tasks, key).distinct()
+    return listed.withColumn("content", F.arrow_udf(read, "binary")(key).cast("string"))

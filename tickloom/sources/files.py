@@ -1,13 +1,21 @@
-"""Looking at files on any Hadoop file system."""
+"""Single files and folders on any Hadoop file system."""
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+import os
+import uuid
+from contextlib import AbstractContextManager, closing
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from tickloom.scratch import unique_name
 from tickloom.session import temporary_settings
 
+# The folders that this process has named. They are the only ones that it will remove.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,6 +50,75 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small file."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def _link_once(path: Path, text: str) -> bool:
+    # Renaming would replace a file on a mounted file system, where linking refuses.
+    draft = path.with_name(f".{uuid.uuid4().hex}")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_text(text, "utf-8")
+    try:
+        os.link(draft, path)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a file appear with all its text, unless there is one. Of any number of callers, one gets True.
+
+    That holds on mounted folders, on file systems such as HDFS that won't rename onto a file, and on S3 stores
+    with conditional writes.
+    """
+    file_system, target = _locate(spark, path)
+    address = file_system.makeQualified(target).toUri()
+    if address.getScheme() == "file":
+        return _link_once(Path(address.getPath()), text)
+    if address.getScheme() == "s3a":
+        try:
+            unless_present = file_system.createFile(target).must("fs.option.create.conditional.overwrite", True)
+            with closing(unless_present.build()) as stream:
+                stream.write(text.encode())
+        except Py4JJavaError:
+            if not file_system.exists(target):
+                raise
+            return False
+        return True
+    draft = target.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.rename(draft, target):
+        return True
+    file_system.delete(draft, False)
+    if not file_system.exists(target):
+        raise OSError(f"Could not create {path}")
+    return False
+
+
+def own_folder(prefix: str) -> str:
+    """A path that starts with `prefix` and was never used. Only such a path can be given to `remove_own`."""
+    folder = prefix + unique_name()
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this process got it from `own_folder`, and say whether that was so."""
+    if folder not in _own_folders:
+        return False
+    file_system, hadoop_path = _locate(spark, folder)
+    file_system.delete(hadoop_path, True)
+    _own_folders.discard(folder)
+    return True
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Let each listing task take many folders; by default Spark starts one task per folder."""
     tasks = 2 * spark.sparkContext.defaultParallelism

@@ -76,6 +76,5 @@ class LiveWarehouse(StreamingTable):
         return self._current(self.bars.read()).drop("batch_id")
 
     def compact(self) -> None:
-        if stale := self.bars.partitions_of(self._current(self.bars.read(), "left_anti")):
-            self.bars.overwrite_partitions(self._current(self.bars.read_partitions(stale)), stale)
+        self.bars.rewrite(lambda bars: self._current(bars, "left_anti"), self._current)
         self.winners.compact()
