@@ -9,13 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
-from tickloom.llm.boosting import fit_trees
+from tickloom.llm.boosting import LEVELS, fit_trees
 from tickloom.llm.pii import fit_pii_model
 from tickloom.llm.pii_examples import made_up_example, made_up_examples
-from tickloom.llm.pii_spans import KINDS, WORTH_SEARCHING, candidate_spans, passes_luhn, proven_spans
+from tickloom.llm.pii_spans import KINDS, WORTH_SEARCHING, candidate_spans, passes_luhn, proven_spans, span_features
 
 FRAGMENTS = [*"@.-_+ ()09aé:", "a@b.c", "255.", "256", "1.2.3", "4111 1111 1111 1111", "+1 555", "0000"]
-FRAGMENTS += [" at ", " dot "]
+FRAGMENTS += [" at ", " dot ", "%@×.×", "÷", "²", "٣", "::", "DE00 AB12 3456"]
 fragment_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 
 
@@ -68,6 +68,45 @@ def test_precision_and_recall_on_unseen_examples(model):
     assert np.mean([span in true for span, probability in found.items() if probability]) >= 0.93
 
 
+@settings(max_examples=600, deadline=None, database=None)
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=14).map("".join))
+def test_any_text_can_be_searched_and_keeps_its_proven_spans(model, text):
+    (found,) = model.search([text])
+    assert [span for span, probability in found if probability is None] == plainly_matched(text)
+    assert all(0 <= span.start < span.end <= len(text) for span, _ in found)
+
+
+def test_the_search_equals_scoring_each_candidate_alone(model):
+    def probability(features):
+        margin = 0
+        for used, splits, leaves in zip(model.trees.features, model.trees.splits, model.trees.leaves):
+            node = 0
+            while node < len(used):
+                node = 2 * node + 1 + (min(features[used[node]], LEVELS - 1) > splits[node])
+            margin += leaves[node - len(used)]
+        return 1 / (1 + np.exp(-margin))
+
+    texts = [made_up_example(number, seed=2)["text"] for number in range(100)]
+    for text, found in zip(texts, model.search(texts)):
+        proven, chosen = plainly_matched(text), []
+        for doubt, span in sorted((-probability(span_features(text, span)), span) for span in candidate_spans(text)):
+            adds = any(all(not start <= i < end for start, _, end in proven) for i in range(span.start, span.end))
+            is_free = all(other.end <= span.start or span.end <= other.start for other in chosen)
+            chosen += [span] * bool(adds and is_free and -doubt >= model.thresholds[span.kind])
+        assert [span for span, _ in found] == sorted(proven + chosen)
+
+
+def test_numbers_in_many_groups_and_long_mailboxes_are_proposed_whole():
+    for kind, text in {"phone": " ".join("5550102345"), "email": "é" * 90 + " at example dot org"}.items():
+        assert (0, KINDS.index(kind), len(text)) in candidate_spans(text)
+
+
+def test_look_alikes_that_training_never_saw_stay(spark, model):
+    texts = ["Published at www.example.com in May", "docs at docs.python.org", "lodash@4.17.21", "look at setup.py"]
+    texts += ["hosted at eu-west.example.co.uk", "uses: checkout@v4.1", "sold 300 @ 12.75", "thrown at java.util.Map"]
+    assert sorted(documents(spark, texts).select("doc_id", model.redacted("text")).collect()) == list(enumerate(texts))
+
+
 def test_redaction(spark, model):
     cases = {
         "😀 Write to jo.doe@example.org, or call +1 (555) 010-2345.": "😀 Write to [EMAIL], or call [PHONE].",

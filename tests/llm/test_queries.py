@@ -35,7 +35,8 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "job", [queries.line_token_counts, queries.url_verdicts, queries.best_matches, queries.embedding_duplicates]
-    + [queries.quality_scores, queries.language_model_scores],
+    + [queries.quality_scores, queries.language_model_scores, queries.personal_data, queries.source_mix]
+    + [queries.text_duplicates, queries.packed_pieces],
 )
 def test_empty_tables_give_empty_results(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

@@ -7,6 +7,7 @@ per kind, calibrated on examples that the trees never saw, selects among them. T
 from __future__ import annotations
 
 import itertools
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,15 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import matrix_of
 from tickloom.llm.boosting import BoostedTrees, fit_trees
 from tickloom.llm.frames import in_fold, text_of
-from tickloom.llm.pii_spans import KINDS, WORTH_SEARCHING, Span, candidate_spans, proven_spans, span_features
+from tickloom.llm.pii_spans import (
+    KINDS,
+    WORTH_SEARCHING,
+    Span,
+    candidate_spans,
+    names_a_version,
+    proven_spans,
+    span_features,
+)
 from tickloom.scratch import materialize
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, proven: boolean, probability: double>>"
@@ -89,7 +98,8 @@ class PiiModel:
     def spans(self, text: str | Column) -> Column:
         """All spans of a whole text, by start and then kind: kind, start, end, proven and probability.
 
-        Positions are code points, the end exclusive. A null or empty text has no spans.
+        Positions are code points, the end exclusive. A null or empty text has no spans. As an expression on one
+        column it treats repeated rows alike, gives no rows for an empty table and touches no other column.
         """
 
         def find(texts: pa.Array) -> pa.Array:
@@ -102,13 +112,16 @@ class PiiModel:
         return F.arrow_udf(find, _SPANS)(text_of(text))
 
     def redacted(self, text: str | Column) -> Column:
-        """The text with a mark such as [EMAIL] in place of each span. Without spans it is unchanged, also if null."""
+        """The text with a mark such as [EMAIL] in place of each span. Without spans it is unchanged, also if null.
+
+        A package at a version, like `name@1.2.3`, stays: `spans` reports it by the rule, but no domain ends in digits.
+        """
 
         def redact(texts: pa.Array) -> pa.Array:
             changed = [None] * len(texts)
             for row, searched, spans in self._search_batch(texts):
-                if spans:
-                    changed[row] = _redact(searched, [span for span, _ in spans])
+                if personal := [span for span, _ in spans if not names_a_version(searched, span)]:
+                    changed[row] = _redact(searched, personal)
             return pa.array(changed, pa.string())
 
         return F.coalesce(F.arrow_udf(redact, "string")(text_of(text)), text)
@@ -120,10 +133,12 @@ def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         rows = []
         for text, spans, held_out in zip(*batch.to_pydict().values()):
             true = {(span["kind"], span["start"], span["end"]) for span in spans or () if span}
+            checksum = zlib.crc32(text.encode())
             for span in candidate_spans(text):
                 features = list(map(int, span_features(text, span)))
-                rows.append((held_out, span.kind, features, (KINDS[span.kind], span.start, span.end) in true))
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(columns)))
+                lot = zlib.crc32(repr(span).encode(), checksum)
+                rows.append((held_out, span.kind, features, (KINDS[span.kind], span.start, span.end) in true, lot))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(columns | {"lot": pa.int64()})))
 
 
 def _calibrate(held_out: DataFrame, trees: BoostedTrees, recall_weight: float) -> tuple[float, ...]:
@@ -149,10 +164,10 @@ def fit_pii_model(examples: DataFrame, *, sample_rows: int = 20_000, recall_weig
     recall counting `recall_weight` times as much as precision. Without any candidate, only the rules apply.
     """
     texts = examples.select(text_of("text").alias("text"), "spans", in_fold("text", 4, 0).alias("held_out"))
-    schema = "held_out boolean, kind int, features array<int>, label boolean"
+    schema = "held_out boolean, kind int, features array<int>, label boolean, lot bigint"
     candidates = materialize(texts.mapInArrow(_labelled_candidates, schema))
-    training = candidates.where(~F.col("held_out")).select("features", "label")
-    sample = training.orderBy(F.xxhash64("features", "label")).limit(sample_rows).toArrow()
+    training = candidates.where(~F.col("held_out")).select("features", "label", "lot")
+    sample = training.orderBy(F.xxhash64("features", "label", "lot")).limit(sample_rows).toArrow()
     if not len(sample):
         return PiiModel(BoostedTrees(*np.zeros((3, 0, 0))), (float("inf"),) * len(KINDS))
     trees = fit_trees(matrix_of(sample["features"].combine_chunks()), sample["label"].to_numpy())

@@ -1,20 +1,19 @@
 """Labelled sentences for the personal-data model, for corpora that come without labelled spans.
 
 Every value is made up from random digits and letters. Personal values and harmless look-alikes are set into
-filler words, with and without a word that announces them, and sometimes right next to each other.
+ordinary text, with and without a word that announces them, and sometimes right next to each other.
 """
 
 from __future__ import annotations
 
 import random
 import string
-from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.llm.pii_spans import CUES, OTHER_CUES, iban_remainder, passes_luhn
-from tickloom.scratch import materialize
+from tickloom.llm.pii_spans import CUES, OTHER_CUES, iban_remainder, passes_luhn, proven_spans
+from tickloom.llm.planting import Filler, labelled_texts, passages_of
 
 # In a format, # is a digit, N a digit from 2 to 9, w a word, h a hexadecimal digit and U a capital letter.
 _PERSONAL = {
@@ -41,17 +40,14 @@ _HARMLESS = (
     "19##-20##", "19## 19## 20## 20##", "N# N# # N## N# N#", "hhhhhhhh-hhhh-hhhh-hhhh-hhhhhhhhhhhh", f'"{"h" * 40}"',
     "1#:3#:0#", "w at w.com", "w at w.Uw", "w::w", "UU##UU######UUU", "N###-#####", "N#.###.###", "N#.####, -N#.####",
     "1##.N#.#.N#", "w_#########", "/w/N#######/", "N## ### ###", "N##-####", "N.## N.## N.## N.##",
-    "#### #### #### ####",
+    "#### #### #### ####", "w at www.w.org", "Uw at w.w.net", "w at w.w.io/w", "w at w-w.de", "w@N.#.##", "w-w@N.#",
+    "w@vN.#.#-w", "## @ N.##", "w at N.##", "w at w.w.w.w",
 )
 
 
-def _word(draw: random.Random) -> str:
-    return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 8)))
-
-
-def _fill(form: str, draw: random.Random) -> str:
+def _fill(form: str, draw: random.Random, filler: Filler) -> str:
     choices = {"#": string.digits, "N": string.digits[2:], "h": string.hexdigits[:16], "U": string.ascii_uppercase}
-    return "".join(_word(draw) if mark == "w" else draw.choice(choices.get(mark, mark)) for mark in form)
+    return "".join(filler.word(draw) if mark == "w" else draw.choice(choices.get(mark, mark)) for mark in form)
 
 
 def _with_check_digits(kind: str, value: str) -> str:
@@ -63,23 +59,23 @@ def _with_check_digits(kind: str, value: str) -> str:
     return value
 
 
-def _value(draw: random.Random) -> tuple[str | None, str, str]:
+def _value(draw: random.Random, filler: Filler) -> tuple[str | None, str, str]:
     """A kind, None for a harmless value; a cue or nothing; and the value."""
     if draw.random() < 0.5:
-        return None, draw.choice(OTHER_CUES) if draw.random() < 0.3 else "", _fill(draw.choice(_HARMLESS), draw)
+        return None, draw.choice(OTHER_CUES) if draw.random() < 0.3 else "", _fill(draw.choice(_HARMLESS), draw, filler)
     kind = draw.choice([*_PERSONAL, "phone", "card"])
     if kind in _ANNOUNCED and draw.random() < 0.2:
-        return kind, draw.choice(CUES[kind]), _fill(draw.choice(_ANNOUNCED[kind]), draw)
-    value = _with_check_digits(kind, _fill(draw.choice(_PERSONAL[kind]), draw))
+        return kind, draw.choice(CUES[kind]), _fill(draw.choice(_ANNOUNCED[kind]), draw, filler)
+    value = _with_check_digits(kind, _fill(draw.choice(_PERSONAL[kind]), draw, filler))
     return kind, draw.choice(CUES[kind]) if draw.random() < 0.4 else "", value
 
 
-def made_up_example(number: int, seed: int = 0) -> dict:
+def made_up_example(number: int, seed: int = 0, filler: Filler = Filler()) -> dict:
     """A text and the (kind, start, end) of the personal values in it."""
     draw, text, spans = random.Random(f"{seed}/{number}"), "", []
     for _ in range(draw.randint(1, 3)):
-        kind, cue, value = _value(draw)
-        text += "".join(f"{_word(draw)} " for _ in range(draw.choice([0, 2, 4, 6, 8])))
+        kind, cue, value = _value(draw, filler)
+        text += filler.phrase(draw)
         if cue:
             text += draw.choice([cue, cue.capitalize()]) + draw.choice([" ", ": ", " is ", " number ", " me on "])
         if kind:
@@ -88,14 +84,9 @@ def made_up_example(number: int, seed: int = 0) -> dict:
     return {"text": text, "spans": spans}
 
 
-def made_up_examples(spark: SparkSession, count: int = 12_000, seed: int = 0) -> DataFrame:
-    """`count` rows of `made_up_example`."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-        columns = pa.schema([("text", pa.string()), ("spans", pa.list_(span))])
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([made_up_example(n, seed) for n in batch["id"].to_pylist()], columns)
-
-    schema = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
-    return materialize(spark.range(count).mapInArrow(write, schema))
+def made_up_examples(
+    spark: SparkSession, count: int = 12_000, seed: int = 0, corpus: DataFrame | None = None
+) -> DataFrame:
+    """`count` rows of `made_up_example`, set into passages of the `text` of `corpus` in which no rule matches."""
+    passages = [] if corpus is None else [passage for passage in passages_of(corpus) if not proven_spans(passage)]
+    return labelled_texts(spark, count, partial(made_up_example, seed=seed, filler=Filler(passages)))

@@ -29,14 +29,15 @@ _EMAIL_HERE, _EMAIL_NEXT = re.compile(_ADDRESS), re.compile(rf"(?<![A-Za-z0-9._%
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_AT_VERSION = re.compile(r"@v?[0-9]++(?:\.[0-9]++){1,2}\Z")
 
 # The second half of an address, also when it is spelled out as in "at example dot org".
-_LABEL = "[0-9A-Za-zÀ-ɏ-]+"
+_LABEL = "[0-9A-Za-zÀ-ÖØ-öø-ɏ-]+"
 _AT = r"(?:@ ?|[\[(](?:at|AT)[\])] ?| (?:at|AT) )"
 _DOT = r"(?:\.| (?:dot|DOT) | ?[\[(](?:dot|DOT)[\])] ?)"
 _DOMAIN = f"{_AT}{_LABEL}(?:{_DOT}{_LABEL})+"
 _LOOSE_DOMAIN = re.compile(_DOMAIN)
-_MAILBOX = re.compile(r"([\w.%+'-]+) ?\Z")
+_MAILBOX_BACKWARDS = re.compile(r" ?[\w.%+'-]+")
 _DIGITS = re.compile(r"[0-9]+")
 _NUMBER = re.compile(r"[0-9]++(?:[ ()./ -]{1,3}+[0-9]++)*+")
 _HEX_GROUPS = re.compile(r":[0-9A-Fa-f]{0,4}:[0-9A-Fa-f:]*+")
@@ -46,8 +47,9 @@ _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
 _DATE = re.compile(r"(?:19|20)[0-9]{2}([-/.])[01][0-9]\1[0-3][0-9]|[0-3][0-9]([-/.])[0-3][0-9]\2(?:19|20)[0-9]{2}")
 _WORD = re.compile(r"[\w-]+")
 _DIGITS_OF_KIND = {"phone": range(7, 16), "card": range(12, 20), "ssn": range(9, 10)}
-_MAX_GROUPS, _CONTEXT = 7, 40
-_COUNTED = (" ", "-", ".", "/", "(", ")", "+", ":", "[", "@", "dot")
+_MOST_DIGITS = max(lengths[-1] for lengths in _DIGITS_OF_KIND.values())
+_CONTEXT = 40
+_COUNTED = (" ", "-", ".", "/", "(", ")", "+", ":", "[", "@", "dot", " at ", "www")
 
 # Texts without a match hold neither a proven span nor a candidate. The syntax suits RE2 as well.
 WORTH_SEARCHING = rf"[0-9]|{_DOMAIN}|:[A-Fa-f]*:"
@@ -101,14 +103,20 @@ def proven_spans(text: str) -> list[Span]:
     return sorted(Span(match.start(), kind, match.end()) for kind, matches in enumerate(found) for match in matches)
 
 
+def names_a_version(text: str, span: Span) -> bool:
+    """Whether a span is a package at a version, like `name@1.2.3`, which the rule for addresses also matches."""
+    return KINDS[span.kind] == "email" and bool(_AT_VERSION.search(text, span.start, span.end))
+
+
 def _numbers(text: str) -> Iterator[Span]:
     """Every run of neighbouring digit groups that has the right number of digits for some kind."""
     for number in _NUMBER.finditer(text):
         groups = [group.span() for group in _DIGITS.finditer(text, *number.span())]
         for first, (start, _) in enumerate(groups):
             digits = 0
-            for group_start, end in groups[first : first + _MAX_GROUPS]:
-                digits += end - group_start
+            for group_start, end in groups[first : first + _MOST_DIGITS]:
+                if (digits := digits + end - group_start) > _MOST_DIGITS:
+                    break
                 for kind, lengths in _DIGITS_OF_KIND.items():
                     if digits in lengths:
                         opened = kind == "phone" and text[start - 1 : start] in ("+", "(")
@@ -118,9 +126,11 @@ def _numbers(text: str) -> Iterator[Span]:
 def candidate_spans(text: str) -> Iterator[Span]:
     """Anything that might be personal data. Candidates overlap, and most of them are not."""
     yield from _numbers(text)
+    last_at = 0
     for domain in _LOOSE_DOMAIN.finditer(text):
-        if mailbox := _MAILBOX.search(text, max(0, domain.start() - 65), domain.start()):
-            yield Span(mailbox.start(), KINDS.index("email"), domain.end())
+        if mailbox := _MAILBOX_BACKWARDS.match(text[last_at : domain.start()][::-1]):
+            yield Span(domain.start() - mailbox.end(), KINDS.index("email"), domain.end())
+        last_at = domain.start()
     for groups in _HEX_GROUPS.finditer(text):
         start = _HEX_GROUP.search(text, max(0, groups.start() - 4), groups.start()).start()
         yield Span(start, KINDS.index("ip"), groups.end())
@@ -137,7 +147,7 @@ def _is_well_formed(kind: str, value: str, digits: str) -> bool:
         case "ssn":
             return "001" <= digits[:3] < "900" and digits[:3] != "666" and digits[3:5] != "00" and digits[5:] != "0000"
         case "email":
-            ending = _WORD.findall(value)[-1]
+            ending = "".join(_WORD.findall(value)[-1:])
             return ending.isalpha() and (ending.islower() or ending.isupper()) and 2 <= len(ending) <= 4
         case "ip":
             try:

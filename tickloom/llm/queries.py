@@ -76,13 +76,15 @@ def _span_report(docs: DataFrame, spans: Column, rule_kinds: Sequence[str]) -> D
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data: counts and a digest of the proven spans, and all spans."""
     docs = read_table(spark, data_dir, "documents")
-    return _span_report(docs, fit_pii_model(made_up_examples(spark)).spans("text"), pii_spans.RULE_KINDS)
+    model = fit_pii_model(made_up_examples(spark, corpus=docs))
+    return _span_report(docs, model.spans("text"), pii_spans.RULE_KINDS)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds passwords, tokens or keys: counts and a digest of the rules' spans, and all spans."""
     docs = read_table(spark, data_dir, "documents")
-    return _span_report(docs, fit_secret_model(made_up_findings(spark, docs)).spans("text"), secret_spans.RULE_KINDS)
+    model = fit_secret_model(made_up_findings(spark, corpus=docs))
+    return _span_report(docs, model.spans("text"), secret_spans.RULE_KINDS)
 
 
 def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,7 +139,7 @@ def made_up_finding(number: int, filler: Filler, seed: int = 0) -> dict:
 
 
 def made_up_findings(
-    spark: SparkSession, corpus: DataFrame | None = None, count: int = 10_000, seed: int = 0
+    spark: SparkSession, count: int = 10_000, seed: int = 0, corpus: DataFrame | None = None
 ) -> DataFrame:
     """`count` rows of `made_up_finding`, set into passages of the `text` of `corpus` in which no rule matches."""
     passages = [] if corpus is None else [passage for passage in passages_of(corpus) if not matched_spans(passage)]
