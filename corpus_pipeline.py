@@ -3,6 +3,9 @@
 Each stage takes all that the one before it kept. Its result is written as Parquet to the cluster's shared folder
 and read back, so a lost executor never repeats more than a part of one stage. A stage that is called on its own
 leaves the session on small batches, since its texts are only read when the caller writes the result.
+
+Every stage gives no rows for an empty table. All but the last pass on extra columns unchanged, whatever their
+names. Repeated rows are judged, redacted, drawn and packed alike, except that deduplication keeps one of them.
 """
 
 from __future__ import annotations
@@ -32,9 +35,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as [EMAIL]. Other documents stay as they are; n_chars follows the text."""
+    """Replace personal data by marks such as [EMAIL]. Other texts stay as they are; any n_chars follows the text."""
     use_small_batches(spark)
-    text = fit_pii_model(made_up_examples(spark)).redacted("text")
+    text = fit_pii_model(made_up_examples(spark, corpus=docs)).redacted("text")
+    if "n_chars" not in docs.columns:
+        return docs.withColumn("text", text)
     n_chars = F.when(text.eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(F.length(text))
     return docs.withColumns({"text": text, "n_chars": n_chars})
 
