@@ -1,5 +1,8 @@
-from collections import Counter
+import math
+from bisect import bisect
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,3 +51,33 @@ def test_the_mix_repeats_whole_rows_whatever_their_columns(spark):
     mixed = mix_sources(docs, F.col("words"), by_name({"a": 1}))
     assert mixed.columns == docs.columns
     assert Counter(row[:3] + row[-1:] for row in mixed.collect()) == Counter((*row, "mine") for row in rows[:4] * 2)
+
+
+def test_each_stratum_gives_its_lowest_ranks_and_as_many_whatever_the_seed(spark):
+    sizes = np.random.default_rng(0).lognormal(5, 1.2, 600).astype(int).tolist()
+    docs = spark.createDataFrame([(number, "only", size) for number, size in enumerate(sizes)], SIZED)
+    strata = defaultdict(list)
+    for number, size in enumerate(sizes):
+        strata[math.floor(8 * math.log2(size + 0.5))].append(number)
+    odds = [math.exp(number % 3) for number in range(len(sizes))]
+
+    def chances(factor, numbers):
+        return np.array([factor * odds[number] / (1 + factor * odds[number]) for number in numbers])
+
+    counts, budget, factors = {}, 0.4 * sum(sizes), np.exp(np.linspace(-20, 20, 1_000_001))
+    for stratum, own in sorted(strata.items(), reverse=True):
+        rest = [number for other, numbers in strata.items() if other <= stratum for number in numbers]
+        factor = factors[bisect(factors[:-1], budget, key=lambda tried: chances(tried, rest) @ np.take(sizes, rest))]
+        counts[stratum] = round(chances(factor, own).sum())
+        budget -= counts[stratum] * np.average(np.take(sizes, own), weights=chances(factor, own))
+
+    for seed in (0, 1):
+        mix = allocate_copies(docs, F.col("words"), by_name({"only": 1}), F.exp(docs.doc_id % 3), share=0.4, seed=seed)
+        chance = F.xxhash64(F.lit(seed), "doc_id", "size")
+        _, copies, hashes = zip(*sorted(mix.select("doc_id", "copies", chance).collect()))
+        uniform = [value % 2**64 / 2**64 for value in hashes]
+        # The last few strata may round the other way, since nothing shorter is left to make up for them.
+        for stratum, own in sorted(strata.items())[4:]:
+            ranked = sorted(own, key=lambda number: uniform[number] / (1 - uniform[number]) / odds[number])
+            assert {number for number in own if copies[number]} == set(ranked[: counts[stratum]])
+        assert np.dot(copies, sizes) == pytest.approx(0.4 * sum(sizes), rel=0.01)

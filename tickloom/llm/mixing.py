@@ -1,13 +1,17 @@
 """Mixing sources to target weights by whole copies and Pareto order sampling.
 
-The sampling is Rosén's, "On Sampling with Probability Proportional to Size" (1997). The plan is worked out on
-ids and sizes alone and has one row per source, so applying it shuffles no text unless sources are very many.
+The sampling is Rosén's, "On Sampling with Probability Proportional to Size" (1997). A fixed number of documents
+would hold a very uncertain number of words, so each source is sampled in strata of nearly equal size. The plan is
+worked out on ids and sizes alone and has one row per stratum, so applying it shuffles no text unless sources are
+very many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +22,11 @@ from tickloom.scratch import materialize
 # Takes one row per source, with `source` and `source_size`, and adds a `weight` of 0 or more.
 Weights = Callable[[DataFrame], DataFrame]
 
-# Logarithms of ranks are binned this finely, which leaves at most 1/1024 of a source in one bin.
+# Logarithms of ranks are binned this finely, which leaves at most 1/1024 of a stratum in one bin.
 _BINS_PER_UNIT = 256
+_STRATA_PER_DOUBLING = 8
+# For working out the sample sizes, logarithms of inclusion odds are rounded to this fraction.
+_ODDS_STEPS = 16
 _LEAST_ODDS = 1e-12
 
 
@@ -63,30 +70,57 @@ def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFra
         per_weight, capped_before = max(per_weight, (share * total - (taken or 0)) / open_weight), capped
 
 
-def _first_beyond(rows: DataFrame, step: str, budgets: DataFrame) -> DataFrame:
-    """Per source, the first `step` whose documents no longer fit in the budget, and the `budget` left before it."""
-    words = rows.groupBy("key", step).agg(F.sum("size").alias("words"))
-    through = F.sum("words").over(Window.partitionBy("key").orderBy(step))
-    steps = words.withColumn("before", through - F.col("words")).join(budgets.select("key", "budget"), "key")
-    left = F.col("budget") - F.col("before")
-    return steps.where((left >= 0) & (left < F.col("words"))).select("key", step, left.alias("budget"))
+def _probabilities(log_odds: np.ndarray, words: np.ndarray, budget: float) -> np.ndarray:
+    """The inclusion probabilities with these odds, up to one factor, that are expected to draw `budget` words."""
+    low, high = -80.0, 80.0
+    for _ in range(40):
+        middle = (low + high) / 2
+        probabilities = 1 / (1 + np.exp(-middle - log_odds))
+        low, high = (middle, high) if probabilities @ words < budget else (low, middle)
+    return probabilities
 
 
-def _sample_borders(ranked: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Per source, the rank below which all documents are drawn, and that of the document that closes the sample.
+def _sample_sizes(cells: pa.Table) -> pa.Table:
+    """How many documents to draw from each stratum of a source, given its counts by stratum and odds.
+
+    That is the sum of the stratum's inclusion probabilities, rounded. The longest documents come first, and the
+    probabilities of the shorter ones are scaled anew to make up for each rounding.
+    """
+    cells = cells.sort_by([("stratum", "descending"), ("step", "ascending")])
+    strata, steps, documents, words = (cells[name].to_numpy() for name in ("stratum", "step", "documents", "words"))
+    starts, budget, counts = np.flatnonzero(np.diff(strata, prepend=np.inf)), cells["budget"][0].as_py(), []
+    for start, stop in zip(starts, [*starts[1:], len(cells)]):
+        chances = _probabilities(steps[start:] / _ODDS_STEPS, words[start:], budget)[: stop - start]
+        expected, shorter = chances @ documents[start:stop], words[stop:].sum()
+        mean_size = chances @ words[start:stop] / expected
+        # Round the other way where the shorter documents couldn't make up for it.
+        options = np.array([np.floor(expected), np.ceil(expected)])
+        left = budget - options * mean_size
+        best = np.lexsort((np.abs(options - expected), np.abs(left - np.clip(left, 0, shorter))))[0]
+        budget = left[best]
+        counts.append(int(options[best]))
+    return pa.table({"key": cells["key"].take(starts), "count": counts})
+
+
+def _first_beyond(rows: DataFrame, step: str, counts: DataFrame) -> DataFrame:
+    """Per stratum, the first `step` whose documents exceed the sample's `count`, and the count left before it."""
+    steps = rows.groupBy("key", step).agg(F.count("*").alias("documents"))
+    through = F.sum("documents").over(Window.partitionBy("key").orderBy(step))
+    steps = steps.withColumn("before", through - F.col("documents")).join(counts.select("key", "count"), "key")
+    left = F.col("count") - F.col("before")
+    return steps.where((left >= 0) & (left < F.col("documents"))).select("key", step, left.alias("count"))
+
+
+def _sample_borders(ranked: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per stratum, the rank below which it has its `count` of documents.
 
     The bin that holds the border is found first, so only that bin's documents are ever sorted.
     """
     binned = ranked.withColumn("bin", F.floor(F.col("rank") * _BINS_PER_UNIT))
-    bins = materialize(_first_beyond(binned, "bin", budgets))
+    bins = materialize(_first_beyond(binned, "bin", counts))
     in_bin = join_stored(binned, bins.select("key", "bin"), ["key", "bin"], "inner")
-    borders = _first_beyond(in_bin, "rank", bins)
-    borders = materialize(borders.withColumnRenamed("rank", "border"))
-    miss = F.abs(F.col("size") - F.col("budget"))
-    undrawn = join_stored(ranked, borders, ["key"], "inner").where(F.col("rank") >= F.col("border"))
-    helpful = undrawn.where(miss < F.col("budget"))
-    closing = helpful.groupBy("key").agg(F.min(F.struct(miss, "rank"))["rank"].alias("closing"))
-    return borders.join(closing, "key", "left").select("key", "border", "closing")
+    borders = counts.select("key").join(_first_beyond(in_bin, "rank", bins), "key", "left")
+    return borders.select("key", F.coalesce("rank", F.lit(float("inf"))).alias("border"))
 
 
 def allocate_copies(
@@ -104,40 +138,54 @@ def allocate_copies(
     """Add to each row its `size`, its source's `source_size` and `target`, and the `copies` that the mix takes.
 
     The sources divide `share` of the total size by weight, none beyond `max_repeats` times its own size. Every
-    document gets as many certain copies as its source fits into the target. The rest is a sample of fixed size,
-    measured like the target: documents are ranked by random odds divided by `inclusion_odds`, which need only
-    be right up to a factor per source, and drawn in that order while they fit. One more, the nearest in size to
-    what is then missing, closes the sample. So a source misses its target by at most half a document.
-
-    Chance depends only on id, size and `seed`, so reruns agree and repeated rows get the same answer. A null
-    source is a source of its own, a null or negative size is 0, and null odds or odds of 0 are drawn last.
+    document gets as many certain copies as its source fits into the target. For the rest, `inclusion_odds` are
+    scaled per source so that the expected size is what is missing. They fix how many documents each stratum gives,
+    and those are the ones with the lowest random odds divided by inclusion odds. Sizes within a stratum differ by
+    less than a tenth, which keeps a source near its target.
+
+    Chance depends only on id, size and `seed`, so reruns agree. Repeated rows tie: they are drawn together, or
+    not at all if that would exceed the count. A null source is a source of its own, a null or negative size is 0,
+    and null odds or odds of 0 are drawn last. Columns named like the four added are replaced, all others stay, and
+    an empty table gives no rows.
     """
     size = F.greatest(size.cast("bigint"), F.lit(0))
     source = F.col(source_column).cast("string")
-    key = digest_of(_spelled(source))
     odds = F.nanvl((F.lit(1) if inclusion_odds is None else inclusion_odds).cast("double"), F.lit(0.0))
     odds = F.least(F.greatest(odds, F.lit(_LEAST_ODDS)), F.lit(1 / _LEAST_ODDS))
-    inputs = {"id": F.col(id_column), "size": size, "odds": odds}
+    inputs = {"id": F.col(id_column), "source": source, "size": size, "odds": odds}
 
     def log_rank(row: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), row["id"], row["size"]), 12) + 0.5) / 2.0**52
         return F.log(uniform / (1 - uniform) / row["odds"])
 
-    measured = docs.select(key.alias("key"), source.alias("source"), *[v.alias(name) for name, v in inputs.items()])
-    ranked = materialize(measured.select("key", "source", "size", log_rank(F.struct(*inputs)).alias("rank")))
-    sources = materialize(weights(ranked.groupBy("key", "source").agg(F.sum("size").alias("source_size"))))
+    def stratum(row: Column) -> Column:
+        return F.floor(F.log2(row["size"] + 0.5) * _STRATA_PER_DOUBLING)
+
+    def key(row: Column) -> Column:
+        return digest_of(F.concat(stratum(row), _spelled(row["source"])))
+
+    row = F.struct(*inputs)
+    measured = materialize(docs.select(*[value.alias(name) for name, value in inputs.items()]))
+    step = F.round(F.log("odds") * _ODDS_STEPS)
+    ranked = measured.withColumns({"key": key(row), "stratum": stratum(row), "step": step, "rank": log_rank(row)})
+    cells = ranked.groupBy("source", "key", "stratum", "step").agg(
+        F.count("*").alias("documents"), F.sum("size").alias("words")
+    )
+    cells = materialize(cells.withColumn("name", _spelled(F.col("source"))))
+    sources = materialize(weights(cells.groupBy("name", "source").agg(F.sum("words").alias("source_size"))))
     certain = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     budget = F.greatest(F.col("target") - certain * F.col("source_size"), F.lit(0.0))
     targets = _with_targets(sources, share, max_repeats).withColumns({"certain": certain, "budget": budget})
-    borders = _sample_borders(ranked, targets.where(F.col("budget") > 0))
-    plan = materialize(targets.select("key", "source_size", "target", "certain").join(borders, "key", "left"))
+    cells = cells.join(targets.drop("source"), "name")
+    sampled = cells.where((F.col("budget") > 0) & (F.col("words") > 0)).groupBy("name")
+    borders = _sample_borders(ranked, materialize(sampled.applyInArrow(_sample_sizes, "key binary, count bigint")))
+    plan = materialize(cells.select("key", "source_size", "target", "certain").distinct().join(borders, "key", "left"))
 
     def decide(row: Column) -> dict[str, Column]:
-        drawn = (log_rank(row) < row["border"]) | (log_rank(row) == row["closing"])
-        copies = row["certain"] + F.when(drawn, 1).otherwise(0)
+        copies = row["certain"] + F.when(log_rank(row) < row["border"], 1).otherwise(0)
         return {"size": row["size"], "source_size": row["source_size"], "target": row["target"], "copies": copies}
 
-    return with_lookup(docs, key, plan, decide, **inputs)
+    return with_lookup(docs, key(F.struct(size.alias("size"), source.alias("source"))), plan, decide, **inputs)
 
 
 def mix_sources(
