@@ -25,7 +25,18 @@ def test_likelihoods_and_expected_counts_equal_a_sum_over_all_paths():
             np.add.at(counts, ([path[0], *path[:-1], *path], columns), probability / likelihoods[-1])
     flat, lengths = np.concatenate(sequences), np.array([1, 5, 3])
     assert model.log10_likelihoods(flat, lengths) == pytest.approx(np.log10(likelihoods))
-    assert model.expected_counts(flat, lengths) == pytest.approx(counts, abs=1e-5)
+    for stretch in (1, 2, 4, 5):
+        assert model.expected_counts(flat, lengths, stretch) == pytest.approx(counts, abs=1e-5)
+
+
+def test_the_counts_of_long_texts_are_the_same_for_any_stretch():
+    draw, lengths = np.random.default_rng(1), np.array([3_000, 1, 700, 256])
+    model = HiddenMarkovModel(draw.dirichlet([1] * 4), 0.96 * np.eye(4) + 0.01, draw.dirichlet([0.5] * 900, 4))
+    symbols = draw.integers(0, 900, lengths.sum())
+    whole = model.expected_counts(symbols, lengths, 3_000)
+    assert (whole[:, 0].sum(), whole[:, 1:5].sum()) == pytest.approx((4, lengths.sum() - 4), rel=1e-4)
+    for stretch in (7, 256):
+        assert model.expected_counts(symbols, lengths, stretch) == pytest.approx(whole, rel=1e-3, abs=1e-4)
 
 
 def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark):

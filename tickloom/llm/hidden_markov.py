@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,18 +37,36 @@ _BANDS_PER_DOUBLING = 8
 class Training:
     """`states` hidden states emit `own_symbols` words directly and are trained for `iterations` passes.
 
-    For training only, texts are taken in consecutive stretches of `stretch` tokens, which bounds the memory of
-    the backward pass. The counts of at most `broadcast_words` words are sent to the tasks.
+    A long text's stretches of `stretch` tokens are worked on side by side, which changes no result. The counts of
+    at most `broadcast_words` words are sent to the tasks.
     """
 
     states: int = 8
     own_symbols: int = 8192
     iterations: int = 8
-    stretch: int = 256
+    stretch: int = 768
     broadcast_words: int = 1 << 19
     seed: int = 0
 
 
+class _Stretches(NamedTuple):
+    """Stretches of sequences, longest first, with a column each for what the rest of their sequence tells.
+
+    That is the `predicted` first state, and the odds of all symbols `ahead` given the state after the last.
+    """
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    is_first: np.ndarray
+    is_followed: np.ndarray
+    predicted: np.ndarray
+    ahead: np.ndarray
+
+
+def _normalised(odds: np.ndarray) -> np.ndarray:
+    return odds / odds.sum()
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """Probabilities of the first state, of the next state given one, and of each symbol given a state."""
@@ -56,13 +75,13 @@ class HiddenMarkovModel:
     transitions: np.ndarray
     emissions: np.ndarray
 
-    def _forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, precision):
+    def _forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, predicted: np.ndarray):
         """Per step, for the sequences still running: symbols, their emission odds, filtered states and scales.
 
-        The sequences must come longest first. Scaling each step to a sum of 1 prevents underflow.
+        The sequences must come longest first, each with a column of `predicted` first states, whose precision is
+        kept throughout. Scaling each step to a sum of 1 prevents underflow.
         """
-        onward, emissions = self.transitions.T.astype(precision), self.emissions.astype(precision)
-        predicted = np.repeat(self.initial.astype(precision)[:, None], len(starts), axis=1)
+        onward, emissions = self.transitions.T.astype(predicted.dtype), self.emissions.astype(predicted.dtype)
         for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
             seen = symbols[starts[:running] + step].astype(np.intp)
             likelihood = emissions.take(seen, axis=1)
@@ -72,33 +91,74 @@ class HiddenMarkovModel:
             yield seen, likelihood, states, scale
             predicted = onward @ states
 
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Per stretch, up to a factor: the odds of its symbols and of each state after it, given its first state."""
+        order, count = np.argsort(-lengths, kind="stable"), len(self.initial)
+        onward, emissions = self.transitions.T.astype(np.float32), self.emissions.astype(np.float32)
+        starts, products = starts[order], np.repeat(np.eye(count, dtype=np.float32)[:, :, None], len(order), axis=2)
+        transfers = np.empty((len(order), count, count))
+        for step, going_on in enumerate(np.searchsorted(-lengths[order], -np.arange(1, lengths.max(initial=0) + 1))):
+            running = products.shape[2]
+            likelihood = emissions.take(symbols[starts[:running] + step].astype(np.intp), axis=1)
+            products *= (likelihood / products.sum(axis=(0, 1)))[:, None]
+            products = (onward @ products.reshape(count, -1)).reshape(products.shape)
+            if going_on < running:
+                transfers[order[going_on:running]] = products[:, :, going_on:].transpose(2, 0, 1)
+                products = products[:, :, :going_on]
+        return transfers
+
+    def _stretches(self, symbols: np.ndarray, lengths: np.ndarray, stretch: int) -> _Stretches:
+        """Cut consecutive sequences, and carry the states across the cuts in both directions."""
+        parts = -(-lengths // stretch)
+        owners, places = owners_of(parts), ranges(np.zeros_like(parts), parts)
+        sizes = np.minimum(stretch, lengths[owners] - places * stretch)
+        starts, cut = offsets_of(sizes)[:-1], np.flatnonzero(parts[owners] > 1)
+        transfers = self._transfers(symbols, starts[cut], sizes[cut])
+        predicted, ahead = np.tile(self.initial, (len(sizes), 1)), np.ones((len(sizes), len(self.initial)))
+        for row, transfer in zip(cut, transfers):
+            if places[row] + 1 < parts[owners[row]]:
+                predicted[row + 1] = _normalised(transfer @ predicted[row])
+        for row, transfer in zip(cut[::-1], transfers[::-1]):
+            if places[row]:
+                ahead[row - 1] = _normalised(ahead[row] @ transfer)
+        order = np.argsort(-sizes, kind="stable")
+        columns = starts, sizes, places == 0, places + 1 < parts[owners], predicted, ahead
+        return _Stretches(*(column[order].T for column in columns))
+
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each of consecutive sequences."""
         order, totals = np.argsort(-lengths, kind="stable"), np.zeros(len(lengths))
-        for _, _, _, scale in self._forward(symbols, offsets_of(lengths)[order], lengths[order], np.float64):
+        predicted = np.repeat(self.initial[:, None], len(lengths), axis=1)
+        for _, _, _, scale in self._forward(symbols, offsets_of(lengths)[order], lengths[order], predicted):
             totals[: len(scale)] += np.log10(scale)
         return totals[np.argsort(order)]
 
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, stretch: int = Training.stretch) -> np.ndarray:
         """A row per state: how often it is expected to come first, to precede each state and to emit each symbol."""
-        order = np.argsort(-lengths, kind="stable")
-        steps = list(self._forward(symbols, offsets_of(lengths)[order], lengths[order], np.float32))
+        cut = self._stretches(symbols, lengths, stretch)
+        steps = list(self._forward(symbols, cut.starts, cut.sizes, cut.predicted.astype(np.float32, order="C")))
         transitions, moves = self.transitions.astype(np.float32), np.zeros(self.transitions.shape)
         ahead = np.zeros((len(self.initial), 0), np.float32)
         for _, likelihood, states, scale in reversed(steps):
-            going_on = ahead.shape[1]
+            going_on, ending = ahead.shape[1], slice(ahead.shape[1], len(scale))
             moves += states[:, :going_on] @ ahead.T
             backward = transitions @ ahead
+            if cut.is_followed[ending].any():
+                beyond = cut.ahead[:, ending]
+                beyond = beyond / (states[:, ending] * (transitions @ beyond)).sum(axis=0)
+                moves += (states[:, ending] * cut.is_followed[ending]) @ beyond.T
+                backward = np.hstack([backward, (transitions @ beyond).astype(np.float32)])
             # The filtered states become the smoothed ones in place.
-            states[:, :going_on] *= backward
-            likelihood[:, :going_on] *= backward
+            states[:, : backward.shape[1]] *= backward
+            likelihood[:, : backward.shape[1]] *= backward
             ahead = np.divide(likelihood, scale, out=likelihood)
         seen = np.concatenate([step[0] for step in steps])
         emitted = [
             np.bincount(seen, np.concatenate([step[2][state] for step in steps]), self.emissions.shape[1])
             for state in range(len(self.initial))
         ]
-        return np.column_stack([steps[0][2].sum(axis=1, dtype=float), moves * self.transitions, emitted])
+        first_states = steps[0][2][:, cut.is_first]
+        return np.column_stack([first_states.sum(axis=1, dtype=float), moves * self.transitions, emitted])
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, background: np.ndarray) -> HiddenMarkovModel:
@@ -192,11 +252,6 @@ def _sequences(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view("<u2"), np.diff(offsets) // 2
 
 
-def _in_stretches(lengths: np.ndarray, stretch: int) -> np.ndarray:
-    parts = -(-lengths // stretch)
-    return np.minimum(stretch, lengths[owners_of(parts)] - ranges(np.zeros_like(parts), parts) * stretch)
-
-
 def baum_welch_pass(sequences: DataFrame, model: HiddenMarkovModel, stretch: int) -> np.ndarray:
     """The `expected_counts` of all rows of `symbols`, added up within each partition and then across them."""
     shape = len(model.initial), 1 + len(model.initial) + model.emissions.shape[1]
@@ -205,7 +260,7 @@ def baum_welch_pass(sequences: DataFrame, model: HiddenMarkovModel, stretch: int
         sums = np.zeros(shape)
         for batch in sliced(batches, "symbols", _TRAINED_AT_ONCE):
             symbols, lengths = _sequences(batch["symbols"])
-            sums += model.expected_counts(symbols, _in_stretches(lengths, stretch))
+            sums += model.expected_counts(symbols, lengths, stretch)
         yield pa.record_batch({"cell": np.flatnonzero(sums), "count": sums[sums != 0]})
 
     partial = sequences.select("symbols").mapInArrow(count, "cell bigint, count double")
@@ -238,6 +293,7 @@ def score_documents(
 
     A null or blank text is just its end. Every row is scored and learned from, whatever its id, and a null
     `held_out` is false. Without training rows, base_score is 0 and the model finds all classes equally likely.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= training.own_symbols <= 2**16 - _CLASSES:
         raise ValueError(f"There can be at most {2**16 - _CLASSES} own symbols")
