@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, once_before, rows_of
 from tickloom.schemas import WAREHOUSE_BAR
-from tickloom.sinks import catalog
+from tickloom.sinks.catalog import Partitions
 from tickloom.sinks.commits import CommitLog
 from tickloom.sinks.database import DatabaseTable, embedded_database
 from tickloom.sinks.tables import SnapshotTable
@@ -109,7 +109,7 @@ def test_removing_all_rows_of_a_partition(spark, table_name, root):
     assert content(table) == [("B", None), ("C", 3.0)]
 
 
-@pytest.mark.parametrize(("owner", "step", "close"), [(CommitLog, "commit", 1.0), (catalog, "switch_partitions", 2.0)])
+@pytest.mark.parametrize(("owner", "step", "close"), [(CommitLog, "commit", 1.0), (Partitions, "switch", 2.0)])
 def test_a_stop_at_the_commit_leaves_the_whole_load_out_or_in(spark, table_name, root, monkeypatch, owner, step, close):
     symbols = [f"S{number}" for number in range(20)]
     table = Warehouse(spark, table_name, root, shards=4)

@@ -10,7 +10,7 @@ import pytest
 from tests.support import at, frame, once_before, rows_of
 from tests.test_tables import bars, content, keys
 from tickloom.plans.maintenance import monthly_warehouse
-from tickloom.sinks import catalog
+from tickloom.sinks.catalog import Partitions
 from tickloom.sinks.commits import CommitLog, ConcurrentWriteError
 from tickloom.sinks.warehouse import Warehouse
 
@@ -101,7 +101,7 @@ def test_readers_see_the_same_rows_while_the_shards_double(spark, table_name, ro
         seen.extend(rows_of(reader.select("symbol", "close")) for reader in (opened_before, spark.table(table_name)))
 
     once_before(monkeypatch, table, "_land", look)
-    once_before(monkeypatch, catalog, "switch_partitions", look)
+    once_before(monkeypatch, Partitions, "switch", look)
     assert table.grow(rows_per_shard=41) == 2 and table.grow(rows_per_shard=40) == 4
     look()
     assert seen == [rows] * 6 and table.partitions() == {0, 1, 2, 3}

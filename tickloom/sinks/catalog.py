@@ -6,36 +6,41 @@ which is what lets readers see a load of many partitions all at once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
 
-def _partitions(spark: SparkSession, name: str):
-    session = spark._jsparkSession.sessionState()
-    catalog, table = session.catalog(), session.sqlParser().parseTableIdentifier(name)
-    listed = catalog.listPartitions(table, spark._jvm.scala.Option.empty()).toIndexedSeq()
-    found = map(listed.apply, range(listed.size()))
-    return catalog, table, {int(partition.spec().values().head()): partition for partition in found}
-
-
 def _with_field(record, name: str, value):
     """A copy of a Scala case class with one field replaced."""
-    fields = range(record.productArity())
-    return record.copy(*[value if record.productElementName(i) == name else record.productElement(i) for i in fields])
+    fields = record.productElementNames().mkString(",").split(",")
+    return record.copy(*[value if field == name else record.productElement(i) for i, field in enumerate(fields)])
+
+
+class Partitions:
+    """The partitions of the table `name` by their values of `column`."""
+
+    def __init__(self, spark: SparkSession, name: str, column: str) -> None:
+        session, jvm = spark._jsparkSession.sessionState(), spark._jvm
+        self._catalog, self._table = session.catalog(), session.sqlParser().parseTableIdentifier(name)
+        self._path, self._option, self._convert = jvm.org.apache.hadoop.fs.Path, jvm.scala.Option, jvm.PythonUtils
+        self._column = column
 
+    def _get(self, number: int):
+        return self._catalog.getPartition(self._table, self._convert.toScalaMap({self._column: str(number)}))
 
-def partition_folders(spark: SparkSession, name: str) -> dict[int, str]:
-    path, (_, _, partitions) = spark._jvm.org.apache.hadoop.fs.Path, _partitions(spark, name)
-    return {number: path(partition.location()).toString() for number, partition in partitions.items()}
+    def numbers(self) -> set[int]:
+        names = self._catalog.listPartitionNames(self._table, self._option.empty()).mkString(" ")
+        return {int(name.partition("=")[2]) for name in names.split()}
 
+    def folders(self, numbers: Iterable[int]) -> dict[int, str]:
+        return {number: self._path(self._get(number).location()).toString() for number in numbers}
 
-def switch_partitions(spark: SparkSession, name: str, folders: Mapping[int, str]) -> None:
-    """Point existing partitions at other folders, all in one update of the catalog."""
-    path, option = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.scala.Option
-    catalog, table, partitions = _partitions(spark, name)
-    switched = []
-    for number, folder in folders.items():
-        storage = _with_field(partitions[number].storage(), "locationUri", option.apply(path(folder).toUri()))
-        switched.append(_with_field(partitions[number], "storage", storage))
-    catalog.alterPartitions(table, spark._jvm.PythonUtils.toSeq(switched))
+    def switch(self, folders: Mapping[int, str]) -> None:
+        """Point existing partitions at other folders, all in one update of the catalog."""
+        switched = []
+        for number, folder in folders.items():
+            partition, location = self._get(number), self._option.apply(self._path(folder).toUri())
+            storage = _with_field(partition.storage(), "locationUri", location)
+            switched.append(_with_field(partition, "storage", storage))
+        self._catalog.alterPartitions(self._table, self._convert.toSeq(switched))

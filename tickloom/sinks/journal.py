@@ -79,9 +79,7 @@ class Journal:
             entries = entries.withColumns({"write": name} | ({} if "origin" in entries.columns else {"origin": name}))
         part, stored = self._new_part(entries)
         counts = {part: 0, write.removeprefix(f"{self.root}/"): stored.count()} if write else {part: 0}
-        state = self._commits.commit(
-            lambda state: {"parts": [*state.get("parts", []), part], "recorded": state.get("recorded", {}) | counts}
-        )
+        state = self._commits.commit(lambda state: {"parts": [*state.get("parts", []), part], "recorded": counts})
         if len(state["parts"]) > self.max_parts:
             self.fold()
         return stored
@@ -95,7 +93,7 @@ class Journal:
         def folded(state: State) -> State:
             if state["parts"][: len(old)] != old:
                 raise ConcurrentWriteError("Another writer has folded the journal")
-            return {"parts": [part, *state["parts"][len(old) :]], "recorded": state["recorded"] | {part: 0}}
+            return {"parts": [part, *state["parts"][len(old) :]], "recorded": {part: 0}}
 
         with suppress(ConcurrentWriteError):
             self._commits.commit(folded)
@@ -103,6 +101,4 @@ class Journal:
     def forget(self, folders: set[str]) -> None:
         """Drop the counts of folders that are gone."""
         if folders:
-            self._commits.commit(
-                lambda state: {"recorded": {name: n for name, n in state["recorded"].items() if name not in folders}}
-            )
+            self._commits.commit(lambda _: {"recorded": dict.fromkeys(folders)})

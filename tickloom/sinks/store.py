@@ -118,7 +118,7 @@ class PriceStore:
             return rows.withColumn("symbol", symbol).drop("write", "folder")
 
         paths = [f"{self.root}/{path}" for path in paths]
-        return FileSet(self.spark, f"{self.root}/{area}", paths, "write string, folder string", name)
+        return FileSet(self.spark, f"{self.root}/{area}", paths, ("write", "folder"), name)
 
     def _listed(self, prefixes: DataFrame) -> DataFrame:
         """`scan_bucket` of the store's own files, with the `area`, `write`, `folder` and `name` in their keys."""

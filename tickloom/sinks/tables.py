@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from tickloom.functions.dates import floor_div
 from tickloom.operators.grouping import greatest_per_key
 from tickloom.scratch import unique_name
-from tickloom.sinks import catalog
+from tickloom.sinks.catalog import Partitions
 from tickloom.sinks.commits import CommitLog, ConcurrentWriteError, State
 from tickloom.sources import files
 
@@ -248,6 +248,7 @@ class PartitionedTable(CatalogTable):
     ) -> None:
         self.partitioning = partitioning
         self.attempts = attempts
+        self._partitions, self._pointed = Partitions(spark, ".".join(split_name(name)), partitioning.column), {}
         super().__init__(spark, name, root, columns)
 
     def _create(self, columns: str) -> None:
@@ -259,7 +260,7 @@ class PartitionedTable(CatalogTable):
             f" PARTITIONED BY ({column}) LOCATION {_literal(self.location)}"
         )
         if stored:
-            self._point_at(_by_number(stored) | self._loaded(self._commits.state()))
+            self._point_at(_by_number(stored) | self._loaded(self._commits.state()), {})
 
     def _check(self) -> None:
         self._expect_columns([*self.columns, self.partitioning.column])
@@ -271,25 +272,28 @@ class PartitionedTable(CatalogTable):
 
     def _show(self, state: State) -> None:
         appended = files.matching(self.spark, f"{self.location}/*=*") if state.get("appends") else []
-        self._point_at(self._loaded(state), _by_number(appended))
-
-    def _point_at(self, folders: Mapping[int, str], if_absent: Mapping[int, str] | None = None) -> None:
-        present = catalog.partition_folders(self.spark, self.name)
-        wanted = {**(if_absent or {}), **present, **folders}
-        changed = {number: folder for number, folder in wanted.items() if present.get(number) != folder}
+        loaded = self._loaded(state)
+        self._point_at(dict(loaded.items() - self._pointed.items()), _by_number(appended))
+        self._pointed = loaded
+
+    def _point_at(self, folders: Mapping[int, str], if_absent: Mapping[int, str]) -> None:
+        present = self._partitions.numbers()
+        current = self._partitions.folders(present & folders.keys())
+        changed = {number: if_absent[number] for number in if_absent.keys() - present}
+        changed |= {number: folder for number, folder in folders.items() if current.get(number) != folder}
         # Beside partitions that change, new ones start out empty, and all get their rows in the same step.
-        switching = changed.keys() & present.keys()
+        switching = changed.keys() & present
         if added := changed.keys() - switching:
             places = {number: "" if switching else f"LOCATION {_literal(changed[number])}" for number in added}
             listed = [f"PARTITION ({self.partitioning.column} = {number}) {place}" for number, place in places.items()]
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(listed)}")
         if switching:
-            catalog.switch_partitions(self.spark, self.name, changed)
+            self._partitions.switch(changed)
         self.spark.catalog.refreshTable(self.name)
 
     def partitions(self) -> set[int]:
         self.catch_up()
-        return set(catalog.partition_folders(self.spark, self.name))
+        return self._partitions.numbers()
 
     def superseded(self) -> list[str]:
         """The partition folders that counted once and no longer do, for a retention policy."""
@@ -306,7 +310,8 @@ class PartitionedTable(CatalogTable):
         return self._stored(self.catch_up(), partitions)
 
     def _folders(self, state: State) -> dict[int, str]:
-        return catalog.partition_folders(self.spark, self.name) | self._loaded(state)
+        loaded = self._loaded(state)
+        return self._partitions.folders(self._partitions.numbers() - loaded.keys()) | loaded
 
     def _stored(self, state: State, partitions: Collection[int]) -> DataFrame:
         folders = [folder for number, folder in self._folders(state).items() if number in partitions]
@@ -378,7 +383,7 @@ class PartitionedTable(CatalogTable):
             if seen["given_up"]:
                 archive.remove(F.col("move").isin(seen["given_up"]))
             if not (touched := self.partitions_of(concerned(self.read()))):
-                self._commits.commit(lambda state: {"move": None} if state["move"] == seen["move"] else {})
+                self._commits.commit(lambda state: {"move": None} if state.get("move") == seen["move"] else {})
                 return
             staying, leaving = divide(self._stored(seen, touched))
             archive.append(leaving.withColumn("move", F.lit(seen["move"])))

@@ -43,14 +43,17 @@ class FileSet:
     spark: SparkSession
     base: str
     paths: Sequence[str]
-    partitions: str
+    partitions: Sequence[str]
     name: Callable[[DataFrame], DataFrame]
 
     def read(self, reader: DataFrameReader, columns: str, *at_scan: Column) -> DataFrame:
         """The declared `columns`, the expressions `at_scan` and each row's `symbol`."""
-        reader = reader.schema(f"{columns}, {self.partitions}")
+        if not self.paths:
+            nothing = [F.lit(None).cast("string").alias(name) for name in self.partitions]
+            return self.name(reader.schema(columns).load([]).select("*", *nothing, *at_scan))
+        reader = reader.schema(", ".join([columns, *(f"{name} string" for name in self.partitions)]))
         with files.batched_listing(self.spark):
-            rows = (reader.option("basePath", self.base) if self.paths else reader).load(list(self.paths))
+            rows = reader.option("basePath", self.base).load(list(self.paths))
         return self.name(rows.select("*", *at_scan))
 
 
