@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -68,3 +69,12 @@ def test_best_matches_equal_a_matrix_product(spark, sample_dir):
         order = [i for i in np.lexsort((ids, -scores)) if ids[i] != query][:5]
         expected += [(query, rank, ids[i], scores[i]) for rank, i in enumerate(order, 1)]
     assert sorted(map(tuple, queries.best_matches(spark, sample_dir).collect())) == expected
+
+
+def test_a_huge_weight_is_an_error_only_in_a_score_that_is_returned(spark):
+    rows = [(1, [1.0, 1.0]), (2, [2.0, 0.0]), (3, [-1e30, 9.0]), (4, [0.0, 1.0]), (5, [-1.0, 0.0])]
+    table = spark.createDataFrame(rows, "id bigint, vector array<double>")
+    table = table.withColumn("terms", quantized_terms(F.col("vector"), 1))
+    assert sorted(top_k(table.where("id IN (1, 4)"), table, 1).collect()) == [(1, 1, 2, 2), (4, 1, 3, 9)]
+    with pytest.raises(Exception, match="too large"):
+        top_k(table.where("id = 5"), table, 1)

@@ -7,6 +7,7 @@ integers of either sign, so scores and ties are exact.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import column_of, offsets_of, owners_of
+from tickloom.llm.arrays import column_of, offsets_of, owners_of, runs_within
 from tickloom.llm.frames import is_finite_vector
 from tickloom.llm.linking import block_of
-from tickloom.scratch import materialize
+from tickloom.scratch import materialize, new_folder
 
 _NO_THRESHOLD = np.iinfo(np.int64).min
+_SCORE_LIMIT = 2**62
 _SEEDS_PER_RESULT = 4
+_FOUND = "query_id bigint, id bigint, score bigint"
 
 
 def quantized_terms(vector: Column, scale: float) -> Column:
@@ -69,14 +72,23 @@ class Shard:
         seeds = min(len(documents), _SEEDS_PER_RESULT * k)
         return np.sort(weights @ self._probe(codes, documents[np.argpartition(-promise, seeds - 1)[:seeds]]))[-k]
 
+    def _search_unbounded(self, codes: np.ndarray, weights: np.ndarray, documents: np.ndarray, k: int):
+        """`search` in Python's integers, for weights whose sums might overflow. Scores stop at `_SCORE_LIMIT`."""
+        scores = np.zeros(len(documents), object)
+        for code, weight in zip(codes, weights.tolist()):
+            scores += weight * self._probe(np.array([code]), documents)[0].astype(object)
+        ids, scores = self.ids[documents], np.clip(scores, -_SCORE_LIMIT, _SCORE_LIMIT).astype(np.int64)
+        best = np.lexsort((ids, -scores))[:k]
+        return ids[best], scores[best]
+
     def search(self, terms: np.ndarray, weights: np.ndarray, eligible: np.ndarray, k: int):
         """The ids and scores of the k best eligible documents, ties to the smaller id."""
         codes = np.searchsorted(self.vocabulary, terms)
         present = (np.searchsorted(self.vocabulary, terms, "right") > codes) & (weights != 0)
         codes, weights = codes[present], weights[present]
         extremes = np.stack([self.highest[codes], self.lowest[codes]])
-        if np.abs(weights.astype(float)) @ np.abs(extremes.astype(float)).max(axis=0) >= 2.0**63:
-            raise OverflowError("The weights are too large for scores of 64 bits")
+        if np.abs(weights.astype(float)) @ np.abs(extremes.astype(float)).max(axis=0) >= _SCORE_LIMIT:
+            return self._search_unbounded(codes, weights, np.flatnonzero(eligible), k)
         bounds = np.maximum(0, (extremes * weights).max(axis=0))
         order = np.argsort(-bounds)
         codes, weights = codes[order], weights[order]
@@ -104,17 +116,35 @@ class Shard:
         return ids[best], scores[best]
 
 
-def _search_tile(queries: pa.Table, documents: pa.Table, k: int, exclude_own: bool) -> pa.Table:
+def _shards(batches: Iterable[pa.RecordBatch], postings: int) -> Iterator[Shard]:
+    """A task's documents as shards of about so many postings."""
+    parts, size = [], 0
+
+    def built() -> Shard:
+        documents = pa.concat_batches(parts)
+        return Shard(documents["id"].to_numpy(), documents["terms"])
+
+    for batch in batches:
+        sizes = pc.list_value_length(batch["terms"]).to_numpy() + 1
+        for start, stop in runs_within(sizes, postings):
+            if parts and size + sizes[start:stop].sum() > postings:
+                yield built()
+                parts, size = [], 0
+            parts.append(batch.slice(start, stop - start))
+            size += sizes[start:stop].sum()
+    if parts:
+        yield built()
+
+
+def _search_block(queries: pa.Table, shard: Shard, k: int, exclude_own: bool) -> pa.RecordBatch:
     found = [np.zeros((3, 0), np.int64)]
-    if len(queries) and len(documents):
-        shard = Shard(documents["id"].to_numpy(), column_of(documents, "terms"))
-        sizes, terms, weights = _entries(column_of(queries, "terms"))
-        offsets = offsets_of(sizes)
-        for query, start, stop in zip(queries["id"].to_numpy(), offsets, offsets[1:]):
-            eligible = (shard.ids != query) | (not exclude_own)
-            ids, scores = shard.search(terms[start:stop], weights[start:stop], eligible, k)
-            found.append(np.stack([np.full(len(ids), query), ids, scores]))
-    return pa.table(dict(zip(("query_id", "id", "score"), np.hstack(found))))
+    sizes, terms, weights = _entries(column_of(queries, "terms"))
+    offsets = offsets_of(sizes)
+    for query, start, stop in zip(queries["id"].to_numpy(), offsets, offsets[1:]):
+        eligible = (shard.ids != query) | (not exclude_own)
+        ids, scores = shard.search(terms[start:stop], weights[start:stop], eligible, k)
+        found.append(np.stack([np.full(len(ids), query), ids, scores]))
+    return pa.record_batch(dict(zip(("query_id", "id", "score"), np.hstack(found))))
 
 
 def _stored_vectors(rows: DataFrame, id_column: str, terms_column: str) -> tuple[DataFrame, int]:
@@ -135,29 +165,32 @@ def top_k(
     *,
     exclude_own: bool = True,
     shard_postings: int = 1 << 20,
-    block_terms: int = 1 << 14,
+    block_terms: int = 1 << 21,
 ) -> DataFrame:
     """Each query's `k` best documents, or all if there are fewer: query_id, rank (from 1), id and score.
 
     Both tables hold an integer id and an array of (term, weight). Every document is a candidate, with score 0 if
-    it shares no term, except the one with the query's id if `exclude_own`. Ties go to the smaller id. A task
-    searches one shard of about `shard_postings` for one block of queries with about `block_terms` terms.
+    it shares no term, except the one with the query's id if `exclude_own`. Ties go to the smaller id. Documents
+    stay where they are stored, in shards of about `shard_postings`. The queries are broadcast to them in blocks of
+    about `block_terms` terms, one after the other, so only each shard's best few are shuffled.
 
     Rows with a null id or vector take no part, and pairs with a null count as absent. A repeated term adds up.
-    Of rows that repeat an id, the least vector counts. Scores that could exceed 64 bits raise an error.
+    Of rows that repeat an id, the least vector counts. Other columns are ignored, and an empty table on either
+    side gives no rows. A score of 2^62 or more in size is an error, but only if it is among those returned.
     """
     queries, query_size = _stored_vectors(queries, id_column, terms_column)
-    documents, document_size = _stored_vectors(documents, id_column, terms_column)
-    parts = {"shard": math.ceil(document_size / shard_postings), "block": math.ceil(query_size / block_terms)}
+    documents, _ = _stored_vectors(documents, id_column, terms_column)
+    spark, blocks = documents.sparkSession, math.ceil(query_size / block_terms)
+    folder = new_folder(spark, "matches")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    score = F.when(F.abs("score") < _SCORE_LIMIT, F.col("score")).otherwise(F.raise_error("A score is too large"))
+    for number in range(blocks):
+        block = spark.sparkContext.broadcast(queries.where(block_of("id", F.lit(blocks)) == number).toArrow())
 
-    def dealt(rows: DataFrame, own: str, other: str):
-        everywhere = F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1).cast("bigint")))
-        tiles = rows.select("*", block_of("id", F.lit(parts[own])).alias(own), everywhere.alias(other))
-        return tiles.groupBy("shard", "block")
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_search_block(block.value, shard, k, exclude_own) for shard in _shards(batches, shard_postings))
 
-    tiles = dealt(queries, "block", "shard").cogroup(dealt(documents, "shard", "block"))
-    found = tiles.applyInArrow(
-        lambda block, shard: _search_tile(block, shard, k, exclude_own), "query_id bigint, id bigint, score bigint"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+        best = documents.mapInArrow(search, _FOUND).select("query_id", rank.alias("rank"), "id", "score")
+        best.where(F.col("rank") <= k).withColumn("score", score).write.mode("append").parquet(folder)
+        block.unpersist()
+    return spark.read.schema(best.schema).parquet(folder)
