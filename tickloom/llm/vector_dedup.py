@@ -2,6 +2,8 @@
 
 The hash is that of Andoni et al., "Practical and Optimal LSH for Angular Distance" (2015): three sign
 flips, each with a fast Hadamard transform, rotate a vector. Its largest coordinate with its sign names a bucket.
+Buckets first get only ids and short sketches, the signs of further rotations. A vector itself travels just to the
+buckets in which its sketch has met a likely partner.
 """
 
 from __future__ import annotations
@@ -13,17 +15,21 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import column_of, matrix_of
-from tickloom.llm.frames import is_finite_vector, join_hot_apart, join_stored
+from tickloom.llm.arrays import column_of, matrix_of, pack_bytes, unpack_bytes
+from tickloom.llm.frames import broadcast_if_small, is_finite_vector, join_stored
 from tickloom.llm.linking import block_of, components, into_tiles, least_linked
 from tickloom.scratch import materialize
 
 _TRIAL_PAIRS = 2_000
 _MAX_TABLES = 256
 _LEAST_WIDTH = 16
+_SKETCH_BITS = 128
+# The share of the pairs right at the threshold that comparing sketches may lose.
+_SKETCH_MISS_RATE = 0.002
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -51,20 +57,32 @@ class CrossPolytopeHash:
     tables: int = 1
     seed: int = 0
 
+    @property
+    def width(self) -> int:
+        return max(_LEAST_WIDTH, 1 << (self.dimension - 1).bit_length())
+
+    def _rotated(self, units: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """The rows as columns, padded to the `width` and turned by the next rotation that `random` gives."""
+        columns = np.zeros((self.width, len(units)), np.float32)
+        columns[: self.dimension] = units.T
+        for signs in random.choice(np.float32([-1, 1]), (3, self.width, 1)):
+            columns = hadamard(columns * signs)
+        return columns
+
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """A row of bytes per row. Each of their bits differs between two vectors with the odds of their angle to π."""
+        random = np.random.default_rng([self.seed, _MAX_TABLES])
+        signs = np.vstack([self._rotated(units, random) > 0 for _ in range(0, _SKETCH_BITS, self.width)])
+        return np.ascontiguousarray(np.packbits(signs[:_SKETCH_BITS].T, axis=1))
+
     def buckets(self, units: np.ndarray, table: int) -> np.ndarray:
         """Each row's `probes` most likely buckets in one table, its own bucket first."""
-        width = max(_LEAST_WIDTH, 1 << (self.dimension - 1).bit_length())
-        padded = np.zeros((width, len(units)), np.float32)
-        padded[: self.dimension] = units.T
-        random = np.random.default_rng([self.seed, table])
+        width, random = self.width, np.random.default_rng([self.seed, table])
         keys, costs = np.zeros((len(units), 1), np.int64), np.zeros((len(units), 1), np.float32)
         for used in range(0, self.bits, width.bit_length()):
             # The last polytope may span fewer axes, so that the number of buckets can be any power of two.
             bits = min(width.bit_length(), self.bits - used)
-            rotated = padded
-            for signs in random.choice(np.float32([-1, 1]), (3, width, 1)):
-                rotated = hadamard(rotated * signs)
-            axes = rotated[: 1 << (bits - 1)].T
+            axes = self._rotated(units, random)[: 1 << (bits - 1)].T
             closeness = np.hstack([axes, -axes])
             vertices = np.argsort(-closeness, axis=1, kind="stable")[:, : self.probes]
             nearest = np.take_along_axis(closeness, vertices, axis=1)
@@ -97,18 +115,52 @@ def _meeting_bucket(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(at_left, at_right)
 
 
-def _with_buckets(distinct: DataFrame, hashes: Mapping[int, CrossPolytopeHash]) -> DataFrame:
+def _hashed(rows: DataFrame, hashes: Mapping[int, CrossPolytopeHash]) -> DataFrame:
+    """Add a `digest` that equal vectors share, a `sketch` and all tables' `buckets`; all null for a null vector."""
+    added = {"digest": pa.binary(), "sketch": pa.binary(), "buckets": pa.list_(pa.int64())}
+
+    def columns(vectors: np.ndarray, hashing: CrossPolytopeHash) -> list[pa.Array]:
+        units = unit_rows(vectors)
+        keys = np.hstack([hashing.buckets(units, table) for table in range(hashing.tables)])
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32)
+        # Adding zero turns minus zero into zero.
+        return [
+            pa.array([xxhash.xxh3_128_digest(vector) for vector in vectors + 0], pa.binary()),
+            pack_bytes(hashing.sketches(units).ravel(), offsets * (_SKETCH_BITS // 8)),
+            pa.ListArray.from_arrays(offsets * keys.shape[1], keys.ravel()),
+        ]
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            dimensions = pc.list_value_length(batch["vector"]).to_numpy()
+            dimensions = pc.list_value_length(batch["vector"]).fill_null(0).to_numpy()
             for dimension in np.unique(dimensions):
-                rows, hashing = batch.filter(dimensions == dimension), hashes[dimension]
-                units = unit_rows(matrix_of(rows["vector"]))
-                keys = np.hstack([hashing.buckets(units, table) for table in range(hashing.tables)])
-                offsets = np.arange(len(rows) + 1, dtype=np.int32) * keys.shape[1]
-                yield rows.append_column("buckets", pa.ListArray.from_arrays(offsets, keys.ravel()))
+                some = batch.filter(dimensions == dimension)
+                nulls = [pa.nulls(len(some), kind) for kind in added.values()]
+                new = columns(matrix_of(some["vector"]), hashes[dimension]) if dimension else nulls
+                yield pa.record_batch([*some.columns, *new], names=[*some.column_names, *added])
+
+    return rows.mapInArrow(add, f"{rows.schema.toDDL()}, digest binary, sketch binary, buckets array<bigint>")
 
-    return distinct.mapInArrow(add, f"{distinct.schema.toDDL()}, buckets array<bigint>")
+
+def _sketch_distance(threshold: float) -> int:
+    """The number of differing bits that a pair at the threshold exceeds at most at `_SKETCH_MISS_RATE`."""
+    odds, within = math.acos(threshold) / math.pi, 0.0
+    for bits in range(_SKETCH_BITS):
+        within += math.comb(_SKETCH_BITS, bits) * odds**bits * (1 - odds) ** (_SKETCH_BITS - bits)
+        if within >= 1 - _SKETCH_MISS_RATE:
+            return bits
+    return _SKETCH_BITS
+
+
+def _likely_rows(bucket: pa.Table, distance: int) -> pa.Table:
+    """The rows of a bucket whose sketch is within `distance` of another's, one of the two being resident there."""
+    sketches = unpack_bytes(column_of(bucket, "sketch"))[0].view(np.uint64).reshape(len(bucket), -1)
+    residents = np.flatnonzero(bucket["is_resident"].to_numpy())
+    close = sum(np.bitwise_count(words[residents, None] ^ words) for words in sketches.T) <= distance
+    close[np.arange(len(residents)), residents] = False
+    likely = close.any(axis=0)
+    likely[residents] |= close.any(axis=1)
+    return bucket.filter(likely).drop_columns(["sketch", "is_resident"])
 
 
 def _link_tile(tile: pa.Table, threshold: float, probes: int) -> pa.Table:
@@ -134,15 +186,23 @@ def _link_tile(tile: pa.Table, threshold: float, probes: int) -> pa.Table:
     return pa.table(found).filter(links > 0)
 
 
-def _find_links(hashed: DataFrame, threshold: float, probes: int, block_rows: int) -> DataFrame:
-    group = ["dimension", "table", "bucket"]
-    entries = hashed.select("*", F.size("vector").alias("dimension"), F.posexplode("buckets").alias("probe", "bucket"))
-    entries = entries.withColumn("table", F.floor(F.col("probe") / probes))
+def _find_links(nodes: DataFrame, threshold: float, probes: int, block_rows: int) -> DataFrame:
+    group, distance = ["dimension", "table", "bucket"], _sketch_distance(threshold)
+    entries = nodes.select("node", "dimension", "sketch", F.posexplode("buckets").alias("probe", "bucket"))
+    probe = F.col("probe")
+    entries = entries.withColumns({"table": F.floor(probe / probes), "is_resident": probe % probes == 0})
     sizes = entries.groupBy(*group).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = materialize(sizes.where(F.col("blocks") > 1))
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = into_tiles(join_stored(entries, crowded, group).withColumn("block", block_of("node", blocks)), blocks)
-    tiles = tiles.select(*group, "first", "second", "block", "node", "copies", "vector", "buckets")
+    entries = join_stored(entries, materialize(sizes.where(F.col("blocks") > 1)), group)
+    roomy = entries.where(F.col("blocks").isNull()).select(*group, "node", "sketch", "is_resident")
+    likely = roomy.groupBy(*group).applyInArrow(
+        lambda bucket: _likely_rows(bucket, distance), roomy.select(*group, "node").schema
+    )
+    # A crowded bucket is mostly a group of near copies, which sketches wouldn't thin out.
+    crowded = entries.dropna(subset=["blocks"]).select(*group, "node", "blocks")
+    candidates = materialize(likely.withColumn("blocks", F.lit(1)).union(crowded))
+
+    filled = nodes.select("node", "copies", "vector", "buckets").join(broadcast_if_small(candidates), "node")
+    tiles = into_tiles(filled.withColumn("block", block_of("node", F.col("blocks"))), F.col("blocks"))
     return tiles.groupBy(*group, "first", "second").applyInArrow(
         lambda tile: _link_tile(tile, threshold, probes), "node bigint, links bigint, least bigint"
     )
@@ -169,27 +229,33 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty or zero or hold a null or non-finite component link with nothing, nor do vectors
     of different lengths link. Rows without an id are left out; of rows that repeat one, the least vector counts.
+    Other columns are ignored, and an empty table gives no rows.
     """
     vector = F.col(vector_column)
     usable = F.when(is_finite_vector(vector) & F.exists(vector, lambda x: x != 0), vector)
     rows = vectors.select(F.col(id_column).cast("bigint").alias("vec_id"), usable.alias("vector"))
-    rows = materialize(rows.dropna(subset=["vec_id"]).groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    classes = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    distinct = materialize(classes)
+    rows = rows.dropna(subset=["vec_id"])
 
     hashes = {}
-    for dimension, count in distinct.groupBy(F.size("vector")).count().collect():
+    lengths = rows.dropna().groupBy(F.size("vector")).agg(F.count_distinct(F.xxhash64("vector")))
+    for dimension, count in lengths.collect():
         bits = max(math.ceil(math.log2(count / bucket_rows)), (8 * probes - 1).bit_length())
         hashes[dimension] = CrossPolytopeHash(dimension, bits, probes, seed=seed).with_recall(threshold, recall)
-    found = materialize(_find_links(materialize(_with_buckets(distinct, hashes)), threshold, probes, block_rows))
+    rows = _hashed(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")), hashes)
+    rows = materialize(rows.withColumn("dimension", F.size("vector")))
+    classes = rows.dropna(subset=["digest"]).groupBy("digest")
+    repeated = classes.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).where(F.col("copies") > 1)
+    rows = join_stored(rows, materialize(repeated), ["digest"])
+    rows = rows.withColumns({"node": F.coalesce("node", "vec_id"), "copies": F.coalesce("copies", F.lit(1))})
+    nodes = rows.where(F.col("digest").isNotNull() & (F.col("node") == F.col("vec_id")))
+    found = materialize(_find_links(nodes, threshold, probes, block_rows))
 
     edges = found.where(F.col("least") < F.col("node")).select(F.col("least").alias("low"), F.col("node").alias("high"))
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    labels = distinct.join(degrees, "node", "left").join(components(edges), "node", "left")
-    component = F.coalesce("component", "node", "vec_id")
-    return join_hot_apart(rows, labels, ["vector"]).select(
+    labels = found.groupBy("node").agg(F.sum("links").alias("links")).join(components(edges), "node", "left")
+    component = F.coalesce("component", "node")
+    return join_stored(rows.select("vec_id", "node", "copies"), materialize(labels), ["node"]).select(
         "vec_id",
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
     )
