@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
-from tickloom.llm import queries
+from tickloom.llm import frames, queries
 from tickloom.llm.quality import STATISTICS, ClassDensity, document_statistics, fit_quality
 
 LABELS = "doc_id bigint, quality int"
@@ -47,3 +47,25 @@ def test_without_both_classes_the_score_is_the_smoothed_share(spark, labels, sco
     docs = documents(spark, ["a b", "c", None])
     model = fit_quality(docs, spark.createDataFrame(labels, LABELS))
     assert [row[0] for row in docs.select(model.score("text")).collect()] == pytest.approx([score] * 3)
+
+
+@pytest.mark.parametrize("broadcast_rows", [1_000, -1], ids=["few labels", "many labels"])
+def test_scores_equal_a_plain_discriminant(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    texts = [prose(seed, 20 + seed, 30 + 9 * (seed % 3)) for seed in range(60)]
+    labels = np.arange(40) % 3 > 0
+    statistics = document_statistics(pa.array(texts))
+    classes = [statistics[:40][labels == label] for label in (False, True)]
+    own = [np.cov(rows.T, bias=True) for rows in classes]
+    pooled = sum(own) / 2
+    diagonal = np.diag(np.diag(pooled) + np.var([rows.mean(axis=0) for rows in classes], axis=0) + 1e-4)
+    densities = []
+    for rows, covariance in zip(classes, own):
+        covariance, offsets = 0.9 * (0.2 * covariance + 0.8 * pooled) + 0.1 * diagonal, statistics - rows.mean(axis=0)
+        squared = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
+        densities.append(np.log(len(rows) + 1) - np.linalg.slogdet(covariance)[1] / 2 - squared / 2)
+
+    docs = documents(spark, texts)
+    model = fit_quality(docs, spark.createDataFrame(list(enumerate(map(int, labels))), LABELS))
+    scores = [score for _, score in sorted(docs.select("doc_id", model.score("text")).collect())]
+    assert scores == pytest.approx(1 / (1 + np.exp(densities[0] - densities[1])), abs=1e-6)

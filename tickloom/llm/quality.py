@@ -15,8 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm import frames
 from tickloom.llm.arrays import SLICE_BYTES, byte_lengths, offsets_of, owners_of, runs_within, split_words, unpack_bytes
 from tickloom.llm.frames import text_of
+from tickloom.scratch import materialize
 
 # Bytes beyond ASCII count as lower-case letters, and any other byte that isn't listed as a symbol.
 _BYTE_CLASSES = {
@@ -146,11 +148,14 @@ def fit_quality(
     pooling: float = 0.8,
     shrinkage: float = 0.1,
 ) -> QualityModel:
-    """Learn from all documents that have a label of 0 (bad) or 1 (good); only their texts are looked at.
+    """Learn from all documents that have a label of 0 (bad) or 1 (good).
+
+    While the labels are few enough to broadcast, only the labelled texts are measured. Beyond that all are, so
+    that the join shuffles statistics instead of texts. Columns other than those named are ignored.
 
     Each class's covariance moves towards the mean of both by `pooling`, then towards a diagonal by `shrinkage`.
     Other labels and null ids are ignored, and a repeated row counts each time. If a class has no example, every
-    text gets the smoothed share of good ones as its score: one half without any labels.
+    text gets the smoothed share of good ones as its score: one half without any labels or documents.
     """
     width = len(STATISTICS) + 1
 
@@ -158,10 +163,14 @@ def fit_quality(
         rows = np.insert(document_statistics(texts), 0, 1, axis=1)
         return pa.ListArray.from_arrays(offsets_of(np.full(len(rows), width)).astype(np.int32), rows.ravel())
 
-    row = F.arrow_udf(measure, "array<double>")(text_of(text_column))
+    row = F.arrow_udf(measure, "array<double>")(text_of("text")).alias("row")
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
-    known = known.where(F.col("label").isin(0, 1)).distinct()
-    examples = docs.select(F.col(id_column).alias("id"), row.alias("row")).join(known, "id")
+    known = materialize(known.where(F.col("label").isin(0, 1)).distinct())
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    if known.count() <= frames.BROADCAST_ROWS:
+        examples = texts.join(F.broadcast(known), "id").select("label", row)
+    else:
+        examples = texts.select("id", row).join(known, "id")
     # An inner explode would make Spark compute the statistics a second time, to check that they are there.
     factors = examples.select("label", "row", F.posexplode_outer("row").alias("index", "factor"))
     sums = factors.groupBy("label", "index").agg(*[F.sum(F.col("factor") * F.col("row")[j]) for j in range(width)])
