@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, least_reachable, prose, with_clashing_columns, words_of
-from tickloom.llm import text_dedup
+from tickloom.llm import linking, text_dedup
 from tickloom.llm.linking import union_find
 from tickloom.llm.text_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 
@@ -41,6 +41,24 @@ def test_groups_equal_brute_force(spark, width, block_rows):
     assert sorted(map(tuple, found.collect())) == brute_force(texts, width)
 
 
+def test_texts_that_share_a_template_are_verified_in_linear_work(spark, monkeypatch):
+    template, link_tiles, copies = prose(7, 172), linking._link_tiles, []
+
+    def counted(tiles, payloads, find_pairs):
+        copies[-1] += tiles.count() if ("payload", "string") in payloads.dtypes else 0
+        return link_tiles(tiles, payloads, find_pairs)
+
+    monkeypatch.setattr(linking, "_link_tiles", counted)
+    for count in (100, 400):
+        # Any two have a similarity of 0.75, and every tenth also has a near copy.
+        texts = [f"{template} {prose(seed, 29)}" for seed in range(100, 100 + count)]
+        texts += [f"{text} again" for text in texts[::10]]
+        copies.append(0)
+        found = near_duplicate_groups(documents(spark, texts), Similarity(2, block_rows=16))
+        assert sorted(map(tuple, found.collect())) == brute_force(texts, 2)
+    assert copies[1] <= 5 * copies[0]
+
+
 def test_exactly_the_threshold_links_and_just_below_does_not():
     texts = pa.array(["a b c d", "a b c d e", " ".join(map(str, range(79))), " ".join(map(str, range(99)))])
     assert np.transpose(text_dedup._verified_pairs(texts, Similarity(1))).tolist() == [[0, 1]]
@@ -61,7 +79,7 @@ def test_union_find_follows_a_long_shuffled_chain():
 
 def test_dropping_keeps_columns_blank_texts_and_one_of_repeated_rows(spark):
     text = prose(4, 60)
-    rows = [(5, text), (5, text), (9, text + " more"), (None, text), (1, None), (2, ""), (3, prose(5, 60))]
+    rows = [(5, text), (5, text), (9, text + " more"), (None, text), (1, None), (2, ""), (3, "z"), (3, prose(5, 60))]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -20,6 +20,9 @@ from tickloom.scratch import materialize
 
 EDGES = "low bigint, high bigint"
 
+# A group is loose if more than so many of its blocks lie outside its largest component.
+_LOOSE_BLOCKS = 3
+
 # Takes the payloads of a tile and returns the row numbers of the similar pairs.
 PairFinder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -89,34 +92,51 @@ def _anchored_blocks(members: DataFrame) -> DataFrame:
     return dealt.withColumn("second", F.col("first"))
 
 
-def _unsettled_tiles(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """Tiles that hold every pair of a group of several blocks, except those within its largest component."""
+def _unsettled(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """The members of the groups of several blocks that aren't one component yet.
+
+    Each has its component as `label`, and the group's largest one as `main`, with its `share` of the members.
+    """
     labelled = members.where(F.col("blocks") > 1).join(linked, "node", "left")
     labelled = labelled.select("group", "node", "blocks", F.coalesce("component", "node").alias("label"))
     sizes = labelled.groupBy("group", "label").count()
     shares = sizes.groupBy("group").agg(
         F.max(F.struct("count", "label"))["label"].alias("main"), (F.max("count") / F.sum("count")).alias("share")
     )
+    return materialize(join_stored(labelled, materialize(shares.where(F.col("share") < 1)), ["group"], "inner"))
+
+
+def _remaining_tiles(unsettled: DataFrame) -> DataFrame:
+    """Tiles that hold every pair of each group, except those within its largest component."""
     in_main = F.col("label") == F.col("main")
     main_blocks, other_blocks = (F.ceil(F.col("blocks") * share) for share in (F.col("share"), 1 - F.col("share")))
     block = F.when(in_main, other_blocks + block_of("node", main_blocks)).otherwise(block_of("node", other_blocks))
-    unsettled = materialize(shares.where(F.col("share") < 1))
-    dealt = join_stored(labelled, unsettled, ["group"], "inner").withColumn("block", block)
-    return into_tiles(dealt, F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks))
+    partners = F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks)
+    return into_tiles(unsettled.withColumn("block", block), partners)
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, find_pairs: PairFinder) -> DataFrame:
+def link_within_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    find_pairs: PairFinder,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The exact `components` of the similar pairs among nodes that share a group.
 
     `members` has (group, node) with the group's number of `blocks` and one of its nodes as `anchor`;
     `payloads` has (node, payload). Both are read more than once. The first pass links within blocks. The second
     compares what is left across blocks, so a group of near copies costs work in proportion to its size.
+
+    A group that stays loose would cost its square. With `regroup`, the members of such groups are given to that
+    function instead, which returns them in smaller groups that still hold all their similar pairs.
     """
     linked = components(_link_tiles(_anchored_blocks(members), payloads, find_pairs))
-    if members.where(F.col("blocks") > 1).isEmpty():
-        return linked
-    tiles = materialize(_unsettled_tiles(members, linked).select("group", "first", "second", "node"))
-    if tiles.isEmpty():
+    if members.where(F.col("blocks") > 1).isEmpty() or (unsettled := _unsettled(members, linked)).isEmpty():
         return linked
+    is_loose = F.col("blocks") * (1 - F.col("share")) > _LOOSE_BLOCKS
+    if regroup and not unsettled.where(is_loose).isEmpty():
+        linked = linked.union(link_within_groups(regroup(unsettled.where(is_loose)), payloads, find_pairs))
+        unsettled = unsettled.where(~is_loose)
+    tiles = materialize(_remaining_tiles(unsettled).select("group", "first", "second", "node"))
     known = linked.select(F.col("component").alias("low"), F.col("node").alias("high"))
     return components(known.unionByName(_link_tiles(tiles, payloads, find_pairs)))

@@ -14,7 +14,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import (
@@ -36,7 +36,7 @@ from tickloom.llm.frames import (
     text_of,
     with_lookup,
 )
-from tickloom.llm.linking import link_within_groups
+from tickloom.llm.linking import components, link_within_groups
 from tickloom.scratch import materialize
 
 # A signature keeps one byte of each slot's minimum.
@@ -46,6 +46,10 @@ _PERMUTATIONS = 1024
 _SIGNED_AT_ONCE = 1 << 16
 _MATRIX_CELLS = 1 << 22
 _GOLDEN = 0x9E3779B97F4A7C15
+# The prefix filter orders the shingles that at most so many sets of a cluster hold, and treats the rest as one.
+_RARE_HOLDERS = 16
+# It works with a threshold lower by this much, so that rounding can't lose a pair.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -195,15 +199,77 @@ def _candidate_clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return link_within_groups(members, payloads, lambda signed: _agreeing_pairs(signed, least_agreement))
 
 
-def _verify(docs: DataFrame, sets: DataFrame, clusters: DataFrame, similarity: Similarity) -> DataFrame:
-    """Split the candidate clusters into the components that their full shingle sets bear out."""
+def _shingle_holders(texts: DataFrame, width: int) -> DataFrame:
+    """For (cluster, node, payload): a row per set and shingle, under a `key` of the shingle and the cluster.
+
+    A shingle that is common within a batch already gets one row without a node instead, with its `holders`. Every
+    set also gets one row under its cluster's own key, which stands for all its common shingles.
+    """
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "payload"):
+            sets = shingle_sets(batch["payload"], width)
+            clusters = scramble(batch["cluster"].to_numpy().view(np.uint64))
+            sizes = np.array([len(shingles) for shingles in sets])
+            keys = np.concatenate(sets) ^ clusters[owners_of(sizes)]
+            distinct, index, counts = np.unique(keys, return_inverse=True, return_counts=True)
+            is_rare, is_common = counts[index] <= _RARE_HOLDERS, counts > _RARE_HOLDERS
+            rows = np.concatenate([owners_of(sizes)[is_rare], np.arange(len(sets)), np.full(is_common.sum(), -1)])
+            weights = np.ones(is_rare.sum(), int), np.full(len(sets), _RARE_HOLDERS + 1), counts[is_common]
+            names = np.array([xxhash.xxh3_64_intdigest(shingles) for shingles in sets], np.uint64).view(np.int64)
+            about = pa.record_batch({"node": batch["node"], "name": names, "size": sizes})
+            entries = about.take(pa.array(rows, mask=rows < 0)).append_column("holders", pa.array(np.hstack(weights)))
+            keys = np.concatenate([keys[is_rare], clusters, distinct[is_common]])
+            yield entries.append_column("key", pa.array(keys.view(np.int64)))
+
+    return texts.mapInArrow(holders, "node bigint, name bigint, size bigint, holders bigint, key bigint")
+
+
+def _prefix_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges that connect all texts of a cluster that can reach the threshold, by an exact prefix filter.
+
+    Each set is put in the order of its rarest shingles. Two sets overlap by no more than what either has left at
+    the first shingle that they share (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    Texts that only have a template in common get to it too late, and so are left without any edge.
+    """
+    entries = materialize_in_slices(_shingle_holders(texts, similarity.shingle_words))
+    listed = entries.where(F.col("node").isNull() | (F.col("holders") == 1))
+    counted = listed.withColumn("holders", F.sum("holders").over(Window.partitionBy("key")))
+    ordered = counted.where(F.col("holders") <= _RARE_HOLDERS).union(entries.where(F.col("holders") > 1).dropna())
+    size, threshold = F.col("size"), similarity.threshold - _ROUNDING
+    left = size + 1 - F.row_number().over(Window.partitionBy("node", "name").orderBy("holders", "key"))
+    # The size of the largest set that can still be a partner.
+    reaching = ordered.withColumn("reach", left * (1 + threshold) / threshold - size)
+    prefixes = materialize(reaching.where((F.col("holders") > 1) & (F.col("reach") >= threshold * size)))
+    # The smaller set of a pair always reaches its own size.
+    smaller = prefixes.where(F.col("reach") >= size).groupBy("key")
+    bounds = smaller.agg(F.min("node").alias("anchor"), F.min(size).alias("least"), F.max("reach").alias("most"))
+    met = join_stored(prefixes, materialize(bounds), ["key"], "inner").where(F.col("node") != F.col("anchor"))
+    feasible = met.where((size <= F.col("most")) & (F.col("reach") >= F.col("least")))
+    return feasible.select(F.least("node", "anchor").alias("low"), F.greatest("node", "anchor").alias("high"))
+
+
+def _members(clusters: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes of the clusters, in the form that `link_within_groups` takes."""
     ends = clusters.select(F.col("component").alias("group"), F.explode(F.array("node", "component")).alias("node"))
     nodes = materialize(ends.distinct().join(sets.select("node", "n_shingles"), "node"))
     blocks = F.greatest(F.count("*") / similarity.block_rows, F.sum("n_shingles") / similarity.block_shingles)
     sized = join_stored(nodes, materialize(nodes.groupBy("group").agg(F.ceil(blocks).alias("blocks"))), ["group"])
-    members = materialize(sized.select("group", "node", "blocks", F.col("group").alias("anchor")))
-    texts = docs.toDF("node", "payload").join(broadcast_if_small(nodes.select("node")), "node", "left_semi")
-    return link_within_groups(members, materialize(texts.distinct()), lambda tile: _verified_pairs(tile, similarity))
+    return materialize(sized.select("group", "node", "blocks", F.col("group").alias("anchor")))
+
+
+def _verify(docs: DataFrame, sets: DataFrame, clusters: DataFrame, similarity: Similarity) -> DataFrame:
+    """Split the candidate clusters into the components that their full shingle sets bear out."""
+    members = _members(clusters, sets, similarity)
+    texts = docs.toDF("node", "payload").join(broadcast_if_small(members.select("node")), "node", "left_semi")
+    texts = materialize(texts.distinct())
+
+    def regroup(loose: DataFrame) -> DataFrame:
+        nodes = materialize(loose.select("node", F.col("group").alias("cluster")).distinct())
+        edges = _prefix_links(join_stored(texts, nodes, ["node"], "inner"), similarity)
+        return _members(components(edges), sets, similarity)
+
+    return link_within_groups(members, texts, lambda tile: _verified_pairs(tile, similarity), regroup)
 
 
 def near_duplicate_groups(
@@ -214,7 +280,8 @@ def near_duplicate_groups(
     Words are runs of anything but ASCII white space, with A to Z in lower case, and texts count in full.
     Equal sets are linked at once and take part as one. Every other link is confirmed on the full sets.
     A null or blank text has no shingles and no links. A row without an id has no links and is kept.
-    Rows that repeat an id are one node, and each of them gets a result row.
+    Rows that repeat an id are one node, and each of them gets a result row. Other columns are ignored, and an
+    empty table gives no rows.
     """
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))
     signed = materialize_in_slices(_sign(docs, similarity.shingle_words))
@@ -233,7 +300,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, with all their columns; one row of an id that repeats."""
+    """The rows that `near_duplicate_groups` keeps, with all their columns.
+
+    Of the rows of an id that repeats, the one with the least text stays, and of those the least when printed.
+    """
     groups = near_duplicate_groups(docs, similarity, id_column, text_column).dropna(subset=["doc_id"])
     verdicts = groups.groupBy(F.col("doc_id").alias("key")).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     listed = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)).select("key", "kept"))
@@ -244,4 +314,6 @@ def drop_near_duplicates(
     single = marked.where(marked[-1].isNull())
     if listed.where("kept").isEmpty():
         return single.drop(flag)
-    return single.union(marked.where(marked[-1]).dropDuplicates([id_column])).drop(flag)
+    repeated = marked.where(marked[-1]).select(key, text_of(text_column), F.struct("*")).toDF("key", "text", "row")
+    least = repeated.groupBy("key").agg(F.min_by("row", F.struct("text", F.col("row").cast("string"))).alias("row"))
+    return single.union(least.select("row.*")).drop(flag)
