@@ -1,6 +1,8 @@
 import math
 import random
+import zlib
 from collections import Counter
+from statistics import fmean
 
 import pytest
 
@@ -34,7 +36,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert len(rows) == 2 * len(cases)
     for row in rows:
         assert (row.host, row.path, row.rule, row.verdict)[: len(cases[row.url])] == cases[row.url]
-        assert row.verdict in (ALLOW, BLOCK) and row["key"] == row["a.b"] == "mine"
+        assert row.verdict in (ALLOW, BLOCK) and row["key"] == row["a.b"] == "mine" != row.score
 
 
 def test_undecided_urls_follow_the_decided_ones_that_they_resemble(spark):
@@ -71,6 +73,34 @@ def test_smoothing_equals_the_textbook_recursion(spark):
     assert found == pytest.approx({gram: math.log(probability(gram, 0) / probability(gram, 1)) for gram in counts})
 
 
+def test_scores_and_verdicts_equal_a_plain_version(spark):
+    draw, endings = random.Random(1), {"good": "abc", "evil": "cde", "info": "abcde"}
+    urls = sorted({f"{''.join(draw.choices(own, k=9))}.{end}/" for end, own in endings.items() for _ in range(60)})
+    held_out = {url for url in urls if zlib.crc32(f"x://{url}".encode()) % 5 == 0}
+
+    def grams(url):
+        return [f"^^{url}$"[place : place + 3] for place in range(len(url) + 1)]
+
+    def probability(gram, seen):
+        if not gram:
+            return 1 / 256
+        following = Counter(other[-1] for other in seen if other[-len(gram) : -1] == gram[:-1])
+        shorter, kinds = probability(gram[1:], seen), len(following)
+        return (following[gram[-1]] + kinds * shorter) / (following.total() + kinds) if kinds else shorter
+
+    good, evil = ([g for url in set(urls) - held_out if end in url for g in grams(url)] for end in ("good", "evil"))
+    scores = {url: fmean(math.log(probability(g, good) / probability(g, evil)) for g in grams(url)) for url in urls}
+    lowest_good = min(scores[url] for url in held_out if "good" in url)
+    threshold = (lowest_good + max(scores[url] for url in held_out if "evil" in url)) / 2
+
+    pages = spark.createDataFrame([(0, f"x://{url}") for url in urls], PAGES)
+    judged = judge_urls(pages, [Rule(ALLOW, "good"), Rule(BLOCK, "evil")], order=2)
+    rows = {row.url[4:]: row for row in judged.collect()}
+    assert {url: row.score for url, row in rows.items()} == pytest.approx(scores)
+    clear = [url for url in urls if "info" in url and abs(scores[url] - threshold) > 0.01]
+    assert {(rows[url].verdict, scores[url] > threshold) for url in clear} == {(ALLOW, True), (BLOCK, False)}
+
+
 def test_without_rules_everything_is_allowed(spark):
     (row,) = judge_urls(spark.createDataFrame([(1, "http://a.b/")], PAGES), []).collect()
     assert (row.rule, row.verdict, row.score) == (None, ALLOW, None)

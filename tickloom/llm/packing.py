@@ -172,6 +172,7 @@ def pack_documents(
     sequence). Every id of every row lies in exactly one piece. Sequence ids are unique but not consecutive.
 
     A null or empty text is just the end id. A row that repeats is packed again, and a null id stays null.
+    Other columns are ignored, and an empty table gives no sequences.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 

@@ -80,7 +80,7 @@ def count_section_tokens(
     `token_share` instead divides such a token in proportion to its characters.
 
     A null section is empty, and a document without sections has one empty section. Each row is counted on its
-    own, whatever its id and length. Nothing is shuffled.
+    own, whatever its id and length. Other columns are ignored, an empty table gives no rows, and nothing is shuffled.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")

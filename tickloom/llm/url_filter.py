@@ -127,7 +127,8 @@ def judge_urls(
     times the share of accepted ones blocked.
 
     A URL counts once however often it occurs, and in full. Null is the empty URL. Without training examples of
-    both kinds the score is null and undecided URLs are allowed.
+    both kinds the score is null and undecided URLs are allowed. Columns named like the five added are replaced,
+    all others stay, and an empty table gives no rows.
     """
     url = F.coalesce(url_column, F.lit(""))
     distinct = pages.select(url.alias("url")).distinct()
