@@ -29,12 +29,13 @@ _PASSAGE_LENGTH = 160
 
 def passages_of(docs: DataFrame, text: str = "text", count: int = 2_000) -> list[str]:
     """At most `count` short passages of as many texts, both chosen by hash. Null and empty texts give none."""
-    whole = text_of(text)
-    start = F.pmod(F.xxhash64(whole), F.greatest(F.length(whole) - _PASSAGE_LENGTH, F.lit(1))).cast("int") + 1
-    passages = docs.where(F.col(text) != "").select(F.substring(whole, start, _PASSAGE_LENGTH).alias("passage"))
+    whole, lot = text_of(text), F.xxhash64(text)
+    # Thinning out first keeps the tasks together from offering much more than is wanted, however many they are.
+    drawn = docs.where((F.col(text) != "") & (F.pmod(lot, F.lit(docs.count() + 1)) < 2 * count))
+    start = F.pmod(F.shiftright(lot, 32), F.greatest(F.length(whole) - _PASSAGE_LENGTH, F.lit(1))).cast("int") + 1
+    passages = drawn.select(F.substring(whole, start, _PASSAGE_LENGTH).alias("passage")).distinct()
     with temporary_settings(docs.sparkSession, SMALL_BATCHES):
-        chosen = passages.orderBy(F.xxhash64("passage"), "passage").limit(count).collect()
-    return sorted({row.passage for row in chosen})
+        return [row.passage for row in passages.orderBy(F.xxhash64("passage"), "passage").limit(count).collect()]
 
 
 class Filler:
