@@ -44,7 +44,8 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark):
     texts += ODD_TEXTS * 2
     docs = with_clashing_columns(documents(spark, texts))
     held_out = (F.col("doc_id") % 7 == 2) | (F.length("text") > 9_000)
-    rows = sorted(score_documents(docs, held_out, Training(own_symbols=100, broadcast_words=130)).collect())
+    training = Training(own_symbols=100, block_tokens=2_000, bucket_tokens=1_000)
+    rows = sorted(score_documents(docs, held_out, training).collect())
 
     tokens = [[*words_of(text), None] for text in texts]
     counts = Counter(token for row in rows if not row.held_out for token in tokens[row.doc_id])
@@ -58,12 +59,90 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark):
 
 def test_one_state_is_the_unigram_model_wherever_the_counts_are_looked_up(spark):
     docs, never = documents(spark, [prose(seed, 400, 300) for seed in range(40)]), F.lit(None)
-    trainings = [Training(states=1, own_symbols=20, iterations=1, broadcast_words=words) for words in (100, 1_000)]
+    trainings = [Training(1, 20, iterations=1, block_tokens=size, bucket_tokens=size) for size in (500, 1_000_000)]
     scores = [sorted(score_documents(docs, never, training).collect()) for training in trainings]
     assert [row.score for row in scores[0]] == pytest.approx([row.score for row in scores[1]])
     assert [row.score for row in scores[0]] == pytest.approx([row.base_score for row in scores[0]], rel=0.01)
 
 
+def forward_and_backward(initial, transitions, likelihoods):
+    """The textbook recursions, unscaled, for a short sequence."""
+    forward, backward = [initial * likelihoods[0]], [np.ones(len(initial))]
+    for ahead, behind in zip(likelihoods[1:], likelihoods[:0:-1]):
+        forward.append(forward[-1] @ transitions * ahead)
+        backward.insert(0, transitions @ (behind * backward[0]))
+    return forward, backward
+
+
+def plainly_trained(texts, training):
+    """Baum-Welch token by token: the model of symbols, and a function that gives a word's odds in each state."""
+    seen, states = Counter(token for text in texts for token in text), training.states
+    own = sorted(seen, key=lambda word: (-seen[word], word))[: training.own_symbols]
+
+    def symbol(word):
+        return 256 + own.index(word) if word in own else (b"\0" + word.encode())[-1]
+
+    masses = np.append(np.ones(256), np.zeros(len(own)))
+    np.add.at(masses, [*map(symbol, seen)], [count + 1 for count in seen.values()])
+    background = masses / masses.mean() / states
+    tastes = masses * np.random.default_rng(training.seed).lognormal(size=(states, len(masses)))
+    first, moves, emitted = np.zeros(states), 10 * states * np.eye(states), tastes
+    for _ in range(training.iterations):
+        model = HiddenMarkovModel.from_counts(np.column_stack([first, moves, emitted]), background)
+        first, moves, emitted, by_word = 0 * first, 0 * moves, 0 * emitted, Counter()
+        for text in texts:
+            likelihoods = [model.emissions[:, symbol(word)] for word in text]
+            forward, backward = forward_and_backward(model.initial, model.transitions, likelihoods)
+            total = forward[-1].sum()
+            first += forward[0] * backward[0] / total
+            for at, word in enumerate(text):
+                emitted[:, symbol(word)] += forward[at] * backward[at] / total
+                by_word[word] += forward[at] * backward[at] / total
+                if at:
+                    moves += np.outer(forward[at - 1], likelihoods[at] * backward[at]) * model.transitions / total
+    model = HiddenMarkovModel.from_counts(np.column_stack([first, moves, emitted]), background)
+
+    def weight(word, kind):
+        one_more = emitted[:, kind] / max(emitted[:, kind].sum(), 1)
+        return by_word[word] + one_more + background[kind] * (seen[word] + 1) / masses[kind]
+
+    totals = [weight(None, kind) * (kind < 256) for kind in range(len(masses))]
+    for word in seen:
+        totals[symbol(word)] += weight(word, symbol(word))
+    return model, lambda word: model.emissions[:, symbol(word)] * weight(word, symbol(word)) / totals[symbol(word)]
+
+
+@pytest.mark.parametrize("size", [150, 1_000_000])
+def test_scores_of_several_states_equal_a_plain_version_however_the_work_is_divided(spark, size):
+    texts = [prose(seed, 30, 25, "abc"[seed % 3]) + f" né{seed % 9}" for seed in range(60)] + [None, " ", "x x"] * 2
+    training = Training(states=3, own_symbols=12, iterations=3, stretch=8, block_tokens=size, bucket_tokens=size)
+    rows = sorted(score_documents(documents(spark, texts), F.col("doc_id") % 4 == 2, training).collect())
+
+    tokens = [[*words_of(text), ""] for text in texts]
+    model, odds = plainly_trained([own for own, row in zip(tokens, rows, strict=True) if not row.held_out], training)
+    forwards = [forward_and_backward(model.initial, model.transitions, [*map(odds, own)])[0] for own in tokens]
+    assert [row.score for row in rows] == pytest.approx([math.log10(own[-1].sum()) for own in forwards], rel=1e-4)
+
+
+def test_words_without_a_symbol_tell_the_states_apart_although_they_end_alike(spark):
+    def text(frequent, rare, start):
+        return " ".join(f"{frequent} {frequent} {rare}{(start + at) % 40}z" for at in range(20))
+
+    texts = [text(topic, topic, start) for start in range(40) for topic in "ab"]
+    texts += [text("a", "a", 0), text("a", "b", 0)]
+    scored = score_documents(documents(spark, texts), F.col("doc_id") >= 80, Training(states=4, own_symbols=3))
+    fitting, mixed = sorted(scored.where("held_out").collect())
+    assert fitting.base_score == pytest.approx(mixed.base_score)
+    assert fitting.score > mixed.score + 10
+
+
+def test_no_rows_and_no_word_without_a_symbol(spark):
+    docs, training = documents(spark, ["a b", "b"]), Training(iterations=1)
+    assert score_documents(docs.limit(0), F.lit(False), training).collect() == []
+    rows = sorted(score_documents(docs, F.lit(False), training).collect())
+    assert [row[2:5] for row in rows] == [(3, 3, 5), (2, 2, 5)]
+
+
 def test_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], DOCUMENTS)
     rows = score_documents(docs, F.lit(True), Training(iterations=1)).orderBy("n_tokens").collect()

@@ -1,15 +1,17 @@
 """Scoring texts with a hidden Markov language model, trained by Baum-Welch on the corpus itself.
 
-The states emit symbols. The most frequent words have a symbol each; any other word is emitted as the class of
-its last byte and then chosen within that class by its smoothed count, so every word's count matters. Counts of
-frequent words are broadcast and those of rare words are joined, which leaves the join without hot keys.
+Every word of the training texts has its own emission probability in every state. The most frequent words have a
+symbol each, and their probabilities go to all tasks. Any other word is emitted in two steps, as the class of its
+last byte and then as one of that class; its counts per state stay spread over the cluster (`word_counts`). While
+the states take shape, the second step is the same for all of them, so those passes shuffle only a small table.
+The last re-estimate unties it, word by word.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +19,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from tickloom.llm.arrays import Words, offsets_of, owners_of, pack_bytes, ranges, sliced, split_words, unpack_bytes
+from pyspark.sql.types import StructType
+
+from tickloom.llm.arrays import (
+    Words,
+    column_of,
+    gathered,
+    offsets_of,
+    owners_of,
+    pack_bytes,
+    ranges,
+    release_memory,
+    sliced,
+    split_words,
+    unpack_bytes,
+)
 from tickloom.llm.frames import text_of
+from tickloom.llm.word_counts import PARCEL, BlockWords, WordCounts, block_totals, corpus_totals, spaced
 from tickloom.scratch import materialize
 
 # The token that ends every text. No word is empty.
@@ -29,23 +45,23 @@ _CLASSES = 256
 _COUNTED_AT_ONCE = 16 << 20
 _ENCODED_AT_ONCE = 8 << 20
 _TRAINED_AT_ONCE = 2 << 20
-_SCORED_AT_ONCE = 32 << 20
-_BANDS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
 class Training:
-    """`states` hidden states emit `own_symbols` words directly and are trained for `iterations` passes.
+    """`states` hidden states are trained for `iterations` passes, with `own_symbols` words untied from the start.
 
-    A long text's stretches of `stretch` tokens are worked on side by side, which changes no result. The counts of
-    at most `broadcast_words` words are sent to the tasks.
+    The rest only divides the work. A long text's stretches of `stretch` tokens are worked on side by side. Words
+    are counted in blocks of whole texts with up to `block_tokens` tokens, and added up in buckets that stand for
+    about `bucket_tokens` tokens.
     """
 
     states: int = 8
     own_symbols: int = 8192
     iterations: int = 8
     stretch: int = 768
-    broadcast_words: int = 1 << 19
+    block_tokens: int = 1 << 22
+    bucket_tokens: int = 1 << 20
     seed: int = 0
 
 
@@ -160,6 +176,10 @@ class HiddenMarkovModel:
         first_states = steps[0][2][:, cut.is_first]
         return np.column_stack([first_states.sum(axis=1, dtype=float), moves * self.transitions, emitted])
 
+    def with_words(self, classes: np.ndarray, within_class: np.ndarray | float = 1.0) -> HiddenMarkovModel:
+        """The model with a further symbol per word, emitted as its class and then with odds `within_class`."""
+        return replace(self, emissions=np.hstack([self.emissions, self.emissions.take(classes, axis=1) * within_class]))
+
     @classmethod
     def from_counts(cls, counts: np.ndarray, background: np.ndarray) -> HiddenMarkovModel:
         """The re-estimate from `expected_counts`. Every state is smoothed towards the `background` counts."""
@@ -189,67 +209,56 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The training counts: all of them stored, and the frequent ones, most frequent first, in memory."""
+    """The words with a symbol of their own and their training counts, and the add-one mass of each class."""
 
-    rare: DataFrame
-    frequent: pa.Table
-    own_symbols: int
+    words: pa.Array
+    counts: np.ndarray
     class_masses: np.ndarray
     tokens: int
     distinct: int
 
     @classmethod
-    def of(cls, texts: DataFrame, training: Training) -> _Lexicon:
+    def of(cls, texts: DataFrame, own_symbols: int) -> _Lexicon:
         partial = texts.mapInArrow(_count_tokens, "word string, count bigint")
         counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
-        band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
         last_byte = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -1, 1)), 16, 10)
-        # A few hundred bands of counts times 256 classes, whatever the size of the corpus.
-        cells = counts.groupBy(band, F.coalesce(last_byte.try_cast("int"), F.lit(0))).agg(F.count("*"), F.sum("count"))
-        bands, classes, words, tokens = np.array(cells.collect(), np.int64).reshape(-1, 4).T
-        from_band = np.cumsum(np.bincount(bands, words)[::-1])[::-1]
-        lowest = int(np.count_nonzero(from_band > training.broadcast_words))
-        frequent = counts.where(band >= lowest).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-        own = frequent[: training.own_symbols]
-        own_masses = np.bincount(_classes(own["word"].combine_chunks()), own["count"].to_numpy() + 1, _CLASSES)
+        per_class = counts.groupBy(F.coalesce(last_byte.try_cast("int"), F.lit(0))).agg(F.count("*"), F.sum("count"))
+        classes, distinct, tokens = np.array(per_class.collect(), np.int64).reshape(-1, 3).T
+        own = counts.orderBy(F.desc("count"), "word").limit(own_symbols).collect()
+        words, own_counts = pa.array([row[0] for row in own], pa.string()), np.array([row[1] for row in own], np.int64)
+        own_masses = np.bincount(_classes(words), own_counts + 1, _CLASSES)
         # Each class keeps a count of 1 for the words that training never saw.
-        masses = np.bincount(classes, tokens + words, _CLASSES) - own_masses + 1
-        return cls(counts.where(band < lowest), frequent, len(own), masses, int(tokens.sum()), int(words.sum()))
+        masses = np.bincount(classes, tokens + distinct, _CLASSES) - own_masses + 1
+        return cls(words, own_counts, masses, int(tokens.sum()), int(distinct.sum()))
 
     @property
     def symbol_masses(self) -> np.ndarray:
-        return np.concatenate([self.class_masses, self.frequent["count"].to_numpy()[: self.own_symbols] + 1])
+        return np.concatenate([self.class_masses, self.counts + 1])
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Each text as symbols, with the sums that its frequent words contribute and the list of its others."""
-        shared = docs.sparkSession.sparkContext.broadcast(self.frequent.combine_chunks())
-        own_symbols, log_masses = self.own_symbols, np.log10(self.class_masses)
+        """Each text as `symbols`, with the `others`: the words for which a class stands there."""
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, known_counts = shared.value["word"].combine_chunks(), np.append(shared.value["count"].to_numpy(), 0)
             for batch in sliced(batches, "text", _ENCODED_AT_ONCE):
                 tokens = _tokens(batch["text"])
-                place = pc.index_in(tokens.vocabulary, known).fill_null(len(known)).to_numpy()
-                classes, log_counts = _classes(tokens.vocabulary), np.log10(known_counts[place] + 1)
-                symbols = np.where(place < own_symbols, _CLASSES + place, classes).astype("<u2")
-                within_class = np.where(place < own_symbols, 0, log_counts - log_masses[classes])
-                offsets, is_rare = offsets_of(tokens.counts), (place == len(known))[tokens.codes]
-                rare = tokens.vocabulary.take(tokens.codes[is_rare])
+                place = pc.index_in(tokens.vocabulary, self.words).fill_null(-1).to_numpy()
+                symbols = np.where(place < 0, _classes(tokens.vocabulary), _CLASSES + place).astype("<u2")[tokens.codes]
+                offsets, is_other = offsets_of(tokens.counts), symbols < _CLASSES
+                other_offsets = offsets_of(is_other)[offsets]
                 added = {
-                    "symbols": pack_bytes(symbols[tokens.codes], offsets),
-                    "log_counts": np.add.reduceat(log_counts[tokens.codes], offsets[:-1]),
-                    "within_class": np.add.reduceat(within_class[tokens.codes], offsets[:-1]),
-                    "rare": pa.ListArray.from_arrays(offsets_of(is_rare)[offsets].astype(np.int32), rare),
+                    "symbols": pack_bytes(symbols, offsets),
+                    "others": spaced(tokens.vocabulary, tokens.codes[is_other], other_offsets),
+                    "n_others": np.diff(other_offsets),
                 }
                 yield pa.record_batch({"doc_id": batch["doc_id"], "held_out": batch["held_out"], **added})
 
-        schema = f"{docs.drop('text').schema.toDDL()}, symbols binary, log_counts double, within_class double"
-        return docs.mapInArrow(encode, f"{schema}, rare array<string>")
+        schema = f"{docs.drop('text').schema.toDDL()}, symbols binary, others binary, n_others bigint"
+        return docs.mapInArrow(encode, schema)
 
 
-def _sequences(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _sequences(encoded: pa.Array, dtype: str = "<u2") -> tuple[np.ndarray, np.ndarray]:
     data, offsets = unpack_bytes(encoded)
-    return data.view("<u2"), np.diff(offsets) // 2
+    return data.view(dtype), np.diff(offsets) // np.dtype(dtype).itemsize
 
 
 def baum_welch_pass(sequences: DataFrame, model: HiddenMarkovModel, stretch: int) -> np.ndarray:
@@ -268,14 +277,68 @@ def baum_welch_pass(sequences: DataFrame, model: HiddenMarkovModel, stretch: int
     return np.bincount(cells.to_numpy(), values.to_numpy(), math.prod(shape)).reshape(shape)
 
 
-def _train(sequences: DataFrame, masses: np.ndarray, training: Training) -> HiddenMarkovModel:
+class _LastPass(NamedTuple):
+    """The model `before` the last pass, the `counts` of that pass, and the masses that smooth them."""
+
+    before: HiddenMarkovModel
+    counts: np.ndarray
+    background: np.ndarray
+    class_masses: np.ndarray
+
+    def re_estimate(self, words: WordCounts) -> HiddenMarkovModel:
+        """The trained model, with symbols for some `words`, given their counts in the whole corpus.
+
+        Each word gets one more count, which the states share as they share its class, and its part of the
+        background. So in every state, a class's words and its one unseen word have a probability of 1 together.
+        """
+        of_class = self.counts[:, 1 + len(self.counts) :][:, :_CLASSES]
+        shares, background = of_class / np.maximum(of_class.sum(axis=0), 1), self.background[:_CLASSES]
+        within_class = words.by_state + shares.take(words.classes, axis=1)
+        within_class += (background / self.class_masses)[words.classes] * (words.counts + 1)
+        within_class /= (shares * self.class_masses + background).take(words.classes, axis=1)
+        return HiddenMarkovModel.from_counts(self.counts, self.background).with_words(words.classes, within_class)
+
+
+def _train(sequences: DataFrame, masses: np.ndarray, training: Training) -> _LastPass:
     """Start from states that tend to persist and each like a random part of the symbols, then re-estimate."""
     states, background = training.states, masses / masses.sum() * len(masses) / training.states
     tastes = masses * np.random.default_rng(training.seed).lognormal(size=(states, len(masses)))
     counts = np.column_stack([np.zeros(states), 10 * states * np.eye(states), tastes])
     for _ in range(training.iterations):
-        counts = baum_welch_pass(sequences, HiddenMarkovModel.from_counts(counts, background), training.stretch)
-    return HiddenMarkovModel.from_counts(counts, background)
+        model = HiddenMarkovModel.from_counts(counts, background)
+        counts = baum_welch_pass(sequences, model, training.stretch)
+    return _LastPass(model, counts, background, masses[:_CLASSES])
+
+
+def _count_words(encoded: DataFrame, model: HiddenMarkovModel, training: Training) -> tuple[DataFrame, DataFrame]:
+    """The texts in blocks, each word with a symbol of its block, and the parcels of the words' expected counts."""
+    buckets = 1 + (encoded.agg(F.sum("n_others")).first()[0] or 0) // training.bucket_tokens
+    states, first_word = model.emissions.shape
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in gathered(batches, "symbols", 2 * training.block_tokens):
+            number, words = block["row"][0].as_py(), BlockWords.of(block["others"], buckets)
+            tied, lengths = _sequences(block["symbols"])
+            is_other, symbols, classes = tied < _CLASSES, tied.astype("<u4"), np.empty(len(words.words), np.uint8)
+            symbols[is_other], classes[words.codes] = first_word + words.codes, tied[is_other]
+            added = {"block": np.full(len(block), number), "symbols": pack_bytes(symbols, offsets_of(lengths))}
+            texts = pa.record_batch({"doc_id": block["doc_id"], "held_out": block["held_out"], **added})
+            untied = model.with_words(classes)
+            counts, by_state = np.zeros(len(classes), np.int64), np.zeros((states, len(classes)))
+            for part in sliced([texts.filter(pc.invert(texts["held_out"]))], "symbols", 2 * _TRAINED_AT_ONCE):
+                seen, sizes = _sequences(part["symbols"], "<u4")
+                counts += np.bincount(seen, minlength=first_word + len(classes))[first_word:]
+                by_state += untied.expected_counts(seen, sizes, training.stretch)[:, 1 + states + first_word :]
+            parcels = words.parcels(number, WordCounts(classes, counts, by_state)).to_struct_array()
+            texts = texts.to_struct_array()
+            yield pa.record_batch({"text": texts, "parcel": pa.nulls(len(texts), parcels.type)})
+            yield pa.record_batch({"text": pa.nulls(len(parcels), texts.type), "parcel": parcels})
+
+    text = StructType.fromDDL(f"{encoded.select('doc_id', 'held_out').schema.toDDL()}, block bigint, symbols binary")
+    schema = StructType().add("text", text).add("parcel", StructType.fromDDL(PARCEL))
+    # One task stores a block's texts and its parcels, so the two agree even if the task is repeated.
+    both = materialize(encoded.mapInArrow(count, schema))
+    return both.where("text IS NOT NULL").select("text.*"), both.where("parcel IS NOT NULL").select("parcel.*")
 
 
 def score_documents(
@@ -295,35 +358,32 @@ def score_documents(
     `held_out` is false. Without training rows, base_score is 0 and the model finds all classes equally likely.
     Other columns are ignored, and an empty table gives no rows.
     """
-    if not 0 <= training.own_symbols <= 2**16 - _CLASSES:
-        raise ValueError(f"There can be at most {2**16 - _CLASSES} own symbols")
+    if not 0 <= training.own_symbols <= 2**16 - _CLASSES or training.iterations < 1:
+        raise ValueError(f"Training needs a pass, and can untie at most {2**16 - _CLASSES} words from the start")
     docs = docs.select(F.col(id_column), F.coalesce(held_out, F.lit(False)), text_of(text_column))
     docs = docs.toDF("doc_id", "held_out", "text")
-    lexicon = _Lexicon.of(docs.where(~F.col("held_out")).select("text"), training)
+    lexicon = _Lexicon.of(docs.where(~F.col("held_out")).select("text"), training.own_symbols)
     encoded = materialize(lexicon.encode(docs).withColumn("row", F.monotonically_increasing_id()))
-    model = _train(encoded.where(~F.col("held_out")), lexicon.symbol_masses, training)
-
-    def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "symbols", _SCORED_AT_ONCE):
-            symbols, lengths = _sequences(batch["symbols"])
-            scored = batch.drop_columns("symbols").append_column("n_tokens", pa.array(lengths))
-            yield scored.append_column("log_symbols", pa.array(model.log10_likelihoods(symbols, lengths)))
-
-    texts = encoded.withColumn("rare", F.size("rare"))
-    passed_on = texts.drop("symbols").schema.toDDL()
-    scored = texts.mapInArrow(likelihoods, f"{passed_on}, n_tokens bigint, log_symbols double")
-    found = encoded.select("row", F.explode("rare").alias("word")).join(lexicon.rare, "word")
-    rare = found.groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
-    log_rare = F.coalesce("log_rare", F.lit(0.0))
-    score = F.col("log_symbols") + F.col("within_class") + log_rare
+    last_pass = _train(encoded.where(~F.col("held_out")), lexicon.symbol_masses, training)
+    texts, parcels = _count_words(encoded, last_pass.before, training)
     log_total = math.log10(lexicon.tokens + lexicon.distinct + 1)
-    return scored.join(rare, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_tokens") - F.col("rare") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        F.lit(lexicon.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("log_counts") + log_rare - F.col("n_tokens") * log_total).alias("base_score"),
-        score.alias("score"),
-        F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
-    )
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
+        words = block_totals(answers, training.states)
+        counts = np.concatenate([np.zeros(_CLASSES), lexicon.counts, words.counts])
+        symbols, lengths = _sequences(column_of(block, "symbols"), "<u4")
+        starts = offsets_of(lengths)[:-1]
+        scores = {
+            "n_tokens": lengths,
+            "n_known": np.add.reduceat((counts > 0)[symbols], starts, dtype=np.int64),
+            "train_tokens": np.full(len(block), lexicon.tokens),
+            "base_score": np.add.reduceat(np.log10(counts + 1)[symbols], starts) - lengths * log_total,
+            "score": last_pass.re_estimate(words).log10_likelihoods(symbols, lengths),
+        }
+        return pa.table({"doc_id": block["doc_id"], "held_out": block["held_out"], **scores})
+
+    added = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    blocks = texts.groupBy("block").cogroup(corpus_totals(parcels, training.states).groupBy("block"))
+    scored = blocks.applyInArrow(score, f"{texts.select('doc_id', 'held_out').schema.toDDL()}, {added}")
+    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
