@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import SLICE_BYTES
 from tickloom.operators.grouping import hot_keys, is_among
-from tickloom.scratch import materialize
+from tickloom.scratch import materialize, shared_folder, write_and_read
 from tickloom.session import temporary_settings
+from tickloom.sources import files
 
 # Tables of a few fixed-width columns are broadcast up to this many rows, and joined by a shuffle beyond.
 BROADCAST_ROWS = 500_000
@@ -56,6 +58,16 @@ def materialize_in_slices(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` rows for the length of a block and then free their files, so no result may still need them."""
+    folder = files.own_folder(f"{shared_folder(rows.sparkSession)}/rows_")
+    try:
+        yield write_and_read(rows, folder)
+    finally:
+        files.remove_own(rows.sparkSession, folder)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if a count shows that it is small."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored

@@ -34,9 +34,10 @@ from tickloom.llm.arrays import (
     split_words,
     unpack_bytes,
 )
-from tickloom.llm.frames import text_of
+from tickloom.llm.frames import stored_meanwhile, text_of
 from tickloom.llm.word_counts import PARCEL, BlockWords, WordCounts, block_totals, corpus_totals, spaced
 from tickloom.scratch import materialize
+from tickloom.session import temporary_settings
 
 # The token that ends every text. No word is empty.
 END = ""
@@ -220,11 +221,11 @@ class _Lexicon:
     @classmethod
     def of(cls, texts: DataFrame, own_symbols: int) -> _Lexicon:
         partial = texts.mapInArrow(_count_tokens, "word string, count bigint")
-        counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
-        last_byte = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -1, 1)), 16, 10)
-        per_class = counts.groupBy(F.coalesce(last_byte.try_cast("int"), F.lit(0))).agg(F.count("*"), F.sum("count"))
-        classes, distinct, tokens = np.array(per_class.collect(), np.int64).reshape(-1, 3).T
-        own = counts.orderBy(F.desc("count"), "word").limit(own_symbols).collect()
+        last_byte = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -1, 1)), 16, 10).try_cast("int")
+        with stored_meanwhile(partial.groupBy("word").agg(F.sum("count").alias("count"))) as counts:
+            per_class = counts.groupBy(F.coalesce(last_byte, F.lit(0))).agg(F.count("*"), F.sum("count")).collect()
+            own = counts.orderBy(F.desc("count"), "word").limit(own_symbols).collect()
+        classes, distinct, tokens = np.array(per_class, np.int64).reshape(-1, 3).T
         words, own_counts = pa.array([row[0] for row in own], pa.string()), np.array([row[1] for row in own], np.int64)
         own_masses = np.bincount(_classes(words), own_counts + 1, _CLASSES)
         # Each class keeps a count of 1 for the words that training never saw.
@@ -337,7 +338,8 @@ def _count_words(encoded: DataFrame, model: HiddenMarkovModel, training: Trainin
     text = StructType.fromDDL(f"{encoded.select('doc_id', 'held_out').schema.toDDL()}, block bigint, symbols binary")
     schema = StructType().add("text", text).add("parcel", StructType.fromDDL(PARCEL))
     # One task stores a block's texts and its parcels, so the two agree even if the task is repeated.
-    both = materialize(encoded.mapInArrow(count, schema))
+    with temporary_settings(encoded.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        both = materialize(encoded.mapInArrow(count, schema))
     return both.where("text IS NOT NULL").select("text.*"), both.where("parcel IS NOT NULL").select("parcel.*")
 
 
@@ -363,9 +365,9 @@ def score_documents(
     docs = docs.select(F.col(id_column), F.coalesce(held_out, F.lit(False)), text_of(text_column))
     docs = docs.toDF("doc_id", "held_out", "text")
     lexicon = _Lexicon.of(docs.where(~F.col("held_out")).select("text"), training.own_symbols)
-    encoded = materialize(lexicon.encode(docs).withColumn("row", F.monotonically_increasing_id()))
-    last_pass = _train(encoded.where(~F.col("held_out")), lexicon.symbol_masses, training)
-    texts, parcels = _count_words(encoded, last_pass.before, training)
+    with stored_meanwhile(lexicon.encode(docs).withColumn("row", F.monotonically_increasing_id())) as encoded:
+        last_pass = _train(encoded.where(~F.col("held_out")), lexicon.symbol_masses, training)
+        texts, parcels = _count_words(encoded, last_pass.before, training)
     log_total = math.log10(lexicon.tokens + lexicon.distinct + 1)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
