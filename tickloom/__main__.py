@@ -57,7 +57,8 @@ def _refresh(options: argparse.Namespace) -> None:
         result = refresh.refresh_one_symbol(options.symbols[0], probes, responses, options.root, table)
     else:
         result = refresh.refresh_symbols(probes, responses, options.root, table, symbols)
-    print(f"{options.table} has {result.warehouse.count()} rows; {result.invalid_responses.count()} invalid responses")
+    loaded = result.outcomes.count() - result.not_loaded.count()
+    print(f"{loaded} symbols loaded into {options.table}; {result.invalid_responses.count()} invalid responses")
     exit_unless_all_loaded(result)
 
 

@@ -169,7 +169,7 @@ def _committed_loads(spark: SparkSession, location: str) -> list[str]:
     return [marker.rpartition("/")[0] for marker in files.matching(spark, f"{location}/load_*/{_COMPLETE}")]
 
 
-def _partition_folders(spark: SparkSession, location: str) -> list[str]:
+def partition_folders(spark: SparkSession, location: str) -> list[str]:
     """The folders `<column>=<number>` of a table, oldest first: those begun by appends, then those of each load."""
     complete = set(_committed_loads(spark, location))
     appended, loaded = (files.matching(spark, f"{location}/{pattern}") for pattern in ("*=*", "load_*/*=*"))
@@ -200,7 +200,7 @@ def by_symbol(spark: SparkSession, name: str, root: str, shards: int | None = No
         if spark.catalog.tableExists(name):
             names = spark.table(name).columns
         else:
-            folders = _partition_folders(spark, "/".join([root, *split_name(name)]))
+            folders = partition_folders(spark, "/".join([root, *split_name(name)]))
             names = [folder.rpartition("/")[2] for folder in folders]
         shards = shards_named_in(names) or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return in_shards(f"{_SHARD_COLUMN}{shards}", shards)
@@ -252,7 +252,7 @@ class PartitionedTable(CatalogTable):
         super().__init__(spark, name, root, columns)
 
     def _create(self, columns: str) -> None:
-        column, stored = self.partitioning.column, _partition_folders(self.spark, self.location)
+        column, stored = self.partitioning.column, partition_folders(self.spark, self.location)
         if not all(folder.rpartition("/")[2].startswith(f"{column}=") for folder in stored):
             raise ValueError(f"The files in {self.location} are not partitioned by {column}")
         self.spark.sql(
@@ -297,7 +297,7 @@ class PartitionedTable(CatalogTable):
 
     def superseded(self) -> list[str]:
         """The partition folders that counted once and no longer do, for a retention policy."""
-        stored = _partition_folders(self.spark, self.location)
+        stored = partition_folders(self.spark, self.location)
         current = self._folders(self.catch_up())
         return [folder for folder in stored if current.get(int(folder.rpartition("=")[2]), folder) != folder]
 
@@ -424,7 +424,7 @@ class PartitionedTable(CatalogTable):
                 files.remove_own(self.spark, load)
                 raise ConcurrentWriteError(f"Another writer changed {self.name} during this load")
             loads = dict.fromkeys(map(str, written), load.rpartition("/")[2])
-            return {"loads": state.get("loads", {}) | loads, **changes}
+            return {"loads": loads, **changes}
 
         self._commits.commit(with_load)
         files.touch(self.spark, f"{load}/{_COMPLETE}")

@@ -55,7 +55,7 @@ class StreamingTable(ABC):
         """The table as it stands."""
 
     def compact(self) -> None:
-        """Drop what later batches have superseded, while the stream is stopped. Reading gives the same rows."""
+        """Drop what is superseded and fold old batches, while the stream is stopped. Reading gives the same rows."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at the interval `every`, such as "1 minute"; without one, stop once caught up."""

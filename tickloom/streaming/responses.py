@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.operators.flatten import flatten_documents
 from tickloom.operators.responses import NEWEST, is_valid, judge_responses, triage
 from tickloom.schemas import BAR, TABLES, WAREHOUSE_BAR
-from tickloom.sinks.tables import VersionedTable, by_batch, cached
+from tickloom.sinks.batches import BatchTable
+from tickloom.sinks.tables import VersionedTable, cached
 from tickloom.streaming.base import StreamingTable
 
 _QUARANTINE = f"{TABLES['chart_responses']}, verdict string"
@@ -26,21 +27,25 @@ class BarLog(StreamingTable):
     def __init__(self, spark: SparkSession, name: str, root: str) -> None:
         super().__init__(spark, name, root)
         columns = f"response_id bigint, quote_index int, position int, symbol string, fetched_at timestamp, {BAR}"
-        self.bars = self._table(columns, by_batch())
-        self.quarantine = self._table(_QUARANTINE, by_batch(), "_quarantine")
+        self.bars = BatchTable(spark, name, root, columns)
+        self.quarantine = BatchTable(spark, f"{name}_quarantine", root, _QUARANTINE)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         return responses.dropDuplicates(["response_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(_judged(batch, batch_id)) as judged:
-            origin = ["response_id", "symbol", "fetched_at", "batch_id"]
-            self.bars.overwrite_partitions(flatten_documents(judged.where(is_valid()), origin))
-            self.quarantine.overwrite_partitions(judged.where(~is_valid()))
+            origin = ["response_id", "symbol", "fetched_at"]
+            self.bars.put(flatten_documents(judged.where(is_valid()), origin), batch_id)
+            self.quarantine.put(judged.where(~is_valid()), batch_id)
 
     def read(self) -> DataFrame:
         return self.bars.read()
 
+    def compact(self) -> None:
+        self.bars.fold()
+        self.quarantine.fold()
+
 
 class LiveWarehouse(StreamingTable):
     """Each symbol's bars from its newest valid response. Invalid responses go to `quarantine`.
@@ -51,22 +56,22 @@ class LiveWarehouse(StreamingTable):
 
     def __init__(self, spark: SparkSession, name: str, root: str, shards: int | None = None) -> None:
         super().__init__(spark, name, root)
-        self.bars = self._table(f"{WAREHOUSE_BAR}, response_id bigint, batch_id bigint", by_batch())
+        self.bars = BatchTable(spark, name, root, f"{WAREHOUSE_BAR}, response_id bigint, batch_id bigint")
         winners = "symbol string, fetched_at timestamp, response_id bigint, batch_id bigint"
         self.winners = VersionedTable(
             self._table(winners, self._by_symbol(shards, "_winners"), "_winners"), ["symbol"], NEWEST
         )
-        self.quarantine = self._table(_QUARANTINE, by_batch(), "_quarantine")
+        self.quarantine = BatchTable(spark, f"{name}_quarantine", root, _QUARANTINE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(triage(_judged(batch, batch_id), is_valid())) as triaged:
-            self.quarantine.overwrite_partitions(triaged.where(~F.col("usable")))
+            self.quarantine.put(triaged.where(~F.col("usable")), batch_id)
             # Only earlier batches are compared with, so a batch that is offered again writes the same bars.
             earlier = self.winners.stored.read().where(F.col("batch_id") < batch_id)
             stored = earlier.groupBy("symbol").agg(F.max(F.struct(*NEWEST)).alias("stored"))
             is_newer = F.col("stored").isNull() | (F.struct(*NEWEST) > F.col("stored"))
             newer = triaged.where("usable").join(stored, "symbol", "left").where(is_newer)
-            self.bars.overwrite_partitions(flatten_documents(newer, ["symbol", "response_id", "batch_id"]))
+            self.bars.put(flatten_documents(newer, ["symbol", "response_id"]), batch_id)
             self.winners.put(newer)
 
     def _current(self, bars: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -78,3 +83,5 @@ class LiveWarehouse(StreamingTable):
     def compact(self) -> None:
         self.bars.rewrite(lambda bars: self._current(bars, "left_anti"), self._current)
         self.winners.compact()
+        self.bars.fold()
+        self.quarantine.fold()
