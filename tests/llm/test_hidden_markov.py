@@ -26,6 +26,7 @@ def test_likelihoods_and_expected_counts_equal_a_sum_over_all_paths():
     flat, lengths = np.concatenate(sequences), np.array([1, 5, 3])
     assert model.log10_likelihoods(flat, lengths) == pytest.approx(np.log10(likelihoods))
     for stretch in (1, 2, 4, 5):
+        assert model.log10_likelihoods(flat, lengths, stretch) == pytest.approx(np.log10(likelihoods), rel=1e-12)
         assert model.expected_counts(flat, lengths, stretch) == pytest.approx(counts, abs=1e-5)
 
 

@@ -4,7 +4,7 @@ Every word of the training texts has its own emission probability in every state
 symbol each, and their probabilities go to all tasks. Any other word is emitted in two steps, as the class of its
 last byte and then as one of that class; its counts per state stay spread over the cluster (`word_counts`). While
 the states take shape, the second step is the same for all of them, so those passes shuffle only a small table.
-The last re-estimate unties it, word by word.
+The last pass unties it, word by word.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from tickloom.llm.arrays import (
     Words,
@@ -46,6 +47,9 @@ _CLASSES = 256
 _COUNTED_AT_ONCE = 16 << 20
 _ENCODED_AT_ONCE = 8 << 20
 _TRAINED_AT_ONCE = 2 << 20
+# Scoring has no way back to walk, so it can afford this many times more steps and fewer cuts.
+_SCORED_STRETCHES = 4
+_CELL = "cell bigint, count double"
 
 
 @dataclass(frozen=True)
@@ -98,7 +102,7 @@ class HiddenMarkovModel:
         The sequences must come longest first, each with a column of `predicted` first states, whose precision is
         kept throughout. Scaling each step to a sum of 1 prevents underflow.
         """
-        onward, emissions = self.transitions.T.astype(predicted.dtype), self.emissions.astype(predicted.dtype)
+        onward, emissions = self.transitions.T.astype(predicted.dtype), np.asarray(self.emissions, predicted.dtype)
         for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
             seen = symbols[starts[:running] + step].astype(np.intp)
             likelihood = emissions.take(seen, axis=1)
@@ -108,11 +112,11 @@ class HiddenMarkovModel:
             yield seen, likelihood, states, scale
             predicted = onward @ states
 
-    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, precision: type) -> np.ndarray:
         """Per stretch, up to a factor: the odds of its symbols and of each state after it, given its first state."""
         order, count = np.argsort(-lengths, kind="stable"), len(self.initial)
-        onward, emissions = self.transitions.T.astype(np.float32), self.emissions.astype(np.float32)
-        starts, products = starts[order], np.repeat(np.eye(count, dtype=np.float32)[:, :, None], len(order), axis=2)
+        onward, emissions = self.transitions.T.astype(precision), self.emissions.astype(precision, copy=False)
+        starts, products = starts[order], np.repeat(np.eye(count, dtype=precision)[:, :, None], len(order), axis=2)
         transfers = np.empty((len(order), count, count))
         for step, going_on in enumerate(np.searchsorted(-lengths[order], -np.arange(1, lengths.max(initial=0) + 1))):
             running = products.shape[2]
@@ -124,13 +128,13 @@ class HiddenMarkovModel:
                 products = products[:, :, :going_on]
         return transfers
 
-    def _stretches(self, symbols: np.ndarray, lengths: np.ndarray, stretch: int) -> _Stretches:
+    def _stretches(self, symbols: np.ndarray, lengths: np.ndarray, stretch: int, precision: type) -> _Stretches:
         """Cut consecutive sequences, and carry the states across the cuts in both directions."""
         parts = -(-lengths // stretch)
         owners, places = owners_of(parts), ranges(np.zeros_like(parts), parts)
         sizes = np.minimum(stretch, lengths[owners] - places * stretch)
         starts, cut = offsets_of(sizes)[:-1], np.flatnonzero(parts[owners] > 1)
-        transfers = self._transfers(symbols, starts[cut], sizes[cut])
+        transfers = self._transfers(symbols, starts[cut], sizes[cut], precision)
         predicted, ahead = np.tile(self.initial, (len(sizes), 1)), np.ones((len(sizes), len(self.initial)))
         for row, transfer in zip(cut, transfers):
             if places[row] + 1 < parts[owners[row]]:
@@ -142,17 +146,19 @@ class HiddenMarkovModel:
         columns = starts, sizes, places == 0, places + 1 < parts[owners], predicted, ahead
         return _Stretches(*(column[order].T for column in columns))
 
-    def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(
+        self, symbols: np.ndarray, lengths: np.ndarray, stretch: int = Training.stretch
+    ) -> np.ndarray:
         """The exact log10 probability of each of consecutive sequences."""
-        order, totals = np.argsort(-lengths, kind="stable"), np.zeros(len(lengths))
-        predicted = np.repeat(self.initial[:, None], len(lengths), axis=1)
-        for _, _, _, scale in self._forward(symbols, offsets_of(lengths)[order], lengths[order], predicted):
+        cut = self._stretches(symbols, lengths, stretch, np.float64)
+        totals = np.zeros(len(cut.sizes))
+        for _, _, _, scale in self._forward(symbols, cut.starts, cut.sizes, cut.predicted):
             totals[: len(scale)] += np.log10(scale)
-        return totals[np.argsort(order)]
+        return np.bincount(np.searchsorted(np.cumsum(lengths), cut.starts, "right"), totals, len(lengths))
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, stretch: int = Training.stretch) -> np.ndarray:
         """A row per state: how often it is expected to come first, to precede each state and to emit each symbol."""
-        cut = self._stretches(symbols, lengths, stretch)
+        cut = self._stretches(symbols, lengths, stretch, np.float32)
         steps = list(self._forward(symbols, cut.starts, cut.sizes, cut.predicted.astype(np.float32, order="C")))
         transitions, moves = self.transitions.astype(np.float32), np.zeros(self.transitions.shape)
         ahead = np.zeros((len(self.initial), 0), np.float32)
@@ -221,11 +227,14 @@ class _Lexicon:
     @classmethod
     def of(cls, texts: DataFrame, own_symbols: int) -> _Lexicon:
         partial = texts.mapInArrow(_count_tokens, "word string, count bigint")
+        band = F.floor(F.log2("count"))
         last_byte = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -1, 1)), 16, 10).try_cast("int")
         with stored_meanwhile(partial.groupBy("word").agg(F.sum("count").alias("count"))) as counts:
-            per_class = counts.groupBy(F.coalesce(last_byte, F.lit(0))).agg(F.count("*"), F.sum("count")).collect()
-            own = counts.orderBy(F.desc("count"), "word").limit(own_symbols).collect()
-        classes, distinct, tokens = np.array(per_class, np.int64).reshape(-1, 3).T
+            # At most 63 bands of counts times 256 classes, whatever the size of the corpus.
+            cells = counts.groupBy(band, F.coalesce(last_byte, F.lit(0))).agg(F.count("*"), F.sum("count"))
+            bands, classes, distinct, tokens = np.array(cells.collect(), np.int64).reshape(-1, 4).T
+            lowest = int(np.count_nonzero(np.cumsum(np.bincount(bands, distinct)[::-1]) >= own_symbols)) - 1
+            own = counts.where(band >= lowest).orderBy(F.desc("count"), "word").limit(own_symbols).collect()
         words, own_counts = pa.array([row[0] for row in own], pa.string()), np.array([row[1] for row in own], np.int64)
         own_masses = np.bincount(_classes(words), own_counts + 1, _CLASSES)
         # Each class keeps a count of 1 for the words that training never saw.
@@ -262,6 +271,15 @@ def _sequences(encoded: pa.Array, dtype: str = "<u2") -> tuple[np.ndarray, np.nd
     return data.view(dtype), np.diff(offsets) // np.dtype(dtype).itemsize
 
 
+def _cells(counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts != 0]})
+
+
+def _added_up(partial: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    cells, values = partial.groupBy("cell").sum("count").toArrow().columns
+    return np.bincount(cells.to_numpy(), values.to_numpy(), math.prod(shape)).reshape(shape)
+
+
 def baum_welch_pass(sequences: DataFrame, model: HiddenMarkovModel, stretch: int) -> np.ndarray:
     """The `expected_counts` of all rows of `symbols`, added up within each partition and then across them."""
     shape = len(model.initial), 1 + len(model.initial) + model.emissions.shape[1]
@@ -271,22 +289,71 @@ def baum_welch_pass(sequences: DataFrame, model: HiddenMarkovModel, stretch: int
         for batch in sliced(batches, "symbols", _TRAINED_AT_ONCE):
             symbols, lengths = _sequences(batch["symbols"])
             sums += model.expected_counts(symbols, lengths, stretch)
-        yield pa.record_batch({"cell": np.flatnonzero(sums), "count": sums[sums != 0]})
+        yield _cells(sums)
+
+    return _added_up(sequences.select("symbols").mapInArrow(count, _CELL), shape)
+
+
+def _count_block(
+    block: pa.RecordBatch, model: HiddenMarkovModel, buckets: int, stretch: int
+) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:
+    """A block's texts with a symbol for every word, and its expected counts: of words as parcels, and of the rest."""
+    number, words = block["row"][0].as_py(), BlockWords.of(block["others"], buckets)
+    (states, first_word), (tied, lengths) = model.emissions.shape, _sequences(block["symbols"])
+    is_other, symbols, classes = tied < _CLASSES, tied.astype("<u4"), np.empty(len(words.words), np.uint8)
+    symbols[is_other], classes[words.codes] = first_word + words.codes, tied[is_other]
+    added = {"block": np.full(len(block), number), "symbols": pack_bytes(symbols, offsets_of(lengths))}
+    texts = pa.record_batch({"doc_id": block["doc_id"], "held_out": block["held_out"], **added})
+
+    untied, counts = model.with_words(classes), np.zeros(first_word + len(classes), np.int64)
+    expected = np.zeros((states, 1 + states + len(counts)))
+    for part in sliced([texts.filter(pc.invert(texts["held_out"]))], "symbols", 2 * _TRAINED_AT_ONCE):
+        seen, sizes = _sequences(part["symbols"], "<u4")
+        counts += np.bincount(seen, minlength=len(counts))
+        expected += untied.expected_counts(seen, sizes, stretch)
+    of_symbols, of_words = np.hsplit(expected, [1 + states + first_word])
+    of_symbols[:, 1 + states :][:, :_CLASSES] += [np.bincount(classes, own, _CLASSES) for own in of_words]
+    return texts, words.parcels(number, WordCounts(classes, counts[first_word:], of_words)), of_symbols
+
+
+def _last_pass(
+    encoded: DataFrame, model: HiddenMarkovModel, training: Training
+) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """A `baum_welch_pass` that also counts word by word: `_count_block` for the whole corpus."""
+    buckets = 1 + (encoded.agg(F.sum("n_others")).first()[0] or 0) // training.bucket_tokens
+    shape = len(model.initial), 1 + len(model.initial) + model.emissions.shape[1]
+    text = f"{encoded.select('doc_id', 'held_out').schema.toDDL()}, block bigint, symbols binary"
+    kinds = {"text": text, "parcel": PARCEL, "cell": _CELL}
+    schema = StructType([StructField(kind, StructType.fromDDL(ddl)) for kind, ddl in kinds.items()]).toNullable()
+    fields = to_arrow_schema(schema)
 
-    partial = sequences.select("symbols").mapInArrow(count, "cell bigint, count double")
-    cells, values = partial.groupBy("cell").sum("count").toArrow().columns
-    return np.bincount(cells.to_numpy(), values.to_numpy(), math.prod(shape)).reshape(shape)
+    def as_kind(kind: str, rows: pa.RecordBatch) -> pa.RecordBatch:
+        absent = {field.name: pa.nulls(len(rows), field.type) for field in fields}
+        return pa.record_batch(absent | {kind: rows.to_struct_array()})
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for block in gathered(batches, "symbols", 2 * training.block_tokens):
+            texts, parcels, of_symbols = _count_block(block, model, buckets, training.stretch)
+            sums += of_symbols
+            yield from (as_kind("text", texts), as_kind("parcel", parcels))
+        yield as_kind("cell", _cells(sums))
+
+    # One task stores a block's texts and its counts, so they agree even if the task is repeated.
+    with temporary_settings(encoded.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        stored = materialize(encoded.mapInArrow(count, schema))
+    texts, parcels, cells = (stored.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in kinds)
+    return texts, parcels, _added_up(cells, shape)
 
-class _LastPass(NamedTuple):
-    """The model `before` the last pass, the `counts` of that pass, and the masses that smooth them."""
 
-    before: HiddenMarkovModel
+class _Trained(NamedTuple):
+    """The `counts` of the last pass, and the masses that smooth them."""
+
     counts: np.ndarray
     background: np.ndarray
     class_masses: np.ndarray
 
-    def re_estimate(self, words: WordCounts) -> HiddenMarkovModel:
+    def model_for(self, words: WordCounts) -> HiddenMarkovModel:
         """The trained model, with symbols for some `words`, given their counts in the whole corpus.
 
         Each word gets one more count, which the states share as they share its class, and its part of the
@@ -300,47 +367,16 @@ class _LastPass(NamedTuple):
         return HiddenMarkovModel.from_counts(self.counts, self.background).with_words(words.classes, within_class)
 
 
-def _train(sequences: DataFrame, masses: np.ndarray, training: Training) -> _LastPass:
+def _train(encoded: DataFrame, masses: np.ndarray, training: Training) -> tuple[DataFrame, DataFrame, _Trained]:
     """Start from states that tend to persist and each like a random part of the symbols, then re-estimate."""
     states, background = training.states, masses / masses.sum() * len(masses) / training.states
     tastes = masses * np.random.default_rng(training.seed).lognormal(size=(states, len(masses)))
     counts = np.column_stack([np.zeros(states), 10 * states * np.eye(states), tastes])
-    for _ in range(training.iterations):
-        model = HiddenMarkovModel.from_counts(counts, background)
-        counts = baum_welch_pass(sequences, model, training.stretch)
-    return _LastPass(model, counts, background, masses[:_CLASSES])
-
-
-def _count_words(encoded: DataFrame, model: HiddenMarkovModel, training: Training) -> tuple[DataFrame, DataFrame]:
-    """The texts in blocks, each word with a symbol of its block, and the parcels of the words' expected counts."""
-    buckets = 1 + (encoded.agg(F.sum("n_others")).first()[0] or 0) // training.bucket_tokens
-    states, first_word = model.emissions.shape
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in gathered(batches, "symbols", 2 * training.block_tokens):
-            number, words = block["row"][0].as_py(), BlockWords.of(block["others"], buckets)
-            tied, lengths = _sequences(block["symbols"])
-            is_other, symbols, classes = tied < _CLASSES, tied.astype("<u4"), np.empty(len(words.words), np.uint8)
-            symbols[is_other], classes[words.codes] = first_word + words.codes, tied[is_other]
-            added = {"block": np.full(len(block), number), "symbols": pack_bytes(symbols, offsets_of(lengths))}
-            texts = pa.record_batch({"doc_id": block["doc_id"], "held_out": block["held_out"], **added})
-            untied = model.with_words(classes)
-            counts, by_state = np.zeros(len(classes), np.int64), np.zeros((states, len(classes)))
-            for part in sliced([texts.filter(pc.invert(texts["held_out"]))], "symbols", 2 * _TRAINED_AT_ONCE):
-                seen, sizes = _sequences(part["symbols"], "<u4")
-                counts += np.bincount(seen, minlength=first_word + len(classes))[first_word:]
-                by_state += untied.expected_counts(seen, sizes, training.stretch)[:, 1 + states + first_word :]
-            parcels = words.parcels(number, WordCounts(classes, counts, by_state)).to_struct_array()
-            texts = texts.to_struct_array()
-            yield pa.record_batch({"text": texts, "parcel": pa.nulls(len(texts), parcels.type)})
-            yield pa.record_batch({"text": pa.nulls(len(parcels), texts.type), "parcel": parcels})
-
-    text = StructType.fromDDL(f"{encoded.select('doc_id', 'held_out').schema.toDDL()}, block bigint, symbols binary")
-    schema = StructType().add("text", text).add("parcel", StructType.fromDDL(PARCEL))
-    # One task stores a block's texts and its parcels, so the two agree even if the task is repeated.
-    with temporary_settings(encoded.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
-        both = materialize(encoded.mapInArrow(count, schema))
-    return both.where("text IS NOT NULL").select("text.*"), both.where("parcel IS NOT NULL").select("parcel.*")
+    sequences = encoded.where(~F.col("held_out"))
+    for _ in range(training.iterations - 1):
+        counts = baum_welch_pass(sequences, HiddenMarkovModel.from_counts(counts, background), training.stretch)
+    texts, parcels, counts = _last_pass(encoded, HiddenMarkovModel.from_counts(counts, background), training)
+    return texts, parcels, _Trained(counts, background, masses[:_CLASSES])
 
 
 def score_documents(
@@ -366,8 +402,7 @@ def score_documents(
     docs = docs.toDF("doc_id", "held_out", "text")
     lexicon = _Lexicon.of(docs.where(~F.col("held_out")).select("text"), training.own_symbols)
     with stored_meanwhile(lexicon.encode(docs).withColumn("row", F.monotonically_increasing_id())) as encoded:
-        last_pass = _train(encoded.where(~F.col("held_out")), lexicon.symbol_masses, training)
-        texts, parcels = _count_words(encoded, last_pass.before, training)
+        texts, parcels, trained = _train(encoded, lexicon.symbol_masses, training)
     log_total = math.log10(lexicon.tokens + lexicon.distinct + 1)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -381,7 +416,7 @@ def score_documents(
             "n_known": np.add.reduceat((counts > 0)[symbols], starts, dtype=np.int64),
             "train_tokens": np.full(len(block), lexicon.tokens),
             "base_score": np.add.reduceat(np.log10(counts + 1)[symbols], starts) - lengths * log_total,
-            "score": last_pass.re_estimate(words).log10_likelihoods(symbols, lengths),
+            "score": trained.model_for(words).log10_likelihoods(symbols, lengths, _SCORED_STRETCHES * training.stretch),
         }
         return pa.table({"doc_id": block["doc_id"], "held_out": block["held_out"], **scores})
 
