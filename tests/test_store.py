@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, once_before, physical_plan, rows_of, run_sql, write_tables
 from tests.test_refresh import AWKWARD_SYMBOLS, answer, files, named, run
+from tickloom.__main__ import main
 from tickloom.functions.csv_text import HEADER
 from tickloom.operators import inventory
 from tickloom.plans import formatting, landing, loading, refresh
@@ -56,7 +57,9 @@ def test_any_file_is_stored_unchanged_and_judged_like_the_sql_does(spark, tmp_pa
     assert sorted(path.read_bytes().decode() for path in Path(root).glob("formatted/*/*/*")) == sorted(contents)
     with temporary_settings(spark, SMALL_SPLITS):
         bars, audit = loading.audited_bars(store)
+        bad_lines = loading.report_bad_lines(store)
     assert_same_rows(audit, run_sql(data_dir, upkeep_sql.CSV_AUDIT))
+    assert_same_rows(bad_lines.drop("file"), run_sql(data_dir, upkeep_sql.UNLOADABLE_LINES))
     assert_same_rows(bars, run_sql(data_dir, steps_sql.CSV_SCAN))
 
 
@@ -76,6 +79,36 @@ def test_one_large_file_is_read_as_csv_by_several_tasks(spark, tmp_path, root, m
     assert rows_of(bars, "timestamp") == [(number,) for number in range(1, 4_000)]
 
 
+def test_files_without_a_last_line_feed_are_read_only_once(spark, tmp_path, root, monkeypatch):
+    lines = [HEADER, *[LINE] * 4_000]
+    contents = {"LF": "\n".join(lines), "CRLF": "\r\n".join(lines), "CUT": "\n".join([*lines, "1,2."]), "BARE": HEADER}
+    source = bucket(tmp_path / "bucket", {f"{s}/formatted_prices/a.csv": text for s, text in contents.items()})
+    store = PriceStore(spark, root)
+    landing.import_outputs_at(source, store)
+
+    monkeypatch.delattr(csv_files, "_as_plain_lines")
+    with temporary_settings(spark, SMALL_SPLITS):
+        scan = csv_files.CsvScan(store.file_set(CSV, store.live(CSV)))
+    assert rows_of(scan.audit(), "symbol", "lines") == [("BARE", 0), ("CRLF", 4_000), ("CUT", 4_001), ("LF", 4_000)]
+    assert rows_of(scan.bad_lines().drop("file")) == [("CUT", 4_002, "field_count")]
+
+
+def test_the_load_command_names_bad_lines_and_missing_outputs(spark, tmp_path, table_name, root, capsys):
+    contents = {"A": [LINE], "BAD": [LINE, "", LINE.replace("2.5", "n/a")], "UNASKED": [LINE]}
+    outputs = {f"{s}/formatted_prices/a.csv": "\n".join([HEADER, *lines]) for s, lines in contents.items()}
+    options = ["--bucket", bucket(tmp_path / "bucket", outputs), "--root", root, "--table", table_name]
+    with pytest.raises(SystemExit, match="2 symbols did not load"):
+        main(["load", "A", "BAD", "NONE", *options])
+
+    assert rows_of(spark.table(table_name), "symbol", "close") == [("A", 2.5)]
+    complaints = capsys.readouterr().err
+    assert "not loaded: 'NONE' (no output)" in complaints
+    assert "n/a" in Path(re.search(r"'BAD' \(file:(.*):4: close\)", complaints)[1]).read_text().split("\n")[3]
+
+    main(["load", "A", "--bucket", root, "--root", f"{root}_copy", "--table", f"copy_{table_name}"])
+    assert rows_of(spark.table(f"copy_{table_name}"), "symbol", "close") == [("A", 2.5)]
+
+
 def test_a_read_opens_one_file_per_symbol_after_any_number_of_writes(spark, root):
     store, symbols = PriceStore(spark, root), [f"S{number}" for number in range(60)]
     store.journal.max_parts = 2

@@ -1,4 +1,4 @@
-"""The command line: `python -m tickloom list | run | refresh | maintain`."""
+"""The command line: `python -m tickloom list | run | refresh | load | maintain`."""
 
 from __future__ import annotations
 
@@ -10,10 +10,10 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import queries
-from tickloom.plans import refresh
+from tickloom.plans import landing, loading, refresh
 from tickloom.schemas import BAR_COLUMNS, WAREHOUSE_COLUMNS
 from tickloom.scratch import unique_name
 from tickloom.session import build_session
@@ -42,11 +42,14 @@ def _database_table(spark: SparkSession, options: argparse.Namespace) -> Databas
     return DatabaseTable(spark, options.jdbc_url, options.table, properties, columns)
 
 
+def _symbols(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    symbols = spark.createDataFrame([(symbol,) for symbol in options.symbols], "symbol string")
+    return symbols.union(spark.read.parquet(options.symbol_table).select("symbol")) if options.symbol_table else symbols
+
+
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
-    symbols = spark.createDataFrame([(symbol,) for symbol in options.symbols], "symbol string")
-    if options.symbol_table:
-        symbols = symbols.union(spark.read.parquet(options.symbol_table).select("symbol"))
+    symbols = _symbols(spark, options)
     transport = HttpTransport(tasks=options.tasks, attempts=options.attempts)
     provider = Provider(options.base_url, dict(options.header), options.interval, options.range, transport)
     table = _database_table(spark, options) if options.jdbc_url else options.table
@@ -71,6 +74,26 @@ def exit_unless_all_loaded(result: refresh.RefreshResult) -> None:
         sys.exit(f"{failures} symbols did not load")
 
 
+def _load(options: argparse.Namespace) -> None:
+    spark = build_session()
+    store = PriceStore(spark, options.root)
+    symbols = _symbols(spark, options) if options.symbols or options.symbol_table else None
+    due = landing.import_outputs_at(options.bucket, store, symbols) if options.bucket else symbols
+    table = _database_table(spark, options) if options.jdbc_url else Warehouse(spark, options.table, options.root)
+    audit = loading.load_symbols(store, table, due)
+    rejected = audit.where("rejected").select("symbol")
+    print(f"{audit.where('NOT rejected').count()} symbols loaded into {options.table}")
+    if failures := rejected.count():
+        for line in loading.report_bad_lines(store, rejected).orderBy("file", "line_number").toLocalIterator():
+            print(f"not loaded: {line.symbol!r} ({line.file}:{line.line_number}: {line.fault})", file=sys.stderr)
+    if symbols is not None:
+        missing = symbols.dropna().distinct().join(audit, "symbol", "left_anti")
+        for failures, row in enumerate(missing.orderBy("symbol").toLocalIterator(), failures + 1):
+            print(f"not loaded: {row.symbol!r} (no output)", file=sys.stderr)
+    if failures:
+        sys.exit(f"{failures} symbols did not load")
+
+
 def _maintain(options: argparse.Namespace) -> None:
     store = PriceStore(build_session(), options.root)
     store.compact(options.live_share)
@@ -96,23 +119,29 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
     run.set_defaults(command=_run)
 
-    daily = commands.add_parser("refresh", help="fetch symbols from the provider and refresh the warehouse")
-    daily.add_argument("symbols", nargs="*")
-    daily.add_argument("--symbol-table", help="a Parquet table with a column of further symbols")
+    loads = argparse.ArgumentParser(add_help=False)
+    loads.add_argument("symbols", nargs="*")
+    loads.add_argument("--symbol-table", help="a Parquet table with a column of further symbols")
+    loads.add_argument("--root", required=True, help="the folder or bucket for files, reports and tables")
+    loads.add_argument("--table", default="warehouse.bars")
+    loads.add_argument("--jdbc-url", help="load the table in this database instead of Spark's catalog")
+    loads.add_argument("--jdbc-properties", type=Path, help="a JSON file with user, password and the like")
+
+    daily = commands.add_parser("refresh", parents=[loads], help="fetch symbols and refresh the warehouse")
     daily.add_argument("--base-url", required=True, help="the address to which a symbol is appended")
     daily.add_argument("--header", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     daily.add_argument("--interval", default=Provider.interval)
     daily.add_argument("--range", default=Provider.range)
     daily.add_argument("--tasks", type=int, default=HttpTransport.tasks, help="how many tasks send requests")
     daily.add_argument("--attempts", type=int, default=HttpTransport.attempts)
-    daily.add_argument("--root", required=True, help="the folder or bucket for files, reports and tables")
-    daily.add_argument("--table", default="warehouse.bars")
-    daily.add_argument("--jdbc-url", help="load the table in this database instead of Spark's catalog")
-    daily.add_argument("--jdbc-properties", type=Path, help="a JSON file with user, password and the like")
     daily.add_argument("--whole-table", action="store_true", help="replace a seven-column table by one symbol's bars")
     daily.add_argument("--run", help="a name for this run; given again, only what it still lacks is requested")
     daily.set_defaults(command=_refresh)
 
+    load = commands.add_parser("load", parents=[loads], help="load the CSV files of all symbols, or of those named")
+    load.add_argument("--bucket", help="take the files from this bucket or store, and not those under the root")
+    load.set_defaults(command=_load, whole_table=False)
+
     upkeep = commands.add_parser("maintain", help="compact the store, grow the warehouse and list unused folders")
     upkeep.add_argument("--root", required=True)
     upkeep.add_argument("--live-share", type=float, default=0.5, help="compact writes with less than this in use")

@@ -84,6 +84,13 @@ def import_outputs(objects: DataFrame, store: PriceStore, source: str | None = N
     store.put_csv_files(inventory.csv_outputs(objects), source)
 
 
+def import_outputs_at(source: str, store: PriceStore, symbols: DataFrame | None = None) -> DataFrame:
+    """Copy the CSV outputs of the bucket or store at `source`, or only those of `symbols`. Returns their entries."""
+    # The keys of a store's files are not their paths, so those files go by their content.
+    streamed_from = None if PriceStore(store.spark, source).exists() else source
+    return store.put_csv_files(inventory.csv_outputs(locate_files(store.spark, source, symbols)), streamed_from)
+
+
 def import_bucket(objects: DataFrame, store: PriceStore, source: str | None = None) -> None:
     """Copy a whole bucket into the store: documents, CSV outputs and the marks of finished writes."""
     import_documents(objects, store)

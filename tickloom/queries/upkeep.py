@@ -74,6 +74,17 @@ def csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit
 
 
+def unloadable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line in the store's CSV files that keeps its symbol from loading, with its number and first fault.
+
+    The files are split among tasks and their lines numbered across the splits, so one of any size can be mended.
+    The stored report also has each file's path.
+    """
+    store = Workspace(spark).store
+    landing.import_outputs(read_table(spark, data_dir, "bucket_objects"), store)
+    return loading.report_bad_lines(store).drop("file")
+
+
 def locate_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and size of each watched symbol's CSV files in the store, found by listing only their folders.
 

@@ -41,6 +41,10 @@ CSV_AUDIT = f"""
         min(line_number) FILTER (fault IS NOT NULL) AS first_bad_line, count(fault) > 0 AS rejected
     FROM (SELECT DISTINCT symbol FROM csv_files) LEFT JOIN csv_lines USING (symbol) GROUP BY symbol"""
 
+UNLOADABLE_LINES = f"""
+    WITH {CSV_LINES}
+    SELECT symbol, CAST(line_number AS BIGINT) AS line_number, fault FROM csv_lines WHERE fault IS NOT NULL"""
+
 LOCATE_OUTPUTS = f"""
     WITH {CSV_LINES}
     SELECT symbol, count(*) AS file_count, CAST(sum(strlen(content)) AS BIGINT) AS size_bytes

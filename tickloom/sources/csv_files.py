@@ -104,47 +104,74 @@ def _as_plain_lines(csv_files: FileSet) -> DataFrame:
     return lines.join(ends, "file", "left").withColumns(changes).select(*lines.columns)
 
 
-def _all_lines(csv_files: FileSet) -> DataFrame:
-    lines = _as_csv(csv_files)
-    # Sizes come from the listing, since a file may deliver no line at all. Without its content, no file is opened.
-    path = F.col("_metadata.file_path").alias("file")
-    listing = csv_files.read(csv_files.spark.read.format("binaryFile"), _LISTED, path)
-    amounts = listing.select("file", "length").union(lines.select("file", -F.col("characters")))
-    balances = amounts.groupBy("file").agg(F.sum("length").alias("missing"))
-    irregular = materialize(balances.where((F.col("missing") != 0) | F.col("file").endswith(UNENDED)).select("file"))
-    if paths := [unquote(row.file) for row in irregular.collect()]:
-        return lines.join(irregular, "file", "left_anti").unionByName(_as_plain_lines(replace(csv_files, paths=paths)))
-    return lines
+def _is_sound() -> Column:
+    return F.col("filled") & F.col("fault").isNull()
 
 
-def scan_csv(csv_files: FileSet) -> tuple[DataFrame, DataFrame]:
-    """The sound data lines as bars, and per symbol the number of data `lines`, `bad_lines` and the `first_bad_line`.
-
-    A file's first line is skipped whatever it holds, and so are empty lines. Lines end in LF or CRLF and are
-    numbered from 1 within their file. A symbol whose files are all empty has no row. No bar is shuffled.
-    """
-    lines, sound = _all_lines(csv_files), F.col("filled") & F.col("fault").isNull()
+def _splits_of(lines: DataFrame) -> DataFrame:
+    """A stored row per split: its totals, how it starts and ends, and the number of its file's lines `before` it."""
     splits = lines.groupBy("symbol", *_SPLIT).agg(
         F.min("position").alias("first"),
         F.count("*").alias("all"),
         F.count_if("filled").alias("lines"),
+        F.sum("characters").alias("characters"),
         F.min_by("filled", "position").alias("starts_filled"),
-        F.min_by(sound, "position").alias("starts_sound"),
+        F.min_by(_is_sound(), "position").alias("starts_sound"),
+        F.max_by("has_return", "position").alias("ends_in_return"),
     )
     before = F.sum("all").over(Window.partitionBy("file").orderBy("block")) - F.col("all")
-    splits = materialize(splits.withColumn("before", before))
-    starts_file = F.col("before") == 0
-
-    counts = splits.select("symbol", F.col("lines") - (starts_file & F.col("starts_filled")).cast("int"), F.lit(None))
-    faulty = lines.dropna(subset=["fault"]).select(*_SPLIT, "position").join(splits, _SPLIT)
-    number = F.col("before") + F.col("position") - F.col("first") + 1
-    tally = counts.union(faulty.where(number > 1).select("symbol", F.lit(0), number)).toDF("symbol", "lines", "bad")
-    audit = tally.groupBy("symbol").agg(
-        F.sum("lines").alias("lines"), F.count("bad").alias("bad_lines"), F.min("bad").alias("first_bad_line")
+    return materialize(splits.withColumn("before", before))
+
+
+def _irregular(csv_files: FileSet, splits: DataFrame) -> DataFrame:
+    """Each `file` whose lines don't add up to its size, or whose very last byte is a carriage return."""
+    # Sizes come from the listing, since a file may deliver no line at all. Without its content, no file is opened.
+    path, is_unended = F.col("_metadata.file_path").alias("file"), F.col("file").endswith(UNENDED)
+    listing = csv_files.read(csv_files.spark.read.format("binaryFile"), _LISTED, path)
+    due = listing.select("file", (F.col("length") + is_unended.cast("int")).alias("amount"))
+    delivered = splits.select("file", (-F.col("characters")).alias("amount"), "block", "ends_in_return")
+    balances = due.unionByName(delivered, allowMissingColumns=True).groupBy("file").agg(
+        F.sum("amount").alias("missing"), F.max_by("ends_in_return", "block").alias("ends_in_return")
     )
-    # A usual header is no sound line, so only the rare ones that look like bars need taking out.
-    headers = splits.where(starts_file & F.col("starts_sound")).select("file", F.col("first").alias("position"))
-    bars = lines.where(sound)
-    if not headers.isEmpty():
-        bars = bars.join(materialize(headers), ["file", "position"], "left_anti")
-    return bars.select(*WAREHOUSE_COLUMNS), audit
+    return balances.where((F.col("missing") != 0) | (is_unended & F.col("ends_in_return"))).select("file")
+
+
+class CsvScan:
+    """A verdict on every line of `csv_files`. They are read once, here, and no bar is ever shuffled.
+
+    A file's first line is skipped whatever it holds, and so are empty lines. Lines end in LF or CRLF and are
+    numbered from 1 within their file.
+    """
+
+    def __init__(self, csv_files: FileSet) -> None:
+        self._lines = _as_csv(csv_files)
+        self._splits = _splits_of(self._lines)
+        if irregular := _irregular(csv_files, self._splits).collect():
+            lines = _as_plain_lines(replace(csv_files, paths=[unquote(row.file) for row in irregular]))
+            splits = _splits_of(lines)
+            self._lines = self._lines.join(splits, "file", "left_anti").unionByName(lines)
+            self._splits = self._splits.join(splits, "file", "left_anti").unionByName(splits)
+
+    def bars(self) -> DataFrame:
+        """The sound data lines, with their symbol."""
+        # A usual header is no sound line, so only the rare ones that look like bars need taking out.
+        starts = self._splits.where((F.col("before") == 0) & F.col("starts_sound"))
+        bars, headers = self._lines.where(_is_sound()), starts.select("file", F.col("first").alias("position"))
+        if not headers.isEmpty():
+            bars = bars.join(materialize(headers), ["file", "position"], "left_anti")
+        return bars.select(*WAREHOUSE_COLUMNS)
+
+    def bad_lines(self) -> DataFrame:
+        """(symbol, file, line_number, fault) of each data line that can't be loaded, as `line_fault` names it."""
+        faulty = self._lines.dropna(subset=["fault"]).select(*_SPLIT, "position", "fault").join(self._splits, _SPLIT)
+        number = F.col("before") + F.col("position") - F.col("first") + 1
+        return faulty.where(number > 1).select("symbol", "file", number.alias("line_number"), "fault")
+
+    def audit(self) -> DataFrame:
+        """Per symbol: its data `lines`, `bad_lines` and `first_bad_line`. One whose files are all empty has no row."""
+        header = ((F.col("before") == 0) & F.col("starts_filled")).cast("int")
+        counts = self._splits.select("symbol", F.col("lines") - header, F.lit(None))
+        tally = counts.union(self.bad_lines().select("symbol", F.lit(0), "line_number")).toDF("symbol", "lines", "bad")
+        return tally.groupBy("symbol").agg(
+            F.sum("lines").alias("lines"), F.count("bad").alias("bad_lines"), F.min("bad").alias("first_bad_line")
+        )
