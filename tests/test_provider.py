@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import DOWN, UP, document, envelope, frame, rows_of
+from tests.support import DOWN, UP, document, envelope, frame, once_before, rows_of
 from tickloom.__main__ import main
 from tickloom.plans import refresh
 from tickloom.plans.fetching import FetchRun
@@ -87,6 +87,22 @@ def test_an_error_status_is_an_answer(monkeypatch):
     assert http_get("https://quotes.invalid/^I É=X?range=1y", {"Accept": "json"}, 1) == (404, "é")
 
 
+def test_attempts_that_overlap_leave_one_response_per_symbol(spark, root, monkeypatch):
+    def provider_of(*known):
+        answers = {f"/{s}?interval=1d&range=1y": (200, envelope(document(s, [1.0]))) for s in known}
+        return Provider("/", transport=HttpTransport(tasks=1, get=lambda url, *_: answers.get(url, (404, "none"))))
+
+    symbols, restarts = frame(spark, "symbol string", [(symbol,) for symbol in "ABCD"]), []
+    restart = FetchRun(spark, root, "monday")
+    once_before(monkeypatch, Provider, "send", lambda: restarts.append(restart.fetch(symbols, provider_of("B", "C"))))
+    slow = FetchRun(spark, root, "monday").fetch(symbols, provider_of("A", "B"))
+
+    assert rows_of(restarts[0].where("action = 'fetched'"), "requested_symbol") == [("B",), ("C",)]
+    assert [action for _, action in rows_of(slow, "requested_symbol", "action")] == [*["fetched"] * 3, "failed"]
+    assert rows_of(restart.responses(), "requested_symbol", "attempt") == [("A", 1), ("B", 2), ("C", 2), ("D", 2)]
+    assert rows_of(restart.remaining(symbols)) == [("D",)]
+
+
 def test_waiting_for_a_provider_that_stays_down(spark, root):
     provider = Provider("https://quotes.invalid/", transport=HttpTransport(tasks=1, get=lambda *_: (200, DOWN)))
     with pytest.raises(refresh.ProviderDownError):

@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 
@@ -24,10 +25,22 @@ def _is_usable() -> Column:
     return response_symbol(F.col("body")).isNotNull()
 
 
+def _best_answers(stored: DataFrame, attempts: list[int]) -> DataFrame:
+    """One of the `stored` rows per symbol. Only the bodies of symbols that a restart requested are parsed for it."""
+    if len(attempts) < 2:
+        return stored
+    repeats = materialize(stored.where(F.col("attempt") > attempts[0]).select("requested_symbol"))
+    rivals = stored.join(repeats, "requested_symbol", "left_semi").groupBy("requested_symbol")
+    best = materialize(rivals.agg(F.max(F.struct(_is_usable(), "attempt"))["attempt"].alias("best")))
+    is_best = F.col("best").isNull() | (F.col("attempt") == F.col("best"))
+    return stored.join(best, "requested_symbol", "left").where(is_best).drop("best")
+
+
 class FetchRun:
     """The run `name` under `root`; without a name, a new run. Its stored answers are all the state that it has.
 
-    An answer is usable if its first result names a symbol, whatever its status. One attempt runs at a time.
+    An answer is usable if its first result names a symbol, whatever its status. Attempts may overlap, as when a
+    scheduler restarts a run that was only slow. A symbol may then be requested by both, but has one response.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None) -> None:
@@ -51,14 +64,13 @@ class FetchRun:
         return symbols.select("symbol").dropna().distinct().join(answered, "symbol", "left_anti")
 
     def responses(self) -> DataFrame:
-        """The last stored answer or failure of each symbol, with the `attempt` that got it."""
-        stored, attempts = self._stored()
-        if len(attempts) < 2:
-            return stored
-        repeats = stored.where(F.col("attempt") > attempts[0]).groupBy("requested_symbol")
-        last = materialize(repeats.agg(F.max("attempt").alias("last")))
-        is_last = F.col("last").isNull() | (F.col("attempt") == F.col("last"))
-        return stored.join(last, "requested_symbol", "left").where(is_last).drop("last")
+        """Each symbol's last usable answer, or else its last failure, with the `attempt` that got it."""
+        return _best_answers(*self._stored())
+
+    def _begin_attempt(self, after: int) -> int:
+        """A number that no other attempt of this run has or will get."""
+        numbers = itertools.count(after + 1)
+        return next(n for n in numbers if files.create_once(self.spark, f"{self.folder}/attempt={n}/_BEGUN", ""))
 
     def fetch(self, symbols: DataFrame, provider: Provider, wave_symbols: int | None = None) -> DataFrame:
         """Request each of the `remaining` symbols once, and return the `responses` of all `symbols`.
@@ -68,7 +80,7 @@ class FetchRun:
         usable, "failed" if it isn't, and "unanswered" if nothing came back.
         """
         _, earlier = self._stored()
-        attempt, waves = max(earlier, default=0) + 1, 1
+        attempt, waves = self._begin_attempt(max(earlier, default=0)), 1
         requests = provider.chart_requests(self.remaining(symbols) if earlier else symbols)
         if wave_symbols:
             requests = materialize(requests)
@@ -78,8 +90,9 @@ class FetchRun:
             folder = f"{self.folder}/attempt={attempt}/wave={unique_name()}"
             answers.withColumn("attempt", F.lit(attempt)).write.parquet(folder)
 
-        responses = self.responses()
-        if earlier:
+        stored, attempts = self._stored()
+        responses = _best_answers(stored, attempts)
+        if attempts != [attempt]:
             wanted = symbols.select(F.col("symbol").alias("requested_symbol")).distinct()
             responses = responses.join(materialize(wanted), "requested_symbol", "left_semi")
         action = F.when(F.col("attempt") < attempt, "kept").when(F.col("fetched_at").isNull(), "unanswered")
