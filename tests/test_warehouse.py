@@ -3,16 +3,21 @@
 import subprocess
 import sys
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.support import at, frame, once_before, rows_of
 from tests.test_tables import bars, content, keys
+from tickloom import scratch
 from tickloom.plans.maintenance import monthly_warehouse
+from tickloom.schemas import WAREHOUSE_BAR
 from tickloom.sinks.catalog import Partitions
 from tickloom.sinks.commits import CommitLog, ConcurrentWriteError
+from tickloom.sinks.tables import SnapshotTable
 from tickloom.sinks.warehouse import Warehouse
+from tickloom.sources import files
 
 SYMBOLS = [f"S{number}" for number in range(40)]
 OTHER_APPLICATION = """
@@ -111,3 +116,17 @@ def test_readers_see_the_same_rows_while_the_shards_double(spark, table_name, ro
     load(table, "S7", 2.0)
     assert table.shards == 4 and [row for row in content(table) if row[0] == "S7"] == [("S7", 2.0)]
     assert rows_of(table.row_counts()) == rows_of(table.read().groupBy("symbol").count())
+
+
+@pytest.mark.parametrize("whole", [False, True], ids=["per symbol", "whole table"])
+def test_a_stopped_load_is_listed_once_overdue_unless_it_counts(spark, table_name, root, monkeypatch, whole):
+    table = SnapshotTable(spark, table_name, root, WAREHOUSE_BAR) if whole else Warehouse(spark, table_name, root)
+    for close, owner, step in [(1.0, table._commits, "commit"), (2.0, files, "touch")]:
+        once_before(monkeypatch, owner, step, lambda: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.replace(bars(spark, ("A", close))) if whole else load(table, "A", close)
+    before_its_commit, _ = sorted(Path(root).glob("*/bars/load_*_*"))
+
+    assert content(table) == [("A", 2.0)] and table.superseded() == []
+    monkeypatch.setattr(scratch, "_STOPPED_AFTER", timedelta(0))
+    assert table.superseded() == [f"file:{before_its_commit}"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,8 @@ from tickloom.session import is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _TIME_IN_NAMES = "%Y%m%d_%H%M%S_%f"
+# A write that isn't committed after this long has stopped, and isn't merely slow.
+_STOPPED_AFTER = timedelta(days=2)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +39,11 @@ def named_at(name: str) -> datetime:
     return datetime.strptime(name.rpartition("_")[0], _TIME_IN_NAMES).replace(tzinfo=timezone.utc)
 
 
+def is_overdue(name: str) -> bool:
+    """Whether a write that began under this `unique_name` should have ended long ago."""
+    return named_at(name) < datetime.now(timezone.utc) - _STOPPED_AFTER
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}_{unique_name()}"

@@ -12,8 +12,6 @@ files: a read opens those and no others.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
-
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from tickloom.operators.flatten import warehouse_rows
 from tickloom.operators.grouping import spread, with_computed
 from tickloom.operators.responses import with_verdict
 from tickloom.schemas import BAR, BAR_COLUMNS
-from tickloom.scratch import materialize, named_at
+from tickloom.scratch import is_overdue, materialize
 from tickloom.sinks.journal import CSV, FORMATTED, PARTS, RAW, REFUSED, STORED, WRITTEN, Journal
 from tickloom.sinks.objects import write_objects
 from tickloom.sources import files
@@ -31,8 +29,6 @@ from tickloom.sources.csv_files import UNENDED, FileSet
 
 _LONGEST_FOLDER_NAME = 120
 _BY_DIGEST = "~~"
-# A write that the journal doesn't know after this long has stopped, and isn't merely slow.
-_STOPPED_AFTER = timedelta(days=2)
 
 _WRITE_OPTIONS = {
     # Tasks move their own files into place. The journal, not the job's commit, is what makes a write count.
@@ -302,8 +298,7 @@ class PriceStore:
         folders, recorded = self._folders(), self.journal.recorded()
         in_use = {row[0] for row in self.journal.newest().select(_write_folder()).distinct().collect()}
         in_use.update(self.journal.parts())
-        long_ago = datetime.now(timezone.utc) - _STOPPED_AFTER
-        ended = [name for name in folders if name in recorded or named_at(name.rpartition("=")[2]) < long_ago]
+        ended = [name for name in folders if name in recorded or is_overdue(name.rpartition("=")[2])]
         return [f"{self.root}/{name}" for name in ended if name not in in_use]
 
     def reclaim(self, live_share: float = 1.0) -> list[str]:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.dates import floor_div
 from tickloom.operators.grouping import greatest_per_key
-from tickloom.scratch import unique_name
+from tickloom.scratch import is_overdue, unique_name
 from tickloom.sinks.catalog import Partitions
 from tickloom.sinks.commits import CommitLog, ConcurrentWriteError, State
 from tickloom.sources import files
@@ -116,6 +116,16 @@ class CatalogTable(ABC):
         self.catch_up()
         return self.spark.table(self.name).select(*self.columns)
 
+    def _stopped_loads(self, in_use: Collection[str | None]) -> list[str]:
+        """The folders that stopped writers left behind, except those named `in_use`.
+
+        A load without its mark may still be under way, and is listed only after two days.
+        """
+        begun = set(files.matching(self.spark, f"{self.location}/load_*_*"))
+        unmarked = {load.rpartition("/")[2] for load in begun.difference(_committed_loads(self.spark, self.location))}
+        unused = sorted(unmarked.difference(in_use))
+        return [f"{self.location}/{name}" for name in unused if is_overdue(name.removeprefix("load_"))]
+
 
 class SnapshotTable(CatalogTable):
     """A table that is always replaced whole, atomically. Of loads that overlap, the last to finish counts.
@@ -137,10 +147,9 @@ class SnapshotTable(CatalogTable):
         return f"{self.location}/{state.get('load')}"
 
     def superseded(self) -> list[str]:
-        """The folders of the loads that counted once and no longer do."""
-        committed = _committed_loads(self.spark, self.location)
-        current = self._folder(self.catch_up())
-        return [load for load in committed if load != current]
+        """The folders of the loads that counted once and no longer do, and of those that stopped."""
+        committed, state = _committed_loads(self.spark, self.location), self.catch_up()
+        return [load for load in committed if load != self._folder(state)] + self._stopped_loads([state.get("load")])
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, even none, the table's only content."""
@@ -296,10 +305,11 @@ class PartitionedTable(CatalogTable):
         return self._partitions.numbers()
 
     def superseded(self) -> list[str]:
-        """The partition folders that counted once and no longer do, for a retention policy."""
-        stored = partition_folders(self.spark, self.location)
-        current = self._folders(self.catch_up())
-        return [folder for folder in stored if current.get(int(folder.rpartition("=")[2]), folder) != folder]
+        """For a retention policy: the partition folders that no longer count, and the loads that stopped."""
+        stored, state = partition_folders(self.spark, self.location), self.catch_up()
+        current = self._folders(state)
+        replaced = [folder for folder in stored if current.get(int(folder.rpartition("=")[2]), folder) != folder]
+        return replaced + self._stopped_loads(state.get("loads", {}).values())
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` belong in: at most the number of shards or periods."""
