@@ -11,8 +11,9 @@ from tickloom.operators import feed, quality, snapshots
 from tickloom.operators.grouping import least_per_key
 from tickloom.schemas import BAR, BAR_FIELDS, WAREHOUSE_BAR, WAREHOUSE_COLUMNS
 from tickloom.scratch import materialize
+from tickloom.sinks.merges import MergedTable
 from tickloom.sinks.reports import write_report
-from tickloom.sinks.tables import PartitionedTable, SnapshotTable, by_batch, by_month
+from tickloom.sinks.tables import PartitionedTable, SnapshotTable, by_month
 
 _HISTORY = f"{BAR}, symbol string, snapshot_id bigint, fetched_at timestamp, snapshots_seen bigint"
 
@@ -87,39 +88,24 @@ def merge_renamed(aliases: DataFrame, warehouse: PartitionedTable, archive: Part
 
 
 class History:
-    """The lasting daily history `name`, into which snapshots are merged in any order.
+    """The lasting daily history `name`, into which snapshots are merged in any order, also by several writers.
 
-    A merge writes only the days of its own snapshots, as one new partition, and reading adds the merges up.
-    `compact` folds them into a base table; run it as often as reads get slow. A ledger lists the snapshots of each
-    merge, so that offering one again doesn't count it twice. It is written first and counts once the merge exists.
+    A merge writes only the days of its own snapshots, and reading adds the merges up. A snapshot that is offered
+    again doesn't count twice. The merges are folded into one when there are `max_merges`, or sooner by `compact`.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str) -> None:
-        self.base = SnapshotTable(spark, name, root, f"{_HISTORY}, last_merge int")
-        self.merges = PartitionedTable(spark, f"{name}_merges", root, _HISTORY, by_batch())
-        self.ledger = PartitionedTable(spark, f"{name}_snapshots", root, "snapshot_id bigint", by_batch())
+    def __init__(self, spark: SparkSession, name: str, root: str, max_merges: int = 64) -> None:
+        self.table = MergedTable(spark, name, root, _HISTORY, "snapshot_id", snapshots.merge_days, max_merges)
 
     def add(self, new_snapshots: DataFrame) -> None:
-        finished = self.merges.partitions()
-        number = max(finished, default=0) + 1
-        fresh = snapshots.valid_snapshots(new_snapshots)
-        if finished:
-            fresh = fresh.join(self.ledger.read_partitions(finished), "snapshot_id", "left_anti")
-        self.ledger.overwrite_partitions(fresh.withColumn("batch_id", F.lit(number)), [number])
-        days = snapshots.merge_days(snapshots.dated_bars(fresh))
-        self.merges.overwrite_partitions(days.withColumn("batch_id", F.lit(number)), [number])
-
-    def _days(self) -> DataFrame:
-        (folded,) = self.base.read().select("last_merge").first() or [0]
-        later = [number for number in self.merges.partitions() if number > folded]
-        days = self.base.read().drop("last_merge").unionByName(self.merges.read_partitions(later))
-        return snapshots.merge_days(days) if len(later) + bool(folded) > 1 else days
+        valid = snapshots.valid_snapshots(new_snapshots)
+        self.table.add(valid, lambda fresh: snapshots.merge_days(snapshots.dated_bars(fresh)))
 
     def read(self) -> DataFrame:
-        return self._days().select("symbol", "date", *BAR_FIELDS, "snapshot_id", "snapshots_seen")
+        return self.table.read().select("symbol", "date", *BAR_FIELDS, "snapshot_id", "snapshots_seen")
 
     def compact(self) -> None:
-        self.base.replace(self._days().withColumn("last_merge", F.lit(max(self.merges.partitions(), default=0))))
+        self.table.compact()
 
 
 def accumulate_history(new_snapshots: DataFrame, name: str, root: str) -> DataFrame:
