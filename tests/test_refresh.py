@@ -8,7 +8,7 @@ from urllib.parse import unquote, urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, DOWN, JAN_2, UP, at, document, envelope, frame, rows_of
+from tests.support import DAY, DOWN, JAN_2, UP, at, document, envelope, frame, once_before, rows_of
 from tickloom.functions.csv_text import HEADER
 from tickloom.operators import inventory
 from tickloom.plans import formatting, landing, loading, refresh
@@ -128,6 +128,24 @@ def test_missing_and_damaged_output_is_noticed(spark, table_name, root, monkeypa
         refresh.refresh_one_symbol("A", *run(spark, answer("A", [1.0])), root, f"{table_name}_one")
 
 
+def test_neither_a_slow_run_nor_a_backfill_displaces_newer_bars(spark, table_name, root, monkeypatch):
+    table = Warehouse(spark, table_name, root, shards=2)
+
+    def load_snapshots(second, symbols):
+        rows = [{"snapshot_id": 1, "fetched_at": at(second), **document(s, [float(second)])} for s in symbols]
+        loading.load_newer_snapshots(frame(spark, "price_snapshots", rows), table)
+
+    def overtake():
+        load_snapshots(90, ["OVERTAKEN"])
+        table.split_shards()
+
+    load_snapshots(80, ["REPLAYED"])
+    once_before(monkeypatch, loading, "verified_bars", overtake)
+    refresh.refresh_symbols(*run(spark, answer("REPLAYED", [1.0]), answer("OVERTAKEN", [1.0])), root, table_name)
+    load_snapshots(-5, ["REPLAYED", "NEW"])
+    assert rows_of(table.read(), "symbol", "close") == [("NEW", -5.0), ("OVERTAKEN", 90.0), ("REPLAYED", 1.0)]
+
+
 def test_refreshing_one_symbol(spark, table_name, root):
     def closes(*bodies):
         table = refresh.refresh_one_symbol("A", *run(spark, *bodies), root, table_name).warehouse

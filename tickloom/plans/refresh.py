@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,10 +76,18 @@ def _sort_out(probes: DataFrame, responses: DataFrame, root: str) -> tuple[DataF
 def _store_and_format(winners: DataFrame, store: PriceStore) -> tuple[DataFrame, DataFrame]:
     """Store the winners' documents, format them from there and read the CSV back. Returns `verified_bars`."""
     formatted = format_documents(store, landing.store_responses(winners, store))
-    expected = winners.select("symbol", "bar_count").join(formatted.select("symbol", "write"), "symbol", "left")
+    versions = winners.select("symbol", "bar_count", "fetched_at", F.col("response_id").alias("source_id"))
+    expected = versions.join(formatted.select("symbol", "write"), "symbol", "left")
     return loading.verified_bars(store, materialize(expected))
 
 
+def _begin_load(warehouse: Warehouse | DatabaseTable) -> Callable[[DataFrame, DataFrame], None]:
+    """How a run that begins now will load its versions and their bars."""
+    if isinstance(warehouse, DatabaseTable):
+        return warehouse.replace_keys
+    return partial(warehouse.load_unless_outdated, since=warehouse.catch_up())
+
+
 def _outcomes(
     watched: DataFrame, responses: DataFrame, valid: DataFrame, invalid: DataFrame, rows: DataFrame
 ) -> DataFrame:
@@ -110,14 +120,19 @@ def refresh_symbols(
     `table` is the name of a catalog table or a table in a database. Responses count only if their run found
     the provider up. A symbol whose responses are all invalid, or whose load fails, keeps its old rows. The
     symbols accounted for are those in `watched`, by default all that were requested.
+
+    A catalog table notes when each symbol's answer was fetched. So a later backfill of older snapshots leaves
+    these bars alone, and so does this run with newer ones that another has loaded since it began.
     """
     store = PriceStore(responses.sparkSession, root)
     warehouse = Warehouse(store.spark, table, root) if isinstance(table, str) else table
+    load = _begin_load(warehouse)
     valid, invalid = _sort_out(probes, responses, root)
     bars, audit = _store_and_format(checkpoint(greatest_per_key(valid, ["symbol"], NEWEST)), store)
-    loaded = audit.where(~F.col("rejected")).select("symbol")
-    warehouse.replace_keys(loaded, bars)
+    accepted = audit.where(~F.col("rejected"))
+    load(accepted, bars)
 
+    loaded = accepted.select("symbol")
     counts = warehouse.row_counts(loaded).withColumnRenamed("rows", "warehouse_rows")
     rows = loaded.join(counts, "symbol", "left").fillna(0, ["warehouse_rows"])
     watched = responses.select(F.col("requested_symbol").alias("symbol")) if watched is None else watched

@@ -104,8 +104,8 @@ class Warehouse(PartitionedTable):
 
         self._until_landed(attempt)
 
-    def _replace(self, seen: State, versions: DataFrame, rows: DataFrame) -> None:
-        if touched := self.partitions_of(versions):
+    def _replace(self, seen: State, touched: Collection[int], versions: DataFrame, rows: DataFrame) -> None:
+        if touched:
             kept = without_keys(self._stored(seen, touched), versions.select("symbol"))
             self._land(seen, self._stage(seen, kept.union(rows.select(*self.columns)), touched, versions), touched)
 
@@ -114,21 +114,34 @@ class Warehouse(PartitionedTable):
 
         Of overlapping loads of one symbol, the last to land counts. The symbols are left without a version.
         """
-        self._until_landed(lambda seen: self._replace(seen, keys.select("symbol"), rows))
-
-    def load_unless_outdated(self, versions: DataFrame, rows: DataFrame) -> None:
+        self._until_landed(lambda seen: self._replace(seen, self.partitions_of(keys), keys.select("symbol"), rows))
+
+    def _outdated(self, versions: DataFrame, shards: Collection[int], since: State, now: State) -> DataFrame | None:
+        """The symbols of `versions` for which a greater one was loaded between two states, or None if none was."""
+        old, new = self._loaded(since), self._loaded(now)
+        if not (changed := [shard for shard in shards if new.get(shard) != old.get(shard)]):
+            return None
+        recent = self._ledger(now, changed).drop("rows")
+        if old:
+            recent = recent.subtract(self._ledger(since, {shard % since["shards"] for shard in changed}).drop("rows"))
+        compared = versions.join(recent.select("symbol", F.struct(*VERSION).alias("loaded")), "symbol")
+        outdated = materialize(compared.where(F.struct(*VERSION) < F.col("loaded")).select("symbol"))
+        return None if outdated.isEmpty() else outdated
+
+    def load_unless_outdated(self, versions: DataFrame, rows: DataFrame, since: State | None = None) -> None:
         """Like `replace_keys` for one (symbol, fetched_at, source_id) per symbol, unless a greater one was loaded.
 
         The ledger remembers a version even if it had no bars. So loads may land in any order, or twice, and leave
-        the same table.
+        the same table. With `since`, an earlier result of `catch_up`, whatever was there by then is replaced in
+        any case, and only greater versions that others have loaded meanwhile stay.
         """
 
         def attempt(seen: State) -> None:
-            ledger = self._ledger(seen, self.partitions_of(versions))
-            compared = versions.join(ledger.select("symbol", F.struct(*VERSION).alias("loaded")), "symbol", "left")
-            is_due = F.col("loaded").isNull() | (F.struct(*VERSION) > F.col("loaded"))
-            due = materialize(compared.where(is_due).select("symbol", *VERSION))
-            self._replace(seen, due, rows.join(due, "symbol", "left_semi"))
+            due, bars, touched = versions.select("symbol", *VERSION), rows, self.partitions_of(versions)
+            if (outdated := self._outdated(due, touched, since or {}, seen)) is not None:
+                due, bars = (given.join(outdated, "symbol", "left_anti") for given in (due, bars))
+                touched = self.partitions_of(due)
+            self._replace(seen, touched, due, bars)
 
         self._until_landed(attempt)
 
