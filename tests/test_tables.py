@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, once_before, rows_of
 from tickloom.schemas import WAREHOUSE_BAR
+from tickloom.sinks import database as database_sink
 from tickloom.sinks.catalog import Partitions
 from tickloom.sinks.commits import CommitLog
 from tickloom.sinks.database import DatabaseTable, embedded_database
@@ -196,3 +197,18 @@ def test_table_names_are_checked(spark, root, name):
         SnapshotTable(spark, name, root, WAREHOUSE_BAR)
     with pytest.raises(ValueError, match="schema.table"):
         DatabaseTable(spark, "jdbc:derby:memory:unused", name)
+
+
+def test_a_database_swap_locks_out_other_writers_or_is_serializable(spark, table_name, monkeypatch):
+    table = DatabaseTable(spark, embedded_database(spark, table_name), table_name)
+    table.append(bars(spark, ("A", 1.0)))
+    locks = "SELECT COUNT(*) FROM SYSCS_DIAG.LOCK_TABLE WHERE TYPE = 'TABLE' AND MODE = 'X'"
+    with table._as_only_writer():
+        assert table._numbers(locks) == [1]
+    assert table._numbers(locks) == [0]
+
+    monkeypatch.setattr(database_sink, "_TABLE_LOCKS", ())
+    with table._as_only_writer() as connection:
+        assert connection.getTransactionIsolation() == spark._jvm.java.sql.Connection.TRANSACTION_SERIALIZABLE
+    table.replace_keys(keys(spark, "A"), bars(spark, ("A", 2.0)))
+    assert content(table) == [("A", 2.0)]
