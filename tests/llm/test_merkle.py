@@ -1,9 +1,11 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import plain_versions
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
-from tickloom.llm import merkle
+from tickloom.llm import frames, merkle
 from tickloom.operators import grouping
 
 FIELDS = ("doc_id", "source", "text")
@@ -56,6 +58,26 @@ def test_one_row_is_its_own_root_and_no_rows_have_none(spark):
     digest = plain_versions.leaf(1, "a", "é")
     assert listed(merkle.build_manifest(leaves(spark, [(1, "a", "é")])).proofs().collect()) == [(1, *[digest] * 3, [])]
     empty = merkle.build_manifest(leaves(spark, []))
+    assert empty.changes_since(empty).collect() == []
     assert empty.root() is None and empty.verify(leaves(spark, ROWS)).collect() == []
     with pytest.raises(ValueError, match="two children"):
         merkle.build_manifest(leaves(spark, []), 1)
+
+
+def test_changes_between_releases_equal_a_plain_comparison(spark, monkeypatch):
+    old = [(1, "same", "x"), (2, "same", None), (3, "a", "x"), (4, "a", None), (5, "a", "twice"), (6, "a", "moves")]
+    new = [*old[:3], (4, "a", ""), old[4], old[4], (6, "", "moves"), (None, None, "no id")]
+    old += [(7, "gone", "x")]
+    older, newer = (merkle.build_manifest(leaves(spark, rows), 4) for rows in (old, new))
+
+    surplus = Counter(new) - Counter(old), Counter(old) - Counter(new)
+    added, removed = (Counter((source, doc_id) for doc_id, source, _ in rows.elements()) for rows in surplus)
+    expected = Counter((*key, added[key], removed[key]) for key in added | removed)
+    assert Counter(map(tuple, newer.changes_since(older).collect())) == expected and len(expected) == 6
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(grouping, "ROWS_PER_KEY", 3)
+    assert Counter(map(tuple, newer.changes_since(older).collect())) == expected
+
+    # A manifest that was rebuilt for changed data agrees with that data, but not with the root once published.
+    for root, verified in [(newer.root().upper(), True), (older.root(), False)]:
+        assert {row.verified for row in newer.verify(leaves(spark, new), root).collect()} == {verified}

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import join_hot_apart, materialize_in_slices
+from tickloom.llm.frames import join_hot_apart, join_stored, materialize_in_slices
 from tickloom.operators.ordered import with_rank
 from tickloom.scratch import materialize, new_folder, write_and_read
 from tickloom.session import temporary_settings
@@ -40,6 +40,11 @@ def _never_null(value: str) -> Column:
     return F.coalesce(F.concat(F.lit("+"), F.col(value).cast("string")), F.lit(""))
 
 
+def _group_of(tree: str) -> Column:
+    """The inverse of `_never_null`, for the key of a group's tree."""
+    return F.when(F.col(tree) != "", F.substr(tree, F.lit(2))).alias("group")
+
+
 def _run(position: Column, arity: int) -> Column:
     return F.call_function("div", position, F.lit(arity))
 
@@ -144,8 +149,7 @@ class Manifest:
 
     def subroots(self) -> DataFrame:
         """(group, rows, subroot). Comparing these shows in which groups two data sets differ."""
-        group = F.when(F.col("id") != "", F.substr("id", F.lit(2)))
-        return self._groups[0].select(group.alias("group"), "rows", _hex("digest").alias("subroot"))
+        return self._groups[0].select(_group_of("id"), "rows", _hex("digest").alias("subroot"))
 
     def _proofs(self, leaves: DataFrame, *extra: Column) -> DataFrame:
         height = F.lit(len(self._groups) - 1).alias("height")
@@ -166,12 +170,15 @@ class Manifest:
         """(id, leaf, subroot, root, proof) for every row of the data set."""
         return self._proofs(self._rows[0])
 
-    def verify(self, copy: DataFrame) -> DataFrame:
+    def verify(self, copy: DataFrame, published_root: str | None = None) -> DataFrame:
         """Check a copy of the data set, given by its `leaves_of`. Returns `proofs` with three more columns.
 
         `found` is the copy's leaf with that id, null equal to null. Of several it is the one that the manifest has,
         or else the least. `folded_root` is where it leads with the proof, and `verified` whether that is the root.
         A row that the copy lacks has two nulls and isn't verified.
+
+        Whoever can change the data may also have rebuilt the manifest beside it. Rows must lead to the
+        `published_root` if one is given, and then none passes with the proofs of another tree.
         """
         keyed = copy.select(_never_null("id").alias("key"), F.unhex("leaf").alias("digest"))
         offered = materialize_in_slices(keyed.distinct())
@@ -180,12 +187,31 @@ class Manifest:
         leaves = materialize(join_hot_apart(leaves, offered.withColumn("same", F.col("digest")), ["key", "digest"]))
         found = self._proofs(join_hot_apart(leaves, least, ["key"]), _hex(F.coalesce("same", "least")).alias("found"))
         folded = found.withColumn("folded_root", fold(F.col("found"), F.col("proof")))
-        return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
+        trusted = F.col("root") if published_root is None else F.lit(published_root.lower())
+        return folded.withColumn("verified", F.col("folded_root").eqNullSafe(trusted))
 
     def unlisted(self, copy: DataFrame) -> DataFrame:
         """The distinct (id, leaf) of a copy that the manifest doesn't have: rows that were added or changed."""
         return copy.select("id", "leaf").distinct().subtract(self._rows[0].select("id", _hex("digest")).distinct())
 
+    def changes_since(self, older: Manifest) -> DataFrame:
+        """(group, id, added, removed) wherever two releases differ, without reading the data of either.
+
+        The two counts are of leaves, so a changed row has 1 and 1, and one more copy of a repeated row 1 and 0.
+        A row that went to another group is removed from one and added to the other. Null equals null.
+        Groups with equal subroots are settled by those, and their leaves aren't compared.
+        """
+        subroots = self._groups[0].select("id", "digest").union(older._groups[0].select("id", "digest"))
+        unmatched = subroots.groupBy("id", "digest").count().where(F.col("count") == 1)
+        differing = materialize(unmatched.select(F.col("id").alias("tree")).distinct())
+        new, old = (release._rows[0].select("tree", "id", "digest") for release in (self, older))
+        signed = new.withColumn("sign", F.lit(1)).union(old.withColumn("sign", F.lit(-1)))
+        leaves = join_stored(signed, differing, ["tree"], "inner").groupBy("tree", "id", "digest")
+        gain = F.col("gain")
+        rows = leaves.agg(F.sum("sign").alias("gain")).where(gain != 0).groupBy(_group_of("tree"), "id")
+        added, removed = (F.sum(F.greatest(amount, F.lit(0))) for amount in (gain, -gain))
+        return rows.agg(added.alias("added"), removed.alias("removed"))
+
 
 def build_manifest(leaves: DataFrame, arity: int = 2, folder: str | None = None) -> Manifest:
     """Build the manifest of `leaves_of` a table in a new `folder`, by default one in the shared folder.
