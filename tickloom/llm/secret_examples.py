@@ -49,6 +49,9 @@ _PASSWORDS = (
     "<W><d2-4><p1>", "<w><w><d2-4>", "<W><p1><w><d1-3>", "<x8-20>", "<a8-14>", "<W><W><d1-4>", "<l8-12><d1><p1>",
     "<W><d1><w><p1><d1-2>",
 )
+# Values with spaces, which stand in quotes: passphrases, and the messages of a user interface.
+_PASSPHRASES = ("<w> <w> <w> <w>", "<w> <w> <w> <w> <w>", "<w> <W> <w> <d1-4>", "<W><d1-2> <w><p1> <w>", "<x4> <x4-9>")
+_MESSAGES = ("Enter your <w>", "Please <w> the <w> <w>.", "<W> <w> is required", "Invalid <w>", "<W> <w> <w> <w>?")
 _SECRET_NAMES = (
     "password", "Password", "DB_PASSWORD", "passwd", "pwd", "<w>_pass", "passphrase", "secret", "client_secret",
     "SECRET_KEY", "<C>_SECRET", "token", "TOKEN", "access_token", "authToken", "<C>_TOKEN", "api_key", "apiKey",
@@ -63,6 +66,7 @@ _STATEMENTS = (
     "{}=§", "{} = §", '{} = "§"', "{}='§'", "{}: §", '"{}": "§"', "{} => '§'", '{} := "§"', "export {}=§", "--{} §",
     "--{}=§", "the {} is §", "my {} was §", "{} §", "<{0}>§</{0}>",
 )
+_QUOTING = tuple(statement for statement in _STATEMENTS if statement[-1] in "\"'")
 _SECRET_PLACES = (
     "Authorization: Bearer §", "Authorization: Basic §", "https://<w>:§@<w>.com/<w>", "postgres://<w>:§@<w>:5432/<w>",
     "<s4-7>://<w>:§@<w>.<w>.net",
@@ -104,19 +108,22 @@ def fill(form: str, draw: random.Random, filler: Filler) -> str:
 def _finding(draw: random.Random) -> tuple[str, str, bool]:
     """The formats of a place and of the value in it, and whether that is a secret."""
 
-    def statement(names: Sequence[str]) -> str:
-        return draw.choice(_STATEMENTS).format(draw.choice(names))
+    def statement(names: Sequence[str], forms: Sequence[str] = _STATEMENTS) -> str:
+        return draw.choice(forms).format(draw.choice(names))
 
     title = draw.choice(list(_BLOCKS))
-    block = f"-----BEGIN {title}-----\n" + "<b64>\n" * draw.randint(1, 5) + f"<b8-60>\n-----END {title}-----"
+    ending = f"<b8-60>\n-----END {title}-----" if draw.random() < 0.75 else "<b16-60>"
+    block = f"-----BEGIN {title}-----\n" + "<b64>\n" * draw.randint(1, 5) + ending
     weighted = (
         (3, "§", _TOKENS, True),
         (4, statement(_SECRET_NAMES), _OPAQUE + _TOKENS, True),
         (4, statement(_SECRET_NAMES), _PASSWORDS, True),
+        (1.5, statement(_SECRET_NAMES, _QUOTING), _PASSPHRASES, True),
         (2, draw.choice(_SECRET_PLACES), _PASSWORDS + _OPAQUE, True),
         (2, "§", (block,), _BLOCKS[title]),
         (4, statement(_HARMLESS_NAMES), _OPAQUE, False),
         (3, statement(_SECRET_NAMES), _STAND_INS, False),
+        (1, statement(_SECRET_NAMES, _QUOTING), _MESSAGES, False),
         (1, draw.choice(_SECRET_PLACES), _STAND_INS, False),
         (7, "§", _HARMLESS, False),
     )

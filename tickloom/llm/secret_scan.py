@@ -8,19 +8,21 @@ allows. The model is a few hundred kilobytes and travels with the tasks, so text
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.char_cnn import Network, Strings, sigmoid, train
 from tickloom.llm.frames import in_fold, text_of
 from tickloom.llm.secret_spans import KINDS, WORTH_SEARCHING, Span, candidate_spans, in_context, matched_spans
 from tickloom.scratch import materialize
+from tickloom.sources import files
 
 MARK = "[SECRET]"
 
@@ -30,8 +32,8 @@ _SCORED_AT_ONCE = 2_000
 _STEP, _STEPS = 0.125, 320
 
 
-def _all_spans(text: str) -> Iterator[Span]:
-    return itertools.chain(matched_spans(text), candidate_spans(text))
+def _all_spans(text: str, with_identifiers: bool = False) -> Iterator[Span]:
+    return itertools.chain(matched_spans(text), candidate_spans(text, with_identifiers))
 
 
 def _adding_something(text: str, scored: list[tuple[Span, float | None]]) -> list[tuple[Span, float | None]]:
@@ -44,6 +46,20 @@ def _adding_something(text: str, scored: list[tuple[Span, float | None]]) -> lis
     return sorted(kept)
 
 
+def _network_of(layers: Sequence[Sequence]) -> Network | None:
+    """The network whose layers are given as (shape, values); none without layers."""
+    return Network(*(np.array(values, np.float32).reshape(shape) for shape, values in layers)) if layers else None
+
+
+def _overlapping(spans: Column, others: Column) -> Column:
+    """How many of `spans` share a position with one of `others`."""
+
+    def meets_one(span: Column) -> Column:
+        return F.exists(others, lambda other: (span["start"] < other["end"]) & (other["start"] < span["end"]))
+
+    return F.array_size(F.filter(spans, meets_one))
+
+
 @dataclass(frozen=True)
 class SecretModel:
     """The network, the line that calibrates its log odds, and the probability from which each of `KINDS` counts.
@@ -110,6 +126,39 @@ class SecretModel:
 
         return F.coalesce(F.arrow_udf(redact, "string")(text_of(text)), text)
 
+    def accuracy(self, findings: DataFrame) -> DataFrame:
+        """One row on how the model does on rows of `text` and the `spans` of its secrets, such as your own.
+
+        `recall` is the share of the `secrets` that were `caught` by any span. Unlike the recall that sets the
+        thresholds, it also counts the secrets that never became a candidate. `precision` is the share of the spans
+        `added` to the rules' that were `right`. Null spans mark nothing, and a share of nothing is null.
+        """
+        marked = F.filter("spans", lambda span: span["start"] < span["end"])
+        judged = findings.select(marked.alias("marked"), self.spans("text").alias("found"))
+        added = F.filter("found", lambda span: ~span["proven"])
+        counts = {
+            "secrets": F.array_size("marked"),
+            "caught": _overlapping(F.col("marked"), F.col("found")),
+            "added": F.array_size(added),
+            "right": _overlapping(added, F.col("marked")),
+        }
+        totals = judged.agg(*[F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()])
+        shares = {"recall": F.try_divide("caught", "secrets"), "precision": F.try_divide("right", "added")}
+        return totals.withColumns(shares)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one new JSON file, so that every later scan judges alike without training again."""
+        layers = [(layer.shape, layer.ravel().tolist()) for layer in self.network or ()]
+        fields = {"layers": layers, "slope": self.slope, "intercept": self.intercept, "thresholds": self.thresholds}
+        if not files.create_once(spark, path, json.dumps(fields)):
+            raise FileExistsError(f"{path} exists already")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SecretModel:
+        """The model that `save` wrote."""
+        fields = json.loads(files.read_text(spark, path))
+        return cls(_network_of(fields["layers"]), fields["slope"], fields["intercept"], tuple(fields["thresholds"]))
+
 
 def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     columns = {"held_out": pa.bool_(), "kind": pa.int32(), "context": pa.list_(pa.string()), "label": pa.bool_()}
@@ -120,7 +169,7 @@ def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             for finding in findings or ():
                 if finding and finding["start"] is not None and finding["end"] is not None:
                     is_secret[finding["start"] : finding["end"]] = True
-            for span in _all_spans(text):
+            for span in _all_spans(text, with_identifiers=True):
                 yield held_out, span.kind, list(in_context(text, span)), bool(is_secret[span.start : span.end].any())
 
     for some in itertools.batched(rows(), _SCORED_AT_ONCE):
@@ -196,7 +245,4 @@ def fit_secret_model(
     training = candidates.where(~F.col("held_out") & fits).select("context", "label").distinct()
     sample = training.orderBy(F.xxhash64("context", "label")).limit(sample_rows).coalesce(1)
     layers = sample.mapInArrow(_train_on, "shape array<bigint>, values array<float>").collect()
-    if not layers:
-        return SecretModel()
-    network = Network(*(np.array(values, np.float32).reshape(shape) for shape, values in layers))
-    return _calibrated(network, candidates.where("held_out"), recall)
+    return _calibrated(_network_of(layers), candidates.where("held_out"), recall) if layers else SecretModel()

@@ -24,10 +24,16 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 # A cue with the rest of its name, and whatever stands between that and a value.
 _CUE = re.compile(rf"""(?ai:{_CUES})[\w-]*+["']?(?: *+(?::=|=>|[:=>]) *+|(?: (?:is|was|ist|est|es))?:? ++)?["']?""")
 _VALUE = re.compile(r"""[^\s"'<>]++""")
+_QUOTED = re.compile(r"""(?<=[ :=>])(["'])((?:\\.|(?!\1).)++)\1""")
 _IN_ADDRESS = re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")
 _OPAQUE = re.compile(r"[A-Za-z0-9+/_.-]{16,}+={0,2}")
 _NOT_A_WORD = re.compile(r"[A-Za-z][^A-Za-z0-9]?[0-9]|[0-9][^A-Za-z0-9]?[A-Za-z]|[a-z][A-Z]")
-_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]++-----(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]++-----")
+# Three or more words joined as in program text, perhaps with a number at the end.
+_IDENTIFIER = re.compile(r"(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?=_))[_-]?){3,}+v?[0-9]*+")
+# A block runs to its last line. One that was cut off runs as far as its encoded lines do.
+_ARMOURED = re.compile(
+    r"-----BEGIN [A-Z0-9 ]++-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]++-----|(?:\s++[A-Za-z0-9+/=]{16,}+)++)"
+)
 _SHORTEST_VALUE = 6
 _FAR, _NEAR, _AFTER = 36, 14, 8
 
@@ -59,26 +65,34 @@ def matched_spans(text: str) -> list[Span]:
 
 
 def _announced(text: str) -> Iterator[tuple[int, int]]:
-    """The value after each cue, without the punctuation of the sentence. A cue within such a value adds nothing."""
+    """The value after each cue, without the punctuation of the sentence. A cue within such a value adds nothing.
+
+    One in quotes is proposed whole, up to the closing quote on its line, since a passphrase has spaces.
+    """
     reached = 0
     for cue in _CUE.finditer(text):
         if cue.end() >= reached and text[cue.end() - 1] in " :=>\"'" and (value := _VALUE.match(text, cue.end())):
             reached = value.end()
-            if (length := len(value[0].rstrip(".,;:)"))) >= _SHORTEST_VALUE:
+            quoted = _QUOTED.match(text, cue.end() - 1)
+            if (length := len(quoted[2] if quoted else value[0].rstrip(".,;:)"))) >= _SHORTEST_VALUE:
                 yield value.start(), value.start() + length
 
 
-def _opaque(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+def _opaque(text: str, start: int, end: int, with_identifiers: bool) -> Iterator[tuple[int, int]]:
     for run in _OPAQUE.finditer(text, start, end):
-        if _NOT_A_WORD.search(run[0]):
-            yield run.start(), run.start() + len(run[0].rstrip("."))
+        value = run[0].rstrip(".")
+        if _NOT_A_WORD.search(value) and (with_identifiers or not _IDENTIFIER.fullmatch(value)):
+            yield run.start(), run.start() + len(value)
 
 
-def candidate_spans(text: str) -> Iterator[Span]:
+def candidate_spans(text: str, with_identifiers: bool = False) -> Iterator[Span]:
     """Whatever else might be a secret. Most candidates are harmless, and those of different kinds may overlap.
 
     A `password` follows a cue or the user name in an address. A `token` is a run of 16 or more characters that
     mixes letters with digits or capitals. A `private_key` is an armoured block, whose lines aren't tokens as well.
+
+    An identifier such as `openFileHandler2` is a token only `with_identifiers`, which serves training: from those
+    the network learns to tell words from random letters. After a cue it is a password in any case.
     """
     password, token, private_key = range(len(RULE_KINDS), len(KINDS))
     passwords = {*_announced(text), *(match.span(1) for match in _IN_ADDRESS.finditer(text))}
@@ -86,7 +100,7 @@ def candidate_spans(text: str) -> Iterator[Span]:
     blocks = [block.span() for block in _ARMOURED.finditer(text)]
     yield from (Span(start, private_key, end) for start, end in blocks)
     for (_, after_block), (next_block, _) in zip([(0, 0), *blocks], [*blocks, (len(text), 0)]):
-        runs = _opaque(text, after_block, next_block)
+        runs = _opaque(text, after_block, next_block, with_identifiers)
         yield from (Span(start, token, end) for start, end in runs if (start, end) not in passwords)
 
 
