@@ -5,8 +5,12 @@ from __future__ import annotations
 import shutil
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
@@ -17,14 +21,15 @@ _OBJECT_STORES = ("s3", "gcs")
 _INSTRUCTIONS = ("object_key", "content", "target", "target_if_unended")
 
 
-def _write(file_system: fs.FileSystem, path: str, source: pa.NativeFile) -> None:
+@contextmanager
+def _new_file(file_system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Let the file appear whole, so that a second attempt at the same task does no harm."""
     folder, draft = path.rpartition("/")[0], path
     if file_system.type_name not in _OBJECT_STORES:
         file_system.create_dir(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft, compression=None) as stream:
-        shutil.copyfileobj(source, stream)
+        yield stream
     if draft != path:
         file_system.move(draft, path)
 
@@ -48,7 +53,34 @@ def write_objects(rows: DataFrame, folder: str, source: str | None = None) -> Da
                 with opened or pa.BufferReader(given.as_buffer()) as content:
                     has_end = content.size() == 0 or content.read_at(1, content.size() - 1) == b"\n"
                     content.seek(0)
-                    _write(file_system, f"{base}/{batch['target' if has_end else unended][row].as_py()}", content)
+                    target = batch["target" if has_end else unended][row].as_py()
+                    with _new_file(file_system, f"{base}/{target}") as stream:
+                        shutil.copyfileobj(content, stream)
             yield batch.select(passed.names)
 
     return rows.drop("content" if source else "object_key").mapInArrow(write, passed)
+
+
+def write_texts(rows: DataFrame, folder: str, header: str = "") -> None:
+    """Write a file per `target` key under the new `folder`: the `header`, then the `text` of each of its rows.
+
+    The rows of a file must follow each other within one partition, as those exploded from one row do. They are
+    streamed, so nothing is sorted or shuffled and no file has to fit in memory.
+    """
+    file_system, base = open_bucket(rows.sparkSession, folder)
+
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+        runs, texts = pc.run_end_encode(batch["target"]), batch["text"].cast(pa.large_binary())
+        grouped = pa.LargeListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts)
+        joined = pc.binary_join(grouped, pa.scalar(b"", pa.large_binary()))
+        return zip(runs.values.to_pylist(), (text.as_buffer() for text in joined))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for target, own in groupby((stretch for batch in batches for stretch in stretches(batch)), itemgetter(0)):
+            with _new_file(file_system, f"{base}/{target}") as stream:
+                stream.write(header.encode())
+                for _, text in own:
+                    stream.write(text)
+        yield from ()
+
+    rows.select("target", "text").mapInArrow(write, "target string").write.format("noop").mode("append").save()

@@ -33,6 +33,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies in a mounted folder, which tasks can reach without Hadoop."""
+    return qualified(spark, path).startswith("file:")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order. Meant for a handful of folders."""
     file_system, hadoop_path = _locate(spark, pattern)
