@@ -7,10 +7,13 @@ import math
 from pathlib import Path
 from threading import Barrier
 
-from tests.support import at, document, frame
+from pyspark.sql import functions as F
+
+from tests.support import at, document, frame, rows_of
 from tests.test_refresh import AWKWARD_SYMBOLS
-from tests.test_store import closes, land
-from tickloom.plans import rebuilding
+from tests.test_store import LINE, closes, land
+from tickloom.functions.csv_text import HEADER
+from tickloom.plans import loading, rebuilding
 from tickloom.session import temporary_settings
 from tickloom.sinks import store as store_module
 from tickloom.sinks.store import PriceStore
@@ -52,3 +55,18 @@ def test_superseded_folders_are_removed_side_by_side(spark, root, monkeypatch):
     monkeypatch.setattr(files, "remove_own", together)
     assert store.reclaim() == []
     assert closes(store) == {"A": 3.0} and len(stored_bytes(root)) == 1
+
+
+def test_small_files_share_tasks_while_a_large_one_is_still_split(spark, root):
+    cores, store = spark.sparkContext.defaultParallelism, PriceStore(spark, root)
+    counts = {f"S{number}": 1 for number in range(10 * cores)} | {"LARGE": 20_000}
+    outputs = [(symbol, "a.csv", f"{HEADER}\n" + f"{LINE}\n" * count) for symbol, count in counts.items()]
+    store.put_csv_files(frame(spark, "symbol string, object_key string, content string", outputs))
+
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        read = rows_of(store.read_bars().groupBy("symbol", F.spark_partition_id()).count())
+        bars, audit = loading.audited_bars(store)
+    assert len({task for symbol, task, _ in read if symbol != "LARGE"}) <= 2 * cores
+    assert len({task for symbol, task, _ in read if symbol == "LARGE"}) >= 4
+    assert sum(count for _, _, count in read) == sum(counts.values())
+    assert rows_of(bars.groupBy("symbol").count()) == rows_of(audit, "symbol", "lines") == sorted(counts.items())

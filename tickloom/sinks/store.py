@@ -139,8 +139,8 @@ class PriceStore:
                 rows, symbol = rows.join(materialize(digests), "folder", "left"), F.coalesce("symbol", symbol)
             return rows.withColumn("symbol", symbol).drop("write", "folder")
 
-        paths = [f"{self.root}/{path}" for path in paths]
-        return FileSet(self.spark, f"{self.root}/{area}", paths, ("write", "folder"), name)
+        paths, folders = [f"{self.root}/{path}" for path in paths], sum(symbols for _, symbols, _ in writes)
+        return FileSet(self.spark, f"{self.root}/{area}", paths, ("write", "folder"), name, folders)
 
     def _listed(self, prefixes: DataFrame) -> DataFrame:
         """`scan_bucket` of the store's own files, with the `area`, `write`, `folder` and `name` in their keys."""

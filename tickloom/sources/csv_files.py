@@ -34,17 +34,24 @@ _AS_WRITTEN = {
 }
 _LISTED = "path string, modificationTime timestamp, length bigint, content binary"
 _SPLIT = ["file", "block"]
+_SMALL_FILE_BYTES = 256 * 1024
+_SMALL_FILES_PER_TASK = 1_000
 
 
 @dataclass(frozen=True)
 class FileSet:
-    """Files or folders below `base`, the `partitions` that their paths spell out, and how to `name` rows by symbol."""
+    """Files or folders below `base`, the `partitions` that their paths spell out, and how to `name` rows by symbol.
+
+    Spark reckons 4 MB for opening a file, and so would start a task for every few symbols. Given the number of
+    `symbols`, small files share far fewer tasks, without a shuffle. Larger ones are split and dealt out as usual.
+    """
 
     spark: SparkSession
     base: str
     paths: Sequence[str]
     partitions: Sequence[str]
     name: Callable[[DataFrame], DataFrame]
+    symbols: int = 0
 
     def read(self, reader: DataFrameReader, columns: str, *at_scan: Column) -> DataFrame:
         """The declared `columns`, the expressions `at_scan` and each row's `symbol`."""
@@ -54,7 +61,12 @@ class FileSet:
         reader = reader.schema(", ".join([columns, *(f"{name} string" for name in self.partitions)]))
         with files.batched_listing(self.spark):
             rows = reader.option("basePath", self.base).load(list(self.paths))
-        return self.name(rows.select("*", *at_scan))
+        tasks = max(2 * self.spark.sparkContext.defaultParallelism, self.symbols // _SMALL_FILES_PER_TASK)
+        if self.symbols <= tasks:
+            return self.name(rows.select("*", *at_scan))
+        is_small = F.col("_metadata.file_size") <= _SMALL_FILE_BYTES
+        small, large = (rows.where(wanted).select("*", *at_scan) for wanted in (is_small, ~is_small))
+        return self.name(large.union(small.coalesce(tasks)))
 
 
 def _judged(csv_files: FileSet, reader: DataFrameReader, columns: str, text: Column, values: list[Column]) -> DataFrame:
