@@ -70,3 +70,14 @@ def test_small_files_share_tasks_while_a_large_one_is_still_split(spark, root):
     assert len({task for symbol, task, _ in read if symbol == "LARGE"}) >= 4
     assert sum(count for _, _, count in read) == sum(counts.values())
     assert rows_of(bars.groupBy("symbol").count()) == rows_of(audit, "symbol", "lines") == sorted(counts.items())
+
+
+def test_csv_is_read_with_a_small_buffer_that_cuts_no_line(spark, root):
+    store = PriceStore(spark, root)
+    content = "\n".join([HEADER, LINE, f"{LINE}{' ' * 100_000},", LINE.replace("2.5", "2.5" + "0" * 100_000), ""])
+    store.put_csv_files(frame(spark, "symbol string, object_key string, content string", [("A", "a.csv", content)]))
+
+    lines = store.read_lines()
+    options = lines._jdf.queryExecution().analyzed().collectLeaves().head().relation().options()
+    assert options.contains("inputBufferSize") and int(options.apply("inputBufferSize")) <= 65_536
+    assert rows_of(lines, "close", "damaged") == [(2.5, False), (2.5, False), (2.5, True)]

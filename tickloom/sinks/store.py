@@ -31,7 +31,7 @@ from tickloom.sinks.journal import CSV, FORMATTED, PARTS, RAW, REFUSED, STORED,
 from tickloom.sinks.objects import write_objects, write_texts
 from tickloom.sources import files
 from tickloom.sources.bucket import scan_bucket
-from tickloom.sources.csv_files import UNENDED, FileSet
+from tickloom.sources.csv_files import LINE_BUFFER, UNENDED, FileSet
 
 _LONGEST_FOLDER_NAME = 120
 _BY_DIGEST = "~~"
@@ -252,7 +252,8 @@ class PriceStore:
     def read_lines(self, symbols: DataFrame | None = None) -> DataFrame:
         """The lines of CSV files that `put_bars` wrote, bound by position. One that doesn't parse is `damaged`."""
         reader = self.spark.read.format("csv").options(header=True, enforceSchema=True, dateFormat="yyyy-MM-dd")
-        lines = self.file_set(CSV, self.live(CSV, symbols)).read(reader, f"{BAR}, {json_text.CORRUPT_RECORD} string")
+        columns = f"{BAR}, {json_text.CORRUPT_RECORD} string"
+        lines = self.file_set(CSV, self.live(CSV, symbols)).read(reader.options(**LINE_BUFFER), columns)
         return lines.select(*BAR_COLUMNS, "symbol", F.col(json_text.CORRUPT_RECORD).isNotNull().alias("damaged"))
 
     def read_bars(self, symbols: DataFrame | None = None) -> DataFrame:

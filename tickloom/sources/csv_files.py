@@ -23,6 +23,8 @@ from tickloom.sources import files
 
 # The name of a file ends like this if its last line has no line feed, which no reader of lines can tell.
 UNENDED = ".unended.csv"
+# For every file, the CSV parser would allocate a buffer of a million characters. It only ever holds one line.
+LINE_BUFFER = {"inputBufferSize": "32768"}
 
 # Fields are declared as text, because the reader's own conversions take spellings that a database would refuse.
 _FIELDS = ", ".join(f"{name} string" for name in (*BAR_COLUMNS, CORRUPT_RECORD))
@@ -95,7 +97,7 @@ def _judged(csv_files: FileSet, reader: DataFrameReader, columns: str, text: Col
 
 
 def _as_csv(csv_files: FileSet) -> DataFrame:
-    reader = csv_files.spark.read.format("csv").options(**_AS_WRITTEN)
+    reader = csv_files.spark.read.format("csv").options(**_AS_WRITTEN, **LINE_BUFFER)
     text = F.coalesce(CORRUPT_RECORD, F.concat_ws(",", *[F.coalesce(name, F.lit("")) for name in BAR_COLUMNS]))
     return _judged(csv_files, reader, _FIELDS, text, csv_text.typed_values(list(map(F.col, BAR_COLUMNS))))
 
