@@ -3,6 +3,7 @@
 The documents and the damaged line here are made up for the tests.
 """
 
+import json
 import math
 from pathlib import Path
 from threading import Barrier
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.support import at, document, frame, rows_of
 from tests.test_refresh import AWKWARD_SYMBOLS
-from tests.test_store import LINE, closes, land
+from tests.test_store import LINE, SMALL_SPLITS, closes, land
 from tickloom.functions.csv_text import HEADER
-from tickloom.plans import loading, rebuilding
+from tickloom.plans import formatting, landing, loading, rebuilding
 from tickloom.session import temporary_settings
 from tickloom.sinks import store as store_module
 from tickloom.sinks.store import PriceStore
@@ -81,3 +82,15 @@ def test_csv_is_read_with_a_small_buffer_that_cuts_no_line(spark, root):
     options = lines._jdf.queryExecution().analyzed().collectLeaves().head().relation().options()
     assert options.contains("inputBufferSize") and int(options.apply("inputBufferSize")) <= 65_536
     assert rows_of(lines, "close", "damaged") == [(2.5, False), (2.5, False), (2.5, True)]
+
+
+def test_a_document_is_opened_by_one_task_however_it_is_laid_out(spark, root):
+    store = PriceStore(spark, root)
+    text = "\r\n " + json.dumps(document("A", [1.5] * 2_000), indent=4) + "\n\n"
+    landing.import_documents(frame(spark, "bucket_objects", [("A/prices.json", at(0), text)]), store)
+
+    with temporary_settings(spark, SMALL_SPLITS):
+        assert store.read_documents().rdd.getNumPartitions() == 1
+        report = formatting.format_store(store)
+    assert rows_of(report) == [("A", "formatted", 2_000, "valid")]
+    assert rows_of(store.read_bars(), "symbol", "close") == [("A", 1.5)] * 2_000

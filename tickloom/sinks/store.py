@@ -213,8 +213,8 @@ class PriceStore:
 
     def read_documents(self, symbols: DataFrame | None = None) -> DataFrame:
         """The readable documents, parsed and judged, each under the symbol of its folder."""
-        # JSON never holds a NUL, so each file is one record however it is laid out.
-        reader = self.spark.read.format("json").options(**json_text.STRICT_OPTIONS, lineSep="\0")
+        # Each file is one record. Reading it as a line would cost a copy of all Hadoop settings per file.
+        reader = self.spark.read.format("json").options(**json_text.STRICT_OPTIONS, multiLine=True)
         columns = f"{documents.WIRE_DOCUMENT}, {json_text.CORRUPT_RECORD} string"
         readable = self.file_set(RAW, self.live(RAW, symbols).where(F.col("event") == STORED))
         rows = readable.read(reader, columns).withColumnRenamed("symbol", "folder")
