@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import JAN_2, at, document, envelope, frame, physical_plan, rows_of
 from tickloom.functions import csv_text, dates, documents
-from tickloom.operators import flatten, responses, snapshots
+from tickloom.operators import flatten, grouping, responses, snapshots
 from tickloom.operators.schema_drift import schema_drift
 from tickloom.queries import archive, ingestion, steps
 from tickloom.schemas import BAR_FIELDS
@@ -307,3 +307,47 @@ def test_schema_drift_stores_no_prices_and_reaches_any_depth(spark, monkeypatch)
     shapes = rows_of(found, "path", "json_type", "documents")
     assert {("indicators.quote[].close[]", "number", 1), ("a[][][][][][].b", "null", 1)} < set(shapes)
     assert [rows_of(rows.where("value IS NOT NULL").select("path")) for rows in stored] == [[("a[][][][]",)], []]
+
+
+def drift_of(spark, bodies):
+    rows = [{"response_id": number, "body": body, "fetched_at": at(0)} for number, body in bodies]
+    return rows_of(schema_drift(frame(spark, "chart_responses", rows)), "path", "json_type", "documents")
+
+
+def test_schema_drift_parses_no_more_of_a_long_history_than_of_a_short_one(spark, monkeypatch):
+    lengths = []
+
+    def watched(rows):
+        lengths.extend(len(body) for (body,) in rows_of(rows, "body"))
+        return grouping.spread(rows)
+
+    monkeypatch.setattr("tickloom.operators.schema_drift.spread", watched)
+    shapes = drift_of(spark, [(days, envelope(document("A", [1.5] * days))) for days in (10, 20_000)])
+
+    assert ("indicators.quote[].close[]", "number", 2) in shapes
+    assert lengths[0] == lengths[1] < 500
+
+
+def test_schema_drift_finds_every_odd_entry_among_numbers(spark):
+    odd = {"null": "null", "string": '"1,2,3,4"', "boolean": "true", "array": "[]", "object": "{}", "number": "1e9999"}
+    run = "1,-0, 2.5,\n3E-7,4 ,5,6"
+    bodies = [WRAPPED % f'{{"{kind}":[{run},{entry},{run}]}}' for kind, entry in odd.items()]
+    names = [",1,2,3,4,", '",1,2,3,4,', "\\", "[1,2,3,4]"]
+
+    expected = {(name, "number", 1) for name in names}
+    for kind in odd:
+        expected |= {(kind, "array", 1), (f"{kind}[]", "number", 1), (f"{kind}[]", kind, 1)}
+    assert drift_of(spark, enumerate([*bodies, envelope(dict.fromkeys(names, 1))])) == sorted(expected)
+
+
+def test_schema_drift_skips_damage_among_numbers_and_keeps_odd_ids_apart(spark):
+    damage = ["", "01", "1.", ".5", "+1", "-", "1e", "1 2", "NaN", "\f1", "\u0661", '"', "1" * 2_000]
+    bodies = [WRAPPED % f'{{"bad":[1,2,3,{entry},4,5,6]}}' for entry in damage]
+    bodies += [WRAPPED % '{"bad":1,2,3,4,"b":5}', WRAPPED % '{"bad":[1,2,3,4,]}', WRAPPED % '1,2,3,{"bad":1}', "", None]
+    sound = envelope({"a": [1, 2, 3, 4, 5]})
+    odd_ids = [(None, sound), (None, sound), (-1, sound), (-1, envelope({"a": [5, 4, 3, 2, None]}))]
+
+    assert drift_of(spark, [*enumerate(bodies), *odd_ids]) == [
+        ("a", "array", 2), ("a[]", "null", 1), ("a[]", "number", 2)
+    ]
+    assert drift_of(spark, []) == []

@@ -16,6 +16,18 @@ from tickloom.session import temporary_settings
 _RESPONSE = ("response_id", "fetched_at")
 # The entries of a price array are this deep in a document.
 _LEVELS_PER_PASS = 5
+# A string that was cut off matches too, so that it is read only once.
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+# A number and its comma. Overlong ones are left for the parser to judge.
+_LISTED_NUMBER = r"[ \t\r\n]*-?(?:[1-9]\d{0,99}+|0)(?:\.\d{1,99}+)?(?:,|[eE][+-]?\d{1,3},)"
+
+
+def _without_number_runs(text: Column) -> Column:
+    """JSON with only the first of consecutive numbers that stand between commas. Strings are passed over.
+
+    The others have the same path and type, so they tell nothing new. Malformed text stays malformed.
+    """
+    return F.regexp_replace(text, f"({_STRING})|(,{_LISTED_NUMBER})(?:{_LISTED_NUMBER})++", "$1$2")
 
 
 def _members(value: Column) -> Column:
@@ -68,11 +80,13 @@ def _opened(nodes: DataFrame) -> DataFrame:
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Per path and JSON type: how many documents have it, and when it first and last appeared.
 
-    Documents are opened as variants, several levels per pass, until nothing nested is left. A value is stored only
-    if it lies deeper than a pass reaches, so prices never are. Only paths and types are shuffled.
+    Documents are opened as variants, several levels per pass, until nothing nested is left. Runs of numbers are
+    shortened first, so that work follows a document's fields and not its prices. A value is stored only if it lies
+    deeper than a pass reaches, so prices never are. Only paths and types are shuffled.
     """
+    bodies = responses.select(*_RESPONSE, _without_number_runs(F.col("body")).alias("body"))
     document = F.try_variant_get(parse_variant(F.col("body")), FIRST_RESULT, "variant")
-    parsed = with_computed(spread(responses.select(*_RESPONSE, "body")), "value", document)
+    parsed = with_computed(spread(bodies), "value", document)
     unnamed = dict.fromkeys(("path", "json_type"), F.lit(None).cast("string"))
     nodes, passes = parsed.where(_members(F.col("value")).isNotNull()).withColumns(unnamed), []
     with temporary_settings(responses.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
