Pair each snapshot with the one before in a single shuffle

Symptom: snapshot_changes wrote 183 MB of shuffle and read 235 MB for 22 MB of input.
Evidence: The prices were shuffled three times: dealt out as arrays (52 MB, read twice), then as maps of bars for each side of a self-join (82 and 49 MB).
Fix: The first quote's arrays are shuffled once by symbol, paired with lag and only then unpacked. Long histories are cut into overlapping sections, whose borders are broadcast: at most 20,000 narrow rows at any size. Repeated or null ids are still joined by id. restated_histories shares this code.
Effect: at 1 GB of input CPU 249 -> 215 s, shuffle 1.85 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 689 -> 475 s, shuffle 13.02 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.62 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 202 MB; with hot keys, at 1 GB of input CPU 223 -> 210 s, shuffle 1.85 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -2,7 +2,7 @@
 
 The benchmark index is fetched by every list, so one symbol can own a large share of the archive. A
 symbol's snapshots are therefore ordered as narrow id rows, in stretches, and the documents themselves
-are only ever joined by their unique id.
+are only ever shuffled by their unique id or by short sections of that order.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add, and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import documents
@@ -29,6 +29,9 @@ from tickloom.scratch import checkpoint, materialize
 FETCH_ORDER = ("fetched_at", "snapshot_id")
 
 _STRETCH_SECONDS = 600
+# A section has so many snapshots, or more if the archive would otherwise fill over _MAX_SECTIONS of them.
+_SECTION_SNAPSHOTS = 32
+_MAX_SECTIONS = 10_000
 # Closes that differ by less than this share were corrected, not restated.
 _RESTATEMENT_TOLERANCE = 0.05
 # So many shared closes show a restatement by themselves.
@@ -96,14 +99,20 @@ def ragged_quotes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_bars(fields: Sequence[str], identity: Callable[[Column], Column]) -> Column:
-    """The first quote's bars in time order. Of those whose timestamps have one `identity`, the last counts.
+def _first_quote(fields: Sequence[str]) -> Column:
+    """A snapshot's `timestamp` array and the `fields` of its first quote, as one struct."""
+    quote = F.get("indicators.quote", 0)
+    return F.struct("timestamp", *[quote[field].alias(field) for field in fields])
+
+
+def _distinct_bars(quote: Column, fields: Sequence[str], identity: Callable[[Column], Column]) -> Column:
+    """The bars of a `_first_quote` in time order. Of those whose timestamps have one `identity`, the last counts.
 
     This happens inside the document's row, so that no bar is shuffled for it.
     """
-    quote = F.get("indicators.quote", 0)
-    positions = F.sequence(F.lit(0), F.size("timestamp"))
-    bars = F.arrays_zip("timestamp", positions.alias("position"), *[quote[field].alias(field) for field in fields])
+    timestamps = quote["timestamp"].alias("timestamp")
+    positions = F.sequence(F.lit(0), F.size(quote["timestamp"]))
+    bars = F.arrays_zip(timestamps, positions.alias("position"), *[quote[field].alias(field) for field in fields])
 
     def last_of_each(ascending: Column) -> Column:
         def is_last(bar: Column, index: Column) -> Column:
@@ -122,7 +131,8 @@ def _fetch_order(ids: DataFrame) -> ordered.Timeline:
 def dated_bars(valid: DataFrame) -> DataFrame:
     """One bar per snapshot and UTC date, from the first quote, with `snapshots_seen` set to 1."""
     keep = [name for name in valid.columns if name not in ("timestamp", "indicators")]
-    bars = spread(valid).select(*keep, F.inline(_distinct_bars(QUOTE_FIELDS, utc_date))).drop("position")
+    distinct = _distinct_bars(_first_quote(QUOTE_FIELDS), QUOTE_FIELDS, utc_date)
+    bars = spread(valid).select(*keep, F.inline(distinct)).drop("position")
     return bars.withColumns({"date": utc_date("timestamp"), "snapshots_seen": F.lit(1).cast("bigint")})
 
 
@@ -133,24 +143,61 @@ def merge_days(candidates: DataFrame) -> DataFrame:
     return greatest_per_key(counted, ["symbol", "date"], FETCH_ORDER, seen).drop("_seen")
 
 
+def _sections(pairs: DataFrame, length: int) -> DataFrame:
+    """The `first` and `last` snapshot of each `section` of `length` pairs, for the symbols that need several.
+
+    A section ends with the first snapshot of the next, if any, so every pair lies within exactly one.
+    """
+    starts = pairs.where((F.col("place") - 1) % length == 0)
+    last = F.lead("previous").over(Window.partitionBy("symbol").orderBy(*FETCH_ORDER))
+    sections = starts.select("symbol", "place", "previous", last).toDF("symbol", "section", "first", "last")
+    return sections.where((F.col("section") > 1) | F.col("last").isNotNull())
+
+
+def _paired_in_sections(quotes: DataFrame, sections: DataFrame) -> DataFrame:
+    """Put the `old` quote beside each `new` one with a single shuffle. Snapshot ids must be distinct."""
+    snapshot = F.struct(*FETCH_ORDER)
+    is_inside = (F.col("symbol") == F.col("owner")) & snapshot.between(F.col("first"), F.coalesce("last", snapshot))
+    # At most twice _MAX_SECTIONS narrow rows, however large the archive is.
+    placed = quotes.join(F.broadcast(sections.withColumnRenamed("symbol", "owner")), is_inside, "left")
+    order = Window.partitionBy("symbol", "section").orderBy(*FETCH_ORDER)
+    before = {"previous_snapshot_id": F.lag("snapshot_id").over(order), "old": F.lag("new").over(order)}
+    return placed.withColumns(before).dropna(subset=["previous_snapshot_id"])
+
+
+def _paired_by_id(quotes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The same for any ids, with three shuffles. A repeated id stands for all its quotes, and a null id for none."""
+    new = quotes.select("snapshot_id", "new")
+    return (
+        pairs.withColumn("previous_snapshot_id", F.col("previous.snapshot_id"))
+        # Quotes grow many times over when read, so their file size must not get them broadcast.
+        .join(new.hint("merge"), "snapshot_id")
+        .join(new.toDF("previous_snapshot_id", "old").hint("merge"), "previous_snapshot_id")
+    )
+
+
 def _side_by_side(valid: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each snapshot that has a predecessor, with `bars`: a map from timestamp to the `old` and the `new` bar."""
-    ids = materialize(valid.select("symbol", *FETCH_ORDER))
-    pairs = _fetch_order(ids).add(ids, previous=ordered.previous(F.struct(*FETCH_ORDER))).dropna(subset=["previous"])
-    arrays = valid.select("snapshot_id", "timestamp", "indicators")
-
-    def by_timestamp(key: str, name: str) -> DataFrame:
-        bars = _distinct_bars(fields, lambda timestamp: timestamp)
-        entries = F.transform(bars, lambda bar: F.struct(bar["timestamp"], bar))
-        return spread(arrays).select(F.col("snapshot_id").alias(key), F.map_from_entries(entries).alias(name))
-
-    together = (
-        pairs.select("snapshot_id", "symbol", F.col("previous.snapshot_id").alias("previous_snapshot_id"), "fetched_at")
-        .join(by_timestamp("snapshot_id", "new"), "snapshot_id")
-        # Documents grow many times over when unpacked, so their file size must not get them broadcast.
-        .join(by_timestamp("previous_snapshot_id", "old").hint("merge"), "previous_snapshot_id")
+    """Each snapshot that has a predecessor, with `bars`: a map from timestamp to the `old` and the `new` bar.
+
+    Only the arrays of `fields` are shuffled. They become bars, which take more room, once they are paired.
+    """
+    ids = materialize(spread(valid.select("symbol", *FETCH_ORDER)))
+    placed = _fetch_order(ids).add(ids, previous=ordered.previous(F.struct(*FETCH_ORDER)), place=ordered.count_before())
+    pairs = placed.dropna(subset=["previous"])
+    quotes = valid.select("symbol", *FETCH_ORDER, _first_quote(fields).alias("new"))
+    total = ids.count()
+    if ids.select("snapshot_id").dropna().distinct().count() == total:
+        together = _paired_in_sections(quotes, _sections(pairs, max(_SECTION_SNAPSHOTS, total // _MAX_SECTIONS + 1)))
+    else:
+        together = _paired_by_id(quotes, pairs)
+
+    def by_timestamp(name: str) -> Column:
+        bars = _distinct_bars(F.col(name), fields, lambda timestamp: timestamp)
+        return F.map_from_entries(F.transform(bars, lambda bar: F.struct(bar["timestamp"], bar)))
+
+    bars = F.map_zip_with(
+        by_timestamp("old"), by_timestamp("new"), lambda _, old, new: F.struct(old.alias("old"), new.alias("new"))
     )
-    bars = F.map_zip_with("old", "new", lambda _, old, new: F.struct(old.alias("old"), new.alias("new")))
     return together.select("snapshot_id", "symbol", "previous_snapshot_id", "fetched_at", bars.alias("bars"))
 
 
@@ -160,7 +207,8 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     revised = reduce(or_, [~old[field].eqNullSafe(new[field]) for field in QUOTE_FIELDS])
     change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").when(revised, "revised")
     pairs = _side_by_side(valid_snapshots(snapshots), QUOTE_FIELDS)
-    bars = pairs.select("*", F.explode("bars").alias("timestamp", "bar"))
+    # Ahead of a plain explode, Spark would build each map again just to see whether it is empty.
+    bars = pairs.select("*", F.explode_outer("bars").alias("timestamp", "bar")).dropna(subset=["timestamp"])
     return bars.where(change.isNotNull()).select(
         "snapshot_id",
         "timestamp",
@@ -227,7 +275,8 @@ def _adjustments(valid: DataFrame) -> DataFrame:
     changed closes may also be corrections, so most of a thin overlap must be rescaled in all its values. Only
     where no chain of shared bars leads on is a snapshot taken to be in the units of the one after it.
     """
-    bars = spread(valid).select("symbol", *FETCH_ORDER, F.inline(_distinct_bars(QUOTE_FIELDS, lambda second: second)))
+    distinct = _distinct_bars(_first_quote(QUOTE_FIELDS), QUOTE_FIELDS, lambda second: second)
+    bars = spread(valid).select("symbol", *FETCH_ORDER, F.inline(distinct))
     priced = materialize(bars.where(is_price("close")).drop("position"))
     old, new, support = F.col("old"), F.col("new"), F.count("*")
     median = F.median(old["close"] / new["close"])
