@@ -4,11 +4,14 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, least_reachable, prose, with_clashing_columns, words_of
+from tests.support import physical_plan, rows_of
 from tickloom.llm import linking, text_dedup
 from tickloom.llm.linking import union_find
 from tickloom.llm.text_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
+from tickloom.scratch import materialize
 
 
 def shingles(text, width):
@@ -59,6 +62,63 @@ def test_texts_that_share_a_template_are_verified_in_linear_work(spark, monkeypa
     assert copies[1] <= 5 * copies[0]
 
 
+def test_texts_are_shuffled_once_and_lone_band_entries_are_not_kept(spark, monkeypatch):
+    link_tiles, text_plans, entries = linking._link_tiles, [], []
+
+    def stored(rows):
+        if "payload" in rows.columns:
+            text_plans.append(physical_plan(rows))
+        if rows.columns == ["group", "node"]:
+            entries.extend(rows_of(rows, "node"))
+        return materialize(rows)
+
+    def linked(tiles, payloads, find_pairs):
+        edges = link_tiles(tiles, payloads, find_pairs)
+        if ("payload", "string") in payloads.dtypes:
+            text_plans.append(physical_plan(edges))
+        return edges
+
+    monkeypatch.setattr(text_dedup, "materialize", stored)
+    monkeypatch.setattr(linking, "_link_tiles", linked)
+    texts = [f"{prose(1, 60)} more", *[prose(seed, 60) for seed in range(1, 20)]]
+
+    assert rows_of(near_duplicate_groups(documents(spark, texts).checkpoint())) == brute_force(texts, 5)
+    assert [plan.count("Exchange hashpartitioning") for plan in text_plans] == [0, 1]
+    assert "Join" not in text_plans[1]
+    assert set(entries) == {(0,), (1,)}
+
+
+@pytest.mark.parametrize("hot_members", [5, 1_000])
+def test_hot_buckets_stay_in_place_and_change_no_entries(spark, monkeypatch, hot_members):
+    monkeypatch.setattr(text_dedup, "_HOT_MEMBERS", hot_members)
+    node = F.col("id")
+    # A third of the sets have one signature, two others share a second, and the rest have their own.
+    name = F.when(node % 3 == 0, 0).when(node < 3, 1).otherwise(node).cast("string")
+    signature = F.repeat(F.sha2(name, 512), 2).cast("binary")
+    sets = spark.range(0, 6_000, numPartitions=6).select(node.alias("node"), signature.alias("signature"))
+    found = rows_of(text_dedup._shared_entries(sets, text_dedup.SLOTS).select("node", F.spark_partition_id()))
+
+    assert [number for number, _ in found] == [0, 1, 2, *range(3, 6_000, 3)]
+    assert len({task for number, task in found if number > 2}) == (6 if hot_members == 5 else 1)
+
+
+def test_a_repeated_id_links_through_all_its_texts_and_brings_each_once(spark, monkeypatch):
+    link_tiles, verified = linking._link_tiles, []
+
+    def counted(tiles, payloads, find_pairs):
+        if ("payload", "string") in payloads.dtypes:
+            verified.append(max(tiles.count(), payloads.count()))
+        return link_tiles(tiles, payloads, find_pairs)
+
+    monkeypatch.setattr(linking, "_link_tiles", counted)
+    one, other = prose(1, 60), prose(2, 60)
+    rows = [(1, f"{one} more"), *[(2, one)] * 30, (2, other), (2, None), (3, f"{other} more"), (4, ""), (None, one)]
+    found = rows_of(near_duplicate_groups(spark.createDataFrame(rows, DOCUMENTS)), "doc_id", "component_id", "kept")
+
+    assert found == [(None, None, True), (1, 1, True), *[(2, 1, False)] * 31, (2, 2, True), (3, 1, False), (4, 4, True)]
+    assert verified == [5]
+
+
 def test_exactly_the_threshold_links_and_just_below_does_not():
     texts = pa.array(["a b c d", "a b c d e", " ".join(map(str, range(79))), " ".join(map(str, range(99)))])
     assert np.transpose(text_dedup._verified_pairs(texts, Similarity(1))).tolist() == [[0, 1]]

@@ -81,7 +81,8 @@ def _link_tiles(tiles: DataFrame, payloads: DataFrame, find_pairs: PairFinder) -
     def link(tile: pa.Table) -> pa.Table:
         return _forest(tile["node"].to_numpy(), *find_pairs(column_of(tile, "payload")))
 
-    filled = tiles.select("group", "first", "second", "node").join(payloads, "node")
+    filled = tiles if "payload" in tiles.columns else tiles.join(payloads, "node")
+    filled = filled.select("group", "first", "second", "node", "payload")
     return filled.groupBy("group", "first", "second").applyInArrow(link, EDGES)
 
 
@@ -120,17 +121,19 @@ def link_within_groups(
     payloads: DataFrame,
     find_pairs: PairFinder,
     regroup: Callable[[DataFrame], DataFrame] | None = None,
+    filled: DataFrame | None = None,
 ) -> DataFrame:
     """The exact `components` of the similar pairs among nodes that share a group.
 
     `members` has (group, node) with the group's number of `blocks` and one of its nodes as `anchor`;
     `payloads` has (node, payload). Both are read more than once. The first pass links within blocks. The second
     compares what is left across blocks, so a group of near copies costs work in proportion to its size.
+    A caller that has the join of both stored passes it as `filled`, which saves a shuffle of the payloads.
 
     A group that stays loose would cost its square. With `regroup`, the members of such groups are given to that
     function instead, which returns them in smaller groups that still hold all their similar pairs.
     """
-    linked = components(_link_tiles(_anchored_blocks(members), payloads, find_pairs))
+    linked = components(_link_tiles(_anchored_blocks(members if filled is None else filled), payloads, find_pairs))
     if members.where(F.col("blocks") > 1).isEmpty() or (unsettled := _unsettled(members, linked)).isEmpty():
         return linked
     is_loose = F.col("blocks") * (1 - F.col("share")) > _LOOSE_BLOCKS

@@ -37,6 +37,7 @@ from tickloom.llm.frames import (
     with_lookup,
 )
 from tickloom.llm.linking import components, link_within_groups
+from tickloom.operators.grouping import hot_keys, is_among
 from tickloom.scratch import materialize
 
 # A signature keeps one byte of each slot's minimum.
@@ -46,6 +47,8 @@ _PERMUTATIONS = 1024
 _SIGNED_AT_ONCE = 1 << 16
 _MATRIX_CELLS = 1 << 22
 _GOLDEN = 0x9E3779B97F4A7C15
+# A bucket is hot if it has more than so many members among this share of the sets. That changes no result.
+_HOT_MEMBERS, _PROBED_SHARE = 20, 0.01
 # The prefix filter orders the shingles that at most so many sets of a cluster hold, and treats the rest as one.
 _RARE_HOLDERS = 16
 # It works with a threshold lower by this much, so that rounding can't lose a pair.
@@ -182,12 +185,30 @@ def _verified_pairs(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray
     return np.nonzero(np.triu((shared * ratio.denominator >= union * ratio.numerator) & (shared > 0), 1))
 
 
-def _candidate_clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Components of the sets that share a band and whose signatures agree well enough to be worth verifying."""
-    width, least_agreement = similarity.band_slots, similarity.least_agreement
+def _band_entries(sets: DataFrame, width: int) -> DataFrame:
+    """A row per set and band: the `group` of its bucket, and its `node`."""
     bands = sets.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(SLOTS // width - 1))).alias("band"))
     slots = F.substring("signature", F.col("band") * width + 1, width)
-    entries = bands.select(F.xxhash64("band", slots).alias("group"), "node")
+    return bands.select(F.xxhash64("band", slots).alias("group"), "node")
+
+
+def _shared_entries(sets: DataFrame, width: int) -> DataFrame:
+    """All `_band_entries` that aren't alone in their bucket.
+
+    Most are alone, so aggregating them ahead of the shuffle would only make them wider. Those of hot buckets are
+    known not to be, and stay where they are.
+    """
+    entries = _band_entries(sets, width)
+    hot = hot_keys(_band_entries(sets.sample(_PROBED_SHARE, seed=0), width), ["group"], _HOT_MEMBERS)
+    is_hot = is_among(["group"], hot) if hot else F.lit(False)
+    counted = entries.where(~is_hot).withColumn("size", F.count("*").over(Window.partitionBy("group")))
+    return counted.where(F.col("size") > 1).drop("size").union(entries.where(is_hot))
+
+
+def _candidate_clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Components of the sets that share a band and whose signatures agree well enough to be worth verifying."""
+    least_agreement = similarity.least_agreement
+    entries = materialize(_shared_entries(sets, similarity.band_slots))
     buckets = entries.groupBy("group").agg(
         F.count("*").alias("size"), F.min("node").alias("anchor"), F.bit_xor(F.xxhash64("node")).alias("roll")
     )
@@ -261,15 +282,18 @@ def _members(clusters: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
 def _verify(docs: DataFrame, sets: DataFrame, clusters: DataFrame, similarity: Similarity) -> DataFrame:
     """Split the candidate clusters into the components that their full shingle sets bear out."""
     members = _members(clusters, sets, similarity)
-    texts = docs.toDF("node", "payload").join(broadcast_if_small(members.select("node")), "node", "left_semi")
-    texts = materialize(texts.distinct())
+    filled = materialize(docs.toDF("node", "payload").join(broadcast_if_small(members), "node"))
+    # Only a repeated id gives more texts than members, and its copies must not swell a tile.
+    if filled.count() > members.count():
+        filled = materialize(filled.distinct())
+    texts = filled.select("node", "payload")
 
     def regroup(loose: DataFrame) -> DataFrame:
         nodes = materialize(loose.select("node", F.col("group").alias("cluster")).distinct())
         edges = _prefix_links(join_stored(texts, nodes, ["node"], "inner"), similarity)
         return _members(components(edges), sets, similarity)
 
-    return link_within_groups(members, texts, lambda tile: _verified_pairs(tile, similarity), regroup)
+    return link_within_groups(members, texts, lambda tile: _verified_pairs(tile, similarity), regroup, filled)
 
 
 def near_duplicate_groups(
